@@ -10,7 +10,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickmood.functions.columns import ColumnOrName, as_column
-from tickmood.functions.numbers import finite
 
 _STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damage"}
 
@@ -51,8 +50,8 @@ def text_of(value: Column) -> Column:
 
 
 def number_of(value: Column) -> Column:
-    """A member if it is a finite JSON number, else null."""
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), finite(value.try_cast("double")))
+    """A member if it is a finite JSON number, else null: strings, NaN and infinities are written in quotes."""
+    return F.to_json(value).try_cast("double")
 
 
 def integer_of(value: Column) -> Column:

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from tickmood.functions.columns import ColumnOrName, as_column
 
+# A constant series has no range, and is only shifted.
+_RANGE = "if(high = low, 1D, high - low)"
+
 
 def is_finite(value: ColumnOrName) -> Column:
     """Whether a number is neither NaN nor infinite; null for null. Spark sorts NaN above infinity."""
@@ -28,34 +31,30 @@ def sum_or_zero(value: ColumnOrName) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
-def elements(values: ColumnOrName, size: int) -> list[Column]:
-    """An array of known size as separate columns. Unlike array lambdas, these compile to generated code."""
-    values = as_column(values)
-    return [values[place] for place in range(size)]
-
-
 def add_up(terms: Iterable[Column]) -> Column:
     """The sum of the terms, added from first to last."""
     return functools.reduce(operator.add, terms)
 
 
-def weighted_sum(values: Sequence[Column], weights: Sequence[Column | float]) -> Column:
-    """The dot product, added from first to last so that every run gives the same bits."""
-    return add_up(value * weight for value, weight in zip(values, weights, strict=True))
+def element_terms(array: str, size: int) -> list[str]:
+    """The elements of an array column of known size, as SQL terms."""
+    return [f"{array}[{place}]" for place in range(size)]
 
 
-def _span() -> Column:
-    return F.when(F.col("high") == F.col("low"), 1.0).otherwise(F.col("high") - F.col("low"))
+def weighted_sum(terms: Sequence[str], weights: Sequence[str | float]) -> Column:
+    """SQL terms times their weights, added from first to last so that every run gives the same bits."""
+    factors = (weight if isinstance(weight, str) else f"double('{float(weight)!r}')" for weight in weights)
+    return F.expr(" + ".join(f"{term} * {factor}" for term, factor in zip(terms, factors, strict=True)))
 
 
-def scale(price: ColumnOrName) -> Column:
-    """Min-max scale a price by the row's ``low`` and ``high``, unclipped. A zero range counts as 1."""
-    return (as_column(price) - F.col("low")) / _span()
+def scale(price: str) -> Column:
+    """Min-max scale a price by the row's ``low`` and ``high``, unclipped."""
+    return F.expr(f"({price} - low) / {_RANGE}")
 
 
-def unscale(scaled: ColumnOrName) -> Column:
+def unscale(scaled: str) -> Column:
     """The inverse of :func:`scale`."""
-    return as_column(scaled) * _span() + F.col("low")
+    return F.expr(f"{scaled} * {_RANGE} + low")
 
 
 def plain_decimal(value: ColumnOrName, places: int) -> Column:

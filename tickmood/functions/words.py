@@ -2,30 +2,25 @@
 
 from __future__ import annotations
 
-import string
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickmood.functions.columns import ColumnOrName, as_column, last_items
+from tickmood.functions.columns import ColumnOrName, last_items
 
 _WORD_CHARACTER = r"[\p{L}\p{N}_]"
 # A run of letters, numbers and underscores, or any other single code point that isn't white space.
 _TOKEN = rf"{_WORD_CHARACTER}+|\P{{IsWhite_Space}}"
+# The same, but none of the 32 ASCII punctuation marks is a token on its own, not even the underscore.
+_TOKEN_BUT_PUNCTUATION = rf"{_WORD_CHARACTER}{{2,}}|[^\p{{IsWhite_Space}}\p{{Punct}}]"
 # Term counts ignore one-character words.
 _COUNTED_WORD = rf"{_WORD_CHARACTER}{{2,}}"
 # The word index splits at spaces and at ASCII punctuation other than the apostrophe.
 _INDEXED_WORD = r"[^ !-&(-/:-@\[-`{-~]+"
 
 
-def tokens(text: ColumnOrName) -> Column:
-    """The words and punctuation marks of a text in order, case kept."""
-    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
-
-
-def is_punctuation(token: ColumnOrName) -> Column:
-    """Whether a token is one of the 32 ASCII punctuation marks."""
-    return as_column(token).isin(*string.punctuation)
+def tokens(text: ColumnOrName, keep_punctuation: bool = True) -> Column:
+    """The words and other signs of a text in order, case kept, with or without ASCII punctuation."""
+    return F.regexp_extract_all(text, F.lit(_TOKEN if keep_punctuation else _TOKEN_BUT_PUNCTUATION), 0)
 
 
 def counted_words(clean_text: ColumnOrName) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmood import schemas
-from tickmood.functions.numbers import elements, scale, unscale
+from tickmood.functions.numbers import element_terms, scale, unscale
 from tickmood.models.linear import LinearModel
 from tickmood.models.per_symbol import SymbolModels
 from tickmood.models.pooled import PooledModel
@@ -33,7 +33,7 @@ class Bundle:
         if self.scalers is None:
             samples, price = windows.withColumn("x", F.col("prices")), F.col("predicted_y")
         else:
-            scaled = F.array(*map(scale, elements("prices", WINDOW_SIZE)))
+            scaled = F.array(*map(scale, element_terms("prices", WINDOW_SIZE)))
             samples = lookup(windows, self.scalers, ["symbol"]).withColumn("x", scaled)
             price = unscale("predicted_y")
         return self.model.predict(samples).select(*windows.columns, price.alias("predicted_price"))

@@ -2,62 +2,50 @@
 
 Successive prices are nearly equal, so models learn the step from the last price to the next out of the
 steps inside the window. That keeps fits well conditioned and carries over to unseen price levels.
+
+The features are SQL text over single elements: that compiles to generated code, unlike array lambdas, and
+is built in one call, unlike hundreds of column operations.
 """
 
 from __future__ import annotations
 
-import itertools
-from typing import TypeVar
+from collections.abc import Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import numpy as np
 
-from tickmood.functions.numbers import add_up, elements
+from tickmood.functions.numbers import element_terms
 from tickmood.operators.series import WINDOW_SIZE
+from tickmood.workspace import ship_with_tasks
 
-Number = TypeVar("Number", float, Column)
-
-# How many of the newest steps also enter a curved model in saturated form.
-N_BENDS = 2
-
-
-def last_value() -> Column:
-    """The window's newest value, which is also the naive forecast."""
-    return F.col("x")[WINDOW_SIZE - 1]
-
-
-def next_step() -> Column:
-    """The step that a sample's target takes from the window's newest value."""
-    return F.col("y") - last_value()
-
-
-def steps() -> list[Column]:
-    """The differences between successive values of the window, oldest first."""
-    return [later - earlier for earlier, later in itertools.pairwise(elements("x", WINDOW_SIZE))]
-
+ship_with_tasks(__name__)
 
-def volatility() -> Column:
-    """The root mean square of the window's steps."""
-    return F.sqrt(add_up(step * step for step in steps()) / (WINDOW_SIZE - 1))
+VALUES = element_terms("x", WINDOW_SIZE)
+# The window's newest value, which is also the naive forecast.
+LAST_VALUE = VALUES[-1]
+NEXT_STEP = f"(y - {LAST_VALUE})"
+STEPS = [f"({later} - {earlier})" for earlier, later in zip(VALUES, VALUES[1:])]
+VOLATILITY = f"sqrt(({' + '.join(f'{step} * {step}' for step in STEPS)}) / {len(STEPS)})"
+# The steps, the level about the middle of the scale, and a constant span all linear functions of the window.
+LINEAR_BASIS = [*STEPS, f"({LAST_VALUE} - 0.5D)", "1D"]
 
 
-def relative(value: Column) -> Column:
-    """A value in units of the row's ``volatility``; 0 for a flat window."""
-    return F.coalesce(F.try_divide(value, "volatility"), F.lit(0.0))
+def relative(term: str) -> str:
+    """A term in units of the row's ``volatility``; 0 for a flat window."""
+    return f"coalesce(try_divide({term}, volatility), 0D)"
 
 
-def bends() -> list[Column]:
-    """The newest steps, saturating at the row's ``volatility``, so a jump need not count like a drift."""
-    return [F.col("volatility") * F.tanh(relative(step)) for step in steps()[-N_BENDS:]]
+# The two newest steps, saturating at the row's volatility, so that a jump need not count like a drift.
+BENDS = [f"(volatility * tanh({relative(step)}))" for step in STEPS[-2:]]
 
 
-def linear_basis() -> list[Column]:
-    """The steps, the level about the middle of the scale, and a constant: all linear functions of ``x``."""
-    return [*steps(), last_value() - 0.5, F.lit(1.0)]
+def as_window_model(coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The weights on ``x`` and the intercept of models of the next step on ``LINEAR_BASIS`` (last axis)."""
+    on_steps, on_level, constant = coefficients[..., :-2], coefficients[..., -2], coefficients[..., -1]
+    weights = -np.diff(on_steps, prepend=0, append=0)
+    weights[..., -1] += on_level + 1
+    return weights, constant - 0.5 * on_level
 
 
-def as_window_weights(coefficients: list[Number]) -> tuple[list[Number], Number]:
-    """The weights on ``x`` and the intercept of a model of the next step on :func:`linear_basis`."""
-    *on_steps, on_level, constant = coefficients
-    inner = [earlier - later for earlier, later in itertools.pairwise(on_steps)]
-    return [-on_steps[0], *inner, on_steps[-1] + on_level + 1], constant - 0.5 * on_level
+def as_array(terms: Sequence[str]) -> str:
+    """Terms as one array."""
+    return f"array({', '.join(terms)})"

@@ -11,12 +11,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmood.functions.columns import ColumnOrName
-from tickmood.functions.numbers import elements, weighted_sum
-from tickmood.models.features import as_window_weights, linear_basis, next_step
+from tickmood.functions.numbers import element_terms, weighted_sum
+from tickmood.models.features import LINEAR_BASIS, NEXT_STEP, as_window_model
 from tickmood.models.stopping import Epoch
 from tickmood.sources import files
-from tickmood.workspace import checkpointed
 
 # Descent has settled once a further step could gain no more than about this share of the loss.
 _SETTLED_GAIN = 1e-6
@@ -30,9 +28,9 @@ class LinearModel:
     weights: tuple[float, ...]
     intercept: float = 0.0
 
-    def of(self, window: ColumnOrName) -> Column:
+    def of(self, window: str) -> Column:
         """The prediction for a window."""
-        return weighted_sum(elements(window, len(self.weights)), self.weights) + self.intercept
+        return weighted_sum(element_terms(window, len(self.weights)), self.weights) + self.intercept
 
     def predict(self, samples: DataFrame) -> DataFrame:
         """Add ``predicted_y``, the prediction for ``x``."""
@@ -69,26 +67,22 @@ CANDIDATES = {
 def descend(samples: DataFrame) -> Iterator[Epoch]:
     """Improve a linear model pass by pass, starting from the last-value forecast. No samples, no passes.
 
-    A pass is one aggregate that returns the errors and the gradient. Step sizes follow Barzilai and
-    Borwein (1988), which takes few passes but may raise the loss on the way. Once the weights have settled
-    they are repeated without reading the samples again.
+    A pass is one aggregate that returns the errors and the gradient, so checkpoint costly samples. Step
+    sizes follow Barzilai and Borwein (1988), which takes few passes but may raise the loss on the way. Once
+    the weights have settled they are repeated without reading the samples again.
     """
-    size = len(linear_basis())
-    rows = checkpointed(samples.select(F.array(*linear_basis()).alias("basis"), next_step().alias("target")))
-    basis = elements("basis", size)
-    n_samples, *mean_squares = rows.agg(F.count("*"), *(F.avg(value * value) for value in basis)).first()
+    squares = (f"avg({term} * {term})" for term in LINEAR_BASIS)
+    ((n_samples, *mean_squares),) = samples.selectExpr("count(*)", *squares).collect()
     if not n_samples:
         return
-    units = np.array([square**0.5 or 1.0 for square in mean_squares])
-    error = F.col("error")
-    totals = [F.avg(error * error), F.avg(F.abs(error)), *(F.avg(error * value) for value in basis)]
+    size, units = len(LINEAR_BASIS), np.array([square**0.5 or 1.0 for square in mean_squares])
+    totals = ["avg(error * error)", "avg(abs(error))", *(f"avg(error * {term})" for term in LINEAR_BASIS)]
 
     def measure(position: np.ndarray) -> tuple[Epoch, np.ndarray]:
-        coefficients = (position / units).tolist()
-        errors = rows.withColumn("error", weighted_sum(basis, coefficients) - F.col("target"))
-        loss, mae, *slope = errors.agg(*totals).first()
-        weights, intercept = as_window_weights(coefficients)
-        return Epoch(LinearModel(tuple(weights), intercept), loss, mae), np.array(slope) / units
+        errors = samples.withColumn("error", weighted_sum(LINEAR_BASIS, position / units) - F.expr(NEXT_STEP))
+        ((loss, mae, *slope),) = errors.selectExpr(*totals).collect()
+        weights, intercept = as_window_model(position / units)
+        return Epoch(LinearModel(tuple(weights.tolist()), float(intercept)), loss, mae), np.array(slope) / units
 
     # Every feature has unit size, so this first step cannot overshoot.
     position, step_size = np.zeros(size), 1 / size

@@ -7,19 +7,19 @@ of those small systems at a time. The fitted models are a table, so their number
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmood import schemas
-from tickmood.functions.numbers import elements, weighted_sum
-from tickmood.models.features import N_BENDS, as_window_weights, bends, linear_basis, next_step, volatility
+from tickmood.functions.numbers import element_terms, weighted_sum
+from tickmood.models.features import BENDS, LINEAR_BASIS, NEXT_STEP, VALUES, VOLATILITY, as_array, as_window_model
 from tickmood.operators.lookup import lookup
-from tickmood.operators.series import WINDOW_SIZE
 from tickmood.workspace import checkpointed, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -34,9 +34,9 @@ class SymbolModels:
 
     def predict(self, samples: DataFrame) -> DataFrame:
         """Add ``predicted_y``, the prediction for ``x``; null for a symbol without a model."""
-        rows = lookup(samples, self.coefficients, ["symbol"]).withColumn("volatility", volatility())
-        straight = weighted_sum(elements("x", WINDOW_SIZE), elements("weights", WINDOW_SIZE))
-        curve = F.when(F.isnull("bends"), 0.0).otherwise(weighted_sum(bends(), elements("bends", N_BENDS)))
+        rows = lookup(samples, self.coefficients, ["symbol"]).withColumn("volatility", F.expr(VOLATILITY))
+        straight = weighted_sum(VALUES, element_terms("weights", len(VALUES)))
+        curve = F.when(F.isnull("bends"), 0.0).otherwise(weighted_sum(BENDS, element_terms("bends", len(BENDS))))
         return rows.select(*samples.columns, (F.col("intercept") + straight + curve).alias("predicted_y"))
 
     def coefficients_for(self, symbols: DataFrame) -> DataFrame:
@@ -60,32 +60,33 @@ def fit_symbol_models(samples: DataFrame, curved: bool = False, pooling: float =
     the fit of all symbols together, as strongly as that many samples of its own would; it steadies short
     series. At 0 each model is the exact least-squares fit of its symbol alone.
     """
-    terms = [*linear_basis(), *(bends() if curved else []), next_step()]
-    names = [f"term_{place}" for place in range(len(terms))]
-    rows = samples.withColumn("volatility", volatility()).withColumns(dict(zip(names, terms)))
-    sums = [f"sum({first} * {second})" for first, second in itertools.combinations_with_replacement(names, 2)]
-    moments = rows.groupBy("symbol").agg(F.count("*").alias("n"), F.array(*map(F.expr, sums)).alias("sums"))
-    shared_fit = np.zeros(len(terms) - 1)
+    terms = [*LINEAR_BASIS, *(BENDS if curved else []), NEXT_STEP]
+    moments = _cross_products(samples, terms)
+    shared_fit, n_linear = np.zeros(len(terms) - 1), len(LINEAR_BASIS)
     if pooling:
         moments = checkpointed(moments)
-        pooled = moments.select(F.posexplode("sums")).groupBy("pos").sum("col").collect()
-        if pooled:
-            shared_fit = _solve(np.array([[total for _, total in sorted(pooled)]]), np.zeros(1), shared_fit)[0]
+        if pooled := sorted(moments.select(F.posexplode("sums")).groupBy("pos").sum("col").collect()):
+            shared_fit = _solve(np.array([[total for _, total in pooled]]), np.zeros(1), shared_fit)[0]
 
-    @F.arrow_udf("array<double>")
-    def solve(sums: pa.Array, pull: pa.Array) -> pa.Array:
-        cross_products = sums.flatten().to_numpy(zero_copy_only=False).reshape(len(sums), -1)
-        return pa.array(_solve(cross_products, pull.to_numpy(), shared_fit).tolist(), pa.list_(pa.float64()))
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = batch["sums"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
+            fits = _solve(sums, pooling / batch["n"].to_numpy(), shared_fit)
+            weights, intercepts = as_window_model(fits[:, :n_linear])
+            bends = fits[:, n_linear:].tolist() if curved else pa.nulls(len(batch), pa.list_(pa.float64()))
+            yield pa.record_batch(
+                {"symbol": batch["symbol"], "weights": weights.tolist(), "intercept": intercepts, "bends": bends}
+            )
 
-    solved = moments.select("symbol", solve("sums", float(pooling) / F.col("n")).alias("fit"))
-    return SymbolModels(checkpointed(solved.select("symbol", *_coefficient_columns(curved))))
+    return SymbolModels(checkpointed(moments.mapInArrow(solve, schemas.COEFFICIENTS)))
 
 
-def _coefficient_columns(curved: bool) -> list[Column]:
-    n_linear = WINDOW_SIZE + 1
-    weights, intercept = as_window_weights(elements("fit", n_linear))
-    on_bends = F.slice("fit", n_linear + 1, N_BENDS) if curved else F.lit(None).cast("array<double>")
-    return [F.array(*weights).alias("weights"), intercept.alias("intercept"), on_bends.alias("bends")]
+def _cross_products(samples: DataFrame, terms: list[str]) -> DataFrame:
+    """Per symbol: its ``n`` samples, and the ``sums`` of the products of each two terms, upper triangle only."""
+    names = [f"term_{place}" for place in range(len(terms))]
+    rows = samples.withColumn("volatility", F.expr(VOLATILITY)).selectExpr("symbol", *terms).toDF("symbol", *names)
+    sums = [f"sum({first} * {second})" for first, second in itertools.combinations_with_replacement(names, 2)]
+    return rows.groupBy("symbol").agg(F.count("*").alias("n"), F.expr(as_array(sums)).alias("sums"))
 
 
 def _solve(cross_products: np.ndarray, pull: np.ndarray, shared_fit: np.ndarray) -> np.ndarray:

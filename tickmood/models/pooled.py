@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmood.functions.labels import seeded_draw
-from tickmood.models.features import last_value, next_step, relative, steps, volatility
+from tickmood.models.features import LAST_VALUE, NEXT_STEP, STEPS, VOLATILITY, as_array, relative
 from tickmood.models.linear import CANDIDATES, LinearModel
 from tickmood.workspace import checkpointed
 
@@ -33,8 +33,8 @@ def boosted_trees(max_trees: int = 100, seed: int = 0) -> Estimator:
 
 def _with_features(samples: DataFrame) -> DataFrame:
     """Steps in units of the window's volatility, so that calm and wild symbols teach the same lesson."""
-    shape = array_to_vector(F.array(*map(relative, steps())))
-    return samples.withColumn("volatility", volatility()).withColumn("features", shape)
+    shape = array_to_vector(F.expr(as_array([relative(step) for step in STEPS])))
+    return samples.withColumn("volatility", F.expr(VOLATILITY)).withColumn("features", shape)
 
 
 @dataclass(frozen=True)
@@ -46,7 +46,7 @@ class PooledModel:
 
     def predict(self, samples: DataFrame) -> DataFrame:
         """Add ``predicted_y``, the prediction for ``x``."""
-        predicted = last_value() + F.col("volatility") * F.col("prediction")
+        predicted = F.expr(f"{LAST_VALUE} + volatility * prediction")
         scored = self.regressor.transform(_with_features(samples))
         return scored.select(*samples.columns, predicted.alias("predicted_y"))
 
@@ -70,7 +70,7 @@ def fit_pooled(samples: DataFrame, estimator: Estimator | None = None) -> Pooled
     training = checkpointed(
         moving.select(
             "features",
-            relative(next_step()).alias("label"),
+            F.expr(relative(NEXT_STEP)).alias("label"),
             F.pow("volatility", 2).alias("weight"),
             (seeded_draw(F.concat_ws(":", "symbol", "day"), 0) < VALIDATION_SHARE).alias("validates"),
         )

@@ -20,9 +20,11 @@ from tickmood.models.per_symbol import SymbolModels
 from tickmood.operators.lookup import lookup
 from tickmood.operators.runs import log_line
 from tickmood.sources import files
-from tickmood.sources.journal import Journal, checked_name
+from tickmood.sources.journal import Journal, checked_name, no_rows
 from tickmood.workspace import checkpointed
 
+_OWN_MODELS = f"{schemas.COEFFICIENTS}, low double, high double"
+
 
 def part_path(run: Column, part: str) -> Column:
     """The path, within the registry, of the ``model`` or ``scaler`` that a run made for the row's symbol."""
@@ -56,14 +58,15 @@ class Registry:
         """Read a run's models."""
         return Bundle.load(self.spark, f"{self.path}/models/{run}")
 
-    def log_runs(self, runs: DataFrame, name: str, place: Column | int = 0) -> bool:
-        """Append a line per run after all lines of its symbol's log, once per name.
-
-        ``place`` orders several runs of one symbol, from 0.
-        """
+    def log_lines(self, lines: DataFrame, name: str) -> bool:
+        """Append lines, whose ids count from 1, after all lines of their symbol's log, once per name."""
         last_line = self.log.read().select(F.coalesce(F.max("line_id"), F.lit(0))).scalar()
-        lines = runs.select((last_line + 1 + place).alias("line_id"), "symbol", log_line().alias("line"))
-        return self.log.append(lines, name)
+        return self.log.append(lines.withColumn("line_id", last_line + F.col("line_id")), name)
+
+    def log_runs(self, runs: DataFrame, name: str, place: Column | int = 0) -> bool:
+        """Append a line per run. ``place`` orders several runs of one symbol, from 0."""
+        lines = runs.select(F.lit(place + 1).alias("line_id"), "symbol", log_line().alias("line"))
+        return self.log_lines(lines, name)
 
     def point(self, pointers: DataFrame, name: str | None = None) -> bool:
         """Replace the pointers of the symbols in ``pointers`` all at once. Other symbols keep theirs."""
@@ -78,6 +81,11 @@ class Registry:
         any_symbol = self.spark.range(0, 1, 1, 1).select(F.lit(None).cast("string").alias("symbol"))
         self.point(any_symbol.withColumn("model_path", part_path(F.lit(run), "model")))
 
+    def deploy(self, run: str, bundle: Bundle) -> None:
+        """Save a model that was made elsewhere, and serve it to every symbol without a pointer of its own."""
+        self.save(run, bundle)
+        self.point_all(run)
+
     def current_model(self, symbol: str) -> str:
         """The path of the model that serves a symbol. Without a pointer, ``LookupError`` is raised."""
         applies = F.isnull("symbol") | (F.col("symbol") == symbol)
@@ -87,16 +95,16 @@ class Registry:
         return paths.get(symbol) or paths[None]
 
     def serving(self) -> Serving:
-        """Load the models that the pointers name now. Without any pointer, ``LookupError`` is raised."""
+        """Load the models that the pointers name now. Before any promotion, ``LookupError`` is raised."""
+        if not self.pointers.writes():
+            raise LookupError(f"no model has been promoted in {self.path}")
         pointers = self.pointers.read().select("symbol", _run_of_pointer().alias("model"))
         # One row per run in use, not per symbol.
         in_use = pointers.select("model", F.isnull("symbol")).distinct().collect()
-        if not in_use:
-            raise LookupError(f"no model has been promoted in {self.path}")
         bundles = {run: self.load(run) for run in sorted({run for run, _ in in_use})}
         fallback = next((run for run, for_all in in_use if for_all), None)
         has_routes = any(not for_all for _, for_all in in_use)
-        return Serving.of(bundles, pointers.where(F.isnotnull("symbol")) if has_routes else None, fallback)
+        return Serving.of(self.spark, bundles, pointers.where(F.isnotnull("symbol")) if has_routes else None, fallback)
 
 
 @dataclass(frozen=True)
@@ -108,7 +116,9 @@ class Serving:
     fallback: str | None
 
     @classmethod
-    def of(cls, bundles: dict[str, Bundle], routes: DataFrame | None, fallback: str | None = None) -> Serving:
+    def of(
+        cls, spark: SparkSession, bundles: dict[str, Bundle], routes: DataFrame | None, fallback: str | None
+    ) -> Serving:
         """Fold all runs that are just coefficients into one bundle, so that they share a pass over the bars."""
         folded = [
             run
@@ -116,9 +126,9 @@ class Serving:
             if run != fallback and isinstance(bundle.model, LinearModel | SymbolModels)
         ]
         groups = [([run], bundle) for run, bundle in bundles.items() if run not in folded]
-        if folded:
+        if folded or not groups:
             parts = (_own_models(bundles[run], routes.where(F.col("model") == run)) for run in folded)
-            table = checkpointed(functools.reduce(DataFrame.unionByName, parts))
+            table = checkpointed(functools.reduce(DataFrame.unionByName, parts, no_rows(spark, _OWN_MODELS)))
             merged = Bundle(SymbolModels(table.drop("low", "high")), table.select("symbol", "low", "high"))
             groups.append((folded, merged))
         return cls(groups, routes, fallback)
@@ -133,9 +143,11 @@ class Serving:
     def forecast(self, windows: DataFrame) -> DataFrame:
         """Add ``model`` and ``predicted_price``, which is null where a symbol cannot be served."""
         routed = self.with_model(windows)
-        # Unserved rows ride along with the first group, which saves a scan just for them.
-        group_of = F.coalesce("model", F.lit(self.groups[0][0][0]))
-        scored = (bundle.forecast(routed.where(group_of.isin(runs))) for runs, bundle in self.groups)
+        (_, first), *others = self.groups
+        # The first group takes all the rest, unserved rows included, which saves a scan just for those.
+        is_elsewhere = F.col("model").isin([run for runs, _ in others for run in runs])
+        scored = [first.forecast(routed.where(F.isnull("model") | ~is_elsewhere))]
+        scored += [bundle.forecast(routed.where(F.col("model").isin(runs))) for runs, bundle in others]
         served_price = F.when(F.isnotnull("model"), F.col("predicted_price"))
         return functools.reduce(DataFrame.unionByName, scored).withColumn("predicted_price", served_price)
 

@@ -10,20 +10,25 @@ _DEFAULT_BROADCAST_LIMIT = 64 << 20
 _LEAST_HOT_SHARE = 1e-4
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table is within the broadcast limit. It is measured, not estimated, by its size as JSON."""
+    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+    ((size,),) = table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").collect()
+    return size <= limit
+
+
 def lookup(facts: DataFrame, table: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
     """Join ``facts`` to a ``table`` that has at most one row per key; ``how`` is ``left`` or ``inner``.
 
     The table is measured first, so checkpoint it if it is costly to compute. Within the limit it is
     broadcast and the facts stay where they are. Beyond it both sides are shuffled, with hot keys salted.
     """
-    limit = int(facts.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    (size,) = table.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
-    if (size or 0) <= limit:
+    if fits_broadcast(table):
         return facts.join(F.broadcast(table), keys, how)
-    return _salted_join(facts, table, keys, how)
+    return salted_join(facts, table, keys, how)
 
 
-def _salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+def salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Spread each key that would fill a task over all tasks, and copy its table row to each of them."""
     ways = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = F.xxhash64(*keys)

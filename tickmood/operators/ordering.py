@@ -90,12 +90,6 @@ def with_running(rows: DataFrame, keys: list[str], order: list[str], **values: R
     return joined.select(*rows.columns, *(column.alias(name) for name, column in zip(values, whole)))
 
 
-def number_lines(rows: DataFrame) -> DataFrame:
-    """Replace a ``line_id`` that only sorts by the line's number, from 1."""
-    numbered = with_running(rows.withColumn("_all", F.lit(0)), ["_all"], ["line_id"], number=row_count())
-    return numbered.withColumn("line_id", F.col("number")).select(*rows.columns)
-
-
 def number_rows(few_rows: DataFrame, order: list[ColumnOrName], place: str, start: int = 1) -> DataFrame:
     """Number rows in ascending ``order``. Only for a frame that a ``limit`` has already bounded."""
     entry = F.struct(F.struct(*order).alias("order"), F.struct("*").alias("row"))

@@ -1,21 +1,21 @@
 """Cleaning texts and turning them into model input.
 
-Texts become one row per token, which meet the lexicon in ordinary joins and are put together again by
-their document's ``keys``: its id, and any narrow columns that should come along. So the lexicon may have
-any size, and no step leaves the JVM.
+A document stays one row throughout, known by its ``identity`` column, and its other columns come along.
+Only counting terms over the whole corpus needs a shuffle.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickmood.functions.columns import last_items
 from tickmood.functions.labels import encode_label, seeded_draw
-from tickmood.functions.words import counted_words, indexed_words, is_punctuation, tokens, words_and_pairs
+from tickmood.functions.words import counted_words, indexed_words, tokens, words_and_pairs
 from tickmood.operators.decoding import OK, accepted
+from tickmood.operators.dictionary import Dictionary, Step
 from tickmood.operators.lookup import lookup
 from tickmood.operators.ordering import number_rows, top_rows
 from tickmood.operators.series import TEST, TRAIN
@@ -26,6 +26,10 @@ WORD_ID_LIMIT = 10_000
 SEQUENCE_LENGTH = 4000
 TEST_SHARE = 0.2
 
+# Stop words go in any case, but a token must match a lexicon word exactly to be replaced by its lemma.
+REMOVE_STOP_WORDS = Step("drop", "is_stop", any_case=True)
+LEMMATIZE = Step("replace", "lemma")
+
 
 def check_corpus(corpus: DataFrame) -> DataFrame:
     """Labelled rows with their class ``label`` and a ``status``: ``ok``, ``bad_label`` or ``no_text``."""
@@ -43,53 +47,17 @@ def split_corpus(corpus: DataFrame, test_share: float = TEST_SHARE, seed: int =
     return with_holdout(accepted(check_corpus(corpus)), test_share, seed)
 
 
-def tokenize(documents: DataFrame, text: str, keys: list[str]) -> DataFrame:
-    """One row per ``token`` with its ``pos``. A text without any keeps a row whose token is null."""
-    return documents.select(*keys, F.posexplode_outer(tokens(text)).alias("pos", "token"))
-
-
-def _without(token_rows: DataFrame, unwanted: Column) -> DataFrame:
-    """Drop tokens, but leave each document its first row so that it isn't lost with them."""
-    blanked = token_rows.withColumn("token", F.when(~unwanted, F.col("token")))
-    return blanked.where(F.isnotnull("token") | (F.coalesce("pos", F.lit(0)) == 0))
-
-
-def remove_punctuation(token_rows: DataFrame) -> DataFrame:
-    """Drop the tokens that are an ASCII punctuation mark."""
-    return _without(token_rows, is_punctuation("token"))
-
-
-def remove_stop_words(token_rows: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Drop the tokens whose lower-case form is a stop word."""
-    stop_words = lexicon.where("is_stop").select("word", "is_stop")
-    marked = lookup(token_rows.withColumn("word", F.lower("token")), stop_words, ["word"])
-    return _without(marked, F.isnotnull("is_stop")).select(*token_rows.columns)
-
-
-def lemmatize(token_rows: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Replace each token that is a lexicon word, case included, by its lemma; ``listed`` says which."""
-    marked = lookup(token_rows, lexicon.select(F.col("word").alias("token"), "lemma"), ["token"])
-    replaced = marked.withColumns({"token": F.coalesce("lemma", "token"), "listed": F.isnotnull("lemma")})
-    return replaced.drop("lemma")
-
-
-def _in_text_order(value: str) -> Column:
-    """Aggregate: the non-null values of one document's rows, by position."""
-    return F.sort_array(F.collect_list(F.when(F.isnotnull(value), F.struct("pos", value))))[value]
+def tokenize(documents: DataFrame, text: str, keep_punctuation: bool = True) -> DataFrame:
+    """Add each document's ``tokens``."""
+    return documents.withColumn("tokens", tokens(text, keep_punctuation))
 
 
 def clean_text(
-    documents: DataFrame, text: str, keys: list[str], lexicon: DataFrame, keep_punctuation: bool = False
+    documents: DataFrame, text: str, identity: str, lexicon: Dictionary, keep_punctuation: bool = False
 ) -> DataFrame:
-    """Each document's lemmas without stop words, as ``clean_text``, ``n_tokens`` and ``n_unlisted``."""
-    token_rows = tokenize(documents, text, keys)
-    if not keep_punctuation:
-        token_rows = remove_punctuation(token_rows)
-    return lemmatize(remove_stop_words(token_rows, lexicon), lexicon).groupBy(*keys).agg(
-        F.array_join(_in_text_order("token"), " ").alias("clean_text"),
-        F.count("token").cast("int").alias("n_tokens"),
-        F.count_if(F.isnotnull("token") & ~F.col("listed")).cast("int").alias("n_unlisted"),
-    )
+    """Add ``clean_text``, the lemmas without stop words, with their ``n_tokens`` and ``n_unlisted``."""
+    lemmas = lexicon.rewrite(tokenize(documents, text, keep_punctuation), identity, REMOVE_STOP_WORDS, LEMMATIZE)
+    return lemmas.withColumns({"clean_text": F.array_join("tokens", " "), "n_tokens": F.size("tokens")}).drop("tokens")
 
 
 def with_terms(cleaned: DataFrame) -> DataFrame:
@@ -141,15 +109,13 @@ def rank_words(cleaned: DataFrame, id_limit: int = WORD_ID_LIMIT) -> DataFrame:
 
 
 def word_sequences(
-    cleaned: DataFrame, keys: list[str], word_index: DataFrame, length: int = SEQUENCE_LENGTH
+    cleaned: DataFrame, identity: str, word_index: DataFrame, length: int = SEQUENCE_LENGTH
 ) -> DataFrame:
     """Each document's last ``length`` known ``word_ids``, how many it had, and the padding it needs."""
-    words = cleaned.select(*keys, F.posexplode_outer(indexed_words("clean_text")).alias("pos", "word"))
-    known = lookup(words, word_index.select("word", "word_id"), ["word"])
-    encoded = known.groupBy(*keys).agg(_in_text_order("word_id").alias("ids"))
-    return encoded.select(
-        *keys,
-        last_items("ids", length).alias("word_ids"),
-        F.size("ids").alias("n_known"),
-        F.greatest(length - F.size("ids"), F.lit(0)).alias("n_padding"),
+    words = cleaned.select(identity, indexed_words("clean_text").alias("tokens"))
+    return Dictionary(word_index).rewrite(words, identity, Step("encode", "word_id")).select(
+        identity,
+        last_items("tokens", length).alias("word_ids"),
+        F.size("tokens").alias("n_known"),
+        F.greatest(length - F.size("tokens"), F.lit(0)).alias("n_padding"),
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmood.functions.columns import last_items
-from tickmood.functions.numbers import elements, weighted_sum
+from tickmood.functions.numbers import element_terms, weighted_sum
 from tickmood.functions.times import DAY, micros, shift_time
 from tickmood.operators.ordering import recent, with_running
 from tickmood.operators.series import WINDOW_SIZE, in_day_order, last_price_series
@@ -39,22 +39,23 @@ def series_windows(series: DataFrame, order: list[str], size: int = WINDOW_SIZE)
     return full_windows(series.withColumn("prices", recent("price", size).within(in_order)), size)
 
 
+def warm_start_days(start_day: date) -> DayRange:
+    """The days whose stored prices prime a forecaster that starts on ``start_day``."""
+    return DayRange(start_day - WARM_START_DAYS * DAY, start_day - DAY)
+
+
 def warm_start(
-    forecasts: DataFrame,
-    start_day: date,
-    exact: bool = False,
-    days: int = WARM_START_DAYS,
-    at: timedelta = WARM_START_TIME,
+    forecasts: DataFrame, start_day: date, exact: bool = False, at: timedelta = WARM_START_TIME
 ) -> DataFrame:
-    """Each symbol's stored price as of the UTC time ``at`` on each of the ``days`` before ``start_day``.
+    """Each symbol's stored price as of the UTC time ``at`` on each of the eight days before ``start_day``.
 
     With ``exact`` only a price stamped at that very time counts. Days without one are skipped. ``pos``
     numbers the days oldest first, and ``in_first_window`` marks those that the first new bar will join.
     """
     time_of_day = F.pmod(F.unix_micros("ts"), micros(DAY))
     is_exact = time_of_day == micros(at)
-    before_start = DayRange(start_day - days * DAY, start_day - DAY)
-    stored = forecasts.where(before_start.holds("ts") & (is_exact if exact else time_of_day <= micros(at)))
+    counts = is_exact if exact else time_of_day <= micros(at)
+    stored = forecasts.where(warm_start_days(start_day).holds("ts") & counts)
     return last_price_series(stored, "row_id").withColumns(
         {
             "is_exact": is_exact,
@@ -92,15 +93,15 @@ def recursive_forecasts(series: DataFrame, weights: Sequence[float], steps: int
     on_target = Window.partitionBy("symbol").orderBy("day_number").rangeBetween(steps, steps)
     followed = numbered.withColumn("actual_price", F.max("price").over(on_target))
     rows = series_windows(followed, ["day_number"], len(weights))
-    values = elements("prices", len(weights))
+    values = element_terms("prices", len(weights))
     for step in range(steps):
         rows = rows.withColumn(f"step_{step}", weighted_sum(values[step:], weights))
-        values.append(F.col(f"step_{step}"))
+        values.append(f"step_{step}")
     return rows.select(
         "symbol",
         "day",
         F.array(*values[-steps:]).alias("path"),
-        values[-1].alias("predicted_price"),
+        F.col(values[-1]).alias("predicted_price"),
         F.date_add("day", steps).alias("target_day"),
         "actual_price",
     )

@@ -13,6 +13,7 @@ from tickmood.models.recurrent import SequenceModel
 from tickmood.models.registry import Serving
 from tickmood.models.sentiment import TermClassifier, WordWeights
 from tickmood.operators.decoding import valid_bars
+from tickmood.operators.dictionary import Dictionary
 from tickmood.operators.moves import nudge_labels
 from tickmood.operators.news import described_articles
 from tickmood.operators.series import fit_scalers
@@ -33,18 +34,19 @@ def score_articles(
     as_of: str | None = None,
 ) -> DataFrame:
     """Label each article's description, then nudge the label by the move in ``symbol``'s forecast."""
-    labels = model.label(articles, "description", ["msg_id"]).select("msg_id", "raw_sentiment")
-    return nudge_labels(articles.join(labels, "msg_id"), forecasts, symbol, nudge, as_of)
+    return nudge_labels(model.label(articles, "description", "msg_id"), forecasts, symbol, nudge, as_of)
 
 
 def clean_articles(messages: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Each message's description as sequence models read it: cleaned, but with its punctuation."""
-    return clean_text(described_articles(messages), "description", ["msg_id"], lexicon, keep_punctuation=True)
+    articles = described_articles(messages.select("msg_id", "description"))
+    cleaned = clean_text(articles, "description", "msg_id", Dictionary(lexicon), keep_punctuation=True)
+    return cleaned.select("msg_id", "clean_text", "n_tokens", "n_unlisted")
 
 
 def encode_articles(messages: DataFrame, lexicon: DataFrame, word_index: DataFrame, output: str) -> DataFrame:
     """Write each article's left-padded ``sequence`` of word ids. Returns the ids without the padding."""
-    encoded = checkpointed(word_sequences(clean_articles(messages, lexicon), ["msg_id"], word_index))
+    encoded = checkpointed(word_sequences(clean_articles(messages, lexicon), "msg_id", word_index))
     padded = encoded.select("msg_id", pad_sequence("word_ids", SEQUENCE_LENGTH).alias("sequence"))
     Journal(messages.sparkSession, output).replace(padded)
     return encoded
@@ -55,17 +57,20 @@ def _report_unserved(bars: DataFrame, served: DataFrame, path: str) -> None:
     Journal(bars.sparkSession, path).replace(symbols.join(served, "symbol", "left_anti"))
 
 
+def network_bundle(network: str, history: DataFrame) -> Bundle:
+    """The network in a file, with each symbol's range in price history as its scaler."""
+    closes = history.select("symbol", F.col("close_price").alias("price"))
+    return Bundle(SequenceModel.from_file(history.sparkSession, network), checkpointed(fit_scalers(closes)))
+
+
 def score_with_network(messages: DataFrame, history: DataFrame, network: str, unserved: str) -> DataFrame:
-    """Forecast from every full window of a bar topic with the network in a file.
+    """Forecast from every full window of a bar topic with :func:`network_bundle`.
 
-    Prices are scaled by each symbol's range in price history. Symbols that have none get null forecasts
-    and are listed under ``unserved``.
+    Symbols without a scaler get null forecasts and are listed under ``unserved``.
     """
-    model = SequenceModel.from_file(messages.sparkSession, network)
-    scalers = checkpointed(fit_scalers(history.select("symbol", F.col("close_price").alias("price"))))
-    bars = with_recent_prices(valid_bars(messages))
-    _report_unserved(bars, scalers, unserved)
-    return Bundle(model, scalers).forecast(full_windows(bars))
+    bundle, bars = network_bundle(network, history), with_recent_prices(valid_bars(messages))
+    _report_unserved(bars, bundle.scalers, unserved)
+    return bundle.forecast(full_windows(bars))
 
 
 def score_with_promoted(messages: DataFrame, serving: Serving, unserved: str) -> DataFrame:

@@ -46,6 +46,5 @@ def in_loads(rows: DataFrame, time: str, *cuts: str) -> dict[str, DataFrame]:
 def deploy(spark: SparkSession, path: str, model: str = DEPLOYED_MODEL) -> Registry:
     """Save one of the supplied forecasters in a registry and serve it to all symbols."""
     registry = Registry(spark, path)
-    registry.save(model, Bundle(CANDIDATES[model]))
-    registry.point_all(model)
+    registry.deploy(model, Bundle(CANDIDATES[model]))
     return registry

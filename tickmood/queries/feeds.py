@@ -26,7 +26,8 @@ def decode_trade_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per usable trade in the raw feed, read back from the trade table."""
     work = scratch_folder(spark, "trades")
     ingestion.load_trades(load_table(spark, data_dir, "trade_frames"), f"{work}/trades", f"{work}/rejects", "all")
-    return trade_table(spark, f"{work}/trades").read()
+    trades = trade_table(spark, f"{work}/trades").read()
+    return trades.select("frame_id", "pos", "symbol", "ts", "received_at", "price", "volume")
 
 
 def validate_bar_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +39,8 @@ def validate_bar_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_forecast_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archive line that isn't blank with its status and whatever fields can be read."""
-    quarantine = scratch_folder(spark, "quarantine")
-    return ingestion.load_archive_lines(load_table(spark, data_dir, "archive_lines"), quarantine, "all").drop("row_id", "raw")
+    lines, quarantine = load_table(spark, data_dir, "archive_lines"), scratch_folder(spark, "quarantine")
+    return ingestion.load_archive_lines(lines, quarantine, "all").drop("row_id", "raw")
 
 
 def append_forecast_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,19 +64,20 @@ def attach_price_move(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_sentiment_supplied(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each description's class scores and label under the deployed model, before any nudge."""
     articles = described_articles(load_table(spark, data_dir, "article_messages"))
-    return _deployed_model(spark, data_dir).label(articles, "description", ["msg_id"]).drop("predicted")
+    labelled = _deployed_model(spark, data_dir).label(articles, "description", "msg_id")
+    return labelled.select("msg_id", "score_negative", "score_neutral", "score_positive", "raw_sentiment")
 
 
 def evaluate_supplied_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deployed model's confusion counts, F1 and accuracy on the labelled corpus."""
     corpus = accepted(check_corpus(load_table(spark, data_dir, "labelled_news")))
-    return classification_report(_deployed_model(spark, data_dir).label(corpus, "text", ["line_id", "label"]))
+    return classification_report(_deployed_model(spark, data_dir).label(corpus, "text", "line_id"))
 
 
 def sentiment_adjustment_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how many labels the price nudge changes and what that does to the sentiment ratio."""
     articles = scorable_articles(load_table(spark, data_dir, "article_messages"))
-    labelled = _deployed_model(spark, data_dir).label(articles, "description", ["msg_id", "published_at"])
+    labelled = _deployed_model(spark, data_dir).label(articles, "description", "msg_id")
     return nudge_effect(nudge_labels(labelled, load_table(spark, data_dir, "forecast_store"), LEAD_SYMBOL))
 
 

@@ -65,16 +65,9 @@ def scale_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
     by_train = series.join(saved_scalers("train", in_split(series, TRAIN)), "symbol")
     by_all = by_train.withColumn("train_scaled", scale("price")).drop("low", "high")
-    return by_all.join(saved_scalers("all", series), "symbol").select(
-        "symbol",
-        "day",
-        F.col("price").alias("close_price"),
-        "low",
-        "high",
-        scale("price").alias("scaled"),
-        unscale(scale("price")).alias("restored"),
-        "train_scaled",
-    )
+    scaled = by_all.join(saved_scalers("all", series), "symbol").withColumn("scaled", scale("price"))
+    restored = scaled.withColumn("restored", unscale("scaled")).withColumnRenamed("price", "close_price")
+    return restored.select("symbol", "day", "close_price", "low", "high", "scaled", "restored", "train_scaled")
 
 
 def lag_training_windows(spark: SparkSession, data_dir: str) -> DataFrame:

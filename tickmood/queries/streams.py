@@ -12,7 +12,6 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmood import schemas
 from tickmood.functions.columns import ColumnOrName
 from tickmood.functions.times import wall_clock
 from tickmood.models.registry import Registry
@@ -95,7 +94,7 @@ def stream_trades_to_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_folder(spark, "price-path")
     deploy(spark, f"{work}/registry")
     for _ in _trade_bar_steps(spark, data_dir, work):
-        finished = table_bars(stream_folder(spark, f"{work}/bars", schemas.BARS))
+        finished = table_bars(bar_table(spark, f"{work}/bars").follow())
         _forecast(finished, work, [table_sink(spark, f"{work}/forecasts")])
     return bar_forecasts(spark, f"{work}/forecasts")
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmood.functions.labels import one_hot
-from tickmood.functions.words import tokens
+from tickmood.operators.dictionary import Dictionary
 from tickmood.operators.news import described_articles
 from tickmood.operators.series import TRAIN, in_split
-from tickmood.operators.text import clean_text, fit_vocabulary, rank_words, split_corpus, term_counts
+from tickmood.operators.text import clean_text, fit_vocabulary, rank_words, split_corpus, term_counts, tokenize
 from tickmood.plans.scoring import clean_articles, encode_articles
 from tickmood.plans.sentiment_training import clean_corpus
 from tickmood.sources.tables import load_table
@@ -22,20 +22,24 @@ def _saved(fitted: DataFrame, purpose: str) -> DataFrame:
     return fitted.sparkSession.read.schema(fitted.schema).parquet(path)
 
 
+def _lexicon(spark: SparkSession, data_dir: str) -> Dictionary:
+    return Dictionary(load_table(spark, data_dir, "lexicon"))
+
+
 def _cleaned_split(spark: SparkSession, data_dir: str) -> DataFrame:
     corpus = split_corpus(load_table(spark, data_dir, "labelled_news"))
-    return clean_text(corpus, "text", ["line_id", "split"], load_table(spark, data_dir, "lexicon"))
+    return clean_text(corpus, "text", "line_id", _lexicon(spark, data_dir)).select("line_id", "split", "clean_text")
 
 
 def tokenize_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each description's words and punctuation, case kept."""
     articles = described_articles(load_table(spark, data_dir, "article_messages"))
-    return articles.select("msg_id", tokens("description").alias("tokens")).withColumn("n_tokens", F.size("tokens"))
+    return tokenize(articles, "description").select("msg_id", "tokens", F.size("tokens").alias("n_tokens"))
 
 
 def clean_training_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled text as lemmas, without stop words and punctuation."""
-    cleaned = clean_corpus(load_table(spark, data_dir, "labelled_news"), load_table(spark, data_dir, "lexicon"))
+    cleaned = clean_corpus(load_table(spark, data_dir, "labelled_news"), _lexicon(spark, data_dir))
     return cleaned.select("line_id", "clean_text", "n_tokens")
 
 

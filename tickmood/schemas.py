@@ -16,16 +16,12 @@ SEARCHABLE_ARTICLES = f"{ARTICLES}, lang string, popularity bigint"
 
 # Prices.
 TRADES = "seq bigint, symbol string, ts timestamp, received_at timestamp, price double, volume double"
-FRAME_TRADES = (
-    "frame_id bigint, pos int, symbol string, ts timestamp, received_at timestamp, price double, "
-    "volume double"
-)
+TRADE_TABLE = f"{TRADES}, frame_id bigint, pos int"
 BARS = (
     "symbol string, trade_date date, bar_time timestamp, price double, volume double, n_trades bigint, "
     "last_time timestamp, last_seq bigint"
 )
 BAR_TABLE = f"{BARS}, n_loads int"
-VALID_BARS = "msg_id bigint, symbol string, price double, volume double, bar_time timestamp"
 FORECASTS = (
     "row_id bigint, symbol string, ts timestamp, price double, prediction_time timestamp, "
     "predicted_price double, volume double"
@@ -101,6 +97,11 @@ DATASET = {
 }
 
 
+def column_types(schema: str) -> dict[str, str]:
+    """The type of each column of one of the flat schemas above, in order."""
+    return dict(column.split() for column in schema.split(","))
+
+
 def column_names(schema: str) -> list[str]:
-    """The column names of one of the flat schemas above, in order."""
-    return [column.split()[0] for column in schema.split(",")]
+    """The column names of such a schema."""
+    return list(column_types(schema))

@@ -17,13 +17,14 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tickmood.ranges import DayRange, MinuteRange
-from tickmood.schemas import column_names
+from tickmood.schemas import column_names, column_types
 from tickmood.sources import files
+from tickmood.workspace import overridden
 
 _NAME = r"[A-Za-z0-9_.-]+"
+_NUMBER_DIGITS = 9
 _WRITE_FOLDER = re.compile(rf".*/write=(\d+)-(append|replace)-({_NAME})")
 # What Spark calls the partition of rows whose day is null.
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
@@ -79,7 +80,7 @@ class Journal:
             return False
         number = earlier[-1].number + 1 if earlier else 0
         kind = "replace" if replaces else "append"
-        files.publish_folder(self.spark, f"{self.path}/write={number:09d}-{kind}-{name}", fill)
+        files.publish_folder(self.spark, f"{self.path}/write={number:0{_NUMBER_DIGITS}d}-{kind}-{name}", fill)
         return True
 
     def append(self, rows: DataFrame, name: str) -> bool:
@@ -129,6 +130,11 @@ class DayTable:
         """The rows as they stand now. With a period, the files of other days are not even listed."""
         return self._read(lambda day: period is None or period.touches(_as_date(day)))
 
+    def follow(self) -> DataFrame:
+        """The appended rows as a stream. Replacements repeat earlier rows and are left out."""
+        appends = f"{self.journal.path}/write={'?' * _NUMBER_DIGITS}-append-*"
+        return self.spark.readStream.schema(self.schema).parquet(appends, recursiveFileLookup=True)
+
     def days_of(self, rows: DataFrame) -> set[str]:
         """The days of this table that ``rows`` belong to, as its folders name them."""
         days = rows.select(self.day.cast("string")).distinct().collect()
@@ -189,17 +195,22 @@ class DayTable:
         if not folders:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.journal.path)
-        return reader.parquet(*folders).select(*column_names(self.schema))
+        # By default Spark would start a task for every folder that it lists.
+        cores = self.spark.sparkContext.defaultParallelism
+        with overridden(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores):
+            return reader.parquet(*folders).selectExpr(*column_names(self.schema))
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         given = set(rows.columns)
         declared = [
-            (F.col(field.name) if field.name in given else F.lit(None)).cast(field.dataType).alias(field.name)
-            for field in StructType.fromDDL(self.schema)
+            f"cast({name if name in given else 'null'} as {kind}) as {name}"
+            for name, kind in column_types(self.schema).items()
         ]
         # Rebalancing splits a heavy day over many tasks and gives a light day a single file.
-        by_day = rows.select(*declared).withColumn("day", self.day).hint("rebalance", "day")
-        by_day.write.partitionBy("day").parquet(folder)
+        by_day = rows.selectExpr(*declared).withColumn("day", self.day).hint("rebalance", "day")
+        # A small write still opens a file per day, so it must not be merged into a single task.
+        with overridden(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
+            by_day.write.partitionBy("day").parquet(folder)
 
 
 def _as_date(day: str) -> date | None:

@@ -50,8 +50,8 @@ def set_aside(rows: DataFrame, path: str, name: str) -> None:
 
 
 def trade_table(spark: SparkSession, path: str) -> DayTable:
-    """Trades decoded from feed frames, by trade day."""
-    return DayTable(spark, path, schemas.FRAME_TRADES, day_of("ts"))
+    """Trade history, by trade day."""
+    return DayTable(spark, path, schemas.TRADE_TABLE, day_of("ts"))
 
 
 def bar_table(spark: SparkSession, path: str) -> DayTable:

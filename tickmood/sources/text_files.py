@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tickmood import schemas
+from tickmood.operators.ordering import row_count, with_running
 from tickmood.sources import files
 
 # Quotes inside a field are doubled, and a quoted field may span lines.
@@ -25,6 +26,12 @@ def file_order() -> Column:
     )
 
 
+def number_lines(rows: DataFrame) -> DataFrame:
+    """Replace a ``line_id`` from :func:`file_order` by the line's number, from 1."""
+    numbered = with_running(rows.withColumn("_all", F.lit(0)), ["_all"], ["line_id"], number=row_count())
+    return numbered.withColumn("line_id", F.col("number")).select(*rows.columns)
+
+
 def read_trade_frames(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
     """Read the JSON lines that the feed collector lands: ``frame_id``, ``received_at`` and ``payload``.
 
@@ -52,6 +59,11 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return lines.select(file_order().alias("line_id"), F.col("value").alias("line"))
 
 
+def read_run_log(spark: SparkSession, path: str, symbol: str) -> DataFrame:
+    """Read one symbol's plain-text training log as numbered lines."""
+    return number_lines(read_lines(spark, path)).select("line_id", F.lit(symbol).alias("symbol"), "line")
+
+
 def read_price_csv(
     spark: SparkSession, path: str, symbol: str | None = None, line_end: str | None = None
 ) -> DataFrame:

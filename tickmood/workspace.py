@@ -57,6 +57,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def overridden(spark: SparkSession, setting: str, value: object) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, str(value))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that call it, so executors need not install the package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
