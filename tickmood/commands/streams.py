@@ -12,7 +12,6 @@ from tickmood.functions.labels import Nudge
 from tickmood.models.registry import Registry
 from tickmood.operators.decoding import decode_article_messages
 from tickmood.operators.windows import warm_start, warm_start_days
-from tickmood.sources import files
 from tickmood.sources.tables import bar_table, forecast_table, news_table, read_stored, trade_table
 from tickmood.sources.text_files import read_trade_frames
 from tickmood.sources.topics import open_topic
@@ -82,11 +81,10 @@ def stream_forecasts(
         source = table_bars(bar_table(spark, bars).follow())
     else:
         source = topic_bars(open_topic(spark, bars).subscribe())
-    primer = None
-    if start_day and (history or files.exists(spark, forecasts)):
+    sinks, primer = [archive_sink(spark, archive), table_sink(spark, forecasts)], None
+    if start_day:
         stored = read_stored(forecast_table(spark, history or forecasts), warm_start_days(start_day))
         primer = warm_start(stored, start_day, exact_history)
-    sinks = [archive_sink(archive), table_sink(spark, forecasts)]
     return forecast_bars(source, Registry(spark, registry), sinks, rejects, progress, primer, every=every)
 
 

@@ -94,11 +94,16 @@ class Registry:
             raise LookupError(f"no model has been promoted for {symbol!r} in {self.path}")
         return paths.get(symbol) or paths[None]
 
-    def serving(self) -> Serving:
-        """Load the models that the pointers name now. Before any promotion, ``LookupError`` is raised."""
-        if not self.pointers.writes():
-            raise LookupError(f"no model has been promoted in {self.path}")
-        pointers = self.pointers.read().select("symbol", _run_of_pointer().alias("model"))
+    def version(self) -> str:
+        """The name of the pointers as they are now. Before any promotion, ``LookupError`` is raised."""
+        if writes := self.pointers.writes():
+            return writes[-1].name
+        raise LookupError(f"no model has been promoted in {self.path}")
+
+    def serving(self, version: str | None = None) -> Serving:
+        """Load the models that the pointers name now, or named in an earlier ``version``."""
+        records = self.pointers.read_write(version or self.version())
+        pointers = records.select("symbol", _run_of_pointer().alias("model"))
         # One row per run in use, not per symbol.
         in_use = pointers.select("model", F.isnull("symbol")).distinct().collect()
         bundles = {run: self.load(run) for run in sorted({run for run, _ in in_use})}

@@ -41,7 +41,9 @@ def daily_totals(news: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Totals of all days in a single aggregate, as a stream needs. News days have a null ``symbol``."""
     dated = news.where(F.isnotnull("date_time")).select(F.col("date_time").alias("ts"), "sentiment")
     events = placed_records(forecasts).unionByName(dated, allowMissingColumns=True)
-    return events.groupBy("symbol", day_of("ts").alias("day")).agg(
+    # When only one input has new rows, the optimizer would conclude that the symbol is always null, or never,
+    # and apply that to the stored totals too. It draws no conclusions through a generator.
+    return events.selectExpr("inline(array(struct(*)))").groupBy("symbol", day_of("ts").alias("day")).agg(
         *_price_totals(F.isnotnull("symbol"), F.isnotnull("prediction_time")), *tone_counts("sentiment")
     )
 

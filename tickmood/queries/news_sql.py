@@ -2,7 +2,7 @@
 
 from tickmood.queries.sql_parts import ARTICLES, LEAD, NEWS, PLACED_RECORDS, TONE_COUNTS, move_probability, ratio
 from tickmood.queries.store_sql import first_forecasts
-from tickmood.queries.text_sql import DESCRIPTIONS, HOLDOUT_SPLIT, LABELLED_TEXTS, draw, lemmas
+from tickmood.queries.text_sql import DESCRIPTIONS, HOLDOUT_SPLIT, LABELLED_TEXTS, draw, lemmas, lower
 
 _KEYWORD = "'[Bb][Ii][Tt][Cc][Oo][Ii][Nn]'"
 
@@ -57,7 +57,7 @@ def _word_scores(documents: str) -> str:
             SELECT id, coalesce(sum(w_negative), 0)::BIGINT AS score_negative,
                 coalesce(sum(w_neutral), 0)::BIGINT AS score_neutral,
                 coalesce(sum(w_positive), 0)::BIGINT AS score_positive
-            FROM {documents} LEFT JOIN {lemmas(documents)} USING (id) LEFT JOIN lexicon ON word = lower(token)
+            FROM {documents} LEFT JOIN {lemmas(documents)} USING (id) LEFT JOIN lexicon ON word = {lower("token")}
             GROUP BY id))"""
 
 

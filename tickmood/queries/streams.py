@@ -108,7 +108,7 @@ def forecast_bar_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_folder(spark, "forecasts")
     deploy(spark, f"{work}/registry")
     history = warm_start(load_table(spark, data_dir, "forecast_store"), SERVING_START, exact=True)
-    sinks = [archive_sink(f"{work}/archive"), table_sink(spark, f"{work}/forecasts")]
+    sinks = [archive_sink(spark, f"{work}/archive"), table_sink(spark, f"{work}/forecasts")]
     for messages in _arrivals(load_table(spark, data_dir, "bar_messages"), "msg_id", f"{work}/feed"):
         _forecast(topic_bars(messages), work, sinks, history)
     return _message_forecasts(forecast_table(spark, f"{work}/forecasts").read()).select(
@@ -127,7 +127,8 @@ def stream_dual_write_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive and table as read back, after the stream was stopped between its two writes and restarted."""
     work = scratch_folder(spark, "recovery")
     deploy(spark, f"{work}/registry")
-    to_archive, to_table = archive_sink(f"{work}/archive", with_id=True), table_sink(spark, f"{work}/forecasts")
+    to_archive = archive_sink(spark, f"{work}/archive", with_id=True)
+    to_table = table_sink(spark, f"{work}/forecasts")
 
     def stop(records: DataFrame, name: str) -> None:
         raise PlannedStop(f"batch {name} has reached the archive but not the table")

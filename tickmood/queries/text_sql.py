@@ -3,11 +3,18 @@
 from tickmood.queries.sql_parts import ARTICLES
 
 _TOKEN = r"[\p{L}\p{N}_]+|[^\p{Z}\x09-\x0d\x85]"
+_WORD = r"[\p{L}\p{N}_]{2,}"
 
 DESCRIPTIONS = f"(SELECT msg_id AS id, description AS text FROM {ARTICLES} WHERE description IS NOT NULL)"
 LABELLED_TEXTS = "(SELECT line_id AS id, text FROM labelled_news WHERE text IS NOT NULL)"
 
 
+def lower(text: str) -> str:
+    """Unicode lower case, with the dotted I and the final sigma that DuckDB's own function leaves out."""
+    cased = r"\p{Lu}\p{Ll}\p{Lt}"
+    return rf"lower(regexp_replace(replace({text}, 'İ', 'i' || chr(775)), '([{cased}])Σ($|[^{cased}])', '\1ς\2', 'g'))"
+
+
 def draw(seed: int, identity: str) -> str:
     """The seeded draw of an id."""
     return f"('0x' || left(md5('{seed}:' || {identity}), 8))::BIGINT / 4294967296"
@@ -21,7 +28,7 @@ def lemmas(documents: str, keep_punctuation: bool = True) -> str:
             SELECT id, unnest(tokens) AS token, unnest(range(len(tokens))) AS pos
             FROM (SELECT id, regexp_extract_all(text, '{_TOKEN}') AS tokens FROM {documents}))
         LEFT JOIN lexicon ON word = token
-        WHERE lower(token) NOT IN (SELECT word FROM lexicon WHERE is_stop)
+        WHERE {lower("token")} NOT IN (SELECT word FROM lexicon WHERE is_stop)
             AND ({keep_punctuation} OR NOT regexp_full_match(token, '[[:punct:]]')))"""
 
 
@@ -34,9 +41,9 @@ def _cleaned(documents: str, identity: str, keep_punctuation: bool) -> str:
 
 def terms(cleaned: str) -> str:
     """The rows of cleaned documents once per occurrence of a ``term``."""
-    return rf"""(
+    return f"""(
         SELECT *, unnest(words || [words[i] || ' ' || words[i + 1] FOR i IN range(1, len(words))]) AS term
-        FROM (SELECT *, regexp_extract_all(lower(clean_text), '[\p{{L}}\p{{N}}_]{{2,}}') AS words FROM {cleaned}))"""
+        FROM (SELECT *, regexp_extract_all({lower("clean_text")}, '{_WORD}') AS words FROM {cleaned}))"""
 
 
 ARTICLE_TOKENS = f"""
@@ -67,7 +74,7 @@ TERM_COUNTS = f"""
 SELECT line_id, term_index, term, split, count(*)::INTEGER AS n
 FROM {terms(_SPLIT_CORPUS)} JOIN ({VOCABULARY}) USING (term) GROUP BY ALL"""
 
-_INDEXED_WORDS = "regexp_extract_all(lower(clean_text), '(?:[^ [:punct:]]|'')+')"
+_INDEXED_WORDS = f"regexp_extract_all({lower('clean_text')}, '(?:[^ [:punct:]]|'')+')"
 
 WORD_INDEX = f"""
 SELECT word, (row_number() OVER (ORDER BY count(*) DESC, word))::INTEGER AS word_id, count(*) AS word_count

@@ -94,3 +94,10 @@ def read_json(spark: SparkSession, path: str) -> Any:
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Create a small JSON file."""
     write_bytes(spark, path, json.dumps(value).encode())
+
+
+def remembered(spark: SparkSession, path: str, value: Any) -> Any:
+    """The JSON value that was first offered for ``path``, which is this one unless an earlier run got there."""
+    if not exists(spark, path):
+        publish_folder(spark, path, lambda folder: write_json(spark, f"{folder}/value.json", value))
+    return read_json(spark, f"{path}/value.json")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tickmood.ranges import DayRange, MinuteRange
 from tickmood.schemas import column_names, column_types
 from tickmood.sources import files
-from tickmood.workspace import overridden
+from tickmood.workspace import defaulting
 
 _NAME = r"[A-Za-z0-9_.-]+"
 _NUMBER_DIGITS = 9
@@ -197,7 +197,7 @@ class DayTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.journal.path)
         # By default Spark would start a task for every folder that it lists.
         cores = self.spark.sparkContext.defaultParallelism
-        with overridden(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores):
+        with defaulting(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores):
             return reader.parquet(*folders).selectExpr(*column_names(self.schema))
 
     def _write(self, rows: DataFrame, folder: str) -> None:
@@ -209,7 +209,7 @@ class DayTable:
         # Rebalancing splits a heavy day over many tasks and gives a light day a single file.
         by_day = rows.selectExpr(*declared).withColumn("day", self.day).hint("rebalance", "day")
         # A small write still opens a file per day, so it must not be merged into a single task.
-        with overridden(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
+        with defaulting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
             by_day.write.partitionBy("day").parquet(folder)
 
 

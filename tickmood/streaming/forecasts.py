@@ -21,6 +21,7 @@ from tickmood.operators.lookup import lookup
 from tickmood.operators.ordering import recent, with_running
 from tickmood.operators.series import WINDOW_SIZE
 from tickmood.operators.windows import HORIZON, forecast_records, full_windows, latest_prices, with_bar_ids
+from tickmood.sources import files
 from tickmood.sources.archive import append_archive
 from tickmood.sources.journal import Journal
 from tickmood.sources.tables import forecast_table, set_aside
@@ -41,13 +42,15 @@ def table_bars(bars: DataFrame) -> DataFrame:
     return with_bar_ids(bars).select(*kept, F.lit(OK).alias("status"))
 
 
-def archive_sink(path: str, with_id: bool = False) -> Sink:
+def archive_sink(spark: SparkSession, path: str, with_id: bool = False) -> Sink:
     """Appends forecasts to the JSON-lines archive, with their ids if lines must be traced to table rows."""
+    files.make_folder(spark, path)
     return lambda records, name: append_archive(records, path, name, with_id)
 
 
 def table_sink(spark: SparkSession, path: str) -> Sink:
-    """Appends forecasts to the forecast table."""
+    """Appends forecasts to the forecast table, which readers can open even before the first one."""
+    files.make_folder(spark, path)
     return forecast_table(spark, path).append
 
 
@@ -74,9 +77,10 @@ def forecast_bars(
     ``history``, a daily series, primes the price lists at the very first start. Bad messages, bars whose id
     their symbol has already passed (``redelivered``) and bars that no model serves (``no_model``) go to
     ``rejects``. The price lists advance only after all sinks have a batch, so a failure between two sinks is
-    made good by the restart.
+    made good by the restart, with the models that the batch was begun with.
     """
-    serving = registry.serving()
+    version = registry.version()
+    current = registry.serving(version)
     held = Journal(bars.sparkSession, f"{progress}/recent_prices", _RECENT_PRICES)
     if history is not None and not held.writes():
         held.replace(latest_prices(history).select("symbol", "prices"))
@@ -84,7 +88,8 @@ def forecast_bars(
     def forecast(batch: DataFrame, name: str) -> None:
         if held.has(name):
             return
-        before = held.read()
+        begun_with = files.remembered(registry.spark, f"{progress}/models/{name}", version)
+        serving, before = current if begun_with == version else registry.serving(begun_with), held.read()
         status = F.when(F.col("row_id") <= F.col("last_id"), "redelivered").otherwise(F.col("status"))
         checked = lookup(batch, before.select("symbol", "last_id"), ["symbol"]).withColumn("status", status)
         windows = _continue_windows(accepted(checked).distinct(), before)

@@ -23,11 +23,7 @@ def checkpoint_location(progress: str) -> str:
 
 def stream_identity(spark: SparkSession, progress: str) -> str:
     """A name that lasts as long as the progress folder, so two streams' batches never share a name."""
-    if not files.exists(spark, f"{progress}/identity"):
-        files.publish_folder(
-            spark, f"{progress}/identity", lambda new: files.write_json(spark, f"{new}/id", uuid.uuid4().hex[:12])
-        )
-    return files.read_json(spark, f"{progress}/identity/id")
+    return files.remembered(spark, f"{progress}/identity", uuid.uuid4().hex[:12])
 
 
 def mark_finished(spark: SparkSession, progress: str) -> str:

@@ -58,17 +58,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def overridden(spark: SparkSession, setting: str, value: object) -> Iterator[None]:
-    """Change a session setting for the length of a block."""
-    before = spark.conf.get(setting, None)
+def defaulting(spark: SparkSession, setting: str, value: object) -> Iterator[None]:
+    """Give a setting another default for the length of a block. A value that the user chose stays."""
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
     spark.conf.set(setting, str(value))
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(setting)
-        else:
-            spark.conf.set(setting, before)
+        spark.conf.unset(setting)
 
 
 def ship_with_tasks(module_name: str) -> None:
