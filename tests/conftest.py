@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 
 import pytest
 
 from tests.awkward import write_tables
 from tickmood.session import build_session
+from tickmood.workspace import overridden
 
 QUERIES_AT_ONCE = 4
 
@@ -61,19 +63,8 @@ def result(pending_results, query, data):
 @pytest.fixture
 def configure(spark):
     """Changes session settings until the test ends."""
-    before = {}
-
-    def change(settings):
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: [changes.enter_context(overridden(spark, *setting)) for setting in settings.items()]
 
 
 @pytest.fixture

@@ -8,7 +8,6 @@ from tests.comparing import assert_same, rows
 from tickmood import schemas
 from tickmood.models.sentiment import WordWeights
 from tickmood.operators.bars import trade_bars
-from tickmood.operators.decoding import decode_archive_lines
 from tickmood.plans import ingestion, maintenance
 from tickmood.queries.defaults import LEAD_SYMBOL, OVERVIEW_DAYS, deploy
 from tickmood.sources.tables import bar_table, forecast_table, load_table, news_table, story_table
@@ -45,8 +44,8 @@ def test_merging_an_archive_again_changes_nothing_even_under_a_new_name(spark, w
     table.append(frame(schemas.FORECASTS, *((*row, None, None, None) for row in stored)), "store")
     archived = [json.dumps({"symbol": "A", "timestamp": f"2024-05-0{day}T00:00:00", "price": 1}) for day in (1, 2, 3)]
     for name, lines in {"first": [*archived, "{"], "again": archived, "nothing": []}.items():
-        decoded = decode_archive_lines(frame(schemas.ARCHIVE_LINES, *enumerate(lines)))
-        maintenance.restore_from_archive(decoded, f"{work}/forecasts", f"{work}/rejects", name)
+        archive = frame(schemas.ARCHIVE_LINES, *enumerate(lines))
+        maintenance.restore_from_archive(archive, f"{work}/forecasts", f"{work}/rejects", name)
         merged = [row[1:] for row in rows(table.read(), "ts", "price", "origin", "differs")]
         assert merged == [(1.0, "both", False), (2.0, "both", True), (1.0, "archive", False)]
     assert rows(spark.read.parquet(f"{work}/rejects/rows"), "row_id") == [(4,)]

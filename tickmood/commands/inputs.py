@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickmood import schemas
 from tickmood.models.sentiment import TermClassifier, WordWeights
-from tickmood.operators.decoding import decode_archive_lines, decode_article_messages
+from tickmood.operators.decoding import decode_article_messages
 from tickmood.plans.scoring import SentimentModel
 from tickmood.sources import text_files
-from tickmood.sources.archive import read_archive
 from tickmood.sources.topics import open_topic
 
 Choice = TypeVar("Choice")
@@ -62,9 +61,8 @@ def open_corpus(spark: SparkSession, location: str) -> DataFrame:
 
 
 def open_archive(spark: SparkSession, location: str) -> DataFrame:
-    """The decoded lines of the forecast archive."""
-    lines = _dump(spark, location, schemas.ARCHIVE_LINES)
-    return read_archive(spark, location) if lines is None else decode_archive_lines(lines)
+    """The lines of the forecast archive."""
+    return _dump(spark, location, schemas.ARCHIVE_LINES) or text_files.read_lines(spark, location)
 
 
 def open_lexicon(spark: SparkSession, location: str) -> DataFrame:

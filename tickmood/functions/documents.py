@@ -1,15 +1,19 @@
 """Strict reading and writing of JSON documents.
 
-Members are declared as ``variant`` so that their JSON type survives parsing: the number 7 is not a
+Text and number members are parsed as ``variant`` so that their JSON type survives: the number 7 is not a
 symbol, and the text "7" is not a price.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickmood.functions.columns import ColumnOrName, as_column
+from tickmood.functions.times import parse_time
 
 _STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damage"}
 
@@ -34,11 +38,6 @@ def member(document: Column, path: str) -> Column:
     return F.try_variant_get(document, f"$.{path}", "variant")
 
 
-def is_missing(value: Column) -> Column:
-    """Whether a member is absent or JSON null."""
-    return value.isNull() | F.is_variant_null(value)
-
-
 def is_object(value: Column) -> Column:
     """Whether a variant is a JSON object."""
     return F.schema_of_variant(value).startswith("OBJECT")
@@ -59,6 +58,33 @@ def integer_of(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
 
 
+@dataclass(frozen=True)
+class Member:
+    """A declared member of a flat record, with the function that reads its value."""
+
+    name: str
+    reader: Callable[[Column], Column]
+
+    @property
+    def parsed_as(self) -> str:
+        """Nothing but a JSON string can look like a time, so times can do without the costlier variant."""
+        return "string" if self.reader is parse_time else "variant"
+
+    def value(self, record: str) -> Column:
+        """The member's value in a parsed record; null if it is absent or cannot be read."""
+        return self.reader(F.col(record)[self.name])
+
+    def is_missing(self, record: str) -> Column:
+        """Whether the member is absent or JSON null."""
+        parsed = F.col(record)[self.name]
+        return parsed.isNull() | (self.parsed_as == "variant" and F.is_variant_null(parsed))
+
+
+def parse_record(text: ColumnOrName, members: Iterable[Member]) -> Column:
+    """:func:`parse_object` for a flat record."""
+    return parse_object(text, ", ".join(f"`{declared.name}` {declared.parsed_as}" for declared in members))
+
+
 def to_document(*members: ColumnOrName) -> Column:
     """The columns as one JSON object on one line, nulls written out."""
     return F.to_json(F.struct(*members), {"ignoreNullFields": "false"})

@@ -6,7 +6,8 @@ so a job gives the same days and bars wherever it runs.
 
 from __future__ import annotations
 
-from datetime import timedelta
+import re
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -69,18 +70,24 @@ def floor_time(time: ColumnOrName, every: timedelta, offset: timedelta = timedel
     return F.timestamp_micros(instant - F.pmod(instant - micros(offset), micros(every)))
 
 
+def _as_if_utc(time: ColumnOrName, zone: str) -> Column:
+    """The instant at which a UTC clock reads what a clock in ``zone`` reads at ``time``."""
+    if zone == UTC:
+        return as_column(time)
+    if re.fullmatch(_ZONE_PATTERN, zone):
+        return shift_time(time, datetime.strptime(zone, "%z").utcoffset())
+    return F.from_utc_timestamp(time, zone)
+
+
 def wall_clock(time: ColumnOrName, zone: str = UTC) -> Column:
     """What a clock in ``zone`` (a name or an offset such as ``+07:00``) reads at an instant."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    reading = F.timestamp_add("MICROSECOND", F.unix_micros(time), epoch)
-    return reading if zone == UTC else F.convert_timezone(F.lit(UTC), F.lit(zone), reading)
+    epoch = F.expr("timestamp_ntz '1970-01-01 00:00:00'")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_as_if_utc(time, zone)), epoch)
 
 
 def day_of(time: ColumnOrName, zone: str = UTC) -> Column:
     """The calendar day of an instant in ``zone``."""
-    if zone != UTC:
-        return wall_clock(time, zone).cast("date")
-    instant = F.unix_micros(time)
+    instant = F.unix_micros(_as_if_utc(time, zone))
     return F.date_from_unix_date(((instant - F.pmod(instant, micros(DAY))) / micros(DAY)).cast("int"))
 
 

@@ -11,7 +11,7 @@ import functools
 import itertools
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import ClassVar
 
 import numpy as np
@@ -45,7 +45,8 @@ ARCHITECTURES = {
     ),
 }
 
-_SCORING_BATCH = 512
+_LARGEST_BATCH = 256
+_ENOUGH_STEPS_PER_EPOCH = 32
 _LEAST_SHARD_SAMPLES = 512
 _MOST_SHARD_SAMPLES = 1_000_000
 _AVERAGING_FAN_IN = 16
@@ -58,8 +59,8 @@ def _matrix(windows: pa.Array) -> np.ndarray:
 
 
 def _in_batches(score: Callable[[np.ndarray], np.ndarray], windows: np.ndarray) -> np.ndarray:
-    starts = range(0, len(windows), _SCORING_BATCH)
-    return np.concatenate([score(windows[start : start + _SCORING_BATCH]) for start in starts])
+    starts = range(0, len(windows), _LARGEST_BATCH)
+    return np.concatenate([score(windows[start : start + _LARGEST_BATCH]) for start in starts])
 
 
 def _open_network(content: bytes) -> Callable[[np.ndarray], np.ndarray]:
@@ -180,12 +181,15 @@ def train_network(
 ) -> Iterator[Epoch]:
     """Train on all samples for as many epochs as are drawn. No samples, no epochs.
 
-    One job measures an epoch's averaged network while it trains the next, so an epoch is one scan.
+    One job measures an epoch's averaged network while it trains the next, so an epoch is one scan. Large
+    shards get larger batches than ``adam`` asks for, which cost much less per sample.
     """
     n_samples = samples.count()
     if not n_samples:
         return
     shards, n_shards = _shards(samples, n_samples)
+    roomy = min(n_samples // n_shards // _ENOUGH_STEPS_PER_EPOCH, _LARGEST_BATCH)
+    adam = replace(adam, batch_size=max(adam.batch_size, roomy))
     content = Network.untrained(layers, seed).to_bytes()
     for epoch in itertools.count():
         trained = shards.mapInArrow(functools.partial(_train_shard, content, adam, seed + epoch), _SHARD_TOTALS)

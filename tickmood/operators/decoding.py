@@ -12,26 +12,42 @@ from pyspark.sql import functions as F
 
 from tickmood.functions.columns import evaluated_once
 from tickmood.functions.documents import (
+    Member,
     integer_of,
-    is_missing,
     is_object,
     member,
     number_of,
     parse_object,
+    parse_record,
     text_of,
 )
 from tickmood.functions.times import parse_time
 
 OK = "ok"
 
-FRAME_MEMBERS = "data array<variant>"
-BAR_MEMBERS = "symbol variant, price variant, volume variant, `@timestamp` variant"
-RECORD_MEMBERS = (
-    "timestamp variant, price variant, prediction_time variant, predicted_price variant, volume variant, "
-    "symbol variant, row_id variant"
-)
-PAGE_MEMBERS = "articles array<variant>"
-ARTICLE_MEMBERS = "title variant, description variant, date_time variant, source variant, retrieved_at variant"
+# The members of each kind of record, by the column they become.
+BAR_MEMBERS = {
+    "symbol": Member("symbol", text_of),
+    "price": Member("price", number_of),
+    "volume": Member("volume", number_of),
+    "bar_time": Member("@timestamp", parse_time),
+}
+ARCHIVED_PRICE_MEMBERS = {
+    "symbol": Member("symbol", text_of),
+    "ts": Member("timestamp", parse_time),
+    "price": Member("price", number_of),
+}
+ARCHIVED_FORECAST_MEMBERS = {
+    **ARCHIVED_PRICE_MEMBERS,
+    "prediction_time": Member("prediction_time", parse_time),
+    "predicted_price": Member("predicted_price", number_of),
+    "volume": Member("volume", number_of),
+    "row_id": Member("row_id", integer_of),
+}
+ARTICLE_MEMBERS = {
+    **{name: Member(name, text_of) for name in ["title", "description", "date_time", "source"]},
+    "retrieved_at": Member("retrieved_at", parse_time),
+}
 
 # The last millisecond of the year 9999.
 _LATEST_TRADE_MILLIS = 253_402_300_799_999
@@ -57,10 +73,17 @@ def _unpacked(rows: DataFrame, kept: list[str], **fields: Column) -> DataFrame:
     return rows.select(*kept, F.inline(F.array(record)))
 
 
-def _elements(rows: DataFrame, kept: list[str], text: str, members: str) -> DataFrame:
-    """One row per element of a document's only declared array, or one without ``pos`` if it has none."""
-    parsed = rows.select(*kept, text, evaluated_once(parse_object(text, members)).alias("document"))
-    listed = F.col("document")[members.split()[0]]
+def _records(rows: DataFrame, text: str, members: dict[str, Member], **flags: Column) -> DataFrame:
+    """The rows with the values of their flat record, whether it is ``malformed``, and other ``flags`` on it."""
+    parsed = rows.withColumn("record", evaluated_once(parse_record(text, members.values())))
+    values = {name: declared.value("record") for name, declared in members.items()}
+    return _unpacked(parsed, rows.columns, malformed=F.isnull("record"), **values, **flags)
+
+
+def _elements(rows: DataFrame, kept: list[str], text: str, array: str) -> DataFrame:
+    """One row per element of a document's array member, or one without ``pos`` if it has none."""
+    parsed = rows.withColumn("document", evaluated_once(parse_object(text, f"{array} array<variant>")))
+    listed = F.col("document")[array]
     # The text is dropped first where it isn't needed, or every element would carry a copy of it.
     described = parsed.select(
         *kept,
@@ -78,14 +101,13 @@ def decode_frames(frames: DataFrame) -> DataFrame:
     ``malformed``, ``no_trades`` (pings and errors), ``not_stamped`` and ``bad_trade``.
     """
     element = F.col("element")
-    millis = integer_of(member(element, "t"))
     trades = _unpacked(
-        _elements(frames, ["frame_id", "received_at"], "payload", FRAME_MEMBERS),
+        _elements(frames, ["frame_id", "received_at"], "payload", "data"),
         ["frame_id", "pos", "received_at", "malformed", "raw", "element"],
         symbol=text_of(member(element, "s")),
         price=number_of(member(element, "p")),
         volume=number_of(member(element, "v")),
-        millis=millis,
+        millis=integer_of(member(element, "t")),
     )
     status = (
         F.when(F.col("malformed"), "malformed")
@@ -113,27 +135,13 @@ def decode_bar_messages(messages: DataFrame) -> DataFrame:
 
     Reasons, the first that applies: ``malformed``, ``missing_field`` and ``bad_value``.
     """
-    parsed = messages.select("msg_id", "payload", evaluated_once(parse_object("payload", BAR_MEMBERS)).alias("bar"))
-    symbol, price, volume, stamp = (F.col("bar")[name] for name in ["symbol", "price", "volume", "@timestamp"])
-    values = {
-        "symbol": text_of(symbol),
-        "price": number_of(price),
-        "volume": number_of(volume),
-        "bar_time": parse_time(text_of(stamp)),
-    }
-    bars = _unpacked(
-        parsed,
-        ["msg_id", "payload"],
-        malformed=F.isnull("bar"),
-        incomplete=is_missing(symbol) | is_missing(price) | is_missing(volume) | is_missing(stamp),
-        **values,
-    )
-    usable = ~_any_null(*values)
+    incomplete = F.greatest(*(declared.is_missing("record") for declared in BAR_MEMBERS.values()))
+    usable = ~_any_null(*BAR_MEMBERS)
     reason = F.when(F.col("malformed"), "malformed").when(F.col("incomplete"), "missing_field")
-    return bars.select(
+    return _records(messages, "payload", BAR_MEMBERS, incomplete=incomplete).select(
         "msg_id",
         F.when(usable, OK).otherwise(reason.otherwise("bad_value")).alias("status"),
-        *(F.when(usable, F.col(name)).alias(name) for name in values),
+        *(F.when(usable, F.col(name)).alias(name) for name in BAR_MEMBERS),
         F.when(~usable, F.col("payload")).alias("raw"),
     )
 
@@ -143,33 +151,15 @@ def valid_bars(messages: DataFrame) -> DataFrame:
     return accepted(decode_bar_messages(messages)).distinct()
 
 
-def decode_archive_lines(lines: DataFrame) -> DataFrame:
+def decode_archive_lines(lines: DataFrame, members: dict[str, Member] = ARCHIVED_FORECAST_MEMBERS) -> DataFrame:
     """One row per line that isn't blank. A member that cannot be read is null in its own column only.
 
     Reasons: ``malformed``, and ``incomplete`` for a record without symbol, time or price.
     """
-    filled = lines.where(F.col("line").rlike(r"[^ \t\r\n]"))
-    parsed = filled.select("line_id", "line", evaluated_once(parse_object("line", RECORD_MEMBERS)).alias("record"))
-    record = F.col("record")
-    values = {
-        "symbol": text_of(record["symbol"]),
-        "ts": parse_time(text_of(record["timestamp"])),
-        "price": number_of(record["price"]),
-        "prediction_time": parse_time(text_of(record["prediction_time"])),
-        "predicted_price": number_of(record["predicted_price"]),
-        "volume": number_of(record["volume"]),
-        "row_id": integer_of(record["row_id"]),
-    }
-    # Most readers want only the required members; the others stay plain columns that can be pruned.
-    required = ["symbol", "ts", "price"]
-    records = _unpacked(parsed, ["line_id", "line", "record"], **{name: values[name] for name in required})
-    status = F.when(record.isNull(), "malformed").when(_any_null(*required), "incomplete").otherwise(OK)
-    return records.select(
-        "line_id",
-        status.alias("status"),
-        *(name if name in required else value.alias(name) for name, value in values.items()),
-        F.when(status != OK, F.col("line")).alias("raw"),
-    )
+    records = _records(lines.where(F.col("line").rlike(r"[^ \t\r\n]")), "line", members)
+    reason = F.when(F.col("malformed"), "malformed").when(_any_null(*ARCHIVED_PRICE_MEMBERS), "incomplete")
+    raw = F.when(reason.isNotNull(), F.col("line")).alias("raw")
+    return records.select("line_id", reason.otherwise(OK).alias("status"), *members, raw)
 
 
 def decode_article_pages(pages: DataFrame) -> DataFrame:
@@ -178,7 +168,7 @@ def decode_article_pages(pages: DataFrame) -> DataFrame:
     A field that is absent or not text is null and keeps the row. Reasons: ``malformed``, ``no_articles``
     (errors and empty results) and ``not_an_article``.
     """
-    articles = _elements(pages, ["page_id", "retrieved_at"], "body", PAGE_MEMBERS)
+    articles = _elements(pages, ["page_id", "retrieved_at"], "body", "articles")
     element = F.col("element")
     status = (
         F.when(F.col("malformed"), "malformed")
@@ -201,10 +191,5 @@ def decode_article_pages(pages: DataFrame) -> DataFrame:
 
 def decode_article_messages(messages: DataFrame) -> DataFrame:
     """The articles in a topic's messages. What cannot be read is null, for scoring to set aside."""
-    article = F.col("article")
-    parsed = messages.withColumn("article", evaluated_once(parse_object("payload", ARTICLE_MEMBERS)))
-    return parsed.select(
-        "msg_id",
-        *(text_of(article[name]).alias(name) for name in ["title", "description", "date_time", "source"]),
-        F.coalesce(parse_time(text_of(article["retrieved_at"])), "sent_at").alias("retrieved_at"),
-    )
+    articles = _records(messages, "payload", ARTICLE_MEMBERS)
+    return articles.withColumn("retrieved_at", F.coalesce("retrieved_at", "sent_at")).select("msg_id", *ARTICLE_MEMBERS)

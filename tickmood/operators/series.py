@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickmood.functions.columns import last_row
 from tickmood.functions.numbers import is_finite, scale
 from tickmood.functions.times import day_of, leading_day, written_clock
-from tickmood.operators.decoding import OK, accepted
+from tickmood.operators.decoding import ARCHIVED_PRICE_MEMBERS, OK, accepted, decode_archive_lines
 
 WINDOW_SIZE = 7
 TRAIN_FRACTION = 0.75
@@ -62,8 +62,8 @@ def last_price_series(records: DataFrame, written: str) -> DataFrame:
 
 
 def archive_series(lines: DataFrame) -> DataFrame:
-    """The series of daily last prices in decoded archive lines."""
-    return last_price_series(accepted(lines), "line_id")
+    """The series of daily last prices in archive lines, whose other members aren't even parsed."""
+    return last_price_series(accepted(decode_archive_lines(lines, ARCHIVED_PRICE_MEMBERS)), "line_id")
 
 
 def with_runs(series: DataFrame) -> DataFrame:

@@ -11,7 +11,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickmood import schemas
 from tickmood.operators.decoding import (
+    OK,
     accepted,
     decode_archive_lines,
     decode_article_pages,
@@ -27,17 +29,16 @@ from tickmood.sources.journal import Journal
 from tickmood.sources.tables import set_aside, sighting_table, story_table, trade_table
 from tickmood.sources.text_files import write_csv
 from tickmood.sources.topics import Topic
-from tickmood.workspace import cached
+from tickmood.workspace import cached, checkpointed
 
 _PLACES_PER_FRAME = 1_000_000
 
 
-def _sort_out(checked: DataFrame, keep: Callable[[DataFrame], object], rejects: str, load: str) -> DataFrame:
+def _sort_out(checked: DataFrame, keep: Callable[[DataFrame], object], rejects: str, load: str) -> None:
     """Decode once, hand the usable rows to ``keep`` and set the others aside."""
     with cached(checked):
         keep(accepted(checked))
         set_aside(rejected(checked), rejects, load)
-    return checked
 
 
 def load_trades(frames: DataFrame, trades: str, rejects: str, load: str) -> None:
@@ -48,15 +49,17 @@ def load_trades(frames: DataFrame, trades: str, rejects: str, load: str) -> None
 
 
 def load_bars(messages: DataFrame, bars: str, rejects: str, load: str) -> DataFrame:
-    """Write a topic's usable bars and its rejects apart. Returns every message, once, with its status."""
-    journal = Journal(messages.sparkSession, bars)
-    checked = decode_bar_messages(messages).distinct()
-    return _sort_out(checked, lambda usable: journal.append(usable, load), rejects, load)
+    """Write a topic's usable bars and its rejects apart. Returns each message of the load with its status."""
+    spark = messages.sparkSession
+    valid, invalid = Journal(spark, bars, schemas.TOPIC_BARS), Journal(spark, rejects, "msg_id bigint, reason string")
+    _sort_out(decode_bar_messages(messages).distinct(), lambda usable: valid.append(usable, load), rejects, load)
+    usable = valid.read_write(load).withColumn("status", F.lit(OK))
+    return invalid.read_write(load).toDF("msg_id", "status").unionByName(usable, allowMissingColumns=True)
 
 
 def load_archive_lines(lines: DataFrame, rejects: str, load: str) -> DataFrame:
     """Quarantine an archive's damaged lines. Returns every line that isn't blank, with its status."""
-    records = decode_archive_lines(lines)
+    records = checkpointed(decode_archive_lines(lines))
     set_aside(rejected(records).select("line_id", "reason", "raw"), rejects, load)
     return records
 
@@ -82,10 +85,11 @@ def export_closes(closes: DataFrame, path: str) -> None:
 
 def publish_articles(pages: DataFrame, topic: Topic, rejects: str, load: str) -> DataFrame:
     """Publish every article in search responses as a message. Returns the articles with their payload."""
-    decoded = _sort_out(
-        decode_article_pages(pages), lambda usable: topic.publish(as_article_messages(usable), load), rejects, load
-    )
-    return as_article_messages(accepted(decoded))
+    decoded = checkpointed(decode_article_pages(pages))
+    set_aside(rejected(decoded), rejects, load)
+    articles = as_article_messages(accepted(decoded))
+    topic.publish(articles, load)
+    return articles
 
 
 def merge_stories(pages: DataFrame, path: str, rejects: str, load: str) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickmood.functions.labels import Nudge
 from tickmood.models.registry import Serving
 from tickmood.operators.bars import Cadence, check_trades, merge_bars, trade_bars
-from tickmood.operators.decoding import accepted, rejected
+from tickmood.operators.decoding import accepted, decode_archive_lines, rejected
 from tickmood.operators.forecasts import is_placed, merge_archive
 from tickmood.operators.moves import nudge_labels
 from tickmood.operators.news import as_news, check_articles, latest_copies, scorable_articles
@@ -43,16 +43,16 @@ def backfill(bars: DataFrame, serving: Serving, forecasts: str) -> None:
 
 
 def restore_from_archive(lines: DataFrame, forecasts: str, rejects: str, load: str) -> None:
-    """Merge decoded archive lines into the forecast table, leaving one row per symbol and time.
+    """Merge archive lines into the forecast table, leaving one row per symbol and time.
 
     Damaged lines, and stored rows without a symbol or time, move to ``rejects``.
     """
     table = forecast_table(lines.sparkSession, forecasts)
     stored = table.read()
-    with cached(lines):
-        set_aside(rejected(lines), f"{rejects}/lines", load)
+    with cached(decode_archive_lines(lines)) as records:
+        set_aside(rejected(records), f"{rejects}/lines", load)
         set_aside(stored.where(~is_placed()), f"{rejects}/rows", load)
-        table.replace_all(merge_archive(stored, accepted(lines)), load)
+        table.replace_all(merge_archive(stored, accepted(records)), load)
 
 
 def compact_news(stored: DataFrame, news: str) -> None:

@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickmood.functions.columns import last_row_where
-from tickmood.functions.numbers import finite, sum_or_zero, volume_label
+from tickmood.functions.numbers import volume_label
 from tickmood.functions.times import format_time
 from tickmood.operators.forecasts import daily_predictions, daily_prices, daily_snapshot, latest_records
 from tickmood.operators.news import label_counts, or_placeholder
@@ -100,15 +99,16 @@ def snapshot_report(news: DataFrame, forecasts: DataFrame, period: DayRange) ->
 
 def headline_cards(news: DataFrame, forecasts: DataFrame, period: DayRange, unit: str = "BTC") -> DataFrame:
     """Per symbol ever stored: the period's article total, its volume with a label, and its last price."""
-    in_period = period.holds("ts")
-    symbols = forecasts.where(F.isnotnull("symbol")).groupBy("symbol").agg(
-        sum_or_zero(F.when(in_period, finite("volume"))).alias("total_volume"),
-        last_row_where(in_period, "ts", "row_id", "price").alias("last"),
+    in_period = daily_prices(forecasts.where(period.holds("ts"))).groupBy("symbol").agg(
+        F.sum("total_volume").alias("total_volume"), F.max_by("price", "ts").alias("last_price")
     )
+    # Outside the period, only the symbol column is read.
+    every_symbol = forecasts.where(F.isnotnull("symbol")).select("symbol").distinct()
+    symbols = every_symbol.join(in_period, "symbol", "left").fillna(0.0, "total_volume")
     return symbols.select(
         "symbol",
         news.where(period.holds("date_time")).select(F.count("*")).scalar().alias("total_news"),
         "total_volume",
         volume_label("total_volume", unit).alias("volume_label"),
-        finite("last.price").alias("last_price"),
+        "last_price",
     )

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tickmood import schemas
 from tickmood.functions.numbers import scale, unscale
 from tickmood.models.linear import CANDIDATES
-from tickmood.operators.decoding import decode_archive_lines
 from tickmood.operators.series import (
     TRAIN,
     archive_series,
@@ -35,7 +34,7 @@ def daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series of daily last prices in the archive."""
-    return archive_series(decode_archive_lines(load_table(spark, data_dir, "archive_lines")))
+    return archive_series(load_table(spark, data_dir, "archive_lines"))
 
 
 def archive_day_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tickmood.functions.times import date_parts, day_of, wall_clock
 from tickmood.operators.bars import keep_symbols
-from tickmood.operators.decoding import decode_archive_lines
 from tickmood.operators.forecasts import daily_prices, monthly_accuracy
 from tickmood.operators.moves import forecast_moves, move_bounds
 from tickmood.operators.windows import warm_start
@@ -32,7 +31,7 @@ def restore_store_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_folder(spark, "restore")
     table = forecast_table(spark, f"{work}/forecasts")
     table.append(load_table(spark, data_dir, "forecast_store"), "store")
-    lines = decode_archive_lines(load_table(spark, data_dir, "archive_lines"))
+    lines = load_table(spark, data_dir, "archive_lines")
     restore_from_archive(lines, f"{work}/forecasts", f"{work}/rejects", "archive")
     return table.read().select(*_RECORD, "origin", "differs")
 

@@ -22,6 +22,7 @@ BARS = (
     "last_time timestamp, last_seq bigint"
 )
 BAR_TABLE = f"{BARS}, n_loads int"
+TOPIC_BARS = "msg_id bigint, symbol string, price double, volume double, bar_time timestamp"
 FORECASTS = (
     "row_id bigint, symbol string, ts timestamp, price double, prediction_time timestamp, "
     "predicted_price double, volume double"

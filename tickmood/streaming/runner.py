@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickmood.sources import files
-from tickmood.workspace import cached, checkpointed
+from tickmood.workspace import cached, checkpointed, overridden
 
 # Writes a batch under a name. A replayed batch comes again under the same name.
 Sink = Callable[[DataFrame, str], object]
@@ -51,8 +51,10 @@ def start_aggregation(
     def write(batch: DataFrame, name: str) -> None:
         # This updates the state exactly once, whether the sink reads the batch twice or skips it.
         batch = checkpointed(batch)
-        if not batch.isEmpty():
-            sink(batch, name)
+        # Stateful streams turn adaptive execution off, but the sink's joins and writes need it for skew.
+        with overridden(batch.sparkSession, "spark.sql.adaptive.enabled", "true"):
+            if not batch.isEmpty():
+                sink(batch, name)
 
     return _start(totals, write, progress, every, mode)
 

@@ -7,7 +7,7 @@ import sys
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -58,16 +58,22 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def defaulting(spark: SparkSession, setting: str, value: object) -> Iterator[None]:
-    """Give a setting another default for the length of a block. A value that the user chose stays."""
-    if spark.conf.get(setting, None) is not None:
-        yield
-        return
+def overridden(spark: SparkSession, setting: str, value: object) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    before = spark.conf.get(setting, None)
     spark.conf.set(setting, str(value))
     try:
         yield
     finally:
-        spark.conf.unset(setting)
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+
+
+def defaulting(spark: SparkSession, setting: str, value: object) -> AbstractContextManager:
+    """Like :func:`overridden`, but a value that the user chose stays."""
+    return overridden(spark, setting, value) if spark.conf.get(setting, None) is None else nullcontext()
 
 
 def ship_with_tasks(module_name: str) -> None:
