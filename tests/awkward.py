@@ -75,7 +75,8 @@ class Dice(random.Random):
         return self.mostly(self.randrange(4000) / 16, odd)
 
     def time(self, first: str = "2024-05-04", days: int = 18) -> datetime:
-        day = self.mostly(date.fromisoformat(first) + timedelta(self.randrange(days)), ["1969-12-31", "2024-03-10"], 0.02)
+        usual = date.fromisoformat(first) + timedelta(self.randrange(days))
+        day = self.mostly(usual, ["1969-12-31", "2024-03-10"], 0.02)
         return datetime.fromisoformat(f"{day}T{self.choice([*CLOCKS, '02:30:00', '07:30:00'])}")
 
     def written(self, time: datetime, odd: list = NOT_TIMES) -> object:
@@ -149,8 +150,9 @@ def _archive_lines(dice: Dice) -> list[tuple]:
         return dice.document({"symbol": dice.mostly(dice.symbol(), NOT_TEXTS), **times, **numbers}) or " \t\r\n"
 
     def runs(symbol: str, prices: list[float], gaps: set[int]) -> list[str]:
-        times = {day: datetime(2023, 6, 1, 23) + timedelta(day) for day in range(len(prices)) if day not in gaps}
-        return [json.dumps({"symbol": symbol, "timestamp": times[day].isoformat(), "price": prices[day]}) for day in times]
+        times = ((datetime(2023, 6, 1, 23) + timedelta(day)).isoformat() for day in range(len(prices)))
+        records = ({"symbol": symbol, "timestamp": time, "price": price} for time, price in zip(times, prices))
+        return [json.dumps(record) for day, record in enumerate(records) if day not in gaps]
 
     lines = runs(LEAD_SYMBOL, dice.walk(272), {89, 180}) + runs(SYMBOLS[7], dice.walk(160), set())
     lines += runs("FLAT", [1.0] * 95, set()) + runs("SHORT", dice.walk(89), set()) + [stray() for _ in range(300)]

@@ -41,7 +41,7 @@ def landed(work):
 
 def test_from_landed_feeds_to_the_dashboard(spark, work, run, landed, data_dirs, capsys):
     stores, days = "--news @news --forecasts @forecasts", "--start 2024-05-01 --end 2024-05-09"
-    run("stream-feed-bars --frames @frames --topic @bar-topic --bars @bars --progress @p1")
+    run("stream-feed-bars --frames @frames --topic @bar-topic --bars @bars --rejects @r0 --progress @p1")
     run("end-feed-bars --topic @bar-topic --bars @bars --progress @p1")
     run("deploy-weights --registry @registry --model last")
     run(
@@ -69,7 +69,8 @@ def test_from_landed_feeds_to_the_dashboard(spark, work, run, landed, data_dirs,
     assert rows(tables.news_table(spark, f"{work}/news").read(), "sentiment", "copies") == [("Neutral", 2)]
     run("restore --archive @archive --forecasts @forecasts --rejects @r4 --load first")
     assert set(rows(tables.forecast_table(spark, f"{work}/forecasts").read(), "origin", "differs")) == {("both", False)}
-    for report, shown in {"daily-report": "prediction|", "snapshot-report": "snapshot", "dashboard-cards": "34 BTC"}.items():
+    reports = {"daily-report": "prediction|", "snapshot-report": "snapshot", "dashboard-cards": "34 BTC"}
+    for report, shown in reports.items():
         run(f"{report} {stores} {days}")
         assert shown in capsys.readouterr().out
     run(f"intraday-report {stores} --start 2024-05-02T16:04 --end 2024-05-02T16:04")

@@ -57,7 +57,8 @@ def test_times_are_written_in_utc():
 
 
 def test_ranges_include_their_last_day_or_minute_whole():
-    days, minutes = DayRange.parse("2024-05-01", "2024-05-02"), MinuteRange.parse("2024-05-01T00:00", "2024-05-02T23:59")
+    days = DayRange.parse("2024-05-01", "2024-05-02")
+    minutes = MinuteRange.parse("2024-05-01T00:00", "2024-05-02T23:59")
     instants = ["2024-04-30T23:59:59.999999", "2024-05-01", "2024-05-02T23:59:59.999999", "2024-05-03", None]
     for period in (days, minutes):
         assert applied(period.holds("t"), "t timestamp", *instants) == [False, True, True, False, None]
@@ -83,9 +84,9 @@ def test_bad_bounds_are_refused(kind, start, end, complaint):
 
 def test_only_exactly_one_json_object_is_read():
     # Damaged documents, made up for the test.
-    damaged = ['{"a":1}{"a":2}', '{"a":1} x', '{"a":1}}', '{"a":1', '[{"a":1}]', "{'a':1}", '{"b":tru,"a":1}', "null", ""]
+    damaged = ['{"a":1}{"a":2}', '{"a":1} x', '{"a":1}}', '{"a":1', '[{"a":1}]', "{'a':1}", '{"b":tru,"a":1}']
     is_read = parse_object("t", "a variant").isNotNull()
-    assert applied(is_read, "t string", ' {"a":1}\n', "{}", None, *damaged) == [True, True] + [False] * 10
+    assert applied(is_read, "t string", ' {"a":1}\n', "{}", None, "null", "", *damaged) == [True, True] + [False] * 10
 
 
 def test_members_keep_their_json_type():
@@ -139,6 +140,11 @@ def test_labels_are_encoded_exactly_and_ties_go_to_the_lowest_class():
     assert applied(named, "a int, b int, c int", (0, 0, 0), (1, 2, 2), (1, 2, 3)) == list(labels.LABELS)
 
 
+def test_one_hot_decoding_needs_a_score_of_exactly_one():
+    label = labels.best_class([F.col(name) for name in "abc"], one_hot_only=True)
+    assert applied(label, "a double, b double, c double", (1, 0, 0), (0, 1, 0), (0.9, 0.05, 0.05)) == [0, 1, 2]
+
+
 def test_tokens_are_words_or_single_signs():
     text = "It's a_b café 😀 _ 3.5%"
     assert applied(words.tokens("t"), "t string", text) == [

@@ -39,7 +39,7 @@ def test_a_backfill_replaces_its_own_days_only(spark, work):
 
 
 def test_merging_an_archive_again_changes_nothing_even_under_a_new_name(spark, work):
-    stored = [(1, "A", "2024-05-01", 0.0), (2, "A", "2024-05-01", 1.0), (3, "A", "2024-05-02", 2.0), (4, "A", None, 3.0)]
+    stored = [(1, "A", "2024-05-01", 0), (2, "A", "2024-05-01", 1), (3, "A", "2024-05-02", 2), (4, "A", None, 3)]
     table = forecast_table(spark, f"{work}/forecasts")
     table.append(frame(schemas.FORECASTS, *((*row, None, None, None) for row in stored)), "store")
     archived = [json.dumps({"symbol": "A", "timestamp": f"2024-05-0{day}T00:00:00", "price": 1}) for day in (1, 2, 3)]

@@ -112,7 +112,8 @@ def test_predictions_are_chosen_by_target_but_grouped_by_the_day_they_were_made(
 
 
 def test_an_article_gets_the_move_between_first_forecasts():
-    stored = forecasts(*((f"2024-05-0{time}", 0, None, price) for time, price in [("2T01", 100), ("2T02", 500), ("3T01", 130)]))
+    predicted = {"2024-05-02T01:00": 100, "2024-05-02T02:00": 500, "2024-05-03T01:00": 130}
+    stored = forecasts(*((time, 0, None, price) for time, price in predicted.items()))
     articles = news(*((f"2024-05-0{day}T12:00", None) for day in (1, 2, 3)), (None, None))
     moved = with_price_move(articles, "date_time", stored, "A")
     assert [row[1:] for row in rows(moved, "news_id", "first_forecast", "next_forecast", "change")] == [

@@ -34,7 +34,7 @@ def shuffles(plan):
         (news.score_sentiment_supplied, 1),
         (bars.hourly_trade_bars, 1),
         (store.daily_prices_local_zone, 1),
-        (reports.dashboard_cards, 1),
+        (reports.dashboard_cards, 2),
         (series.lag_training_windows, 2),
         (series.retraining_windows, 2),
         (series.evaluate_fixed_forecasters, 2),

@@ -33,9 +33,11 @@ SQL = {
     feeds.read_forecast_archive: feeds_sql.CHECKED_ARCHIVE_LINES,
     feeds.append_forecast_archive: feeds_sql.EXPORTED_FORECASTS,
     feeds.upsert_fetched_articles: feeds_sql.FETCHED_STORIES,
+    feeds.feed_health: feeds_sql.FEED_STATUS_COUNTS,
     bars.hourly_trade_bars: bars_sql.HOURLY_BARS,
     bars.daily_trade_closes: bars_sql.DAILY_CLOSES,
     bars.merge_late_trades: bars_sql.MERGED_BARS,
+    bars.late_trade_profile: bars_sql.LATE_TRADES,
     bars.bar_feed_gaps: bars_sql.FEED_GAPS,
     bars.trailing_price_windows: bars_sql.TRAILING_WINDOWS,
     bars.backfill_forecasts: bars_sql.BACKFILLED_FORECASTS,
@@ -56,6 +58,7 @@ SQL = {
     news.search_articles: news_sql.FOUND_ARTICLES,
     news.top_articles: news_sql.POPULAR_ARTICLES,
     news.sentiment_by_source: news_sql.SOURCE_SENTIMENT,
+    news.sentiment_by_day: reports_sql.DAILY_SENTIMENT,
     news.compact_news_store: news_sql.COMPACTED_NEWS,
     news.attach_price_move: news_sql.ARTICLE_MOVES,
     news.score_sentiment_supplied: news_sql.ARTICLE_SCORES,
@@ -90,7 +93,7 @@ SQL = {
     streams.restart_with_promoted_model: streams_sql.FORECASTS_ACROSS_PROMOTION,
     streams.score_news_stream: streams_sql.SCORED_NEWS,
     streams.stream_daily_snapshot: reports_sql.DAILY_SNAPSHOTS,
-    streams.stream_daily_sentiment: streams_sql.DAILY_SENTIMENT,
+    streams.stream_daily_sentiment: reports_sql.DAILY_SENTIMENT,
     streams.stream_market_overview: streams_sql.OVERVIEW_OF_ALL_DAYS,
 }
 

@@ -122,7 +122,8 @@ def test_lines_keep_their_order_when_a_file_is_split(spark, work, configure, man
 
 def test_a_damaged_landed_frame_is_set_aside(spark, work):
     # A landed file with a cut-off line, made up for the test.
-    Path(work, "frames.json").write_text('{"frame_id": 1, "received_at": "2024-06-17T10:00:00", "payload": "{}"}\n{"fra')
+    content = '{"frame_id": 1, "received_at": "2024-06-17T10:00:00", "payload": "{}"}\n{"fra'
+    Path(work, "frames.json").write_text(content)
     decoded = decode_frames(text_files.read_trade_frames(spark, work))
     assert rows(decoded, "received_at", "status", "raw") == [
         (None, "malformed", '{"fra'),
@@ -131,7 +132,8 @@ def test_a_damaged_landed_frame_is_set_aside(spark, work):
 
 
 def test_a_landed_response_may_span_lines(spark, work):
-    Path(work, "page.json").write_text('{\n "articles": [\n  {"title": "Ünï", "source": {"name": "Wire"}}\n ]\n}', "utf-8")
+    content = '{\n "articles": [\n  {"title": "Ünï", "source": {"name": "Wire"}}\n ]\n}'
+    Path(work, "page.json").write_text(content, "utf-8")
     articles = decode_article_pages(text_files.read_article_pages(spark, work))
     assert rows(articles, "title", "source", "status") == [("Ünï", "Wire", "ok")]
 

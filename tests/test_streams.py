@@ -37,23 +37,26 @@ def arrive(spark, work):
 
 
 def test_feed_bars_stay_open_across_a_restart_and_are_published_once(spark, work, arrive):
-    outputs = open_topic(spark, f"{work}/topic"), f"{work}/bars", f"{work}/progress"
+    topic, table, progress = open_topic(spark, f"{work}/topic"), f"{work}/bars", f"{work}/progress"
 
     def feed(*trades):
-        frames = [
-            (price, f"2024-06-17T{time}", json.dumps({"data": [{"s": "A", "p": price, "v": 1}]})) for time, price in trades
-        ]
-        bars.publish_feed_bars(arrive(schemas.TRADE_FRAMES, *frames), *outputs).awaitTermination()
+        payloads = {price: json.dumps({"data": [{"s": "A", "p": price, "v": 1}]}) for _, price in trades}
+        frames = [(price, f"2024-06-17T{time}", payloads[price]) for time, price in trades]
+        stream = arrive(schemas.TRADE_FRAMES, *frames)
+        bars.publish_feed_bars(stream, topic, table, f"{work}/rejects", progress).awaitTermination()
 
     def published():
-        return [(key, *json.loads(payload).values()) for _, key, payload in rows(outputs[0].read(), "msg_id", "key", "payload")]
+        messages = rows(topic.read(), "msg_id", "key", "payload")
+        return [(key, *json.loads(payload).values()) for _, key, payload in messages]
 
     feed(("09:10", 1))
     assert published() == []
     feed(("10:03", 2), ("10:30", 3))
     assert published() == [("A", "A", 2, 2, "2024-06-17T10:04:00Z")]
+    feed(("09:20", 5))
+    assert rows(spark.read.parquet(f"{work}/rejects"), "price", "reason") == [(5, "late")]
     for _attempt in range(2):
-        bars.finish_feed_bars(spark, *outputs)
+        bars.finish_feed_bars(spark, topic, table, progress)
     assert published()[1:] == [("A", "A", 3, 1, "2024-06-17T11:04:00Z")]
     with pytest.raises(RuntimeError, match="was finished"):
         feed(("12:00", 4))
@@ -73,6 +76,14 @@ def test_late_trades_are_set_aside_and_a_trade_from_the_future_closes_nothing(sp
     assert rows(spark.read.parquet(f"{work}/rejects"), "seq", "reason") == [(4, "late"), (5, "late")]
 
 
+def test_watermarked_bars_go_to_any_append_sink(spark, work, arrive):
+    for piece in [[(1, "09:30")], [(2, "09:20"), (3, "10:30")], [(4, "09:40")]]:
+        trades = [(seq, "A", f"2024-05-01T{time}", "2024-05-01", seq, 1.0) for seq, time in piece]
+        writer = bars.watermarked_bars(arrive(schemas.TRADES, *trades)).writeStream.trigger(availableNow=True)
+        writer.start(f"{work}/bars", "parquet", checkpointLocation=f"{work}/progress").awaitTermination()
+    assert rows(spark.read.parquet(f"{work}/bars"), "bar_time", "price", "n_trades") == [(at("2024-05-01T10:04"), 1, 2)]
+
+
 def test_forecasts_continue_from_a_warm_start_and_skip_what_they_cannot_use(spark, work, arrive):
     registry = Registry(spark, f"{work}/registry")
     registry.save("decay", Bundle(CANDIDATES["decay"]))
@@ -119,7 +130,8 @@ def test_articles_see_the_forecast_table_as_it_stands_and_count_once(spark, work
     forecasts, model = forecast_table(spark, f"{work}/forecasts"), WordWeights(frame(schemas.LEXICON, *LEXICON))
     places = f"{work}/news", f"{work}/rejects", f"{work}/progress"
     story = {"description": "flat", "date_time": "2024-05-01T10:00:00Z"}
-    for day, messages in enumerate([[{"msg_id": 2, **story}, {"msg_id": 3}], [{"msg_id": n, **story} for n in (1, 2)]], 1):
+    pieces = [[{"msg_id": 2, **story}, {"msg_id": 3}], [{"msg_id": 1, **story}, {"msg_id": 2, **story}]]
+    for day, messages in enumerate(pieces, 1):
         forecasts.append(frame(schemas.FORECASTS, (day, "A", f"2024-05-0{day}", 0, None, -day * 1e4, 0)), f"day-{day}")
         score_news(arrive(schemas.ARTICLES, *messages), model, f"{work}/forecasts", "A", *places).awaitTermination()
     assert rows(news_table(spark, f"{work}/news").read(), "msg_id", "sentiment") == [(1, "Negative"), (2, "Neutral")]
@@ -148,7 +160,7 @@ def test_a_running_overview_drops_a_moved_forecast_and_gives_new_symbols_old_new
 
     def days():
         query.processAllAvailable()
-        return [(symbol, day.day) for symbol, day in rows(overview_table(spark, f"{work}/days").read(), "symbol", "day")]
+        return [(symbol, day.day) for symbol, day, *_ in rows(overview_table(spark, f"{work}/days").read())]
 
     news = arrive(schemas.NEWS, {"date_time": "2024-05-20"}, feed="news")
     places = f"{work}/days", f"{work}/progress"

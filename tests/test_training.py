@@ -71,7 +71,8 @@ def test_a_retried_retraining_logs_once_and_moves_only_the_pointers_it_should(re
     earlier = [(1, "BEATEN", "Model: old/beaten, RMSE: 50"), (2, "BEST", "Model: old/best, RMSE: 0")]
     registry.log.append(frame(schemas.RUN_LOG, *earlier), "earlier")
     registry.point(frame(schemas.POINTERS, ("BEATEN", "old/beaten"), ("BROKEN", "old/broken")))
-    days, before = series(BEATEN=wave(120), BEST=wave(120), BROKEN=[*wave(80), None, *wave(80)]), rows(registry.pointers.read())
+    days = series(BEATEN=wave(120), BEST=wave(120), BROKEN=[*wave(80), None, *wave(80)])
+    before = rows(registry.pointers.read())
 
     with pytest.raises(OSError):
         retrain(days, registry, RUN_DATE, failing)
@@ -165,8 +166,8 @@ def test_a_bundle_is_never_half_loaded(spark, work, present, missing):
 
 
 def test_the_full_size_sentiment_network_learns_marker_words_and_survives_saving(spark, work):
-    tones = list(TONE_WORDS.items()) * 30
-    corpus = frame(schemas.LABELLED_NEWS, *((n, label, f"the w{n % 7} {word}") for n, (label, word) in enumerate(tones)))
+    tones = enumerate(list(TONE_WORDS.items()) * 30)
+    corpus = frame(schemas.LABELLED_NEWS, *((n, label, f"the w{n % 7} {word}") for n, (label, word) in tones))
     run = train_sentiment(corpus, frame(schemas.LEXICON, *LEXICON), f"{work}/run", perceptron(max_passes=15))
     assert run.accuracy == run.macro_f1 == 1
 

@@ -26,13 +26,14 @@ def stream_feed_bars(
     frames: str,
     topic: str,
     bars: str,
+    rejects: str,
     progress: str,
     grace: timedelta = GRACE,
     every: timedelta | None = None,
 ) -> StreamingQuery:
     """Fold landed feed frames into hourly bars, and send them to a topic and a bar table."""
     landed = read_trade_frames(spark, frames, stream=True)
-    return publish_feed_bars(landed, open_topic(spark, topic), bars, progress, grace=grace, every=every)
+    return publish_feed_bars(landed, open_topic(spark, topic), bars, rejects, progress, grace=grace, every=every)
 
 
 def end_feed_bars(spark: SparkSession, topic: str, bars: str, progress: str) -> None:

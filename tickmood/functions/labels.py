@@ -25,10 +25,14 @@ def one_hot(label: ColumnOrName) -> Column:
     return F.array(*((as_column(label) == number).cast("int") for number in range(len(LABELS))))
 
 
-def best_class(scores: Sequence[Column]) -> Column:
-    """The number of the class with the greatest score, the lowest on ties."""
-    top = F.greatest(*scores)
-    return F.coalesce(*(F.when(score == top, number) for number, score in enumerate(scores)))
+def best_class(scores: Sequence[Column], one_hot_only: bool = False) -> Column:
+    """The number of the class with the greatest score, the lowest on ties.
+
+    With ``one_hot_only`` a class wins only by a score of exactly 1, and the last class takes all other rows.
+    """
+    top = F.lit(1) if one_hot_only else F.greatest(*scores)
+    winners = (F.when(score == top, number) for number, score in enumerate(scores[:-1]))
+    return F.coalesce(*winners, F.lit(len(scores) - 1))
 
 
 def decode_label(label: ColumnOrName) -> Column:

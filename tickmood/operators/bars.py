@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmood.functions.columns import ColumnOrName, last_row
-from tickmood.functions.numbers import is_finite
-from tickmood.functions.times import HOUR, day_of, floor_time, micros, shift_time
+from tickmood.functions.numbers import is_finite, sum_or_zero
+from tickmood.functions.times import HOUR, MINUTE, day_of, floor_time, micros, shift_time
 from tickmood.operators.decoding import OK
 
 BAR_KEY = ["symbol", "trade_date", "bar_time"]
@@ -103,6 +103,23 @@ def daily_closes(trades: DataFrame) -> DataFrame:
     )
 
 
+def lateness_profile(trades: DataFrame, graces: Collection[timedelta], cadence: Cadence = Cadence()) -> DataFrame:
+    """Per symbol and ``grace_minutes``: the trades and volume that live bars would miss, waiting that long."""
+    overdue = F.unix_micros("received_at") - F.unix_micros(cadence.bar_end("time"))
+
+    def missed(grace: timedelta) -> Column:
+        is_late = F.col("overdue") > micros(grace)
+        return F.struct(
+            F.lit(grace // MINUTE).alias("grace_minutes"),
+            F.count("*").alias("n_trades"),
+            F.count_if(is_late).alias("n_late"),
+            sum_or_zero(F.when(is_late, F.col("volume"))).alias("late_volume"),
+        )
+
+    symbols = usable_trades(trades).withColumn("overdue", overdue).groupBy("symbol")
+    return symbols.agg(F.array(*map(missed, graces)).alias("graces")).select("symbol", F.inline("graces"))
+
+
 def feed_gaps(bars: DataFrame) -> DataFrame:
     """The stretches of whole UTC hours without a bar, between a symbol's first bar and its last.
 

@@ -7,7 +7,9 @@ keep every input and mark it: ``status`` is ``ok`` or names the reason why the r
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import functools
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmood.functions.columns import evaluated_once
@@ -63,6 +65,13 @@ def rejected(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("status") != OK).withColumnRenamed("status", "reason")
 
 
+def status_counts(**checked: DataFrame) -> DataFrame:
+    """For each named ``feed`` of marked rows: how many rows have each ``status``, and their ``share``."""
+    statuses = (rows.select(F.lit(feed).alias("feed"), "status") for feed, rows in checked.items())
+    counts = functools.reduce(DataFrame.union, statuses).groupBy("feed", "status").agg(F.count("*").alias("n_rows"))
+    return counts.withColumn("share", F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy("feed")))
+
+
 def _any_null(*names: str) -> Column:
     return F.greatest(*(F.isnull(name) for name in names))
 

@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickmood.functions.columns import last_row
 from tickmood.functions.numbers import volume_label
 from tickmood.functions.times import format_time
-from tickmood.operators.forecasts import daily_predictions, daily_prices, daily_snapshot, latest_records
+from tickmood.operators.forecasts import daily_predictions, daily_prices, daily_snapshot, latest_records, placed_records
 from tickmood.operators.news import label_counts, or_placeholder
 from tickmood.operators.ordering import latest_rows
 from tickmood.ranges import DayRange, MinuteRange
@@ -99,8 +100,8 @@ def snapshot_report(news: DataFrame, forecasts: DataFrame, period: DayRange) ->
 
 def headline_cards(news: DataFrame, forecasts: DataFrame, period: DayRange, unit: str = "BTC") -> DataFrame:
     """Per symbol ever stored: the period's article total, its volume with a label, and its last price."""
-    in_period = daily_prices(forecasts.where(period.holds("ts"))).groupBy("symbol").agg(
-        F.sum("total_volume").alias("total_volume"), F.max_by("price", "ts").alias("last_price")
+    in_period = placed_records(forecasts.where(period.holds("ts"))).groupBy("symbol").agg(
+        F.sum("volume").alias("total_volume"), last_row("ts", "row_id", "price")["price"].alias("last_price")
     )
     # Outside the period, only the symbol column is read.
     every_symbol = forecasts.where(F.isnotnull("symbol")).select("symbol").distinct()

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmood.operators.bars import BAR_KEY, daily_closes, feed_gaps, trade_bars
+from tickmood.operators.bars import BAR_KEY, daily_closes, feed_gaps, lateness_profile, trade_bars
 from tickmood.operators.decoding import accepted, decode_bar_messages, valid_bars
 from tickmood.operators.windows import full_windows, with_recent_prices
 from tickmood.plans.ingestion import export_closes
 from tickmood.plans.maintenance import backfill, merge_trade_load
-from tickmood.queries.defaults import deploy, in_loads
+from tickmood.queries.defaults import CANDIDATE_GRACES, deploy, in_loads
 from tickmood.sources.tables import bar_table, forecast_table, load_table
 from tickmood.workspace import checkpointed, scratch_folder
 
@@ -36,6 +36,11 @@ def merge_late_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return bar_table(spark, bars).read().select(*BAR_KEY, "price", "volume", "n_trades", "n_loads")
 
 
+def late_trade_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each symbol's live bars would miss under several waiting times, from which to choose one."""
+    return lateness_profile(load_table(spark, data_dir, "trades"), CANDIDATE_GRACES)
+
+
 def bar_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours in which a symbol's bar never reached the topic."""
     return feed_gaps(accepted(decode_bar_messages(load_table(spark, data_dir, "bar_messages"))))

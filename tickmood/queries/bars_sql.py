@@ -25,6 +25,14 @@ SELECT {BAR_COLUMNS},
     count(DISTINCT (received_at < '2024-05-10 12:30:00', received_at < '2024-05-15 12:30:00'))::INTEGER AS n_loads
 FROM {USABLE_TRADES} GROUP BY ALL"""
 
+LATE_TRADES = f"""
+SELECT symbol, grace_minutes, count(*) AS n_trades, count(*) FILTER (is_late) AS n_late,
+    coalesce(sum(volume) FILTER (is_late), 0) AS late_volume
+FROM (
+    SELECT *, received_at > bar_time + to_minutes(grace_minutes) AS is_late
+    FROM (SELECT *, unnest([0, 1, 10, 60, 1440]) AS grace_minutes FROM {USABLE_TRADES}))
+GROUP BY ALL"""
+
 FEED_GAPS = f"""
 SELECT *, date_diff('hour', last_hour, next_hour) - 1 AS missing_hours
 FROM (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ WATCHED_SYMBOLS = (LEAD_SYMBOL, "TALMIRO:VQJSKUSDT", "ORVEXA:UNLISTED")
 KEYWORD = "Bitcoin"
 LOCAL_ZONE = "+07:00"
 DEPLOYED_MODEL = "decay"
+CANDIDATE_GRACES = [timedelta(minutes=minutes) for minutes in (0, 1, 10, 60, 1440)]
 
 REPORT_DAYS = DayRange.parse("2024-05-07", "2024-05-19")
 WATCHED_DAYS = DayRange.parse("2024-05-07", "2024-05-18")

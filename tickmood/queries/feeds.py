@@ -6,9 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmood import schemas
-from tickmood.operators.decoding import valid_bars
+from tickmood.operators.bars import check_trades
+from tickmood.operators.decoding import (
+    ARCHIVED_PRICE_MEMBERS,
+    decode_archive_lines,
+    decode_bar_messages,
+    status_counts,
+    valid_bars,
+)
 from tickmood.operators.encoding import as_article_messages, as_bar_messages
-from tickmood.operators.news import delivered_once
+from tickmood.operators.news import check_articles, delivered_once
 from tickmood.plans import ingestion
 from tickmood.queries.defaults import in_loads
 from tickmood.sources.archive import append_archive, read_archive
@@ -34,7 +41,7 @@ def validate_bar_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message of the bar topic with its status, and its values if it is usable."""
     work = scratch_folder(spark, "bars")
     messages = load_table(spark, data_dir, "bar_messages")
-    return ingestion.load_bars(messages, f"{work}/bars", f"{work}/rejects", "all").drop("raw")
+    return ingestion.load_bars(messages, f"{work}/bars", f"{work}/rejects", "all")
 
 
 def read_forecast_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +76,16 @@ def upsert_fetched_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return story_table(spark, f"{work}/stories").read()
 
 
+def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each live input is usable, and why the rest is set aside."""
+    return status_counts(
+        trades=check_trades(load_table(spark, data_dir, "trades")),
+        bars=decode_bar_messages(load_table(spark, data_dir, "bar_messages")),
+        archive=decode_archive_lines(load_table(spark, data_dir, "archive_lines"), ARCHIVED_PRICE_MEMBERS),
+        articles=check_articles(load_table(spark, data_dir, "article_messages")),
+    )
+
+
 def broker_topic_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """All bars and articles as a subscriber received them, stopping halfway and resuming from its offsets.
 

@@ -1,6 +1,15 @@
 """What the queries in :mod:`tickmood.queries.feeds` return, in DuckDB SQL."""
 
-from tickmood.queries.sql_parts import STORE, iso_time, json_elements, json_number, json_object, json_text, utc
+from tickmood.queries.sql_parts import (
+    ARTICLES,
+    STORE,
+    iso_time,
+    json_elements,
+    json_number,
+    json_object,
+    json_text,
+    utc,
+)
 
 FRAME_TRADES = f"""
 SELECT frame_id, pos, symbol,
@@ -66,3 +75,15 @@ SELECT source, title, published_at, arg_max_null(description, (retrieved_at, pag
 FROM (SELECT *, {iso_time("date_time")} AS published_at FROM ({PAGE_ARTICLES}))
 WHERE source IS NOT NULL AND title IS NOT NULL AND published_at IS NOT NULL
 GROUP BY ALL"""
+
+FEED_STATUS_COUNTS = f"""
+SELECT feed, status, count(*) AS n_rows, count(*) / sum(count(*)) OVER (PARTITION BY feed) AS share
+FROM (
+    SELECT 'trades' AS feed, CASE WHEN symbol IS NULL THEN 'no_symbol'
+        WHEN isfinite(price) AND isfinite(volume) THEN 'ok' ELSE 'bad_number' END AS status FROM trades
+    UNION ALL SELECT 'bars', status FROM bar_messages JOIN ({CHECKED_BARS}) USING (msg_id)
+    UNION ALL SELECT 'archive', status FROM ({CHECKED_ARCHIVE_LINES})
+    UNION ALL SELECT 'articles', CASE WHEN article.description IS NULL THEN 'no_description'
+        WHEN published_at IS NULL THEN 'bad_time' ELSE 'ok' END
+    FROM article_messages JOIN {ARTICLES} article USING (msg_id))
+GROUP BY feed, status"""

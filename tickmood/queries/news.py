@@ -12,6 +12,7 @@ from tickmood.operators.metrics import classification_report
 from tickmood.operators.moves import nudge_effect, nudge_labels, with_price_move
 from tickmood.operators.news import (
     as_news,
+    daily_sentiment,
     described_articles,
     most_popular,
     scorable_articles,
@@ -47,6 +48,11 @@ def sentiment_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_sentiment(load_table(spark, data_dir, "news_store"))
 
 
+def sentiment_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each publish day's sentiment counts and ratio."""
+    return daily_sentiment(load_table(spark, data_dir, "news_store"))
+
+
 def compact_news_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The news table with only the latest copy of each article."""
     news = scratch_folder(spark, "news")

@@ -73,12 +73,13 @@ def _trade_bar_steps(spark: SparkSession, data_dir: str, work: str) -> Iterator[
 def trade_feed_to_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly bars of the raw feed by time of receipt, each with the message it was published as."""
     work = scratch_folder(spark, "feed-bars")
-    feed, outputs = f"{work}/feed", (open_topic(spark, f"{work}/topic"), f"{work}/bars", f"{work}/progress")
+    feed, topic, table = f"{work}/feed", open_topic(spark, f"{work}/topic"), f"{work}/bars"
     frames, received = load_table(spark, data_dir, "trade_frames"), F.unix_micros("received_at")
     for _ in replay(frames, received, even_cuts(frames, received, PIECES), feed, "json"):
-        bars.publish_feed_bars(read_trade_frames(spark, feed, stream=True), *outputs).awaitTermination()
-    bars.finish_feed_bars(spark, *outputs)
-    published = as_bar_messages(bar_table(spark, f"{work}/bars").read())
+        landed = read_trade_frames(spark, feed, stream=True)
+        bars.publish_feed_bars(landed, topic, table, f"{work}/rejects", f"{work}/progress").awaitTermination()
+    bars.finish_feed_bars(spark, topic, table, f"{work}/progress")
+    published = as_bar_messages(bar_table(spark, table).read())
     return published.select(*BAR_KEY, "price", "volume", F.col("payload").alias("message"))
 
 

@@ -3,7 +3,7 @@
 from tickmood.queries.bars_sql import BAR_COLUMNS, USABLE_TRADES, forecasts_from
 from tickmood.queries.feeds_sql import FRAME_TRADES, VALID_BARS
 from tickmood.queries.news_sql import nudged_articles
-from tickmood.queries.reports_sql import daily_tones, overview
+from tickmood.queries.reports_sql import overview
 from tickmood.queries.series_sql import candidate_forecast
 from tickmood.queries.sql_parts import ARTICLES, NEWS, PLACED_RECORDS, bar_end, decayed, full_windows, utc
 from tickmood.queries.store_sql import WARM_START_PRICES
@@ -46,6 +46,4 @@ FIRST_COPIES = f"""
 SELECT msg_id, title, description, date_time, source, retrieved_at FROM {ARTICLES}
 QUALIFY row_number() OVER (PARTITION BY title, description, date_time, source ORDER BY msg_id) = 1"""
 
-DAILY_SENTIMENT = daily_tones(NEWS)
-
 OVERVIEW_OF_ALL_DAYS = overview(NEWS, PLACED_RECORDS, "IS NOT NULL")

@@ -12,9 +12,7 @@ from tickmood.sources import files
 from tickmood.sources.journal import DayTable, Journal
 
 # Tables whose rows cost far more to parse or tokenize than to move.
-_COSTLY_ROWS = {
-    "trade_frames", "bar_messages", "archive_lines", "article_pages", "article_messages", "labelled_news",
-}
+_COSTLY_ROWS = {"trade_frames", "bar_messages", "archive_lines", "article_pages", "labelled_news"}
 _SPREAD_BELOW_BYTES_PER_CORE = 16 << 20
 
 
@@ -33,7 +31,7 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     rows = spark.read.schema(schemas.DATASET[name]).parquet(path)
     cores = spark.sparkContext.defaultParallelism
     if name in _COSTLY_ROWS and files.total_bytes(spark, path) < cores * _SPREAD_BELOW_BYTES_PER_CORE:
-        return rows.repartition(cores, rows.columns[0])
+        return rows.repartition(cores)
     return rows
 
 

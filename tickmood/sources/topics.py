@@ -26,12 +26,6 @@ _ROW_BITS = 33
 _MAX_BROKER_PARTITIONS = 1 << 16
 
 
-def _in_send_order(messages: DataFrame, order: Sequence[str]) -> DataFrame:
-    if order:
-        messages = messages.repartition("key").sortWithinPartitions(*order)
-    return messages.select("key", "payload")
-
-
 def stream_folder(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Follow a folder of Parquet files. Each batch takes every new file, so no write is ever split."""
     files.make_folder(spark, path)
@@ -52,7 +46,9 @@ class FolderTopic:
         def fill(folder: str) -> None:
             earlier = journal.writes()
             first_id = files.read_json(self.spark, f"{earlier[-1].path}/_next_id") if earlier else 0
-            numbered, next_id = _numbered(_in_send_order(messages, order), first_id)
+            # A range sort keeps every key in order while still splitting a busy one over tasks.
+            in_order = messages.orderBy(*order) if order else messages
+            numbered, next_id = _numbered(in_order.select("key", "payload"), first_id)
             numbered.withColumn("sent_at", F.current_timestamp()).write.parquet(folder)
             files.write_json(self.spark, f"{folder}/_next_id", next_id)
 
@@ -74,7 +70,7 @@ def _numbered(messages: DataFrame, first_id: int) -> tuple[DataFrame, int]:
     sizes = dict(placed.groupBy(partition).count().collect())
     in_order = (sizes.get(number, 0) for number in range(max(sizes, default=0) + 1))
     starts = list(itertools.accumulate(in_order, initial=first_id))
-    msg_id = F.get(F.lit(starts), partition) + F.col("msg_id") % (1 << _ROW_BITS)
+    msg_id = F.get(F.from_json(F.lit(str(starts)), "array<bigint>"), partition) + F.col("msg_id") % (1 << _ROW_BITS)
     return placed.withColumn("msg_id", msg_id), starts[-1]
 
 
@@ -112,7 +108,10 @@ class KafkaTopic:
 def to_broker_records(messages: DataFrame, name: str, order: Sequence[str] = ()) -> DataFrame:
     """Messages as the Kafka sink takes them. A header names the publication, so a resend can be told."""
     header = F.struct(F.lit("publication").alias("key"), F.lit(name).cast("binary").alias("value"))
-    return _in_send_order(messages, order).select(
+    if order:
+        # A broker keeps a key's order only if one producer sends all its messages.
+        messages = messages.repartition("key").sortWithinPartitions(*order)
+    return messages.select(
         F.col("key").cast("binary"),
         F.col("payload").cast("binary").alias("value"),
         F.array(header).alias("headers"),

@@ -1,4 +1,10 @@
-"""Live bars: by time of receipt from the raw feed, or by trade time from a stream of trades."""
+"""Live bars: by time of receipt from the raw feed, or by trade time from a stream of trades.
+
+A bar is finished when the collector's clock, the latest time of receipt so far, is ``grace`` past its end.
+Trades for a finished bar go to ``rejects`` as ``late``, beside the unusable ones. A watermark would drop
+them without a trace, and one trade that a venue dates in the future would close every bar early. So the
+jobs carry their open bars from batch to batch themselves, as a table in the progress folder.
+"""
 
 from __future__ import annotations
 
@@ -9,60 +15,41 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickmood import schemas
-from tickmood.functions.columns import last_row
-from tickmood.functions.times import day_of, micros
-from tickmood.operators.bars import Cadence, check_trades, merge_bars, single_trade_bars
+from tickmood.functions.times import micros
+from tickmood.operators.bars import Cadence, check_trades, merge_bars, single_trade_bars, usable_trades
 from tickmood.operators.decoding import OK, accepted, decode_frames, rejected
 from tickmood.operators.encoding import as_bar_messages
 from tickmood.sources import files
 from tickmood.sources.journal import Journal
 from tickmood.sources.tables import bar_table, set_aside
 from tickmood.sources.topics import Topic
-from tickmood.streaming.runner import checkpoint_location, mark_finished, start, start_aggregation
+from tickmood.streaming.runner import Sink, mark_finished, start
 from tickmood.workspace import cached
 
 GRACE = timedelta(minutes=10)
 
-
-def _publish(windows: DataFrame, topic: Topic, bars: str, name: str) -> None:
-    finished = windows.select("symbol", "trade_date", F.col("window.end").alias("bar_time"), "last.price", "volume")
-    bar_table(windows.sparkSession, bars).append(finished, name)
-    topic.publish(as_bar_messages(finished), name, order=["bar_time", "trade_date"])
+# In the raw feed, a trade is placed by its frame and its position in it.
+_FEED_BARS = schemas.BARS.replace("last_seq bigint", "last_seq struct<frame_id: bigint, pos: int>")
 
 
 def publish_feed_bars(
     frames: DataFrame,
     topic: Topic,
     bars: str,
+    rejects: str,
     progress: str,
     cadence: Cadence = Cadence(),
     grace: timedelta = GRACE,
     every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Fold feed frames into bars by their time of receipt, and send each to the topic and the bar table.
-
-    A bar is sent once frames ``grace`` past its end have been read, so ``grace`` must cover how far
-    collectors can lag behind each other in landing their files.
-    """
-    trades = accepted(decode_frames(frames)).withWatermark("received_at", f"{micros(grace)} microseconds")
-    windows = trades.groupBy("symbol", day_of("received_at").alias("trade_date"), cadence.window("received_at"))
-    folded = windows.agg(
-        last_row("received_at", "frame_id", "pos", "price").alias("last"), F.sum("volume").alias("volume")
-    )
-    return start_aggregation(folded, "append", lambda batch, name: _publish(batch, topic, bars, name), progress, every)
+    """Fold feed frames into bars by time of receipt, and send finished ones to the topic and the bar table."""
+    trades = decode_frames(frames).withColumns({"time": F.col("received_at"), "seq": F.struct("frame_id", "pos")})
+    return _fold(trades, _FEED_BARS, _publisher(topic, bars), rejects, progress, cadence, grace, every)
 
 
 def finish_feed_bars(spark: SparkSession, topic: Topic, bars: str, progress: str) -> None:
     """Send the bars that a stopped :func:`publish_feed_bars` still holds open, when the feed has ended."""
-    name, checkpoint = mark_finished(spark, progress), checkpoint_location(progress)
-    if files.matching(spark, f"{checkpoint}/commits/[0-9]*"):
-        held = spark.read.format("statestore").load(checkpoint).select("key.*", "value.*")
-        with cached(held.toDF("symbol", "trade_date", "window", "last", "volume")) as windows:
-            _publish(windows, topic, bars, name)
-
-
-def _open_bars(spark: SparkSession, progress: str) -> Journal:
-    return Journal(spark, f"{progress}/open_bars", schemas.BARS)
+    _publisher(topic, bars)(_open_bars(spark, progress, _FEED_BARS).read(), mark_finished(spark, progress))
 
 
 def build_trade_bars(
@@ -74,17 +61,53 @@ def build_trade_bars(
     grace: timedelta = GRACE,
     every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Fold trades into bars by trade time, appending each to the bar table ``grace`` after its end.
+    """Fold trades into bars by trade time, and append finished ones to the bar table."""
+    table = bar_table(trades.sparkSession, bars)
+    return _fold(check_trades(trades), schemas.BARS, table.append, rejects, progress, cadence, grace, every)
 
-    Trades received later than that go to ``rejects`` as ``late``, beside the unusable ones. The collector's
-    clock closes bars, not a watermark on trade time: a venue that dates one trade in the future would
-    otherwise close every bar early, and Spark would drop good trades without a trace. The open bars are
-    therefore carried from batch to batch as a table in the progress folder.
+
+def finish_trade_bars(spark: SparkSession, bars: str, progress: str) -> None:
+    """Append the bars that a stopped :func:`build_trade_bars` still holds open, when trades have ended."""
+    bar_table(spark, bars).append(_open_bars(spark, progress, schemas.BARS).read(), mark_finished(spark, progress))
+
+
+def watermarked_bars(trades: DataFrame, cadence: Cadence = Cadence(), grace: timedelta = GRACE) -> DataFrame:
+    """Finished bars as a streaming frame for any append sink, for feeds whose trade times can be trusted.
+
+    A watermark on trade time closes them, and Spark drops the trades that come after it.
     """
-    spark = trades.sparkSession
-    table, held = bar_table(spark, bars), _open_bars(spark, progress)
+    delay = f"{micros(grace)} microseconds"
+    parts = single_trade_bars(usable_trades(trades), cadence).withWatermark("last_time", delay)
+    bars = merge_bars(parts.withColumn("span", cadence.window("last_time")), ["symbol", "trade_date", "span"])
+    return bars.withColumn("bar_time", F.col("span.end")).select(*schemas.column_names(schemas.BARS))
+
 
-    def is_closed(bar_end: Column, clock: Column) -> Column:
+def _publisher(topic: Topic, bars: str) -> Sink:
+    def publish(finished: DataFrame, name: str) -> None:
+        bar_table(topic.spark, bars).append(finished.drop("last_seq"), name)
+        topic.publish(as_bar_messages(finished), name, order=["bar_time", "trade_date", "symbol"])
+
+    return publish
+
+
+def _open_bars(spark: SparkSession, progress: str, schema: str) -> Journal:
+    return Journal(spark, f"{progress}/open_bars", schema)
+
+
+def _fold(
+    checked: DataFrame,
+    schema: str,
+    sink: Sink,
+    rejects: str,
+    progress: str,
+    cadence: Cadence,
+    grace: timedelta,
+    every: timedelta | None,
+) -> StreamingQuery:
+    spark = checked.sparkSession
+    held = _open_bars(spark, progress, schema)
+
+    def is_finished(bar_end: Column, clock: Column) -> Column:
         return F.unix_micros(bar_end) + micros(grace) < clock
 
     def fold(batch: DataFrame, name: str) -> None:
@@ -92,24 +115,18 @@ def build_trade_bars(
             return
         last_clock = next((files.read_json(spark, f"{path}/_clock") for path in held.current_folders()), None)
         arrival = F.greatest(F.unix_micros("received_at"), F.lit(last_clock))
-        is_late = (F.col("status") == OK) & is_closed(cadence.bar_end("time"), arrival)
+        is_late = (F.col("status") == OK) & is_finished(cadence.bar_end("time"), arrival)
         timed = batch.withColumn("status", F.when(is_late, "late").otherwise(F.col("status")))
         set_aside(rejected(timed), rejects, name)
         (clock,) = batch.agg(F.max(arrival)).first()
-        closed = is_closed(F.col("bar_time"), F.lit(clock))
+        finished = is_finished(F.col("bar_time"), F.lit(clock))
         with cached(merge_bars(single_trade_bars(accepted(timed), cadence).unionByName(held.read()))) as merged:
 
             def keep_open(folder: str) -> None:
-                merged.where(~closed).write.parquet(folder)
+                merged.where(~finished).write.parquet(folder)
                 files.write_json(spark, f"{folder}/_clock", clock)
 
-            table.append(merged.where(closed), name)
+            sink(merged.where(finished), name)
             held.commit(name, keep_open, replaces=True)
 
-    return start(check_trades(trades), fold, progress, every)
-
-
-def finish_trade_bars(spark: SparkSession, bars: str, progress: str) -> None:
-    """Append the bars that a stopped :func:`build_trade_bars` still holds open, when trades have ended."""
-    name = mark_finished(spark, progress)
-    bar_table(spark, bars).append(_open_bars(spark, progress).read(), name)
+    return start(checked, fold, progress, every)

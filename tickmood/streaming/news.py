@@ -50,7 +50,7 @@ def score_news(
         articles = accepted(batch).withColumn("date_time", F.col("published_at"))
         days = _forecast_days(articles)
         known = read_stored(forecast_table(spark, forecasts), days)
-        with cached(delivered_once(table.unseen(articles, ["msg_id"]))) as new:
+        with cached(table.unseen(delivered_once(articles), ["msg_id"])) as new:
             scored = score_articles(new, known.where(days.holds("ts")) if days else known, model, symbol, nudge)
             table.append(as_news(scored), name)
 
