@@ -18,7 +18,16 @@ from pyspark.sql import functions as F
 
 from tickmood import schemas
 from tickmood.functions.numbers import element_terms, weighted_sum
-from tickmood.models.features import BENDS, LINEAR_BASIS, NEXT_STEP, VALUES, VOLATILITY, as_array, as_window_model
+from tickmood.models.features import (
+    BENDS,
+    LINEAR_BASIS,
+    NEXT_STEP,
+    STEPS,
+    VALUES,
+    VOLATILITY,
+    as_array,
+    as_window_model,
+)
 from tickmood.operators.lookup import lookup
 from tickmood.workspace import checkpointed, ship_with_tasks
 
@@ -56,11 +65,13 @@ class SymbolModels:
 def fit_symbol_models(samples: DataFrame, curved: bool = False, pooling: float = 0.0) -> SymbolModels:
     """Fit each symbol's samples by squared error.
 
-    ``curved`` adds saturating terms, which makes the models nonlinear. ``pooling`` draws each model towards
-    the fit of all symbols together, as strongly as that many samples of its own would; it steadies short
-    series. At 0 each model is the exact least-squares fit of its symbol alone.
+    ``curved`` adds saturating terms, which makes the models nonlinear. At a ``pooling`` of 0 each model is
+    the exact least-squares fit of its symbol alone. Above 0 it is drawn towards the fit of all symbols
+    together, as strongly as by that many samples of its own, which steadies short series. Such models
+    ignore the price level, whose effect carries over neither to other symbols nor to later months.
     """
-    terms = [*LINEAR_BASIS, *(BENDS if curved else []), NEXT_STEP]
+    basis = [*STEPS, "0D", "0D"] if pooling else LINEAR_BASIS
+    terms = [*basis, *(BENDS if curved else []), NEXT_STEP]
     moments = _cross_products(samples, terms)
     shared_fit, n_linear = np.zeros(len(terms) - 1), len(LINEAR_BASIS)
     if pooling:
