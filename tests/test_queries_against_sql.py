@@ -58,7 +58,7 @@ SQL = {
     news.search_articles: news_sql.FOUND_ARTICLES,
     news.top_articles: news_sql.POPULAR_ARTICLES,
     news.sentiment_by_source: news_sql.SOURCE_SENTIMENT,
-    news.sentiment_by_day: reports_sql.DAILY_SENTIMENT,
+    news.sentiment_by_day: news_sql.DAILY_SENTIMENT,
     news.compact_news_store: news_sql.COMPACTED_NEWS,
     news.attach_price_move: news_sql.ARTICLE_MOVES,
     news.score_sentiment_supplied: news_sql.ARTICLE_SCORES,
@@ -93,7 +93,7 @@ SQL = {
     streams.restart_with_promoted_model: streams_sql.FORECASTS_ACROSS_PROMOTION,
     streams.score_news_stream: streams_sql.SCORED_NEWS,
     streams.stream_daily_snapshot: reports_sql.DAILY_SNAPSHOTS,
-    streams.stream_daily_sentiment: reports_sql.DAILY_SENTIMENT,
+    streams.stream_daily_sentiment: news_sql.DAILY_SENTIMENT,
     streams.stream_market_overview: streams_sql.OVERVIEW_OF_ALL_DAYS,
 }
 

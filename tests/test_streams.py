@@ -2,6 +2,7 @@
 
 import json
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -172,5 +173,7 @@ def test_a_running_overview_drops_a_moved_forecast_and_gives_new_symbols_old_new
         assert days() == [("A", 1), ("A", 8), ("A", 20), ("B", 1), ("B", 20)]
         arrive(schemas.NEWS, {"date_time": "2024-05-08"}, feed="news")
         assert days() == [("A", 1), ("A", 8), ("A", 20), ("B", 1), ("B", 8), ("B", 20)]
+        last_write = Path(overview_table(spark, f"{work}/days").journal.writes()[-1].path.removeprefix("file:"))
+        assert [folder.name for folder in last_write.glob("day=*")] == ["day=2024-05-08"]
     finally:
         query.stop()

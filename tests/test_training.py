@@ -67,6 +67,13 @@ def test_saved_models_beat_the_last_value_on_a_planted_signal(registry, learner)
     assert not registry.pointers.writes()
 
 
+def test_each_logged_path_leads_to_one_symbols_model_and_scaler(registry):
+    train(series(**{"a, b/#": wave(60), "other": wave(60)}), registry, RUN_DATE, following_the_trend)
+    paths = dict(rows(numbered_runs(registry.log.read()), "symbol", "model_path"))
+    forecasts = registry.load_path(paths["a, b/#"]).forecast(windows(*paths))
+    assert rows(forecasts, "symbol", "predicted_price") == [("a, b/#", pytest.approx(10)), ("other", None)]
+
+
 def test_a_retried_retraining_logs_once_and_moves_only_the_pointers_it_should(registry, monkeypatch):
     earlier = [(1, "BEATEN", "Model: old/beaten, RMSE: 50"), (2, "BEST", "Model: old/best, RMSE: 0")]
     registry.log.append(frame(schemas.RUN_LOG, *earlier), "earlier")

@@ -8,7 +8,9 @@ mean millions of tiny files. A symbol's model has the path ``models/<run>/model#
 from __future__ import annotations
 
 import functools
+import re
 from dataclasses import dataclass
+from urllib.parse import unquote_plus
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ from tickmood.sources import files
 from tickmood.sources.journal import Journal, checked_name, no_rows
 from tickmood.workspace import checkpointed
 
+_MODEL_PATH = "models/([^/]+)/model(?:#(.*))?"
 _OWN_MODELS = f"{schemas.COEFFICIENTS}, low double, high double"
 
 
@@ -33,7 +36,7 @@ def part_path(run: Column, part: str) -> Column:
 
 def _run_of_pointer() -> Column:
     """The run in a ``model_path``. A path from elsewhere stays as it is, to be named when loading fails."""
-    return F.regexp_replace("model_path", r"^models/([^/]+)/model(#.*)?$", "$1")
+    return F.regexp_replace("model_path", f"^{_MODEL_PATH}$", "$1")
 
 
 class Registry:
@@ -58,6 +61,16 @@ class Registry:
         """Read a run's models."""
         return Bundle.load(self.spark, f"{self.path}/models/{run}")
 
+    def load_path(self, model_path: str) -> Bundle:
+        """Read the model at a logged path with its scaler, which between them serve that one symbol."""
+        found = re.fullmatch(_MODEL_PATH, model_path)
+        if not found:
+            raise FileNotFoundError(f"{model_path} is not a model of the registry at {self.path}")
+        bundle = self.load(found[1])
+        if found[2] is None or bundle.scalers is None:
+            return bundle
+        return Bundle(bundle.model, bundle.scalers.where(F.col("symbol") == unquote_plus(found[2])))
+
     def log_lines(self, lines: DataFrame, name: str) -> bool:
         """Append lines, whose ids count from 1, after all lines of their symbol's log, once per name."""
         last_line = self.log.read().select(F.coalesce(F.max("line_id"), F.lit(0))).scalar()

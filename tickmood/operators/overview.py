@@ -1,11 +1,13 @@
 """The dashboard's chart data: prices, forecasts and sentiment, lined up per symbol and day.
 
-It takes two steps. :func:`daily_totals` is one mergeable aggregate over both inputs, which also runs as a
-stream. :func:`line_up` then works on one row per symbol and day.
+Records and articles are first reduced to daily totals by mergeable aggregates, in batch or as a stream.
+:func:`line_up` then works on one row per symbol and day.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,20 +39,47 @@ def overview(news: DataFrame, forecasts: DataFrame, period: DayRange) -> DataFra
     return line_up(days.agg(*_price_totals(is_actual, is_forecast)), news_days, period.zone)
 
 
-def daily_totals(news: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """Totals of all days in a single aggregate, as a stream needs. News days have a null ``symbol``."""
+def running_totals(news: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """The daily totals of two streams in a single aggregate. News days have a null ``symbol``.
+
+    ``is_new`` and ``is_changed`` tell what the current batch did, and ``target_days`` lists every day on
+    which the row's forecast may ever have been shown.
+    """
     dated = news.where(F.isnotnull("date_time")).select(F.col("date_time").alias("ts"), "sentiment")
     events = placed_records(forecasts).unionByName(dated, allowMissingColumns=True)
     # When only one input has new rows, the optimizer would conclude that the symbol is always null, or never,
     # and apply that to the stored totals too. It draws no conclusions through a generator.
-    return events.selectExpr("inline(array(struct(*)))").groupBy("symbol", day_of("ts").alias("day")).agg(
-        *_price_totals(F.isnotnull("symbol"), F.isnotnull("prediction_time")), *tone_counts("sentiment")
+    stamped = events.selectExpr("inline(array(struct(*)))").withColumn("batch_time", F.current_timestamp())
+    totals = stamped.groupBy("symbol", day_of("ts").alias("day")).agg(
+        *_price_totals(F.isnotnull("symbol"), F.isnotnull("prediction_time")),
+        *tone_counts("sentiment"),
+        F.collect_set(day_of("prediction_time")).alias("target_days"),
+        F.min("batch_time").alias("created"),
+        F.max("batch_time").alias("updated"),
     )
+    now = F.current_timestamp()
+    return totals.withColumns({"is_new": F.col("created") >= now, "is_changed": F.col("updated") >= now})
+
+
+def affected_days(totals: DataFrame) -> DataFrame:
+    """The chart days that the last batch of :func:`running_totals` may have changed, some repeatedly."""
+    symbols = totals.where(F.isnotnull("symbol")).groupBy("symbol").agg(F.every("is_new").alias("is_new"))
+    is_owed_to_newcomer = F.isnull("symbol") & symbols.select(F.some("is_new")).scalar()
+    affected = totals.where(F.col("is_changed") | is_owed_to_newcomer)
+    return affected.select(F.explode(F.array_append("target_days", F.col("day"))).alias("day"))
+
+
+def overview_of_days(totals: DataFrame, days: Collection[str]) -> DataFrame:
+    """The chart data of some ``yyyy-MM-dd`` days, from only those running totals that bear on them."""
 
+    def is_wanted(day: Column) -> Column:
+        return day.cast("string").isin(*days)
 
-def overview_of_totals(totals: DataFrame) -> DataFrame:
-    """The chart data of all days in :func:`daily_totals`."""
-    return line_up(totals.where(F.isnotnull("symbol")).drop(*_TONES), totals.where(F.isnull("symbol")))
+    own_day, prices = is_wanted(F.col("day")), totals.where(F.isnotnull("symbol"))
+    bearing = prices.where(own_day | is_wanted(day_of("forecast.prediction_time")))
+    price_days = bearing.select("symbol", "day", "actual", "total_volume", "forecast")
+    with_idle_symbols = price_days.unionByName(prices.select("symbol").distinct(), allowMissingColumns=True)
+    return line_up(with_idle_symbols, totals.where(F.isnull("symbol") & own_day)).where(own_day)
 
 
 def line_up(price_days: DataFrame, news_days: DataFrame, zone: str = UTC) -> DataFrame:

@@ -1,8 +1,8 @@
 """What the queries in :mod:`tickmood.queries.reports` return, in DuckDB SQL."""
 
 from tickmood.queries.bars_sql import BACKFILLED_FORECASTS
-from tickmood.queries.news_sql import nudged_articles
-from tickmood.queries.sql_parts import NEWS, PLACED_RECORDS, STORE, TONE_COUNTS, ratio
+from tickmood.queries.news_sql import daily_tones, nudged_articles
+from tickmood.queries.sql_parts import NEWS, PLACED_RECORDS, STORE
 from tickmood.queries.store_sql import STORED_CLOSES
 
 _REPORT_DAYS = "BETWEEN '2024-05-07' AND '2024-05-19'"
@@ -10,13 +10,6 @@ _OVERVIEW_DAYS = "BETWEEN '2024-01-01' AND '2024-05-26'"
 _MINUTES = "BETWEEN '2024-05-13 09:30:00' AND '2024-05-17 16:04:59.999999'"
 
 
-def daily_tones(news: str) -> str:
-    """Sentiment counts and ratio per publish day."""
-    return f"""
-        SELECT date_time::DATE AS day, count(*) AS total, {TONE_COUNTS}, {ratio("sentiment")} AS sentiment_ratio
-        FROM {news} WHERE date_time IS NOT NULL GROUP BY 1"""
-
-
 def overview(news: str, records: str, days: str) -> str:
     """The chart data of the days that meet a condition."""
     return f"""
@@ -40,8 +33,6 @@ def overview(news: str, records: str, days: str) -> str:
         FROM axis LEFT JOIN priced USING (symbol, day) LEFT JOIN tones USING (day)"""
 
 
-DAILY_SENTIMENT = daily_tones(NEWS)
-
 MARKET_OVERVIEW = overview(NEWS, PLACED_RECORDS, _OVERVIEW_DAYS)
 
 REBUILT_OVERVIEW = f"""

@@ -13,11 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickmood.operators.forecasts import daily_snapshot
 from tickmood.operators.news import daily_sentiment
-from tickmood.operators.overview import daily_totals, overview_of_totals
+from tickmood.operators.overview import affected_days, overview_of_days, running_totals
 from tickmood.sources.journal import DayTable
 from tickmood.sources.tables import overview_table, sentiment_table, snapshot_table
 from tickmood.streaming.runner import start_aggregation
-from tickmood.workspace import cached
 
 REFRESH_INTERVAL = timedelta(minutes=5)
 
@@ -50,15 +49,13 @@ def maintain_overview(
     """Keep the dashboard's rows for all days.
 
     One record can change rows far from its own: news reaches every symbol, a new symbol gets every news day,
-    and a forecast can leave one target day for another. So each refresh lines up the daily totals anew,
-    never the records, and rewrites the days that differ from the table.
+    and a forecast can leave one target day for another. So each refresh is handed all daily totals, never
+    the records, and lines up and rewrites just the days that its batch can have changed.
     """
     table = overview_table(news.sparkSession, output)
 
     def refresh(totals: DataFrame, name: str) -> None:
-        with cached(overview_of_totals(totals)) as rows:
-            on_one_side = rows.unionByName(table.read()).groupBy(*rows.columns).count().where("count = 1")
-            if days := table.days_of(on_one_side):
-                table.replace_days(rows.where(table.day.cast("string").isin(days)), name, also=days)
+        if days := table.days_of(affected_days(totals)):
+            table.replace_days(overview_of_days(totals, days), name, also=days)
 
-    return start_aggregation(daily_totals(news, forecasts), "complete", refresh, progress, every)
+    return start_aggregation(running_totals(news, forecasts), "complete", refresh, progress, every)
