@@ -30,6 +30,7 @@ def shuffles(plan):
     [
         (text.clean_training_text, 0),
         (text.holdout_split, 0),
+        (text.term_count_vectors, 0),
         (news.evaluate_supplied_sentiment, 0),
         (news.score_sentiment_supplied, 1),
         (bars.hourly_trade_bars, 1),

@@ -48,6 +48,16 @@ def test_a_failed_write_shows_nothing_and_can_be_retried(spark, work):
     assert rows(journal.read()) == rows(spark.read.parquet(work), "n") == [(2,)]
 
 
+def test_a_write_that_another_job_overtook_is_refused(spark, work):
+    def overtaken(folder):
+        frame("n int", (1,)).write.parquet(folder)
+        Journal(spark, work).append(frame("n int", (2,)), "other")
+
+    with pytest.raises(RuntimeError, match="another job wrote"):
+        Journal(spark, work).commit("slow", overtaken, replaces=True)
+    assert rows(Journal(spark, work, "n int").read()) == [(2,)]
+
+
 def test_a_journal_can_be_replaced_from_its_own_rows(spark, work):
     journal = Journal(spark, work, "n int")
     journal.append(frame("n int", (1,)), "first")

@@ -60,7 +60,7 @@ def frequent_terms(cleaned: DataFrame, share: float = 0.001, error: float = 0.00
     """
     listed = math.ceil(4 / error)
     top_terms = F.call_function("approx_top_k", F.col("term"), F.lit(listed), F.lit(4 * listed))
-    grouped = term_rows(cleaned, []).withColumn("sketch", F.spark_partition_id() % TERM_SKETCH_GROUPS)
+    grouped = term_rows(cleaned).withColumn("sketch", F.spark_partition_id() % TERM_SKETCH_GROUPS)
     sketches = checkpointed(grouped.groupBy("sketch").agg(top_terms.alias("top"), F.count("*").alias("n")))
     estimates = sketches.select(F.inline("top")).groupBy(F.col("item").alias("term")).agg(
         F.sum("count").alias("est_count")

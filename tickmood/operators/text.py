@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,10 +67,10 @@ def with_terms(cleaned: DataFrame) -> DataFrame:
     return worded.withColumn("terms", words_and_pairs("terms"))
 
 
-def term_rows(cleaned: DataFrame, keys: list[str]) -> DataFrame:
+def term_rows(cleaned: DataFrame) -> DataFrame:
     """One row per occurrence of a ``term``."""
     # A plain explode would add a filter on the array's size, which computes the terms a second time.
-    occurrences = with_terms(cleaned).select(*keys, F.explode_outer("terms").alias("term"))
+    occurrences = with_terms(cleaned).select(F.explode_outer("terms").alias("term"))
     return occurrences.where(F.isnotnull("term"))
 
 
@@ -94,10 +95,20 @@ def fit_vocabulary(
     return chosen.select("term", "term_index", "term_count", "doc_count")
 
 
+def term_counter(vocabulary: DataFrame) -> CountVectorizerModel:
+    """The MLlib stage that turns ``terms`` into ``features``, their sparse counts over a vocabulary."""
+    # A vocabulary has a fixed greatest size. A space can never be a term and only keeps it non-empty.
+    terms = [term for _, term in sorted(vocabulary.select("term_index", "term").collect())] or [" "]
+    return CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="features")
+
+
 def term_counts(cleaned: DataFrame, keys: list[str], vocabulary: DataFrame) -> DataFrame:
-    """Sparse count vectors in long form: one row per document and vocabulary term in it, with its ``n``."""
-    known = lookup(term_rows(cleaned, keys), vocabulary.select("term", "term_index"), ["term"], "inner")
-    return known.groupBy(*keys, "term_index", "term").agg(F.count("*").cast("int").alias("n"))
+    """Those counts in long form: one row per document and vocabulary term in it, with its ``n``."""
+    vectors = term_counter(vocabulary).transform(with_terms(cleaned))
+    sparse = vectors.select(*keys, F.unwrap_udt("features").alias("sparse"))
+    entries = sparse.select(*keys, F.inline(F.arrays_zip("sparse.indices", "sparse.values")).alias("term_index", "n"))
+    named = lookup(entries, vocabulary.select("term_index", "term"), ["term_index"])
+    return named.withColumn("n", F.col("n").cast("int"))
 
 
 def rank_words(cleaned: DataFrame, id_limit: int = WORD_ID_LIMIT) -> DataFrame:

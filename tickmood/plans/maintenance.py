@@ -52,7 +52,7 @@ def restore_from_archive(lines: DataFrame, forecasts: str, rejects: str, load: s
     with cached(decode_archive_lines(lines)) as records:
         set_aside(rejected(records), f"{rejects}/lines", load)
         set_aside(stored.where(~is_placed()), f"{rejects}/rows", load)
-        table.replace_all(merge_archive(stored, accepted(records)), load)
+        table.replace_all(merge_archive(stored, accepted(records)), f"restore-{load}")
 
 
 def compact_news(stored: DataFrame, news: str) -> None:

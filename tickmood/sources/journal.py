@@ -11,7 +11,7 @@ from __future__ import annotations
 import itertools
 import re
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -78,9 +78,15 @@ class Journal:
         earlier = self.writes()
         if any(write.name == name for write in earlier):
             return False
+
+        def fill_alone(folder: str) -> None:
+            fill(folder)
+            if self.writes() != earlier:
+                raise RuntimeError(f"another job wrote to {self.path} meanwhile, so {name} was not added")
+
         number = earlier[-1].number + 1 if earlier else 0
         kind = "replace" if replaces else "append"
-        files.publish_folder(self.spark, f"{self.path}/write={number:0{_NUMBER_DIGITS}d}-{kind}-{name}", fill)
+        files.publish_folder(self.spark, f"{self.path}/write={number:0{_NUMBER_DIGITS}d}-{kind}-{name}", fill_alone)
         return True
 
     def append(self, rows: DataFrame, name: str) -> bool:
@@ -119,11 +125,12 @@ class Journal:
 class DayTable:
     """A Parquet table organised by day, whose days can be appended to or replaced one by one.
 
-    Only lists of days are ever collected, and the calendar bounds those.
+    Files are sorted by the ``order`` columns, so filters on those skip row groups. Only lists of days are
+    ever collected, and the calendar bounds those.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, day: Column):
-        self.spark, self.schema, self.day = spark, schema, day
+    def __init__(self, spark: SparkSession, path: str, schema: str, day: Column, order: Sequence[str] = ()):
+        self.spark, self.schema, self.day, self.order = spark, schema, day, order
         self.journal = Journal(spark, path)
 
     def read(self, period: DayRange | MinuteRange | None = None) -> DataFrame:
@@ -210,7 +217,7 @@ class DayTable:
         by_day = rows.selectExpr(*declared).withColumn("day", self.day).hint("rebalance", "day")
         # A small write still opens a file per day, so it must not be merged into a single task.
         with defaulting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
-            by_day.write.partitionBy("day").parquet(folder)
+            by_day.sortWithinPartitions("day", *self.order).write.partitionBy("day").parquet(folder)
 
 
 def _as_date(day: str) -> date | None:

@@ -49,17 +49,17 @@ def set_aside(rows: DataFrame, path: str, name: str) -> None:
 
 def trade_table(spark: SparkSession, path: str) -> DayTable:
     """Trade history, by trade day."""
-    return DayTable(spark, path, schemas.TRADE_TABLE, day_of("ts"))
+    return DayTable(spark, path, schemas.TRADE_TABLE, day_of("ts"), ["symbol", "ts"])
 
 
 def bar_table(spark: SparkSession, path: str) -> DayTable:
     """Last-price and volume bars, by trade date."""
-    return DayTable(spark, path, schemas.BAR_TABLE, F.col("trade_date"))
+    return DayTable(spark, path, schemas.BAR_TABLE, F.col("trade_date"), ["symbol", "bar_time"])
 
 
 def forecast_table(spark: SparkSession, path: str) -> DayTable:
     """Forecast records, by the day of their bar. Reports read their prices from it."""
-    return DayTable(spark, path, schemas.FORECAST_TABLE, day_of("ts"))
+    return DayTable(spark, path, schemas.FORECAST_TABLE, day_of("ts"), ["symbol", "ts"])
 
 
 def news_table(spark: SparkSession, path: str) -> DayTable:
