@@ -11,6 +11,7 @@ from tests.comparing import rows
 from tickmood import schemas
 from tickmood.commands import cli
 from tickmood.sources import tables
+from tickmood.sources.text_files import read_price_csv
 
 
 @pytest.fixture
@@ -91,6 +92,23 @@ def test_batch_and_stream_make_the_same_forecasts_from_loaded_trades(spark, work
     assert len(batch) == 34 and batch == live
 
 
+def test_loaded_trades_become_bars_and_price_files(spark, work, run, landed):
+    run("load-trades --frames @frames --trades @trades --rejects @rejects --load first")
+    run("merge-trades --trades @trades --bars @bars --load first")
+    assert tables.bar_table(spark, f"{work}/bars").read().count() == 40
+    run("export-closes --trades @trades --output @closes")
+    closes = rows(read_price_csv(spark, f"{work}/closes"), "symbol", "date_text", "close_price")
+    assert closes == [("A", "2024-05-01", 23_000), ("A", "2024-05-02", 39_000)]
+
+
+def test_a_story_fetched_twice_is_kept_once(spark, work, run, landed):
+    run("merge-stories --pages @pages --stories @merged --rejects @r1 --load first")
+    assert rows(tables.story_table(spark, f"{work}/merged/stories").read(), "title", "n_pages") == [("A", 1)]
+    run("collect-articles --pages @pages --topic @topic --rejects @r2 --load first")
+    run("stream-new-articles --topic @topic --articles @articles --progress @progress")
+    assert rows(tables.article_table(spark, f"{work}/articles").read(), "msg_id", "title") == [(0, "A")]
+
+
 def test_from_a_price_file_to_a_promoted_model(work, run, capsys):
     write(work, "prices.csv", ["Date,Close", *(f"{FIRST_DAY + timedelta(n)},{p}" for n, p in enumerate(wave(100)))])
     write(work, "training.log", ["Date: 2024-04-27, Model: old/a.model, Scaler: old/a.scaler, RMSE: 66.7"])

@@ -82,6 +82,12 @@ def test_bad_bounds_are_refused(kind, start, end, complaint):
         kind.parse(start, end)
 
 
+@pytest.mark.parametrize("zone", ["Mars", "+25:00", ""])
+def test_an_unknown_zone_is_refused(zone):
+    with pytest.raises(ValueError, match="unknown time zone"):
+        DayRange.parse("2024-05-01", "2024-05-02", zone)
+
+
 def test_only_exactly_one_json_object_is_read():
     # Damaged documents, made up for the test.
     damaged = ['{"a":1}{"a":2}', '{"a":1} x', '{"a":1}}', '{"a":1', '[{"a":1}]', "{'a':1}", '{"b":tru,"a":1}']

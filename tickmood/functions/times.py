@@ -7,7 +7,8 @@ so a job gives the same days and bars wherever it runs.
 from __future__ import annotations
 
 import re
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone, tzinfo
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -70,17 +71,26 @@ def floor_time(time: ColumnOrName, every: timedelta, offset: timedelta = timedel
     return F.timestamp_micros(instant - F.pmod(instant - micros(offset), micros(every)))
 
 
+def zone_named(zone: str) -> tzinfo:
+    """The zone of a name or an offset such as ``+07:00``. Anything else raises ``ValueError``."""
+    if zone == UTC:
+        return timezone.utc
+    try:
+        return datetime.strptime(zone, "%z").tzinfo if re.fullmatch(_ZONE_PATTERN, zone) else ZoneInfo(zone)
+    except (KeyError, ValueError, OSError):
+        raise ValueError(f"unknown time zone {zone!r}; write it like Asia/Jakarta or +07:00") from None
+
+
 def _as_if_utc(time: ColumnOrName, zone: str) -> Column:
     """The instant at which a UTC clock reads what a clock in ``zone`` reads at ``time``."""
-    if zone == UTC:
-        return as_column(time)
-    if re.fullmatch(_ZONE_PATTERN, zone):
-        return shift_time(time, datetime.strptime(zone, "%z").utcoffset())
-    return F.from_utc_timestamp(time, zone)
+    fixed_offset = zone_named(zone).utcoffset(None)
+    if fixed_offset is None:
+        return F.from_utc_timestamp(time, zone)
+    return shift_time(time, fixed_offset) if fixed_offset else as_column(time)
 
 
 def wall_clock(time: ColumnOrName, zone: str = UTC) -> Column:
-    """What a clock in ``zone`` (a name or an offset such as ``+07:00``) reads at an instant."""
+    """What a clock in ``zone`` reads at an instant."""
     epoch = F.expr("timestamp_ntz '1970-01-01 00:00:00'")
     return F.timestamp_add("MICROSECOND", F.unix_micros(_as_if_utc(time, zone)), epoch)
 

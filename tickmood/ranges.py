@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickmood.functions.columns import ColumnOrName, as_column
-from tickmood.functions.times import MINUTE, UTC, shift_time
+from tickmood.functions.times import MINUTE, UTC, shift_time, zone_named
 
 
 def _parse_bounds(start: str, end: str, layout: str, example: str) -> tuple[datetime, datetime]:
@@ -37,6 +37,9 @@ class DayRange:
     last: date
     zone: str = UTC
 
+    def __post_init__(self) -> None:
+        zone_named(self.zone)
+
     @classmethod
     def parse(cls, start: str, end: str, zone: str = UTC) -> DayRange:
         """Read two ``yyyy-MM-dd`` bounds. Missing, malformed or reversed bounds raise ``ValueError``."""
