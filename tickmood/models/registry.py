@@ -83,9 +83,10 @@ class Registry:
 
     def point(self, pointers: DataFrame, name: str | None = None) -> bool:
         """Replace the pointers of the symbols in ``pointers`` all at once. Other symbols keep theirs."""
-        new, old = pointers.select("symbol", "model_path").alias("new"), self.pointers.read().alias("old")
-        kept = old.join(new, F.col("old.symbol").eqNullSafe(F.col("new.symbol")), "left_anti")
-        return self.pointers.replace(kept.unionByName(new), name)
+        old = self.pointers.read().withColumn("is_new", F.lit(False))
+        both = old.union(pointers.select("symbol", "model_path", F.lit(True)))
+        newest = both.groupBy("symbol").agg(F.max_by("model_path", "is_new").alias("model_path"))
+        return self.pointers.replace(newest, name)
 
     def point_all(self, run: str) -> None:
         """Serve a run's bundle to every symbol that has no pointer of its own."""

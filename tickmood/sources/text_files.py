@@ -12,6 +12,8 @@ from tickmood.sources import files
 
 # Quotes inside a field are doubled, and a quoted field may span lines.
 _CSV_DIALECT = {"quote": '"', "escape": '"', "multiLine": "true"}
+# Such files cannot be split for reading, so written ones are kept small.
+_CSV_RECORDS_PER_FILE = 250_000
 
 
 def file_order() -> Column:
@@ -105,6 +107,7 @@ def write_csv(rows: DataFrame, path: str, header: bool = True, encoding: str = "
         header=header,
         encoding=encoding,
         lineSep="\n",
+        maxRecordsPerFile=_CSV_RECORDS_PER_FILE,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
