@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """A path as a full, escaped URI, which means the same to other libraries and on other machines."""
+    system, located = _resolve(spark, path)
+    return system.makeQualified(located).toUri().toASCIIString()
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything in a folder."""
     system, located = _resolve(spark, path)
