@@ -5,31 +5,48 @@ from __future__ import annotations
 import zlib
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmood.llm.arrays import Ragged
 from tickmood.llm.exact_dedup import exact_duplicates
+from tickmood.llm.jaccard_join import jaccard_components
+from tickmood.llm.main_text import extract_main_text, fit_labeller
 from tickmood.llm.packing import cut_documents, place_pieces
+from tickmood.llm.quality import fit_quality, quality_score
 from tickmood.llm.sentence_pieces import encode_pieces
 from tickmood.llm.sharding import shard_documents
 from tickmood.llm.token_store import read_token_store, write_token_store
 from tickmood.llm.tokens import tokenizer_file
+from tickmood.llm.top_k import quantize, top_k_search
+from tickmood.llm.warc import read_warc, write_warc
 from tickmood.sources.tables import table_path
 from tickmood.workspace import scratch_folder
 
 SEQUENCE_TOKENS = 1024
+LEAST_QUALITY = 0.3
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component, where documents link if their 4-word shingles have a similarity of 0.85."""
+    return jaccard_components(_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.85)
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the one that stays of all that are equal to it apart from white space."""
     return exact_duplicates(_table(spark, data_dir, "documents"))
 
 
+def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten embeddings with the highest inner product for each whose id is a multiple of 100."""
+    vectors = quantize(_table(spark, data_dir, "embeddings"), scale=1024)
+    return top_k_search(vectors.where("vec_id % 100 = 0"), vectors, k=10)
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in one of 40 shards of nearly equal bytes. A null text has the checksum of no bytes."""
     docs = _table(spark, data_dir, "documents")
@@ -45,6 +62,24 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _held_out() -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def learned_quality(spark: SparkSession, data_dir: str) -> Column:
+    """The score of a ``text`` column, learned from a data folder's labels apart from a held-out fifth."""
+    labels = _table(spark, data_dir, "labels").where(~_held_out())
+    return quality_score(spark, fit_quality(_table(spark, data_dir, "documents"), labels))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, whether that passes, and whether it was held out of the training."""
+    scored = _table(spark, data_dir, "documents").select(
+        "doc_id", _held_out().alias("held_out"), learned_quality(spark, data_dir).alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= LEAST_QUALITY).cast("int"))
+
+
 def checksummed_pieces(docs: DataFrame) -> DataFrame:
     """Documents as pieces of at most a sequence of byte-level BPE ids, each with the checksum of its ids."""
     pieces = cut_documents(docs, tokenizer_file("byte_bpe_50k.json"), SEQUENCE_TOKENS, end_id=0)
@@ -56,6 +91,14 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return place_pieces(checksummed_pieces(_table(spark, data_dir, "documents")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, with revisits for repeated payloads, and list what the salvage reader finds there."""
+    archives = scratch_folder(spark, "warc")
+    write_warc(_table(spark, data_dir, "pages"), archives, revisit_from_bytes=1000)
+    records = read_warc(spark, archives).records
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents' token ids to ORC, and read back each one's place, length and checksum."""
     store = scratch_folder(spark, "token-store")
@@ -68,6 +111,13 @@ def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_token_store(spark, store).select("doc_id", "start", "n_tokens", checksum("ids").alias("ids_crc32"))
 
 
+def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article, without the menus, adverts, comments and markup around it."""
+    pages = _table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, fit_labeller(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of SentencePiece ids, with digests of them and of the text that they decode to."""
     model_path = tokenizer_file("piece_bpe_32k.model")
