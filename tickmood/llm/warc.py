@@ -168,19 +168,19 @@ def read_warc(spark: SparkSession, path: str, max_record_bytes: int = MAX_RECORD
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for uri in (uri for batch in batches for uri in batch["path"].to_pylist()):
-            system, name = _file_system(uri)
+        for file in (file for batch in batches for file in batch["path"].to_pylist()):
+            system, name = _file_system(quote(file, safe=":/@"))
             with system.open_input_file(name) as archive:
-                yield from _batched(_row(uri, found) for found in warc_records.salvage(archive, max_record_bytes))
+                yield from _batched(_row(file, found) for found in warc_records.salvage(archive, max_record_bytes))
 
     archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(path)
     return Salvage(archives.select("path").mapInArrow(scan, from_arrow_schema(_SCANNED)))
 
 
-def _row(uri: str, found: Record | Gap) -> dict:
+def _row(file: str, found: Record | Gap) -> dict:
     if isinstance(found, Gap):
-        logging.getLogger(__name__).warning("quarantined in %s: %s", uri, found)
-        return {"file": uri, "offset": found.offset, "length": found.length, "reason": found.reason}
+        logging.getLogger(__name__).warning("quarantined in %s: %s", file, found)
+        return {"file": file, "offset": found.offset, "length": found.length, "reason": found.reason}
     fields, head, payload = found.fields, b"", found.block
     if fields.get("content-type", "").startswith("application/http"):
         head, _, payload = payload.partition(BLANK_LINE)
@@ -190,7 +190,7 @@ def _row(uri: str, found: Record | Gap) -> dict:
     else:
         algorithm, digest, length = "sha1", hashlib.sha1(payload).digest(), len(payload)
     return {
-        "file": uri,
+        "file": file,
         "offset": found.offset,
         "record_type": fields["warc-type"],
         "record_id": fields["warc-record-id"],
