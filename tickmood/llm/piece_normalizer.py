@@ -85,16 +85,16 @@ class Normalizer:
     def normalize(self, source: Ragged) -> tuple[Aligned, np.ndarray]:
         """The normalised texts, and for each the place among all source bytes where its source ends."""
         text, ends = Aligned(source, _character_starts(source.values)), source.offsets[1:].copy()
-        if self.character_map:
-            text = self._replaced(text)
+        text, blank = self._replaced(text) if self.character_map else (text, source.values == _SPACE)
         if self.removes_extra_spaces:
             text = _without_repeated_spaces(text)
         text = _marks_as_spaces(text)
         if self.adds_leading_space:
             rows = np.flatnonzero((text.texts if self.removes_extra_spaces else source).lengths)
-            at = text.texts.offsets[rows]
-            origins = text.origins[at] if self.removes_extra_spaces else source.offsets[rows]
-            text = text.with_insertions(rows, at, np.full(len(rows), _SPACE), origins)
+            origins = source.offsets[rows]
+            if self.removes_extra_spaces:
+                origins += np.array([Ragged(blank, source.offsets)[row].argmin() for row in rows], np.int64)
+            text = text.with_insertions(rows, text.texts.offsets[rows], np.full(len(rows), _SPACE), origins)
         if self.removes_extra_spaces:
             kept = np.array([len(row.tobytes().rstrip(b" ")) for row in text.texts], np.int64)
             tails, dropped = text.texts.offsets[:-1] + kept, text.texts.lengths - kept
@@ -102,7 +102,8 @@ class Normalizer:
             text = text.where(_outside(len(text.origins), tails, dropped))
         return text, ends
 
-    def _replaced(self, text: Aligned) -> Aligned:
+    def _replaced(self, text: Aligned) -> tuple[Aligned, np.ndarray]:
+        """The texts after the character map, and a mark on each source byte that it leaves as a single space."""
         lengths, rules = self.character_map.longest_matches(text.texts)
         for start, end in self._protected_spans(text.texts):
             lengths[start], rules[start] = end - start, -1
@@ -113,7 +114,9 @@ class Normalizer:
         rows = np.searchsorted(text.texts.offsets, starts, side="right") - 1
         at = starts - (np.cumsum(matched) - matched)
         unmatched = text.where(_outside(len(lengths), starts, matched))
-        return unmatched.with_insertions(rows[match], at[match], replacements.values, starts[match])
+        blank, n_spaces = text.texts.values == _SPACE, replacements.where(replacements.values == _SPACE).lengths
+        blank[ranges(starts, matched)] = np.repeat((replacements.lengths == 1) & (n_spaces == 1), matched)
+        return unmatched.with_insertions(rows[match], at[match], replacements.values, starts[match]), blank
 
     def _protected_spans(self, texts: Ragged) -> Iterator[tuple[int, int]]:
         if self.protected_symbols:
