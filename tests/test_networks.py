@@ -47,16 +47,25 @@ def test_a_file_with_the_wrong_number_of_weights_is_refused():
         Network.from_bytes(Network((Layer("linear", 1),), np.zeros(3)).to_bytes())
 
 
-def test_training_over_many_shards_lowers_the_loss_that_it_reports(monkeypatch):
-    monkeypatch.setattr(recurrent, "_MOST_SHARD_SAMPLES", 100)
+def test_training_over_many_shards_lowers_the_loss_that_it_reports():
     samples = training_samples(series(A=wave(900), B=wave(900, period=15)))
-    passes = train_network(samples, [Layer("lstm", 4), Layer("linear", 1)], recurrent.Adam(8, learning_rate=0.02))
+    layers = [Layer("lstm", 4), Layer("linear", 1)]
+    passes = train_network(samples, layers, recurrent.Adam(8, learning_rate=0.02), shard_samples=100)
     first, _, last = itertools.islice(passes, 3)
     errors = np.array([row["predicted_y"] - row["y"] for row in records(last.model.predict(samples))])
     assert (last.loss, last.mae) == pytest.approx((np.mean(errors**2), np.mean(abs(errors))), rel=1e-4)
     assert last.loss < first.loss / 2
 
 
+def test_the_trained_network_does_not_depend_on_the_cluster(spark, monkeypatch):
+    def trained(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        samples = training_samples(series(A=wave(1500))).repartition(cores)
+        return next(train_network(samples, [Layer("lstm", 2), Layer("linear", 1)])).loss
+
+    assert trained(1) == trained(5)
+
+
 @pytest.mark.parametrize(
     ("rule", "losses", "n_passes", "best"),
     [

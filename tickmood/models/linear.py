@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import ClassVar
@@ -16,9 +15,6 @@ from tickmood.models.features import LINEAR_BASIS, NEXT_STEP, as_window_model
 from tickmood.models.stopping import Epoch
 from tickmood.sources import files
 
-# Descent has settled once a further step could gain no more than about this share of the loss.
-_SETTLED_GAIN = 1e-6
-
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -68,8 +64,7 @@ def descend(samples: DataFrame) -> Iterator[Epoch]:
     """Improve a linear model pass by pass, starting from the last-value forecast. No samples, no passes.
 
     A pass is one aggregate that returns the errors and the gradient, so checkpoint costly samples. Step
-    sizes follow Barzilai and Borwein (1988), which takes few passes but may raise the loss on the way. Once
-    the weights have settled they are repeated without reading the samples again.
+    sizes follow Barzilai and Borwein (1988), which takes few passes but may raise the loss on the way.
     """
     squares = (f"avg({term} * {term})" for term in LINEAR_BASIS)
     ((n_samples, *mean_squares),) = samples.selectExpr("count(*)", *squares).collect()
@@ -92,7 +87,6 @@ def descend(samples: DataFrame) -> Iterator[Epoch]:
         position = position + move
         epoch, new_gradient = measure(position)
         turn, gradient = new_gradient - gradient, new_gradient
-        if gradient @ gradient <= _SETTLED_GAIN * epoch.loss or not move @ turn > 0:
-            yield from itertools.repeat(epoch)
         yield epoch
-        step_size = (move @ turn) / (turn @ turn)
+        # Close to the optimum, rounding can hide the curvature.
+        step_size = (move @ turn) / (turn @ turn) if move @ turn > 0 and turn @ turn > 0 else 1 / size

@@ -11,7 +11,7 @@ import functools
 import itertools
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import ClassVar
 
 import numpy as np
@@ -45,10 +45,8 @@ ARCHITECTURES = {
     ),
 }
 
-_LARGEST_BATCH = 256
-_ENOUGH_STEPS_PER_EPOCH = 32
-_LEAST_SHARD_SAMPLES = 512
-_MOST_SHARD_SAMPLES = 1_000_000
+SHARD_SAMPLES = 1024
+_SCORING_BATCH = 256
 _AVERAGING_FAN_IN = 16
 _SHARD_TOTALS = "totals binary"
 _ZIP_SIGNATURE = b"PK"
@@ -59,8 +57,8 @@ def _matrix(windows: pa.Array) -> np.ndarray:
 
 
 def _in_batches(score: Callable[[np.ndarray], np.ndarray], windows: np.ndarray) -> np.ndarray:
-    starts = range(0, len(windows), _LARGEST_BATCH)
-    return np.concatenate([score(windows[start : start + _LARGEST_BATCH]) for start in starts])
+    starts = range(0, len(windows), _SCORING_BATCH)
+    return np.concatenate([score(windows[start : start + _SCORING_BATCH]) for start in starts])
 
 
 def _open_network(content: bytes) -> Callable[[np.ndarray], np.ndarray]:
@@ -168,28 +166,26 @@ def _tree_sum(totals: DataFrame, n_parts: int) -> np.ndarray:
     return sum(np.frombuffer(part) for (part,) in totals.collect())
 
 
-def _shards(samples: DataFrame, n_samples: int) -> tuple[DataFrame, int]:
+def _shards(samples: DataFrame, n_shards: int) -> DataFrame:
     """Deal the samples out by hash, so that every shard is an even mix of symbols and days."""
-    cores = samples.sparkSession.sparkContext.defaultParallelism
-    n_shards = max(min(cores, n_samples // _LEAST_SHARD_SAMPLES), math.ceil(n_samples / _MOST_SHARD_SAMPLES))
     mixed = samples.select("x", "y", F.xxhash64("symbol", "day").alias("lot")).repartition(n_shards, "lot")
-    return checkpointed(mixed.sortWithinPartitions("lot").drop("lot")), n_shards
+    return checkpointed(mixed.sortWithinPartitions("lot").drop("lot"))
 
 
 def train_network(
-    samples: DataFrame, layers: Sequence[Layer], adam: Adam = Adam(), seed: int = 0
+    samples: DataFrame, layers: Sequence[Layer], adam: Adam = Adam(), seed: int = 0, shard_samples: int = SHARD_SAMPLES
 ) -> Iterator[Epoch]:
     """Train on all samples for as many epochs as are drawn. No samples, no epochs.
 
-    One job measures an epoch's averaged network while it trains the next, so an epoch is one scan. Large
-    shards get larger batches than ``adam`` asks for, which cost much less per sample.
+    One job measures an epoch's averaged network while it trains the next, so an epoch is one scan. A shard
+    has about ``shard_samples``, so the model depends on the samples and these settings, never on the cluster.
+    Larger shards take more steps between averages and send fewer copies of the weights.
     """
     n_samples = samples.count()
     if not n_samples:
         return
-    shards, n_shards = _shards(samples, n_samples)
-    roomy = min(n_samples // n_shards // _ENOUGH_STEPS_PER_EPOCH, _LARGEST_BATCH)
-    adam = replace(adam, batch_size=max(adam.batch_size, roomy))
+    n_shards = math.ceil(n_samples / shard_samples)
+    shards = _shards(samples, n_shards)
     content = Network.untrained(layers, seed).to_bytes()
     for epoch in itertools.count():
         trained = shards.mapInArrow(functools.partial(_train_shard, content, adam, seed + epoch), _SHARD_TOTALS)
