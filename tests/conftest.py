@@ -31,6 +31,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory):
     """The data folders by name."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return {
         "sample": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
         "awkward": write_tables(tmp_path_factory.mktemp("awkward")),
