@@ -25,7 +25,9 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
 def _plain_type(kind: pa.DataType) -> pa.DataType:
     if pa.types.is_timestamp(kind):
         return pa.timestamp("us")
-    return pa.list_(kind.value_type) if pa.types.is_list(kind) else kind
+    if pa.types.is_struct(kind):
+        return pa.struct([(field.name, _plain_type(field.type)) for field in kind])
+    return pa.list_(_plain_type(kind.value_type)) if pa.types.is_list(kind) else kind
 
 
 def _plain(result: DataFrame | pa.Table) -> pa.Table:
@@ -54,6 +56,8 @@ def close(first: object, second: object) -> bool:
         return math.isclose(first, second, rel_tol=1e-9, abs_tol=1e-14) or (math.isnan(first) and math.isnan(second))
     if isinstance(first, list | tuple) and isinstance(second, list | tuple):
         return len(first) == len(second) and all(map(close, first, second))
+    if isinstance(first, dict) and isinstance(second, dict):
+        return first.keys() == second.keys() and all(close(value, second[name]) for name, value in first.items())
     return first == second
 
 

@@ -4,13 +4,15 @@ import json
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.building import FIRST_DAY, wave
+from tests.building import FIRST_DAY, arrow_table, wave
 from tests.comparing import rows
 from tickmood import schemas
 from tickmood.commands import cli
 from tickmood.sources import tables
+from tickmood.sources.archive import read_archive
 from tickmood.sources.text_files import read_price_csv
 
 
@@ -49,7 +51,7 @@ def test_from_landed_feeds_to_the_dashboard(spark, work, run, landed, data_dirs,
         "stream-forecasts --bars @bar-topic --registry @registry --archive @archive --forecasts @forecasts"
         " --rejects @r1 --progress @p2 --start-day 2024-05-01"
     )
-    run("collect-articles --pages @pages --topic @news-topic --rejects @r2 --load first")
+    run("collect-articles --pages @pages --topic @news-topic --rejects @r2")
     run(
         f"stream-news --topic @news-topic --sentiment-model {data_dirs['awkward']}/lexicon.parquet {stores}"
         " --symbol A --rejects @r3 --progress @p3"
@@ -76,6 +78,11 @@ def test_from_landed_feeds_to_the_dashboard(spark, work, run, landed, data_dirs,
         assert shown in capsys.readouterr().out
     run(f"intraday-report {stores} --start 2024-05-02T16:04 --end 2024-05-02T16:04")
     assert "39000.0" in capsys.readouterr().out
+    run(f"search-articles --articles @news --keyword FLAT {days} --top 5 --save-to @found")
+    assert rows(spark.read.json(f"{work}/found"), "title", "in_description") == [("A", True)]
+    run(f"report-document {stores} --symbol A {days} --output @document")
+    (document,) = Path(work, "document").glob("part-*")
+    assert json.loads(document.read_text("utf-8"))["sentiments"] == [{"key": "Neutral", "doc_count": 1}]
 
 
 def test_batch_and_stream_make_the_same_forecasts_from_loaded_trades(spark, work, run, landed):
@@ -94,17 +101,49 @@ def test_batch_and_stream_make_the_same_forecasts_from_loaded_trades(spark, work
 
 def test_loaded_trades_become_bars_and_price_files(spark, work, run, landed):
     run("load-trades --frames @frames --trades @trades --rejects @rejects --load first")
-    run("merge-trades --trades @trades --bars @bars --load first")
+    run("merge-trades --trades @trades --bars @bars")
     assert tables.bar_table(spark, f"{work}/bars").read().count() == 40
     run("export-closes --trades @trades --output @closes")
     closes = rows(read_price_csv(spark, f"{work}/closes"), "symbol", "date_text", "close_price")
     assert closes == [("A", "2024-05-01", 23_000), ("A", "2024-05-02", 39_000)]
 
 
+def test_successive_loads_count_each_row_once(spark, work, run):
+    for load in (1, 2):
+        payload = json.dumps({"data": [{"s": "A", "p": load, "v": 1}]})
+        landed = {"frame_id": load, "received_at": "2024-05-01T10:30:00Z", "payload": payload}
+        write(work, f"frames-{load}/feed.json", [json.dumps(landed)])
+        run(f"load-trades --frames @frames-{load} --trades @trades --rejects @r1 --load {load}")
+        run("merge-trades --trades @trades --bars @bars")
+        write(work, f"pages/{load}.json", [json.dumps({"articles": [{"title": "A"}]})])
+        run("collect-articles --pages @pages --topic @topic --rejects @r2")
+        pq.write_table(arrow_table(schemas.FORECASTS, [{"ts": "2024-05-01", "price": load}]), f"{work}/{load}.parquet")
+        run(f"import-table --kind forecasts --plain @{load}.parquet --table @forecasts --load {load}")
+        run("export-archive --forecasts @forecasts --archive @archive")
+        run("export-archive --forecasts @1.parquet --archive @from-plain")
+    assert rows(tables.bar_table(spark, f"{work}/bars").read(), "price", "n_trades") == [(2, 2)]
+    assert spark.read.parquet(f"{work}/topic").count() == 2
+    assert rows(read_archive(spark, f"{work}/from-plain"), "price") == [(1,)]
+
+    forecasts = tables.forecast_table(spark, f"{work}/forecasts")
+    forecasts.replace_days(forecasts.read().replace(2.0, 3.0, "price"))
+    run("export-archive --forecasts @forecasts --archive @archive")
+    assert rows(read_archive(spark, f"{work}/archive"), "price") == [(1,), (2,), (3,)]
+
+
+def test_a_feed_limited_to_some_symbols_serves_only_those(spark, work, run, landed):
+    other = {"frame_id": 99, "received_at": "2024-05-01T10:30:00Z", "payload": '{"data":[{"s":"B","p":1,"v":1}]}'}
+    write(work, "frames/other.json", [json.dumps(other)])
+    run("deploy-weights --registry @registry")
+    run("serve-feed --frames @frames --symbols A C --registry @registry --output @served --progress @progress")
+    assert set(rows(spark.read.parquet(f"{work}/served/topic"), "key")) == {("A",)}
+    assert tables.forecast_table(spark, f"{work}/served/forecasts").read().count() == 33
+
+
 def test_a_story_fetched_twice_is_kept_once(spark, work, run, landed):
     run("merge-stories --pages @pages --stories @merged --rejects @r1 --load first")
     assert rows(tables.story_table(spark, f"{work}/merged/stories").read(), "title", "n_pages") == [("A", 1)]
-    run("collect-articles --pages @pages --topic @topic --rejects @r2 --load first")
+    run("collect-articles --pages @pages --topic @topic --rejects @r2")
     run("stream-new-articles --topic @topic --articles @articles --progress @progress")
     assert rows(tables.article_table(spark, f"{work}/articles").read(), "msg_id", "title") == [(0, "A")]
 
@@ -125,7 +164,7 @@ def test_from_a_corpus_file_to_labelled_articles(spark, work, run, landed, data_
     write(work, "corpus.csv", ["negative,Café falls", 'neutral,"flat, café"', "positive,gains"] * 20, "latin-1")
     run(f"train-sentiment --corpus @corpus.csv --lexicon {data_dirs['awkward']}/lexicon.parquet --output @trained")
     assert "macro F1 1.0" in capsys.readouterr().out
-    run("collect-articles --pages @pages --topic @topic --rejects @rejects --load first")
+    run("collect-articles --pages @pages --topic @topic --rejects @rejects")
     run("label-articles --articles @topic --sentiment-model @trained --save-to @labels")
     assert rows(spark.read.json(f"{work}/labels"), "raw_sentiment") == [("Neutral",)] * 2
 

@@ -10,7 +10,7 @@ from tickmood.models.sentiment import WordWeights
 from tickmood.operators.bars import trade_bars
 from tickmood.plans import ingestion, maintenance
 from tickmood.queries.defaults import LEAD_SYMBOL, OVERVIEW_DAYS, deploy
-from tickmood.sources.tables import bar_table, forecast_table, load_table, news_table, story_table
+from tickmood.sources.tables import bar_table, forecast_table, load_table, news_table, story_table, trade_table
 
 
 def trades(*given):
@@ -29,6 +29,17 @@ def test_a_late_load_corrects_volume_without_displacing_a_later_price(spark, wor
     assert len(table.superseded_folders()) == 1
 
 
+def test_loaded_trades_keep_their_order_under_any_frame_id_and_nothing_is_cached(spark, work, monkeypatch):
+    payload = json.dumps({"data": [{"s": "A", "p": 9, "v": 1}, {"p": 5}, {"s": "A", "p": 1, "v": 1}]})
+    frames = frame(schemas.TRADE_FRAMES, (2**63 - 1, "2024-05-01T10:30", payload), (1, "2024-05-01", "ping"))
+    monkeypatch.setattr(type(frames), "persist", None)
+    for _attempt in range(2):
+        ingestion.load_trades(frames, f"{work}/trades", f"{work}/rejects", "all")
+    assert rows(trade_bars(trade_table(spark, f"{work}/trades").read()), "price", "n_trades") == [(1, 2)]
+    rejects = spark.read.parquet(f"{work}/rejects")
+    assert rows(rejects, "reason", "raw") == [("bad_trade", '{"p":5}'), ("malformed", "ping")]
+
+
 def test_a_backfill_replaces_its_own_days_only(spark, work):
     table, serving = forecast_table(spark, f"{work}/forecasts"), deploy(spark, f"{work}/registry", "last").serving()
     table.append(frame(schemas.FORECASTS, *({"ts": f"2024-05-0{day}", "price": -1.0} for day in (1, 2))), "old")
@@ -81,7 +92,7 @@ def test_rescoring_writes_only_when_a_label_or_probability_changes(spark, work):
     for _attempt in range(2):
         maintenance.rescore_news(soaring, work, "A")
         assert rows(table.read(), "news_id", "sentiment") == [("1", "Positive"), ("foreign", "Neutral")]
-        assert len(table.journal.writes()) == 2
+        assert table.journal.n_writes() == 2
 
 
 def test_a_second_rebuild_leaves_the_same_tables(spark, work, data_dirs):

@@ -5,13 +5,11 @@ import re
 import pytest
 
 from tickmood.queries import bars, news, reports, series, store, text
-from tickmood.sources import tables
 
 
 @pytest.fixture
-def plan_of(spark, data_dirs, monkeypatch, capsys, configure):
-    """The plan of a query as it would be for tables too large to spread or to broadcast."""
-    monkeypatch.setattr(tables, "_SPREAD_BELOW_BYTES_PER_CORE", 0)
+def plan_of(spark, data_dirs, capsys, configure):
+    """The plan of a query as it would be for tables too large to broadcast."""
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"})
 
     def explain(query):

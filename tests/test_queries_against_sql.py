@@ -95,6 +95,9 @@ SQL = {
     streams.stream_daily_snapshot: reports_sql.DAILY_SNAPSHOTS,
     streams.stream_daily_sentiment: news_sql.DAILY_SENTIMENT,
     streams.stream_market_overview: streams_sql.OVERVIEW_OF_ALL_DAYS,
+    streams.overview_follows_corrections: streams_sql.CORRECTED_OVERVIEW,
+    streams.serve_subscribed_feed: streams_sql.SUBSCRIBED_FORECASTS,
+    streams.stream_responses_to_news: streams_sql.COLLECTED_NEWS,
 }
 
 pytestmark = pytest.mark.parametrize("data", ["awkward", "sample"])
@@ -130,15 +133,12 @@ def test_new_articles_have_distinct_ids(result, data_dir):
     assert len(set(result["article_id"].to_pylist()) - {None}) == result.num_rows
 
 
-@pytest.mark.parametrize("query", [feeds.broker_topic_round_trip])
-def test_subscriber_gets_every_published_message_once(result, data_dir):
-    def received(topic, *members):
-        messages = [json.loads(row["message"]) for row in records(result) if row["topic"] == topic]
-        return sorted(repr([message[name] for name in members]) for message in messages)
+@pytest.mark.parametrize("query", [reports.report_document])
+def test_the_report_document_decodes_to_its_row(result, data_dir):
+    def with_times(entry):
+        times = {"date_time", "timestamp", "prediction_time"} & set(entry)
+        return entry | {name: datetime.fromisoformat(entry[name].removesuffix("Z")) for name in times}
 
-    def sent(sql, *members):
-        return sorted(repr([row[name] for name in members]) for row in records(run_sql(sql, data_dir)))
-
-    bar, article = ("symbol", "price", "volume"), ("title", "description", "date_time", "source")
-    assert received("bars", *bar) == sent(feeds_sql.VALID_BARS, *bar)
-    assert received("articles", *article) == sent("SELECT DISTINCT * FROM article_messages", *article)
+    assert_same(result.drop("document"), run_sql(reports_sql.NESTED_REPORT, data_dir))
+    (members,), (document,) = records(result.drop(["symbol", "document"])), result["document"].to_pylist()
+    assert json.loads(document, object_hook=with_times) == members

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from tests.building import frame
 from tests.comparing import at, rows
-from tickmood import workspace
+from tickmood import schemas, workspace
 from tickmood.operators.decoding import decode_article_pages, decode_frames
 from tickmood.plans.ingestion import load_corpus, load_price_history
 from tickmood.ranges import DayRange
-from tickmood.sources import text_files
-from tickmood.sources.journal import DayTable, Journal
+from tickmood.sources import day_table, files, text_files
+from tickmood.sources.day_table import DayTable
+from tickmood.sources.journal import Journal
+from tickmood.sources.tables import forecast_table
 from tickmood.sources.topics import KafkaTopic, from_broker_records, open_topic, to_broker_records
 
 ROWS = "key string, day date, n int"
@@ -54,7 +56,7 @@ def test_a_write_that_another_job_overtook_is_refused(spark, work):
         Journal(spark, work).append(frame("n int", (2,)), "other")
 
     with pytest.raises(RuntimeError, match="another job wrote"):
-        Journal(spark, work).commit("slow", overtaken, replaces=True)
+        Journal(spark, work).commit("slow", overtaken)
     assert rows(Journal(spark, work, "n int").read()) == [(2,)]
 
 
@@ -63,7 +65,7 @@ def test_a_journal_can_be_replaced_from_its_own_rows(spark, work):
     journal.append(frame("n int", (1,)), "first")
     journal.replace(journal.read().selectExpr("n + 1 as n"))
     assert rows(journal.read()) == [(2,)]
-    assert journal.superseded_folders() == [journal.writes()[0].path]
+    assert journal.superseded_folders() == [journal.folder(0)]
 
 
 @pytest.mark.parametrize("name", ["../elsewhere", "a/b", "_hidden", "a b"])
@@ -99,6 +101,58 @@ def test_a_range_read_touches_only_its_days(table):
     assert all("day=2024-05-07" in file for file in tuesday.inputFiles())
 
 
+def test_a_read_by_target_opens_only_the_days_that_can_match_whatever_the_horizon(spark, work):
+    targets = {"01-01": "05-08", "05-01": "05-08", "05-02": "05-09", "05-03": None, "05-08": "05-15", "06-01": "05-08"}
+    stored = [{"ts": f"2024-{day}", "prediction_time": target and f"2024-{target}"} for day, target in targets.items()]
+    table, period = forecast_table(spark, work), DayRange.parse("2024-05-08", "2024-05-08")
+    table.append(frame(schemas.FORECASTS, *stored), "all")
+    opened = sorted(Path(file).parent.name[-5:] for file in table.read(period, period).inputFiles())
+    assert opened == ["01-01", "05-01", "05-08", "06-01"]
+
+
+def test_plain_parquet_is_read_as_a_table_and_never_hidden_by_a_write(spark, work):
+    frame(ROWS, ("a", MONDAY, 1), ("b", TUESDAY, 2)).write.parquet(f"{work}/plain")
+    plain = DayTable(spark, f"{work}/plain", ROWS, F.col("day"))
+    with pytest.raises(FileExistsError, match="import them first"):
+        plain.append(frame(ROWS, ("c", MONDAY, 3)), "more")
+    assert rows(plain.read(), "key") == [("a",), ("b",)]
+    assert rows(plain.read_days({"2024-05-07"}), "key") == [("b",)]
+
+
+def test_a_commit_and_a_read_list_no_more_after_two_hundred_writes_than_after_two(spark, work, monkeypatch):
+    listed, opened, matching = [], [], files.matching
+    monkeypatch.setattr(files, "matching", lambda *given: listed.extend(found := matching(*given)) or found)
+    monkeypatch.setattr(DayTable, "_write", lambda table, rows, folder, _: Path(folder, f"day={MONDAY}").mkdir(parents=True))
+    monkeypatch.setattr(DayTable, "_load", lambda table, folders: opened.append(len(folders)))
+
+    def listed_by_write(number):
+        listed.clear()
+        DayTable(spark, work, ROWS, None).append(None, f"batch-{number}")
+        DayTable(spark, work, ROWS, None).read(DayRange(MONDAY, MONDAY))
+        return len(listed)
+
+    counts = [listed_by_write(number) for number in range(201)]
+    assert counts[200] == counts[2] and max(opened) < 2 * day_table.FOLDERS_PER_MERGE
+    assert not DayTable(spark, work, ROWS, None).append(None, "batch-3")
+
+
+def test_merging_small_folders_changes_no_rows(table, monkeypatch):
+    monkeypatch.setattr(day_table, "FOLDERS_PER_MERGE", 2)
+    for n in range(3):
+        table.append(frame(ROWS, ("more", MONDAY, n)), f"more-{n}")
+    monday = table.read(DayRange(MONDAY, MONDAY))
+    assert rows(monday, "key", "n") == [("a", 1), ("more", 0), ("more", 1), ("more", 2)]
+    assert len(monday.inputFiles()) == 1 and table.read().count() == 6
+
+
+def test_one_large_price_file_is_read_by_many_tasks(spark, work, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"})
+    Path(work, "prices.csv").write_text("\n".join(["Date,Close", *(f"2024-05-06,{close}" for close in range(500))]))
+    history = text_files.read_price_csv(spark, f"{work}/prices.csv", "A")
+    assert history.select(F.spark_partition_id()).distinct().count() > 5
+    assert rows(load_price_history(history, f"{work}/rejects", "all"), "close_price", "n_lines") == [(499, 500)]
+
+
 def test_the_corpus_keeps_accents_quotes_and_line_breaks(spark, work):
     # A corpus file made up for the test.
     content = 'neutral,"café, ""x"""\r\npositive," a\\b\nc "\r\n,\r\nMixed,#1\r\n'
@@ -168,12 +222,13 @@ def test_broker_locations_and_options(spark):
 
 
 def test_messages_survive_the_brokers_record_shape():
-    sent = to_broker_records(frame("key string, payload string", ("Ünï", '{"a":"😀"}'), (None, "{}")), "load")
+    messages = frame("key string, payload string, correction boolean", ("Ünï", '{"a":"😀"}', True), (None, "{}", False))
+    sent = to_broker_records(messages, "load")
     assert rows(sent, "key", "value") == [(None, b"{}"), ("Ünï".encode(), '{"a":"😀"}'.encode())]
     stored = sent.withColumns({"offset": F.length("value"), "partition": F.lit(3), "timestamp": F.current_timestamp()})
-    assert [row[1:] for row in rows(from_broker_records(stored), "msg_id", "key", "payload")] == [
-        (None, "{}"),
-        ("Ünï", '{"a":"😀"}'),
+    assert [row[1:] for row in rows(from_broker_records(stored), "msg_id", "key", "payload", "correction")] == [
+        (None, "{}", False),
+        ("Ünï", '{"a":"😀"}', True),
     ]
 
 

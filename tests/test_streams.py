@@ -6,23 +6,41 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.awkward import LEXICON
 from tests.building import bar_message, frame, series
-from tests.comparing import at, rows
+from tests.comparing import assert_same, at, rows, run_sql
 from tickmood import schemas
 from tickmood.models.bundle import Bundle
 from tickmood.models.linear import CANDIDATES
 from tickmood.models.registry import Registry
 from tickmood.models.sentiment import WordWeights
-from tickmood.queries.defaults import deploy
+from tickmood.operators.bars import BAR_KEY
+from tickmood.operators.decoding import decode_bar_messages
+from tickmood.operators.forecasts import daily_snapshot
+from tickmood.operators.news import daily_sentiment
+from tickmood.operators.overview import overview
+from tickmood.plans import maintenance
+from tickmood.queries.defaults import OVERVIEW_DAYS, deploy
+from tickmood.queries.streams_sql import FEED_BARS
 from tickmood.sources.archive import read_archive
-from tickmood.sources.journal import DayTable, Journal
-from tickmood.sources.tables import bar_table, forecast_table, news_table, overview_table, sentiment_table
-from tickmood.sources.topics import open_topic, stream_folder
+from tickmood.sources.day_table import DayTable
+from tickmood.sources.journal import Journal
+from tickmood.sources.tables import (
+    bar_table,
+    forecast_table,
+    load_table,
+    news_table,
+    overview_table,
+    sentiment_table,
+    snapshot_table,
+)
+from tickmood.sources.topics import open_topic
 from tickmood.streaming import bars, rollups
 from tickmood.streaming.forecasts import archive_sink, forecast_bars, table_sink, topic_bars
 from tickmood.streaming.news import score_news
+from tickmood.streaming.replay import stream_folder
 
 
 @pytest.fixture
@@ -31,7 +49,7 @@ def arrive(spark, work):
 
     def land(schema, *given, feed="feed"):
         journal = Journal(spark, f"{work}/{feed}")
-        journal.append(frame(schema, *given), f"piece-{len(journal.writes())}")
+        journal.append(frame(schema, *given), f"piece-{journal.n_writes()}")
         return stream_folder(spark, journal.path, schema)
 
     return land
@@ -55,14 +73,41 @@ def test_feed_bars_stay_open_across_a_restart_and_are_published_once(spark, work
     feed(("10:03", 2), ("10:30", 3))
     assert published() == [("A", "A", 2, 2, "2024-06-17T10:04:00Z")]
     feed(("09:20", 5))
-    assert rows(spark.read.parquet(f"{work}/rejects"), "price", "reason") == [(5, "late")]
+    assert published()[1:] == [("A", "A", 2, 3, "2024-06-17T10:04:00Z")]
+    assert rows(decode_bar_messages(topic.read()), "msg_id", "status") == [(0, "ok"), (1, "correction")]
+    assert rows(bar_table(spark, table).read(), "price", "volume") == [(2, 3)]
     for _attempt in range(2):
         bars.finish_feed_bars(spark, topic, table, progress)
-    assert published()[1:] == [("A", "A", 3, 1, "2024-06-17T11:04:00Z")]
+    assert published()[2:] == [("A", "A", 3, 1, "2024-06-17T11:04:00Z")]
     with pytest.raises(RuntimeError, match="was finished"):
         feed(("12:00", 4))
 
 
+def test_frames_in_shuffled_batches_give_the_same_bars_even_if_a_correction_is_interrupted(
+    spark, work, data_dirs, monkeypatch
+):
+    frames, feed = load_table(spark, data_dirs["awkward"], "trade_frames"), Journal(spark, f"{work}/feed")
+    outputs, progress = (open_topic(spark, f"{work}/topic"), f"{work}/bars"), f"{work}/progress"
+
+    def work_off():
+        stream = stream_folder(spark, feed.path, frames.schema)
+        bars.publish_feed_bars(stream, *outputs, f"{work}/rejects", progress).awaitTermination()
+
+    for piece in range(3):
+        feed.append(frames.where(F.pmod(F.hash("frame_id"), 3) == piece), f"piece-{piece}")
+        if piece == 1:
+            with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+                patched.setattr(DayTable, "append", None)
+                work_off()
+        work_off()
+    bars.finish_feed_bars(spark, *outputs, progress)
+    expected, stated = run_sql(FEED_BARS, data_dirs["awkward"]), ("symbol", "bar_time", "price")
+    assert_same(bar_table(spark, outputs[1]).read().select(*BAR_KEY, "price", "volume"), expected)
+    messages = outputs[0].read()
+    assert messages.where("NOT correction").count() == expected.num_rows < messages.count()
+    assert set(rows(expected, *stated)) <= set(rows(decode_bar_messages(messages.drop("correction")), *stated))
+
+
 def test_late_trades_are_set_aside_and_a_trade_from_the_future_closes_nothing(spark, work, arrive):
     def feed(*trades):
         given = [(seq, "A", f"2024-05-{time}", f"2024-05-{received}", seq, 1.0) for seq, time, received in trades]
@@ -104,6 +149,19 @@ def test_forecasts_continue_from_a_warm_start_and_skip_what_they_cannot_use(spar
     assert rows(rejects, "row_id", "reason") == [(1, "redelivered"), (2, "malformed"), (3, "no_model")]
 
 
+def test_a_limited_backlog_gives_the_same_forecasts_and_a_batch_rewrites_only_its_symbols(spark, work, configure):
+    configure({"spark.tickmood.writesPerBatch": "1"})
+    topic, progress = open_topic(spark, f"{work}/topic"), f"{work}/progress"
+    for first, symbols in [(0, "AAAAB"), (5, "AAAA"), (9, "A")]:
+        sent = frame(schemas.MESSAGES, *(bar_message(n, symbol, n) for n, symbol in enumerate(symbols, first)))
+        topic.publish(sent.withColumn("key", F.lit("bars")), f"from-{first}", ["msg_id"])
+    registry, sinks = deploy(spark, f"{work}/registry", "trend"), [table_sink(spark, f"{work}/forecasts")]
+    forecast_bars(topic_bars(topic.subscribe()), registry, sinks, f"{work}/rejects", progress).awaitTermination()
+    assert rows(forecast_table(spark, f"{work}/forecasts").read(), "row_id", "predicted_price") == [(7, 8), (8, 9), (9, 10)]
+    written = spark.read.parquet(f"{progress}/recent_prices")
+    assert rows(written, "write", "symbol") == [(0, "A"), (0, "B"), (1, "A"), (2, "A")]
+
+
 def test_the_forecast_stream_does_not_start_without_a_model(spark, work, arrive):
     with pytest.raises(LookupError, match="no model has been promoted"):
         forecast_bars(topic_bars(arrive(schemas.MESSAGES)), Registry(spark, work), [], work, work)
@@ -139,17 +197,66 @@ def test_articles_see_the_forecast_table_as_it_stands_and_count_once(spark, work
     assert rows(spark.read.parquet(f"{work}/rejects"), "msg_id", "reason") == [(3, "no_description")]
 
 
+def test_a_batch_of_articles_opens_only_the_forecast_days_that_bear_on_it(spark, work, arrive, monkeypatch):
+    days = ["1970-01-01", "1999-01-01", "2024-04-30", "2024-05-01", "2024-05-02", "2024-05-03"]
+    forecast_table(spark, f"{work}/forecasts").append(frame(schemas.FORECASTS, *({"ts": day} for day in days)), "all")
+    opened, load = set(), DayTable._load
+    monkeypatch.setattr(DayTable, "_load", lambda table, folders: opened.update(folders) or load(table, folders))
+    articles = [{"msg_id": n, "description": "flat", "date_time": f"{days[n]}T00:00:00Z"} for n in (0, 3)]
+    model, places = WordWeights(frame(schemas.LEXICON, *LEXICON)), (f"{work}/news", f"{work}/rejects", f"{work}/progress")
+    score_news(arrive(schemas.ARTICLES, *articles), model, f"{work}/forecasts", "A", *places).awaitTermination()
+    assert sorted(day for _, day in opened) == ["1970-01-01", "2024-05-01", "2024-05-02"]
+
+
+def test_rollups_equal_their_batch_forms_after_corrections_and_an_interrupted_refresh(spark, work, monkeypatch):
+    news, forecasts = news_table(spark, f"{work}/news"), forecast_table(spark, f"{work}/forecasts")
+
+    def refresh_overview():
+        rollups.maintain_overview(news, forecasts, f"{work}/chart", f"{work}/p1", None).awaitTermination()
+
+    def refresh_and_compare():
+        refresh_overview()
+        rollups.maintain_daily_snapshot(forecasts, f"{work}/snapshot", f"{work}/p2").awaitTermination()
+        rollups.maintain_daily_sentiment(news, f"{work}/tones", f"{work}/p3").awaitTermination()
+        assert_same(overview_table(spark, f"{work}/chart").read(), overview(news.read(), forecasts.read(), OVERVIEW_DAYS))
+        assert_same(snapshot_table(spark, f"{work}/snapshot").read().drop("row_id"), daily_snapshot(forecasts.read()))
+        assert_same(sentiment_table(spark, f"{work}/tones").read(), daily_sentiment(news.read()))
+
+    def record(row_id, symbol, day, target):
+        return row_id, symbol, f"2024-05-0{day}", row_id, f"2024-05-{target}", 1e4 * day, 1
+
+    def fail_at_the_chart(table, *given, replace_days=DayTable.replace_days, **named):
+        assert not table.journal.path.endswith("chart")
+        return replace_days(table, *given, **named)
+
+    published = {"a": "2024-05-01", "b": "2024-05-01", "c": "2024-05-20"}
+    labels = {"raw_sentiment": "Neutral", "sentiment": "Neutral"}
+    news.append(frame(schemas.NEWS_TABLE, *({"news_id": n, "date_time": d, **labels} for n, d in published.items())), "live")
+    forecasts.append(frame(schemas.FORECASTS, record(1, "A", 1, 11), record(2, "A", 2, 11), record(3, "GONE", 1, 13)), "live")
+    refresh_and_compare()
+
+    maintenance.rescore_news(forecasts.read(), f"{work}/news", "A")
+    maintenance.compact_news(news.read().where("news_id != 'c'"), f"{work}/news")
+    forecasts.replace_days(frame(schemas.FORECASTS, record(4, "A", 1, 14)))
+    forecasts.append(frame(schemas.FORECASTS, record(0, "A", 2, 10), record(5, "NEW", 1, 15)), "later")
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(DayTable, "replace_days", fail_at_the_chart)
+        refresh_overview()
+    refresh_and_compare()
+    assert rows(sentiment_table(spark, f"{work}/tones").read(), "total", "positive") == [(1, 0), (1, 1)]
+
+
 def test_a_batch_replayed_after_its_write_is_not_counted_twice(spark, work, arrive, monkeypatch):
     def refresh(*labels):
         stream = arrive(schemas.NEWS, *({"date_time": "2024-05-01", "sentiment": label} for label in labels))
         rollups.maintain_daily_sentiment(stream, f"{work}/days", f"{work}/progress").awaitTermination()
 
-    def write_then_fail(table, *arguments, upsert=DayTable.upsert):
-        upsert(table, *arguments)
+    def write_then_fail(table, *arguments, replace_days=DayTable.replace_days, **named):
+        replace_days(table, *arguments, **named)
         raise OSError("lost the cluster")
 
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-        patched.setattr(DayTable, "upsert", write_then_fail)
+        patched.setattr(DayTable, "replace_days", write_then_fail)
         refresh("Negative", "Negative")
     refresh("Positive", None)
     assert rows(sentiment_table(spark, f"{work}/days").read()) == [(date(2024, 5, 1), 4, 1, 2, 1, -0.5)]
@@ -173,7 +280,7 @@ def test_a_running_overview_drops_a_moved_forecast_and_gives_new_symbols_old_new
         assert days() == [("A", 1), ("A", 8), ("A", 20), ("B", 1), ("B", 20)]
         arrive(schemas.NEWS, {"date_time": "2024-05-08"}, feed="news")
         assert days() == [("A", 1), ("A", 8), ("A", 20), ("B", 1), ("B", 8), ("B", 20)]
-        last_write = Path(overview_table(spark, f"{work}/days").journal.writes()[-1].path.removeprefix("file:"))
+        last_write = max(Path(work, "days").glob("write=*"))
         assert [folder.name for folder in last_write.glob("day=*")] == ["day=2024-05-08"]
     finally:
         query.stop()

@@ -1,7 +1,11 @@
 """Training jobs and the registry: what is saved, logged, promoted and served, also after failures."""
 
+import itertools
 import json
-from datetime import date
+import math
+from collections import defaultdict
+from datetime import date, timedelta
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
@@ -9,20 +13,25 @@ from pyspark.sql import functions as F
 
 from tests.awkward import LEXICON, TONE_WORDS
 from tests.building import bar_message, frame, series, wave
-from tests.comparing import records, rows
+from tests.comparing import records, rows, run_sql
 from tickmood import schemas
 from tickmood.models.bundle import Bundle
-from tickmood.models.linear import CANDIDATES, LinearModel
+from tickmood.models.linear import CANDIDATES, LinearModel, descend
 from tickmood.models.network import Layer, Network
 from tickmood.models.pooled import boosted_trees, fit_pooled
 from tickmood.models.recurrent import SequenceModel
 from tickmood.models.registry import Registry, part_path
 from tickmood.models.sentiment import TermClassifier, perceptron
+from tickmood.models.stopping import StoppingRule
 from tickmood.operators.runs import numbered_runs
+from tickmood.operators.series import training_samples
 from tickmood.plans import price_training
 from tickmood.plans.price_training import LEARNERS, catch_up, month_starts, retrain, train
 from tickmood.plans.scoring import score_with_promoted
 from tickmood.plans.sentiment_training import train_sentiment
+from tickmood.queries.series_sql import HISTORY_SERIES
+from tickmood.queries.training import next_closes
+from tickmood.workspace import checkpointed
 
 RUN_DATE = date(2025, 3, 1)
 PRICES = [1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 8.0]
@@ -64,7 +73,7 @@ def test_saved_models_beat_the_last_value_on_a_planted_signal(registry, learner)
         ("A", RUN_DATE, "models/first-2025-03-01/model#A", 300),
         ("B", RUN_DATE, "models/first-2025-03-01/model#B", 225),
     ]
-    assert not registry.pointers.writes()
+    assert not registry.pointers.n_writes()
 
 
 def test_each_logged_path_leads_to_one_symbols_model_and_scaler(registry):
@@ -97,6 +106,17 @@ def test_a_retried_retraining_logs_once_and_moves_only_the_pointers_it_should(re
         ("BEST", "old/best"),
         ("BROKEN", "old/broken"),
     ]
+    serving = registry.serving()
+    assert serving.horizons == {"monthly-2025-03-01": timedelta(days=1)}
+    assert rows(serving.unserved) == [("BEST", "old/best"), ("BROKEN", "old/broken")]
+    served = rows(serving.forecast(windows("BEATEN", "BEST")), "symbol", "predicted_price")
+    assert served == [("BEATEN", pytest.approx(10)), ("BEST", None)]
+
+
+def test_a_second_training_on_one_date_with_another_learner_is_refused(registry):
+    train(series(A=wave(60)), registry, RUN_DATE, LEARNERS["linear"])
+    with pytest.raises(FileExistsError, match="name another run"):
+        train(series(A=wave(60)), registry, RUN_DATE, LEARNERS["forest"])
 
 
 def test_catching_up_goes_on_from_the_first_unfinished_month(registry, monkeypatch):
@@ -183,3 +203,31 @@ def test_the_full_size_sentiment_network_learns_marker_words_and_survives_saving
     labelled = model.label(frame("id int, text string", (1, "W3 gains"), (2, "w3, falls")), "text", "id")
     assert rows(labelled, "id", "raw_sentiment") == [(1, "Positive"), (2, "Negative")]
     assert ("gain",) in rows(spark.read.parquet(f"{work}/run/word_index"), "word")
+
+
+def test_every_pass_of_gradient_descent_reads_the_samples(monkeypatch):
+    samples, scans = checkpointed(training_samples(series(A=[5.0] * 30))), []
+    collect = type(samples).collect
+    monkeypatch.setattr(type(samples), "collect", lambda totals: scans.append(1) or collect(totals))
+    curve = StoppingRule().run(descend(samples))
+    assert len(curve) == 11 and len(scans) == len(curve) + 2
+
+
+def test_next_closes_come_from_the_saved_model_that_does_best_on_the_same_days(registry, data_dirs):
+    result, data_dir = records(next_closes(data_dirs["sample"], registry)), data_dirs["sample"]
+    closes = dict(rows(run_sql(f"SELECT symbol, list(price ORDER BY day) FROM {HISTORY_SERIES} GROUP BY 1", data_dir)))
+    every_day = [
+        (symbol, day, prices[day - 7 : day], prices[day] if day < len(prices) else None)
+        for symbol, prices in closes.items()
+        for day in range(int(0.75 * (len(prices) - 1)) + 8, len(prices) + 1)
+    ]
+    given, outcomes = frame("symbol string, day int, prices array<double>, actual double", *every_day), defaultdict(list)
+    for run in ("first-2024-05-20", "monthly-2024-06-01"):
+        forecasts = registry.load(run).forecast(given).where(F.isnotnull("predicted_price"))
+        for symbol, days in itertools.groupby(rows(forecasts, "symbol", "day", "actual", "predicted_price"), itemgetter(0)):
+            *tested, (_, _, _, next_close) = days
+            squares = [(actual - predicted) ** 2 for _, _, actual, predicted in tested] or [math.inf]
+            outcomes[symbol].append((math.sqrt(sum(squares) / len(squares)), next_close))
+    assert any(row["n_runs"] == 2 for row in result) and any(row["predicted_price"] != row["last_close"] for row in result)
+    for row in result:
+        assert (row["rmse"], row["predicted_price"]) == pytest.approx(min(outcomes[row["symbol"]]))

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickmood import schemas
 from tickmood.models.sentiment import TermClassifier, WordWeights
 from tickmood.operators.decoding import decode_article_messages
 from tickmood.plans.scoring import SentimentModel
-from tickmood.sources import text_files
+from tickmood.ranges import DayRange
+from tickmood.sources import files, text_files
+from tickmood.sources.tables import news_table
 from tickmood.sources.topics import open_topic
 
 Choice = TypeVar("Choice")
@@ -24,9 +28,13 @@ def chosen(name: str, choices: Mapping[str, Choice]) -> Choice:
     return choices[name]
 
 
-def _dump(spark: SparkSession, location: str, schema: str) -> DataFrame | None:
+def _is_dump(location: str) -> bool:
     """Raw input may also come as a table of its rows, at a location that ends in ``.parquet``."""
-    return spark.read.schema(schema).parquet(location) if location.rstrip("/").endswith(".parquet") else None
+    return location.rstrip("/").endswith(".parquet")
+
+
+def _dump(spark: SparkSession, location: str, schema: str) -> DataFrame | None:
+    return spark.read.schema(schema).parquet(location) if _is_dump(location) else None
 
 
 def open_frames(spark: SparkSession, location: str) -> DataFrame:
@@ -39,6 +47,26 @@ def open_pages(spark: SparkSession, location: str) -> DataFrame:
     return _dump(spark, location, schemas.ARTICLE_PAGES) or text_files.read_article_pages(spark, location)
 
 
+def follow_pages(spark: SparkSession, location: str) -> DataFrame:
+    """Landed search responses as a stream."""
+    if _is_dump(location):
+        return text_files.follow_parquet(spark, location, schemas.ARTICLE_PAGES)
+    return text_files.read_article_pages(spark, location, stream=True)
+
+
+def default_progress(spark: SparkSession, source: str, output: str) -> str:
+    """A hidden folder inside an output that records how much of a source has reached it."""
+    return f"{output}/_progress/{uuid.uuid5(uuid.NAMESPACE_URL, files.uri(spark, source))}"
+
+
+def open_searchable(spark: SparkSession, location: str, period: DayRange) -> DataFrame:
+    """A table of article messages, or a period of the news table, whose articles have no language or popularity."""
+    if _is_dump(location):
+        return _dump(spark, location, schemas.SEARCHABLE_ARTICLES)
+    unknown = {"lang": F.lit(None).cast("string"), "popularity": F.lit(None).cast("bigint")}
+    return news_table(spark, location).read(period).withColumns(unknown)
+
+
 def open_messages(spark: SparkSession, location: str) -> DataFrame:
     """All messages of a topic."""
     return _dump(spark, location, schemas.MESSAGES) or open_topic(spark, location).read()

@@ -1,9 +1,14 @@
-"""Commands that load raw input, and that rebuild or repair tables."""
+"""Commands that load raw input, and that rebuild or repair tables.
+
+Those with a ``progress`` folder take only what is new since their last run. By default it lies inside their output.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
+from tickmood import schemas
 from tickmood.commands import inputs
 from tickmood.functions.labels import Nudge
 from tickmood.models.registry import Registry
@@ -11,8 +16,24 @@ from tickmood.operators.bars import daily_closes, trade_bars
 from tickmood.plans import ingestion, maintenance
 from tickmood.ranges import DayRange
 from tickmood.sources.archive import append_archive
-from tickmood.sources.tables import forecast_table, news_table, read_stored, trade_table
-from tickmood.sources.topics import open_topic
+from tickmood.sources.day_table import Changes
+from tickmood.sources.tables import bar_table, forecast_table, news_table, trade_table
+from tickmood.sources.topics import FolderTopic, open_topic
+from tickmood.streaming import runner
+from tickmood.streaming.news import publish_new_responses
+
+_TABLES = {"trades": trade_table, "bars": bar_table, "forecasts": forecast_table, "news": news_table}
+
+
+def import_table(spark: SparkSession, kind: str, plain: str, table: str, load: str) -> None:
+    """Add plain Parquet from elsewhere to a table of trades, bars, forecasts or news, once per load name."""
+    open_table = inputs.chosen(kind, _TABLES)
+    open_table(spark, table).append(open_table(spark, plain).read(), load)
+
+
+def list_superseded(spark: SparkSession, kind: str, table: str) -> str:
+    """List the folders of a table that replacements and merges have superseded, for a retention job to remove."""
+    return "\n".join(inputs.chosen(kind, _TABLES)(spark, table).superseded_folders())
 
 
 def load_trades(spark: SparkSession, frames: str, trades: str, rejects: str, load: str) -> None:
@@ -25,19 +46,28 @@ def validate_bars(spark: SparkSession, topic: str, bars: str, rejects: str, load
     ingestion.load_bars(inputs.open_messages(spark, topic), bars, rejects, load)
 
 
-def merge_trades(spark: SparkSession, trades: str, bars: str, load: str) -> None:
-    """Fold a load of trades into the bar table, correcting the bars of late trades."""
-    maintenance.merge_trade_load(read_stored(trade_table(spark, trades)), bars, load)
+def merge_trades(spark: SparkSession, trades: str, bars: str, *, progress: str | None = None) -> StreamingQuery:
+    """Fold the trades that are not merged yet into the bar table, correcting the bars of late trades."""
+
+    def merge(new: DataFrame, name: str) -> None:
+        maintenance.merge_trade_load(new, bars, name)
+
+    progress = progress or inputs.default_progress(spark, trades, bars)
+    return runner.start(trade_table(spark, trades).follow(), merge, progress, cache=False)
 
 
 def export_closes(spark: SparkSession, trades: str, output: str) -> None:
     """Write the daily closes of trade history as price files for training."""
-    ingestion.export_closes(daily_closes(read_stored(trade_table(spark, trades))), output)
+    ingestion.export_closes(daily_closes(trade_table(spark, trades).read()), output)
 
 
-def collect_articles(spark: SparkSession, pages: str, topic: str, rejects: str, load: str) -> None:
-    """Publish the articles in landed search responses to a topic, once per load name."""
-    ingestion.publish_articles(inputs.open_pages(spark, pages), open_topic(spark, topic), rejects, load)
+def collect_articles(
+    spark: SparkSession, pages: str, topic: str, rejects: str, *, progress: str | None = None
+) -> StreamingQuery:
+    """Publish the articles of the landed search responses that are not published yet to a topic."""
+    destination = open_topic(spark, topic)
+    progress = progress or inputs.default_progress(spark, pages, topic if isinstance(destination, FolderTopic) else rejects)
+    return publish_new_responses(inputs.follow_pages(spark, pages), destination, rejects, progress)
 
 
 def merge_stories(spark: SparkSession, pages: str, stories: str, rejects: str, load: str) -> None:
@@ -47,13 +77,20 @@ def merge_stories(spark: SparkSession, pages: str, stories: str, rejects: str, l
 
 def backfill(spark: SparkSession, trades: str, registry: str, forecasts: str) -> None:
     """Recompute forecasts from trade history with the promoted models, replacing those days."""
-    bars = trade_bars(read_stored(trade_table(spark, trades)))
+    bars = trade_bars(trade_table(spark, trades).read())
     maintenance.backfill(bars, Registry(spark, registry).serving(), forecasts)
 
 
-def export_archive(spark: SparkSession, forecasts: str, archive: str, load: str) -> None:
-    """Append stored forecasts to the JSON-lines archive, once per load name."""
-    append_archive(read_stored(forecast_table(spark, forecasts)), archive, load)
+def export_archive(spark: SparkSession, forecasts: str, archive: str, *, progress: str | None = None) -> StreamingQuery:
+    """Append the stored forecasts that are new or have changed since the last export to the JSON-lines archive."""
+    archived = [name for name in schemas.column_names(schemas.FORECASTS) if name != "row_id"]
+
+    def export(changes: Changes, name: str) -> None:
+        records = changes.rows.select(*archived)
+        append_archive(records.exceptAll(changes.displaced.select(*archived)) if changes.replaced else records, archive, name)
+
+    progress = progress or inputs.default_progress(spark, forecasts, archive)
+    return runner.start_on_changes([forecast_table(spark, forecasts)], export, progress)
 
 
 def restore(spark: SparkSession, archive: str, forecasts: str, rejects: str, load: str) -> None:
@@ -63,7 +100,7 @@ def restore(spark: SparkSession, archive: str, forecasts: str, rejects: str, loa
 
 def compact_news(spark: SparkSession, news: str, output: str) -> None:
     """Keep only the latest copy of each stored article. The output may be the news table itself."""
-    maintenance.compact_news(read_stored(news_table(spark, news)), output)
+    maintenance.compact_news(news_table(spark, news).read(), output)
 
 
 def rescore_news(
@@ -77,10 +114,16 @@ def rescore_news(
     lowest: float = Nudge.lowest,
 ) -> None:
     """Adjust the labels of the articles published in some days, now that their next day's forecast exists."""
-    known = read_stored(forecast_table(spark, forecasts))
+    known = forecast_table(spark, forecasts).read()
     maintenance.rescore_news(known, news, symbol, Nudge(highest, lowest), DayRange.parse(start, end))
 
 
+def relabel_news(spark: SparkSession, news: str, sentiment_model: str, start: str, end: str) -> None:
+    """Label the articles published in some days again, with another sentiment model."""
+    model = inputs.open_sentiment_model(spark, sentiment_model)
+    maintenance.relabel_news(news_table(spark, news), model, DayRange.parse(start, end))
+
+
 def rebuild(
     spark: SparkSession,
     trades: str,
@@ -94,6 +137,6 @@ def rebuild(
 ) -> DataFrame:
     """Rebuild the bar, forecast and news tables from trades and articles, and give the days' overview."""
     period = DayRange.parse(start, end)
-    sources = read_stored(trade_table(spark, trades)), inputs.open_articles(spark, articles)
+    sources = trade_table(spark, trades).read(), inputs.open_articles(spark, articles)
     models = Registry(spark, registry).serving(), inputs.open_sentiment_model(spark, sentiment_model)
     return maintenance.rebuild(*sources, *models, symbol, period, output)

@@ -4,30 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickmood import schemas
+from tickmood.commands import inputs
 from tickmood.functions.times import UTC
 from tickmood.operators.news import most_popular, search
 from tickmood.operators.overview import overview
 from tickmood.plans import reports
 from tickmood.ranges import DayRange, MinuteRange
-from tickmood.sources.tables import forecast_table, news_table, read_stored
+from tickmood.sources.tables import forecast_table, news_table
 
 
-def _stores(
-    spark: SparkSession,
-    news: str,
-    forecasts: str,
-    published: DayRange | None = None,
-    made: DayRange | MinuteRange | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """Both tables, without the days in which a report needs no articles published or no forecasts made."""
-    return read_stored(news_table(spark, news), published), read_stored(forecast_table(spark, forecasts), made)
+def _stores(spark: SparkSession, news: str, forecasts: str, period: DayRange) -> tuple[DataFrame, DataFrame]:
+    """The folders with articles published in a period, and with forecasts that were made in it or target it."""
+    return news_table(spark, news).read(period), forecast_table(spark, forecasts).read(period, period)
 
 
 def intraday_report(spark: SparkSession, news: str, forecasts: str, start: str, end: str) -> DataFrame:
     """Report the articles retrieved and the latest prices stored in a range of minutes."""
     period = MinuteRange.parse(start, end)
-    return reports.intraday_report(*_stores(spark, news, forecasts, made=period), period)
+    retrieved = news_table(spark, news).read(second_period=period)
+    return reports.intraday_report(retrieved, forecast_table(spark, forecasts).read(period), period)
 
 
 def daily_report(spark: SparkSession, news: str, forecasts: str, start: str, end: str, zone: str = UTC) -> DataFrame:
@@ -36,10 +31,19 @@ def daily_report(spark: SparkSession, news: str, forecasts: str, start: str, end
     return reports.daily_report(*_stores(spark, news, forecasts, period), period)
 
 
+def report_document(
+    spark: SparkSession, news: str, forecasts: str, symbol: str, start: str, end: str, output: str, zone: str = UTC
+) -> None:
+    """Write a symbol's report for a range of days to a new folder, as the one JSON document that a dashboard reads."""
+    period = DayRange.parse(start, end, zone)
+    reports.write_document(reports.report_document(*_stores(spark, news, forecasts, period), symbol, period), output)
+
+
 def snapshot_report(spark: SparkSession, news: str, forecasts: str, start: str, end: str, zone: str = UTC) -> DataFrame:
     """Report the articles of a range of days, and each day's last price with its forecast."""
     period = DayRange.parse(start, end, zone)
-    return reports.snapshot_report(*_stores(spark, news, forecasts, period, period), period)
+    stores = news_table(spark, news), forecast_table(spark, forecasts)
+    return reports.snapshot_report(*(table.read(period) for table in stores), period)
 
 
 def market_overview(spark: SparkSession, news: str, forecasts: str, start: str, end: str, zone: str = UTC) -> DataFrame:
@@ -53,13 +57,20 @@ def dashboard_cards(
 ) -> DataFrame:
     """Give each symbol's headline figures for a range of days."""
     period = DayRange.parse(start, end, zone)
-    return reports.headline_cards(*_stores(spark, news, forecasts, period), period, unit)
+    ever_stored = forecast_table(spark, forecasts).read()
+    return reports.headline_cards(news_table(spark, news).read(period), ever_stored, period, unit)
 
 
 def search_articles(
-    spark: SparkSession, articles: str, keyword: str, start: str, end: str, language: str = "en", top: int | None = None
+    spark: SparkSession,
+    articles: str,
+    keyword: str,
+    start: str,
+    end: str,
+    language: str | None = None,
+    top: int | None = None,
 ) -> DataFrame:
-    """Find the articles of a Parquet table that mention a keyword, or only the most popular of them."""
+    """Find the articles that mention a keyword, or the most popular of them, in the news table or a message table."""
     period = DayRange.parse(start, end)
-    matches = search(spark.read.schema(schemas.SEARCHABLE_ARTICLES).parquet(articles), keyword, period, language)
+    matches = search(inputs.open_searchable(spark, articles, period), keyword, period, language)
     return matches if top is None else most_popular(matches, top)

@@ -2,22 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickmood.commands import inputs
 from tickmood.functions.labels import Nudge
 from tickmood.models.registry import Registry
+from tickmood.operators.bars import keep_symbols
 from tickmood.operators.decoding import decode_article_messages
 from tickmood.operators.windows import warm_start, warm_start_days
-from tickmood.sources.tables import bar_table, forecast_table, news_table, read_stored, trade_table
+from tickmood.sources.tables import bar_table, forecast_table, news_table, trade_table
 from tickmood.sources.text_files import read_trade_frames
 from tickmood.sources.topics import open_topic
 from tickmood.streaming import rollups
 from tickmood.streaming.bars import GRACE, build_trade_bars, finish_feed_bars, finish_trade_bars, publish_feed_bars
-from tickmood.streaming.forecasts import archive_sink, forecast_bars, table_bars, table_sink, topic_bars
+from tickmood.streaming.forecasts import (
+    archive_sink,
+    forecast_bars,
+    table_bars,
+    table_sink,
+    topic_bars,
+    unserved_symbols,
+)
 from tickmood.streaming.news import keep_new_articles, score_news
 
 
@@ -30,10 +39,11 @@ def stream_feed_bars(
     progress: str,
     grace: timedelta = GRACE,
     every: timedelta | None = None,
+    symbols: Sequence[str] = (),
 ) -> StreamingQuery:
-    """Fold landed feed frames into hourly bars, and send them to a topic and a bar table."""
-    landed = read_trade_frames(spark, frames, stream=True)
-    return publish_feed_bars(landed, open_topic(spark, topic), bars, rejects, progress, grace=grace, every=every)
+    """Fold landed feed frames into hourly bars of some or all symbols, and send them to a topic and a bar table."""
+    landed, outputs = read_trade_frames(spark, frames, stream=True), (open_topic(spark, topic), bars, rejects)
+    return publish_feed_bars(landed, *outputs, progress, grace=grace, every=every, symbols=symbols)
 
 
 def end_feed_bars(spark: SparkSession, topic: str, bars: str, progress: str) -> None:
@@ -84,11 +94,25 @@ def stream_forecasts(
         source = topic_bars(open_topic(spark, bars).subscribe())
     sinks, primer = [archive_sink(spark, archive), table_sink(spark, forecasts)], None
     if start_day:
-        stored = read_stored(forecast_table(spark, history or forecasts), warm_start_days(start_day))
+        stored = forecast_table(spark, history or forecasts).read(warm_start_days(start_day))
         primer = warm_start(stored, start_day, exact_history)
     return forecast_bars(source, Registry(spark, registry), sinks, rejects, progress, primer, every=every)
 
 
+def serve_feed(
+    spark: SparkSession, frames: str, symbols: Sequence[str], registry: str, output: str, progress: str
+) -> DataFrame:
+    """Work off the landed feed of some symbols into bars and forecasts, and list those whose model can't be loaded.
+
+    The output folder gets topic, bars, archive, forecasts and rejects.
+    """
+    topic, stores = f"{output}/topic", (f"{output}/archive", f"{output}/forecasts")
+    first = f"{output}/bars", f"{output}/rejects/frames", f"{progress}/bars"
+    stream_feed_bars(spark, frames, topic, *first, symbols=symbols).awaitTermination()
+    stream_forecasts(spark, topic, registry, *stores, f"{output}/rejects/bars", f"{progress}/forecasts").awaitTermination()
+    return keep_symbols(unserved_symbols(spark, f"{progress}/forecasts").read(), symbols)
+
+
 def stream_news(
     spark: SparkSession,
     topic: str,
@@ -104,7 +128,7 @@ def stream_news(
     every: timedelta | None = None,
 ) -> StreamingQuery:
     """Label each article of a topic, nudge it by the move in a symbol's forecast, and store it."""
-    articles = decode_article_messages(open_topic(spark, topic).subscribe())
+    articles = open_topic(spark, topic).subscribe().transform(decode_article_messages)
     model, nudge = inputs.open_sentiment_model(spark, sentiment_model), Nudge(highest, lowest, gain)
     return score_news(articles, model, forecasts, symbol, news, rejects, progress, nudge, every)
 
@@ -113,21 +137,22 @@ def stream_new_articles(
     spark: SparkSession, topic: str, articles: str, progress: str, every: timedelta | None = None
 ) -> StreamingQuery:
     """Store each article of a topic once, however often it is fetched."""
-    return keep_new_articles(decode_article_messages(open_topic(spark, topic).subscribe()), articles, progress, every)
+    messages = open_topic(spark, topic).subscribe().transform(decode_article_messages)
+    return keep_new_articles(messages, articles, progress, every)
 
 
 def stream_snapshot(
     spark: SparkSession, forecasts: str, output: str, progress: str, every: timedelta | None = None
 ) -> StreamingQuery:
     """Keep a table of each symbol's daily last price, forecast and volume current."""
-    return rollups.maintain_daily_snapshot(forecast_table(spark, forecasts).follow(), output, progress, every)
+    return rollups.maintain_daily_snapshot(forecast_table(spark, forecasts), output, progress, every)
 
 
 def stream_sentiment(
     spark: SparkSession, news: str, output: str, progress: str, every: timedelta | None = None
 ) -> StreamingQuery:
     """Keep a table of daily sentiment counts and ratios current."""
-    return rollups.maintain_daily_sentiment(news_table(spark, news).follow(), output, progress, every)
+    return rollups.maintain_daily_sentiment(news_table(spark, news), output, progress, every)
 
 
 def stream_overview(
@@ -139,5 +164,5 @@ def stream_overview(
     every: timedelta = rollups.REFRESH_INTERVAL,
 ) -> StreamingQuery:
     """Keep the dashboard's overview table current. An interval of 0 refreshes it once."""
-    sources = news_table(spark, news).follow(), forecast_table(spark, forecasts).follow()
+    sources = news_table(spark, news), forecast_table(spark, forecasts)
     return rollups.maintain_overview(*sources, output, progress, every)

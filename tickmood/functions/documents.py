@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from tickmood.functions.columns import ColumnOrName, as_column
 from tickmood.functions.times import parse_time
 
+# Spark's default for times in JSON stops at milliseconds.
+JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 _STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damage"}
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
 def parse_object(text: ColumnOrName, members: str) -> Column:
@@ -33,6 +36,26 @@ def parse_object(text: ColumnOrName, members: str) -> Column:
     return F.get(intact, 0)["body"]
 
 
+def parse_elements(text: ColumnOrName, array: str, members: str) -> Column:
+    """:func:`parse_object` for a document with an array, whose elements come as variants.
+
+    A variant cannot hold an object that repeats a member. Where that fails, each element is parsed on its own
+    and only for its declared ``members``. A copy of the text with all strings emptied tells objects from strings.
+    """
+
+    def declared_part(element: Column, outline: Column) -> Column:
+        parsed = F.to_variant_object(F.from_json(element, members, _STRICT))
+        return F.when(outline.startswith("{"), parsed).otherwise(element.cast("variant"))
+
+    outline = F.regexp_replace(text, rf'({_JSON_STRING}\s*:)|(?=(")){_JSON_STRING}', "$1$2$2")
+    outlines = F.from_json(outline, f"{array} array<string>")[array]
+    one_by_one = F.transform(
+        F.array_compact(F.array(parse_object(text, f"{array} array<string>"))),
+        lambda document: F.struct(F.zip_with(document[array], outlines, declared_part).alias(array)),
+    )
+    return F.coalesce(parse_object(text, f"{array} array<variant>"), F.get(one_by_one, 0))
+
+
 def member(document: Column, path: str) -> Column:
     """The member at a dotted path of a variant; null if absent or if the variant is no object."""
     return F.try_variant_get(document, f"$.{path}", "variant")

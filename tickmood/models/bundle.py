@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tickmood.models.pooled import PooledModel
 from tickmood.models.recurrent import SequenceModel
 from tickmood.operators.lookup import lookup
 from tickmood.operators.series import WINDOW_SIZE
+from tickmood.operators.windows import HORIZON
 from tickmood.sources import files
 
 Forecaster = LinearModel | SymbolModels | PooledModel | SequenceModel
@@ -23,10 +25,15 @@ _KINDS = {forecaster.kind: forecaster for forecaster in (LinearModel, SymbolMode
 
 @dataclass(frozen=True)
 class Bundle:
-    """A model and each symbol's ``low`` and ``high``. Without scalers it works on prices as they are."""
+    """A model and each symbol's ``low`` and ``high``. Without scalers it works on prices as they are.
+
+    ``horizon`` is how far ahead it forecasts, and ``settings`` tell how it was trained.
+    """
 
     model: Forecaster
     scalers: DataFrame | None = None
+    horizon: timedelta = HORIZON
+    settings: dict | None = None
 
     def forecast(self, windows: DataFrame) -> DataFrame:
         """Add ``predicted_price`` for each row's ``prices``; null if its symbol has no scaler or model."""
@@ -45,7 +52,12 @@ class Bundle:
             self.model.save(spark, f"{folder}/model")
             if self.scalers is not None:
                 self.scalers.write.parquet(f"{folder}/scaler")
-            contents = {"kind": self.model.kind, "scaled": self.scalers is not None}
+            contents = {
+                "kind": self.model.kind,
+                "scaled": self.scalers is not None,
+                "horizon_seconds": self.horizon.total_seconds(),
+                "settings": self.settings,
+            }
             files.write_json(spark, f"{folder}/bundle.json", contents)
 
         files.publish_folder(spark, path, fill)
@@ -61,4 +73,5 @@ class Bundle:
 
         contents = files.read_json(spark, part("bundle.json"))
         scalers = spark.read.schema(schemas.SCALERS).parquet(part("scaler")) if contents["scaled"] else None
-        return cls(_KINDS[contents["kind"]].load(spark, part("model")), scalers)
+        horizon = timedelta(seconds=contents.get("horizon_seconds", HORIZON.total_seconds()))
+        return cls(_KINDS[contents["kind"]].load(spark, part("model")), scalers, horizon, contents.get("settings"))

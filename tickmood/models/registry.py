@@ -7,15 +7,18 @@ mean millions of tiny files. A symbol's model has the path ``models/<run>/model#
 
 from __future__ import annotations
 
+import contextlib
 import functools
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import timedelta
 from urllib.parse import unquote_plus
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmood import schemas
+from tickmood.functions.times import micros
 from tickmood.models.bundle import Bundle
 from tickmood.models.linear import LinearModel
 from tickmood.models.per_symbol import SymbolModels
@@ -35,8 +38,8 @@ def part_path(run: Column, part: str) -> Column:
 
 
 def _run_of_pointer() -> Column:
-    """The run in a ``model_path``. A path from elsewhere stays as it is, to be named when loading fails."""
-    return F.regexp_replace("model_path", f"^{_MODEL_PATH}$", "$1")
+    """The run in a ``model_path``; empty for a path from elsewhere."""
+    return F.regexp_extract("model_path", f"^{_MODEL_PATH}$", 1)
 
 
 class Registry:
@@ -69,7 +72,7 @@ class Registry:
         bundle = self.load(found[1])
         if found[2] is None or bundle.scalers is None:
             return bundle
-        return Bundle(bundle.model, bundle.scalers.where(F.col("symbol") == unquote_plus(found[2])))
+        return replace(bundle, scalers=bundle.scalers.where(F.col("symbol") == unquote_plus(found[2])))
 
     def log_lines(self, lines: DataFrame, name: str) -> bool:
         """Append lines, whose ids count from 1, after all lines of their symbol's log, once per name."""
@@ -110,29 +113,41 @@ class Registry:
 
     def version(self) -> str:
         """The name of the pointers as they are now. Before any promotion, ``LookupError`` is raised."""
-        if writes := self.pointers.writes():
-            return writes[-1].name
+        if last := self.pointers.last():
+            return last.name
         raise LookupError(f"no model has been promoted in {self.path}")
 
     def serving(self, version: str | None = None) -> Serving:
-        """Load the models that the pointers name now, or named in an earlier ``version``."""
-        records = self.pointers.read_write(version or self.version())
-        pointers = records.select("symbol", _run_of_pointer().alias("model"))
-        # One row per run in use, not per symbol.
-        in_use = pointers.select("model", F.isnull("symbol")).distinct().collect()
-        bundles = {run: self.load(run) for run in sorted({run for run, _ in in_use})}
-        fallback = next((run for run, for_all in in_use if for_all), None)
-        has_routes = any(not for_all for _, for_all in in_use)
-        return Serving.of(self.spark, bundles, pointers.where(F.isnotnull("symbol")) if has_routes else None, fallback)
+        """Load the models that the pointers name now, or named in an earlier ``version``.
+
+        Symbols whose model is missing are left unserved. If all are missing, ``FileNotFoundError`` is raised.
+        """
+        pointers = self.pointers.read_write(version or self.version()).withColumn("model", _run_of_pointer())
+        # One row per run in use, and one for all paths from elsewhere.
+        in_use = pointers.groupBy("model", F.isnull("symbol")).agg(F.min("model_path")).collect()
+        bundles = {}
+        for run in sorted({run for run, _, _ in in_use if run}):
+            with contextlib.suppress(FileNotFoundError):
+                bundles[run] = self.load(run)
+        missing = [path for run, _, path in in_use if run not in bundles]
+        if missing and not bundles:
+            raise FileNotFoundError(f"no promoted model of the registry at {self.path} can be loaded, such as {missing[0]}")
+        fallback = next((run for run, for_all, _ in in_use if for_all and run in bundles), None)
+        has_routes = any(not for_all for _, for_all, _ in in_use)
+        routes = pointers.where(F.isnotnull("symbol")).drop("model_path") if has_routes else None
+        unserved = pointers.where(~F.col("model").isin(list(bundles))).drop("model") if missing else None
+        return replace(Serving.of(self.spark, bundles, routes, fallback), unserved=unserved)
 
 
 @dataclass(frozen=True)
 class Serving:
-    """Promoted models, each group of runs with the bundle that scores for them."""
+    """Promoted models, each group of runs with the bundle that scores for them, and any ``unserved`` pointers."""
 
     groups: list[tuple[list[str], Bundle]]
     routes: DataFrame | None
     fallback: str | None
+    horizons: dict[str, timedelta]
+    unserved: DataFrame | None = None
 
     @classmethod
     def of(
@@ -150,14 +165,20 @@ class Serving:
             table = checkpointed(functools.reduce(DataFrame.unionByName, parts, no_rows(spark, _OWN_MODELS)))
             merged = Bundle(SymbolModels(table.drop("low", "high")), table.select("symbol", "low", "high"))
             groups.append((folded, merged))
-        return cls(groups, routes, fallback)
+        return cls(groups, routes, fallback, {run: bundle.horizon for run, bundle in bundles.items()})
 
     def with_model(self, rows: DataFrame) -> DataFrame:
         """Add ``model``, the run that serves the row's symbol; null if none does."""
         fallback = F.lit(self.fallback).cast("string")
         if self.routes is None:
             return rows.withColumn("model", fallback)
-        return lookup(rows, self.routes, ["symbol"]).withColumn("model", F.coalesce("model", fallback))
+        own = F.when(F.isnull("model"), fallback).when(F.col("model").isin(list(self.horizons)), F.col("model"))
+        return lookup(rows, self.routes, ["symbol"]).withColumn("model", own)
+
+    def target(self, time: str) -> Column:
+        """The instant that a row's ``model`` forecasts from ``time``."""
+        spans = [F.lit(value) for run, horizon in self.horizons.items() for value in (run, micros(horizon))]
+        return F.timestamp_micros(F.unix_micros(time) + F.create_map(*spans).cast("map<string, bigint>")[F.col("model")])
 
     def forecast(self, windows: DataFrame) -> DataFrame:
         """Add ``model`` and ``predicted_price``, which is null where a symbol cannot be served."""

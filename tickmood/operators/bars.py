@@ -63,7 +63,7 @@ def keep_symbols(rows: DataFrame, symbols: Collection[str]) -> DataFrame:
 
 
 def single_trade_bars(trades: DataFrame, cadence: Cadence = Cadence()) -> DataFrame:
-    """Each usable trade as a bar of its own, ready for :func:`merge_bars`."""
+    """Each usable trade as a bar of its own, ready for :func:`merge_bars`. ``pos`` orders those of one frame."""
     return trades.select(
         "symbol",
         day_of("time").alias("trade_date"),
@@ -73,16 +73,16 @@ def single_trade_bars(trades: DataFrame, cadence: Cadence = Cadence()) -> DataFr
         F.lit(1).cast("bigint").alias("n_trades"),
         F.col("time").alias("last_time"),
         F.col("seq").alias("last_seq"),
+        (F.col("pos") if "pos" in trades.columns else F.lit(None).cast("int")).alias("last_pos"),
     )
 
 
 def merge_bars(parts: DataFrame, by: list[str] = BAR_KEY, counters: Collection[str] = ()) -> DataFrame:
     """Combine parts of bars: the latest trade gives the price, and volume and ``counters`` add up."""
     sums = ["volume", "n_trades", *counters]
-    merged = parts.groupBy(*by).agg(
-        last_row("last_time", "last_seq", "price").alias("last"), *(F.sum(name).alias(name) for name in sums)
-    )
-    return merged.select(*by, "last.price", *sums, "last.last_time", "last.last_seq")
+    last = last_row("last_time", "last_seq", "last_pos", "price")
+    merged = parts.groupBy(*by).agg(last.alias("last"), *(F.sum(name).alias(name) for name in sums))
+    return merged.select(*by, "last.price", *sums, "last.last_time", "last.last_seq", "last.last_pos")
 
 
 def trade_bars(trades: DataFrame, cadence: Cadence = Cadence()) -> DataFrame:

@@ -19,7 +19,7 @@ from tickmood.functions.documents import (
     is_object,
     member,
     number_of,
-    parse_object,
+    parse_elements,
     parse_record,
     text_of,
 )
@@ -51,6 +51,9 @@ ARTICLE_MEMBERS = {
     "retrieved_at": Member("retrieved_at", parse_time),
 }
 
+_TRADE_ELEMENT = "s variant, p variant, v variant, t variant"
+_ARTICLE_ELEMENT = "title variant, description variant, publishedAt variant, source struct<name: variant>"
+
 # The last millisecond of the year 9999.
 _LATEST_TRADE_MILLIS = 253_402_300_799_999
 
@@ -89,9 +92,9 @@ def _records(rows: DataFrame, text: str, members: dict[str, Member], **flags: Co
     return _unpacked(parsed, rows.columns, malformed=F.isnull("record"), **values, **flags)
 
 
-def _elements(rows: DataFrame, kept: list[str], text: str, array: str) -> DataFrame:
+def _elements(rows: DataFrame, kept: list[str], text: str, array: str, members: str) -> DataFrame:
     """One row per element of a document's array member, or one without ``pos`` if it has none."""
-    parsed = rows.withColumn("document", evaluated_once(parse_object(text, f"{array} array<variant>")))
+    parsed = rows.withColumn("document", evaluated_once(parse_elements(text, array, members)))
     listed = F.col("document")[array]
     # The text is dropped first where it isn't needed, or every element would carry a copy of it.
     described = parsed.select(
@@ -111,7 +114,7 @@ def decode_frames(frames: DataFrame) -> DataFrame:
     """
     element = F.col("element")
     trades = _unpacked(
-        _elements(frames, ["frame_id", "received_at"], "payload", "data"),
+        _elements(frames, ["frame_id", "received_at"], "payload", "data", _TRADE_ELEMENT),
         ["frame_id", "pos", "received_at", "malformed", "raw", "element"],
         symbol=text_of(member(element, "s")),
         price=number_of(member(element, "p")),
@@ -142,11 +145,14 @@ def decode_frames(frames: DataFrame) -> DataFrame:
 def decode_bar_messages(messages: DataFrame) -> DataFrame:
     """One row per message, whose four values are null unless it is usable.
 
-    Reasons, the first that applies: ``malformed``, ``missing_field`` and ``bad_value``.
+    Reasons, the first that applies: ``malformed``, ``missing_field`` and ``bad_value``. A message that its topic
+    marks as the ``correction`` of a bar is no new bar, and has that reason.
     """
     incomplete = F.greatest(*(declared.is_missing("record") for declared in BAR_MEMBERS.values()))
     usable = ~_any_null(*BAR_MEMBERS)
     reason = F.when(F.col("malformed"), "malformed").when(F.col("incomplete"), "missing_field")
+    if "correction" in messages.columns:
+        usable, reason = usable & ~F.col("correction"), reason.when(F.col("correction"), "correction")
     return _records(messages, "payload", BAR_MEMBERS, incomplete=incomplete).select(
         "msg_id",
         F.when(usable, OK).otherwise(reason.otherwise("bad_value")).alias("status"),
@@ -177,7 +183,7 @@ def decode_article_pages(pages: DataFrame) -> DataFrame:
     A field that is absent or not text is null and keeps the row. Reasons: ``malformed``, ``no_articles``
     (errors and empty results) and ``not_an_article``.
     """
-    articles = _elements(pages, ["page_id", "retrieved_at"], "body", "articles")
+    articles = _elements(pages, ["page_id", "retrieved_at"], "body", "articles", _ARTICLE_ELEMENT)
     element = F.col("element")
     status = (
         F.when(F.col("malformed"), "malformed")
@@ -199,6 +205,10 @@ def decode_article_pages(pages: DataFrame) -> DataFrame:
 
 
 def decode_article_messages(messages: DataFrame) -> DataFrame:
-    """The articles in a topic's messages. What cannot be read is null, for scoring to set aside."""
+    """The articles in a topic's messages, with their key as ``news_id``. What cannot be read is null."""
     articles = _records(messages, "payload", ARTICLE_MEMBERS)
-    return articles.withColumn("retrieved_at", F.coalesce("retrieved_at", "sent_at")).select("msg_id", *ARTICLE_MEMBERS)
+    key = F.col("key") if "key" in messages.columns else F.lit(None)
+    # Only the collector's keys identify an article. Other publishers may key their messages by anything.
+    news_id = F.when(key.rlike(r"^-?\d+:\d+$"), key).otherwise(F.col("msg_id").cast("string"))
+    stamped = articles.withColumn("retrieved_at", F.coalesce("retrieved_at", "sent_at"))
+    return stamped.select("msg_id", *ARTICLE_MEMBERS, news_id.alias("news_id"))

@@ -17,10 +17,10 @@ def as_bar_messages(bars: DataFrame) -> DataFrame:
 
 
 def as_article_messages(articles: DataFrame) -> DataFrame:
-    """Add each article's ``payload``. Articles need no order, so their ``key`` is null."""
+    """Add each article's ``payload`` and its ``key``, which names its response and its place there."""
     retrieved_at = format_time("retrieved_at", fraction=True).alias("retrieved_at")
     payload = to_document("title", "description", "date_time", "source", retrieved_at)
-    return articles.withColumns({"key": F.lit(None).cast("string"), "payload": payload})
+    return articles.withColumns({"key": F.concat_ws(":", "page_id", "pos"), "payload": payload})
 
 
 def archive_line(with_id: bool = False) -> Column:

@@ -32,14 +32,26 @@ def placed_records(forecasts: DataFrame) -> DataFrame:
     return forecasts.where(is_placed()).withColumns(numbers)
 
 
-def daily_snapshot(forecasts: DataFrame, zone: str = UTC) -> DataFrame:
-    """Per symbol and day: the latest record's time, price and forecast, and the day's volume and records."""
-    days = placed_records(forecasts).groupBy("symbol", day_of("ts", zone).alias("day")).agg(
+def single_record_snapshots(forecasts: DataFrame, zone: str = UTC) -> DataFrame:
+    """Each placed record as the snapshot of a day of its own, ready for :func:`merge_snapshots`."""
+    shown = "ts", "row_id", "price", "predicted_price", "prediction_time"
+    totals = F.col("volume").alias("total_volume"), F.lit(1).cast("bigint").alias("n_rows")
+    return placed_records(forecasts).select("symbol", day_of("ts", zone).alias("day"), *shown, *totals)
+
+
+def merge_snapshots(parts: DataFrame) -> DataFrame:
+    """Combine parts of daily snapshots: the latest record speaks for the day, and volumes and records add up."""
+    days = parts.groupBy("symbol", "day").agg(
         last_row("ts", "row_id", "price", "predicted_price", "prediction_time").alias("last"),
-        sum_or_zero("volume").alias("total_volume"),
-        F.count("*").alias("n_rows"),
+        sum_or_zero("total_volume").alias("total_volume"),
+        F.sum("n_rows").alias("n_rows"),
     )
-    return days.select("symbol", "day", "last.*", "total_volume", "n_rows").drop("row_id")
+    return days.select("symbol", "day", "last.*", "total_volume", "n_rows")
+
+
+def daily_snapshot(forecasts: DataFrame, zone: str = UTC) -> DataFrame:
+    """Per symbol and day: the latest record's time, price and forecast, and the day's volume and records."""
+    return merge_snapshots(single_record_snapshots(forecasts, zone)).drop("row_id")
 
 
 def daily_prices(forecasts: DataFrame, zone: str = UTC) -> DataFrame:

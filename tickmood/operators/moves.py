@@ -10,7 +10,7 @@ from tickmood.functions.labels import NEGATIVE, POSITIVE, Nudge, sentiment_ratio
 from tickmood.functions.numbers import is_finite
 from tickmood.functions.times import day_of
 from tickmood.operators.bars import keep_symbols
-from tickmood.operators.news import daily_sentiment
+from tickmood.operators.news import daily_sentiment, news_id
 from tickmood.operators.series import in_day_order, last_price_series
 
 MIN_CORRELATION_DAYS = 3
@@ -83,7 +83,7 @@ def nudge_labels(
     if as_of:
         is_known = F.col("known_at") <= F.col(as_of)
         moved = moved.withColumn("move_probability", F.when(is_known, F.col("move_probability")).otherwise(0.0))
-    sentiment = nudge.adjust("raw_sentiment", "move_probability", "msg_id")
+    sentiment = nudge.adjust("raw_sentiment", "move_probability", news_id(articles))
     return moved.select(*articles.columns, "move_probability", sentiment.alias("sentiment"))
 
 

@@ -54,11 +54,16 @@ def scorable_articles(messages: DataFrame) -> DataFrame:
     return delivered_once(accepted(check_articles(messages)))
 
 
+def news_id(articles: DataFrame) -> Column:
+    """What articles are known by in the news table: the id that they bring along, or else that of their message."""
+    return F.col("news_id") if "news_id" in articles.columns else F.col("msg_id").cast("string")
+
+
 def as_news(scored: DataFrame) -> DataFrame:
     """Freshly scored articles as rows of the news table, which remembers what they were first given."""
     return scored.withColumns(
         {
-            "news_id": F.col("msg_id").cast("string"),
+            "news_id": news_id(scored),
             "date_time": F.col("published_at"),
             "live_probability": F.col("move_probability"),
             "live_sentiment": F.col("sentiment"),
@@ -71,20 +76,22 @@ def _ignoring_case(text: str) -> str:
     return "(?i)" + "".join(sign if sign in string.ascii_letters else rf"\x{{{ord(sign):x}}}" for sign in text)
 
 
-def search(messages: DataFrame, keyword: str, period: DayRange, language: str = "en") -> DataFrame:
-    """The articles in a language and period whose title or description contains a keyword.
+def search(articles: DataFrame, keyword: str, period: DayRange, language: str | None = "en") -> DataFrame:
+    """The messages or stored articles of a period whose title or description contains a keyword.
 
-    Adds ``published_at``, ``in_title`` and ``in_description``, and drops the description, so that
-    redeliveries are removed from narrow rows.
+    A ``language`` of ``None`` takes all, and needs no ``lang``. Adds ``published_at``, ``in_title`` and
+    ``in_description``, and drops the description, so that redeliveries are removed from narrow rows.
     """
     found = {
         f"in_{field}": F.coalesce(F.col(field).rlike(_ignoring_case(keyword)), F.lit(False))
         for field in ["title", "description"]
     }
-    in_language = messages.where(F.col("lang").rlike(rf"\A{_ignoring_case(language)}\z"))
-    marked = in_language.withColumns({"published_at": parse_time("date_time"), **found})
+    if language is not None:
+        articles = articles.where(F.col("lang").rlike(rf"\A{_ignoring_case(language)}\z"))
+    is_stored = dict(articles.dtypes)["date_time"] == "timestamp"
+    marked = articles.withColumns({"published_at": F.col("date_time") if is_stored else parse_time("date_time"), **found})
     matches = marked.where(period.holds("published_at") & (F.col("in_title") | F.col("in_description")))
-    return delivered_once(matches.drop("description"))
+    return matches.drop("description") if is_stored else delivered_once(matches.drop("description"))
 
 
 def most_popular(articles: DataFrame, count: int = 100) -> DataFrame:
@@ -93,8 +100,8 @@ def most_popular(articles: DataFrame, count: int = 100) -> DataFrame:
 
 
 def label_counts(news: DataFrame) -> DataFrame:
-    """The articles ``n`` per exact ``sentiment``, unlabelled ones left out."""
-    return news.where(F.isnotnull("sentiment")).groupBy("sentiment").agg(F.count("*").alias("n"))
+    """The articles ``n`` per exact ``sentiment``, which is null for the unlabelled ones."""
+    return news.groupBy("sentiment").agg(F.count("*").alias("n"))
 
 
 def daily_sentiment(news: DataFrame, zone: str = UTC) -> DataFrame:
@@ -104,6 +111,12 @@ def daily_sentiment(news: DataFrame, zone: str = UTC) -> DataFrame:
     return counted.withColumn("sentiment_ratio", sentiment_ratio())
 
 
+def merge_sentiment(parts: DataFrame) -> DataFrame:
+    """Combine rows of :func:`daily_sentiment` that count different articles."""
+    sums = (F.sum(name).alias(name) for name in ["total", "positive", "negative", "neutral"])
+    return parts.groupBy("day").agg(*sums).withColumn("sentiment_ratio", sentiment_ratio())
+
+
 def source_sentiment(news: DataFrame) -> DataFrame:
     """Per source: its articles, their tone, the days on which it published and its latest article."""
     counts = ["total", "positive", "negative", "neutral"]

@@ -11,8 +11,9 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickmood.functions.columns import last_row_where
-from tickmood.functions.labels import sentiment_ratio, tone_counts
+from tickmood import schemas
+from tickmood.functions.columns import last_row, last_row_where
+from tickmood.functions.labels import sentiment_ratio
 from tickmood.functions.numbers import sum_or_zero
 from tickmood.functions.times import UTC, day_of
 from tickmood.operators.forecasts import placed_records
@@ -39,47 +40,34 @@ def overview(news: DataFrame, forecasts: DataFrame, period: DayRange) -> DataFra
     return line_up(days.agg(*_price_totals(is_actual, is_forecast)), news_days, period.zone)
 
 
-def running_totals(news: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """The daily totals of two streams in a single aggregate. News days have a null ``symbol``.
+def single_record_days(forecasts: DataFrame) -> DataFrame:
+    """Each placed record as the price totals of a day of its own, ready for :func:`merge_price_days`."""
+    own = {"day": day_of("ts"), "total_volume": F.col("volume"), "forecast_id": F.col("row_id")}
+    return placed_records(forecasts).withColumns(own).select(*schemas.column_names(schemas.PRICE_DAYS))
 
-    ``is_new`` and ``is_changed`` tell what the current batch did, and ``target_days`` lists every day on
-    which the row's forecast may ever have been shown.
-    """
-    dated = news.where(F.isnotnull("date_time")).select(F.col("date_time").alias("ts"), "sentiment")
-    events = placed_records(forecasts).unionByName(dated, allowMissingColumns=True)
-    # When only one input has new rows, the optimizer would conclude that the symbol is always null, or never,
-    # and apply that to the stored totals too. It draws no conclusions through a generator.
-    stamped = events.selectExpr("inline(array(struct(*)))").withColumn("batch_time", F.current_timestamp())
-    totals = stamped.groupBy("symbol", day_of("ts").alias("day")).agg(
-        *_price_totals(F.isnotnull("symbol"), F.isnotnull("prediction_time")),
-        *tone_counts("sentiment"),
-        F.collect_set(day_of("prediction_time")).alias("target_days"),
-        F.min("batch_time").alias("created"),
-        F.max("batch_time").alias("updated"),
-    )
-    now = F.current_timestamp()
-    return totals.withColumns({"is_new": F.col("created") >= now, "is_changed": F.col("updated") >= now})
 
-
-def affected_days(totals: DataFrame) -> DataFrame:
-    """The chart days that the last batch of :func:`running_totals` may have changed, some repeatedly."""
-    symbols = totals.where(F.isnotnull("symbol")).groupBy("symbol").agg(F.every("is_new").alias("is_new"))
-    is_owed_to_newcomer = F.isnull("symbol") & symbols.select(F.some("is_new")).scalar()
-    affected = totals.where(F.col("is_changed") | is_owed_to_newcomer)
-    return affected.select(F.explode(F.array_append("target_days", F.col("day"))).alias("day"))
+def merge_price_days(parts: DataFrame) -> DataFrame:
+    """Per symbol and day: its latest record, its volume, and the farthest-reaching forecast made on it."""
+    days = parts.groupBy("symbol", "day").agg(
+        last_row("ts", "row_id", "price").alias("actual"),
+        sum_or_zero("total_volume").alias("total_volume"),
+        last_row("prediction_time", "forecast_id", "predicted_price").alias("forecast"),
+    )
+    return days.select("symbol", "day", "actual.*", "total_volume", "forecast.*")
 
 
-def overview_of_days(totals: DataFrame, days: Collection[str]) -> DataFrame:
-    """The chart data of some ``yyyy-MM-dd`` days, from only those running totals that bear on them."""
+def shown_days(price_days: DataFrame) -> DataFrame:
+    """The chart days on which price totals show: their own and their forecast's target."""
+    return price_days.select(F.explode(F.array_compact(F.array("day", day_of("prediction_time")))).alias("day"))
 
-    def is_wanted(day: Column) -> Column:
-        return day.cast("string").isin(*days)
 
-    own_day, prices = is_wanted(F.col("day")), totals.where(F.isnotnull("symbol"))
-    bearing = prices.where(own_day | is_wanted(day_of("forecast.prediction_time")))
-    price_days = bearing.select("symbol", "day", "actual", "total_volume", "forecast")
-    with_idle_symbols = price_days.unionByName(prices.select("symbol").distinct(), allowMissingColumns=True)
-    return line_up(with_idle_symbols, totals.where(F.isnull("symbol") & own_day)).where(own_day)
+def overview_of_days(price_days: DataFrame, symbols: DataFrame, news_days: DataFrame, days: Collection[str]) -> DataFrame:
+    """The chart data of all ``symbols`` on some ``yyyy-MM-dd`` days, from the totals that bear on those."""
+    is_wanted = F.col("day").cast("string").isin(list(days))
+    shown = F.struct("price").alias("actual"), F.struct("prediction_time", "predicted_price").alias("forecast")
+    bearing = price_days.select("symbol", "day", "total_volume", *shown)
+    with_idle_symbols = bearing.unionByName(symbols.select("symbol"), allowMissingColumns=True)
+    return line_up(with_idle_symbols, news_days.where(is_wanted)).where(is_wanted)
 
 
 def line_up(price_days: DataFrame, news_days: DataFrame, zone: str = UTC) -> DataFrame:

@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmood.functions.columns import last_items
 from tickmood.functions.numbers import element_terms, weighted_sum
-from tickmood.functions.times import DAY, micros, shift_time
+from tickmood.functions.times import DAY, micros
 from tickmood.operators.ordering import recent, with_running
 from tickmood.operators.series import WINDOW_SIZE, in_day_order, last_price_series
 from tickmood.ranges import DayRange
@@ -78,10 +78,9 @@ def with_bar_ids(bars: DataFrame) -> DataFrame:
     return bars.withColumn("row_id", F.unix_micros("last_time"))
 
 
-def forecast_records(scored: DataFrame, horizon: timedelta = HORIZON) -> DataFrame:
-    """Scored bars as forecast records: ``ts`` is the bar's time, and the target lies ``horizon`` later."""
-    records = scored.withColumnRenamed("bar_time", "ts").drop("prices")
-    return records.withColumn("prediction_time", shift_time("ts", horizon))
+def forecast_records(scored: DataFrame, target: Column) -> DataFrame:
+    """Scored bars as forecast records: ``ts`` is the bar's time, and ``prediction_time`` the given target."""
+    return scored.withColumn("prediction_time", target).withColumnRenamed("bar_time", "ts").drop("prices")
 
 
 def recursive_forecasts(series: DataFrame, weights: Sequence[float], steps: int = HORIZON.days) -> DataFrame:

@@ -31,8 +31,6 @@ from tickmood.sources.text_files import write_csv
 from tickmood.sources.topics import Topic
 from tickmood.workspace import cached, checkpointed
 
-_PLACES_PER_FRAME = 1_000_000
-
 
 def _sort_out(checked: DataFrame, keep: Callable[[DataFrame], object], rejects: str, load: str) -> None:
     """Decode once, hand the usable rows to ``keep`` and set the others aside."""
@@ -42,10 +40,10 @@ def _sort_out(checked: DataFrame, keep: Callable[[DataFrame], object], rejects:
 
 
 def load_trades(frames: DataFrame, trades: str, rejects: str, load: str) -> None:
-    """Add the trades in raw feed frames to the trade table. ``seq`` follows frames, then places in them."""
-    table = trade_table(frames.sparkSession, trades)
-    seq = F.try_add(F.try_multiply("frame_id", F.lit(_PLACES_PER_FRAME)), "pos")
-    _sort_out(decode_frames(frames), lambda usable: table.append(usable.withColumn("seq", seq), load), rejects, load)
+    """Add the trades in raw feed frames to the trade table. ``seq`` is the frame, and ``pos`` the place in it."""
+    decoded = decode_frames(frames).withColumn("seq", F.col("frame_id"))
+    unusable = trade_table(frames.sparkSession, trades).append_usable(decoded, load)
+    set_aside(rejected(unusable).drop("seq"), rejects, load)
 
 
 def load_bars(messages: DataFrame, bars: str, rejects: str, load: str) -> DataFrame:

@@ -16,6 +16,7 @@ from tickmood.operators.overview import overview
 from tickmood.operators.windows import forecast_records, series_windows, with_bar_ids
 from tickmood.plans.scoring import SentimentModel, score_articles
 from tickmood.ranges import DayRange
+from tickmood.sources.day_table import DayTable
 from tickmood.sources.journal import Journal
 from tickmood.sources.tables import bar_table, forecast_table, news_table, set_aside
 from tickmood.workspace import cached, checkpointed
@@ -38,7 +39,7 @@ def merge_trade_load(trades: DataFrame, bars: str, load: str, cadence: Cadence =
 def backfill(bars: DataFrame, serving: Serving, forecasts: str) -> None:
     """Forecast from every bar that has a full window, and replace those days of the forecast table."""
     scored = serving.forecast(series_windows(with_bar_ids(bars), ["row_id"]))
-    records = forecast_records(scored.where(F.isnotnull("predicted_price")))
+    records = forecast_records(scored.where(F.isnotnull("predicted_price")), serving.target("bar_time"))
     forecast_table(bars.sparkSession, forecasts).replace_days(records)
 
 
@@ -76,6 +77,17 @@ def rescore_news(
     table.upsert(checkpointed(nudged.where(before != F.col("before"))), ["news_id"])
 
 
+def relabel_news(news: DayTable, model: SentimentModel, period: DayRange | None = None) -> None:
+    """Give stored articles another model's label for their description, rewriting only the days that change.
+
+    The label is not nudged; :func:`rescore_news` does that. Articles without a description stay as they are.
+    """
+    stored = news.read(period).where(F.isnotnull("description")).withColumnRenamed("raw_sentiment", "earlier")
+    labelled, label = model.label(stored, "description", "news_id"), F.col("raw_sentiment")
+    changed = labelled.where(~label.eqNullSafe(F.col("earlier")) | ~label.eqNullSafe(F.col("sentiment")))
+    news.upsert(checkpointed(changed.withColumns({"sentiment": label, "move_probability": F.lit(0.0)})), ["news_id"])
+
+
 def rebuild(
     trades: DataFrame,
     messages: DataFrame,

@@ -10,13 +10,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickmood.functions.columns import last_row
-from tickmood.functions.numbers import volume_label
+from tickmood.functions.documents import JSON_TIMES
+from tickmood.functions.numbers import sum_or_zero, volume_label
 from tickmood.functions.times import format_time
+from tickmood.operators.bars import keep_symbols
 from tickmood.operators.forecasts import daily_predictions, daily_prices, daily_snapshot, latest_records, placed_records
 from tickmood.operators.news import label_counts, or_placeholder
 from tickmood.operators.ordering import latest_rows
 from tickmood.ranges import DayRange, MinuteRange
+from tickmood.sources import files
 from tickmood.sources.journal import no_rows
+from tickmood.workspace import checkpointed
 
 DAILY_LISTING = 1000
 LONGEST_INTRADAY_LISTING = 10_000
@@ -42,9 +46,11 @@ def _report(schema: str, **sections: DataFrame) -> DataFrame:
 
 def _news_sections(news: DataFrame, time: str, listed: int, shown_time: Column) -> dict[str, DataFrame]:
     fields = [or_placeholder(name) for name in ["title", "description", "source", "sentiment"]]
+    # The filter involves the count, so it stays above the aggregate, and both sections share one scan.
+    labels = label_counts(news).withColumnRenamed("sentiment", "item")
     return {
-        "total": news.agg(F.lit("news").alias("item"), F.count("*").alias("n")),
-        "sentiment": label_counts(news).withColumnRenamed("sentiment", "item"),
+        "total": labels.agg(F.lit("news").alias("item"), sum_or_zero("n").alias("n")),
+        "sentiment": labels.where(F.when(F.isnotnull("item"), F.col("n")) > 0),
         "news": latest_rows(news, time, "news_id", listed).select(
             or_placeholder("news_id").alias("item"), *fields, shown_time
         ),
@@ -92,6 +98,37 @@ def daily_report(news: DataFrame, forecasts: DataFrame, period: DayRange) -> Dat
     )
 
 
+def report_document(news: DataFrame, forecasts: DataFrame, symbol: str, period: DayRange) -> DataFrame:
+    """One symbol's :func:`daily_report` as a single row of ordered lists, and as the JSON ``document`` of those.
+
+    The row is small: the listing, the labels, and an entry per day.
+    """
+
+    def listed(section: str, order: list[Column | str], **members: str) -> Column:
+        entry = F.struct(*(F.col(column).alias(name) for name, column in members.items()))
+        own = F.when(F.col("section") == section, F.struct(*order, entry.alias("entry")))
+        return F.sort_array(F.collect_list(own))["entry"]
+
+    texts = {name: name for name in ["description", "sentiment", "source", "title"]}
+    target = {name: name for name in ["predicted_price", "prediction_time"]}
+    members = daily_report(news, keep_symbols(forecasts, [symbol]), period).agg(
+        F.max(F.when(F.col("section") == "total", F.col("n"))).alias("total_news"),
+        listed("sentiment", [-F.col("n"), "item"], key="item", doc_count="n").alias("sentiments"),
+        listed("news", [-F.unix_micros("ts"), "item"], id="item", date_time="ts", **texts).alias("news"),
+        listed("real", ["day"], timestamp="ts", price="price", total_volume="total_volume").alias("latest_financial_real"),
+        listed("prediction", ["day"], **target).alias("latest_financial_prediction"),
+    )
+    document = F.to_json(F.struct("*"), {**JSON_TIMES, "ignoreNullFields": "false"})
+    return members.select(F.lit(symbol).alias("symbol"), "*", document.alias("document"))
+
+
+def write_document(report: DataFrame, path: str) -> DataFrame:
+    """Write a :func:`report_document` as the one UTF-8 file of a new folder. Returns it as it was written."""
+    report = checkpointed(report)
+    files.publish_folder(report.sparkSession, path, report.select("document").write.text)
+    return report
+
+
 def snapshot_report(news: DataFrame, forecasts: DataFrame, period: DayRange) -> DataFrame:
     """The news published in some days, and a ``snapshot`` of each day's last price with its own forecast."""
     snapshot = daily_snapshot(forecasts.where(period.holds("ts")), period.zone).drop("n_rows")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickmood.functions.labels import Nudge
-from tickmood.functions.times import shift_time
 from tickmood.functions.words import pad_sequence
 from tickmood.models.bundle import Bundle
 from tickmood.models.recurrent import SequenceModel
@@ -18,7 +17,7 @@ from tickmood.operators.moves import nudge_labels
 from tickmood.operators.news import described_articles
 from tickmood.operators.series import fit_scalers
 from tickmood.operators.text import SEQUENCE_LENGTH, clean_text, word_sequences
-from tickmood.operators.windows import HORIZON, full_windows, with_recent_prices
+from tickmood.operators.windows import full_windows, with_recent_prices
 from tickmood.sources.journal import Journal
 from tickmood.workspace import checkpointed
 
@@ -82,4 +81,4 @@ def score_with_promoted(messages: DataFrame, serving: Serving, unserved: str) ->
     served = serving.with_model(bars.select("symbol").distinct()).where(F.isnotnull("model"))
     _report_unserved(bars, served, unserved)
     scored = serving.forecast(full_windows(bars)).where(F.isnotnull("model"))
-    return scored.withColumn("prediction_time", shift_time("bar_time", HORIZON))
+    return scored.withColumn("prediction_time", serving.target("bar_time"))

@@ -17,7 +17,7 @@ from tickmood.workspace import checkpointed, scratch_folder
 
 def hourly_trade_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly last-price and volume bars of all symbols, by trade time."""
-    return trade_bars(load_table(spark, data_dir, "trades")).drop("last_time")
+    return trade_bars(load_table(spark, data_dir, "trades")).drop("last_time", "last_pos")
 
 
 def daily_trade_closes(spark: SparkSession, data_dir: str) -> DataFrame:

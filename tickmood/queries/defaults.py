@@ -14,6 +14,9 @@ from tickmood.ranges import DayRange, MinuteRange
 
 LEAD_SYMBOL = "ORVEXA:BTCUSDT"
 WATCHED_SYMBOLS = (LEAD_SYMBOL, "TALMIRO:VQJSKUSDT", "ORVEXA:UNLISTED")
+# The model of each subscribed symbol, and the horizons of those models that exist.
+SUBSCRIPTIONS = {LEAD_SYMBOL: "decay", "TALMIRO:VQJSKUSDT": "trend", "BRUNEXO:FCRLTUSD": "missing"}
+HORIZONS = {"decay": timedelta(days=7), "trend": timedelta(hours=1)}
 KEYWORD = "Bitcoin"
 LOCAL_ZONE = "+07:00"
 DEPLOYED_MODEL = "decay"
@@ -28,6 +31,7 @@ SERVING_START = date(2024, 5, 20)
 FIRST_RETRAINING = date(2023, 11, 1)
 LAST_RETRAINING = date(2024, 3, 1)
 PROMOTION_DAY = date(2024, 6, 1)
+WEEKLY_FETCHES = ("2024-05-08", "2024-05-15")
 
 
 def instant(text: str) -> datetime:

@@ -5,28 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmood import schemas
 from tickmood.operators.bars import check_trades
-from tickmood.operators.decoding import (
-    ARCHIVED_PRICE_MEMBERS,
-    decode_archive_lines,
-    decode_bar_messages,
-    status_counts,
-    valid_bars,
-)
-from tickmood.operators.encoding import as_article_messages, as_bar_messages
-from tickmood.operators.news import check_articles, delivered_once
+from tickmood.operators.decoding import ARCHIVED_PRICE_MEMBERS, decode_archive_lines, decode_bar_messages, status_counts
+from tickmood.operators.news import check_articles
 from tickmood.plans import ingestion
-from tickmood.queries.defaults import in_loads
+from tickmood.queries.defaults import WEEKLY_FETCHES, in_loads
 from tickmood.sources.archive import append_archive, read_archive
-from tickmood.sources.journal import Journal
 from tickmood.sources.tables import load_table, story_table, trade_table
 from tickmood.sources.topics import open_topic
-from tickmood.streaming.replay import even_cuts
-from tickmood.streaming.runner import start
-from tickmood.workspace import checkpointed, scratch_folder
-
-BROKER_SETTING = "spark.tickmood.brokers"
+from tickmood.workspace import scratch_folder
 
 
 def decode_trade_frames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +57,7 @@ def collect_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_fetched_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The story table after three weekly loads of search responses, the last one applied twice."""
     work = scratch_folder(spark, "stories")
-    loads = in_loads(load_table(spark, data_dir, "article_pages"), "retrieved_at", "2024-05-08", "2024-05-15")
+    loads = in_loads(load_table(spark, data_dir, "article_pages"), "retrieved_at", *WEEKLY_FETCHES)
     for name in [*loads, "load-3"]:
         ingestion.merge_stories(loads[name], work, f"{work}/rejects", name)
     return story_table(spark, f"{work}/stories").read()
@@ -84,27 +71,3 @@ def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
         archive=decode_archive_lines(load_table(spark, data_dir, "archive_lines"), ARCHIVED_PRICE_MEMBERS),
         articles=check_articles(load_table(spark, data_dir, "article_messages")),
     )
-
-
-def broker_topic_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All bars and articles as a subscriber received them, stopping halfway and resuming from its offsets.
-
-    New topics are made on the brokers named in ``spark.tickmood.brokers``. Without that setting no broker
-    is involved, and the topics are folders.
-    """
-    work = scratch_folder(spark, "topics")
-    brokers = spark.conf.get(BROKER_SETTING, None)
-    prefix = f"kafka://{brokers}/{work.rpartition('/')[2]}-" if brokers else f"{work}/"
-
-    def relay(name: str, messages: DataFrame, order: list[str]) -> DataFrame:
-        topic, received = open_topic(spark, prefix + name), Journal(spark, f"{work}/got-{name}", schemas.KEYED_MESSAGES)
-        messages = checkpointed(messages)
-        is_early = F.col("msg_id") < max(even_cuts(messages, "msg_id", 2), default=0)
-        for half, rows in {"early": messages.where(is_early), "late": messages.where(~is_early)}.items():
-            topic.publish(rows, half, order)
-            start(topic.subscribe(), received.append, f"{work}/progress-{name}").awaitTermination()
-        return received.read().select(F.lit(name).alias("topic"), "key", F.col("payload").alias("message"))
-
-    bars = as_bar_messages(valid_bars(load_table(spark, data_dir, "bar_messages")))
-    articles = as_article_messages(delivered_once(load_table(spark, data_dir, "article_messages")))
-    return relay("bars", bars, ["msg_id"]).unionByName(relay("articles", articles, []))

@@ -4,11 +4,11 @@ from tickmood.queries.sql_parts import ARTICLES, LEAD, NEWS, PLACED_RECORDS, TON
 from tickmood.queries.store_sql import first_forecasts
 from tickmood.queries.text_sql import DESCRIPTIONS, HOLDOUT_SPLIT, LABELLED_TEXTS, draw, lemmas, lower
 
-_KEYWORD = "'[Bb][Ii][Tt][Cc][Oo][Ii][Nn]'"
+KEYWORD_PATTERN = "'[Bb][Ii][Tt][Cc][Oo][Ii][Nn]'"
 
 _MATCHES = f"""(
-    SELECT *, coalesce(regexp_matches(title, {_KEYWORD}), false) AS in_title,
-        coalesce(regexp_matches(description, {_KEYWORD}), false) AS in_description
+    SELECT *, coalesce(regexp_matches(title, {KEYWORD_PATTERN}), false) AS in_title,
+        coalesce(regexp_matches(description, {KEYWORD_PATTERN}), false) AS in_description
     FROM {ARTICLES}
     WHERE (in_title OR in_description) AND lang IN ('en', 'En', 'eN', 'EN')
         AND published_at::DATE BETWEEN '2024-05-07' AND '2024-05-19')"""
@@ -71,10 +71,15 @@ def _word_scores(documents: str) -> str:
             GROUP BY id))"""
 
 
-ARTICLE_SCORES = f"""
-SELECT id AS msg_id, score_negative, score_neutral, score_positive,
-    ['Negative', 'Neutral', 'Positive'][predicted + 1] AS raw_sentiment
-FROM {_word_scores(DESCRIPTIONS)}"""
+def text_scores(documents: str, key: str) -> str:
+    """The deployed model's scores and label for rows of ``id`` and ``text``, with the id as ``key``."""
+    return f"""
+        SELECT id AS {key}, score_negative, score_neutral, score_positive,
+            ['Negative', 'Neutral', 'Positive'][predicted + 1] AS raw_sentiment
+        FROM {_word_scores(documents)}"""
+
+
+ARTICLE_SCORES = text_scores(DESCRIPTIONS, "msg_id")
 
 DEPLOYED_MODEL_QUALITY = f"""
 WITH scored AS (SELECT label, predicted FROM ({HOLDOUT_SPLIT}) JOIN {_word_scores(LABELLED_TEXTS)} ON id = line_id),
@@ -93,9 +98,10 @@ def _swayed(probability: str) -> str:
         WHEN {probability} > 0 THEN 'Positive' ELSE 'Negative' END"""
 
 
-def nudged_articles(records: str) -> str:
-    """The articles with their label before and after the nudge by some forecast records."""
-    labelled = f"(SELECT * FROM {ARTICLES} JOIN ({ARTICLE_SCORES}) USING (msg_id) WHERE published_at IS NOT NULL)"
+def nudged_articles(records: str, articles: str = ARTICLES) -> str:
+    """Articles with their label before and after the nudge by some forecast records."""
+    scores = text_scores(f"(SELECT msg_id AS id, description AS text FROM {articles} WHERE text IS NOT NULL)", "msg_id")
+    labelled = f"(SELECT * FROM {articles} JOIN ({scores}) USING (msg_id) WHERE published_at IS NOT NULL)"
     return f"""(
         SELECT *, {_swayed("move_probability")} AS sentiment FROM {_with_moves(labelled, "published_at", records)})"""
 

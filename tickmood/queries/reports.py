@@ -33,6 +33,12 @@ def daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_report(*_stores(spark, data_dir), REPORT_DAYS)
 
 
+def report_document(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lead symbol's daily report as one nested row, with the JSON document that it was written as."""
+    report = reports.report_document(*_stores(spark, data_dir), LEAD_SYMBOL, REPORT_DAYS)
+    return reports.write_document(report, scratch_folder(spark, "report"))
+
+
 def snapshot_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles of a range of days, and each day's last price with its forecast and volume."""
     return reports.snapshot_report(*_stores(spark, data_dir), REPORT_DAYS)

@@ -2,7 +2,7 @@
 
 from tickmood.queries.bars_sql import BACKFILLED_FORECASTS
 from tickmood.queries.news_sql import daily_tones, nudged_articles
-from tickmood.queries.sql_parts import NEWS, PLACED_RECORDS, STORE
+from tickmood.queries.sql_parts import LEAD, NEWS, PLACED_RECORDS, STORE
 from tickmood.queries.store_sql import STORED_CLOSES
 
 _REPORT_DAYS = "BETWEEN '2024-05-07' AND '2024-05-19'"
@@ -90,6 +90,24 @@ DAILY_REPORT = _day_report(f"""
         arg_max_null(predicted_price, (prediction_time, row_id)) AS predicted_price
     FROM {PLACED_RECORDS} WHERE prediction_time::DATE {_REPORT_DAYS} GROUP BY symbol, day""")
 
+NESTED_REPORT = f"""
+SELECT {LEAD} AS symbol, max(n) FILTER (section = 'total') AS total_news,
+    coalesce(list({{key: item, doc_count: n}} ORDER BY n DESC, item) FILTER (section = 'sentiment'), []) AS sentiments,
+    coalesce(
+        list(
+            {{id: item, date_time: ts, description: description, sentiment: sentiment, source: source, title: title}}
+            ORDER BY ts DESC, item) FILTER (section = 'news'),
+        []) AS news,
+    coalesce(
+        list({{'timestamp': ts, price: price, total_volume: total_volume}} ORDER BY day)
+            FILTER (section = 'real' AND item = {LEAD}),
+        []) AS latest_financial_real,
+    coalesce(
+        list({{predicted_price: predicted_price, prediction_time: prediction_time}} ORDER BY day)
+            FILTER (section = 'prediction' AND item = {LEAD}),
+        []) AS latest_financial_prediction
+FROM ({DAILY_REPORT})"""
+
 SNAPSHOT_REPORT = _day_report(
     f"SELECT 'snapshot' AS section, symbol AS item, * FROM ({DAILY_SNAPSHOTS}) WHERE day {_REPORT_DAYS}"
 )

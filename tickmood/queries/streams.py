@@ -6,22 +6,41 @@ piece. What comes back is the job's output as it stands at the end.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import itertools
+from collections.abc import Collection, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickmood.functions.columns import ColumnOrName
 from tickmood.functions.times import wall_clock
-from tickmood.models.registry import Registry
+from tickmood.models.bundle import Bundle
+from tickmood.models.linear import CANDIDATES
+from tickmood.models.registry import Registry, part_path
 from tickmood.models.sentiment import WordWeights
-from tickmood.operators.bars import BAR_KEY
-from tickmood.operators.encoding import as_bar_messages
+from tickmood.operators.bars import BAR_KEY, trade_bars
+from tickmood.operators.decoding import decode_article_messages, valid_bars
+from tickmood.operators.news import search
 from tickmood.operators.windows import warm_start
+from tickmood.plans import maintenance
 from tickmood.queries.bars import bar_forecasts
-from tickmood.queries.defaults import LEAD_SYMBOL, LOCAL_ZONE, PROMOTION_DAY, SERVING_START, deploy, instant
+from tickmood.queries.defaults import (
+    HORIZONS,
+    KEYWORD,
+    LEAD_SYMBOL,
+    LOCAL_ZONE,
+    PROMOTION_DAY,
+    REPORT_DAYS,
+    SERVING_START,
+    SUBSCRIPTIONS,
+    WEEKLY_FETCHES,
+    deploy,
+    instant,
+)
 from tickmood.sources.archive import read_archive
+from tickmood.sources.journal import Stream
 from tickmood.sources.tables import (
     article_table,
     bar_table,
@@ -34,10 +53,17 @@ from tickmood.sources.tables import (
     table_path,
 )
 from tickmood.sources.text_files import read_trade_frames
-from tickmood.sources.topics import open_topic, stream_folder
+from tickmood.sources.topics import FolderTopic
 from tickmood.streaming import bars, news, rollups
-from tickmood.streaming.forecasts import archive_sink, forecast_bars, table_bars, table_sink, topic_bars
-from tickmood.streaming.replay import even_cuts, replay
+from tickmood.streaming.forecasts import (
+    archive_sink,
+    forecast_bars,
+    table_bars,
+    table_sink,
+    topic_bars,
+    unserved_symbols,
+)
+from tickmood.streaming.replay import even_cuts, replay, stream_folder
 from tickmood.streaming.runner import Sink
 from tickmood.workspace import scratch_folder
 
@@ -54,7 +80,7 @@ def _arrivals(rows: DataFrame, order: ColumnOrName, feed: str, cuts: list[int] |
         yield stream_folder(rows.sparkSession, feed, rows.schema)
 
 
-def _forecast(bar_stream: DataFrame, work: str, sinks: Sequence[Sink], history: DataFrame | None = None) -> None:
+def _forecast(bar_stream: Stream, work: str, sinks: Sequence[Sink], history: DataFrame | None = None) -> None:
     registry = Registry(bar_stream.sparkSession, f"{work}/registry")
     rejects, progress = f"{work}/rejected-bars", f"{work}/forecast-progress"
     forecast_bars(bar_stream, registry, sinks, rejects, progress, history).awaitTermination()
@@ -70,17 +96,55 @@ def _trade_bar_steps(spark: SparkSession, data_dir: str, work: str) -> Iterator[
     yield
 
 
-def trade_feed_to_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly bars of the raw feed by time of receipt, each with the message it was published as."""
-    work = scratch_folder(spark, "feed-bars")
-    feed, topic, table = f"{work}/feed", open_topic(spark, f"{work}/topic"), f"{work}/bars"
+def _feed_bar_steps(spark: SparkSession, data_dir: str, work: str, symbols: Collection[str] = ()) -> Iterator[None]:
+    """Publish the replayed feed to ``topic`` and ``bars``, pausing after each piece and after the last open bars."""
+    outputs, progress = (FolderTopic(spark, f"{work}/topic"), f"{work}/bars"), f"{work}/bar-progress"
     frames, received = load_table(spark, data_dir, "trade_frames"), F.unix_micros("received_at")
-    for _ in replay(frames, received, even_cuts(frames, received, PIECES), feed, "json"):
-        landed = read_trade_frames(spark, feed, stream=True)
-        bars.publish_feed_bars(landed, topic, table, f"{work}/rejects", f"{work}/progress").awaitTermination()
-    bars.finish_feed_bars(spark, topic, table, f"{work}/progress")
-    published = as_bar_messages(bar_table(spark, table).read())
-    return published.select(*BAR_KEY, "price", "volume", F.col("payload").alias("message"))
+    for _ in replay(frames, received, even_cuts(frames, received, PIECES), f"{work}/feed", "json"):
+        landed = read_trade_frames(spark, f"{work}/feed", stream=True)
+        bars.publish_feed_bars(landed, *outputs, f"{work}/rejected-frames", progress, symbols=symbols).awaitTermination()
+        yield
+    bars.finish_feed_bars(spark, *outputs, progress)
+    yield
+
+
+def trade_feed_to_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly bars of the raw feed by time of receipt, each with the message in the topic that states it."""
+    work, stated = scratch_folder(spark, "feed-bars"), ["symbol", "bar_time", "price", "volume"]
+    list(_feed_bar_steps(spark, data_dir, work))
+    sent = FolderTopic(spark, f"{work}/topic").read().select("msg_id", "payload")
+    messages = valid_bars(sent).join(sent, "msg_id").groupBy(*stated).agg(F.max_by("payload", "msg_id").alias("message"))
+    published = bar_table(spark, f"{work}/bars").read().join(messages, stated, "left")
+    return published.select(*BAR_KEY, "price", "volume", "message")
+
+
+def serve_subscribed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subscribed symbols' bars from the raw feed, each with its own model's forecast or the reason for none."""
+    work = scratch_folder(spark, "subscriptions")
+    registry, topic = Registry(spark, f"{work}/registry"), FolderTopic(spark, f"{work}/topic")
+    for model, horizon in HORIZONS.items():
+        registry.save(model, Bundle(CANDIDATES[model], horizon=horizon))
+    pointers = spark.createDataFrame(pa.table({"symbol": list(SUBSCRIPTIONS), "run": list(SUBSCRIPTIONS.values())}))
+    registry.point(pointers.withColumn("model_path", part_path(F.col("run"), "model")))
+    sinks = [archive_sink(spark, f"{work}/archive"), table_sink(spark, f"{work}/forecasts")]
+    for _ in _feed_bar_steps(spark, data_dir, work, SUBSCRIPTIONS):
+        _forecast(topic_bars(topic.subscribe()), work, sinks)
+
+    def with_half(rows: DataFrame, order: str) -> DataFrame:
+        """A message has no date, so the two bars across midnight are told apart by their order."""
+        return rows.withColumn("half", F.row_number().over(Window.partitionBy("symbol", "bar_time").orderBy(order)))
+
+    dates = with_half(bar_table(spark, f"{work}/bars").read().select(*BAR_KEY), "trade_date")
+    forecasts = _message_forecasts(forecast_table(spark, f"{work}/forecasts").read())
+    status = F.when(F.isnotnull("model_path"), "unserved").when(F.isnull("predicted_price"), "warming")
+    return (
+        with_half(valid_bars(topic.read()), "msg_id")
+        .join(dates, ["symbol", "bar_time", "half"])
+        .join(forecasts.select("msg_id", "predicted_price", "prediction_time"), "msg_id", "left")
+        .join(unserved_symbols(spark, f"{work}/forecast-progress").read(), "symbol", "left")
+        .withColumn("status", status.otherwise("forecast"))
+        .select(*BAR_KEY, "price", "volume", "status", "predicted_price", "prediction_time")
+    )
 
 
 def stream_event_time_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,6 +238,36 @@ def score_news_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("msg_id", "title", "source", "published_at", "raw_sentiment", "move_probability", "sentiment")
 
 
+def stream_responses_to_news(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The news table after three weekly fetches and an idle run: who published each article, and if a search finds it."""
+    work, model = scratch_folder(spark, "news-path"), WordWeights(load_table(spark, data_dir, "lexicon"))
+    pages, topic = load_table(spark, data_dir, "article_pages"), FolderTopic(spark, f"{work}/topic")
+    forecasts, outputs = table_path(data_dir, "forecast_store"), (f"{work}/news", f"{work}/rejects", f"{work}/progress")
+    cuts = [int(instant(day).timestamp()) * 1_000_000 for day in WEEKLY_FETCHES]
+    run = F.lit(0)
+    for _ in itertools.chain(replay(pages, F.unix_micros("retrieved_at"), cuts, f"{work}/feed"), ["idle"]):
+        run += (F.col("msg_id") >= topic.next_id()).cast("int")
+        landed = stream_folder(spark, f"{work}/feed", pages.schema)
+        news.publish_new_responses(landed, topic, f"{work}/rejected-pages", f"{work}/page-progress").awaitTermination()
+        articles = topic.subscribe().transform(decode_article_messages)
+        news.score_news(articles, model, forecasts, LEAD_SYMBOL, *outputs).awaitTermination()
+    stored, origin = news_table(spark, f"{work}/news").read(), F.split("news_id", ":")
+    matches = search(stored, KEYWORD, REPORT_DAYS, language=None).select("news_id", F.lit(True).alias("found"))
+    return stored.join(matches, "news_id", "left").select(
+        origin[0].cast("bigint").alias("page_id"),
+        origin[1].cast("int").alias("pos"),
+        run.alias("run"),
+        "title",
+        "source",
+        F.col("date_time").alias("published_at"),
+        "retrieved_at",
+        "raw_sentiment",
+        "move_probability",
+        "sentiment",
+        F.isnotnull("found").alias("found"),
+    )
+
+
 def stream_new_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article's first message, under an id made from its content."""
     work = scratch_folder(spark, "articles")
@@ -188,7 +282,7 @@ def stream_daily_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_folder(spark, "snapshot")
     for forecasts in _arrivals(load_table(spark, data_dir, "forecast_store"), "row_id", f"{work}/feed"):
         rollups.maintain_daily_snapshot(forecasts, f"{work}/days", f"{work}/progress").awaitTermination()
-    return snapshot_table(spark, f"{work}/days").read()
+    return snapshot_table(spark, f"{work}/days").read().drop("row_id")
 
 
 def _news_arrivals(spark: SparkSession, data_dir: str, feed: str) -> Iterator[DataFrame]:
@@ -211,3 +305,24 @@ def stream_market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     for scored, forecasts in zip(_news_arrivals(spark, data_dir, f"{work}/news-feed"), records, strict=True):
         rollups.maintain_overview(scored, forecasts, f"{work}/days", f"{work}/progress", None).awaitTermination()
     return overview_table(spark, f"{work}/days").read()
+
+
+def overview_follows_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live overview of both stores after their news was compacted and relabelled and their forecasts backfilled."""
+    work = scratch_folder(spark, "corrections")
+    stories, forecasts = news_table(spark, f"{work}/news"), forecast_table(spark, f"{work}/forecasts")
+
+    def refresh() -> None:
+        rollups.maintain_overview(stories, forecasts, f"{work}/days", f"{work}/progress", None).awaitTermination()
+
+    stories.append(load_table(spark, data_dir, "news_store"), "store")
+    forecasts.append(load_table(spark, data_dir, "forecast_store"), "store")
+    refresh()
+    maintenance.compact_news(stories.read(), f"{work}/news")
+    refresh()
+    maintenance.relabel_news(stories, WordWeights(load_table(spark, data_dir, "lexicon")))
+    refresh()
+    serving = deploy(spark, f"{work}/registry").serving()
+    maintenance.backfill(trade_bars(load_table(spark, data_dir, "trades")), serving, f"{work}/forecasts")
+    refresh()
+    return overview_table(spark, f"{work}/days").read()

@@ -1,11 +1,11 @@
 """What the queries in :mod:`tickmood.queries.streams` return once their input has ended, in DuckDB SQL."""
 
-from tickmood.queries.bars_sql import BAR_COLUMNS, USABLE_TRADES, forecasts_from
-from tickmood.queries.feeds_sql import FRAME_TRADES, VALID_BARS
-from tickmood.queries.news_sql import nudged_articles
+from tickmood.queries.bars_sql import BACKFILLED_FORECASTS, BAR_COLUMNS, USABLE_TRADES, forecasts_from
+from tickmood.queries.feeds_sql import FRAME_TRADES, PAGE_ARTICLES, VALID_BARS
+from tickmood.queries.news_sql import COMPACTED_NEWS, KEYWORD_PATTERN, nudged_articles, text_scores
 from tickmood.queries.reports_sql import overview
 from tickmood.queries.series_sql import candidate_forecast
-from tickmood.queries.sql_parts import ARTICLES, NEWS, PLACED_RECORDS, bar_end, decayed, full_windows, utc
+from tickmood.queries.sql_parts import ARTICLES, NEWS, PLACED_RECORDS, bar_end, decayed, full_windows, iso_time, utc
 from tickmood.queries.store_sql import WARM_START_PRICES
 
 FEED_BARS = f"""
@@ -47,3 +47,36 @@ SELECT msg_id, title, description, date_time, source, retrieved_at FROM {ARTICLE
 QUALIFY row_number() OVER (PARTITION BY title, description, date_time, source ORDER BY msg_id) = 1"""
 
 OVERVIEW_OF_ALL_DAYS = overview(NEWS, PLACED_RECORDS, "IS NOT NULL")
+
+SUBSCRIBED_FORECASTS = f"""
+SELECT symbol, trade_date, bar_time, price, volume,
+    CASE WHEN model IS NULL THEN 'unserved' WHEN len(prices) < 7 THEN 'warming' ELSE 'forecast' END AS status,
+    CASE WHEN status = 'forecast' THEN list_dot_product(list_resize(prices, 7, 0), model) END AS predicted_price,
+    CASE WHEN status = 'forecast' THEN bar_time + horizon END AS prediction_time
+FROM (
+    SELECT *, list(price) OVER (PARTITION BY symbol ORDER BY bar_time, trade_date ROWS 6 PRECEDING) AS prices
+    FROM ({FEED_BARS}))
+JOIN (VALUES
+    ('ORVEXA:BTCUSDT', [1 / 64, 1 / 64, 2 / 64, 4 / 64, 8 / 64, 16 / 64, 32 / 64], INTERVAL 7 DAY),
+    ('TALMIRO:VQJSKUSDT', [0, 0, 0, 0, 0, -1, 2], INTERVAL 1 HOUR),
+    ('BRUNEXO:FCRLTUSD', NULL, NULL)) subscriptions (symbol, model, horizon) USING (symbol)"""
+
+COLLECTED_NEWS = f"""
+WITH collected AS (
+    SELECT *, page_id || ':' || pos AS msg_id, {iso_time("date_time")} AS published_at FROM ({PAGE_ARTICLES}))
+SELECT page_id, pos, 1 + (retrieved_at >= '2024-05-08')::INTEGER + (retrieved_at >= '2024-05-15')::INTEGER AS run,
+    title, source, published_at, retrieved_at, raw_sentiment, move_probability, sentiment,
+    published_at::DATE BETWEEN '2024-05-07' AND '2024-05-19'
+        AND regexp_matches(concat(title, ' ', description), {KEYWORD_PATTERN}) AS found
+FROM {nudged_articles(PLACED_RECORDS, "collected")}"""
+
+CORRECTED_OVERVIEW = f"""
+WITH compacted AS ({COMPACTED_NEWS}),
+descriptions AS (SELECT news_id AS id, description AS text FROM compacted WHERE description IS NOT NULL),
+relabelled AS (
+    SELECT date_time, coalesce(raw_sentiment, sentiment) AS sentiment
+    FROM compacted LEFT JOIN ({text_scores("descriptions", "news_id")}) USING (news_id)),
+backfilled AS (SELECT *, bar_time AS ts, epoch_us(trade_date) AS row_id FROM ({BACKFILLED_FORECASTS})),
+records AS (
+    FROM {PLACED_RECORDS} WHERE ts::DATE NOT IN (SELECT ts::DATE FROM backfilled) UNION ALL BY NAME FROM backfilled)
+SELECT * FROM ({overview("relabelled", "records", "IS NOT NULL")})"""

@@ -7,7 +7,7 @@ Times are UTC instants. Ids give arrival or file order, which need not be time o
 TRADE_FRAMES = "frame_id bigint, received_at timestamp, payload string"
 ARTICLE_PAGES = "page_id bigint, retrieved_at timestamp, body string"
 MESSAGES = "msg_id bigint, sent_at timestamp, payload string"
-KEYED_MESSAGES = f"{MESSAGES}, key string"
+KEYED_MESSAGES = f"{MESSAGES}, key string, correction boolean"
 ARTICLES = (
     "msg_id bigint, title string, description string, date_time string, source string, "
     "retrieved_at timestamp"
@@ -19,7 +19,7 @@ TRADES = "seq bigint, symbol string, ts timestamp, received_at timestamp, price
 TRADE_TABLE = f"{TRADES}, frame_id bigint, pos int"
 BARS = (
     "symbol string, trade_date date, bar_time timestamp, price double, volume double, n_trades bigint, "
-    "last_time timestamp, last_seq bigint"
+    "last_time timestamp, last_seq bigint, last_pos int"
 )
 BAR_TABLE = f"{BARS}, n_loads int"
 TOPIC_BARS = "msg_id bigint, symbol string, price double, volume double, bar_time timestamp"
@@ -53,7 +53,11 @@ STORIES = (
 # Report tables.
 DAILY_SNAPSHOT = (
     "symbol string, day date, ts timestamp, price double, predicted_price double, "
-    "prediction_time timestamp, total_volume double, n_rows bigint"
+    "prediction_time timestamp, total_volume double, n_rows bigint, row_id bigint"
+)
+PRICE_DAYS = (
+    "symbol string, day date, ts timestamp, row_id bigint, price double, total_volume double, "
+    "prediction_time timestamp, forecast_id bigint, predicted_price double"
 )
 DAILY_SENTIMENT = (
     "day date, total bigint, positive bigint, negative bigint, neutral bigint, sentiment_ratio double"

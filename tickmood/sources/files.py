@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
+import functools
 import json
 import posixpath
 import uuid
 from collections.abc import Callable
 from typing import Any
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
+@functools.lru_cache(maxsize=1)
+def _hadoop(context: SparkContext) -> tuple[Any, Any]:
+    """Hadoop's path class and settings. Looking them up takes more calls into the JVM than most operations do."""
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+    path_class, settings = _hadoop(spark.sparkContext)
+    located = path_class(path)
+    return located.getFileSystem(settings), located
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -28,10 +37,15 @@ def uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(located).toUri().toASCIIString()
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything in a folder."""
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a single file."""
     system, located = _resolve(spark, path)
-    return system.getContentSummary(located).getLength()
+    return system.isFile(located)
+
+
+def holds_data(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a file, or a folder with anything in it that is not hidden from readers."""
+    return is_file(spark, path) or bool(matching(spark, f"{path}/[!_.]*"))
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:

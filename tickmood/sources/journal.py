@@ -1,38 +1,33 @@
 """Output folders that a job can safely write again after a failure.
 
-Each write goes to a sub-folder of its own, ``write=<number>-<append|replace>-<name>``, which appears whole
-or not at all. A name is written once, so a retried load or a replayed micro-batch adds nothing. Replacing
-only hides earlier writes from readers, so a job can read and replace a table in a single pass, and a
-failure can never lose stored rows. A folder has one writing job at a time.
+Each write goes to a sub-folder of its own, ``write=<number>``, which appears whole or not at all. A name is
+written once, so a retried load or a replayed micro-batch adds nothing. Replacing only hides earlier writes from
+readers, so a job can read and replace a table in a single pass, and a failure can never lose stored rows.
+
+Numbers have no gaps and each name leaves a marker, so neither writing nor reading lists the earlier writes.
+A folder has one writing job at a time.
 """
 
 from __future__ import annotations
 
-import itertools
 import re
 import uuid
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
-from datetime import date
+from collections.abc import Callable, Iterable
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmood.ranges import DayRange, MinuteRange
-from tickmood.schemas import column_names, column_types
 from tickmood.sources import files
-from tickmood.workspace import defaulting
 
-_NAME = r"[A-Za-z0-9_.-]+"
-_NUMBER_DIGITS = 9
-_WRITE_FOLDER = re.compile(rf".*/write=(\d+)-(append|replace)-({_NAME})")
-# What Spark calls the partition of rows whose day is null.
-_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+APPEND, REPLACE = "append", "replace"
+WRITES_PER_BATCH_SETTING = "spark.tickmood.writesPerBatch"
+_NOTICE, _NOTICE_SCHEMA = "_notice/write.json", "number int, kind string, name string, since int"
 
 
 def checked_name(name: str) -> str:
     """The name of a write or a run, which must be usable as a folder name."""
-    if not re.fullmatch(_NAME, name) or name[0] in "._":
+    if not re.fullmatch(r"[A-Za-z0-9_.-]+", name) or name[0] in "._":
         raise ValueError(f"{name!r} must start with a letter or digit and hold only those, '.', '_' and '-'")
     return name
 
@@ -44,18 +39,37 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Write:
-    """One finished write of a journal."""
+    """One finished write of a journal. ``since`` is the number of the last replacement up to it, or 0."""
 
-    path: str
     number: int
-    replaces: bool
+    kind: str
     name: str
+    since: int
 
     @classmethod
-    def at(cls, path: str) -> Write:
-        """The write that a folder holds."""
-        number, kind, name = _WRITE_FOLDER.fullmatch(path).groups()
-        return cls(path, int(number), kind == "replace", name)
+    def announced(cls, notices: DataFrame) -> list[Write]:
+        """The writes in a batch of :meth:`Journal.notices`, oldest first."""
+        return [cls(*notice) for notice in sorted(notices.collect())]
+
+
+@dataclass(frozen=True)
+class Followed:
+    """A stream whose batches are whole writes. Spark tracks the writes' notices, and ``load`` reads their rows."""
+
+    notices: DataFrame
+    load: Callable[[list[Write]], DataFrame]
+
+    @property
+    def sparkSession(self) -> SparkSession:
+        """The session, as a streaming frame gives it."""
+        return self.notices.sparkSession
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Followed:
+        """The stream with a step applied to each batch, as for a streaming frame."""
+        return Followed(self.notices, lambda writes: step(self.load(writes)))
+
+
+Stream = DataFrame | Followed
 
 
 class Journal:
@@ -63,30 +77,58 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str, schema: str | None = None, layout: str = "parquet"):
         self.spark, self.path, self.schema, self.layout = spark, path.rstrip("/"), schema, layout
-
-    def writes(self) -> list[Write]:
-        """The finished writes, oldest first."""
-        return [Write.at(path) for path in files.matching(self.spark, f"{self.path}/write=*")]
+        self._known_writes, self._last_read = 0, None
+
+    def folder(self, number: int) -> str:
+        """Where a write keeps its files."""
+        return f"{self.path}/write={number:09d}"
+
+    def n_writes(self) -> int:
+        """How many writes have finished, found by probing in strides that double."""
+        count, stride = self._known_writes, 1
+        while stride:
+            found = files.exists(self.spark, self.folder(count + stride - 1))
+            count, stride = (count + stride, 2 * stride) if found else (count, stride // 2)
+        self._known_writes = count
+        return count
+
+    def last(self, before: str | None = None) -> Write | None:
+        """The latest write, or the one before a named write if that has finished."""
+        end = self.number_of(before) if before else None
+        end = self.n_writes() if end is None else end
+        if not end:
+            return None
+        write = self._last_read
+        if write is None or write.number != end - 1:
+            self._last_read = write = Write(**files.read_json(self.spark, f"{self.folder(end - 1)}/{_NOTICE}"))
+        return write
+
+    def number_of(self, name: str) -> int | None:
+        """The number of a named write, if it has finished."""
+        return self._number_of(name, self.last())
 
     def has(self, name: str) -> bool:
         """Whether a write of this name has finished."""
-        return any(write.name == name for write in self.writes())
+        return self.number_of(name) is not None
 
-    def commit(self, name: str | None, fill: Callable[[str], None], replaces: bool = False) -> bool:
+    def commit(self, name: str | None, fill: Callable[[str], None], kind: str = APPEND) -> bool:
         """Add the folder that ``fill`` writes. Returns false, doing nothing, if the name is taken."""
-        name = checked_name(name or uuid.uuid4().hex)
-        earlier = self.writes()
-        if any(write.name == name for write in earlier):
+        name, last = checked_name(name or uuid.uuid4().hex), self.last()
+        if self._number_of(name, last) is not None:
             return False
+        number = last.number + 1 if last else 0
+        write = Write(number, kind, name, last.since if last and kind != REPLACE else number)
 
         def fill_alone(folder: str) -> None:
             fill(folder)
-            if self.writes() != earlier:
+            files.write_json(self.spark, f"{folder}/{_NOTICE}", asdict(write))
+            if self.n_writes() != number:
                 raise RuntimeError(f"another job wrote to {self.path} meanwhile, so {name} was not added")
 
-        number = earlier[-1].number + 1 if earlier else 0
-        kind = "replace" if replaces else "append"
-        files.publish_folder(self.spark, f"{self.path}/write={number:0{_NUMBER_DIGITS}d}-{kind}-{name}", fill_alone)
+        # The latest write is known by its notice. It gets its marker here, before another takes that place.
+        if last:
+            files.make_folder(self.spark, f"{self.path}/_names/{last.name}/{last.number}")
+        files.publish_folder(self.spark, self.folder(number), fill_alone)
         return True
 
     def append(self, rows: DataFrame, name: str) -> bool:
@@ -95,133 +137,41 @@ class Journal:
 
     def replace(self, rows: DataFrame, name: str | None = None) -> bool:
         """Make these rows the whole content, once per name if one is given."""
-        return self.commit(name, rows.write.format(self.layout).save, replaces=True)
+        return self.commit(name, rows.write.format(self.layout).save, REPLACE)
 
-    def current_folders(self, before: str | None = None) -> list[str]:
+    def current_writes(self, before: str | None = None) -> range:
         """The last replacement and the appends after it, up to the write named ``before`` if there is one."""
-        writes = list(itertools.takewhile(lambda write: write.name != before, self.writes()))
-        start = max((write.number for write in writes if write.replaces), default=0)
-        return [write.path for write in writes if write.number >= start]
+        last = self.last(before)
+        return range(last.since, last.number + 1) if last else range(0)
 
     def superseded_folders(self) -> list[str]:
-        """Folders whose files are no longer read, for a retention job to empty."""
-        current = set(self.current_folders())
-        return [write.path for write in self.writes() if write.path not in current]
+        """Folders whose data files are no longer read, for a retention job to clear."""
+        return [self.folder(number) for number in range(self.current_writes().start)]
 
     def read(self, before: str | None = None) -> DataFrame:
         """The rows as they stand now, or stood before a named write. Later writes don't change the frame."""
-        return self._load(self.current_folders(before))
+        return self._load(self.current_writes(before))
 
     def read_write(self, name: str) -> DataFrame:
         """The rows of one write."""
-        return self._load([write.path for write in self.writes() if write.name == name])
-
-    def _load(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).format(self.layout).load(folders)
-
-
-class DayTable:
-    """A Parquet table organised by day, whose days can be appended to or replaced one by one.
-
-    Files are sorted by the ``order`` columns, so filters on those skip row groups. Only lists of days are
-    ever collected, and the calendar bounds those.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, day: Column, order: Sequence[str] = ()):
-        self.spark, self.schema, self.day, self.order = spark, schema, day, order
-        self.journal = Journal(spark, path)
-
-    def read(self, period: DayRange | MinuteRange | None = None) -> DataFrame:
-        """The rows as they stand now. With a period, the files of other days are not even listed."""
-        return self._read(lambda day: period is None or period.touches(_as_date(day)))
-
-    def follow(self) -> DataFrame:
-        """The appended rows as a stream. Replacements repeat earlier rows and are left out."""
-        appends = f"{self.journal.path}/write={'?' * _NUMBER_DIGITS}-append-*"
-        return self.spark.readStream.schema(self.schema).parquet(appends, recursiveFileLookup=True)
-
-    def days_of(self, rows: DataFrame) -> set[str]:
-        """The days of this table that ``rows`` belong to, as its folders name them."""
-        days = rows.select(self.day.cast("string")).distinct().collect()
-        return {day or _NO_DAY for (day,) in days}
-
-    def read_days(self, days: Collection[str]) -> DataFrame:
-        """The rows of some days."""
-        return self._read(days.__contains__)
-
-    def append(self, rows: DataFrame, name: str) -> bool:
-        """Add rows once per name, creating the table if it is absent."""
-        return self.journal.commit(name, lambda folder: self._write(rows, folder))
-
-    def unseen(self, rows: DataFrame, keys: list[str]) -> DataFrame:
-        """The rows whose keys the table lacks. Only their days are read, so equal keys must share a day."""
-        return rows.join(self.read_days(self.days_of(rows)).select(*keys), keys, "left_anti")
-
-    def replace_days(self, rows: DataFrame, name: str | None = None, also: Collection[str] = ()) -> bool:
-        """Replace the days that ``rows`` cover and empty the rest of ``also``. Other days stay."""
-
-        def fill(folder: str) -> None:
-            self._write(rows, folder)
-            written = {path.rpartition("=")[2] for path in files.matching(self.spark, f"{folder}/day=*")}
-            for day in set(also) - written:
-                files.make_folder(self.spark, f"{folder}/day={day}")
-
-        return self.journal.commit(name, fill, replaces=True)
-
-    def replace_all(self, rows: DataFrame, name: str | None = None) -> bool:
-        """Make these rows the whole table."""
-        return self.replace_days(rows, name, also=self._current_folders())
-
-    def upsert(self, rows: DataFrame, keys: list[str], name: str | None = None) -> bool:
-        """Insert or update rows by key, rewriting only their days. A key must never change its day."""
-        days = self.days_of(rows)
-        kept = self.read_days(days).join(rows.select(*keys), keys, "left_anti")
-        return bool(days) and self.replace_days(kept.unionByName(rows, allowMissingColumns=True), name)
-
-    def superseded_folders(self) -> list[str]:
-        """Day folders that are no longer read, for a retention job to remove."""
-        current = {folder for folders in self._current_folders().values() for folder in folders}
-        return [folder for folder in self._day_folders() if folder not in current]
-
-    def _day_folders(self) -> list[str]:
-        return files.matching(self.spark, f"{self.journal.path}/write=*/day=*")
-
-    def _current_folders(self) -> dict[str, list[str]]:
-        current: dict[str, list[str]] = {}
-        for folder in self._day_folders():
-            write, _, day = folder.rpartition("/day=")
-            if Write.at(write).replaces:
-                current[day] = []
-            current.setdefault(day, []).append(folder)
-        return current
-
-    def _read(self, wanted: Callable[[str], bool]) -> DataFrame:
-        folders = [path for day, paths in self._current_folders().items() if wanted(day) for path in paths]
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.journal.path)
-        # By default Spark would start a task for every folder that it lists.
-        cores = self.spark.sparkContext.defaultParallelism
-        with defaulting(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores):
-            return reader.parquet(*folders).selectExpr(*column_names(self.schema))
-
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        given = set(rows.columns)
-        declared = [
-            f"cast({name if name in given else 'null'} as {kind}) as {name}"
-            for name, kind in column_types(self.schema).items()
-        ]
-        # Rebalancing splits a heavy day over many tasks and gives a light day a single file.
-        by_day = rows.selectExpr(*declared).withColumn("day", self.day).hint("rebalance", "day")
-        # A small write still opens a file per day, so it must not be merged into a single task.
-        with defaulting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
-            by_day.sortWithinPartitions("day", *self.order).write.partitionBy("day").parquet(folder)
-
-
-def _as_date(day: str) -> date | None:
-    try:
-        return date.fromisoformat(day)
-    except ValueError:
-        return None
+        return self._load({self.number_of(name)} - {None})
+
+    def notices(self) -> DataFrame:
+        """A stream with a row per write. A batch takes only so many, and the rest of a backlog waits its turn."""
+        reader = self.spark.readStream.option("maxFilesPerTrigger", self.spark.conf.get(WRITES_PER_BATCH_SETTING, "32"))
+        return reader.schema(_NOTICE_SCHEMA).json(f"{self.path}/write=*/{_NOTICE}", recursiveFileLookup=True)
+
+    def follow(self) -> Followed:
+        """The rows of all writes as a stream."""
+        return Followed(self.notices(), lambda writes: self._load(write.number for write in writes))
+
+    def _number_of(self, name: str, last: Write | None) -> int | None:
+        if not last or last.name == name:
+            return last and last.number
+        markers = files.matching(self.spark, f"{self.path}/_names/{checked_name(name)}/*")
+        return int(markers[0].rpartition("/")[2]) if markers else None
+
+    def _load(self, numbers: Iterable[int]) -> DataFrame:
+        if folders := [self.folder(number) for number in numbers]:
+            return self.spark.read.schema(self.schema).format(self.layout).load(folders)
+        return no_rows(self.spark, self.schema)

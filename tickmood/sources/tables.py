@@ -7,13 +7,8 @@ from pyspark.sql import functions as F
 
 from tickmood import schemas
 from tickmood.functions.times import day_of, parse_time
-from tickmood.ranges import DayRange, MinuteRange
-from tickmood.sources import files
-from tickmood.sources.journal import DayTable, Journal
-
-# Tables whose rows cost far more to parse or tokenize than to move.
-_COSTLY_ROWS = {"trade_frames", "bar_messages", "archive_lines", "article_pages", "labelled_news"}
-_SPREAD_BELOW_BYTES_PER_CORE = 16 << 20
+from tickmood.sources.day_table import DayTable
+from tickmood.sources.journal import Journal
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -22,24 +17,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of a data folder with its declared schema.
-
-    A small file has too few row groups to occupy the cluster, so its rows are spread over the cores if
-    they are costly. A large table is left to Spark's own splits and gains no shuffle.
-    """
-    path = table_path(data_dir, name)
-    rows = spark.read.schema(schemas.DATASET[name]).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if name in _COSTLY_ROWS and files.total_bytes(spark, path) < cores * _SPREAD_BELOW_BYTES_PER_CORE:
-        return rows.repartition(cores)
-    return rows
-
-
-def read_stored(table: DayTable, period: DayRange | MinuteRange | None = None) -> DataFrame:
-    """The rows at a table's location, be it one that jobs maintain or plain Parquet from elsewhere."""
-    if table.journal.writes():
-        return table.read(period)
-    return table.spark.read.schema(table.schema).parquet(table.journal.path)
+    """Read a table of a data folder with its declared schema."""
+    return spark.read.schema(schemas.DATASET[name]).parquet(table_path(data_dir, name))
 
 
 def set_aside(rows: DataFrame, path: str, name: str) -> None:
@@ -58,13 +37,13 @@ def bar_table(spark: SparkSession, path: str) -> DayTable:
 
 
 def forecast_table(spark: SparkSession, path: str) -> DayTable:
-    """Forecast records, by the day of their bar. Reports read their prices from it."""
-    return DayTable(spark, path, schemas.FORECAST_TABLE, day_of("ts"), ["symbol", "ts"])
+    """Forecast records, by the day of their bar and that of their target. Reports read their prices from it."""
+    return DayTable(spark, path, schemas.FORECAST_TABLE, day_of("ts"), ["symbol", "ts"], day_of("prediction_time"))
 
 
 def news_table(spark: SparkSession, path: str) -> DayTable:
-    """Scored articles, by publish day. Reports read their news from it."""
-    return DayTable(spark, path, schemas.NEWS_TABLE, day_of("date_time"))
+    """Scored articles, by publish day and that of their retrieval. Reports read their news from it."""
+    return DayTable(spark, path, schemas.NEWS_TABLE, day_of("date_time"), second_day=day_of("retrieved_at"))
 
 
 def article_table(spark: SparkSession, path: str) -> DayTable:

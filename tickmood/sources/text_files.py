@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tickmood import schemas
 from tickmood.operators.ordering import row_count, with_running
 from tickmood.sources import files
 
+BYTES_PER_BATCH_SETTING = "spark.tickmood.bytesPerBatch"
+
 # Quotes inside a field are doubled, and a quoted field may span lines.
 _CSV_DIALECT = {"quote": '"', "escape": '"', "multiLine": "true"}
 # Such files cannot be split for reading, so written ones are kept small.
@@ -34,12 +39,25 @@ def number_lines(rows: DataFrame) -> DataFrame:
     return numbered.withColumn("line_id", F.col("number")).select(*rows.columns)
 
 
+def _in_bounded_batches(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes new files up to a size in each batch, oldest first, and leaves the rest for the next."""
+    return spark.readStream.option("maxBytesPerTrigger", spark.conf.get(BYTES_PER_BATCH_SETTING, str(8 << 30)))
+
+
+def follow_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of a Parquet file, or of those that land in a folder, as a stream that takes each file once."""
+    folder, name = posixpath.split(path)
+    # A stream needs a folder or a pattern, so a single file is written as a pattern that only it matches.
+    pattern = posixpath.join(folder, f"{{{name}}}") if files.is_file(spark, path) else path
+    return _in_bounded_batches(spark).schema(schema).parquet(pattern, recursiveFileLookup=True)
+
+
 def read_trade_frames(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
     """Read the JSON lines that the feed collector lands: ``frame_id``, ``received_at`` and ``payload``.
 
     A damaged line becomes a frame without a time that holds the line's text, so decoding sets it aside.
     """
-    reader = spark.readStream if stream else spark.read
+    reader = _in_bounded_batches(spark) if stream else spark.read
     landed = reader.schema(f"{schemas.TRADE_FRAMES}, damage string")
     frames = landed.option("timeZone", "UTC").json(path, columnNameOfCorruptRecord="damage", recursiveFileLookup=True)
     return frames.select("frame_id", "received_at", F.coalesce("payload", "damage").alias("payload"))
@@ -47,7 +65,7 @@ def read_trade_frames(spark: SparkSession, path: str, stream: bool = False) -> D
 
 def read_article_pages(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
     """Read search responses landed one to a file. A file's modification time is its retrieval time."""
-    reader = spark.readStream if stream else spark.read
+    reader = _in_bounded_batches(spark) if stream else spark.read
     return reader.text(path, wholetext=True).select(
         F.xxhash64("_metadata.file_path").alias("page_id"),
         F.col("_metadata.file_modification_time").alias("retrieved_at"),
@@ -67,15 +85,16 @@ def read_run_log(spark: SparkSession, path: str, symbol: str) -> DataFrame:
 
 
 def read_price_csv(
-    spark: SparkSession, path: str, symbol: str | None = None, line_end: str | None = None
+    spark: SparkSession, path: str, symbol: str | None = None, line_end: str | None = None, multi_line: bool = False
 ) -> DataFrame:
     """Read daily price files as price history, choosing ``Date`` and ``Close`` by name.
 
     Files name their instrument in a ``Symbol`` column, or all belong to ``symbol``. A ``Line`` column, if
     there is one, orders the rows; otherwise their place in the files does. All files must share a header.
-    Line ends are detected unless ``line_end`` is given.
+    Line ends are detected unless ``line_end`` is given. A large file is shared among tasks, unless ``multi_line``
+    allows line breaks inside quoted fields.
     """
-    dialect = {**_CSV_DIALECT, "header": "true", **({"lineSep": line_end} if line_end else {})}
+    dialect = {**_CSV_DIALECT, "header": "true", "multiLine": multi_line, **({"lineSep": line_end} if line_end else {})}
     header = spark.read.options(**dialect).csv(path).columns
     missing = [name for name in ["Date", "Close"] + ([] if symbol else ["Symbol"]) if name not in header]
     if missing:

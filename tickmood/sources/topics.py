@@ -1,8 +1,9 @@
 """Topics of UTF-8 JSON messages, on a Kafka broker or in a folder.
 
-Publishers hand over ``key`` and ``payload``. Subscribers get ``msg_id``, ``sent_at``, ``payload`` and
-``key``, where ``msg_id`` is unique and grows in the order in which a key's messages were published.
-Subscriptions start at the earliest message and resume from the offsets in the stream's progress folder.
+Publishers hand over ``key`` and ``payload``, and may mark a message as the ``correction`` of an earlier one.
+Subscribers also get ``sent_at`` and ``msg_id``, which is unique and grows in the order in which a key's messages
+were published. Subscriptions start at the earliest message, work off a backlog in bounded batches, and resume
+from the stream's progress folder.
 """
 
 from __future__ import annotations
@@ -12,13 +13,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tickmood import schemas
 from tickmood.sources import files
-from tickmood.sources.journal import Journal
+from tickmood.sources.journal import Followed, Journal
 from tickmood.workspace import checkpointed
 
 # monotonically_increasing_id() keeps a row's place within its partition in this many low bits.
@@ -26,10 +26,8 @@ _ROW_BITS = 33
 _MAX_BROKER_PARTITIONS = 1 << 16
 
 
-def stream_folder(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
-    """Follow a folder of Parquet files. Each batch takes every new file, so no write is ever split."""
-    files.make_folder(spark, path)
-    return spark.readStream.schema(schema).parquet(path, recursiveFileLookup=True)
+def _is_correction(messages: DataFrame) -> Column:
+    return F.col("correction") if "correction" in messages.columns else F.lit(False)
 
 
 @dataclass(frozen=True)
@@ -41,22 +39,26 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame, name: str, order: Sequence[str] = ()) -> None:
         """Send messages, each key's by the ``order`` columns if any are given."""
-        journal = Journal(self.spark, self.path)
 
         def fill(folder: str) -> None:
-            earlier = journal.writes()
-            first_id = files.read_json(self.spark, f"{earlier[-1].path}/_next_id") if earlier else 0
             # A range sort keeps every key in order while still splitting a busy one over tasks.
             in_order = messages.orderBy(*order) if order else messages
-            numbered, next_id = _numbered(in_order.select("key", "payload"), first_id)
+            sent = in_order.select("key", "payload", _is_correction(messages).alias("correction"))
+            numbered, next_id = _numbered(sent, self.next_id())
             numbered.withColumn("sent_at", F.current_timestamp()).write.parquet(folder)
             files.write_json(self.spark, f"{folder}/_next_id", next_id)
 
-        journal.commit(name, fill)
+        Journal(self.spark, self.path).commit(name, fill)
 
-    def subscribe(self) -> DataFrame:
-        """The messages as a stream."""
-        return stream_folder(self.spark, self.path, schemas.KEYED_MESSAGES)
+    def next_id(self) -> int:
+        """The id that the next message will get."""
+        journal = Journal(self.spark, self.path)
+        n_writes = journal.n_writes()
+        return files.read_json(self.spark, f"{journal.folder(n_writes - 1)}/_next_id") if n_writes else 0
+
+    def subscribe(self) -> Followed:
+        """The messages as a stream. A publication is never split between batches, so its order holds."""
+        return Journal(self.spark, self.path, schemas.KEYED_MESSAGES).follow()
 
     def read(self) -> DataFrame:
         """All messages so far."""
@@ -81,11 +83,18 @@ class KafkaTopic:
     spark: SparkSession
     servers: str
     topic: str
+    messages_per_batch: int = 10_000_000
 
     @property
     def read_options(self) -> dict[str, str]:
         """Connector options of a subscription."""
-        return {"kafka.bootstrap.servers": self.servers, "subscribe": self.topic, "startingOffsets": "earliest"}
+        return {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": self.topic,
+            "startingOffsets": "earliest",
+            "maxOffsetsPerTrigger": str(self.messages_per_batch),
+            "includeHeaders": "true",
+        }
 
     @property
     def write_options(self) -> dict[str, str]:
@@ -107,7 +116,8 @@ class KafkaTopic:
 
 def to_broker_records(messages: DataFrame, name: str, order: Sequence[str] = ()) -> DataFrame:
     """Messages as the Kafka sink takes them. A header names the publication, so a resend can be told."""
-    header = F.struct(F.lit("publication").alias("key"), F.lit(name).cast("binary").alias("value"))
+    kind = F.when(_is_correction(messages), "correction").otherwise("publication")
+    header = F.struct(kind.alias("key"), F.lit(name).cast("binary").alias("value"))
     if order:
         # A broker keeps a key's order only if one producer sends all its messages.
         messages = messages.repartition("key").sortWithinPartitions(*order)
@@ -125,6 +135,7 @@ def from_broker_records(records: DataFrame) -> DataFrame:
         F.col("timestamp").alias("sent_at"),
         F.col("value").cast("string").alias("payload"),
         F.col("key").cast("string"),
+        F.coalesce(F.array_contains("headers.key", "correction"), F.lit(False)).alias("correction"),
     )
 
 

@@ -1,6 +1,6 @@
 """The live jobs, on Structured Streaming.
 
-Each takes a streaming frame, its output locations and a ``progress`` folder, and returns the started query.
+Each takes its input streams, its output locations and a ``progress`` folder, and returns the started query.
 Started again with the same folder, it resumes with nothing lost or doubled. With ``every`` it keeps running
 at that interval; without, it works off what has arrived and stops.
 """

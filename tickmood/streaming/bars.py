@@ -1,13 +1,14 @@
 """Live bars: by time of receipt from the raw feed, or by trade time from a stream of trades.
 
 A bar is finished when the collector's clock, the latest time of receipt so far, is ``grace`` past its end.
-Trades for a finished bar go to ``rejects`` as ``late``, beside the unusable ones. A watermark would drop
-them without a trace, and one trade that a venue dates in the future would close every bar early. So the
-jobs carry their open bars from batch to batch themselves, as a table in the progress folder.
+The jobs carry their open bars from batch to batch themselves, as a table in the progress folder. A watermark
+would drop the trades for a finished bar without a trace, and one trade that a venue dates in the future would
+close every bar early.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,25 +16,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickmood import schemas
-from tickmood.functions.times import micros
-from tickmood.operators.bars import Cadence, check_trades, merge_bars, single_trade_bars, usable_trades
+from tickmood.functions.times import day_of, micros
+from tickmood.operators.bars import BAR_KEY, Cadence, check_trades, merge_bars, single_trade_bars, usable_trades
 from tickmood.operators.decoding import OK, accepted, decode_frames, rejected
 from tickmood.operators.encoding import as_bar_messages
 from tickmood.sources import files
-from tickmood.sources.journal import Journal
+from tickmood.sources.journal import REPLACE, Journal, Stream
 from tickmood.sources.tables import bar_table, set_aside
 from tickmood.sources.topics import Topic
-from tickmood.streaming.runner import Sink, mark_finished, start
+from tickmood.streaming.runner import mark_finished, start
 from tickmood.workspace import cached
 
 GRACE = timedelta(minutes=10)
 
-# In the raw feed, a trade is placed by its frame and its position in it.
-_FEED_BARS = schemas.BARS.replace("last_seq bigint", "last_seq struct<frame_id: bigint, pos: int>")
+# Takes a batch's finished bars, its name, and the days on which it has trades for bars that were finished before.
+_Delivery = Callable[[DataFrame, str, Collection[str]], object]
 
 
 def publish_feed_bars(
-    frames: DataFrame,
+    frames: Stream,
     topic: Topic,
     bars: str,
     rejects: str,
@@ -41,19 +42,29 @@ def publish_feed_bars(
     cadence: Cadence = Cadence(),
     grace: timedelta = GRACE,
     every: timedelta | None = None,
+    symbols: Collection[str] = (),
 ) -> StreamingQuery:
-    """Fold feed frames into bars by time of receipt, and send finished ones to the topic and the bar table."""
-    trades = decode_frames(frames).withColumns({"time": F.col("received_at"), "seq": F.struct("frame_id", "pos")})
-    return _fold(trades, _FEED_BARS, _publisher(topic, bars), rejects, progress, cadence, grace, every)
+    """Fold feed frames into bars by time of receipt, and send finished ones to the topic and the bar table.
+
+    Every trade counts, in whatever order frames land. One for a finished bar updates it in the table, and the bar
+    is published again, marked as a correction. Given ``symbols``, the trades of all others are passed over.
+    """
+
+    def trades_in(landed: DataFrame) -> DataFrame:
+        trades = decode_frames(landed).withColumns({"time": F.col("received_at"), "seq": F.col("frame_id")})
+        return trades.where(F.isnull("symbol") | F.col("symbol").isin(list(symbols))) if symbols else trades
+
+    deliver = _publisher(topic, bars)
+    return _fold(frames.transform(trades_in), deliver, rejects, progress, cadence, grace, every, refuse_late=False)
 
 
 def finish_feed_bars(spark: SparkSession, topic: Topic, bars: str, progress: str) -> None:
     """Send the bars that a stopped :func:`publish_feed_bars` still holds open, when the feed has ended."""
-    _publisher(topic, bars)(_open_bars(spark, progress, _FEED_BARS).read(), mark_finished(spark, progress))
+    _publisher(topic, bars)(_open_bars(spark, progress).read(), mark_finished(spark, progress), ())
 
 
 def build_trade_bars(
-    trades: DataFrame,
+    trades: Stream,
     bars: str,
     rejects: str,
     progress: str,
@@ -61,14 +72,20 @@ def build_trade_bars(
     grace: timedelta = GRACE,
     every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Fold trades into bars by trade time, and append finished ones to the bar table."""
-    table = bar_table(trades.sparkSession, bars)
-    return _fold(check_trades(trades), schemas.BARS, table.append, rejects, progress, cadence, grace, every)
+    """Fold trades into bars by trade time, and append finished ones to the bar table.
+
+    These bars are final: a trade that is received after its bar was finished goes to ``rejects`` as ``late``.
+    """
+
+    def append(finished: DataFrame, name: str, reopened_days: Collection[str]) -> None:
+        bar_table(trades.sparkSession, bars).append(finished, name)
+
+    return _fold(trades.transform(check_trades), append, rejects, progress, cadence, grace, every, refuse_late=True)
 
 
 def finish_trade_bars(spark: SparkSession, bars: str, progress: str) -> None:
     """Append the bars that a stopped :func:`build_trade_bars` still holds open, when trades have ended."""
-    bar_table(spark, bars).append(_open_bars(spark, progress, schemas.BARS).read(), mark_finished(spark, progress))
+    bar_table(spark, bars).append(_open_bars(spark, progress).read(), mark_finished(spark, progress))
 
 
 def watermarked_bars(trades: DataFrame, cadence: Cadence = Cadence(), grace: timedelta = GRACE) -> DataFrame:
@@ -82,30 +99,44 @@ def watermarked_bars(trades: DataFrame, cadence: Cadence = Cadence(), grace: tim
     return bars.withColumn("bar_time", F.col("span.end")).select(*schemas.column_names(schemas.BARS))
 
 
-def _publisher(topic: Topic, bars: str) -> Sink:
-    def publish(finished: DataFrame, name: str) -> None:
-        bar_table(topic.spark, bars).append(finished.drop("last_seq"), name)
-        topic.publish(as_bar_messages(finished), name, order=["bar_time", "trade_date", "symbol"])
+def _publisher(topic: Topic, bars: str) -> _Delivery:
+    table, order = bar_table(topic.spark, bars), ["bar_time", "trade_date", "symbol"]
+
+    def publish(finished: DataFrame, name: str, reopened_days: Collection[str]) -> None:
+        if table.journal.has(name):
+            return
+        if not reopened_days:
+            topic.publish(as_bar_messages(finished), name, order)
+            table.append(finished, name)
+            return
+        # A replayed batch must not find its own trades in the stored bars.
+        corrections = f"{name}-corrections"
+        stored = table.read_days(reopened_days, before=corrections).join(finished.select(*BAR_KEY), BAR_KEY, "left_semi")
+        parts = finished.unionByName(stored.withColumn("n_stored", F.lit(1)), allowMissingColumns=True)
+        with cached(merge_bars(parts, counters=["n_stored"]).withColumn("correction", F.isnotnull("n_stored"))) as whole:
+            topic.publish(as_bar_messages(whole), name, order)
+            table.upsert(whole.where("correction"), BAR_KEY, corrections)
+            table.append(whole.where("NOT correction"), name)
 
     return publish
 
 
-def _open_bars(spark: SparkSession, progress: str, schema: str) -> Journal:
-    return Journal(spark, f"{progress}/open_bars", schema)
+def _open_bars(spark: SparkSession, progress: str) -> Journal:
+    return Journal(spark, f"{progress}/open_bars", schemas.BARS)
 
 
 def _fold(
-    checked: DataFrame,
-    schema: str,
-    sink: Sink,
+    checked: Stream,
+    deliver: _Delivery,
     rejects: str,
     progress: str,
     cadence: Cadence,
     grace: timedelta,
     every: timedelta | None,
+    refuse_late: bool,
 ) -> StreamingQuery:
     spark = checked.sparkSession
-    held = _open_bars(spark, progress, schema)
+    held = _open_bars(spark, progress)
 
     def is_finished(bar_end: Column, clock: Column) -> Column:
         return F.unix_micros(bar_end) + micros(grace) < clock
@@ -113,20 +144,23 @@ def _fold(
     def fold(batch: DataFrame, name: str) -> None:
         if held.has(name):
             return
-        last_clock = next((files.read_json(spark, f"{path}/_clock") for path in held.current_folders()), None)
-        arrival = F.greatest(F.unix_micros("received_at"), F.lit(last_clock))
-        is_late = (F.col("status") == OK) & is_finished(cadence.bar_end("time"), arrival)
-        timed = batch.withColumn("status", F.when(is_late, "late").otherwise(F.col("status")))
-        set_aside(rejected(timed), rejects, name)
-        (clock,) = batch.agg(F.max(arrival)).first()
+        last_clock = next((files.read_json(spark, f"{held.folder(last)}/_clock") for last in held.current_writes()), None)
+        arrival, bar_end = F.greatest(F.unix_micros("received_at"), F.lit(last_clock)), cadence.bar_end("time")
+        if refuse_late:
+            is_late = (F.col("status") == OK) & is_finished(bar_end, arrival)
+            batch = batch.withColumn("status", F.when(is_late, "late").otherwise(F.col("status")))
+        set_aside(rejected(batch), rejects, name)
+        reopens = (F.col("status") == OK) & is_finished(bar_end, F.lit(last_clock))
+        reopened_day = F.when(reopens, day_of("time").cast("string"))
+        clock, reopened_days = batch.agg(F.max(arrival), F.collect_set(reopened_day)).first()
         finished = is_finished(F.col("bar_time"), F.lit(clock))
-        with cached(merge_bars(single_trade_bars(accepted(timed), cadence).unionByName(held.read()))) as merged:
+        with cached(merge_bars(single_trade_bars(accepted(batch), cadence).unionByName(held.read()))) as merged:
 
             def keep_open(folder: str) -> None:
                 merged.where(~finished).write.parquet(folder)
                 files.write_json(spark, f"{folder}/_clock", clock)
 
-            sink(merged.where(finished), name)
-            held.commit(name, keep_open, replaces=True)
+            deliver(merged.where(finished), name, reopened_days)
+            held.commit(name, keep_open, REPLACE)
 
     return start(checked, fold, progress, every)

@@ -1,8 +1,9 @@
 """Live forecasts: one for each bar, from its symbol's last seven prices.
 
-Each symbol's recent prices are a row of a small table in the progress folder, and a batch continues from
-them with the same running windows that batch jobs use. A per-key state function would instead pull all of
-a symbol's bars through one Python task, which stalls when a busy symbol's backlog is worked off.
+Each symbol's recent prices are a row of a table in the progress folder. A batch picks out the rows of its own
+symbols, continues from them with the running windows that batch jobs use, and appends just those that changed.
+A per-key state function would instead pull all of a symbol's bars through one Python task, which stalls when a
+busy symbol's backlog is worked off.
 """
 
 from __future__ import annotations
@@ -14,32 +15,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickmood import schemas
 from tickmood.functions.columns import last_row
 from tickmood.models.registry import Registry
 from tickmood.operators.decoding import OK, accepted, decode_bar_messages, rejected
-from tickmood.operators.lookup import lookup
+from tickmood.operators.lookup import broadcast_if_small, lookup
 from tickmood.operators.ordering import recent, with_running
 from tickmood.operators.series import WINDOW_SIZE
-from tickmood.operators.windows import HORIZON, forecast_records, full_windows, latest_prices, with_bar_ids
+from tickmood.operators.windows import forecast_records, full_windows, latest_prices, with_bar_ids
 from tickmood.sources import files
 from tickmood.sources.archive import append_archive
-from tickmood.sources.journal import Journal
+from tickmood.sources.journal import Journal, Stream, no_rows
 from tickmood.sources.tables import forecast_table, set_aside
 from tickmood.streaming.runner import Sink, start
-from tickmood.workspace import cached
+from tickmood.workspace import cached, checkpointed
 
 _RECENT_PRICES = "symbol string, last_id bigint, prices array<double>"
+_APPENDS_PER_COMPACTION = 32
 
 
-def topic_bars(messages: DataFrame) -> DataFrame:
+def topic_bars(messages: Stream) -> Stream:
     """A bar topic as input for :func:`forecast_bars`, in message order."""
-    return decode_bar_messages(messages).withColumnRenamed("msg_id", "row_id")
+    return messages.transform(lambda rows: decode_bar_messages(rows).withColumnRenamed("msg_id", "row_id"))
 
 
-def table_bars(bars: DataFrame) -> DataFrame:
+def table_bars(bars: Stream) -> Stream:
     """The rows of a bar table as input for :func:`forecast_bars`, in time order."""
     kept = ["row_id", "symbol", "trade_date", "bar_time", "price", "volume"]
-    return with_bar_ids(bars).select(*kept, F.lit(OK).alias("status"))
+    return bars.transform(lambda rows: with_bar_ids(rows).select(*kept, F.lit(OK).alias("status")))
+
+
+def unserved_symbols(spark: SparkSession, progress: str) -> Journal:
+    """The pointers whose model :func:`forecast_bars` could not load at its last start."""
+    return Journal(spark, f"{progress}/unserved", schemas.POINTERS, layout="json")
 
 
 def archive_sink(spark: SparkSession, path: str, with_id: bool = False) -> Sink:
@@ -54,6 +62,10 @@ def table_sink(spark: SparkSession, path: str) -> Sink:
     return forecast_table(spark, path).append
 
 
+def _newest(price_lists: DataFrame) -> DataFrame:
+    return price_lists.groupBy("symbol").agg(last_row("last_id", "prices").alias("last")).select("symbol", "last.*")
+
+
 def _continue_windows(new_bars: DataFrame, held: DataFrame) -> DataFrame:
     """The held prices followed by the new bars, each with the ``prices`` up to it and the ``last_id``."""
     earlier = held.select("symbol", "last_id", F.posexplode("prices").alias("row_id", "price"))
@@ -63,17 +75,17 @@ def _continue_windows(new_bars: DataFrame, held: DataFrame) -> DataFrame:
 
 
 def forecast_bars(
-    bars: DataFrame,
+    bars: Stream,
     registry: Registry,
     sinks: Sequence[Sink],
     rejects: str,
     progress: str,
     history: DataFrame | None = None,
-    horizon: timedelta = HORIZON,
     every: timedelta | None = None,
 ) -> StreamingQuery:
     """Forecast with the models that the registry points at now, and write every forecast to every sink.
 
+    Each forecast targets the horizon that its model was saved with.
     ``history``, a daily series, primes the price lists at the very first start. Bad messages, bars whose id
     their symbol has already passed (``redelivered``) and bars that no model serves (``no_model``) go to
     ``rejects``. The price lists advance only after all sinks have a batch, so a failure between two sinks is
@@ -82,24 +94,35 @@ def forecast_bars(
     version = registry.version()
     current = registry.serving(version)
     held = Journal(bars.sparkSession, f"{progress}/recent_prices", _RECENT_PRICES)
-    if history is not None and not held.writes():
+    if history is not None and not held.n_writes():
         held.replace(latest_prices(history).select("symbol", "prices"))
+    report = unserved_symbols(bars.sparkSession, progress)
+    if current.unserved is not None or report.n_writes():
+        report.replace(current.unserved or no_rows(bars.sparkSession, schemas.POINTERS), version)
 
-    def forecast(batch: DataFrame, name: str) -> None:
-        if held.has(name):
-            return
+    def forecast(batch: DataFrame, before: DataFrame, name: str) -> DataFrame:
         begun_with = files.remembered(registry.spark, f"{progress}/models/{name}", version)
-        serving, before = current if begun_with == version else registry.serving(begun_with), held.read()
+        serving = current if begun_with == version else registry.serving(begun_with)
         status = F.when(F.col("row_id") <= F.col("last_id"), "redelivered").otherwise(F.col("status"))
         checked = lookup(batch, before.select("symbol", "last_id"), ["symbol"]).withColumn("status", status)
-        windows = _continue_windows(accepted(checked).distinct(), before)
-        with cached(serving.forecast(full_windows(windows.where("is_new")))) as scored:
+        windows = _continue_windows(accepted(checked).distinct(), before).where("is_new")
+        with cached(serving.forecast(full_windows(windows))) as scored:
             for sink in sinks:
-                sink(forecast_records(scored.where(F.isnotnull("predicted_price")), horizon), name)
+                sink(forecast_records(scored.where(F.isnotnull("predicted_price")), serving.target("bar_time")), name)
             unserved = scored.where(F.isnull("predicted_price")).withColumn("status", F.lit("no_model"))
             unusable = checked.unionByName(unserved, allowMissingColumns=True).select(*batch.columns)
             set_aside(rejected(unusable), rejects, name)
-        newest = windows.groupBy("symbol").agg(last_row("is_new", "row_id", "last_id", "prices").alias("last"))
-        held.replace(newest.select("symbol", "last.last_id", "last.prices"), name)
+        return _newest(windows)
 
-    return start(bars, forecast, progress, every)
+    def advance(batch: DataFrame, name: str) -> None:
+        if held.has(name):
+            return
+        symbols = broadcast_if_small(batch.select("symbol").distinct())
+        before = checkpointed(_newest(held.read().join(symbols, "symbol", "left_semi")))
+        changed = forecast(batch, before, name)
+        if len(held.current_writes()) < _APPENDS_PER_COMPACTION:
+            held.append(changed, name)
+        else:
+            held.replace(_newest(held.read().unionByName(changed)), name)
+
+    return start(bars, advance, progress, every)

@@ -1,37 +1,39 @@
-"""Live handling of article messages.
+"""Live handling of search responses and article messages.
 
-A copy may come any time later, so no watermark could bound a de-duplication state. Both jobs ask their own
-output table instead, and only about the publish days in the batch.
+A copy may come any time later, so no watermark could bound a de-duplication state. The jobs that store
+articles ask their own output table instead, and only about the publish days in the batch.
 """
 
 from __future__ import annotations
 
-from datetime import MAXYEAR, MINYEAR, date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickmood.functions.labels import Nudge
-from tickmood.functions.times import DAY, day_of
+from tickmood.functions.times import day_of
 from tickmood.operators.decoding import accepted, rejected
-from tickmood.operators.news import as_news, check_articles, delivered_once, first_copies
+from tickmood.operators.news import as_news, check_articles, first_copies, news_id
+from tickmood.plans.ingestion import publish_articles
 from tickmood.plans.scoring import SentimentModel, score_articles
-from tickmood.ranges import DayRange
-from tickmood.sources.tables import article_table, forecast_table, news_table, read_stored, set_aside
+from tickmood.sources.journal import Stream
+from tickmood.sources.tables import article_table, forecast_table, news_table, set_aside
+from tickmood.sources.topics import Topic
 from tickmood.streaming.runner import start
 from tickmood.workspace import cached
 
 
-def _forecast_days(articles: DataFrame) -> DayRange | None:
-    """The days whose forecasts bear on the articles: from the first publish day to the one after the last."""
-    day = day_of("published_at")
-    first, last = articles.where(F.year(day).between(MINYEAR, MAXYEAR)).agg(F.min(day), F.max(day)).first()
-    return DayRange(first, min(last, date.max - DAY) + DAY) if first else None
+def publish_new_responses(
+    pages: Stream, topic: Topic, rejects: str, progress: str, every: timedelta | None = None
+) -> StreamingQuery:
+    """Publish the articles of each search response that no earlier run has read."""
+    return start(pages, lambda batch, name: publish_articles(batch, topic, rejects, name), progress, every, cache=False)
 
 
 def score_news(
-    messages: DataFrame,
+    messages: Stream,
     model: SentimentModel,
     forecasts: str,
     symbol: str,
@@ -41,24 +43,27 @@ def score_news(
     nudge: Nudge = Nudge(),
     every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Label each new message and append it to the news table, nudged by the forecast table as it stands."""
+    """Label each new message and append it to the news table, nudged by the forecast table as it stands.
+
+    A batch opens only the forecasts of its own publish days and of the day after each.
+    """
     spark = messages.sparkSession
     table = news_table(spark, news)
 
     def score(batch: DataFrame, name: str) -> None:
         set_aside(rejected(batch), rejects, name)
-        articles = accepted(batch).withColumn("date_time", F.col("published_at"))
-        days = _forecast_days(articles)
-        known = read_stored(forecast_table(spark, forecasts), days)
-        with cached(table.unseen(delivered_once(articles), ["msg_id"])) as new:
-            scored = score_articles(new, known.where(days.holds("ts")) if days else known, model, symbol, nudge)
-            table.append(as_news(scored), name)
+        articles = accepted(batch).withColumns({"date_time": F.col("published_at"), "news_id": news_id(batch)})
+        day = day_of("published_at")
+        days, next_days = articles.agg(*(F.collect_set(F.date_add(day, ahead).cast("string")) for ahead in (0, 1))).first()
+        known = forecast_table(spark, forecasts).read_days({*days, *next_days})
+        with cached(articles.dropDuplicates(["news_id"]).join(table.read_days(days), "news_id", "left_anti")) as new:
+            table.append(as_news(score_articles(new, known, model, symbol, nudge)), name)
 
-    return start(check_articles(messages), score, progress, every)
+    return start(messages.transform(check_articles), score, progress, every)
 
 
 def keep_new_articles(
-    messages: DataFrame, articles: str, progress: str, every: timedelta | None = None
+    messages: Stream, articles: str, progress: str, every: timedelta | None = None
 ) -> StreamingQuery:
     """Append each article's first message to the article table, under an id made from its content."""
     table = article_table(messages.sparkSession, articles)

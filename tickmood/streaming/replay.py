@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickmood.functions.columns import ColumnOrName, as_column
+from tickmood.functions.documents import JSON_TIMES
 from tickmood.sources import files
 
-# Spark's default for JSON stops at milliseconds.
-_JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-
 
 def even_cuts(rows: DataFrame, order: ColumnOrName, pieces: int) -> list[int]:
     """Values of the integer ``order`` that cut the rows into about equal pieces."""
@@ -20,6 +19,12 @@ def even_cuts(rows: DataFrame, order: ColumnOrName, pieces: int) -> list[int]:
     return rows.select(F.percentile_approx(order, shares, 100)).first()[0] or [0] * len(shares)
 
 
+def stream_folder(spark: SparkSession, feed: str, schema: str | StructType) -> DataFrame:
+    """Follow the Parquet pieces of a replay. Each batch takes every new file, so no piece is ever split."""
+    files.make_folder(spark, feed)
+    return spark.readStream.schema(schema).parquet(feed, recursiveFileLookup=True)
+
+
 def replay(
     rows: DataFrame, order: ColumnOrName, cuts: Sequence[int], feed: str, layout: str = "parquet"
 ) -> Iterator[int]:
@@ -30,7 +35,7 @@ def replay(
     spark, waiting = rows.sparkSession, f"{feed}-waiting"
     piece: Column = sum(((as_column(order) >= cut).cast("int") for cut in cuts), F.lit(0))
     writer = rows.withColumn("piece", piece).write.partitionBy("piece").format(layout)
-    writer.options(**_JSON_TIMES).save(waiting)
+    writer.options(**JSON_TIMES).save(waiting)
     for number in range(len(cuts) + 1):
         files.make_folder(spark, f"{waiting}/piece={number}")
         files.move_folder(spark, f"{waiting}/piece={number}", f"{feed}/piece-{number}")

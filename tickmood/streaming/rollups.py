@@ -1,61 +1,96 @@
-"""Report tables that stay current as forecasts and scored news arrive.
+"""Report tables that stay true as forecasts and scored news arrive, and as stored ones are corrected.
 
-A record counts on its own day however late it comes, so these aggregations have no watermark. Their state
-is one small row per row of the table they maintain.
+Daily totals live in tables by day, because a streaming aggregation could neither take a replaced row back nor
+let go of old days. New rows are folded into their days' totals, replaced days are summed up afresh, and no other
+day is read or written. A source is a table to follow, or any streaming frame of new rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickmood.operators.forecasts import daily_snapshot
-from tickmood.operators.news import daily_sentiment
-from tickmood.operators.overview import affected_days, overview_of_days, running_totals
-from tickmood.sources.journal import DayTable
+from tickmood import schemas
+from tickmood.functions.times import day_of
+from tickmood.operators.forecasts import merge_snapshots, single_record_snapshots
+from tickmood.operators.news import daily_sentiment, merge_sentiment
+from tickmood.operators.overview import merge_price_days, overview_of_days, shown_days, single_record_days
+from tickmood.sources.day_table import Changes, DayTable
+from tickmood.sources.journal import Journal
 from tickmood.sources.tables import overview_table, sentiment_table, snapshot_table
-from tickmood.streaming.runner import start_aggregation
+from tickmood.streaming.runner import start_on_changes
 
 REFRESH_INTERVAL = timedelta(minutes=5)
 
+Source = DayTable | DataFrame
+Step = Callable[[DataFrame], DataFrame]
 
-def _keep_current(
-    totals: DataFrame, table: DayTable, keys: list[str], progress: str, every: timedelta | None
-) -> StreamingQuery:
-    return start_aggregation(totals, "update", lambda rows, name: table.upsert(rows, keys, name), progress, every)
+
+def _session(source: Source) -> SparkSession:
+    return source.spark if isinstance(source, DayTable) else source.sparkSession
+
+
+def _fold(changes: Changes, as_parts: Step, merge: Step, totals: DayTable, name: str) -> set[str]:
+    """Bring a table of daily totals up to date, once per name. Returns the days concerned."""
+    parts = as_parts(changes.rows)
+    if days := totals.days_of(parts) | changes.replaced:
+        totals.replace_days(merge(parts.unionByName(totals.read_days(days - changes.replaced))), name, also=days)
+    return days
 
 
 def maintain_daily_snapshot(
-    forecasts: DataFrame, output: str, progress: str, every: timedelta | None = None
+    forecasts: Source, output: str, progress: str, every: timedelta | None = None
 ) -> StreamingQuery:
     """Keep each symbol's last price, forecast and volume per day, rewriting only the days that change."""
-    table = snapshot_table(forecasts.sparkSession, output)
-    return _keep_current(daily_snapshot(forecasts), table, ["symbol", "day"], progress, every)
+    steps = single_record_snapshots, merge_snapshots, snapshot_table(_session(forecasts), output)
+    return start_on_changes([forecasts], lambda changes, name: _fold(changes, *steps, name), progress, every)
 
 
-def maintain_daily_sentiment(
-    news: DataFrame, output: str, progress: str, every: timedelta | None = None
-) -> StreamingQuery:
+def maintain_daily_sentiment(news: Source, output: str, progress: str, every: timedelta | None = None) -> StreamingQuery:
     """Keep the sentiment counts and ratio per day, rewriting only the days that change."""
-    table = sentiment_table(news.sparkSession, output)
-    return _keep_current(daily_sentiment(news), table, ["day"], progress, every)
+    steps = daily_sentiment, merge_sentiment, sentiment_table(_session(news), output)
+    return start_on_changes([news], lambda changes, name: _fold(changes, *steps, name), progress, every)
 
 
 def maintain_overview(
-    news: DataFrame, forecasts: DataFrame, output: str, progress: str, every: timedelta | None = REFRESH_INTERVAL
+    news: Source, forecasts: Source, output: str, progress: str, every: timedelta | None = REFRESH_INTERVAL
 ) -> StreamingQuery:
     """Keep the dashboard's rows for all days.
 
-    One record can change rows far from its own: news reaches every symbol, a new symbol gets every news day,
-    and a forecast can leave one target day for another. So each refresh is handed all daily totals, never
-    the records, and lines up and rewrites just the days that its batch can have changed.
+    One record can change rows far from its own: news reaches every symbol, a symbol that comes or goes does so on
+    every news day, and a forecast can leave one target day for another. A refresh rewrites just those days. It
+    finds them by comparing the totals with those before its own writes, so a replay finds the same ones.
     """
-    table = overview_table(news.sparkSession, output)
-
-    def refresh(totals: DataFrame, name: str) -> None:
-        if days := table.days_of(affected_days(totals)):
-            table.replace_days(overview_of_days(totals, days), name, also=days)
-
-    return start_aggregation(running_totals(news, forecasts), "complete", refresh, progress, every)
+    spark = _session(news)
+    chart = overview_table(spark, output)
+    prices = DayTable(spark, f"{progress}/prices", schemas.PRICE_DAYS, F.col("day"), second_day=day_of("prediction_time"))
+    tones = Journal(spark, f"{progress}/tones", schemas.DAILY_SENTIMENT)
+    symbols = Journal(spark, f"{progress}/symbols", "symbol string, n_days bigint")
+
+    def update_tones(changes: Changes, name: str) -> set[str]:
+        added = daily_sentiment(changes.rows)
+        if days := chart.days_of(added) | changes.replaced:
+            kept = tones.read().where(~F.col("day").cast("string").isin(list(changes.replaced)))
+            tones.replace(merge_sentiment(kept.unionByName(added)), name)
+        return days
+
+    def update_prices(changes: Changes, name: str) -> set[str]:
+        if not (days := _fold(changes, single_record_days, merge_price_days, prices, name)):
+            return set()
+        old, new, listed = prices.read_days(days, before=name), prices.read_days(days), symbols.read(before=name)
+        counts = listed.union(old.select("symbol", F.lit(-1))).union(new.select("symbol", F.lit(1)))
+        symbols.replace(counts.groupBy("symbol").agg(F.sum("n_days").alias("n_days")).where("n_days > 0"), name)
+        came_or_went = listed.union(symbols.read()).groupBy("symbol").count().where("count = 1")
+        shown = shown_days(old.union(new))
+        return chart.days_of(shown if came_or_went.isEmpty() else shown.union(tones.read().select("day")))
+
+    def refresh(articles: Changes, records: Changes, name: str) -> None:
+        if days := update_tones(articles, name) | update_prices(records, name):
+            rows = overview_of_days(prices.read_bearing_on(days), symbols.read(), tones.read(), days)
+            chart.replace_days(rows, name, also=days)
+
+    return start_on_changes([news, forecasts], refresh, progress, every)

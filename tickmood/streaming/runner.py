@@ -2,25 +2,24 @@
 
 from __future__ import annotations
 
+import functools
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickmood.sources import files
-from tickmood.workspace import cached, checkpointed, overridden
+from tickmood.sources.day_table import Changes, DayTable
+from tickmood.sources.journal import Followed, Stream, Write
+from tickmood.workspace import cached
 
 # Writes a batch under a name. A replayed batch comes again under the same name.
 Sink = Callable[[DataFrame, str], object]
 
 
-def checkpoint_location(progress: str) -> str:
-    """Where Spark keeps a stream's offsets and aggregation state."""
-    return f"{progress}/checkpoint"
-
-
 def stream_identity(spark: SparkSession, progress: str) -> str:
     """A name that lasts as long as the progress folder, so two streams' batches never share a name."""
     return files.remembered(spark, f"{progress}/identity", uuid.uuid4().hex[:12])
@@ -32,43 +31,43 @@ def mark_finished(spark: SparkSession, progress: str) -> str:
     return f"{stream_identity(spark, progress)}-final"
 
 
-def start(rows: DataFrame, sink: Sink, progress: str, every: timedelta | None = None) -> StreamingQuery:
-    """Feed each non-empty batch of a stateless stream to ``sink``, decoded once however often it is read."""
+def start(rows: Stream, sink: Sink, progress: str, every: timedelta | None = None, cache: bool = True) -> StreamingQuery:
+    """Feed each batch of a stateless stream to ``sink``. Cached, it is decoded once however often it is read."""
+    spark, is_followed = rows.sparkSession, isinstance(rows, Followed)
+    if files.exists(spark, f"{progress}/finished"):
+        raise RuntimeError(f"the stream at {progress} was finished; resuming it would repeat its last bars")
+    identity = stream_identity(spark, progress)
 
-    def write(batch: DataFrame, name: str) -> None:
-        with cached(batch):
-            if batch.count():
+    def write(batch: DataFrame, number: int) -> None:
+        batch, name = rows.load(Write.announced(batch)) if is_followed else batch, f"{identity}-{number}"
+        if cache:
+            with cached(batch):
                 sink(batch, name)
+        else:
+            sink(batch, name)
 
-    return _start(rows, write, progress, every, "append")
+    trigger = {"processingTime": f"{every.total_seconds():f} seconds"} if every else {"availableNow": True}
+    writer = (rows.notices if is_followed else rows).writeStream.trigger(**trigger)
+    return writer.option("checkpointLocation", f"{progress}/checkpoint").foreachBatch(write).start()
 
 
-def start_aggregation(
-    totals: DataFrame, mode: str, sink: Sink, progress: str, every: timedelta | None = None
+def start_on_changes(
+    sources: Sequence[DayTable | DataFrame], sink: Callable[..., object], progress: str, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Feed each non-empty batch of a streaming aggregation to ``sink``, in the given output mode."""
+    """Call ``sink`` with each source's :class:`Changes` in a batch, and the batch's name.
 
-    def write(batch: DataFrame, name: str) -> None:
-        # This updates the state exactly once, whether the sink reads the batch twice or skips it.
-        batch = checkpointed(batch)
-        # Stateful streams turn adaptive execution off, but the sink's joins and writes need it for skew.
-        with overridden(batch.sparkSession, "spark.sql.adaptive.enabled", "true"):
-            if not batch.isEmpty():
-                sink(batch, name)
+    A table reports its appends and its replaced days. A streaming frame, or plain Parquet, only ever adds rows.
+    """
+    sources = [source.follow() if isinstance(source, DayTable) and source.is_plain() else source for source in sources]
+    streams = [source.journal.notices() if isinstance(source, DayTable) else source for source in sources]
+    tagged = [stream.select(F.struct("*").alias(f"source_{place}")) for place, stream in enumerate(streams)]
 
-    return _start(totals, write, progress, every, mode)
+    def changes_in(batch: DataFrame, place: int) -> Changes:
+        own, source = batch.where(f"source_{place} IS NOT NULL").select(f"source_{place}.*"), sources[place]
+        return source.changes(Write.announced(own)) if isinstance(source, DayTable) else Changes(own, own.limit(0))
 
+    def write(batch: DataFrame, name: str) -> None:
+        sink(*(changes_in(batch, place) for place in range(len(sources))), name)
 
-def _start(stream: DataFrame, write: Sink, progress: str, every: timedelta | None, mode: str) -> StreamingQuery:
-    spark = stream.sparkSession
-    if files.exists(spark, f"{progress}/finished"):
-        raise RuntimeError(f"the stream at {progress} was finished; resuming it would repeat its last bars")
-    identity = stream_identity(spark, progress)
-    trigger = {"processingTime": f"{every.total_seconds():f} seconds"} if every else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode(mode)
-        .trigger(**trigger)
-        .option("checkpointLocation", checkpoint_location(progress))
-        .foreachBatch(lambda batch, number: write(batch, f"{identity}-{number}"))
-        .start()
-    )
+    merged = functools.reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tagged)
+    return start(merged, write, progress, every)
