@@ -25,7 +25,7 @@ ODD_TEXTS = [
     "x" * 3000,
 ]
 # Names that the operators use for their own columns.
-CLASHING = "bucket sender owner row fingerprint content position range lane piece best count draw dropped_id id_hash a.b"
+CLASHING = "bucket sender owner row fingerprint content position range lane piece best draw dropped_id id_hash a.b"
 
 
 def prose(seed: int, n_words: int) -> str:
@@ -62,5 +62,5 @@ def documents(rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:
 def odd_documents() -> list[tuple[int | None, str | None]]:
     """Odd and ordinary texts, a very long one, a repeated row, a repeated id, a null id and extreme ids."""
     texts = [*ODD_TEXTS, *(prose(seed, 5 * seed) for seed in range(1, 40)), prose(0, 30_000)]
-    extra = [(900, "said twice"), (900, "said twice"), (900, "same id"), (None, "no id"), (-(2**63), "a"), (2**63 - 1, "z")]
-    return [*enumerate(texts), *extra]
+    repeated = [(900, "said twice"), (900, "said twice"), (900, "same id")]
+    return [*enumerate(texts), *repeated, (None, "no id"), (-(2**63), "a"), (2**63 - 1, "z")]

@@ -70,8 +70,12 @@ def test_a_pair_exactly_at_the_threshold_links_and_one_just_below_does_not():
 
 
 def test_a_large_group_of_near_copies_costs_about_one_verification_each(monkeypatch):
-    verified, verify = [], jaccard_join._verified
-    monkeypatch.setattr(jaccard_join, "_verified", lambda pairs, *rest: verified.extend(rows(pairs)) or verify(pairs, *rest))
+    def watched(pairs, *rest, verify=jaccard_join._verified):
+        verified.extend(rows(pairs))
+        return verify(pairs, *rest)
+
+    verified = []
+    monkeypatch.setattr(jaccard_join, "_verified", watched)
     base = prose(1, 300)
     texts = [edited(base, 2, seed) for seed in range(500)] + [prose(2, 50)] * 500
     found = jaccard_components(documents(enumerate(texts)))

@@ -26,7 +26,7 @@ LAYOUTS = {
     "nameless": f"""<div class="x1">{LINKS}</div><div class="x2"><h1>{TITLE}</h1>{"".join(BODY)}</div>
         <div class="x3"><h3>Replies</h3><div><b>kim</b>{CHATTER}</div><div><b>lee</b>{CHATTER}</div></div>
         <div class="x4">&copy; Example</div>""",
-    "table": f"<table><tr><td>{LINKS}<td><div><h1>{TITLE}</h1>{''.join(BODY)}</div><td>{LINKS}</table><div>Imprint</div>",
+    "table": f"<table><tr><td>{LINKS}<td><div><h1>{TITLE}</h1>{''.join(BODY)}</div><td>{LINKS}</table>Imprint",
 }
 
 
@@ -70,7 +70,8 @@ def test_gradients_equal_finite_differences():
 
     for name, slope in block_network.gradients(weights, vectors, lengths, labels).items():
         nudges = 1e-6 * np.eye(slope.size).reshape(-1, *slope.shape)
-        assert slope.ravel() == pytest.approx([(loss(name, step) - loss(name, -step)) / 2e-6 for step in nudges], abs=1e-7)
+        expected = [(loss(name, step) - loss(name, -step)) / 2e-6 for step in nudges]
+        assert slope.ravel() == pytest.approx(expected, abs=1e-7)
 
 
 def test_a_label_can_depend_on_blocks_far_before_and_after():

@@ -12,7 +12,8 @@ from tests.llm.test_quality import labelled
 LABELLED = labelled(range(1000, 1300))
 ORIGINAL = prose(5, 400)
 DROPPED = [(2, ORIGINAL), (3, ORIGINAL), (4, edited(ORIGINAL, 3, 0)), (5, None), (6, ""), (8, prose(8, 50))]
-KEPT = [(1, f" {ORIGINAL}"), (7, edited(ORIGINAL, 40, 0)), (8, prose(8, 50)), (9, prose(9, 20_000)), (None, prose(10, 50))]
+KEPT = [(1, f" {ORIGINAL}"), (7, edited(ORIGINAL, 40, 0)), (8, prose(8, 50)), (9, prose(9, 20_000))]
+KEPT += [(None, prose(10, 50))]
 
 
 def data_folder(work, docs, labels):

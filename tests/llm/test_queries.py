@@ -64,7 +64,7 @@ def test_held_out_documents_are_classified_well(result, texts, data_dir):
 @pytest.mark.parametrize("query", [queries.packed_sequences])
 def test_pieces_cover_all_ids_with_little_padding(result, texts):
     encoded = zip(texts, library_ids(BYTE_BPE, texts.values(), 0))
-    expected = [(doc_id, at, checksum(ids[at : at + 1024])) for doc_id, ids in encoded for at in range(0, len(ids), 1024)]
+    expected = [(doc, at, checksum(ids[at : at + 1024])) for doc, ids in encoded for at in range(0, len(ids), 1024)]
     assert rows(result, "doc_id", "start", "ids_crc32") == expected
     filled = np.bincount(result["sequence_id"], result["length"])
     assert filled.max() <= 1024 and filled.mean() > 0.99 * 1024

@@ -29,7 +29,8 @@ def field(number, content):
 def variant(name):
     """The public model, with settings changed by appending to its file."""
     folding = field(3, SentencePieceNormalizer(rule_name="nmt_nfkc_cf").serialized_normalizer_spec())
-    leading_space, no_leading_space, tidy, untidy = (field(3, bytes(flag)) for flag in [(24, 1), (24, 0), (32, 1), (32, 0)])
+    leading_space, no_leading_space = (field(3, bytes([24, flag])) for flag in (1, 0))
+    tidy, untidy = (field(3, bytes([32, flag])) for flag in (1, 0))
     escaped, no_byte_fallback = field(3, bytes([40, 1])), field(2, bytes([0x98, 2, 0]))
     symbol = field(1, field(1, "Z①".encode()) + bytes([24, 4]))
     model = Path(tokenizer_file(MODEL)).read_bytes()
@@ -71,6 +72,6 @@ def test_every_row_is_encoded_and_decoded(docs):
 
 def test_stored_ids_are_decoded_on_their_own():
     ids = SentencePieceProcessor(model_file=tokenizer_file(MODEL)).encode("Grüße 😀")
-    given_ids = frame("id int, ids array<int>, decoded int", (1, ids, 0), (2, None, 0), (3, [], 0), (4, [None, *ids], 0))
-    decoded = decode_pieces(given_ids, tokenizer_file(MODEL))
+    stored = frame("id int, ids array<int>, decoded int", (1, ids, 0), (2, None, 0), (3, [], 0), (4, [None, *ids], 0))
+    decoded = decode_pieces(stored, tokenizer_file(MODEL))
     assert rows(decoded, "id", "decoded") == [(1, "Grüße 😀"), (2, ""), (3, ""), (4, "Grüße 😀")]

@@ -37,7 +37,7 @@ def test_shards_follow_a_very_uneven_key():
     assert [row["key"] for shard in shards.values() for row in shard] == sorted(keys)
 
 
-@pytest.mark.parametrize(("docs", "shards"), [(odd_documents(), 40), ([(1, None)], 1), ([], 40)], ids=["odd", "one", "none"])
+@pytest.mark.parametrize(("docs", "shards"), [(odd_documents(), 40), ([(1, None)], 1), ([], 40)])
 def test_every_row_keeps_its_columns_and_gets_a_slot(docs, shards):
     result = shard_documents(documents(docs).withColumn("shard", F.lit("stale")), shards).toArrow()
     assert set(by_shard(result)) <= set(range(shards))

@@ -18,7 +18,7 @@ def quantized(embeddings):
 def brute_force(vectors, k):
     found = []
     for query_id, query in (row for row in vectors if row[0] % 10 == 0):
-        scores = [(-sum(x * y for x, y in zip(query, vector)), vec_id) for vec_id, vector in vectors if vec_id != query_id]
+        scores = [(-sum(x * y for x, y in zip(query, row)), other) for other, row in vectors if other != query_id]
         found += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1)]
     return sorted(found)
 

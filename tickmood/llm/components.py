@@ -33,7 +33,7 @@ def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> D
 
 
 def _downward(links: DataFrame, one: Column, other: Column) -> DataFrame:
-    return links.where(one != other).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("component"))
+    return links.where(one != other).select(F.greatest(one, other), F.least(one, other)).toDF("node", "component")
 
 
 def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

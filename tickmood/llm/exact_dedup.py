@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from tickmood.llm import golomb
 from tickmood.llm.arrays import Ragged
-from tickmood.llm.frames import broadcast_if_small, id_and_text, quoted
-from tickmood.operators.lookup import lookup
+from tickmood.llm.frames import id_and_text, quoted
+from tickmood.operators.lookup import broadcast_if_small, lookup
 from tickmood.workspace import checkpointed
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"

@@ -8,8 +8,6 @@ from typing import Any, Generic, TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmood.operators.lookup import fits_broadcast
-
 Built = TypeVar("Built")
 
 
@@ -37,11 +35,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a table for broadcast if its measured size allows, so that what it is joined to need not move."""
-    return F.broadcast(table) if fits_broadcast(table) else table
-
-
 class PerWorker(Generic[Built]):
     """Broadcasts the arguments of ``build``, whose result each Python worker then keeps from task to task."""
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -50,7 +50,10 @@ _LABEL = re.compile(rf"""\s{LABEL_ATTRIBUTE}=["']?([01])""")
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element that holds blocks. ``path`` has a bit for each known term of it or of an ancestor."""
+    """An element that holds blocks. ``path`` has a bit for each known term of it or of an ancestor.
+
+    ``plain_chars`` counts its children's text outside links, and the element with the most is the page's richest.
+    """
 
     tag: str
     parent: Element | None
@@ -117,7 +120,8 @@ class _Walk:
             self._run.append(" ")
         elif not closing:
             self._end_leaf()
-            while self._top.tag in _ENDS.get(tag, ()) or self._top.tag in ("p", "head") and tag not in _WITHIN_PARAGRAPH:
+            implied = () if tag in _WITHIN_PARAGRAPH else ("p", "head", *_ENDS.get(tag, ()))
+            while self._top.tag in implied:
                 self._pop()
             if tag not in _VOID and not attributes.endswith("/"):
                 self._push(tag, attributes)
@@ -177,10 +181,10 @@ def leaf_vectors(pages: Sequence[Sequence[Leaf]], n_terms: int) -> np.ndarray:
     return np.hstack([(word_shares * 255).astype(np.uint8), on_path * np.uint8(255), (measures * 255).astype(np.uint8)])
 
 
-def _measures(page: Sequence[Leaf]) -> list[tuple]:
+def _measures(page: Sequence[Leaf]) -> Iterator[tuple]:
+    """Each leaf's length, its distance from the one before, its links, the text around it and its place."""
     around = [(leaf.element.parent or leaf.element).plain_chars for leaf in page]
     most = max(around, default=0) or 1
-    return [
-        (len(leaf.text), leaf.closed, leaf.opened, leaf.link_share, chars / most, leaf.element.in_richest, i / len(page))
-        for i, (leaf, chars) in enumerate(zip(page, around))
-    ]
+    for place, (leaf, chars) in enumerate(zip(page, around)):
+        shares = leaf.link_share, chars / most, leaf.element.in_richest, place / len(page)
+        yield len(leaf.text), leaf.closed, leaf.opened, *shares

@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from tickmood.llm.arrays import Ragged, ranges, slices
 from tickmood.llm.components import connected_components
-from tickmood.llm.frames import broadcast_if_small, id_and_text
+from tickmood.llm.frames import id_and_text
 from tickmood.llm.shingle_order import rank_shingles
-from tickmood.operators.lookup import salted_join
+from tickmood.operators.lookup import broadcast_if_small, salted_join
 from tickmood.workspace import checkpointed
 
 _SKETCH_COLUMNS = [f"parity_{word}" for word in range(8)]
@@ -78,10 +78,8 @@ def drop_near_duplicates(
 
 def _distinct_sets(ranked: DataFrame) -> DataFrame:
     """Each set that may link, once, under its least ``doc_id``. It has at most one holder from each bucket."""
-    sets = (
-        ranked.where("set_key IS NOT NULL")
-        .groupBy("set_key", "n_shingles")
-        .agg(F.min("doc_id").alias("doc_id"), F.collect_list("doc_id").alias("holders"), F.first("shared").alias("shared"))
+    sets = ranked.where("set_key IS NOT NULL").groupBy("set_key", "n_shingles").agg(
+        F.min("doc_id").alias("doc_id"), F.collect_list("doc_id").alias("holders"), F.first("shared").alias("shared")
     )
     return checkpointed(sets.drop("set_key").withColumn("set_id", F.monotonically_increasing_id()))
 
@@ -196,7 +194,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, least: Fraction, blocks: int) -
     """
     one, other = (F.pmod(F.xxhash64(end), F.lit(blocks)) for end in ("one", "other"))
     pairs = pairs.withColumn("tile", F.least(one, other) * blocks + F.greatest(one, other))
-    needs = pairs.select(F.col("tile").alias("wanted_in"), F.explode(F.array("one", "other")).alias("set_id")).distinct()
+    needs = pairs.selectExpr("tile AS wanted_in", "explode(array(one, other)) AS set_id").distinct()
     shipped = sets.drop("holders").join(needs, "set_id")
 
     def verify(tile_pairs: pa.Table, tile_sets: pa.Table) -> pa.Table:

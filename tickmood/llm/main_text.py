@@ -32,13 +32,14 @@ class BlockLabeller:
     weights: Weights
 
     @classmethod
-    def fit(cls, labelled_pages: Sequence[str], training: Training = Training(), most_terms: int = 512) -> BlockLabeller:
-        """Learn from pages where ``data-main="1"`` marks the main elements, and ``data-main="0"`` exceptions in them."""
-        frequent = Counter(term for page in labelled_pages for term in sorted(page_terms(page))).most_common(most_terms)
+    def fit(cls, markups: Sequence[str], training: Training = Training(), most_terms: int = 512) -> BlockLabeller:
+        """Learn from pages where ``data-main="1"`` marks main elements, and ``data-main="0"`` exceptions in them."""
+        frequent = Counter(term for page in markups for term in sorted(page_terms(page))).most_common(most_terms)
         vocabulary = {term: place for place, (term, _) in enumerate(frequent)}
-        pages = [leaves(page, vocabulary) for page in labelled_pages]
+        pages = [leaves(page, vocabulary) for page in markups]
         labels = np.array([leaf.element.labelled_main for page in pages for leaf in page], np.float32)
-        return cls(vocabulary, block_network.fit(leaf_vectors(pages, len(vocabulary)), _lengths(pages), labels, training))
+        vectors = leaf_vectors(pages, len(vocabulary))
+        return cls(vocabulary, block_network.fit(vectors, _lengths(pages), labels, training))
 
     def main_texts(self, markups: Sequence[str]) -> list[str]:
         """For each page, the blocks that are likelier main text than not, joined by spaces."""

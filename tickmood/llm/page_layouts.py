@@ -118,7 +118,8 @@ class _Page:
 
     def _notice(self) -> str:
         content = self._line("p span", 40) + self._maybe(lambda: self._line("button a", 2), 0.6)
-        return f"<div hidden{_NOT_MAIN}>{content}</div>" if self._happens(0.1) else self._region("notice", content, _NOT_MAIN)
+        hidden = f"<div hidden{_NOT_MAIN}>{content}</div>"
+        return hidden if self._happens(0.1) else self._region("notice", content, _NOT_MAIN)
 
     def _advert(self) -> str:
         return self._region("advert", self._line("span span p a", self._chance.choice([12, 40])), _NOT_MAIN)
@@ -133,7 +134,7 @@ class _Page:
 
     def _comments(self) -> str:
         signed, longest = self._chance.choice([0, 1, 1]), self._chance.choice([25, 90])
-        name_tag, body_tag = self._chance.choice(["b", "a", "div", "h4"]), self._chance.choice(["p", "p", "div", "span"])
+        name_tag, body_tag = map(self._chance.choice, (["b", "a", "div", "h4"], ["p", "p", "div", "span"]))
 
         def comment() -> str:
             name = self._maybe(lambda: self._line(name_tag, 3), signed)
@@ -159,7 +160,8 @@ class _Page:
         heading = self._chance.choice(["h1", "h1", "h1", "h2"])
         title = self._maybe(lambda: f"<{heading}>{self._text(14)}</{heading}>", 0.9)
         title = f"<header>{title}</header>" if self._happens(0.1) else title
-        body = self._several(section, 3) if self._happens(0.15) else self._several(part, self._chance.choice([2, 8, 20]))
+        most_parts = self._chance.choice([2, 8, 20])
+        body = self._several(section, 3) if self._happens(0.15) else self._several(part, most_parts)
         end = self._some((self._details, 0.15), (self._comments, 0.1))
         return self._region("article", title + self._some((self._details, 0.15)) + self._wrapped(body) + end, _MAIN)
 

@@ -166,4 +166,5 @@ def _marks_as_spaces(text: Aligned) -> Aligned:
     at = at[(data[at + 1] == mark[1]) & (data[at + 2] == mark[2])]
     data = data.copy()
     data[at] = _SPACE
-    return Aligned(Ragged(data, text.texts.offsets), text.origins).where(_outside(len(data), at + 1, np.full(len(at), 2)))
+    keep = _outside(len(data), at + 1, np.full(len(at), len(mark) - 1))
+    return Aligned(Ragged(data, text.texts.offsets), text.origins).where(keep)

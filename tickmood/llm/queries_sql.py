@@ -10,7 +10,8 @@ placed AS (SELECT doc_id, len(words) AS n_words, unnest(words) AS word, unnest(r
 shingles AS MATERIALIZED (
     SELECT DISTINCT doc_id, shingle
     FROM (
-        SELECT *, concat_ws(' ', word, lead(word) OVER text, lead(word, 2) OVER text, lead(word, 3) OVER text) AS shingle
+        SELECT *, concat_ws(' ', word, lead(word) OVER text, lead(word, 2) OVER text, lead(word, 3) OVER text)
+            AS shingle
         FROM placed WINDOW text AS (PARTITION BY doc_id ORDER BY place))
     WHERE place <= greatest(n_words - 4, 0)),
 sizes AS MATERIALIZED (

@@ -38,8 +38,8 @@ def encode_pieces(
                 columns["decoded"] = pa.array(model.get().decode(ids), pa.string())
             yield pa.record_batch({"doc_id": batch["doc_id"], **columns})
 
-    schema = "doc_id long, ids array<int>, begins array<int>, ends array<int>"
-    return id_and_text(docs, id_col, text_col).mapInArrow(encode, f"{schema}, decoded string" if with_decoded else schema)
+    schema = "doc_id long, ids array<int>, begins array<int>, ends array<int>" + ", decoded string" * with_decoded
+    return id_and_text(docs, id_col, text_col).mapInArrow(encode, schema)
 
 
 def decode_pieces(rows: DataFrame, model_path: str, ids_col: str = "ids", output_col: str = "decoded") -> DataFrame:

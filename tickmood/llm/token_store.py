@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickmood.llm.arrays import slices
-from tickmood.llm.frames import broadcast_if_small, id_and_text
+from tickmood.llm.frames import id_and_text
 from tickmood.llm.tokens import ENCODING_SLICE_BYTES, shared_encoder
+from tickmood.operators.lookup import broadcast_if_small
 from tickmood.sources import files
 
 _TOKENS = "doc_id long, part int, start_in_part long, n_tokens long, ids array<int>"

@@ -67,7 +67,8 @@ def top_k_search(
     first = checkpointed(_ranked(tiles.exact_scores(queries, heads, k), k))
 
     entries = tiles.entries(queries.join(_cutoffs(first, k), "query_id", "left"), _reaching_cutoff(slices))
-    sums = checkpointed(entries.groupBy("query_id", "vec_id").agg(F.sum("score").alias("score"), F.count("*").alias("n")))
+    pairs = entries.groupBy("query_id", "vec_id")
+    sums = checkpointed(pairs.agg(F.sum("score").alias("score"), F.count("*").alias("n")))
 
     complete = sums.where(F.col("n") == slices).drop("n")
     known = checkpointed(_ranked(first.drop("rank").union(complete).distinct(), k))
@@ -138,8 +139,8 @@ class _Tiles:
 
         def look_up(asked: pa.Table, held: pa.Table) -> pa.Table:
             query_ids, query_matrix, ids, matrix = _matrices(asked, held)
-            found = []
-            for query_id, query, asked_ids in zip(query_ids, query_matrix, Ragged.of_lists(asked["ids"].combine_chunks())):
+            found, id_lists = [], Ragged.of_lists(asked["ids"].combine_chunks())
+            for query_id, query, asked_ids in zip(query_ids, query_matrix, id_lists):
                 scores = (matrix[np.searchsorted(ids, asked_ids)] @ query).astype(np.int64)
                 best = np.lexsort((asked_ids, -scores))[:k]
                 found.append((np.full(len(best), query_id), asked_ids[best], scores[best]))

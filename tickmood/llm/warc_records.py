@@ -47,7 +47,8 @@ class _Damage(Exception):
 
 def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     """A record with those fields that have a value, and with the digest and length of its block."""
-    fields = {**fields, "WARC-Block-Digest": labelled_digest(hashlib.sha1(block).digest()), "Content-Length": len(block)}
+    digest = labelled_digest(hashlib.sha1(block).digest())
+    fields = {**fields, "WARC-Block-Digest": digest, "Content-Length": len(block)}
     lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in fields.items() if value is not None)]
     return b"".join(["\r\n".join(lines).encode(), BLANK_LINE, block, BLANK_LINE])
 

@@ -61,7 +61,8 @@ def shingle_sets(texts: Ragged, size: int) -> Ragged:
     """Each text's distinct runs of ``size`` words, as sorted hashes. Fewer words are one shingle, and none are none."""
     words = Words.of(texts).hashes()
     missing = np.where(words.lengths > 0, np.maximum(size - words.lengths, 0), 0)
-    words = Ragged.of_lengths(np.insert(words.values, np.repeat(words.offsets[1:], missing), 0), words.lengths + missing)
+    padded = np.insert(words.values, np.repeat(words.offsets[1:], missing), 0)
+    words = Ragged.of_lengths(padded, words.lengths + missing)
     rolled = np.zeros(max(len(words.values) - size + 1, 0), np.uint64)
     for place in range(size):
         rolled *= _GOLDEN
