@@ -73,11 +73,12 @@ def test_bad_frames_and_trades_are_kept_with_a_reason_and_their_text():
 def test_a_repeated_unused_member_costs_no_row():
     # Documents with repeated members and a trade written as a string, made up for the test.
     quoted = json.dumps('{"s":"A","p":7,"v":7}')
-    payload = f'{{"data":[{{"s":"A","p":1,"v":2,"c":1,"c":2}},{quoted},null,{{"s":5,"p":1,"v":1}},{{"s":"B:","p":3,"v":4}}]}}'
+    elements = ['{"s":"A","p":1,"v":2,"c":1,"c":2}', quoted, "null", '{"s":5,"p":1,"v":1}', '{"s":"B:","p":3,"v":4}']
+    payload = '{"data":[' + ",".join(elements) + "]}"
     trades = decoding.decode_frames(frame(schemas.TRADE_FRAMES, (1, "2024-06-17", payload)))
     assert rows(decoding.accepted(trades), "pos", "symbol", "price") == [(0, "A", 1), (4, "B:", 3)]
     assert rows(decoding.rejected(trades), "reason") == [("bad_trade",)] * 3
-    body = '{"articles":[{"url":"a","url":"b","title":"One","source":{"name":"Wire"}},"{}",{"source":"x","title":"Two"}]}'
+    body = '{"articles":[{"url":1,"url":2,"title":"One","source":{"name":"Wire"}},"{}",{"source":"x","title":"Two"}]}'
     articles = decoding.decode_article_pages(frame(schemas.ARTICLE_PAGES, (1, "2024-05-01", body)))
     assert rows(decoding.accepted(articles), "pos", "title", "source") == [(0, "One", "Wire"), (2, "Two", None)]
 

@@ -122,7 +122,7 @@ def test_plain_parquet_is_read_as_a_table_and_never_hidden_by_a_write(spark, wor
 def test_a_commit_and_a_read_list_no_more_after_two_hundred_writes_than_after_two(spark, work, monkeypatch):
     listed, opened, matching = [], [], files.matching
     monkeypatch.setattr(files, "matching", lambda *given: listed.extend(found := matching(*given)) or found)
-    monkeypatch.setattr(DayTable, "_write", lambda table, rows, folder, _: Path(folder, f"day={MONDAY}").mkdir(parents=True))
+    monkeypatch.setattr(DayTable, "_write", lambda table, rows, to, _: Path(to, f"day={MONDAY}").mkdir(parents=True))
     monkeypatch.setattr(DayTable, "_load", lambda table, folders: opened.append(len(folders)))
 
     def listed_by_write(number):

@@ -157,7 +157,8 @@ def test_a_limited_backlog_gives_the_same_forecasts_and_a_batch_rewrites_only_it
         topic.publish(sent.withColumn("key", F.lit("bars")), f"from-{first}", ["msg_id"])
     registry, sinks = deploy(spark, f"{work}/registry", "trend"), [table_sink(spark, f"{work}/forecasts")]
     forecast_bars(topic_bars(topic.subscribe()), registry, sinks, f"{work}/rejects", progress).awaitTermination()
-    assert rows(forecast_table(spark, f"{work}/forecasts").read(), "row_id", "predicted_price") == [(7, 8), (8, 9), (9, 10)]
+    stored = forecast_table(spark, f"{work}/forecasts").read()
+    assert rows(stored, "row_id", "predicted_price") == [(7, 8), (8, 9), (9, 10)]
     written = spark.read.parquet(f"{progress}/recent_prices")
     assert rows(written, "write", "symbol") == [(0, "A"), (0, "B"), (1, "A"), (2, "A")]
 
@@ -203,7 +204,8 @@ def test_a_batch_of_articles_opens_only_the_forecast_days_that_bear_on_it(spark,
     opened, load = set(), DayTable._load
     monkeypatch.setattr(DayTable, "_load", lambda table, folders: opened.update(folders) or load(table, folders))
     articles = [{"msg_id": n, "description": "flat", "date_time": f"{days[n]}T00:00:00Z"} for n in (0, 3)]
-    model, places = WordWeights(frame(schemas.LEXICON, *LEXICON)), (f"{work}/news", f"{work}/rejects", f"{work}/progress")
+    model = WordWeights(frame(schemas.LEXICON, *LEXICON))
+    places = f"{work}/news", f"{work}/rejects", f"{work}/progress"
     score_news(arrive(schemas.ARTICLES, *articles), model, f"{work}/forecasts", "A", *places).awaitTermination()
     assert sorted(day for _, day in opened) == ["1970-01-01", "2024-05-01", "2024-05-02"]
 
@@ -218,7 +220,8 @@ def test_rollups_equal_their_batch_forms_after_corrections_and_an_interrupted_re
         refresh_overview()
         rollups.maintain_daily_snapshot(forecasts, f"{work}/snapshot", f"{work}/p2").awaitTermination()
         rollups.maintain_daily_sentiment(news, f"{work}/tones", f"{work}/p3").awaitTermination()
-        assert_same(overview_table(spark, f"{work}/chart").read(), overview(news.read(), forecasts.read(), OVERVIEW_DAYS))
+        chart = overview(news.read(), forecasts.read(), OVERVIEW_DAYS)
+        assert_same(overview_table(spark, f"{work}/chart").read(), chart)
         assert_same(snapshot_table(spark, f"{work}/snapshot").read().drop("row_id"), daily_snapshot(forecasts.read()))
         assert_same(sentiment_table(spark, f"{work}/tones").read(), daily_sentiment(news.read()))
 
@@ -231,8 +234,10 @@ def test_rollups_equal_their_batch_forms_after_corrections_and_an_interrupted_re
 
     published = {"a": "2024-05-01", "b": "2024-05-01", "c": "2024-05-20"}
     labels = {"raw_sentiment": "Neutral", "sentiment": "Neutral"}
-    news.append(frame(schemas.NEWS_TABLE, *({"news_id": n, "date_time": d, **labels} for n, d in published.items())), "live")
-    forecasts.append(frame(schemas.FORECASTS, record(1, "A", 1, 11), record(2, "A", 2, 11), record(3, "GONE", 1, 13)), "live")
+    articles = ({"news_id": news_id, "date_time": day, **labels} for news_id, day in published.items())
+    stored = record(1, "A", 1, 11), record(2, "A", 2, 11), record(3, "GONE", 1, 13)
+    news.append(frame(schemas.NEWS_TABLE, *articles), "live")
+    forecasts.append(frame(schemas.FORECASTS, *stored), "live")
     refresh_and_compare()
 
     maintenance.rescore_news(forecasts.read(), f"{work}/news", "A")

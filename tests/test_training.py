@@ -221,13 +221,15 @@ def test_next_closes_come_from_the_saved_model_that_does_best_on_the_same_days(r
         for symbol, prices in closes.items()
         for day in range(int(0.75 * (len(prices) - 1)) + 8, len(prices) + 1)
     ]
-    given, outcomes = frame("symbol string, day int, prices array<double>, actual double", *every_day), defaultdict(list)
+    given = frame("symbol string, day int, prices array<double>, actual double", *every_day)
+    outcomes, shown = defaultdict(list), ("symbol", "day", "actual", "predicted_price")
     for run in ("first-2024-05-20", "monthly-2024-06-01"):
         forecasts = registry.load(run).forecast(given).where(F.isnotnull("predicted_price"))
-        for symbol, days in itertools.groupby(rows(forecasts, "symbol", "day", "actual", "predicted_price"), itemgetter(0)):
+        for symbol, days in itertools.groupby(rows(forecasts, *shown), itemgetter(0)):
             *tested, (_, _, _, next_close) = days
             squares = [(actual - predicted) ** 2 for _, _, actual, predicted in tested] or [math.inf]
             outcomes[symbol].append((math.sqrt(sum(squares) / len(squares)), next_close))
-    assert any(row["n_runs"] == 2 for row in result) and any(row["predicted_price"] != row["last_close"] for row in result)
+    assert any(row["n_runs"] == 2 for row in result)
+    assert any(row["predicted_price"] != row["last_close"] for row in result)
     for row in result:
         assert (row["rmse"], row["predicted_price"]) == pytest.approx(min(outcomes[row["symbol"]]))

@@ -66,7 +66,8 @@ def collect_articles(
 ) -> StreamingQuery:
     """Publish the articles of the landed search responses that are not published yet to a topic."""
     destination = open_topic(spark, topic)
-    progress = progress or inputs.default_progress(spark, pages, topic if isinstance(destination, FolderTopic) else rejects)
+    folder = topic if isinstance(destination, FolderTopic) else rejects
+    progress = progress or inputs.default_progress(spark, pages, folder)
     return publish_new_responses(inputs.follow_pages(spark, pages), destination, rejects, progress)
 
 
@@ -86,8 +87,8 @@ def export_archive(spark: SparkSession, forecasts: str, archive: str, *, progres
     archived = [name for name in schemas.column_names(schemas.FORECASTS) if name != "row_id"]
 
     def export(changes: Changes, name: str) -> None:
-        records = changes.rows.select(*archived)
-        append_archive(records.exceptAll(changes.displaced.select(*archived)) if changes.replaced else records, archive, name)
+        records, displaced = changes.rows.select(*archived), changes.displaced.select(*archived)
+        append_archive(records.exceptAll(displaced) if changes.replaced else records, archive, name)
 
     progress = progress or inputs.default_progress(spark, forecasts, archive)
     return runner.start_on_changes([forecast_table(spark, forecasts)], export, progress)

@@ -106,10 +106,11 @@ def serve_feed(
 
     The output folder gets topic, bars, archive, forecasts and rejects.
     """
-    topic, stores = f"{output}/topic", (f"{output}/archive", f"{output}/forecasts")
+    topic = f"{output}/topic"
     first = f"{output}/bars", f"{output}/rejects/frames", f"{progress}/bars"
+    second = f"{output}/archive", f"{output}/forecasts", f"{output}/rejects/bars", f"{progress}/forecasts"
     stream_feed_bars(spark, frames, topic, *first, symbols=symbols).awaitTermination()
-    stream_forecasts(spark, topic, registry, *stores, f"{output}/rejects/bars", f"{progress}/forecasts").awaitTermination()
+    stream_forecasts(spark, topic, registry, *second).awaitTermination()
     return keep_symbols(unserved_symbols(spark, f"{progress}/forecasts").read(), symbols)
 
 

@@ -131,7 +131,7 @@ class Registry:
                 bundles[run] = self.load(run)
         missing = [path for run, _, path in in_use if run not in bundles]
         if missing and not bundles:
-            raise FileNotFoundError(f"no promoted model of the registry at {self.path} can be loaded, such as {missing[0]}")
+            raise FileNotFoundError(f"no promoted model in {self.path} can be loaded, such as {missing[0]}")
         fallback = next((run for run, for_all, _ in in_use if for_all and run in bundles), None)
         has_routes = any(not for_all for _, for_all, _ in in_use)
         routes = pointers.where(F.isnotnull("symbol")).drop("model_path") if has_routes else None
@@ -178,7 +178,8 @@ class Serving:
     def target(self, time: str) -> Column:
         """The instant that a row's ``model`` forecasts from ``time``."""
         spans = [F.lit(value) for run, horizon in self.horizons.items() for value in (run, micros(horizon))]
-        return F.timestamp_micros(F.unix_micros(time) + F.create_map(*spans).cast("map<string, bigint>")[F.col("model")])
+        ahead = F.create_map(*spans).cast("map<string, bigint>")[F.col("model")]
+        return F.timestamp_micros(F.unix_micros(time) + ahead)
 
     def forecast(self, windows: DataFrame) -> DataFrame:
         """Add ``model`` and ``predicted_price``, which is null where a symbol cannot be served."""

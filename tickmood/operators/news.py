@@ -89,7 +89,8 @@ def search(articles: DataFrame, keyword: str, period: DayRange, language: str |
     if language is not None:
         articles = articles.where(F.col("lang").rlike(rf"\A{_ignoring_case(language)}\z"))
     is_stored = dict(articles.dtypes)["date_time"] == "timestamp"
-    marked = articles.withColumns({"published_at": F.col("date_time") if is_stored else parse_time("date_time"), **found})
+    published_at = F.col("date_time") if is_stored else parse_time("date_time")
+    marked = articles.withColumns({"published_at": published_at, **found})
     matches = marked.where(period.holds("published_at") & (F.col("in_title") | F.col("in_description")))
     return matches.drop("description") if is_stored else delivered_once(matches.drop("description"))
 

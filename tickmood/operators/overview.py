@@ -61,7 +61,9 @@ def shown_days(price_days: DataFrame) -> DataFrame:
     return price_days.select(F.explode(F.array_compact(F.array("day", day_of("prediction_time")))).alias("day"))
 
 
-def overview_of_days(price_days: DataFrame, symbols: DataFrame, news_days: DataFrame, days: Collection[str]) -> DataFrame:
+def overview_of_days(
+    price_days: DataFrame, symbols: DataFrame, news_days: DataFrame, days: Collection[str]
+) -> DataFrame:
     """The chart data of all ``symbols`` on some ``yyyy-MM-dd`` days, from the totals that bear on those."""
     is_wanted = F.col("day").cast("string").isin(list(days))
     shown = F.struct("price").alias("actual"), F.struct("prediction_time", "predicted_price").alias("forecast")

@@ -110,12 +110,13 @@ def report_document(news: DataFrame, forecasts: DataFrame, symbol: str, period:
         return F.sort_array(F.collect_list(own))["entry"]
 
     texts = {name: name for name in ["description", "sentiment", "source", "title"]}
+    totals = {name: name for name in ["price", "total_volume"]}
     target = {name: name for name in ["predicted_price", "prediction_time"]}
     members = daily_report(news, keep_symbols(forecasts, [symbol]), period).agg(
         F.max(F.when(F.col("section") == "total", F.col("n"))).alias("total_news"),
         listed("sentiment", [-F.col("n"), "item"], key="item", doc_count="n").alias("sentiments"),
         listed("news", [-F.unix_micros("ts"), "item"], id="item", date_time="ts", **texts).alias("news"),
-        listed("real", ["day"], timestamp="ts", price="price", total_volume="total_volume").alias("latest_financial_real"),
+        listed("real", ["day"], timestamp="ts", **totals).alias("latest_financial_real"),
         listed("prediction", ["day"], **target).alias("latest_financial_prediction"),
     )
     document = F.to_json(F.struct("*"), {**JSON_TIMES, "ignoreNullFields": "false"})

@@ -98,11 +98,12 @@ def _trade_bar_steps(spark: SparkSession, data_dir: str, work: str) -> Iterator[
 
 def _feed_bar_steps(spark: SparkSession, data_dir: str, work: str, symbols: Collection[str] = ()) -> Iterator[None]:
     """Publish the replayed feed to ``topic`` and ``bars``, pausing after each piece and after the last open bars."""
-    outputs, progress = (FolderTopic(spark, f"{work}/topic"), f"{work}/bars"), f"{work}/bar-progress"
+    outputs = FolderTopic(spark, f"{work}/topic"), f"{work}/bars"
+    rejects, progress = f"{work}/rejected-frames", f"{work}/bar-progress"
     frames, received = load_table(spark, data_dir, "trade_frames"), F.unix_micros("received_at")
     for _ in replay(frames, received, even_cuts(frames, received, PIECES), f"{work}/feed", "json"):
         landed = read_trade_frames(spark, f"{work}/feed", stream=True)
-        bars.publish_feed_bars(landed, *outputs, f"{work}/rejected-frames", progress, symbols=symbols).awaitTermination()
+        bars.publish_feed_bars(landed, *outputs, rejects, progress, symbols=symbols).awaitTermination()
         yield
     bars.finish_feed_bars(spark, *outputs, progress)
     yield
@@ -113,7 +114,8 @@ def trade_feed_to_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     work, stated = scratch_folder(spark, "feed-bars"), ["symbol", "bar_time", "price", "volume"]
     list(_feed_bar_steps(spark, data_dir, work))
     sent = FolderTopic(spark, f"{work}/topic").read().select("msg_id", "payload")
-    messages = valid_bars(sent).join(sent, "msg_id").groupBy(*stated).agg(F.max_by("payload", "msg_id").alias("message"))
+    latest = F.max_by("payload", "msg_id").alias("message")
+    messages = valid_bars(sent).join(sent, "msg_id").groupBy(*stated).agg(latest)
     published = bar_table(spark, f"{work}/bars").read().join(messages, stated, "left")
     return published.select(*BAR_KEY, "price", "volume", "message")
 
@@ -239,7 +241,7 @@ def score_news_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_responses_to_news(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The news table after three weekly fetches and an idle run: who published each article, and if a search finds it."""
+    """The news table after three weekly fetches and an idle run, with each article's run and if a search finds it."""
     work, model = scratch_folder(spark, "news-path"), WordWeights(load_table(spark, data_dir, "lexicon"))
     pages, topic = load_table(spark, data_dir, "article_pages"), FolderTopic(spark, f"{work}/topic")
     forecasts, outputs = table_path(data_dir, "forecast_store"), (f"{work}/news", f"{work}/rejects", f"{work}/progress")

@@ -109,8 +109,11 @@ class DayTable:
         """The net effect of successive writes. It stays the same whatever is written later."""
         replaced = frozenset(day for _, day in self._folders_of(writes, REPLACE))
         appended = [(number, day) for number, day in self._folders_of(writes, APPEND) if day not in replaced]
-        ends = (writes[0].number - 1, writes[-1].number) if replaced else (-1, -1)
-        old, new = ([(part.write, day) for day in replaced for part in live.get(day, [])] for live in map(self._live, ends))
+
+        def replaced_days_after(write: int) -> list[tuple[int, str]]:
+            return [(part.write, day) for day, parts in self._live(write).items() if day in replaced for part in parts]
+
+        old, new = map(replaced_days_after, (writes[0].number - 1, writes[-1].number)) if replaced else ([], [])
         return Changes(self._load(new + appended), self._load(old), replaced)
 
     def append(self, rows: DataFrame, name: str) -> bool:
@@ -187,10 +190,11 @@ class DayTable:
 
     def _merge_crowded_days(self) -> None:
         """Merge a day's latest folders once there are enough of like age, so that a row is rewritten only rarely."""
-        tails = {day: parts[-FOLDERS_PER_MERGE:] for day, parts in self._live(self.journal.n_writes() - 1).items()}
-        full = [day for day, tail in tails.items() if len(tail) == FOLDERS_PER_MERGE and tail[0].merges == tail[-1].merges]
-        if full:
-            self._commit(self._load([(part.write, day) for day in full for part in tails[day]]), None, _MERGE)
+        live = self._live(self.journal.n_writes() - 1)
+        tails = {day: parts[-FOLDERS_PER_MERGE:] for day, parts in live.items() if len(parts) >= FOLDERS_PER_MERGE}
+        alike = [(part.write, day) for day, tail in tails.items() if tail[0].merges == tail[-1].merges for part in tail]
+        if alike:
+            self._commit(self._load(alike), None, _MERGE)
             self._merge_crowded_days()
 
     def _commit(

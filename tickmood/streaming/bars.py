@@ -111,9 +111,10 @@ def _publisher(topic: Topic, bars: str) -> _Delivery:
             return
         # A replayed batch must not find its own trades in the stored bars.
         corrections = f"{name}-corrections"
-        stored = table.read_days(reopened_days, before=corrections).join(finished.select(*BAR_KEY), BAR_KEY, "left_semi")
-        parts = finished.unionByName(stored.withColumn("n_stored", F.lit(1)), allowMissingColumns=True)
-        with cached(merge_bars(parts, counters=["n_stored"]).withColumn("correction", F.isnotnull("n_stored"))) as whole:
+        stored = table.read_days(reopened_days, before=corrections).withColumn("n_stored", F.lit(1))
+        parts = finished.unionByName(stored.join(finished, BAR_KEY, "left_semi"), allowMissingColumns=True)
+        merged = merge_bars(parts, counters=["n_stored"])
+        with cached(merged.withColumn("correction", F.isnotnull("n_stored"))) as whole:
             topic.publish(as_bar_messages(whole), name, order)
             table.upsert(whole.where("correction"), BAR_KEY, corrections)
             table.append(whole.where("NOT correction"), name)
@@ -144,7 +145,8 @@ def _fold(
     def fold(batch: DataFrame, name: str) -> None:
         if held.has(name):
             return
-        last_clock = next((files.read_json(spark, f"{held.folder(last)}/_clock") for last in held.current_writes()), None)
+        last = held.last()
+        last_clock = last and files.read_json(spark, f"{held.folder(last.number)}/_clock")
         arrival, bar_end = F.greatest(F.unix_micros("received_at"), F.lit(last_clock)), cadence.bar_end("time")
         if refuse_late:
             is_late = (F.col("status") == OK) & is_finished(bar_end, arrival)

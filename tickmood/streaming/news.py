@@ -53,8 +53,8 @@ def score_news(
     def score(batch: DataFrame, name: str) -> None:
         set_aside(rejected(batch), rejects, name)
         articles = accepted(batch).withColumns({"date_time": F.col("published_at"), "news_id": news_id(batch)})
-        day = day_of("published_at")
-        days, next_days = articles.agg(*(F.collect_set(F.date_add(day, ahead).cast("string")) for ahead in (0, 1))).first()
+        own_and_next = (F.date_add(day_of("published_at"), ahead).cast("string") for ahead in (0, 1))
+        days, next_days = articles.agg(*map(F.collect_set, own_and_next)).first()
         known = forecast_table(spark, forecasts).read_days({*days, *next_days})
         with cached(articles.dropDuplicates(["news_id"]).join(table.read_days(days), "news_id", "left_anti")) as new:
             table.append(as_news(score_articles(new, known, model, symbol, nudge)), name)

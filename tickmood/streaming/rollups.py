@@ -50,7 +50,9 @@ def maintain_daily_snapshot(
     return start_on_changes([forecasts], lambda changes, name: _fold(changes, *steps, name), progress, every)
 
 
-def maintain_daily_sentiment(news: Source, output: str, progress: str, every: timedelta | None = None) -> StreamingQuery:
+def maintain_daily_sentiment(
+    news: Source, output: str, progress: str, every: timedelta | None = None
+) -> StreamingQuery:
     """Keep the sentiment counts and ratio per day, rewriting only the days that change."""
     steps = daily_sentiment, merge_sentiment, sentiment_table(_session(news), output)
     return start_on_changes([news], lambda changes, name: _fold(changes, *steps, name), progress, every)
@@ -66,8 +68,8 @@ def maintain_overview(
     finds them by comparing the totals with those before its own writes, so a replay finds the same ones.
     """
     spark = _session(news)
-    chart = overview_table(spark, output)
-    prices = DayTable(spark, f"{progress}/prices", schemas.PRICE_DAYS, F.col("day"), second_day=day_of("prediction_time"))
+    chart, target_day = overview_table(spark, output), day_of("prediction_time")
+    prices = DayTable(spark, f"{progress}/prices", schemas.PRICE_DAYS, F.col("day"), second_day=target_day)
     tones = Journal(spark, f"{progress}/tones", schemas.DAILY_SENTIMENT)
     symbols = Journal(spark, f"{progress}/symbols", "symbol string, n_days bigint")
 

@@ -31,7 +31,9 @@ def mark_finished(spark: SparkSession, progress: str) -> str:
     return f"{stream_identity(spark, progress)}-final"
 
 
-def start(rows: Stream, sink: Sink, progress: str, every: timedelta | None = None, cache: bool = True) -> StreamingQuery:
+def start(
+    rows: Stream, sink: Sink, progress: str, every: timedelta | None = None, cache: bool = True
+) -> StreamingQuery:
     """Feed each batch of a stateless stream to ``sink``. Cached, it is decoded once however often it is read."""
     spark, is_followed = rows.sparkSession, isinstance(rows, Followed)
     if files.exists(spark, f"{progress}/finished"):
