@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickmood.operators.bars import check_trades
 from tickmood.operators.decoding import ARCHIVED_PRICE_MEMBERS, decode_archive_lines, decode_bar_messages, status_counts
