@@ -19,7 +19,7 @@ _BATCHES_AT_ONCE = 200
 def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> DataFrame:
     """``node`` and ``component``, the smallest node that it reaches, for links given as two integer columns.
 
-    The smallest nodes themselves are not listed. In each round, every task first replaces its own links by stars.
+    The smallest nodes themselves are not listed. In each pass, every task first replaces its own links by stars.
     Then all nodes skip to their parents' parents, until only stars are left. The number of links never grows.
     """
     links = _downward(links, *(links[place] for place in range(2)))

@@ -1,6 +1,6 @@
 """Shards of nearly equal bytes by histogram sort, in DataFrame operations alone.
 
-Splitters are searched on a narrow table of keys and sizes. Each round counts the exact bytes below a list of
+Splitters are searched on a narrow table of keys and sizes. Each pass counts the exact bytes below a list of
 probes, then puts new probes into the buckets where a splitter is still too far from its target. The rows
 themselves move once, when all splitters are known.
 """
@@ -19,7 +19,9 @@ from tickmood.llm.frames import shuffle_partitions, unused_name
 from tickmood.workspace import checkpointed
 
 RECORD_OVERHEAD_BYTES = 16
-_PROBES_PER_SPLITTER = 32
+_PROBES_PER_PASS, _LEAST_PROBES_PER_SPLITTER = 4096, 4
+# Boundaries within a shard only divide the work of sorting it, so they need not be exact.
+_TASK_TOLERANCE = 0.2
 # A 64-bit key and a tie-breaker below this span fit one decimal, in which probes can be interpolated.
 _TIE_SPAN = 1 << 52
 _POSITION = "decimal(38, 0)"
@@ -68,7 +70,8 @@ def histogram_sort(
     position = (whole_key + F.pmod(F.xxhash64(tie_breaker), F.lit(_TIE_SPAN))).cast(_POSITION)
 
     sizes = checkpointed(rows.select(position.alias("position"), F.coalesce(size.cast("long"), F.lit(0)).alias("size")))
-    splitters = find_splitters(sizes, n_ranges, tolerance)
+    tolerances = [min(tolerance * tasks_per_shard, _TASK_TOLERANCE), *[_TASK_TOLERANCE] * (tasks_per_shard - 1)]
+    splitters = find_splitters(sizes, (tolerances * shards)[1:])
     rows_below = [0, *(splitter.rows_below for splitter in splitters)]
     first_slots = [below - rows_below[part - part % tasks_per_shard] for part, below in enumerate(rows_below)]
 
@@ -83,27 +86,29 @@ def histogram_sort(
     return exchanged.withColumns({"shard": shard, "slot": slot}).drop(at, part)
 
 
-def find_splitters(sizes: DataFrame, parts: int, tolerance: float) -> list[Splitter]:
-    """The boundaries that cut rows of ``position`` and ``size`` into parts of equal bytes. No rows need none.
+def find_splitters(sizes: DataFrame, tolerances: Sequence[float]) -> list[Splitter]:
+    """Boundaries that cut rows of ``position`` and ``size`` into parts of equal bytes. No rows need none.
 
-    A round collects a row per probe, and it narrows every open bucket to a fraction of its width.
+    There is one for each tolerance, which is a share of a part. A pass collects a row per probe at most, and it
+    narrows every open bucket to a fraction of its width.
     """
     buckets = _histogram(sizes, [])
     if not buckets:
         return []
-    share = buckets[-1][1].bytes_below / parts
-    pending, found = [share * part for part in range(1, parts)], []
+    share = buckets[-1][1].bytes_below / (len(tolerances) + 1)
+    pending, found = [(share * part, share * tolerance) for part, tolerance in enumerate(tolerances, 1)], []
     while True:
         ends = [upper.bytes_below for _, upper in buckets]
         targets, pending, open_buckets = pending, [], Counter()
-        for target in targets:
+        n_probes = max(_PROBES_PER_PASS // (len(targets) or 1), _LEAST_PROBES_PER_SPLITTER)
+        for target, slack in targets:
             lower, upper = buckets[bisect.bisect_left(ends, target)]
             nearer = lower if target - lower.bytes_below <= upper.bytes_below - target else upper
-            if abs(nearer.bytes_below - target) <= tolerance * share or upper.position - lower.position == 1:
+            if abs(nearer.bytes_below - target) <= slack or upper.position - lower.position == 1:
                 found.append(nearer)
             else:
-                pending.append(target)
-                open_buckets[lower.position, upper.position] += _PROBES_PER_SPLITTER
+                pending.append((target, slack))
+                open_buckets[lower.position, upper.position] += n_probes
         if not pending:
             return sorted(found, key=lambda splitter: splitter.position)
         probes = {low + (high - low) * i // n for (low, high), n in open_buckets.items() for i in range(n + 1)}
