@@ -88,11 +88,12 @@ def test_nothing_to_compare(docs):
     assert rows(jaccard_components(documents(docs))) == [(doc_id, 0, doc_id) for doc_id, _ in docs]
 
 
-def test_components_that_span_tasks(many_partitions, configure):
-    configure({"spark.sql.shuffle.partitions": "3"})
+@pytest.mark.parametrize("links_per_task", [20, 1000])
+def test_components_that_span_tasks_or_batches(many_partitions, configure, links_per_task):
+    configure({"spark.sql.shuffle.partitions": "3", "spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
     path = random.Random(1).sample(range(1000), 40)
-    links = [*itertools.pairwise(path), *((5000, leaf) for leaf in range(2000, 2100)), (7000, 7000)]
-    found = connected_components(frame("a bigint, b bigint", *links, (None, 1)).repartition(3), links_per_task=20)
+    links = [*itertools.pairwise(path), *((5000, leaf) for leaf in range(2000, 2300)), (7000, 7000)]
+    found = connected_components(frame("a bigint, b bigint", *links, (None, 1)).repartition(3), links_per_task)
     assert dict(rows(found)) == {node: least for node, least in least_reachable(links).items() if node != least}
 
 

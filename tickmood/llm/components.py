@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,8 +12,6 @@ from pyspark.sql import functions as F
 from tickmood.operators.lookup import salted_join
 from tickmood.workspace import checkpointed
 
-_BATCHES_AT_ONCE = 200
-
 
 def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> DataFrame:
     """``node`` and ``component``, the smallest node that it reaches, for links given as two integer columns.
@@ -22,11 +19,22 @@ def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> D
     The smallest nodes themselves are not listed. In each pass, every task first replaces its own links by stars.
     Then all nodes skip to their parents' parents, until only stars are left. The number of links never grows.
     """
-    links = _downward(links, *(links[place] for place in range(2)))
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, count = [], 0
+        for batch in batches:
+            held, count = [*held, batch], count + len(batch)
+            if count >= links_per_task:
+                yield _stars(held)
+                held, count = [], 0
+        if held:
+            yield _stars(held)
+
+    links = _downward(links, links[0], links[1])
     while True:
         links = checkpointed(links)
         tasks = max(-(-links.count() // links_per_task), 1)
-        links = checkpointed(links.coalesce(tasks).mapInArrow(_local_stars, "node long, component long"))
+        links = checkpointed(links.coalesce(tasks).mapInArrow(contract, "node long, component long"))
         if tasks == 1 or _only_stars(links):
             return links
         links = _skip(links)
@@ -36,18 +44,18 @@ def _downward(links: DataFrame, one: Column, other: Column) -> DataFrame:
     return links.where(one != other).select(F.greatest(one, other), F.least(one, other)).toDF("node", "component")
 
 
-def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    while some := list(itertools.islice(batches, _BATCHES_AT_ONCE)):
-        links = pa.Table.from_batches(some)
-        nodes, ends = np.unique(np.concatenate([column.to_numpy() for column in links.columns]), return_inverse=True)
-        ends, root = ends.reshape(2, -1), np.arange(len(nodes))
-        while (ends := ends[:, ends[0] != ends[1]]).size:
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while (root[root] != root).any():
-                root = root[root]
-            ends = root[ends]
-        outer = root != np.arange(len(nodes))
-        yield pa.record_batch({"node": nodes[outer], "component": nodes[root[outer]]})
+def _stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Links that connect the same nodes as the given ones do, each straight to the smallest."""
+    columns = pa.Table.from_batches(batches).columns
+    nodes, ends = np.unique(np.concatenate([column.to_numpy() for column in columns]), return_inverse=True)
+    ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+        ends = root[ends]
+    outer = root != np.arange(len(nodes))
+    return pa.record_batch({"node": nodes[outer], "component": nodes[root[outer]]})
 
 
 def _only_stars(links: DataFrame) -> bool:
