@@ -89,9 +89,14 @@ def _cutoffs(ranked: DataFrame, k: int) -> DataFrame:
 
 
 def _best(count: int) -> _Choice:
+    """The highest entries of each list, ties to the smaller id."""
+
     def choose(queries: pa.Table, ids: np.ndarray, scores: np.ndarray) -> np.ndarray:
-        chosen, skipped = np.zeros(scores.shape, bool), max(len(ids) - count, 0)
-        np.put_along_axis(chosen, np.argpartition(scores, skipped, axis=1)[:, skipped:], True, axis=1)
+        skipped = max(len(ids) - count, 0)
+        last = np.partition(scores, skipped, axis=1)[:, [skipped]]
+        chosen = scores >= last
+        for query in np.flatnonzero(np.count_nonzero(chosen, axis=1) > count):
+            chosen[query, np.argsort(~scores[query], kind="stable")[count:]] = False
         return chosen
 
     return choose
