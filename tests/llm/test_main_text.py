@@ -47,6 +47,7 @@ def labeller():
         ("<TITLE>t</TITLE><script>'</p>'</script ><style>p{}</style><!-- <p>x</p> -->a", ["a"]),
         ("<!DOCTYPE html><div title='>' class=\"a>b\">a</span></div></div>b<hr>c<svg/><p", ["a", "b", "c"]),
         ("a<!-- never closed <p>b", ["a"]),
+        pytest.param(f"a&#{'9' * 5000};", ["a\N{REPLACEMENT CHARACTER}"], id="endless number"),
     ],
 )
 def test_blocks(markup, texts):
@@ -54,8 +55,11 @@ def test_blocks(markup, texts):
 
 
 def test_a_path_holds_the_known_terms_of_all_open_elements():
-    found = leaves("<ul class='sideBar x'><li>a<li id=ad>b</ul>c", {"li": 0, ".side": 1, ".ad": 2})
-    assert [leaf.element.path for leaf in found] == [0b011, 0b111, 0]
+    vocabulary = {"li": 0, ".side": 1, ".ad": 2}
+    found = leaves("<ul class='sideBar x'><li>a<li id=ad>b</ul>c", vocabulary)
+    assert [leaf.path for leaf in found] == [0b011, 0b111, 0]
+    found = leaves("<p> <span class=ad>all of it</span> <p><span class=ad>a part</span> of it", vocabulary)
+    assert [leaf.path for leaf in found] == [0b100, 0]
 
 
 def test_gradients_equal_finite_differences():

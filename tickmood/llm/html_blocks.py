@@ -45,6 +45,7 @@ _MARKUP = re.compile(
 _NAMING = re.compile(r"""(?:^|\s)(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]{2,}|[A-Z][a-z]|[A-Z]{2,}")
 _HIDING = re.compile(r"\shidden(?:[\s=]|$)|display\s*:\s*none", re.IGNORECASE)
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 _LABEL = re.compile(rf"""\s{LABEL_ATTRIBUTE}=["']?([01])""")
 
 
@@ -69,6 +70,7 @@ class Leaf:
 
     text: str
     element: Element
+    path: int
     link_share: float
     closed: int
     opened: int
@@ -107,15 +109,25 @@ class _Walk:
         self._vocabulary, self._top = vocabulary, Element("", None, 0, False)
         self._elements, self._leaves, self._open = [self._top], [], Counter()
         self._run, self._in_link, self._link_chars, self._closed, self._opened = [], False, 0, 0, 0
+        # An inline element that holds all of a leaf's text counts as part of its path.
+        self._inline_tag, self._inline_path = None, 0
 
     def add_text(self, text: str) -> None:
-        self._run.append(html.unescape(text))
+        if not self._run and text.isspace():
+            return
+        self._run.append(html.unescape(_ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text)
+        if self._inline_path and not self._inline_tag and text.strip():
+            self._inline_path = 0
         if self._in_link:
             self._link_chars += len(self._run[-1].strip())
 
     def add_tag(self, tag: str, attributes: str, closing: bool) -> None:
         if tag in _INLINE:
             self._in_link = not closing if tag == "a" else self._in_link
+            if closing and tag == self._inline_tag:
+                self._inline_tag = None
+            elif attributes and not self._inline_tag and not self._run:
+                self._inline_tag, self._inline_path = tag, self._bits(element_terms(tag, attributes)[1:])
         elif tag == "br":
             self._run.append(" ")
         elif not closing:
@@ -137,12 +149,13 @@ class _Walk:
             element.in_richest = element is richest or bool(element.parent and element.parent.in_richest)
         return self._leaves
 
+    def _bits(self, terms: list[str]) -> int:
+        return sum({1 << self._vocabulary[term] for term in terms if term in self._vocabulary})
+
     def _push(self, tag: str, attributes: str) -> None:
-        path, label = self._top.path, attributes and _LABEL.search(attributes)
-        for term in element_terms(tag, attributes):
-            # Pages put the names of their layout, such as "has-sidebar", on the body.
-            if term in self._vocabulary and tag not in ("html", "body"):
-                path |= 1 << self._vocabulary[term]
+        # Pages put the names of their layout, such as "has-sidebar", on the body.
+        path = self._top.path | (0 if tag in ("html", "body") else self._bits(element_terms(tag, attributes)))
+        label = attributes and _LABEL.search(attributes)
         self._top = Element(tag, self._top, path, label[1] == "1" if label else self._top.labelled_main)
         self._elements.append(self._top)
         self._open[tag] += 1
@@ -156,11 +169,11 @@ class _Walk:
 
     def _end_leaf(self) -> None:
         if self._run and (text := " ".join("".join(self._run).split())):
-            link_chars = min(self._link_chars, len(text))
-            self._leaves.append(Leaf(text, self._top, link_chars / len(text), self._closed, self._opened))
+            link_chars, path = min(self._link_chars, len(text)), self._top.path | self._inline_path
+            self._leaves.append(Leaf(text, self._top, path, link_chars / len(text), self._closed, self._opened))
             (self._top.parent or self._top).plain_chars += len(text) - link_chars
             self._closed = self._opened = 0
-        self._run, self._link_chars = [], 0
+        self._run, self._link_chars, self._inline_tag, self._inline_path = [], 0, None, 0
 
 
 def leaf_vectors(pages: Sequence[Sequence[Leaf]], n_terms: int) -> np.ndarray:
@@ -171,7 +184,7 @@ def leaf_vectors(pages: Sequence[Sequence[Leaf]], n_terms: int) -> np.ndarray:
     counts = np.bincount(cells, minlength=len(found) * WORD_BUCKETS).reshape(-1, WORD_BUCKETS)
 
     width = n_terms // 8 + 1
-    paths = np.frombuffer(b"".join(leaf.element.path.to_bytes(width, "little") for leaf in found), np.uint8)
+    paths = np.frombuffer(b"".join(leaf.path.to_bytes(width, "little") for leaf in found), np.uint8)
     on_path = np.unpackbits(paths.reshape(-1, width), axis=1, count=n_terms, bitorder="little")
 
     measures = np.array([row for page in pages for row in _measures(page)], np.float32).reshape(-1, 7)
