@@ -55,7 +55,7 @@ def test_the_blocked_vote_equals_brute_force():
     for vector in term_weights(texts[200:]) @ model.projection:
         cosines = model.vectors @ vector / np.linalg.norm(vector)
         nearest = np.argsort(-cosines)[:5]
-        expected.append(np.average(noisy[nearest], weights=cosines[nearest]))
+        expected.append(np.average(noisy[nearest], weights=cosines[nearest] ** model.sharpness))
     assert model.score(texts[200:]) == pytest.approx(expected, abs=1e-8)
 
 

@@ -28,12 +28,17 @@ _TIE = 1e-9
 
 @dataclass(frozen=True)
 class NeighbourVote:
-    """A fitted classifier: the projection of terms, and the unit vectors and labels of the voters."""
+    """A fitted classifier: the projection of terms, and the unit vectors and labels of the voters.
+
+    A voter's weight is its cosine to the power ``sharpness``, so that a rare kind of text with few close voters
+    is not outvoted by many distant ones.
+    """
 
     projection: np.ndarray
     vectors: np.ndarray
     labels: np.ndarray
     neighbours: int
+    sharpness: float = 16
 
     @classmethod
     def fit(cls, terms: np.ndarray, labels: np.ndarray, dimensions: int, neighbours: int) -> NeighbourVote:
@@ -45,14 +50,14 @@ class NeighbourVote:
         return cls(projection, _unit_rows(terms @ projection), labels.astype(float), min(neighbours, len(labels)))
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        """The mean label of each text's nearest voters, weighted by cosine. Voters tied for the last place count."""
+        """The mean label of each text's nearest voters, by their weights. Voters tied for the last place count."""
         scores = np.zeros(len(texts))
         for start in range(0, len(texts) if self.neighbours else 0, _DOCUMENTS_PER_BLOCK):
             block = slice(start, start + _DOCUMENTS_PER_BLOCK)
             cosines = _unit_rows(term_weights(texts[block]) @ self.projection) @ self.vectors.T
             last = np.partition(cosines, -self.neighbours, axis=1)[:, [-self.neighbours]]
             row, voter = np.divmod(np.flatnonzero(cosines >= np.maximum(last - _TIE, _TIE)), len(self.labels))
-            weights = cosines[row, voter]
+            weights = (cosines[row, voter] / cosines.max(axis=1)[row]) ** self.sharpness
             votes, total = (np.bincount(row, part, len(cosines)) for part in (weights * self.labels[voter], weights))
             scores[block] = votes / np.maximum(total, _TIE)
         return scores.round(9)
