@@ -6,6 +6,7 @@ articles ask their own output table instead, and only about the publish days in
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,7 @@ from tickmood.operators.decoding import accepted, rejected
 from tickmood.operators.news import as_news, check_articles, first_copies, news_id
 from tickmood.plans.ingestion import publish_articles
 from tickmood.plans.scoring import SentimentModel, score_articles
+from tickmood.sources.day_table import DayTable
 from tickmood.sources.journal import Stream
 from tickmood.sources.tables import article_table, forecast_table, news_table, set_aside
 from tickmood.sources.topics import Topic
@@ -32,6 +34,12 @@ def publish_new_responses(
     return start(pages, lambda batch, name: publish_articles(batch, topic, rejects, name), progress, every, cache=False)
 
 
+def _made_on(forecasts: DayTable, days: Collection[str]) -> DataFrame:
+    """The forecasts of some days. The test on their time reaches the scan, which helps where they are plain files."""
+    spans = [f"ts BETWEEN timestamp '{day} 00:00:00Z' AND timestamp '{day} 23:59:59.999999Z'" for day in days]
+    return forecasts.read_days(days).where(" OR ".join(spans) or "false")
+
+
 def score_news(
     messages: Stream,
     model: SentimentModel,
@@ -55,7 +63,7 @@ def score_news(
         articles = accepted(batch).withColumns({"date_time": F.col("published_at"), "news_id": news_id(batch)})
         own_and_next = (F.date_add(day_of("published_at"), ahead).cast("string") for ahead in (0, 1))
         days, next_days = articles.agg(*map(F.collect_set, own_and_next)).first()
-        known = forecast_table(spark, forecasts).read_days({*days, *next_days})
+        known = _made_on(forecast_table(spark, forecasts), {*days, *next_days})
         with cached(articles.dropDuplicates(["news_id"]).join(table.read_days(days), "news_id", "left_anti")) as new:
             table.append(as_news(score_articles(new, known, model, symbol, nudge)), name)
 
