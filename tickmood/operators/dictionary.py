@@ -62,7 +62,7 @@ class Dictionary:
     def rewrite(self, documents: DataFrame, identity: str, *steps: Step) -> DataFrame:
         """Apply the steps to the ``tokens`` of documents that are known by their ``identity`` column.
 
-        Adds ``n_unlisted``, the number of remaining tokens that the last step didn't find.
+        Adds ``n_unlisted``, the number of remaining tokens that the last step didn't find. Whole rows may repeat.
         """
         if self._small_table is None:
             return self._rewrite_by_joins(documents, identity, steps)
@@ -78,7 +78,7 @@ class Dictionary:
         return documents.withColumn("tokens", rewrite("tokens")).select(*others, "tokens.*")
 
     def _rewrite_by_joins(self, documents: DataFrame, identity: str, steps: Sequence[Step]) -> DataFrame:
-        rows = documents.select(identity, F.posexplode("tokens").alias("pos", "token"))
+        rows = documents.dropDuplicates([identity]).select(identity, F.posexplode("tokens").alias("pos", "token"))
         for step in steps:
             keyed = rows.withColumn("word", F.lower("token") if step.any_case else F.col("token"))
             found = salted_join(keyed, self.entries.select("word", F.col(step.column).alias("value")), ["word"], "left")

@@ -12,8 +12,9 @@ from tickmood.operators.metrics import classification_report
 from tickmood.operators.moves import nudge_effect, nudge_labels, with_price_move
 from tickmood.operators.news import (
     as_news,
+    check_articles,
     daily_sentiment,
-    described_articles,
+    delivered_once,
     most_popular,
     scorable_articles,
     search,
@@ -31,6 +32,11 @@ def _deployed_model(spark: SparkSession, data_dir: str) -> WordWeights:
     return WordWeights(load_table(spark, data_dir, "lexicon"))
 
 
+def _labelled_once(spark: SparkSession, data_dir: str, articles: DataFrame) -> DataFrame:
+    """Texts are scored where they lie, so that only narrow rows are shuffled to drop the redeliveries."""
+    return delivered_once(_deployed_model(spark, data_dir).label(articles, "description", "msg_id"))
+
+
 def search_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The English articles of some days that mention the keyword."""
     matches = search(load_table(spark, data_dir, "article_messages"), KEYWORD, REPORT_DAYS)
@@ -69,8 +75,8 @@ def attach_price_move(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_sentiment_supplied(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each description's class scores and label under the deployed model, before any nudge."""
-    articles = described_articles(load_table(spark, data_dir, "article_messages"))
-    labelled = _deployed_model(spark, data_dir).label(articles, "description", "msg_id")
+    articles = load_table(spark, data_dir, "article_messages").where(F.isnotnull("description"))
+    labelled = _labelled_once(spark, data_dir, articles)
     return labelled.select("msg_id", "score_negative", "score_neutral", "score_positive", "raw_sentiment")
 
 
@@ -82,8 +88,8 @@ def evaluate_supplied_sentiment(spark: SparkSession, data_dir: str) -> DataFrame
 
 def sentiment_adjustment_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how many labels the price nudge changes and what that does to the sentiment ratio."""
-    articles = scorable_articles(load_table(spark, data_dir, "article_messages"))
-    labelled = _deployed_model(spark, data_dir).label(articles, "description", "msg_id")
+    articles = accepted(check_articles(load_table(spark, data_dir, "article_messages")))
+    labelled = _labelled_once(spark, data_dir, articles)
     return nudge_effect(nudge_labels(labelled, load_table(spark, data_dir, "forecast_store"), LEAD_SYMBOL))
 
 
