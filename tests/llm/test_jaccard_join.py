@@ -15,7 +15,7 @@ from tests.llm.corpus import documents, edited, odd_documents, prose
 from tickmood.llm import jaccard_join
 from tickmood.llm.arrays import Ragged
 from tickmood.llm.components import connected_components
-from tickmood.llm.jaccard_join import jaccard_components, overlap_reaches
+from tickmood.llm.jaccard_join import jaccard_components, jaccard_links, overlap
 from tickmood.llm.words import shingle_sets
 
 
@@ -61,6 +61,14 @@ def test_components_equal_brute_force(size, percent, monkeypatch):
     assert sorted(rows(found), key=repr) == brute_force(docs, size, percent)
 
 
+def test_every_link_between_different_sets_is_listed_once():
+    docs, first_ids = families(), {}
+    members = [(doc_id, first_ids.setdefault(frozenset(shingles(text, 5)), doc_id)) for doc_id, text in docs]
+    pairs = itertools.combinations(first_ids.items(), 2)
+    links = [(i, j, len(x & y) / len(x | y)) for (x, i), (y, j) in pairs if 9 * len(x & y) >= 4 * (len(x) + len(y))]
+    assert list(map(rows, jaccard_links(documents(docs)))) == [links, members]
+
+
 def test_a_pair_exactly_at_the_threshold_links_and_one_just_below_does_not():
     def words(letter, count):
         return " ".join(f"{letter}{number}" for number in range(count))
@@ -111,4 +119,5 @@ def test_the_suffix_filter_never_rejects_a_sufficient_overlap(size):
     for spare in (0, size // 10, size):
         x, y = (np.sort(dice.choice(size + spare, size, replace=False)) for _ in range(2))
         common = len(np.intersect1d(x, y))
-        assert overlap_reaches(x, y, common) and not overlap_reaches(x, y, common + 1)
+        assert overlap(x, y, common) == common
+    assert size == 1 or overlap(x, y, size) == 0 < common

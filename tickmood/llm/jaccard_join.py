@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
@@ -28,6 +29,7 @@ from tickmood.llm.shingle_order import rank_shingles
 from tickmood.operators.lookup import broadcast_if_small, salted_join
 from tickmood.workspace import checkpointed
 
+BUCKET_BYTES = 8 << 20
 _SKETCH_COLUMNS = [f"parity_{word}" for word in range(8)]
 _POSTINGS_PER_LANE = 1024
 
@@ -36,7 +38,7 @@ def jaccard_components(
     docs: DataFrame,
     shingle_words: int = 5,
     threshold: float = 0.8,
-    bucket_bytes: int = 8 << 20,
+    bucket_bytes: int = BUCKET_BYTES,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -50,21 +52,32 @@ def jaccard_components(
 
     A task holds ``bucket_bytes`` of text and needs some 15 times that in memory. Larger buckets send fewer messages.
     """
-    if shingle_words < 1 or not 0 < threshold <= 1:
-        raise ValueError("shingle_words must be at least 1, and threshold above 0 and at most 1")
-    least = Fraction(threshold).limit_denominator(1_000_000)
-    ranked = rank_shingles(id_and_text(docs, id_col, text_col), shingle_words, least, bucket_bytes)
-    sets = _distinct_sets(ranked)
-    copies = ranked.select("doc_id", "twin").union(sets.select("doc_id", F.explode("holders")))
-    postings = checkpointed(_prefix_postings(sets, least))
-    set_bytes = sets.agg(F.sum(F.length("shared"))).first()[0] or 0
-    blocks = max(-(-set_bytes // (2 * bucket_bytes)), math.isqrt(2 * docs.sparkSession.sparkContext.defaultParallelism))
-
-    with_leaders = checkpointed(_leader_pairs(postings, least))
-    components = connected_components(copies.union(_verified(with_leaders, sets, least, blocks)))
-    remaining = _unconnected_pairs(postings, sets, components, least).join(with_leaders, ["one", "other"], "left_anti")
-    components = connected_components(components.union(_verified(checkpointed(remaining), sets, least, blocks)))
-    return _with_component(ranked.select("doc_id", "n_shingles"), components)
+    index = _Index.of(id_and_text(docs, id_col, text_col), shingle_words, threshold, bucket_bytes)
+    with_leaders = checkpointed(_leader_pairs(index))
+    components = connected_components(index.copies().union(_verified(with_leaders, index).drop("similarity")))
+    remaining = _unconnected_pairs(index, components).join(with_leaders, ["one", "other"], "left_anti")
+    components = connected_components(components.union(_verified(checkpointed(remaining), index).drop("similarity")))
+    return _with_component(index.ranked.select("doc_id", "n_shingles"), components)
+
+
+def jaccard_links(
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    bucket_bytes: int = BUCKET_BYTES,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between different shingle sets, under the rules of :func:`jaccard_components`.
+
+    Documents with equal sets are represented by the least of their ids. The first result has ``one``, ``other``
+    and ``similarity`` for representatives that link, and the second every row's ``doc_id`` and ``representative``.
+    Among near copies the links themselves are many, so prefer the components where they will do.
+    """
+    index = _Index.of(id_and_text(docs, id_col, text_col), shingle_words, threshold, bucket_bytes)
+    equal = connected_components(index.copies())
+    members = _with_component(index.ranked.select("doc_id"), equal).toDF("doc_id", "representative")
+    return _verified(checkpointed(_unconnected_pairs(index, equal)), index), members
 
 
 def drop_near_duplicates(
@@ -76,6 +89,32 @@ def drop_near_duplicates(
     return docs.join(broadcast_if_small(dropped), docs[id_col] == dropped["dropped_id"], "left_anti")
 
 
+@dataclass(frozen=True)
+class _Index:
+    """A corpus ready to be joined: its rows, its distinct sets in so many blocks, and their prefix postings."""
+
+    ranked: DataFrame
+    sets: DataFrame
+    postings: DataFrame
+    blocks: int
+    least: Fraction
+
+    @classmethod
+    def of(cls, texts: DataFrame, shingle_words: int, threshold: float, bucket_bytes: int) -> _Index:
+        if shingle_words < 1 or not 0 < threshold <= 1:
+            raise ValueError("shingle_words must be at least 1, and threshold above 0 and at most 1")
+        least = Fraction(threshold).limit_denominator(1_000_000)
+        ranked = rank_shingles(texts, shingle_words, least, bucket_bytes)
+        sets, cores = _distinct_sets(ranked), texts.sparkSession.sparkContext.defaultParallelism
+        set_bytes = sets.agg(F.sum(F.length("shared"))).first()[0] or 0
+        blocks = max(-(-set_bytes // (2 * bucket_bytes)), math.isqrt(2 * cores))
+        return cls(ranked, sets, checkpointed(_prefix_postings(sets, least)), blocks, least)
+
+    def copies(self) -> DataFrame:
+        """Links that connect the documents of each set."""
+        return self.ranked.select("doc_id", "twin").union(self.sets.select("doc_id", F.explode("holders")))
+
+
 def _distinct_sets(ranked: DataFrame) -> DataFrame:
     """Each set that may link, once, under its least ``doc_id``. It has at most one holder from each bucket."""
     sets = ranked.where("set_key IS NOT NULL").groupBy("set_key", "n_shingles").agg(
@@ -140,8 +179,9 @@ def _distinct_pairs(joined: DataFrame) -> DataFrame:
     return joined.selectExpr("least(x.set_id, y.set_id) AS one", "greatest(x.set_id, y.set_id) AS other").distinct()
 
 
-def _leader_pairs(postings: DataFrame, least: Fraction) -> DataFrame:
+def _leader_pairs(index: _Index) -> DataFrame:
     """Each set with its tokens' leaders. A leader has the fewest rarer shingles, so it is the most typical."""
+    postings, least = index.postings, index.least
     leaders = postings.groupBy("token").agg(F.min(F.struct("position", "doc_id", "set_id", "n_shingles")).alias("y"))
     followers = postings.select("token", F.struct("position", "set_id", "n_shingles").alias("x"))
     joined = salted_join(followers, leaders, ["token"], "inner")
@@ -153,13 +193,13 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
-def _unconnected_pairs(postings: DataFrame, sets: DataFrame, components: DataFrame, least: Fraction) -> DataFrame:
+def _unconnected_pairs(index: _Index, components: DataFrame) -> DataFrame:
     """The pairs from different components that share a prefix token and pass the filters.
 
     One of any such pair lies outside the token's largest component, so only those outsiders are joined with all.
     Both sides are split into lanes, which spreads a frequent token over many tasks.
     """
-    postings = _with_component(postings, components)
+    postings, least = _with_component(index.postings, components), index.least
     tokens = (
         postings.groupBy("token", "component_id")
         .count()
@@ -168,7 +208,7 @@ def _unconnected_pairs(postings: DataFrame, sets: DataFrame, components: DataFra
         .selectExpr("token", "n_all", "n_all - largest.count AS n_outside", "largest.component_id AS largest")
     )
     contested = salted_join(postings, checkpointed(tokens.where("n_outside > 0")), ["token"], "inner")
-    contested = checkpointed(contested.join(_suffix_sketches(sets), "set_id"))
+    contested = checkpointed(contested.join(_suffix_sketches(index.sets), "set_id"))
 
     def in_lanes(rows: DataFrame, own: str, opposite: str) -> DataFrame:
         own_lanes, opposite_lanes = (F.ceil(F.col(f"n_{side}") / _POSTINGS_PER_LANE) for side in (own, opposite))
@@ -186,12 +226,13 @@ def _unconnected_pairs(postings: DataFrame, sets: DataFrame, components: DataFra
     return _distinct_pairs(passed)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, least: Fraction, blocks: int) -> DataFrame:
-    """The ids of the pairs that link.
+def _verified(pairs: DataFrame, index: _Index) -> DataFrame:
+    """The document ids of the pairs that link, the smaller first, and their similarity.
 
     Sets fall into blocks, and a pair into the tile of its two blocks. A set travels once to each tile that needs
     it, however many pairs it is in, and no tile holds more than two blocks.
     """
+    sets, least, blocks = index.sets, index.least, index.blocks
     one, other = (F.pmod(F.xxhash64(end), F.lit(blocks)) for end in ("one", "other"))
     pairs = pairs.withColumn("tile", F.least(one, other) * blocks + F.greatest(one, other))
     needs = pairs.selectExpr("tile AS wanted_in", "explode(array(one, other)) AS set_id").distinct()
@@ -202,14 +243,16 @@ def _verified(pairs: DataFrame, sets: DataFrame, least: Fraction, blocks: int) -
         sizes, ids = tile_sets["n_shingles"].to_numpy(), tile_sets["doc_id"].to_numpy()
         x, y = (pc.index_in(tile_pairs[end], tile_sets["set_id"]).to_numpy() for end in ("one", "other"))
         needed = -(-(sizes[x] + sizes[y]) * least.numerator // (least.numerator + least.denominator))
-        linked = np.array([overlap_reaches(shared[i], shared[j], count) for i, j, count in zip(x, y, needed)], bool)
-        return pa.table({"one": ids[x[linked]], "other": ids[y[linked]]})
+        common = np.array([overlap(shared[i], shared[j], count) for i, j, count in zip(x, y, needed)], np.int64)
+        ends, similarity = np.sort([ids[x], ids[y]], axis=0), common / (sizes[x] + sizes[y] - common)
+        return pa.table({"one": ends[0], "other": ends[1], "similarity": similarity}).filter(common >= needed)
 
-    return pairs.groupBy("tile").cogroup(shipped.groupBy("wanted_in")).applyInArrow(verify, "one long, other long")
+    tiles = pairs.groupBy("tile").cogroup(shipped.groupBy("wanted_in"))
+    return tiles.applyInArrow(verify, "one long, other long, similarity double")
 
 
-def overlap_reaches(x: np.ndarray, y: np.ndarray, needed: int) -> bool:
-    """Whether two ascending lists of tokens, neither of them empty, have ``needed`` in common.
+def overlap(x: np.ndarray, y: np.ndarray, needed: int) -> int:
+    """How many tokens two ascending, non-empty lists have in common, or 0 once ``needed`` is out of reach.
 
     The suffix filter comes first: both lists are cut at the same pivots, ever more finely, and each part can
     contribute no more than its shorter side.
@@ -219,5 +262,5 @@ def overlap_reaches(x: np.ndarray, y: np.ndarray, needed: int) -> bool:
             x_parts = np.diff(np.arange(stride, len(x), stride), prepend=0, append=len(x))
             y_parts = np.diff(np.searchsorted(y, x[stride::stride]), prepend=0, append=len(y))
             if np.minimum(x_parts, y_parts).sum() < needed:
-                return False
-    return np.count_nonzero(y.take(np.searchsorted(y, x), mode="clip") == x) >= needed
+                return 0
+    return np.count_nonzero(y.take(np.searchsorted(y, x), mode="clip") == x)

@@ -30,7 +30,7 @@ def rank_shingles(texts: DataFrame, size: int, threshold: Fraction, bucket_bytes
     Shingles that no other row has come first in the order and can match nothing, so only the rest are listed, in
     ``shared``: ascending 64-bit tokens of a frequency level above a hash. ``set_key`` is a digest of the whole
     set. Both are null for a row that shares too little to reach the threshold with anything, or has no id. They
-    are also null for one whose set an earlier row of its bucket has; ``twin`` is then that row's id.
+    are also null for one whose set a row with a smaller id in its bucket has; ``twin`` is then that id.
     """
     spark = texts.sparkSession
     total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -91,7 +91,7 @@ def _ranked(doc_ids: pa.ChunkedArray, sets: Ragged, levels: np.ndarray, threshol
     may_link = (sizes > 0) & (shared.lengths * threshold.denominator >= sizes * threshold.numerator)
     ids, first_ids = doc_ids.to_pylist(), {}
     twins, keys, lists = ([None] * len(ids) for _ in range(3))
-    for row in np.flatnonzero(may_link & doc_ids.is_valid().to_numpy()):
+    for row in sorted(np.flatnonzero(may_link & doc_ids.is_valid().to_numpy()), key=ids.__getitem__):
         key = hashlib.blake2b(sets[row], digest_size=16).digest()
         if key in first_ids:
             twins[row] = first_ids[key]
