@@ -7,13 +7,14 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.building import FIRST_DAY, arrow_table, wave
+from tests.building import FIRST_DAY, arrow_table, bar_message, frame, wave
 from tests.comparing import rows
 from tickmood import schemas
 from tickmood.commands import cli
 from tickmood.sources import tables
 from tickmood.sources.archive import read_archive
 from tickmood.sources.text_files import read_price_csv
+from tickmood.sources.topics import open_topic
 
 
 @pytest.fixture
@@ -86,7 +87,7 @@ def test_from_landed_feeds_to_the_dashboard(spark, work, run, landed, data_dirs,
 
 
 def test_batch_and_stream_make_the_same_forecasts_from_loaded_trades(spark, work, run, landed):
-    run("load-trades --frames @frames --trades @trades --rejects @r1 --load first")
+    run("load-trades --frames @frames --trades @trades --rejects @r1")
     run("deploy-weights --registry @registry")
     run("backfill --trades @trades --registry @registry --forecasts @batch")
     run("stream-trade-bars --trades @trades --bars @bars --rejects @r2 --progress @p1")
@@ -100,7 +101,7 @@ def test_batch_and_stream_make_the_same_forecasts_from_loaded_trades(spark, work
 
 
 def test_loaded_trades_become_bars_and_price_files(spark, work, run, landed):
-    run("load-trades --frames @frames --trades @trades --rejects @rejects --load first")
+    run("load-trades --frames @frames --trades @trades --rejects @rejects")
     run("merge-trades --trades @trades --bars @bars")
     assert tables.bar_table(spark, f"{work}/bars").read().count() == 40
     run("export-closes --trades @trades --output @closes")
@@ -112,8 +113,8 @@ def test_successive_loads_count_each_row_once(spark, work, run):
     for load in (1, 2):
         payload = json.dumps({"data": [{"s": "A", "p": load, "v": 1}]})
         landed = {"frame_id": load, "received_at": "2024-05-01T10:30:00Z", "payload": payload}
-        write(work, f"frames-{load}/feed.json", [json.dumps(landed)])
-        run(f"load-trades --frames @frames-{load} --trades @trades --rejects @r1 --load {load}")
+        write(work, f"frames/{load}.json", [json.dumps(landed)])
+        run("load-trades --frames @frames --trades @trades --rejects @r1")
         run("merge-trades --trades @trades --bars @bars")
         write(work, f"pages/{load}.json", [json.dumps({"articles": [{"title": "A"}]})])
         run("collect-articles --pages @pages --topic @topic --rejects @r2")
@@ -121,6 +122,10 @@ def test_successive_loads_count_each_row_once(spark, work, run):
         run(f"import-table --kind forecasts --plain @{load}.parquet --table @forecasts --load {load}")
         run("export-archive --forecasts @forecasts --archive @archive")
         run("export-archive --forecasts @1.parquet --archive @from-plain")
+        sent = frame(f"{schemas.MESSAGES}, key string", (*bar_message(load, "A", load), "A"))
+        open_topic(spark, f"{work}/bar-topic").publish(sent, str(load))
+        run("validate-bars --topic @bar-topic --bars @valid --rejects @r3")
+    assert rows(spark.read.parquet(f"{work}/valid"), "price") == [(1,), (2,)]
     assert rows(tables.bar_table(spark, f"{work}/bars").read(), "price", "n_trades") == [(2, 2)]
     assert spark.read.parquet(f"{work}/topic").count() == 2
     assert rows(read_archive(spark, f"{work}/from-plain"), "price") == [(1,)]

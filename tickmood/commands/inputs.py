@@ -15,6 +15,7 @@ from tickmood.operators.decoding import decode_article_messages
 from tickmood.plans.scoring import SentimentModel
 from tickmood.ranges import DayRange
 from tickmood.sources import files, text_files
+from tickmood.sources.journal import Stream
 from tickmood.sources.tables import news_table
 from tickmood.sources.topics import open_topic
 
@@ -37,9 +38,18 @@ def _dump(spark: SparkSession, location: str, schema: str) -> DataFrame | None:
     return spark.read.schema(schema).parquet(location) if _is_dump(location) else None
 
 
-def open_frames(spark: SparkSession, location: str) -> DataFrame:
-    """Landed feed frames."""
-    return _dump(spark, location, schemas.TRADE_FRAMES) or text_files.read_trade_frames(spark, location)
+def follow_frames(spark: SparkSession, location: str) -> DataFrame:
+    """Landed feed frames as a stream."""
+    if _is_dump(location):
+        return text_files.follow_parquet(spark, location, schemas.TRADE_FRAMES)
+    return text_files.read_trade_frames(spark, location, stream=True)
+
+
+def follow_messages(spark: SparkSession, location: str) -> Stream:
+    """The messages of a topic as a stream."""
+    if _is_dump(location):
+        return text_files.follow_parquet(spark, location, schemas.MESSAGES)
+    return open_topic(spark, location).subscribe()
 
 
 def open_pages(spark: SparkSession, location: str) -> DataFrame:
@@ -56,7 +66,8 @@ def follow_pages(spark: SparkSession, location: str) -> DataFrame:
 
 def default_progress(spark: SparkSession, source: str, output: str) -> str:
     """A hidden folder inside an output that records how much of a source has reached it."""
-    return f"{output}/_progress/{uuid.uuid5(uuid.NAMESPACE_URL, files.uri(spark, source))}"
+    address = source if source.startswith("kafka:") else files.uri(spark, source)
+    return f"{output}/_progress/{uuid.uuid5(uuid.NAMESPACE_URL, address)}"
 
 
 def open_searchable(spark: SparkSession, location: str, period: DayRange) -> DataFrame:

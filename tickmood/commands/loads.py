@@ -36,14 +36,28 @@ def list_superseded(spark: SparkSession, kind: str, table: str) -> str:
     return "\n".join(inputs.chosen(kind, _TABLES)(spark, table).superseded_folders())
 
 
-def load_trades(spark: SparkSession, frames: str, trades: str, rejects: str, load: str) -> None:
-    """Add the trades in landed feed frames to the trade table, once per load name."""
-    ingestion.load_trades(inputs.open_frames(spark, frames), trades, rejects, load)
+def load_trades(
+    spark: SparkSession, frames: str, trades: str, rejects: str, *, progress: str | None = None
+) -> StreamingQuery:
+    """Add the trades of the landed feed frames that are not loaded yet to the trade table."""
+
+    def load(new: DataFrame, name: str) -> None:
+        ingestion.load_trades(new, trades, rejects, name)
+
+    progress = progress or inputs.default_progress(spark, frames, trades)
+    return runner.start(inputs.follow_frames(spark, frames), load, progress, cache=False)
+
+
+def validate_bars(
+    spark: SparkSession, topic: str, bars: str, rejects: str, *, progress: str | None = None
+) -> StreamingQuery:
+    """Write the usable bars and the rejects among a bar topic's new messages apart."""
 
+    def validate(new: DataFrame, name: str) -> None:
+        ingestion.load_bars(new, bars, rejects, name)
 
-def validate_bars(spark: SparkSession, topic: str, bars: str, rejects: str, load: str) -> None:
-    """Write a bar topic's usable bars and its rejects apart."""
-    ingestion.load_bars(inputs.open_messages(spark, topic), bars, rejects, load)
+    progress = progress or inputs.default_progress(spark, topic, bars)
+    return runner.start(inputs.follow_messages(spark, topic), validate, progress, cache=False)
 
 
 def merge_trades(spark: SparkSession, trades: str, bars: str, *, progress: str | None = None) -> StreamingQuery:

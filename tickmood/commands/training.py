@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from dataclasses import replace
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ from tickmood.models.registry import Registry
 from tickmood.models.sentiment import naive_bayes, perceptron
 from tickmood.operators.news import described_articles
 from tickmood.operators.series import archive_series, history_series
+from tickmood.operators.windows import HORIZON
 from tickmood.plans import price_training, scoring, sentiment_training
 from tickmood.sources.text_files import read_run_log
 
@@ -68,16 +70,23 @@ def current_model(spark: SparkSession, registry: str, symbol: str) -> str:
     return Registry(spark, registry).current_model(symbol)
 
 
-def deploy_weights(spark: SparkSession, registry: str, model: str = "decay") -> None:
+def deploy_weights(spark: SparkSession, registry: str, model: str = "decay", horizon: timedelta = HORIZON) -> None:
     """Serve a supplied forecaster (decay, last or trend) to the symbols without a model of their own."""
-    Registry(spark, registry).deploy(model, Bundle(inputs.chosen(model, CANDIDATES)))
+    Registry(spark, registry).deploy(model, Bundle(inputs.chosen(model, CANDIDATES), horizon=horizon))
 
 
 def deploy_network(
-    spark: SparkSession, network: str, history: str, registry: str, run: str, symbol: str | None = None
+    spark: SparkSession,
+    network: str,
+    history: str,
+    registry: str,
+    run: str,
+    symbol: str | None = None,
+    horizon: timedelta = HORIZON,
 ) -> None:
     """Serve an ONNX or saved network, scaled by price history, to the symbols without a model of their own."""
-    Registry(spark, registry).deploy(run, scoring.network_bundle(network, inputs.open_history(spark, history, symbol)))
+    bundle = scoring.network_bundle(network, inputs.open_history(spark, history, symbol))
+    Registry(spark, registry).deploy(run, replace(bundle, horizon=horizon))
 
 
 def score_bars(spark: SparkSession, topic: str, registry: str, unserved: str) -> DataFrame:

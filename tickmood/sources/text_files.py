@@ -44,12 +44,15 @@ def _in_bounded_batches(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.option("maxBytesPerTrigger", spark.conf.get(BYTES_PER_BATCH_SETTING, str(8 << 30)))
 
 
+def _followable(spark: SparkSession, path: str) -> str:
+    """A stream needs a folder or a pattern, so a single file is written as a pattern that only it matches."""
+    folder, name = posixpath.split(path)
+    return posixpath.join(folder, f"{{{name}}}") if files.is_file(spark, path) else path
+
+
 def follow_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The rows of a Parquet file, or of those that land in a folder, as a stream that takes each file once."""
-    folder, name = posixpath.split(path)
-    # A stream needs a folder or a pattern, so a single file is written as a pattern that only it matches.
-    pattern = posixpath.join(folder, f"{{{name}}}") if files.is_file(spark, path) else path
-    return _in_bounded_batches(spark).schema(schema).parquet(pattern, recursiveFileLookup=True)
+    return _in_bounded_batches(spark).schema(schema).parquet(_followable(spark, path), recursiveFileLookup=True)
 
 
 def read_trade_frames(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
@@ -57,7 +60,7 @@ def read_trade_frames(spark: SparkSession, path: str, stream: bool = False) -> D
 
     A damaged line becomes a frame without a time that holds the line's text, so decoding sets it aside.
     """
-    reader = _in_bounded_batches(spark) if stream else spark.read
+    reader, path = (_in_bounded_batches(spark), _followable(spark, path)) if stream else (spark.read, path)
     landed = reader.schema(f"{schemas.TRADE_FRAMES}, damage string")
     frames = landed.option("timeZone", "UTC").json(path, columnNameOfCorruptRecord="damage", recursiveFileLookup=True)
     return frames.select("frame_id", "received_at", F.coalesce("payload", "damage").alias("payload"))
@@ -65,7 +68,7 @@ def read_trade_frames(spark: SparkSession, path: str, stream: bool = False) -> D
 
 def read_article_pages(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
     """Read search responses landed one to a file. A file's modification time is its retrieval time."""
-    reader = _in_bounded_batches(spark) if stream else spark.read
+    reader, path = (_in_bounded_batches(spark), _followable(spark, path)) if stream else (spark.read, path)
     return reader.text(path, wholetext=True).select(
         F.xxhash64("_metadata.file_path").alias("page_id"),
         F.col("_metadata.file_modification_time").alias("retrieved_at"),
