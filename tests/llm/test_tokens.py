@@ -25,6 +25,7 @@ from tickmood.llm.tokens import DocumentEncoder, WordMemo, tokenizer_file
 
 BYTE_BPE, WORD_BPE = "byte_bpe_50k.json", "word_bpe_49k.json"
 FRAGMENTS = [*"aZ7.é漢😀Σ   \n\n\t\r\x00\x1c \u0085 　́", "'s", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS += [" the", " Straße", " ÉÿÞ", " µ×", ",", "."]
 
 
 def library_ids(name, texts, end_id):

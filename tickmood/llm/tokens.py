@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Callable
 from pathlib import Path
 
@@ -26,6 +27,7 @@ _WORDWISE_NORMALIZERS = [
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
+_BYTE_SPELLING = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}
 _WORD_SPLITTERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
     {
@@ -35,6 +37,9 @@ _WORD_SPLITTERS = [
         "invert": True,
     },
 ]
+# For all of those, a space and Latin-1 letters are one pre-token, and a full stop or comma after them is another.
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_PLAIN_WORD = re.compile(f"( [{_PLAIN_LETTERS}]+)([.,]?)")
 
 EncodeTexts = Callable[[list[str]], list[list[int]]]
 
@@ -99,13 +104,31 @@ class DocumentEncoder:
         self._tokenizer, self._end_id = Tokenizer.from_str(definition), end_id
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo = WordMemo(self._ask) if _is_wordwise(json.loads(definition)) else None
+        self._memo = WordMemo(self._word_encoder()) if _is_wordwise(json.loads(definition)) else None
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text of a string column without nulls."""
         ids = self._memo.encode(Ragged.of_bytes(texts)) if self._memo else encode_whole(self._ask, texts, at_once=16)
         return Ragged(np.insert(ids.values, ids.offsets[1:], self._end_id), ids.offsets + np.arange(len(ids) + 1))
 
+    def _word_encoder(self) -> EncodeTexts:
+        """Plain words go straight to the model, spelled letter by letter as the steps before it would spell them."""
+        normalizer, splitter, model = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer, self._tokenizer.model
+        spelling, endings = {}, dict(zip(["", ".", ","], self._ask(["", ".", ","])))
+        for letter in f" {_PLAIN_LETTERS}":
+            parts = splitter.pre_tokenize_str(normalizer.normalize_str(letter) if normalizer else letter)
+            spelling[ord(letter)] = "".join(part for part, _ in parts)
+
+        def plain_ids(letters: str, ending: str) -> list[int]:
+            return [token.id for token in model.tokenize(letters.translate(spelling))] + endings[ending]
+
+        def encode(words: list[str]) -> list[list[int]]:
+            matches = list(map(_PLAIN_WORD.fullmatch, words))
+            others = iter(self._ask([word for word, match in zip(words, matches) if not match]))
+            return [plain_ids(*match.groups()) if match else next(others) for match in matches]
+
+        return encode
+
     def _ask(self, texts: list[str]) -> list[list[int]]:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -125,12 +148,17 @@ def _is_wordwise(definition: dict) -> bool:
     def among(step: dict, known: list[dict]) -> bool:
         return any(all(step.get(name) == value for name, value in settings.items()) for settings in known)
 
+    def is_apart(token: dict) -> bool:
+        """Whether an added token can neither reach over white space nor hide in a plain word."""
+        content = token["content"]
+        return not (token["rstrip"] or re.search(r"\s", content) or set(content) <= {*_PLAIN_LETTERS, ".", ","})
+
     splitters = steps("pre_tokenizer", "pretokenizers")
     return (
         bool(splitters)
         and among(splitters[0], _WORD_SPLITTERS)
-        and all(step["type"] == "ByteLevel" for step in splitters[1:])
+        and all(among(step, [_BYTE_SPELLING]) for step in splitters[1:])
         and all(among(step, _WORDWISE_NORMALIZERS) for step in steps("normalizer", "normalizers"))
-        and not any(token["rstrip"] or any(map(str.isspace, token["content"])) for token in definition["added_tokens"])
+        and all(map(is_apart, definition["added_tokens"]))
         and not definition["model"].get("dropout")
     )
