@@ -70,10 +70,6 @@ class Ragged:
         """For each value, the row that it is in."""
         return np.repeat(np.arange(len(self)), self.lengths)
 
-    def head(self, rows: int) -> Ragged:
-        """The first rows."""
-        return Ragged(self.values[: self.offsets[rows]], self.offsets[: rows + 1])
-
     def take(self, rows: np.ndarray | pa.Array) -> Ragged:
         """These rows, in this order."""
         return Ragged.of_bytes(self._large_binary().take(rows), self.values.dtype)
@@ -119,3 +115,6 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BY
         cuts = np.flatnonzero(run_starts((np.cumsum(sizes) - sizes) // limit))
         for start, end in itertools.pairwise([*cuts, len(sizes)]):
             yield batch.slice(start, end - start)
+        # A worker outlives its task, and its allocators would otherwise keep the peak of every step that it ran.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()

@@ -116,7 +116,8 @@ def _suspects(digests: DataFrame, false_suspects: float) -> DataFrame:
         return (_marked(batch, span) for batch in batches if len(batch))
 
     sent = checkpointed(rows.select("sender", "fingerprint").mapInArrow(send, "sender int, owner long, code binary"))
-    answers = sent.groupBy("owner").applyInArrow(_answer, "sender int, owner long, bitmap binary")
+    # Answering and reading in one task would double the Python workers that an executor starts and then keeps.
+    answers = checkpointed(sent.groupBy("owner").applyInArrow(_answer, "sender int, owner long, bitmap binary"))
     marked = sent.join(answers, ["sender", "owner"]).mapInArrow(read_answers, "sender int, fingerprint long")
     return checkpointed(rows.join(broadcast_if_small(checkpointed(marked)), ["sender", "fingerprint"], "left_semi"))
 

@@ -16,8 +16,8 @@ from tokenizers import Tokenizer
 from tickmood.llm.arrays import Ragged
 from tickmood.llm.frames import PerWorker
 
-ENCODING_SLICE_BYTES = 6 << 20
-_REMEMBERED_WORDS = 800_000
+ENCODING_SLICE_BYTES = 3 << 20
+_REMEMBERED_WORDS = 400_000
 
 # The first bytes of all white space characters beyond ASCII, in UTF-8.
 _SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
@@ -64,22 +64,24 @@ class WordMemo:
     """Encodes texts word by word, and asks ``encode`` only about words that it does not remember.
 
     A word here includes the white space before it. The ids are those of the whole text for any tokenizer
-    that never looks across the end of a word.
+    that never looks across the end of a word. Only the ``capacity`` most used words are remembered.
     """
 
     def __init__(self, encode: EncodeTexts, capacity: int = _REMEMBERED_WORDS) -> None:
         self._encode, self._capacity = encode, capacity
         self._words, self._ids = pa.array([], pa.binary()), Ragged.of_rows([], np.int32)
+        self._uses = np.zeros(0, np.int64)
 
     def encode(self, texts: Ragged) -> Ragged:
         """The ids of each text, given as UTF-8."""
         cuts, known = _word_cuts(texts), len(self._words)
         coded = pa.concat_arrays([self._words, Ragged(texts.values, cuts).as_binary()]).dictionary_encode()
         ids = Ragged.joined([self._ids, encode_whole(self._encode, coded.dictionary[known:])])
-        # Frequent words turn up early, so a full memo forgets its later half.
-        remembered = len(ids) if len(ids) <= self._capacity else self._capacity // 2
-        self._words, self._ids = coded.dictionary[:remembered], ids.head(remembered)
         by_word = ids.take(coded.indices[known:])
+        uses = np.bincount(coded.indices[known:], minlength=len(ids))
+        uses[:known] += self._uses
+        kept = np.argsort(-uses, kind="stable")[: self._capacity]
+        self._words, self._ids, self._uses = coded.dictionary.take(kept), ids.take(kept), uses[kept]
         return Ragged(by_word.values, by_word.offsets[np.searchsorted(cuts, texts.offsets)])
 
 
