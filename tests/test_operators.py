@@ -16,7 +16,7 @@ from tickmood.operators.moves import with_price_move
 from tickmood.operators.news import search
 from tickmood.operators.overview import overview
 from tickmood.operators.series import keep_long_runs, lag_samples, training_samples, with_runs, with_split
-from tickmood.plans.reports import intraday_report
+from tickmood.plans.reports import intraday_report, report_document
 from tickmood.ranges import DayRange, MinuteRange
 
 
@@ -188,3 +188,10 @@ def test_a_written_line_reads_back_as_its_run():
     given = frame(f"{schema}, rmse double", (*run, 123456789.126), (*run, 1e-7))
     lines = given.select("line_id", "symbol", runs.log_line().alias("line"))
     assert rows(runs.parse_runs(lines)) == [(*run, 0.0), (*run, 123456789.13)]
+
+
+def test_a_report_document_without_data_has_empty_lists():
+    (report,) = records(report_document(news(), forecasts(), "A", DayRange.parse("2024-05-01", "2024-05-02")))
+    lists = dict.fromkeys(["sentiments", "news", "latest_financial_real", "latest_financial_prediction"], [])
+    assert json.loads(report.pop("document")) == {"total_news": 0, **lists}
+    assert report == {"symbol": "A", "total_news": 0, **lists}

@@ -22,6 +22,7 @@ from tickmood.operators.forecasts import daily_snapshot
 from tickmood.operators.news import daily_sentiment
 from tickmood.operators.overview import overview
 from tickmood.plans import maintenance
+from tickmood.queries import streams
 from tickmood.queries.defaults import OVERVIEW_DAYS, deploy
 from tickmood.queries.streams_sql import FEED_BARS
 from tickmood.sources.archive import read_archive
@@ -149,10 +150,13 @@ def test_forecasts_continue_from_a_warm_start_and_skip_what_they_cannot_use(spar
     assert rows(rejects, "row_id", "reason") == [(1, "redelivered"), (2, "malformed"), (3, "no_model")]
 
 
-def test_a_limited_backlog_gives_the_same_forecasts_and_a_batch_rewrites_only_its_symbols(spark, work, configure):
+def test_a_limited_backlog_gives_the_same_forecasts_and_only_compaction_rewrites_idle_symbols(
+    spark, work, configure, monkeypatch
+):
+    monkeypatch.setattr("tickmood.streaming.forecasts._APPENDS_PER_COMPACTION", 2)
     configure({"spark.tickmood.writesPerBatch": "1"})
     topic, progress = open_topic(spark, f"{work}/topic"), f"{work}/progress"
-    for first, symbols in [(0, "AAAAB"), (5, "AAAA"), (9, "A")]:
+    for first, symbols in [(0, "AAAAB"), (5, "AAA"), (8, "A"), (9, "A")]:
         sent = frame(schemas.MESSAGES, *(bar_message(n, symbol, n) for n, symbol in enumerate(symbols, first)))
         topic.publish(sent.withColumn("key", F.lit("bars")), f"from-{first}", ["msg_id"])
     registry, sinks = deploy(spark, f"{work}/registry", "trend"), [table_sink(spark, f"{work}/forecasts")]
@@ -160,7 +164,7 @@ def test_a_limited_backlog_gives_the_same_forecasts_and_a_batch_rewrites_only_it
     stored = forecast_table(spark, f"{work}/forecasts").read()
     assert rows(stored, "row_id", "predicted_price") == [(7, 8), (8, 9), (9, 10)]
     written = spark.read.parquet(f"{progress}/recent_prices")
-    assert rows(written, "write", "symbol") == [(0, "A"), (0, "B"), (1, "A"), (2, "A")]
+    assert rows(written, "write", "symbol") == [(0, "A"), (0, "B"), (1, "A"), (2, "A"), (2, "B"), (3, "A")]
 
 
 def test_the_forecast_stream_does_not_start_without_a_model(spark, work, arrive):
@@ -289,3 +293,11 @@ def test_a_running_overview_drops_a_moved_forecast_and_gives_new_symbols_old_new
         assert [folder.name for folder in last_write.glob("day=*")] == ["day=2024-05-08"]
     finally:
         query.stop()
+
+
+@pytest.mark.parametrize("data", ["empty"])
+@pytest.mark.parametrize(
+    "query", [streams.serve_subscribed_feed, streams.stream_responses_to_news, streams.overview_follows_corrections]
+)
+def test_jobs_that_follow_other_jobs_cope_with_no_input(query, data, result):
+    assert result.num_rows == 0

@@ -22,13 +22,16 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
-def lookup(facts: DataFrame, table: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
+def lookup(
+    facts: DataFrame, table: DataFrame, keys: list[str], how: str = "left", fits: bool | None = None
+) -> DataFrame:
     """Join ``facts`` to a ``table`` that has at most one row per key; ``how`` is ``left`` or ``inner``.
 
     The table is measured first, so checkpoint it if it is costly to compute. Within the limit it is
     broadcast and the facts stay where they are. Beyond it both sides are shuffled, with hot keys salted.
+    A caller that has just measured the table, or a bound on it, passes the outcome as ``fits``.
     """
-    if fits_broadcast(table):
+    if fits_broadcast(table) if fits is None else fits:
         return facts.join(F.broadcast(table), keys, how)
     return salted_join(facts, table, keys, how)
 

@@ -151,20 +151,22 @@ class DayTable:
 
     def superseded_folders(self) -> list[str]:
         """Day folders that are no longer live, for a retention job to remove once all streams have passed them."""
-        live = {(part.write, day) for day, parts in self._live(self.journal.n_writes() - 1).items() for part in parts}
-        written = ((number, day) for number in range(self.journal.n_writes()) for day in self._days_in(number))
-        return [self._path(*folder) for folder in written if folder not in live]
+        n_writes = self.journal.n_writes()
+        live = {(part.write, day) for day, parts in self._live(n_writes - 1).items() for part in parts}
+        return [self._path(*folder) for folder in self._written_by(range(n_writes)) if folder not in live]
 
     def _path(self, write: int, day: str) -> str:
         return f"{self.journal.folder(write)}/day={day}"
 
-    def _days_in(self, write: int | str) -> list[str]:
-        folder = self.journal.folder(write) if isinstance(write, int) else write
+    def _days_in(self, folder: str) -> list[str]:
         days = (path.rpartition("=")[2] for path in files.matching(self.spark, f"{folder}/day=*"))
         return [day for day in days if day != _UNUSABLE]
 
+    def _written_by(self, numbers: Iterable[int]) -> list[tuple[int, str]]:
+        return [(number, day) for number in numbers for day in self._days_in(self.journal.folder(number))]
+
     def _folders_of(self, writes: Iterable[Write], kind: str) -> list[tuple[int, str]]:
-        return [(write.number, day) for write in writes if write.kind == kind for day in self._days_in(write.number)]
+        return self._written_by(write.number for write in writes if write.kind == kind)
 
     def _live(self, write: int) -> dict[str, list[_Part]]:
         manifest = files.read_json(self.spark, f"{self.journal.folder(write)}/_live.json") if write >= 0 else {}

@@ -19,7 +19,7 @@ from tickmood import schemas
 from tickmood.functions.columns import last_row
 from tickmood.models.registry import Registry
 from tickmood.operators.decoding import OK, accepted, decode_bar_messages, rejected
-from tickmood.operators.lookup import broadcast_if_small, lookup
+from tickmood.operators.lookup import fits_broadcast, lookup
 from tickmood.operators.ordering import recent, with_running
 from tickmood.operators.series import WINDOW_SIZE
 from tickmood.operators.windows import forecast_records, full_windows, latest_prices, with_bar_ids
@@ -100,11 +100,11 @@ def forecast_bars(
     if current.unserved is not None or report.n_writes():
         report.replace(current.unserved or no_rows(bars.sparkSession, schemas.POINTERS), version)
 
-    def forecast(batch: DataFrame, before: DataFrame, name: str) -> DataFrame:
+    def forecast(batch: DataFrame, before: DataFrame, fits: bool, name: str) -> DataFrame:
         begun_with = files.remembered(registry.spark, f"{progress}/models/{name}", version)
         serving = current if begun_with == version else registry.serving(begun_with)
         status = F.when(F.col("row_id") <= F.col("last_id"), "redelivered").otherwise(F.col("status"))
-        checked = lookup(batch, before.select("symbol", "last_id"), ["symbol"]).withColumn("status", status)
+        checked = lookup(batch, before.select("symbol", "last_id"), ["symbol"], fits=fits).withColumn("status", status)
         windows = _continue_windows(accepted(checked).distinct(), before).where("is_new")
         with cached(serving.forecast(full_windows(windows))) as scored:
             for sink in sinks:
@@ -117,9 +117,11 @@ def forecast_bars(
     def advance(batch: DataFrame, name: str) -> None:
         if held.has(name):
             return
-        symbols = broadcast_if_small(batch.select("symbol").distinct())
-        before = checkpointed(_newest(held.read().join(symbols, "symbol", "left_semi")))
-        changed = forecast(batch, before, name)
+        # With an id each, the batch's symbols are as large as what is broadcast for them.
+        symbols = batch.groupBy("symbol").agg(F.max("row_id").alias("last_id"))
+        fits = fits_broadcast(symbols)
+        own = held.read().join(F.broadcast(symbols) if fits else symbols, "symbol", "left_semi")
+        changed = forecast(batch, checkpointed(_newest(own)), fits, name)
         if len(held.current_writes()) < _APPENDS_PER_COMPACTION:
             held.append(changed, name)
         else:
