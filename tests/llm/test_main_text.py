@@ -58,8 +58,8 @@ def test_a_path_holds_the_known_terms_of_all_open_elements():
     vocabulary = {"li": 0, ".side": 1, ".ad": 2}
     found = leaves("<ul class='sideBar x'><li>a<li id=ad>b</ul>c", vocabulary)
     assert [leaf.path for leaf in found] == [0b011, 0b111, 0]
-    found = leaves("<p> <span class=ad>all of it</span> <p><span class=ad>a part</span> of it", vocabulary)
-    assert [leaf.path for leaf in found] == [0b100, 0]
+    found = leaves("<p> <b class=ad>all of it</b> <p><b class=ad>a part</b> of it<p><img class=ad>none", vocabulary)
+    assert [leaf.path for leaf in found] == [0b100, 0, 0]
 
 
 def test_gradients_equal_finite_differences():

@@ -50,5 +50,12 @@ def test_each_stage_drops_its_own_cases_and_clean_documents_get_packed(spark, wo
     assert [doc_id for doc_id, n_tokens, placed in packed if n_tokens == placed] == seen["packing"][1]
 
 
+def test_near_copies_go_and_rows_without_words_or_an_id_stay(spark, work):
+    staying = [(1, ORIGINAL), (1, ORIGINAL), (None, ORIGINAL), (3, None), (4, None), (5, ""), (6, " ")]
+    kept = corpus_pipeline.drop_near_copies(spark, documents([*staying, (2, edited(ORIGINAL, 3, 0))]), work)
+    assert kept.dtypes == documents([]).dtypes
+    assert sorted(rows(kept, "doc_id", "text"), key=repr) == sorted(staying, key=repr)
+
+
 def test_no_documents_give_no_pieces(spark, work):
     assert rows(corpus_pipeline.run(spark, data_folder(work, [], []))) == []

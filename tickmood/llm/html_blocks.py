@@ -19,9 +19,10 @@ WORD_BUCKETS = 32
 
 # Elements that don't break a line of text, that have no content, and whose content is never shown as text.
 _INLINE = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i img input ins kbd mark nobr picture q rp rt ruby s samp "
-    "small source span strike strong sub sup time tt u var wbr".split()
+    "a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark nobr picture q rp rt ruby s samp "
+    "small span strike strong sub sup time tt u var".split()
 )
+_INLINE_VOID = frozenset("br img input source wbr".split())
 _VOID = frozenset("area base col embed hr link meta param track".split())
 _UNSHOWN = "script|style|title|textarea|noscript|template|iframe"
 # The open elements that a start tag ends, besides a paragraph and the head.
@@ -128,8 +129,9 @@ class _Walk:
                 self._inline_tag = None
             elif attributes and not self._inline_tag and not self._run:
                 self._inline_tag, self._inline_path = tag, self._bits(element_terms(tag, attributes)[1:])
-        elif tag == "br":
-            self._run.append(" ")
+        elif tag in _INLINE_VOID:
+            if tag == "br":
+                self.add_text(" ")
         elif not closing:
             self._end_leaf()
             implied = () if tag in _WITHIN_PARAGRAPH else ("p", "head", *_ENDS.get(tag, ()))
