@@ -8,11 +8,14 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.comparing import rows
 from tests.llm.corpus import documents, odd_documents, prose
 from tickmood.llm import exact_dedup, golomb
 from tickmood.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
+from tickmood.llm.fingerprint_exchange import Exchange
+from tickmood.workspace import checkpointed
 
 SPACED = [(500, "a b"), (501, "a  b"), (502, " a\nb"), (503, "a b"), (504, "A b"), (None, "z")]
 DOCS = [*odd_documents(), *SPACED, *((1000 + copy, "a third of all rows") for copy in range(40))]
@@ -45,8 +48,23 @@ def test_dropping_keeps_one_whole_row_of_each_group(either_join):
 
 def test_only_repeated_texts_become_suspects():
     docs = documents([*((seed, prose(seed, 20)) for seed in range(300)), (300, prose(7, 20))])
-    suspects = exact_dedup._suspects(exact_dedup._digests(docs, "doc_id", "text"), false_suspects=1e-6)
-    assert rows(suspects, "doc_id") == [(7,), (300,)]
+    digests = exact_dedup._digests(docs, "doc_id", "text")
+    exchange = Exchange.of(digests, false_suspects=1e-6)
+    assert rows(exchange.suspects(digests), "doc_id") == [(7,), (300,)]
+    suspected = exchange.is_suspect(exact_dedup._digest(F.col("text")))
+    for scanned_again in (docs, docs.repartition(7), docs.coalesce(1)):
+        assert rows(scanned_again.where(suspected), "doc_id") == [(7,), (300,)]
+
+
+def test_cleared_texts_are_never_shuffled(spark, work, either_join):
+    documents(DOCS).write.parquet(f"{work}/docs")
+    docs = spark.read.parquet(f"{work}/docs")
+    digests = exact_dedup._digests(docs, "doc_id", "text")
+    exchange = Exchange.of(digests, false_suspects=1e-6)
+    parts = exact_dedup._split(docs, exchange, checkpointed(exchange.suspects(digests)), "doc_id", "text")
+    assert sum(part.count() for part in parts) == len(DOCS)
+    for part in parts:
+        assert not re.search("SortMergeJoin|ShuffledHashJoin", part._jdf.queryExecution().executedPlan().toString())
 
 
 @settings(deadline=None, database=None)

@@ -12,21 +12,15 @@ equal texts, the row with the most code points stays, then that with the smalles
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickmood.llm import golomb
-from tickmood.llm.arrays import Ragged
+from tickmood.llm.fingerprint_exchange import Exchange
 from tickmood.llm.frames import id_and_text, quoted
-from tickmood.operators.lookup import broadcast_if_small, lookup
+from tickmood.operators.lookup import fits_broadcast, lookup
 from tickmood.workspace import checkpointed
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
-_FINGERPRINTS_PER_OWNER = 2_000_000
 
 
 def exact_duplicates(
@@ -39,8 +33,9 @@ def exact_duplicates(
     unique texts that get verified needlessly. It trades message size against shuffled text, never the result.
     """
     digests = _digests(docs, id_col, text_col)
-    suspects = _suspects(digests, false_suspects)
-    texts = id_and_text(_split_by_id(docs, suspects, id_col)[0], id_col, text_col)
+    exchange = Exchange.of(digests, false_suspects)
+    suspects = checkpointed(exchange.suspects(digests))
+    texts = id_and_text(_split(docs, exchange, suspects, id_col, text_col)[0], id_col, text_col)
     verified = texts.groupBy(_without_space(F.col("text")).alias("content")).agg(
         F.count("*").alias("group_size"), F.min(_precedence(F.length("text"), F.col("doc_id"))).alias("best")
     )
@@ -69,7 +64,9 @@ def drop_exact_duplicates(
     docs: DataFrame, false_suspects: float = 0.001, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """The rows that :func:`exact_duplicates` keeps, with all their columns as they are."""
-    suspected, cleared = _split_by_id(docs, _suspects(_digests(docs, id_col, text_col), false_suspects), id_col)
+    digests = _digests(docs, id_col, text_col)
+    exchange = Exchange.of(digests, false_suspects)
+    suspected, cleared = _split(docs, exchange, checkpointed(exchange.suspects(digests)), id_col, text_col)
     text = F.coalesce(F.col(text_col), F.lit(""))
     best = F.min_by(F.struct(*map(quoted, docs.columns)), _precedence(F.length(text), F.col(id_col)))
     return cleared.union(suspected.groupBy(_without_space(text)).agg(best.alias("best")).select("best.*"))
@@ -81,6 +78,10 @@ def _without_space(text: Column) -> Column:
     return text
 
 
+def _digest(text: Column) -> Column:
+    return F.sha2(_without_space(text), 256)
+
+
 def _precedence(n_chars: Column, doc_id: Column) -> Column:
     return F.struct((-n_chars).alias("shortness"), doc_id.isNull().alias("nameless"), doc_id.alias("id"))
 
@@ -93,63 +94,22 @@ def _digests(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             F.monotonically_increasing_id().alias("row"),
             "doc_id",
             F.length("text").alias("n_chars"),
-            F.sha2(_without_space(F.col("text")), 256).alias("text_sha256"),
+            _digest(F.col("text")).alias("text_sha256"),
         )
     )
 
 
-def _suspects(digests: DataFrame, false_suspects: float) -> DataFrame:
-    """The rows whose fingerprint occurs more than once."""
-    if false_suspects <= 0:
-        raise ValueError("false_suspects must be above 0")
-    n_rows = digests.count()
-    owners = max(-(-n_rows // _FINGERPRINTS_PER_OWNER), digests.sparkSession.sparkContext.defaultParallelism)
-    span = max(min(int(n_rows / false_suspects), 1 << 60) // owners, 1)
-    leading_bits = F.conv(F.substring("text_sha256", 1, 15), 16, 10).cast("long")
-    rows = digests.withColumn("fingerprint", leading_bits % (owners * span))
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if batches := [batch for batch in batches if len(batch)]:
-            yield _messages(pa.Table.from_batches(batches), span)
-
-    def read_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_marked(batch, span) for batch in batches if len(batch))
-
-    sent = checkpointed(rows.select("sender", "fingerprint").mapInArrow(send, "sender int, owner long, code binary"))
-    # Answering and reading in one task would double the Python workers that an executor starts and then keeps.
-    answers = checkpointed(sent.groupBy("owner").applyInArrow(_answer, "sender int, owner long, bitmap binary"))
-    marked = sent.join(answers, ["sender", "owner"]).mapInArrow(read_answers, "sender int, fingerprint long")
-    return checkpointed(rows.join(broadcast_if_small(checkpointed(marked)), ["sender", "fingerprint"], "left_semi"))
-
-
-def _messages(partition: pa.Table, span: int) -> pa.RecordBatch:
-    """A partition's message to each owner. A fingerprint is sent twice at most, however many copies there are."""
-    fingerprints, copies = np.unique(partition["fingerprint"].to_numpy(), return_counts=True)
-    owners, _, codes = zip(*golomb.by_owner(np.repeat(fingerprints, np.minimum(copies, 2)), span))
-    return pa.record_batch({"sender": pa.repeat(partition["sender"][0], len(owners)), "owner": owners, "code": codes})
-
-
-def _answer(messages: pa.Table) -> pa.Table:
-    received = [golomb.decode(code) for code in messages["code"].to_pylist()]
-    _, which, copies = np.unique(np.concatenate(received), return_inverse=True, return_counts=True)
-    repeated = Ragged.of_lengths(copies[which] > 1, list(map(len, received)))
-    bitmaps = pa.array([np.packbits(marks).tobytes() for marks in repeated])
-    return messages.select(["sender", "owner"]).append_column("bitmap", bitmaps)
-
-
-def _marked(answered: pa.RecordBatch, span: int) -> pa.RecordBatch:
-    """The fingerprints that the bitmaps point at in the messages which they answer."""
-    marked = []
-    for message in answered.to_pylist():
-        sent = golomb.decode(message["code"]) + message["owner"] * span
-        marks = np.unpackbits(np.frombuffer(message["bitmap"], np.uint8), count=len(sent)).view(bool)
-        marked.append(np.unique(sent[marks]))
-    senders = np.repeat(answered["sender"].to_numpy(), list(map(len, marked)))
-    return pa.record_batch({"sender": senders, "fingerprint": np.concatenate(marked)})
-
-
-def _split_by_id(docs: DataFrame, suspects: DataFrame, id_col: str) -> tuple[DataFrame, DataFrame]:
-    """The documents that share an id with a suspect, and the others. Ids meet as hashes, so nulls match too."""
-    ids = broadcast_if_small(suspects.select(F.xxhash64("doc_id").alias("id_hash")).distinct())
-    same_id = F.xxhash64(docs[id_col].cast("long")) == ids["id_hash"]
-    return docs.join(ids, same_id, "left_semi"), docs.join(ids, same_id, "left_anti")
+def _split(
+    docs: DataFrame, exchange: Exchange, suspects: DataFrame, id_col: str, text_col: str
+) -> tuple[DataFrame, DataFrame]:
+    """The documents to verify, among them all suspects, and the others. No text moves to be told which it is.
+
+    The suspects' ids are broadcast if their measured size allows, as hashes, so that nulls match too. That saves
+    digesting the texts again, which partitions must do to look them up in their own answers.
+    """
+    ids = suspects.select(F.xxhash64("doc_id").alias("id_hash")).distinct()
+    if fits_broadcast(ids):
+        same_id = F.xxhash64(docs[id_col].cast("long")) == ids["id_hash"]
+        return docs.join(F.broadcast(ids), same_id, "left_semi"), docs.join(F.broadcast(ids), same_id, "left_anti")
+    suspected = exchange.is_suspect(_digest(F.coalesce(docs[text_col].cast("string"), F.lit(""))))
+    return docs.where(suspected), docs.where(~suspected)

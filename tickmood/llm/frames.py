@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from typing import Any, Generic, TypeVar
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +37,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def file_system(uri: str) -> tuple[FileSystem, str]:
+    """The file system through which a Python task reaches one of Spark's locations, and the path in it."""
+    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+
+
 class PerWorker(Generic[Built]):
     """Broadcasts the arguments of ``build``, whose result each Python worker then keeps from task to task."""
 

@@ -16,13 +16,13 @@ from datetime import UTC, datetime
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickmood.llm import warc_records
 from tickmood.llm.arrays import SLICE_BYTES, slices
+from tickmood.llm.frames import file_system
 from tickmood.llm.warc_records import BLANK_LINE, MAX_RECORD_BYTES, Gap, Record
 from tickmood.operators.lookup import lookup
 from tickmood.sources import files
@@ -129,7 +129,7 @@ def _member(page: dict, stamp: str) -> bytes:
 
 
 def _write_files(members: Iterator[bytes], folder: str, file_bytes: int) -> Iterator[str]:
-    system, folder = _file_system(folder)
+    system, folder = file_system(folder)
     for first in members:
         name = uuid.uuid4().hex
         with system.open_output_stream(f"{folder}/{name}", compression=None, buffer_size=1 << 20) as archive:
@@ -139,10 +139,6 @@ def _write_files(members: Iterator[bytes], folder: str, file_bytes: int) -> Iter
         yield name
 
 
-def _file_system(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    return pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
-
-
 @dataclass(frozen=True)
 class Salvage:
     """What a scan of archives found. Each use of it reads them again, unless ``scanned`` is stored first."""
@@ -169,7 +165,7 @@ def read_warc(spark: SparkSession, path: str, max_record_bytes: int = MAX_RECORD
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file in (file for batch in batches for file in batch["path"].to_pylist()):
-            system, name = _file_system(quote(file, safe=":/@"))
+            system, name = file_system(quote(file, safe=":/@"))
             with system.open_input_file(name) as archive:
                 yield from _batched(_row(file, found) for found in warc_records.salvage(archive, max_record_bytes))
 
