@@ -61,7 +61,7 @@ def test_components_equal_brute_force(size, percent, monkeypatch):
     assert sorted(rows(found), key=repr) == brute_force(docs, size, percent)
 
 
-def test_every_link_between_different_sets_is_listed_once():
+def test_every_link_between_different_sets_is_listed_once(either_join):
     docs, first_ids = families(), {}
     members = [(doc_id, first_ids.setdefault(frozenset(shingles(text, 5)), doc_id)) for doc_id, text in docs]
     pairs = itertools.combinations(first_ids.items(), 2)

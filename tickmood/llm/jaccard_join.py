@@ -26,7 +26,7 @@ from tickmood.llm.arrays import Ragged, ranges, slices
 from tickmood.llm.components import connected_components
 from tickmood.llm.frames import id_and_text
 from tickmood.llm.shingle_order import rank_shingles
-from tickmood.operators.lookup import broadcast_if_small, salted_join
+from tickmood.operators.lookup import broadcast_if_small, lookup, salted_join
 from tickmood.workspace import checkpointed
 
 BUCKET_BYTES = 8 << 20
@@ -112,15 +112,17 @@ class _Index:
 
     def copies(self) -> DataFrame:
         """Links that connect the documents of each set."""
-        return self.ranked.select("doc_id", "twin").union(self.sets.select("doc_id", F.explode("holders")))
+        repeated = checkpointed(self.sets.where("n_holders > 1").select("set_key", F.col("doc_id").alias("least_id")))
+        holders = lookup(self.ranked.select("doc_id", "twin", "set_key"), repeated, ["set_key"])
+        return holders.select("doc_id", F.coalesce("twin", "least_id"))
 
 
 def _distinct_sets(ranked: DataFrame) -> DataFrame:
     """Each set that may link, once, under its least ``doc_id``. It has at most one holder from each bucket."""
     sets = ranked.where("set_key IS NOT NULL").groupBy("set_key", "n_shingles").agg(
-        F.min("doc_id").alias("doc_id"), F.collect_list("doc_id").alias("holders"), F.first("shared").alias("shared")
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("n_holders"), F.first("shared").alias("shared")
     )
-    return checkpointed(sets.drop("set_key").withColumn("set_id", F.monotonically_increasing_id()))
+    return checkpointed(sets.withColumn("set_id", F.monotonically_increasing_id()))
 
 
 def _prefix_postings(sets: DataFrame, least: Fraction) -> DataFrame:
@@ -236,7 +238,7 @@ def _verified(pairs: DataFrame, index: _Index) -> DataFrame:
     one, other = (F.pmod(F.xxhash64(end), F.lit(blocks)) for end in ("one", "other"))
     pairs = pairs.withColumn("tile", F.least(one, other) * blocks + F.greatest(one, other))
     needs = pairs.selectExpr("tile AS wanted_in", "explode(array(one, other)) AS set_id").distinct()
-    shipped = sets.drop("holders").join(needs, "set_id")
+    shipped = sets.drop("set_key", "n_holders").join(needs, "set_id")
 
     def verify(tile_pairs: pa.Table, tile_sets: pa.Table) -> pa.Table:
         shared = Ragged.of_bytes(tile_sets["shared"].combine_chunks(), np.int64)
