@@ -27,6 +27,13 @@ LAYOUTS = {
         <div class="x3"><h3>Replies</h3><div><b>kim</b>{CHATTER}</div><div><b>lee</b>{CHATTER}</div></div>
         <div class="x4">&copy; Example</div>""",
     "table": f"<table><tr><td>{LINKS}<td><div><h1>{TITLE}</h1>{''.join(BODY)}</div><td>{LINKS}</table>Imprint",
+    "bare cell": f"<table><tr><td>{LINKS}<td><h2>{TITLE}</h2>{'<br>'.join(PARAGRAPHS)}</table><center>Imprint",
+    "all in one form": f"""<form id="form1"><div class="menu">{LINKS}</div><div class="content"><h1>{TITLE}</h1>
+        {"".join(BODY)}</div><div class="footer">{CHATTER}</div></form>""",
+    "modifier classes": f"""<nav>{LINKS}</nav><div class="layout with-sidebar"><article class="post hasComments
+        category-ads"><h1>{TITLE}</h1>{"".join(BODY)}</article><div class="sidebar">{CHATTER}</div></div>""",
+    "wrapped paragraphs": f"""<div>{LINKS}</div><div><h1>{TITLE}</h1>
+        {"".join(f"<div><div>{paragraph}</div></div>" for paragraph in BODY)}</div><div>{LINKS}Imprint</div>""",
 }
 
 
@@ -93,6 +100,12 @@ def test_only_the_article_is_kept(labeller, layout):
     assert labeller.main_texts([LAYOUTS[layout]]) == [" ".join([TITLE, *PARAGRAPHS])]
 
 
+def test_an_article_keeps_its_closing_table(labeller):
+    table = "<h4>Prices</h4><table><thead><tr><th>Day<th>Close</thead><tbody><tr><td>Monday<td>12</tbody></table>"
+    page = f"<nav>{LINKS}</nav><main><h1>{TITLE}</h1>{BODY[0]}{table}</main><footer>{CHATTER}</footer>"
+    assert labeller.main_texts([page]) == [f"{TITLE} {PARAGRAPHS[0]} Prices Day Close Monday 12"]
+
+
 def test_odd_pages_each_give_a_row(labeller):
     long = f"<nav>{LINKS}</nav>{'<div>' * 5000}<article>{BODY[0] * 3000}</article>"
     given = [(1, None), (2, ""), (3, f"<nav>{LINKS}</nav>"), (4, long), (4, long), (None, "<")]

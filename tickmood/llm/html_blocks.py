@@ -44,6 +44,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _NAMING = re.compile(r"""(?:^|\s)(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+# Classes such as "has-sidebar" or "category-ads" tell what an element holds or is about, not what it is.
+_MODIFIER = re.compile(r"""(?<![^\s"'])(?:has|with|without|no|category|tag)(?=[-_A-Z])\S*""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]{2,}|[A-Z][a-z]|[A-Z]{2,}")
 _HIDING = re.compile(r"\shidden(?:[\s=]|$)|display\s*:\s*none", re.IGNORECASE)
 _ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
@@ -81,7 +83,8 @@ def element_terms(tag: str, attributes: str) -> list[str]:
     """What a start tag says of its element: its name, the words of its classes, id and role, and if it is hidden."""
     if not attributes:
         return [tag]
-    names = [f".{word.lower()}" for value in _NAMING.findall(attributes) for word in _NAME_WORD.findall(value)]
+    naming = _MODIFIER.sub("", " ".join(_NAMING.findall(attributes)))
+    names = [f".{word.lower()}" for word in _NAME_WORD.findall(naming)]
     return [tag, *names, *([":hidden"] if _HIDING.search(attributes) else [])]
 
 
@@ -149,13 +152,18 @@ class _Walk:
         richest = max(self._elements, key=lambda element: element.plain_chars)
         for element in self._elements:
             element.in_richest = element is richest or bool(element.parent and element.parent.in_richest)
+        # Some frameworks put the whole page into one form, which then says nothing of any block.
+        form = self._bits(["form", ".form"])
+        if all(leaf.path & form for leaf in self._leaves) and any(leaf.element.tag == "h1" for leaf in self._leaves):
+            for leaf in self._leaves:
+                leaf.path &= ~form
         return self._leaves
 
     def _bits(self, terms: list[str]) -> int:
         return sum({1 << self._vocabulary[term] for term in terms if term in self._vocabulary})
 
     def _push(self, tag: str, attributes: str) -> None:
-        # Pages put the names of their layout, such as "has-sidebar", on the body.
+        # Pages put the names of their layout, such as "sidebar-left", on the body.
         path = self._top.path | (0 if tag in ("html", "body") else self._bits(element_terms(tag, attributes)))
         label = attributes and _LABEL.search(attributes)
         self._top = Element(tag, self._top, path, label[1] == "1" if label else self._top.labelled_main)

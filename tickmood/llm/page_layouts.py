@@ -32,6 +32,14 @@ _PHRASES = (
     "© 2024 All rights reserved.|We use cookies to improve your experience.|Accept|Advertisement|Sign in|Search|"
     "Subscribe to our newsletter|Share this|Read more|Related articles|Leave a comment|Reply|Privacy policy|Home"
 ).split("|")
+# The ways in which sites set a paragraph, and how often each is drawn.
+_PARAGRAPHS = {
+    "<p>{}</p>": 12,
+    "<div>{}</div>": 2,
+    "{}<br><br>": 2,
+    "<div><p>{}</p></div>": 1,
+    "<div><div><p>{}</p></div></div>": 1,
+}
 _MAIN, _NOT_MAIN = f' {LABEL_ATTRIBUTE}="1"', f' {LABEL_ATTRIBUTE}="0"'
 
 
@@ -54,10 +62,14 @@ class _Page:
         before = self._some((self._notice, 0.3), (self._header, 0.6), (self._menu, 0.7), (self._advert, 0.4))
         after = self._some((self._advert, 0.2), (self._form, 0.2), (self._footer, 0.9), (self._notice, 0.2))
         below = self._some((self._details, 0.2), (self._sidebar, 0.2), (self._comments, 0.5), (self._form, 0.2))
-        middle = self._some((self._menu, 0.15), (self._advert, 0.1)) + self._maybe(self._article, 0.96) + below
+        article = self._maybe(lambda: self._region("article", self._article(), _MAIN), 0.96)
+        middle = self._some((self._menu, 0.15), (self._advert, 0.1)) + article + below
         columns = [self._some((self._sidebar, 0.25)), self._wrapped(middle), self._some((self._sidebar, 0.4))]
-        if self._happens(0.1):
-            centre = f"<table><tr>{''.join(f'<td>{column}</td>' for column in columns)}</tr></table>"
+        if self._happens(0.12):
+            cell = f"<td{_MAIN}>{self._article()}" if self._happens(0.5) else f"<td>{columns[1]}"
+            beside, last_row = (self._maybe(lambda: self._text(25), 0.5) for _ in range(2))
+            cells = f"<td>{columns[0] or self._links()}{cell}<td>{columns[2] or beside}"
+            centre = f"<table><tr>{cells}<tr><td>{last_row}</table>"
         else:
             centre = self._chance.choice(["{}", "{}", "<main>{}</main>"]).format(self._wrapped("".join(columns)))
         return f"<html><body>{self._wrapped(before + centre + after)}</body></html>"
@@ -144,11 +156,12 @@ class _Page:
         return self._region("comments", title + self._several(comment, 6), _NOT_MAIN)
 
     def _article(self) -> str:
-        tag, longest = self._chance.choice(["p"] * 6 + ["div"]), self._chance.choice([8, 40, 90, 90, 200, 600])
+        setting = self._chance.choices(list(_PARAGRAPHS), list(_PARAGRAPHS.values()))[0]
+        longest = self._chance.choice([8, 40, 90, 90, 200, 600])
 
         def paragraph() -> str:
             link = self._maybe(lambda: f" <a>{self._text(4)}</a> {self._text(20)}", 0.15)
-            return f"<{tag}>{self._text(self._chance.choice([3, longest, longest, longest]))}{link}</{tag}>"
+            return setting.format(self._text(self._chance.choice([3, longest, longest, longest])) + link)
 
         def part() -> str:
             inset = self._some((self._advert, 0.05), (self._sidebar, 0.015), (self._form, 0.01), (self._notice, 0.01))
@@ -162,15 +175,29 @@ class _Page:
         title = f"<header>{title}</header>" if self._happens(0.1) else title
         most_parts = self._chance.choice([2, 8, 20])
         body = self._several(section, 3) if self._happens(0.15) else self._several(part, most_parts)
+        body += self._maybe(lambda: self._several(self._structured_text, 3), 0.15)
         end = self._some((self._details, 0.15), (self._comments, 0.1))
-        return self._region("article", title + self._some((self._details, 0.15)) + self._wrapped(body) + end, _MAIN)
+        return title + self._some((self._details, 0.15)) + self._wrapped(body) + end
+
+    def _table(self) -> str:
+        width, most_words = self._chance.randint(1, 4), self._chance.choice([2, 6])
+
+        def row(cell: str) -> str:
+            return f"<tr>{self._several(lambda: f'<{cell}>{self._text(most_words)}', width, width)}</tr>"
+
+        head, body = self._maybe(lambda: row("th"), 0.6), self._several(lambda: row("td"), 3)
+        rows = f"<thead>{head}</thead><tbody>{body}</tbody>" if self._happens(0.5) else head + body
+        return f"<table>{self._maybe(lambda: f'<caption>{self._text(8)}</caption>', 0.2)}{rows}</table>"
 
     def _structured_text(self) -> str:
+        if self._happens(0.12):
+            return self._table()
         outer, inner, most_items, most_words = self._chance.choice(
             [
                 ("h2", "span", 1, 8),
                 ("h2", "span", 1, 8),
                 ("h3", "span", 1, 8),
+                ("h4", "span", 1, 8),
                 ("ul", "li", 5, 20),
                 ("ol", "li", 5, 20),
                 ("dl", "dd", 3, 20),
@@ -178,8 +205,7 @@ class _Page:
                 ("blockquote", "span", 1, 50),
                 ("pre", "code", 1, 40),
                 ("figure", "figcaption", 1, 15),
-                ("tr", "td", 5, 5),
             ]
         )
         items = self._several(lambda: f"<{inner}>{self._text(most_words)}</{inner}>", most_items)
-        return f"<table><tr>{items}</tr></table>" if outer == "tr" else f"<{outer}>{items}</{outer}>"
+        return f"<{outer}>{items}</{outer}>"
