@@ -16,7 +16,7 @@ from datetime import UTC, datetime
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -156,21 +156,58 @@ class Salvage:
         return self.scanned.where("reason IS NOT NULL").select("file", "offset", *_GAP_COLUMNS)
 
 
-def read_warc(spark: SparkSession, path: str, max_record_bytes: int = MAX_RECORD_BYTES) -> Salvage:
-    """Scan the ``.warc`` and ``.warc.gz`` files at ``path``, in parallel by file. Damage costs only what it touches.
+def read_warc(
+    spark: SparkSession, path: str, max_record_bytes: int = MAX_RECORD_BYTES, split_bytes: int = 2 << 30
+) -> Salvage:
+    """Scan the ``.warc`` and ``.warc.gz`` files at ``path`` in parallel. Damage costs only what it touches.
 
     Each byte of a file is either in a record or in a gap, and each gap is also logged as a warning. A record or
     gzip member beyond ``max_record_bytes`` becomes a gap. Empty files and folders give no rows.
+
+    A file beyond ``split_bytes`` is shared among tasks. Finding the places to cut it takes a pass of its own, so
+    the default leaves archives of the customary gigabyte whole.
     """
+    if split_bytes < 1:
+        raise ValueError("split_bytes must be at least 1")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in (file for batch in batches for file in batch["path"].to_pylist()):
-            system, name = file_system(quote(file, safe=":/@"))
-            with system.open_input_file(name) as archive:
-                yield from _batched(_row(file, found) for found in warc_records.salvage(archive, max_record_bytes))
+        for split in (split for batch in batches for split in batch.to_pylist()):
+            yield from _batched(_row(split["path"], found) for found in _salvaged(split, max_record_bytes))
 
     archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(path)
-    return Salvage(archives.select("path").mapInArrow(scan, from_arrow_schema(_SCANNED)))
+    splits = archives.where(F.col("length") <= split_bytes).selectExpr("path", "0L AS start", "length AS stop")
+    large = archives.where(F.col("length") > split_bytes).select("path", "length")
+    if n_splits := large.agg(F.sum(F.ceil(F.col("length") / split_bytes))).first()[0]:
+        splits = splits.union(_cut_between_records(large, split_bytes, n_splits, max_record_bytes))
+    return Salvage(splits.mapInArrow(scan, from_arrow_schema(_SCANNED)))
+
+
+def _salvaged(split: dict, max_record_bytes: int) -> Iterator[Record | Gap]:
+    system, name = file_system(quote(split["path"], safe=":/@"))
+    with system.open_input_file(name) as archive:
+        yield from warc_records.salvage(archive, max_record_bytes, split["start"], split["stop"])
+
+
+def _cut_between_records(archives: DataFrame, split_bytes: int, n_splits: int, max_record_bytes: int) -> DataFrame:
+    """Splits of ``path``, ``start`` and ``stop`` that cover the files and meet only where a record ends.
+
+    Each even share of a file reports where the last record that begins in it ends. The running maximum of those
+    ends passes over records that are merely quoted in another's payload, and never falls inside a gap.
+    """
+
+    def last_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scans = (_salvaged(share, max_record_bytes) for share in batch.to_pylist())
+            ends = [max((found.end for found in scan if isinstance(found, Record)), default=0) for scan in scans]
+            yield batch.append_column("last_end", pa.array(ends, pa.int64()))
+
+    shares = archives.withColumn("start", F.explode(F.expr(f"sequence(0L, length - 1, {split_bytes}L)")))
+    shares = shares.withColumn("stop", F.least(F.col("start") + split_bytes, "length")).repartition(n_splits)
+    reported = shares.mapInArrow(last_ends, "path string, length long, start long, stop long, last_end long")
+    in_file = Window.partitionBy("path").orderBy("start")
+    cuts = reported.withColumn("cut", F.max(F.expr("if(stop = length, length, last_end)")).over(in_file))
+    splits = cuts.select("path", F.lag("cut", default=0).over(in_file), "cut").toDF("path", "start", "stop")
+    return checkpointed(splits.where("start < stop").repartition(n_splits))
 
 
 def _row(file: str, found: Record | Gap) -> dict:

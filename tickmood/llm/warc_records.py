@@ -25,9 +25,10 @@ _Read = Callable[[int, int], bytes]
 
 @dataclass(frozen=True)
 class Record:
-    """An intact record. ``offset`` is where it or its gzip member starts, and field names are in lower case."""
+    """An intact record. It or its gzip member lies from ``offset`` to ``end``, and field names are in lower case."""
 
     offset: int
+    end: int
     fields: dict[str, str]
     block: bytes
 
@@ -69,28 +70,30 @@ def parse_digest(labelled: str) -> tuple[str, bytes | None]:
         return algorithm, None
 
 
-def salvage(archive: pa.NativeFile, max_record_bytes: int = MAX_RECORD_BYTES) -> Iterator[Record | Gap]:
-    """The records and gaps of an archive of gzip members or plain records, in order.
+def salvage(
+    archive: pa.NativeFile, max_record_bytes: int = MAX_RECORD_BYTES, start: int = 0, stop: int | None = None
+) -> Iterator[Record | Gap]:
+    """The records and gaps that begin from ``start`` up to ``stop`` in an archive of gzip members or plain records.
 
     The checks are a member's checksum and length, and a record's version line, mandatory fields, length, closing
     lines and block digest. After a failure the scan goes on from the next byte, not from where the damaged record
     claims to end, and tries every gzip header and version line until one passes. One record is held at a time.
     """
-    read, size = _windowed(archive), archive.size()
-    at, damage = 0, None
-    while at < size:
+    read, stop = _windowed(archive), archive.size() if stop is None else stop
+    at, damage = start, None
+    while at < stop:
         try:
             records, end = _records_at(read, at, max_record_bytes)
         except _Damage as failure:
             damage = damage or (at, str(failure))
-            at = _next_start(read, at + 1, size)
+            at = _next_start(read, at + 1, stop)
             continue
         if damage:
             yield Gap(damage[0], at - damage[0], damage[1])
-        yield from (Record(at, *record) for record in records)
+        yield from (Record(at, end, *record) for record in records)
         at, damage = end, None
     if damage:
-        yield Gap(damage[0], size - damage[0], damage[1])
+        yield Gap(damage[0], stop - damage[0], damage[1])
 
 
 def _windowed(archive: pa.NativeFile) -> _Read:
@@ -108,11 +111,11 @@ def _windowed(archive: pa.NativeFile) -> _Read:
     return read
 
 
-def _next_start(read: _Read, at: int, size: int) -> int:
-    for step in range(at, size, _STEP_BYTES):
+def _next_start(read: _Read, at: int, stop: int) -> int:
+    for step in range(at, stop, _STEP_BYTES):
         if found := _POSSIBLE_START.search(read(step, _STEP_BYTES + _LONGEST_START)):
             return step + found.start()
-    return size
+    return stop
 
 
 def _records_at(read: _Read, at: int, limit: int) -> tuple[list[tuple[dict[str, str], bytes]], int]:
