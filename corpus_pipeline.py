@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickmood.llm.exact_dedup import drop_exact_duplicates
 from tickmood.llm.jaccard_join import drop_near_duplicates
-from tickmood.llm.packing import place_pieces
-from tickmood.llm.queries import LEAST_QUALITY, SEQUENCE_TOKENS, checksummed_pieces, learned_quality
+from tickmood.llm.queries import LEAST_QUALITY, learned_quality, packed_pieces
 from tickmood.sources.tables import table_path
 from tickmood.workspace import scratch_folder
 
@@ -33,7 +32,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A row per piece of a document, with its token ids and its place in a sequence. A null text is one end id."""
-    return place_pieces(checksummed_pieces(docs), SEQUENCE_TOKENS)
+    return packed_pieces(docs, "ids")
 
 
 STAGES = [

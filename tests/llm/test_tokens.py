@@ -18,8 +18,8 @@ from tests.building import frame
 from tests.comparing import records, rows
 from tests.llm.corpus import documents, odd_documents, prose, with_clashing_columns
 from tickmood.llm.arrays import Ragged
-from tickmood.llm.packing import assemble_sequences, cut_documents, place_pieces
-from tickmood.llm.packing_plan import filling_combinations, pack_greedily, plan_packing, solve_repeats
+from tickmood.llm.packing import assemble_sequences, cut_documents, pack_documents, place_pieces
+from tickmood.llm.packing_plan import filling_combinations, pack_greedily, plan_packing, plan_with_cuts, solve_repeats
 from tickmood.llm.token_store import OrcLayout, read_token_store, write_token_store
 from tickmood.llm.tokens import DocumentEncoder, WordMemo, tokenizer_file
 
@@ -104,6 +104,36 @@ def test_every_document_can_be_read_back_from_its_sequences(docs):
         assert n_tokens <= 100 and padding == ([] if n_tokens.bit_count() == 1 else [7] * (100 - n_tokens))
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(0, 3) | st.integers(0, 10**12), min_size=1, max_size=40))
+def test_further_cuts_bring_any_histogram_within_the_padding_allowed(counts):
+    window, (cuts, recipes) = len(counts), plan_with_cuts(np.array([0, *counts]), most_padding=0.01)
+    unplaced = Counter()
+    for length, count in enumerate(counts, 1):
+        assert sum(cuts.get(length, [length])) == length
+        for part in cuts.get(length, [length]):
+            unplaced[part] += count
+    for recipe in recipes:
+        unplaced.subtract({length: n * recipe.repeats for length, n in recipe.copies.items()})
+    room = window * sum(recipe.repeats for recipe in recipes)
+    assert not any(unplaced.values()) and min(unplaced) > 0
+    assert room - sum(length * count for length, count in enumerate(counts, 1)) <= max(room / 100, window - 1)
+
+
+def test_copies_that_would_each_take_a_window_are_cut_to_share_them():
+    docs = [(0, None), (1, prose(1, 200)), *((copy, " the" * 59) for copy in range(2, 300))]
+    placed = records(pack_documents(documents(docs), tokenizer_file(BYTE_BPE), window=100, end_id=0))
+    joined, filled = defaultdict(list), Counter()
+    for piece in sorted(placed, key=lambda piece: piece["start"]):
+        assert piece["start"] == len(joined[piece["doc_id"]])
+        joined[piece["doc_id"]] += np.frombuffer(piece["ids"], "<u4").tolist()
+    assert [joined[doc_id] for doc_id, _ in docs] == library_ids(BYTE_BPE, [text for _, text in docs], 0)
+    for piece in sorted(placed, key=lambda piece: piece["offset"]):
+        assert piece["offset"] == filled[piece["sequence_id"]]
+        filled[piece["sequence_id"]] += piece["length"]
+    assert max(filled.values()) <= 100 and filled.total() >= 99 * len(filled)
+
+
 def test_placing_carries_other_columns_and_refuses_what_cannot_fit():
     pieces = with_clashing_columns(frame("doc_id bigint, start bigint, length bigint, offset int", (1, 0, 5, 99)))
     assert rows(place_pieces(pieces, 8), "piece", "a.b", "sequence_id", "offset") == [("piece", "a.b", 0, 0)]

@@ -1,23 +1,24 @@
 """Packing documents into training sequences of a fixed window, with little padding.
 
-:func:`cut_documents` makes the pieces, :func:`place_pieces` gives each its place, and
+:func:`cut_documents` makes the pieces and :func:`place_pieces` gives each its place; :func:`pack_documents` does both.
 :func:`assemble_sequences` joins them. Ids travel as little-endian unsigned 32-bit integers in a binary column.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickmood.llm.arrays import Ragged, ranges, slices
-from tickmood.llm.frames import id_and_text, quoted, shuffle_partitions
-from tickmood.llm.packing_plan import Recipe, plan_packing
-from tickmood.llm.tokens import ENCODING_SLICE_BYTES, shared_encoder
+from tickmood.llm.frames import PerWorker, id_and_text, quoted, shuffle_partitions
+from tickmood.llm.packing_plan import Recipe, plan_packing, plan_with_cuts
+from tickmood.llm.tokens import ENCODING_SLICE_BYTES, DocumentEncoder, shared_encoder
 from tickmood.workspace import checkpointed
 
 _ID_TYPE = np.dtype("<u4")
@@ -25,6 +26,33 @@ _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _SLOT_COLUMNS = ["length", "first_rank", "end_rank", "copies", "first_sequence", "first_offset"]
 
 
+def pack_documents(
+    docs: DataFrame,
+    tokenizer_path: str,
+    window: int,
+    end_id: int,
+    most_padding: float = 0.01,
+    carried: Sequence[Column | str] = ("ids",),
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """The pieces of :func:`cut_documents`, placed by :func:`place_pieces`, with padding of at most a given share.
+
+    Many rests of an awkward length, as a large group of copies has, would leave their windows half empty. Only
+    then are the texts encoded a second time, with the rests of such lengths cut further. Less than one window of
+    padding is always accepted. ``carried`` is what travels with a piece: its ids, or expressions over them.
+    """
+    texts, encoder = id_and_text(docs, id_col, text_col), shared_encoder(docs.sparkSession, tokenizer_path, end_id)
+
+    def counted(cuts: Mapping[int, list[int]]) -> _Counted:
+        pieces = _cut(texts, encoder, window, cuts)
+        return _Counted.of(pieces.select("doc_id", "start", "length", *carried, "doc_tokens"), window)
+
+    uncut = counted({})
+    cuts, recipes = plan_with_cuts(uncut.histogram, most_padding)
+    return (counted(cuts) if cuts else uncut).placed(recipes)
+
+
 def cut_documents(
     docs: DataFrame, tokenizer_path: str, window: int, end_id: int, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -34,27 +62,35 @@ def cut_documents(
     A null or empty text is the end id alone. Every row is a document, also if its id is null or repeated.
     Other columns are ignored.
     """
+    encoder = shared_encoder(docs.sparkSession, tokenizer_path, end_id)
+    return _cut(id_and_text(docs, id_col, text_col), encoder, window, {})
+
+
+def _cut(
+    texts: DataFrame, encoder: PerWorker[DocumentEncoder], window: int, cuts: Mapping[int, list[int]]
+) -> DataFrame:
     if window < 1:
         raise ValueError("window must be at least 1")
-    encoder = shared_encoder(docs.sparkSession, tokenizer_path, end_id)
+    parts_by_length = Ragged.of_rows([cuts.get(length, [length]) for length in range(window + 1)], np.int64)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", ENCODING_SLICE_BYTES):
             ids = encoder.get().encode(batch["text"])
-            n_pieces = -(-ids.lengths // window)
-            row, start = np.repeat(np.arange(len(ids)), n_pieces), ranges(0, n_pieces) * window
-            pieces = Ragged.of_lengths(ids.values.astype(_ID_TYPE), np.minimum(ids.lengths[row] - start, window))
+            n_windows = -(-ids.lengths // window)
+            row = np.repeat(np.arange(len(ids)), n_windows)
+            parts = parts_by_length.take(np.minimum(ids.lengths[row] - ranges(0, n_windows) * window, window))
+            row, pieces = np.repeat(row, parts.lengths), Ragged.of_lengths(ids.values.astype(_ID_TYPE), parts.values)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(row),
-                    "start": start,
+                    "start": pieces.offsets[:-1] - ids.offsets[row],
                     "length": pieces.lengths,
                     "doc_tokens": ids.lengths[row],
                     "ids": pieces.as_binary(),
                 }
             )
 
-    return id_and_text(docs, id_col, text_col).mapInArrow(cut, _PIECES)
+    return texts.mapInArrow(cut, _PIECES)
 
 
 def place_pieces(pieces: DataFrame, window: int) -> DataFrame:
@@ -65,34 +101,49 @@ def place_pieces(pieces: DataFrame, window: int) -> DataFrame:
     The result does not depend on the order of the input, except among pieces equal in all three columns.
     Other columns are carried along, those with the two new names are replaced, and no pieces give no rows.
     """
-    spark = pieces.sparkSession
-    carried = [quoted(name) for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
-    lane = F.pmod(F.xxhash64("doc_id", "start"), F.lit(shuffle_partitions(spark)))
-    pieces = checkpointed(pieces.select("length", lane.alias("lane"), F.struct(*carried).alias("piece")))
-    lanes = checkpointed(pieces.groupBy("length", "lane").count())
-
-    histogram = np.zeros(window + 1, np.int64)
-    for length, count in lanes.groupBy("length").sum("count").limit(window + 1).collect():
-        if length is None or not 1 <= length <= window:
-            raise ValueError(f"a piece of length {length} does not fit a window of {window}")
-        histogram[length] = count
-
-    before_lane = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
-    in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("piece.doc_id", "piece.start")) - 1
-    ranked = (
-        pieces.withColumn("in_lane", in_lane)
-        .join(lanes.select("length", "lane", before_lane.alias("before_lane")), ["length", "lane"])
-        .withColumn("rank", F.col("before_lane") + F.col("in_lane"))
-    )
-    return (
-        ranked.join(F.broadcast(_slots(spark, plan_packing(histogram))), "length")
-        .where("rank >= first_rank AND rank < end_rank")
-        .selectExpr(
-            "piece.*",
-            "first_sequence + (rank - first_rank) DIV copies AS sequence_id",
-            "first_offset + (rank - first_rank) % copies * length AS offset",
+    counted = _Counted.of(pieces, window)
+    return counted.placed(plan_packing(counted.histogram))
+
+
+@dataclass(frozen=True)
+class _Counted:
+    """Pieces dealt into lanes, with their number by length and lane, and by length alone."""
+
+    pieces: DataFrame
+    lanes: DataFrame
+    histogram: np.ndarray
+
+    @classmethod
+    def of(cls, pieces: DataFrame, window: int) -> _Counted:
+        carried = [quoted(name) for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
+        lane = F.pmod(F.xxhash64("doc_id", "start"), F.lit(shuffle_partitions(pieces.sparkSession)))
+        pieces = checkpointed(pieces.select("length", lane.alias("lane"), F.struct(*carried).alias("piece")))
+        lanes = checkpointed(pieces.groupBy("length", "lane").count())
+        histogram = np.zeros(window + 1, np.int64)
+        for length, count in lanes.groupBy("length").sum("count").limit(window + 1).collect():
+            if length is None or not 1 <= length <= window:
+                raise ValueError(f"a piece of length {length} does not fit a window of {window}")
+            histogram[length] = count
+        return cls(pieces, lanes, histogram)
+
+    def placed(self, recipes: list[Recipe]) -> DataFrame:
+        """The pieces with their places in the sequences that the recipes describe."""
+        before_lane = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
+        in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("piece.doc_id", "piece.start")) - 1
+        ranked = (
+            self.pieces.withColumn("in_lane", in_lane)
+            .join(self.lanes.select("length", "lane", before_lane.alias("before_lane")), ["length", "lane"])
+            .withColumn("rank", F.col("before_lane") + F.col("in_lane"))
+        )
+        return (
+            ranked.join(F.broadcast(_slots(ranked.sparkSession, recipes)), "length")
+            .where("rank >= first_rank AND rank < end_rank")
+            .selectExpr(
+                "piece.*",
+                "first_sequence + (rank - first_rank) DIV copies AS sequence_id",
+                "first_offset + (rank - first_rank) % copies * length AS offset",
+            )
         )
-    )
 
 
 def _slots(spark: SparkSession, recipes: list[Recipe]) -> DataFrame:

@@ -34,6 +34,42 @@ def plan_packing(histogram: np.ndarray) -> list[Recipe]:
     return recipes + pack_greedily(left)
 
 
+def plan_with_cuts(histogram: np.ndarray, most_padding: float) -> tuple[dict[int, list[int]], list[Recipe]]:
+    """The parts into which pieces of some lengths must be cut, and the recipes for the pieces as they then are.
+
+    Nothing is cut while padding is at most ``most_padding`` of all sequences, or less than one of them. Beyond
+    that, the lengths that lead the emptiest sequences are cut so that one more of them fits a window.
+    """
+    window = len(histogram) - 1
+    parts = {length: [length] for length in np.flatnonzero(histogram).tolist()}
+    while True:
+        counts = np.zeros(window + 1, np.int64)
+        for length, own in parts.items():
+            np.add.at(counts, own, histogram[length])
+        recipes = plan_packing(counts)
+        heads = {length: window // (window // length + 1) for length in _wasteful(recipes, window, most_padding)}
+        if not heads:
+            return {length: own for length, own in parts.items() if len(own) > 1}, recipes
+        halves = {length: (head, length - head) for length, head in heads.items()}
+        parts = {length: [new for part in own for new in halves.get(part, [part])] for length, own in parts.items()}
+
+
+def _wasteful(recipes: list[Recipe], window: int, most_padding: float) -> list[int]:
+    """The fewest lengths without whose sequences half the allowed padding would do; none if all of it does."""
+    padding = Counter()
+    for recipe in recipes:
+        filled = sum(length * copies for length, copies in recipe.copies.items())
+        padding[max(recipe.copies)] += (window - filled) * recipe.repeats
+    allowed = max(most_padding * window * sum(recipe.repeats for recipe in recipes), window - 1)
+    left, lengths = padding.total(), []
+    if left > allowed:
+        for length, wasted in padding.most_common():
+            if length > 1 and wasted and 2 * left > allowed:
+                lengths.append(length)
+                left -= wasted
+    return lengths
+
+
 def filling_combinations(histogram: np.ndarray) -> np.ndarray:
     """Each way to fill the window exactly with two or three lengths that occur. A pair starts with 0."""
     window = len(histogram) - 1

@@ -12,7 +12,7 @@ from tickmood.llm.arrays import Ragged
 from tickmood.llm.exact_dedup import exact_duplicates
 from tickmood.llm.jaccard_join import jaccard_components
 from tickmood.llm.main_text import extract_main_text, fit_labeller
-from tickmood.llm.packing import cut_documents, place_pieces
+from tickmood.llm.packing import pack_documents
 from tickmood.llm.quality import fit_quality, quality_score
 from tickmood.llm.sentence_pieces import encode_pieces
 from tickmood.llm.sharding import shard_documents
@@ -80,15 +80,15 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= LEAST_QUALITY).cast("int"))
 
 
-def checksummed_pieces(docs: DataFrame) -> DataFrame:
-    """Documents as pieces of at most a sequence of byte-level BPE ids, each with the checksum of its ids."""
-    pieces = cut_documents(docs, tokenizer_file("byte_bpe_50k.json"), SEQUENCE_TOKENS, end_id=0)
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
+def packed_pieces(docs: DataFrame, *carried: str) -> DataFrame:
+    """Documents as placed pieces of byte-level BPE ids, each with their checksum and the ``carried`` columns."""
+    columns = [F.crc32("ids").alias("ids_crc32"), *carried]
+    return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), SEQUENCE_TOKENS, end_id=0, carried=columns)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 1,024 tokens."""
-    return place_pieces(checksummed_pieces(_table(spark, data_dir, "documents")).drop("ids"), SEQUENCE_TOKENS)
+    return packed_pieces(_table(spark, data_dir, "documents"))
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
