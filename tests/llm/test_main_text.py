@@ -34,6 +34,15 @@ LAYOUTS = {
         category-ads"><h1>{TITLE}</h1>{"".join(BODY)}</article><div class="sidebar">{CHATTER}</div></div>""",
     "wrapped paragraphs": f"""<div>{LINKS}</div><div><h1>{TITLE}</h1>
         {"".join(f"<div><div>{paragraph}</div></div>" for paragraph in BODY)}</div><div>{LINKS}Imprint</div>""",
+    "byline class": f"""<nav>{LINKS}</nav><main><article class="post author-kim"><header class="entry-header">
+        <h1 class="entry-title">{TITLE}</h1></header><div class="entry-content">{"".join(BODY)}</div></article></main>
+        <footer>{CHATTER}</footer>""",
+    "wrapper named for both columns": f"""<header>{LINKS}</header><div class="content-sidebar-wrap"><main>
+        <h1>{TITLE}</h1>{"".join(BODY)}</main><div class="sidebar">{CHATTER}{LINKS}</div></div>""",
+    "sections": f"""<nav>{LINKS}</nav><main><header><h1>{TITLE}</h1></header>
+        {"".join(f"<section>{paragraph}</section>" for paragraph in BODY)}</main><footer>{CHATTER}</footer>""",
+    "linked title and teasers": f"""<nav>{LINKS}</nav><article><h1><a href=/a>{TITLE}</a></h1>{"".join(BODY)}</article>
+        <section><h2>More</h2>{f"<article><h3><a href=/b>Another story</a></h3>{CHATTER}</article>" * 3}</section>""",
 }
 
 
@@ -69,6 +78,18 @@ def test_a_path_holds_the_known_terms_of_all_open_elements():
     assert [leaf.path for leaf in found] == [0b100, 0, 0]
 
 
+def test_a_region_is_the_nearest_named_element_or_landmark():
+    vocabulary = {"div": 0, ".side": 1, "article": 2}
+    found = leaves("<div class=side><div>a</div><article><div class=x>b</div></article></div><div>c", vocabulary)
+    assert [(leaf.path, leaf.region) for leaf in found] == [(0b011, 0b011), (0b111, 0b100), (0b001, 0)]
+
+
+def test_text_counts_towards_the_element_beyond_nameless_wrappers():
+    found = leaves("<section><div><div><p>one</div></div><div><p>two <a>link</a></div></section><p>six", {})
+    holders = [(leaf.element.holder.tag, leaf.element.holder.plain_chars, leaf.element.in_richest) for leaf in found]
+    assert holders == [("section", 7, True), ("section", 7, True), ("", 3, False)]
+
+
 def test_gradients_equal_finite_differences():
     dice, lengths = np.random.default_rng(0), np.array([3, 0, 5, 1])
     vectors, labels = dice.integers(0, 256, (9, 4), np.uint8), dice.integers(0, 2, 9)

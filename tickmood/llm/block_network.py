@@ -21,10 +21,10 @@ class Training:
 
     embedding: int = 32
     hidden: int = 16
-    epochs: int = 10
+    epochs: int = 8
     pages_per_step: int = 48
     learning_rate: float = 0.02
-    weight_decay: float = 0.05
+    weight_decay: float = 0.2
     seed: int = 0
 
 

@@ -36,6 +36,8 @@ _ENDS = {
     "option": {"option"},
 }
 _WITHIN_PARAGRAPH = frozenset("button label math object select svg".split())
+# Elements that name a region of the page even without a class.
+_LANDMARKS = frozenset("address article aside dialog footer form header main menu nav".split())
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
@@ -56,13 +58,20 @@ _LABEL = re.compile(rf"""\s{LABEL_ATTRIBUTE}=["']?([01])""")
 class Element:
     """An element that holds blocks. ``path`` has a bit for each known term of it or of an ancestor.
 
-    ``plain_chars`` counts its children's text outside links, and the element with the most is the page's richest.
+    ``region`` has only those of the nearest element that has a known name or is a landmark. That tells an article
+    in a "content-sidebar-wrap" from a sidebar in the content.
+
+    An element's text outside links counts towards the ``plain_chars`` of its ``holder``: its parent, or the first
+    ancestor beyond nameless wrappers of a single leaf. The element with the most is the page's richest.
     """
 
     tag: str
     parent: Element | None
     path: int
+    region: int
     labelled_main: bool
+    n_leaves: int = 0
+    holder: Element | None = None
     plain_chars: int = 0
     in_richest: bool = False
 
@@ -74,6 +83,7 @@ class Leaf:
     text: str
     element: Element
     path: int
+    region: int
     link_share: float
     closed: int
     opened: int
@@ -110,7 +120,7 @@ class _Walk:
     """Follows a page's tags with a stack of the open elements."""
 
     def __init__(self, vocabulary: Mapping[str, int]) -> None:
-        self._vocabulary, self._top = vocabulary, Element("", None, 0, False)
+        self._vocabulary, self._top = vocabulary, Element("", None, 0, 0, False)
         self._elements, self._leaves, self._open = [self._top], [], Counter()
         self._run, self._in_link, self._link_chars, self._closed, self._opened = [], False, 0, 0, 0
         # An inline element that holds all of a leaf's text counts as part of its path.
@@ -149,24 +159,39 @@ class _Walk:
 
     def finish(self) -> list[Leaf]:
         self._end_leaf()
-        richest = max(self._elements, key=lambda element: element.plain_chars)
-        for element in self._elements:
-            element.in_richest = element is richest or bool(element.parent and element.parent.in_richest)
+        self._weigh_elements()
         # Some frameworks put the whole page into one form, which then says nothing of any block.
         form = self._bits(["form", ".form"])
         if all(leaf.path & form for leaf in self._leaves) and any(leaf.element.tag == "h1" for leaf in self._leaves):
             for leaf in self._leaves:
                 leaf.path &= ~form
+                leaf.region &= ~form
         return self._leaves
 
+    def _weigh_elements(self) -> None:
+        root, *inner = self._elements
+        for element in reversed(inner):
+            element.parent.n_leaves += element.n_leaves
+        for element in inner:
+            parent = element.parent
+            only_wraps = parent is not root and parent.n_leaves == 1 and parent.region == parent.parent.region
+            element.holder = parent.holder if only_wraps else parent
+        for leaf in self._leaves:
+            (leaf.element.holder or root).plain_chars += round(len(leaf.text) * (1 - leaf.link_share))
+        richest = max(self._elements, key=lambda element: element.plain_chars)
+        for element in self._elements:
+            element.in_richest = element is richest or bool(element.parent and element.parent.in_richest)
+
     def _bits(self, terms: list[str]) -> int:
         return sum({1 << self._vocabulary[term] for term in terms if term in self._vocabulary})
 
     def _push(self, tag: str, attributes: str) -> None:
         # Pages put the names of their layout, such as "sidebar-left", on the body.
-        path = self._top.path | (0 if tag in ("html", "body") else self._bits(element_terms(tag, attributes)))
+        own = 0 if tag in ("html", "body") else self._bits(element_terms(tag, attributes))
+        is_region = tag in _LANDMARKS or own.bit_count() > (tag in self._vocabulary)
+        path, region = self._top.path | own, own if is_region else self._top.region
         label = attributes and _LABEL.search(attributes)
-        self._top = Element(tag, self._top, path, label[1] == "1" if label else self._top.labelled_main)
+        self._top = Element(tag, self._top, path, region, label[1] == "1" if label else self._top.labelled_main)
         self._elements.append(self._top)
         self._open[tag] += 1
         self._opened += 1
@@ -180,22 +205,24 @@ class _Walk:
     def _end_leaf(self) -> None:
         if self._run and (text := " ".join("".join(self._run).split())):
             link_chars, path = min(self._link_chars, len(text)), self._top.path | self._inline_path
-            self._leaves.append(Leaf(text, self._top, path, link_chars / len(text), self._closed, self._opened))
-            (self._top.parent or self._top).plain_chars += len(text) - link_chars
+            region = self._top.region | self._inline_path
+            self._leaves.append(Leaf(text, self._top, path, region, link_chars / len(text), self._closed, self._opened))
+            self._top.n_leaves += 1
             self._closed = self._opened = 0
         self._run, self._link_chars, self._inline_tag, self._inline_path = [], 0, None, 0
 
 
 def leaf_vectors(pages: Sequence[Sequence[Leaf]], n_terms: int) -> np.ndarray:
-    """A row of bytes per leaf, each a share from 0 to 255: its hashed words, its tag path and its measures."""
+    """A row of bytes per leaf, each a share from 0 to 255: its hashed words, tag path, region and measures."""
     found = [leaf for page in pages for leaf in page]
     words = Words.of(Ragged.of_bytes(pa.array([leaf.text for leaf in found], pa.large_string()))).hashes()
     cells = words.row_numbers() * WORD_BUCKETS + (words.values.view(np.int64) & (WORD_BUCKETS - 1))
     counts = np.bincount(cells, minlength=len(found) * WORD_BUCKETS).reshape(-1, WORD_BUCKETS)
 
-    width = n_terms // 8 + 1
-    paths = np.frombuffer(b"".join(leaf.path.to_bytes(width, "little") for leaf in found), np.uint8)
-    on_path = np.unpackbits(paths.reshape(-1, width), axis=1, count=n_terms, bitorder="little")
+    width = 2 * n_terms // 8 + 1
+    paths = b"".join((leaf.region << n_terms | leaf.path).to_bytes(width, "little") for leaf in found)
+    paths = np.frombuffer(paths, np.uint8).reshape(-1, width)
+    on_path = np.unpackbits(paths, axis=1, count=2 * n_terms, bitorder="little")
 
     measures = np.array([row for page in pages for row in _measures(page)], np.float32).reshape(-1, 7)
     length, closed, opened = measures[:, :1], measures[:, 1:2], measures[:, 2:3]
@@ -206,7 +233,7 @@ def leaf_vectors(pages: Sequence[Sequence[Leaf]], n_terms: int) -> np.ndarray:
 
 def _measures(page: Sequence[Leaf]) -> Iterator[tuple]:
     """Each leaf's length, its distance from the one before, its links, the text around it and its place."""
-    around = [(leaf.element.parent or leaf.element).plain_chars for leaf in page]
+    around = [(leaf.element.holder or leaf.element).plain_chars for leaf in page]
     most = max(around, default=0) or 1
     for place, (leaf, chars) in enumerate(zip(page, around)):
         shares = leaf.link_share, chars / most, leaf.element.in_richest, place / len(page)

@@ -22,6 +22,7 @@ from tickmood.llm.html_blocks import leaf_vectors, leaves, page_terms
 from tickmood.llm.page_layouts import laid_out_pages
 
 _WORDS_PER_SAMPLED_PAGE = 2000
+_PAGES_PARSED_AT_ONCE = 100
 
 
 @dataclass(frozen=True)
@@ -36,10 +37,10 @@ class BlockLabeller:
         """Learn from pages where ``data-main="1"`` marks main elements, and ``data-main="0"`` exceptions in them."""
         frequent = Counter(term for page in markups for term in sorted(page_terms(page))).most_common(most_terms)
         vocabulary = {term: place for place, (term, _) in enumerate(frequent)}
-        pages = [leaves(page, vocabulary) for page in markups]
-        labels = np.array([leaf.element.labelled_main for page in pages for leaf in page], np.float32)
-        vectors = leaf_vectors(pages, len(vocabulary))
-        return cls(vocabulary, block_network.fit(vectors, _lengths(pages), labels, training))
+        starts = range(0, max(len(markups), 1), _PAGES_PARSED_AT_ONCE)
+        parts = [_examples(markups[start : start + _PAGES_PARSED_AT_ONCE], vocabulary) for start in starts]
+        vectors, lengths, labels = map(np.concatenate, zip(*parts))
+        return cls(vocabulary, block_network.fit(vectors, lengths, labels, training))
 
     def main_texts(self, markups: Sequence[str]) -> list[str]:
         """For each page, the blocks that are likelier main text than not, joined by spaces."""
@@ -53,8 +54,15 @@ def _lengths(pages: Sequence[Sequence]) -> np.ndarray:
     return np.array(list(map(len, pages)), np.int64)
 
 
+def _examples(markups: Sequence[str], vocabulary: dict[str, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The vectors of labelled pages' leaves, their number on each page, and their labels."""
+    pages = [leaves(markup, vocabulary) for markup in markups]
+    labels = np.array([leaf.element.labelled_main for page in pages for leaf in page], np.float32)
+    return leaf_vectors(pages, len(vocabulary)), _lengths(pages), labels
+
+
 def fit_labeller(
-    pages: DataFrame, sample_size: int = 200, layouts: int = 2000, training: Training = Training()
+    pages: DataFrame, sample_size: int = 200, layouts: int = 5000, training: Training = Training()
 ) -> BlockLabeller:
     """Fit a labeller for an unlabelled crawl, on ``layouts`` labelled pages that are built from its words.
 

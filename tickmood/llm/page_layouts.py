@@ -1,7 +1,8 @@
 """Labelled training pages for a crawl that has none: its own words, set in many common layouts.
 
 Every region comes in three styles: with a semantic element, with a telling class name, or with neither. So the
-labeller learns the names where there are some, and the shape and order of the blocks where there are none.
+labeller learns the names where there are some, and the shape and order of the blocks where there are none. Some
+articles and their wrappers also bear another region's name, as "post author-kim" does, so that no name is a veto.
 """
 
 from __future__ import annotations
@@ -25,6 +26,9 @@ _REGIONS = {
     "comment": ("article li", "comment reply response comment-body"),
     "details": ("footer aside", "share social tags byline meta author date"),
     "article": ("article main", "article content main post story entry text body entry-content post-body"),
+    "title": ("header hgroup", "entry-header article-header post-header page-header title headline heading"),
+    "teasers": ("section", "teasers cards related-posts more-stories latest next"),
+    "teaser": ("article", "teaser card post-card preview excerpt"),
     "wrapper": ("div section", "wrapper wrap container page row col layout inner site grid box content main"),
 }
 # Stock phrases of the text around articles.
@@ -39,7 +43,9 @@ _PARAGRAPHS = {
     "{}<br><br>": 2,
     "<div><p>{}</p></div>": 1,
     "<div><div><p>{}</p></div></div>": 1,
+    "<section><p>{}</p></section>": 1,
 }
+_MISLEADING_KINDS = ["header", "footer", "sidebar", "comments", "details"]
 _MAIN, _NOT_MAIN = f' {LABEL_ATTRIBUTE}="1"', f' {LABEL_ATTRIBUTE}="0"'
 
 
@@ -62,16 +68,17 @@ class _Page:
         before = self._some((self._notice, 0.3), (self._header, 0.6), (self._menu, 0.7), (self._advert, 0.4))
         after = self._some((self._advert, 0.2), (self._form, 0.2), (self._footer, 0.9), (self._notice, 0.2))
         below = self._some((self._details, 0.2), (self._sidebar, 0.2), (self._comments, 0.5), (self._form, 0.2))
-        article = self._maybe(lambda: self._region("article", self._article(), _MAIN), 0.96)
+        below = "".join(self._chance.sample([below, self._some((self._teasers, 0.2))], 2))
+        article = self._maybe(lambda: self._region("article", self._article(), _MAIN, misleading=0.15), 0.96)
         middle = self._some((self._menu, 0.15), (self._advert, 0.1)) + article + below
-        columns = [self._some((self._sidebar, 0.25)), self._wrapped(middle), self._some((self._sidebar, 0.4))]
+        columns = [self._some((self._sidebar, 0.25)), self._wrapped(middle, 0.25), self._some((self._sidebar, 0.4))]
         if self._happens(0.12):
             cell = f"<td{_MAIN}>{self._article()}" if self._happens(0.5) else f"<td>{columns[1]}"
             beside, last_row = (self._maybe(lambda: self._text(25), 0.5) for _ in range(2))
             cells = f"<td>{columns[0] or self._links()}{cell}<td>{columns[2] or beside}"
             centre = f"<table><tr>{cells}<tr><td>{last_row}</table>"
         else:
-            centre = self._chance.choice(["{}", "{}", "<main>{}</main>"]).format(self._wrapped("".join(columns)))
+            centre = self._chance.choice(["{}", "{}", "<main>{}</main>"]).format(self._wrapped("".join(columns), 0.25))
         return f"<html><body>{self._wrapped(before + centre + after)}</body></html>"
 
     def _happens(self, probability: float) -> bool:
@@ -95,15 +102,22 @@ class _Page:
         tag = self._chance.choice(tags.split())
         return f"<{tag}>{self._chance.choice(_PHRASES) if self._happens(0.25) else self._text(most)}</{tag}> "
 
-    def _region(self, kind: str, content: str, label: str = "") -> str:
-        tag, name = (self._chance.choice(options.split()) for options in _REGIONS[kind])
+    def _name(self, kind: str) -> str:
+        return self._chance.choice(_REGIONS[kind][1].split())
+
+    def _region(self, kind: str, content: str, label: str = "", misleading: float = 0) -> str:
+        tag, name = self._chance.choice(_REGIONS[kind][0].split()), self._name(kind)
+        name += self._maybe(lambda: f" {self._name(self._chance.choice(_MISLEADING_KINDS))}", misleading)
+        name += self._maybe(lambda: f"-{self._name('wrapper')}", 0.1)
         style = self._chance.choices(["semantic", "named", "bare"], self._style_weights)[0]
-        named = style == "named" or style == "semantic" and (tag == "section" or self._happens(0.3))
+        named = style == "named" or style == "semantic" and (tag == "section" or " " in name or self._happens(0.3))
         tag = tag if style == "semantic" else self._chance.choice(["div", "div", "div", "section"])
         return f'<{tag} class="{name if named else ""}"{label}>{content}</{tag}>'
 
-    def _wrapped(self, content: str) -> str:
-        return self._wrapped(self._region("wrapper", content)) if self._happens(0.3) else content
+    def _wrapped(self, content: str, misleading: float = 0) -> str:
+        while self._happens(0.3):
+            content = self._region("wrapper", content, misleading=misleading)
+        return content
 
     def _links(self, most_words: int = 2) -> str:
         if self._happens(0.3):
@@ -123,11 +137,22 @@ class _Page:
 
     def _sidebar(self) -> str:
         def box() -> str:
-            body = self._links(9) if self._happens(0.6) else self._several(lambda: self._line("p", 50), 2)
+            most_lines, most_words = self._chance.choice([(2, 50), (2, 50), (5, 150)])
+            lines = self._several(lambda: self._line("p", most_words), most_lines)
+            body = self._links(9) if self._happens(0.55) else lines
             return self._wrapped(self._maybe(lambda: self._line("h2 h3 h4", 3), 0.7) + body)
 
         return self._region("sidebar", self._several(box, 2), _NOT_MAIN)
 
+    def _teasers(self) -> str:
+        heading = self._chance.choice(["h2", "h3", "h4"])
+
+        def teaser() -> str:
+            return self._region("teaser", f"<{heading}><a>{self._text(9)}</a></{heading}>{self._line('p', 45)}")
+
+        title = self._maybe(lambda: self._line("h2 h3", 3), 0.7)
+        return self._region("teasers", title + self._several(teaser, 4, 2), _NOT_MAIN)
+
     def _notice(self) -> str:
         content = self._line("p span", 40) + self._maybe(lambda: self._line("button a", 2), 0.6)
         hidden = f"<div hidden{_NOT_MAIN}>{content}</div>"
@@ -150,18 +175,19 @@ class _Page:
 
         def comment() -> str:
             name = self._maybe(lambda: self._line(name_tag, 3), signed)
-            return self._region("comment", name + self._line(body_tag, longest))
+            return self._region("comment", name + self._wrapped(self._line(body_tag, longest)))
 
         title = self._maybe(lambda: self._line("h2 h3 h4", 3), 0.6)
         return self._region("comments", title + self._several(comment, 6), _NOT_MAIN)
 
     def _article(self) -> str:
         setting = self._chance.choices(list(_PARAGRAPHS), list(_PARAGRAPHS.values()))[0]
-        longest = self._chance.choice([8, 40, 90, 90, 200, 600])
+        longest, linked = self._chance.choice([8, 40, 90, 90, 200, 600]), self._chance.choice([0, 0, 0, 0, 0.25])
 
         def paragraph() -> str:
             link = self._maybe(lambda: f" <a>{self._text(4)}</a> {self._text(20)}", 0.15)
-            return setting.format(self._text(self._chance.choice([3, longest, longest, longest])) + link)
+            text = self._text(self._chance.choice([3, longest, longest, longest]))
+            return setting.format(f"<a>{text}</a>" if self._happens(linked) else text + link)
 
         def part() -> str:
             inset = self._some((self._advert, 0.05), (self._sidebar, 0.015), (self._form, 0.01), (self._notice, 0.01))
@@ -170,14 +196,19 @@ class _Page:
         def section() -> str:
             return self._region("wrapper", self._several(part, 4))
 
-        heading = self._chance.choice(["h1", "h1", "h1", "h2"])
-        title = self._maybe(lambda: f"<{heading}>{self._text(14)}</{heading}>", 0.9)
-        title = f"<header>{title}</header>" if self._happens(0.1) else title
         most_parts = self._chance.choice([2, 8, 20])
         body = self._several(section, 3) if self._happens(0.15) else self._several(part, most_parts)
         body += self._maybe(lambda: self._several(self._structured_text, 3), 0.15)
         end = self._some((self._details, 0.15), (self._comments, 0.1))
-        return title + self._some((self._details, 0.15)) + self._wrapped(body) + end
+        body = self._region("article", body) if self._happens(0.15) else self._wrapped(body)
+        return self._maybe(self._title, 0.9) + self._some((self._details, 0.15)) + body + end
+
+    def _title(self) -> str:
+        heading = self._chance.choices(["h1", "h2", "h3"], [15, 4, 1])[0]
+        text = f"<a>{self._text(14)}</a>" if self._happens(0.1) else self._text(14)
+        name = self._maybe(lambda: self._chance.choice(["title", "headline", "entry-title", "post-title"]), 0.2)
+        title = f'<{heading} class="{name}">{text}</{heading}>'
+        return self._region("title", title) if self._happens(0.25) else title
 
     def _table(self) -> str:
         width, most_words = self._chance.randint(1, 4), self._chance.choice([2, 6])
