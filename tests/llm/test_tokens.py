@@ -155,6 +155,15 @@ def test_the_store_holds_all_ids_in_document_order(spark, work, docs, configure)
         write_token_store(documents(docs), f"{work}/store", tokenizer_file(WORD_BPE), end_id=1)
 
 
+@pytest.mark.parametrize("hot_id", [None, 7])
+def test_rows_that_share_an_id_are_spread_over_files_in_order(spark, work, hot_id, many_partitions):
+    texts = [prose(seed, 40) for seed in range(240)] + [f"{prose(0, 40)} {ending}" for ending in "cba"]
+    write_token_store(documents((hot_id, text) for text in texts), f"{work}/store", tokenizer_file(WORD_BPE), end_id=1)
+    assert max(rows(spark.read.orc(f"{work}/store/parts"), "n_docs"))[0] < 30
+    stored = rows(read_token_store(spark, f"{work}/store"), "start", "ids")
+    assert [ids for _, ids in stored] == library_ids(WORD_BPE, sorted(texts), 1)
+
+
 def test_stripes_are_read_in_parallel_and_skipped_by_their_metadata(spark, work, configure):
     def rows_scanned(doc_id):
         query = spark.read.orc(f"{work}/store/tokens").where(F.col("doc_id") == doc_id)

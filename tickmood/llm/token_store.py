@@ -26,6 +26,8 @@ from tickmood.sources import files
 
 _TOKENS = "doc_id long, part int, start_in_part long, n_tokens long, ids array<int>"
 _PARTS = "part int, first_doc_id long, last_doc_id long, n_docs long, n_tokens long, tokens_before long"
+# Ranges are cut by the start of the text too. That keeps the order, and spreads an id that many rows share.
+_BOUNDARY_CHARS = 32
 
 
 @dataclass(frozen=True)
@@ -86,7 +88,8 @@ def write_token_store(
             written += len(ids.values)
 
     def fill(folder: str) -> None:
-        ordered = id_and_text(docs, id_col, text_col).repartitionByRange("doc_id")
+        texts = id_and_text(docs, id_col, text_col)
+        ordered = texts.repartitionByRange("doc_id", F.substring("text", 1, _BOUNDARY_CHARS))
         encoded = ordered.sortWithinPartitions("doc_id", "text").mapInArrow(encode, _TOKENS)
         encoded.write.options(**layout.options()).orc(f"{folder}/tokens")
         _part_totals(spark.read.schema(_TOKENS).orc(f"{folder}/tokens")).write.orc(f"{folder}/parts")
