@@ -37,12 +37,26 @@ def checksum(ids):
     return zlib.crc32(np.array(ids, "<u4"))
 
 
-@pytest.mark.parametrize("query", SQL)
-def test_result_equals_sql(query, result, data_dir):
+def corpus_sql(sql, data_dir):
     with duckdb.connect() as connection:
         for name in ("documents", "embeddings", "pages"):
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-        assert_same(result, connection.sql(SQL[query]).to_arrow_table())
+        return connection.sql(sql).to_arrow_table()
+
+
+@pytest.mark.parametrize("query", SQL)
+def test_result_equals_sql(query, result, data_dir):
+    assert_same(result, corpus_sql(SQL[query], data_dir))
+
+
+@pytest.mark.parametrize("query", [queries.quality_rule_verdicts])
+def test_rule_measures_equal_sql_and_verdicts_agree_with_the_labels(result, data_dir):
+    expected = corpus_sql(queries_sql.TEXT_MEASURES, data_dir)
+    assert_same(result.select(expected.column_names), expected)
+    labels = dict(rows(pq.read_table(f"{data_dir}/labels.parquet"), "doc_id", "quality"))
+    judged = [row for row in records(result) if row["doc_id"] in labels and not row["base_failed"]]
+    kept = [np.mean([row["kept"] for row in judged if labels[row["doc_id"]] == label]) for label in (0, 1)]
+    assert kept[0] <= 0.05 and kept[1] >= 0.99
 
 
 @pytest.mark.parametrize("query", [queries.balanced_shards])

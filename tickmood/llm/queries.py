@@ -1,7 +1,8 @@
-"""Each operator of this package over a data folder, with production settings. All take ``(spark, data_dir)``."""
+"""Each operator of this package with production settings, over a data folder or over the rows given."""
 
 from __future__ import annotations
 
+import hashlib
 import zlib
 
 import pyarrow as pa
@@ -9,11 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmood.llm.arrays import Ragged
+from tickmood.llm.conversation_repair import repair_conversations, transcript_digests
 from tickmood.llm.exact_dedup import exact_duplicates
 from tickmood.llm.jaccard_join import jaccard_components
 from tickmood.llm.main_text import extract_main_text, fit_labeller
 from tickmood.llm.packing import pack_documents
+from tickmood.llm.periodic_runs import with_periodic_runs
 from tickmood.llm.quality import fit_quality, quality_score
+from tickmood.llm.quality_rules import with_quality_rules
 from tickmood.llm.sentence_pieces import encode_pieces
 from tickmood.llm.sharding import shard_documents
 from tickmood.llm.token_store import read_token_store, write_token_store
@@ -127,3 +131,41 @@ def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def repair_summary(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The faults and the cheapest repair of each ``conv_id`` in ``conversations``, with a digest of the result.
+
+    One without any ``turns`` has no faults and an empty repair.
+    """
+    repair = repair_conversations(turns)
+    summary = conversations.select("conv_id").distinct()
+    for part in (repair.report, transcript_digests(repair.turns)):
+        part = part.withColumnRenamed("conv_id", "part_of")
+        summary = summary.join(part, F.col("conv_id").eqNullSafe(F.col("part_of")), "left").drop("part_of")
+    counts = [name for name in repair.report.columns if name not in ("conv_id", "audit")]
+    filled = summary.fillna(dict.fromkeys(counts, 0) | {"audit": "", "sha256": hashlib.sha256().hexdigest()})
+    return filled.withColumnRenamed("sha256", "repaired_sha256")
+
+
+def run_summary(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs and its longest one, with digests of all and of the collapsed text."""
+    found = with_periodic_runs(docs.select("doc_id", "text"))
+    first_longest = F.array_position("runs.length", F.array_max("runs.length")).cast("int")
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    return found.withColumn("longest", F.get("runs", first_longest - 1)).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length DIV longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's measures and verdict under line-first cleaning, with a digest of its cleaned text."""
+    judged = with_quality_rules(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    leading = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    others = [name for name in judged.columns if name not in [*leading, "text", "clean_text"]]
+    return judged.select(*leading, *others, F.sha2("clean_text", 256).alias("clean_sha256"))

@@ -53,3 +53,21 @@ FROM (
     SELECT *, strlen(payload) AS payload_bytes,
         CASE WHEN payload_bytes >= 1000 THEN nullif(max(page_id) OVER (PARTITION BY payload), page_id) END AS refers_to
     FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages))"""
+
+TEXT_MEASURES = r"""
+WITH worded AS (
+    SELECT doc_id, coalesce(text, '') AS text, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words,
+        list_filter(string_split(coalesce(text, ''), chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]'))
+            AS lines
+    FROM documents),
+placed AS (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM worded),
+windows AS (
+    SELECT doc_id, place, word || ' ' || lead(word) OVER text || ' ' || lead(word, 2) OVER text || ' '
+        || lead(word, 3) OVER text || ' ' || lead(word, 4) OVER text AS five
+    FROM placed WINDOW text AS (PARTITION BY doc_id ORDER BY place)),
+repeated AS (SELECT doc_id, place FROM windows QUALIFY count(five) OVER (PARTITION BY doc_id, five) > 1),
+covered AS (SELECT doc_id, count(DISTINCT place + ahead) AS n FROM repeated, range(5) steps (ahead) GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words, length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+    len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+    coalesce(n, 0) AS n_repeat_words, n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
+FROM worded LEFT JOIN covered USING (doc_id)"""
