@@ -18,7 +18,7 @@ from tests.building import frame
 from tests.comparing import records, rows
 from tests.llm.corpus import documents, odd_documents, prose, with_clashing_columns
 from tickmood.llm.arrays import Ragged
-from tickmood.llm.packing import assemble_sequences, cut_documents, pack_documents, place_pieces
+from tickmood.llm.packing import assemble_sequences, cut_documents, pack_documents, place_pieces, write_sequences
 from tickmood.llm.packing_plan import filling_combinations, pack_greedily, plan_packing, plan_with_cuts, solve_repeats
 from tickmood.llm.token_store import OrcLayout, read_token_store, write_token_store
 from tickmood.llm.tokens import DocumentEncoder, WordMemo, tokenizer_file
@@ -120,9 +120,27 @@ def test_further_cuts_bring_any_histogram_within_the_padding_allowed(counts):
     assert room - sum(length * count for length, count in enumerate(counts, 1)) <= max(room / 100, window - 1)
 
 
-def test_copies_that_would_each_take_a_window_are_cut_to_share_them():
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(1, 12), max_size=7))
+def test_a_plan_needs_at_most_one_sequence_more_than_the_best_of_all_packings(lengths):
+    def sequences_in(order):
+        fills = itertools.accumulate(order, lambda filled, length: filled + length if filled + length <= 12 else length)
+        return sum(filled == length for filled, length in zip(fills, order))
+
+    least = min(map(sequences_in, itertools.permutations(lengths)))
+    planned = plan_packing(np.bincount(np.array(lengths, int), minlength=13))
+    assert least <= sum(recipe.repeats for recipe in planned) <= least + 1
+
+
+def test_copies_that_would_each_take_a_window_are_encoded_once_and_cut_to_share_them(spark, work):
     docs = [(0, None), (1, prose(1, 200)), *((copy, " the" * 59) for copy in range(2, 300))]
-    placed = records(pack_documents(documents(docs), tokenizer_file(BYTE_BPE), window=100, end_id=0))
+    n_read = spark.sparkContext.accumulator(0)
+    texts = documents(docs).select("doc_id", "text")
+    watched = texts.mapInArrow(lambda batches: (n_read.add(len(batch)) or batch for batch in batches), texts.schema)
+    pieces = pack_documents(watched, tokenizer_file(BYTE_BPE), window=100, end_id=0)
+    placed = records(pieces)
+    write_sequences(pieces, f"{work}/sequences", window=100, pad_id=0)
+    assert n_read.value == len(docs)
     joined, filled = defaultdict(list), Counter()
     for piece in sorted(placed, key=lambda piece: piece["start"]):
         assert piece["start"] == len(joined[piece["doc_id"]])
@@ -132,6 +150,7 @@ def test_copies_that_would_each_take_a_window_are_cut_to_share_them():
         assert piece["offset"] == filled[piece["sequence_id"]]
         filled[piece["sequence_id"]] += piece["length"]
     assert max(filled.values()) <= 100 and filled.total() >= 99 * len(filled)
+    assert dict(rows(spark.read.parquet(f"{work}/sequences"), "sequence_id", "n_tokens")) == filled
 
 
 def test_placing_carries_other_columns_and_refuses_what_cannot_fit():

@@ -1,7 +1,8 @@
 """Packing documents into training sequences of a fixed window, with little padding.
 
 :func:`cut_documents` makes the pieces and :func:`place_pieces` gives each its place; :func:`pack_documents` does both.
-:func:`assemble_sequences` joins them. Ids travel as little-endian unsigned 32-bit integers in a binary column.
+:func:`assemble_sequences` joins them, and :func:`write_sequences` stores the result. Ids travel as little-endian
+unsigned 32-bit integers in a binary column.
 """
 
 from __future__ import annotations
@@ -16,9 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickmood.llm.arrays import Ragged, ranges, slices
-from tickmood.llm.frames import PerWorker, id_and_text, quoted, shuffle_partitions
+from tickmood.llm.frames import id_and_text, quoted, shuffle_partitions
 from tickmood.llm.packing_plan import Recipe, plan_packing, plan_with_cuts
-from tickmood.llm.tokens import ENCODING_SLICE_BYTES, DocumentEncoder, shared_encoder
+from tickmood.llm.tokens import ENCODING_SLICE_BYTES, shared_encoder
 from tickmood.workspace import checkpointed
 
 _ID_TYPE = np.dtype("<u4")
@@ -38,19 +39,13 @@ def pack_documents(
 ) -> DataFrame:
     """The pieces of :func:`cut_documents`, placed by :func:`place_pieces`, with padding of at most a given share.
 
-    Many rests of an awkward length, as a large group of copies has, would leave their windows half empty. Only
-    then are the texts encoded a second time, with the rests of such lengths cut further. Less than one window of
+    Many rests of an awkward length, as a large group of copies has, would leave their windows half empty. The plan
+    cuts such lengths further, and their stored ids are sliced, so each text is encoded once. Less than one window of
     padding is always accepted. ``carried`` is what travels with a piece: its ids, or expressions over them.
     """
-    texts, encoder = id_and_text(docs, id_col, text_col), shared_encoder(docs.sparkSession, tokenizer_path, end_id)
-
-    def counted(cuts: Mapping[int, list[int]]) -> _Counted:
-        pieces = _cut(texts, encoder, window, cuts)
-        return _Counted.of(pieces.select("doc_id", "start", "length", *carried, "doc_tokens"), window)
-
-    uncut = counted({})
-    cuts, recipes = plan_with_cuts(uncut.histogram, most_padding)
-    return (counted(cuts) if cuts else uncut).placed(recipes)
+    uncut = _Counted.of(cut_documents(docs, tokenizer_path, window, end_id, id_col, text_col))
+    cuts, recipes = plan_with_cuts(uncut.histogram(window), most_padding)
+    return uncut.sliced(_parts(docs.sparkSession, cuts, window), carried).placed(recipes)
 
 
 def cut_documents(
@@ -60,37 +55,30 @@ def cut_documents(
 
     A piece has ``doc_id``, ``start`` (its document's ids before it), ``length``, ``doc_tokens`` and ``ids``.
     A null or empty text is the end id alone. Every row is a document, also if its id is null or repeated.
-    Other columns are ignored.
+    Other columns are ignored, and no rows give no pieces. A task needs about 10 times the size of its longest text
+    in memory, or 100 times that of its longest word.
     """
-    encoder = shared_encoder(docs.sparkSession, tokenizer_path, end_id)
-    return _cut(id_and_text(docs, id_col, text_col), encoder, window, {})
-
-
-def _cut(
-    texts: DataFrame, encoder: PerWorker[DocumentEncoder], window: int, cuts: Mapping[int, list[int]]
-) -> DataFrame:
     if window < 1:
         raise ValueError("window must be at least 1")
-    parts_by_length = Ragged.of_rows([cuts.get(length, [length]) for length in range(window + 1)], np.int64)
+    encoder = shared_encoder(docs.sparkSession, tokenizer_path, end_id)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", ENCODING_SLICE_BYTES):
             ids = encoder.get().encode(batch["text"])
             n_windows = -(-ids.lengths // window)
-            row = np.repeat(np.arange(len(ids)), n_windows)
-            parts = parts_by_length.take(np.minimum(ids.lengths[row] - ranges(0, n_windows) * window, window))
-            row, pieces = np.repeat(row, parts.lengths), Ragged.of_lengths(ids.values.astype(_ID_TYPE), parts.values)
+            row, start = np.repeat(np.arange(len(ids)), n_windows), ranges(0, n_windows) * window
+            pieces = Ragged.of_lengths(ids.values.astype(_ID_TYPE), np.minimum(ids.lengths[row] - start, window))
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(row),
-                    "start": pieces.offsets[:-1] - ids.offsets[row],
+                    "start": start,
                     "length": pieces.lengths,
                     "doc_tokens": ids.lengths[row],
                     "ids": pieces.as_binary(),
                 }
             )
 
-    return texts.mapInArrow(cut, _PIECES)
+    return id_and_text(docs, id_col, text_col).mapInArrow(cut, _PIECES)
 
 
 def place_pieces(pieces: DataFrame, window: int) -> DataFrame:
@@ -101,30 +89,46 @@ def place_pieces(pieces: DataFrame, window: int) -> DataFrame:
     The result does not depend on the order of the input, except among pieces equal in all three columns.
     Other columns are carried along, those with the two new names are replaced, and no pieces give no rows.
     """
-    counted = _Counted.of(pieces, window)
-    return counted.placed(plan_packing(counted.histogram))
+    counted = _Counted.of(pieces)
+    return counted.placed(plan_packing(counted.histogram(window)))
 
 
 @dataclass(frozen=True)
 class _Counted:
-    """Pieces dealt into lanes, with their number by length and lane, and by length alone."""
+    """Pieces dealt into lanes, with their number by length and lane."""
 
     pieces: DataFrame
     lanes: DataFrame
-    histogram: np.ndarray
 
     @classmethod
-    def of(cls, pieces: DataFrame, window: int) -> _Counted:
+    def of(cls, pieces: DataFrame) -> _Counted:
         carried = [quoted(name) for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
         lane = F.pmod(F.xxhash64("doc_id", "start"), F.lit(shuffle_partitions(pieces.sparkSession)))
         pieces = checkpointed(pieces.select("length", lane.alias("lane"), F.struct(*carried).alias("piece")))
-        lanes = checkpointed(pieces.groupBy("length", "lane").count())
+        return cls(pieces, checkpointed(pieces.groupBy("length", "lane").count()))
+
+    def histogram(self, window: int) -> np.ndarray:
+        """The number of pieces of each length up to the window."""
         histogram = np.zeros(window + 1, np.int64)
-        for length, count in lanes.groupBy("length").sum("count").limit(window + 1).collect():
+        for length, count in self.lanes.groupBy("length").sum("count").limit(window + 1).collect():
             if length is None or not 1 <= length <= window:
                 raise ValueError(f"a piece of length {length} does not fit a window of {window}")
             histogram[length] = count
-        return cls(pieces, lanes, histogram)
+        return histogram
+
+    def sliced(self, parts: DataFrame, carried: Sequence[Column | str]) -> _Counted:
+        """Each piece as its parts. They stay in its lane, so they need not be counted again."""
+        pieces = self.pieces.join(F.broadcast(parts), "length").select(
+            "lane",
+            "piece.doc_id",
+            (F.col("piece.start") + F.col("skipped")).alias("start"),
+            F.col("part").alias("length"),
+            "piece.doc_tokens",
+            F.expr(f"substr(piece.ids, {_ID_TYPE.itemsize} * skipped + 1, {_ID_TYPE.itemsize} * part)").alias("ids"),
+        )
+        piece = F.struct("doc_id", "start", "length", *carried, "doc_tokens")
+        lanes = self.lanes.join(F.broadcast(parts), "length").groupBy(F.col("part").alias("length"), "lane")
+        return _Counted(pieces.select("length", "lane", piece.alias("piece")), lanes.agg(F.sum("count").alias("count")))
 
     def placed(self, recipes: list[Recipe]) -> DataFrame:
         """The pieces with their places in the sequences that the recipes describe."""
@@ -146,6 +150,17 @@ class _Counted:
         )
 
 
+def _parts(spark: SparkSession, cuts: Mapping[int, list[int]], window: int) -> DataFrame:
+    """A row per length and ``part`` of it, with the ids that are ``skipped`` before that part."""
+    by_length = {length: cuts.get(length, [length]) for length in range(1, window + 1)}
+    rows = [(length, sum(own[:place]), part) for length, own in by_length.items() for place, part in enumerate(own)]
+    return _long_table(spark, rows, ["length", "skipped", "part"])
+
+
+def _long_table(spark: SparkSession, rows: list[tuple[int, ...]], names: list[str]) -> DataFrame:
+    return spark.createDataFrame(pa.table(list(np.array(rows, np.int64).reshape(-1, len(names)).T), names=names))
+
+
 def _slots(spark: SparkSession, recipes: list[Recipe]) -> DataFrame:
     """A row per recipe and length, with the ranks that it takes. The window bounds the number of recipes."""
     rows, handed_out, sequence = [], Counter(), 0
@@ -157,8 +172,7 @@ def _slots(spark: SparkSession, recipes: list[Recipe]) -> DataFrame:
             rows.append((length, first_rank, handed_out[length], copies, sequence, offset))
             offset += copies * length
         sequence += recipe.repeats
-    columns = np.array(rows, np.int64).reshape(-1, len(_SLOT_COLUMNS)).T
-    return spark.createDataFrame(pa.table(list(columns), names=_SLOT_COLUMNS))
+    return _long_table(spark, rows, _SLOT_COLUMNS)
 
 
 def assemble_sequences(placed: DataFrame, window: int, pad_id: int) -> DataFrame:
@@ -180,3 +194,9 @@ def assemble_sequences(placed: DataFrame, window: int, pad_id: int) -> DataFrame
         F.col("pieces.offset").alias("offsets"),
         F.rpad(ids, padded_length * _ID_TYPE.itemsize, padding).alias("ids"),
     )
+
+
+def write_sequences(placed: DataFrame, path: str, window: int, pad_id: int) -> None:
+    """Write :func:`assemble_sequences` to a new Parquet folder, in row groups that a data loader can hold."""
+    sequences = assemble_sequences(placed, window, pad_id)
+    sequences.write.option("parquet.block.size", 16 << 20).option("parquet.enable.dictionary", False).parquet(path)
