@@ -12,6 +12,18 @@ from pyspark.sql import functions as F
 
 Built = TypeVar("Built")
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession, batch_bytes: int = 3 << 20) -> None:
+    """From now on, send rows to Python in small batches, unless the session has chosen a size.
+
+    A batch lies outside the heap twice in the JVM and twice in its worker, which is a quarter of a gigabyte per
+    core at Spark's default size. A job that runs several operators on small executors should call this first.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, batch_bytes)
+
 
 def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Just ``doc_id`` and ``text``, with a null text as an empty one. No other column can then clash."""
