@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter by quality, drop copies, drop near copies, pack.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder. The three filters return the rows
-that they keep with all their columns unchanged, whatever those are called. No rows in give no rows out.
+that they keep with all their columns unchanged, whatever those are called. No rows in give no rows out. The stages
+that send texts to Python make small Arrow batches the session's default, which keeps executors' memory flat.
 """
 
 from __future__ import annotations
@@ -9,29 +10,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickmood.llm.exact_dedup import drop_exact_duplicates
+from tickmood.llm.frames import use_small_batches
 from tickmood.llm.jaccard_join import drop_near_duplicates
-from tickmood.llm.queries import LEAST_QUALITY, learned_quality, packed_pieces
+from tickmood.llm.packing import write_sequences
+from tickmood.llm.queries import LEAST_QUALITY, SEQUENCE_TOKENS, learned_quality, packed_pieces
 from tickmood.sources.tables import table_path
 from tickmood.workspace import scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects, which includes null and blank texts. It learns from the folder's labels."""
+    """Drop what the classifier rejects, which includes null and blank texts. Repeated rows stay or go together.
+
+    It learns from the folder's labels.
+    """
+    use_small_batches(spark)
     return docs.where(learned_quality(spark, sf_dir) >= LEAST_QUALITY)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of all whose texts differ only in white space, repeated rows included. Null counts as empty."""
+    """Keep one row of all whose texts differ only in white space, repeated rows included. Null counts as empty.
+
+    The longest text stays, and among those the least id.
+    """
     return drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group linked by 5-word shingles at 0.8. Rows without words or an id all stay."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per piece of a document, with its token ids and its place in a sequence. A null text is one end id."""
+    """A row per piece of a document, with its token ids and its place in a sequence.
+
+    A null text is one end id, and a repeated row is packed each time.
+    """
+    use_small_batches(spark)
     return packed_pieces(docs, "ids")
 
 
@@ -51,3 +66,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def write_training_data(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Run the stages, and write their pieces to a new folder as padded sequences, ready for a data loader."""
+    write_sequences(run(spark, sf_dir), output, SEQUENCE_TOKENS, pad_id=0)
