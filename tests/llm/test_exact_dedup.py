@@ -15,7 +15,6 @@ from tests.llm.corpus import documents, odd_documents, prose
 from tickmood.llm import exact_dedup, golomb
 from tickmood.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from tickmood.llm.fingerprint_exchange import Exchange
-from tickmood.workspace import checkpointed
 
 SPACED = [(500, "a b"), (501, "a  b"), (502, " a\nb"), (503, "a b"), (504, "A b"), (None, "z")]
 DOCS = [*odd_documents(), *SPACED, *((1000 + copy, "a third of all rows") for copy in range(40))]
@@ -61,7 +60,7 @@ def test_cleared_texts_are_never_shuffled(spark, work, either_join):
     docs = spark.read.parquet(f"{work}/docs")
     digests = exact_dedup._digests(docs, "doc_id", "text")
     exchange = Exchange.of(digests, false_suspects=1e-6)
-    parts = exact_dedup._split(docs, exchange, checkpointed(exchange.suspects(digests)), "doc_id", "text")
+    parts = exact_dedup._split(docs, exchange, "text")
     assert sum(part.count() for part in parts) == len(DOCS)
     for part in parts:
         assert not re.search("SortMergeJoin|ShuffledHashJoin", part._jdf.queryExecution().executedPlan().toString())

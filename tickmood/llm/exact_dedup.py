@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tickmood.llm.fingerprint_exchange import Exchange
 from tickmood.llm.frames import id_and_text, quoted
-from tickmood.operators.lookup import fits_broadcast, lookup
+from tickmood.operators.lookup import lookup
 from tickmood.workspace import checkpointed
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -34,13 +34,12 @@ def exact_duplicates(
     """
     digests = _digests(docs, id_col, text_col)
     exchange = Exchange.of(digests, false_suspects)
-    suspects = checkpointed(exchange.suspects(digests))
-    texts = id_and_text(_split(docs, exchange, suspects, id_col, text_col)[0], id_col, text_col)
+    texts = id_and_text(_split(docs, exchange, text_col)[0], id_col, text_col)
     verified = texts.groupBy(_without_space(F.col("text")).alias("content")).agg(
         F.count("*").alias("group_size"), F.min(_precedence(F.length("text"), F.col("doc_id"))).alias("best")
     )
     # Among repeats of the winning row, the row number decides.
-    first_rows = suspects.groupBy("text_sha256").agg(
+    first_rows = exchange.suspects(digests).groupBy("text_sha256").agg(
         F.min_by("row", F.struct(_precedence(F.col("n_chars"), F.col("doc_id")), "row")).alias("keep_row"),
         F.count("*").alias("n_rows"),
     )
@@ -64,9 +63,7 @@ def drop_exact_duplicates(
     docs: DataFrame, false_suspects: float = 0.001, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """The rows that :func:`exact_duplicates` keeps, with all their columns as they are."""
-    digests = _digests(docs, id_col, text_col)
-    exchange = Exchange.of(digests, false_suspects)
-    suspected, cleared = _split(docs, exchange, checkpointed(exchange.suspects(digests)), id_col, text_col)
+    suspected, cleared = _split(docs, Exchange.of(_digests(docs, id_col, text_col), false_suspects), text_col)
     text = F.coalesce(F.col(text_col), F.lit(""))
     best = F.min_by(F.struct(*map(quoted, docs.columns)), _precedence(F.length(text), F.col(id_col)))
     return cleared.union(suspected.groupBy(_without_space(text)).agg(best.alias("best")).select("best.*"))
@@ -99,17 +96,7 @@ def _digests(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
 
 
-def _split(
-    docs: DataFrame, exchange: Exchange, suspects: DataFrame, id_col: str, text_col: str
-) -> tuple[DataFrame, DataFrame]:
-    """The documents to verify, among them all suspects, and the others. No text moves to be told which it is.
-
-    The suspects' ids are broadcast if their measured size allows, as hashes, so that nulls match too. That saves
-    digesting the texts again, which partitions must do to look them up in their own answers.
-    """
-    ids = suspects.select(F.xxhash64("doc_id").alias("id_hash")).distinct()
-    if fits_broadcast(ids):
-        same_id = F.xxhash64(docs[id_col].cast("long")) == ids["id_hash"]
-        return docs.join(F.broadcast(ids), same_id, "left_semi"), docs.join(F.broadcast(ids), same_id, "left_anti")
+def _split(docs: DataFrame, exchange: Exchange, text_col: str) -> tuple[DataFrame, DataFrame]:
+    """The suspects and the other documents. Each partition tells them apart by its own bitmaps, so no text moves."""
     suspected = exchange.is_suspect(_digest(F.coalesce(docs[text_col].cast("string"), F.lit(""))))
     return docs.where(suspected), docs.where(~suspected)
