@@ -161,8 +161,8 @@ def read_warc(
 ) -> Salvage:
     """Scan the ``.warc`` and ``.warc.gz`` files at ``path`` in parallel. Damage costs only what it touches.
 
-    Each byte of a file is either in a record or in a gap, and each gap is also logged as a warning. A record or
-    gzip member beyond ``max_record_bytes`` becomes a gap. Empty files and folders give no rows.
+    Each byte of a file is either in a record or in a gap, and each gap is also logged as a warning. A single record
+    beyond ``max_record_bytes`` becomes a gap; a gzip member may have any size. Empty files and folders give no rows.
 
     A file beyond ``split_bytes`` is shared among tasks. Finding the places to cut it takes a pass of its own, so
     the default leaves archives of the customary gigabyte whole.

@@ -25,7 +25,7 @@ _Read = Callable[[int, int], bytes]
 
 @dataclass(frozen=True)
 class Record:
-    """An intact record. It or its gzip member lies from ``offset`` to ``end``, and field names are in lower case."""
+    """An intact record, within the archive's bytes from ``offset`` to ``end``. Field names are in lower case."""
 
     offset: int
     end: int
@@ -77,22 +77,25 @@ def salvage(
 
     The checks are a member's checksum and length, and a record's version line, mandatory fields, length, closing
     lines and block digest. After a failure the scan goes on from the next byte, not from where the damaged record
-    claims to end, and tries every gzip header and version line until one passes. One record is held at a time.
+    claims to end, and tries every gzip header and version line until one passes. Two records are held at a time.
+
+    A member with many records is searched in the same way as it is inflated, so it may have any size. A gap in it
+    has the member's offset, and its length and place in inflated bytes. If the member itself breaks off, the records
+    before the break stay, unless there is just one, of which the member's checksum was the only full check.
     """
     read, stop = _windowed(archive), archive.size() if stop is None else stop
     at, damage = start, None
-    while at < stop:
+    while (begun := at) < stop:
         try:
-            records, end = _records_at(read, at, max_record_bytes)
+            for found in _found_at(read, begun, max_record_bytes):
+                if damage:
+                    yield Gap(damage[0], begun - damage[0], damage[1])
+                yield found
+                at, damage = found.end if isinstance(found, Record) else at, None
         except _Damage as failure:
             damage = damage or (at, str(failure))
-            at = _next_start(read, at + 1, stop)
-            continue
-        if damage:
-            yield Gap(damage[0], at - damage[0], damage[1])
-        yield from (Record(at, end, *record) for record in records)
-        at, damage = end, None
-    if damage:
+            at = _next_start(read, max(at, begun + 1), stop)
+    if damage and damage[0] < stop:
         yield Gap(damage[0], stop - damage[0], damage[1])
 
 
@@ -118,31 +121,94 @@ def _next_start(read: _Read, at: int, stop: int) -> int:
     return stop
 
 
-def _records_at(read: _Read, at: int, limit: int) -> tuple[list[tuple[dict[str, str], bytes]], int]:
+def _found_at(read: _Read, at: int, limit: int) -> Iterator[Record | Gap]:
+    """The record or the content of the member that begins here. It may break off with :class:`_Damage`."""
     if read(at, len(_GZIP_MAGIC)) != _GZIP_MAGIC:
         fields, block, end = _parse(read, at, limit)
-        return [(fields, block)], end
-    content, end = _inflate(read, at, limit)
-    records, inside = [], 0
-    while inside < len(content):
-        fields, block, inside = _parse(lambda start, length: content[start : start + length], inside, limit)
-        records.append((fields, block))
-    return records, end
-
-
-def _inflate(read: _Read, at: int, limit: int) -> tuple[bytes, int]:
-    member, parts, room = zlib.decompressobj(wbits=31), [], limit
-    while not member.eof:
-        if not (compressed := read(at, _STEP_BYTES)):
-            raise _Damage("truncated gzip member")
+        yield Record(at, end, fields, block)
+        return
+    # The latest record and the gaps beside it wait until it is known where the member's intact part ends.
+    member, waiting, n_records, intact_bytes = _Member(read, at), [], 0, 0
+    for found in member.scan(limit):
+        if isinstance(found, Record):
+            if n_records:
+                yield from _placed(waiting, at, member.end)
+                waiting = []
+            n_records, intact_bytes = n_records + 1, found.end
+        waiting.append(found)
+    if not n_records or member.failure and n_records == 1:
+        raise _Damage(member.failure or next((gap.reason for gap in waiting), "empty gzip member"))
+    if not member.failure:
+        yield from _placed(waiting, at, member.end)
+        return
+    yield from _placed(waiting[:1], at, _Member(read, at).end_of(intact_bytes))
+    raise _Damage(member.failure)
+
+
+def _placed(inside: list[Record | Gap], offset: int, end: int) -> Iterator[Record | Gap]:
+    for found in inside:
+        if isinstance(found, Record):
+            yield Record(offset, end, found.fields, found.block)
+        else:
+            yield Gap(offset, found.length, f"{found.reason} at inflated byte {found.offset}")
+
+
+class _Member:
+    """A gzip member's content, inflated only as far as it is read. ``end`` is that place in the archive."""
+
+    def __init__(self, read: _Read, at: int) -> None:
+        self.end, self.failure = at, None
+        self._archive, self._inflater, self._step = read, zlib.decompressobj(wbits=31), _STEP_BYTES
+        self._start, self._window = 0, bytearray()
+
+    def scan(self, limit: int) -> Iterator[Record | Gap]:
+        """The records and gaps of the content, with their places in it."""
+        at, damage = 0, None
+        while ahead := self._from(at):
+            try:
+                fields, block, end = _parse(self._read, at, limit)
+            except _Damage as failure:
+                damage, found = damage or (at, str(failure)), _VERSION_LINE.search(ahead, 1)
+                at += found.start() if found else min(len(ahead), _STEP_BYTES - _LONGEST_START)
+                continue
+            if damage:
+                yield Gap(damage[0], at - damage[0], damage[1])
+            yield Record(at, end, fields, block)
+            at, damage = end, None
+        if damage:
+            yield Gap(damage[0], at - damage[0], damage[1])
+
+    def end_of(self, n_bytes: int) -> int:
+        """The place in the archive up to which so much of the content reaches."""
+        for at in range(0, n_bytes, _STEP_BYTES):
+            self._from(at, min(_STEP_BYTES, n_bytes - at))
+        return self.end
+
+    def _from(self, at: int, length: int = _STEP_BYTES) -> bytes:
+        """Read on from a place, and let go of all before it."""
+        del self._window[: at - self._start]
+        self._start = at
+        return self._read(at, length)
+
+    def _read(self, at: int, length: int) -> bytes:
+        at -= self._start
+        while (missing := at + length - len(self._window)) > 0 and not (self._inflater.eof or self.failure):
+            self._inflate(missing)
+        return bytes(self._window[at : at + length])
+
+    def _inflate(self, most: int) -> None:
+        compressed, inflater, before = self._archive(self.end, self._step), self._inflater, self._inflater.copy()
         try:
-            parts.append(member.decompress(compressed))
+            content = inflater.decompress(compressed, most)
         except zlib.error:
-            raise _Damage("corrupt gzip member") from None
-        at, room = at + len(compressed), room - len(parts[-1])
-        if room < 0:
-            raise _Damage("record too large")
-    return b"".join(parts), at - len(member.unused_data)
+            # An error discards all that its step had inflated, so the place is approached again in smaller steps.
+            self._inflater, self._step = before, self._step // 2
+            self.failure = None if self._step else "corrupt gzip member"
+            return
+        self._window += content
+        self.end += len(compressed) - len(inflater.unused_data if inflater.eof else inflater.unconsumed_tail)
+        if not (compressed or content or inflater.eof):
+            self.failure = "truncated gzip member"
 
 
 def _parse(read: _Read, at: int, limit: int) -> tuple[dict[str, str], bytes, int]:
