@@ -24,13 +24,14 @@ def brute_force(vectors, k):
 
 
 def test_unusable_vectors_take_no_part_and_an_id_counts_once():
-    unusable = [None, [1.0, None], [math.nan], [math.inf], [-math.inf], [1e30]]
+    unusable = [None, [1.0, None], [math.nan], [math.inf], [-math.inf]]
     given = [*enumerate(unusable), (None, [1.0]), (7, [-0.0001, 0.5]), (7, [-0.0001, 0.5]), (7, [-1.0]), (8, [])]
     assert rows(quantized(given)) == [(7, [-1, 512]), (8, [])]
 
 
 @pytest.mark.parametrize("slices", [2, 3])
-def test_results_equal_brute_force(slices):
+def test_results_equal_brute_force(slices, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 50 * slices})
     dice = np.random.default_rng(slices)
     spread, tied = dice.normal(size=(250, 12)), dice.integers(-1, 2, (100, 12)).astype(float)
     ordinary = np.vstack([spread, tied, np.tile(spread[0], (150, 1))])
@@ -46,3 +47,13 @@ def test_results_equal_brute_force(slices):
 def test_with_fewer_rows_than_k_all_others_are_returned(count):
     vectors = quantized([(vec_id, [1.0, -vec_id]) for vec_id in range(count)])
     assert rows(top_k_search(vectors.where("vec_id = 0"), vectors, 10)) == brute_force(rows(vectors), 10)
+
+
+def test_very_long_vectors_take_part_unless_a_score_really_overflows():
+    vectors = quantized([(0, [1.0, 0.0]), (1, [3e6, 0.0]), (2, [2.0, 0.0]), (3, [0.5, 1e15]), (4, [-1.0, 0.0])])
+    found = rows(top_k_search(vectors.where("vec_id = 0"), vectors, 3))
+    assert found == brute_force(rows(vectors), 3) and [vec_id for _, _, vec_id, _ in found] == [1, 2, 3]
+    with pytest.raises(Exception, match="OverflowError"):
+        top_k_search(vectors.where("vec_id = 3"), quantized([(5, [0.0, 1e15])]), 3)
+    with pytest.raises(Exception, match="too large in vector 6"):
+        rows(quantized([(6, [1e30])]))

@@ -4,24 +4,28 @@ See Cao and Wang, "Efficient Top-K Query Calculation in Distributed Networks" (2
 to ``m`` slices, so that a score is the sum of ``m`` partial scores, and each slice holds one list per query.
 
 1. The heads of all lists are gathered. The k-th best whole score among them is a cutoff that k rows surely reach.
-2. The cutoff goes to every holder of a list, who sends each entry of at least ``cutoff / m``. No row that is below
-   this in every list can win.
+2. The cutoff is broadcast to the holders of the lists, who send each entry of at least ``cutoff / m``. No row that is
+   below this in every list can win.
 3. Rows whose upper bound falls short of the k-th best known score are dropped, and the rest are scored exactly.
 
-Lists are never stored. They are computed in tiles of a block of queries by a block of rows.
+Lists are never stored. Their holders stay where they are and compute them for one broadcast block of queries after
+another. Rows move only to be scored exactly, which is twice however many queries there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import functools
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickmood.llm.arrays import Ragged, ranges
+from tickmood.llm.arrays import Ragged, ranges, run_starts
 from tickmood.workspace import checkpointed
 
 _ENTRIES = "query_id long, vec_id long, score long"
@@ -36,23 +40,27 @@ _Choice = Callable[[pa.Table, np.ndarray, np.ndarray], np.ndarray]
 def quantize(rows: DataFrame, scale: int = 1024, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """``vec_id`` and an integer ``vector`` of ``floor(scale * x)``, one row per id.
 
-    A row takes no part if its id or vector is null, if a component is null or not finite, or if its scaled length
-    reaches 2**31, beyond which scores overflow. Of rows that share an id, the greatest vector counts.
+    A row takes no part if its id or vector is null, or if a component is null or not finite. One that is finite but
+    beyond 64 bits raises an error. Of rows that share an id, the greatest vector counts. Other columns are ignored.
     """
-    scaled = F.transform(vector_col, lambda x: x.cast("double") * scale)
-    rows = rows.select(F.col(id_col).cast("long").alias("vec_id"), scaled.alias("scaled"))
-    squared_length = F.aggregate("scaled", F.lit(0.0), lambda total, x: total + x * x)
-    usable = rows.where(F.col("vec_id").isNotNull() & (squared_length < 2.0**62))
-    return usable.groupBy("vec_id").agg(F.max(F.transform("scaled", lambda x: F.floor(x))).alias("vector"))
+
+    def integer(x: Column) -> Column:
+        too_large = F.raise_error(F.concat(F.lit("a component is too large in vector "), F.col("vec_id")))
+        return F.when(F.abs(x * scale) < 2.0**63, F.floor(x * scale)).otherwise(too_large)
+
+    rows = rows.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("xs"))
+    usable = rows.where(F.col("vec_id").isNotNull() & F.forall("xs", lambda x: F.abs(x) < float("inf")))
+    return usable.groupBy("vec_id").agg(F.max(F.transform("xs", integer)).alias("vector"))
 
 
 def top_k_search(
-    queries: DataFrame, rows: DataFrame, k: int, slices: int = 2, query_block: int = 2048, row_block: int = 16384
+    queries: DataFrame, rows: DataFrame, k: int, slices: int = 2, query_block: int = 8192, row_block: int = 16384
 ) -> DataFrame:
     """Each query's ``k`` best rows, or all if there are fewer: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Both inputs are as :func:`quantize` gives them. Ties go to the smaller id, and the row with a query's own id
     is left out. Missing components of a shorter vector count as 0. If either input is empty, so is the result.
+    A score or partial score beyond 64 bits raises an error. About ``query_block`` queries are broadcast at a time.
     """
     if min(k, slices, query_block, row_block) < 1:
         raise ValueError("k, slices and the block sizes must be at least 1")
@@ -60,22 +68,20 @@ def top_k_search(
     # Equal vectors always tie, so only the first few ids of a group of copies can win.
     copy = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
     rows = checkpointed(rows.select("vec_id", "vector", copy.alias("copy")).where(F.col("copy") <= k + 1).drop("copy"))
-    tiles = _Tiles(rows, slices, max(-(-queries.count() // query_block), 1), max(-(-rows.count() // row_block), 1))
+    lists = _Lists(rows, slices, max(-(-queries.count() // query_block), 1), max(-(-rows.count() // row_block), 1))
 
     head = _HEAD_LENGTH_IN_K * k
-    heads = _ranked(tiles.entries(queries, _best(head)), slices * head)
-    first = checkpointed(_ranked(tiles.exact_scores(queries, heads, k), k))
+    heads = lists.gather(queries, _best(head), lambda entries: _ranked(entries, slices * head))
+    first = checkpointed(_ranked(lists.exact_scores(queries, heads, k), k))
 
-    entries = tiles.entries(queries.join(_cutoffs(first, k), "query_id", "left"), _reaching_cutoff(slices))
-    pairs = entries.groupBy("query_id", "vec_id")
-    sums = checkpointed(pairs.agg(F.sum("score").alias("score"), F.count("*").alias("n")))
+    sums = lists.gather(queries.join(_cutoffs(first, k), "query_id", "left"), _reaching_cutoff(slices), _summed)
 
     complete = sums.where(F.col("n") == slices).drop("n")
     known = checkpointed(_ranked(first.drop("rank").union(complete).distinct(), k))
     bounds = _cutoffs(first, k).join(_cutoffs(known, k).selectExpr("query_id", "cutoff AS to_beat"), "query_id")
-    may_win = F.expr(f"score + ({slices} - n) * (cutoff DIV {slices}) >= to_beat")
+    may_win = F.expr(f"score + ({slices} - n) * cast(cutoff DIV {slices} AS decimal(20, 0)) >= to_beat")
     remaining = sums.where(F.col("n") < slices).join(bounds, "query_id").where(may_win)
-    resolved = known.drop("rank").union(tiles.exact_scores(queries, remaining, k)).distinct()
+    resolved = known.drop("rank").union(lists.exact_scores(queries, remaining, k)).distinct()
     return _ranked(resolved, k).select("query_id", "rank", "vec_id", "score")
 
 
@@ -84,6 +90,10 @@ def _ranked(scores: DataFrame, k: int) -> DataFrame:
     return scores.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
+def _summed(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("query_id", "vec_id").agg(F.sum("score").alias("score"), F.count("*").alias("n"))
+
+
 def _cutoffs(ranked: DataFrame, k: int) -> DataFrame:
     return ranked.where(F.col("rank") == k).selectExpr("query_id", "score AS cutoff", "vec_id AS cutoff_id")
 
@@ -114,57 +124,74 @@ def _reaching_cutoff(slices: int) -> _Choice:
 
 
 @dataclass(frozen=True)
-class _Tiles:
-    """Brings every block of queries together with every block of rows."""
+class _Lists:
+    """The two ways to ask about the rows: going down their lists, and looking single ones up."""
 
     rows: DataFrame
     slices: int
     query_blocks: int
     row_blocks: int
 
-    def entries(self, queries: DataFrame, choose: _Choice) -> DataFrame:
-        """The chosen entries of all lists, with their partial scores."""
-
-        def scan(asked: pa.Table, held: pa.Table) -> pa.Table:
-            query_ids, query_matrix, ids, matrix = _matrices(asked, held)
-            found = []
-            for start in range(0, len(asked) if len(held) else 0, _QUERIES_PER_PRODUCT):
-                strip = slice(start, start + _QUERIES_PER_PRODUCT)
-                own = query_ids[strip, None] == ids
-                scores = np.where(own, _ABSENT, (query_matrix[strip] @ matrix.T).astype(np.int64))
-                query, row = np.nonzero(choose(asked[strip], ids, scores) & ~own)
-                found.append((query_ids[strip][query], ids[row], scores[query, row]))
-            return _entry_table(found)
-
-        queries = self._sliced(queries, "query").withColumn("row_block", _each(self.row_blocks))
-        return self._meet(queries, self._sliced(self.rows, "vector"), ["slice"], scan)
+    def gather(self, queries: DataFrame, choose: _Choice, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """What ``reduce`` makes of each query's chosen entries, which have partial scores."""
+        asking, held, parts = checkpointed(self._sliced(queries, "query")), self._sliced(self.rows, "vector"), []
+        for block in range(self.query_blocks):
+            own = asking.where(_block("query_id", self.query_blocks) == block)
+            asked = queries.sparkSession.sparkContext.broadcast(own.toArrow())
+            parts.append(checkpointed(reduce(held.mapInArrow(functools.partial(_scan, asked, choose), _ENTRIES))))
+            asked.destroy()
+        return functools.reduce(DataFrame.union, parts)
 
     def exact_scores(self, queries: DataFrame, wanted: DataFrame, k: int) -> DataFrame:
         """The whole scores of wanted pairs; of those in one block of rows, just each query's ``k`` best."""
-
-        def look_up(asked: pa.Table, held: pa.Table) -> pa.Table:
-            query_ids, query_matrix, ids, matrix = _matrices(asked, held)
-            found, id_lists = [], Ragged.of_lists(asked["ids"].combine_chunks())
-            for query_id, query, asked_ids in zip(query_ids, query_matrix, id_lists):
-                scores = (matrix[np.searchsorted(ids, asked_ids)] @ query).astype(np.int64)
-                best = np.lexsort((asked_ids, -scores))[:k]
-                found.append((np.full(len(best), query_id), asked_ids[best], scores[best]))
-            return _entry_table(found)
-
-        by_block = wanted.groupBy("query_id", _block("vec_id", self.row_blocks).alias("row_block"))
-        requests = by_block.agg(F.collect_set("vec_id").alias("ids")).join(queries, "query_id")
-        return self._meet(requests, self.rows, [], look_up)
+        row_block = _block("vec_id", self.row_blocks).alias("row_block")
+        requests = wanted.groupBy("query_id", row_block).agg(F.collect_set("vec_id").alias("ids"))
+        held = self.rows.select("*", row_block)
+        both = held.unionByName(requests.join(queries, "query_id"), allowMissingColumns=True)
+        rows_first = both.repartition("row_block").sortWithinPartitions("row_block", "query_id")
+        return rows_first.mapInArrow(functools.partial(_look_up, k), _ENTRIES)
 
     def _sliced(self, vectors: DataFrame, column: str) -> DataFrame:
         own = F.filter(column, lambda _, place: place % self.slices == F.col("slice"))
         return vectors.withColumn("slice", _each(self.slices)).withColumn(column, own)
 
-    def _meet(self, queries: DataFrame, rows: DataFrame, keys: list[str], work: Callable) -> DataFrame:
-        keys = [*keys, "query_block", "row_block"]
-        queries = queries.withColumn("query_block", _block("query_id", self.query_blocks))
-        rows = rows.withColumn("row_block", _block("vec_id", self.row_blocks))
-        rows = rows.withColumn("query_block", _each(self.query_blocks))
-        return queries.groupBy(keys).cogroup(rows.groupBy(keys)).applyInArrow(work, _ENTRIES)
+
+def _scan(queries: Broadcast, choose: _Choice, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for in_slice in (pc.field("slice") == place for place in batch["slice"].unique()):
+            asked, held = queries.value.filter(in_slice), _Vectors.of(pa.table(batch).filter(in_slice))
+            for start in range(0, len(asked), _QUERIES_PER_PRODUCT):
+                strip = asked[start : start + _QUERIES_PER_PRODUCT]
+                query_ids, (query_matrix, matrix) = strip["query_id"].to_numpy(), held.facing(strip)
+                own = query_ids[:, None] == held.ids
+                scores = np.where(own, _ABSENT, (query_matrix @ matrix.T).astype(np.int64))
+                query, row = np.nonzero(choose(strip, held.ids, scores) & ~own)
+                yield _entries([(query_ids[query], held.ids[row], scores[query, row])])
+
+
+def _look_up(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's rows arrive before its requests, so those can stream past however many they are."""
+    block, arrived, held = None, [], None
+    for batch in batches:
+        starts = np.flatnonzero(run_starts(batch["row_block"].to_numpy())).tolist()
+        for part in (pa.table(batch[start:end]) for start, end in zip(starts, [*starts[1:], len(batch)])):
+            if part["row_block"][0] != block:
+                block, arrived, held = part["row_block"][0], [], None
+            if held is None:
+                arrived.append(part.filter(part["query_id"].is_null()))
+            if len(asked := part.filter(part["query_id"].is_valid())):
+                held = held or _Vectors.of(pa.concat_tables(arrived))
+                yield _best_of_wanted(asked, held, k)
+
+
+def _best_of_wanted(asked: pa.Table, held: _Vectors, k: int) -> pa.RecordBatch:
+    (query_matrix, matrix), found = held.facing(asked), []
+    id_lists = Ragged.of_lists(asked["ids"].combine_chunks())
+    for query_id, query, asked_ids in zip(asked["query_id"].to_numpy(), query_matrix, id_lists):
+        scores = (matrix[np.searchsorted(held.ids, asked_ids)] @ query).astype(np.int64)
+        best = np.lexsort((asked_ids, ~scores))[:k]
+        found.append((np.full(len(best), query_id), asked_ids[best], scores[best]))
+    return _entries(found)
 
 
 def _block(id_col: str, blocks: int) -> Column:
@@ -175,18 +202,37 @@ def _each(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
 
-def _matrices(asked: pa.Table, held: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The ids and vectors of queries and of rows, the latter by id. They are doubles if those multiply exactly."""
-    held = held.sort_by("vec_id")
-    sides = [Ragged.of_lists(column.combine_chunks()) for column in (asked["query"], held["vector"])]
-    width = max(int(side.lengths.max(initial=0)) for side in sides)
-    largest = max(int(np.abs(side.values).max(initial=0)) for side in sides)
-    matrices = [np.zeros((len(side), width), float if width * largest**2 < 2**53 else np.int64) for side in sides]
-    for matrix, side in zip(matrices, sides):
-        matrix[side.row_numbers(), ranges(0, side.lengths)] = side.values
-    return asked["query_id"].to_numpy(), matrices[0], held["vec_id"].to_numpy(), matrices[1]
-
-
-def _entry_table(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.Table:
-    columns = np.hstack([np.zeros((3, 0), np.int64), *map(np.stack, found)])
-    return pa.table(list(columns), names=["query_id", "vec_id", "score"])
+@dataclass(frozen=True)
+class _Vectors:
+    """Some rows by ascending id, as integers and as doubles, and the largest of their components."""
+
+    ids: np.ndarray
+    integers: np.ndarray
+    doubles: np.ndarray
+    largest: int
+
+    @classmethod
+    def of(cls, rows: pa.Table) -> _Vectors:
+        rows = rows.sort_by("vec_id")
+        matrix = _matrix(rows["vector"])
+        return cls(rows["vec_id"].to_numpy(), matrix, matrix.astype(float), int(np.abs(matrix).max(initial=0)))
+
+    def facing(self, queries: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The queries' matrix and this one, as the fastest kind of number in which they multiply exactly."""
+        asked = _matrix(queries["query"])[:, : self.integers.shape[1]]
+        width = asked.shape[1]
+        bound = width * self.largest * int(np.abs(asked).max(initial=0))
+        if bound < 2**53:
+            return asked.astype(float), self.doubles[:, :width]
+        return asked.astype(np.int64 if bound < 2**63 else object), self.integers[:, :width]
+
+
+def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    rows = Ragged.of_lists(vectors.combine_chunks())
+    matrix = np.zeros((len(rows), rows.lengths.max(initial=0)), np.int64)
+    matrix[rows.row_numbers(), ranges(0, rows.lengths)] = rows.values
+    return matrix
+
+
+def _entries(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    return pa.record_batch(list(np.hstack([np.stack(part) for part in found])), names=["query_id", "vec_id", "score"])
