@@ -9,7 +9,7 @@ from tests.llm.corpus import prose, with_clashing_columns
 from tickmood.llm import block_network
 from tickmood.llm.block_network import Training
 from tickmood.llm.html_blocks import leaves
-from tickmood.llm.main_text import extract_main_text, fit_labeller
+from tickmood.llm.main_text import BlockLabeller, extract_main_text, fit_labeller
 
 TITLE, *PARAGRAPHS = [" ".join(prose(seed, count).split()) for seed, count in enumerate([6, 70, 45, 2, 90])]
 BODY = [f"<p>{text}</p>" for text in PARAGRAPHS]
@@ -43,6 +43,13 @@ LAYOUTS = {
         {"".join(f"<section>{paragraph}</section>" for paragraph in BODY)}</main><footer>{CHATTER}</footer>""",
     "linked title and teasers": f"""<nav>{LINKS}</nav><article><h1><a href=/a>{TITLE}</a></h1>{"".join(BODY)}</article>
         <section><h2>More</h2>{f"<article><h3><a href=/b>Another story</a></h3>{CHATTER}</article>" * 3}</section>""",
+    "discussion section": f"""<nav>{LINKS}</nav><article><h1>{TITLE}</h1>{"".join(BODY[:2])}<section id="discussion">
+        <h2 id="related-work">{PARAGRAPHS[2]}</h2>{BODY[3]}</section></article><footer>{CHATTER}</footer>""",
+    "run-together names": f"""<nav>{LINKS}</nav><article><h1>{TITLE}</h1>{BODY[0]}<div class="adsbygoogle">{CHATTER}
+        </div>{"".join(BODY[1:])}</article><ol class="commentlist"><li>{CHATTER}<li>{CHATTER}</ol>""",
+    "insets in a paragraph": f"""<nav>{LINKS}</nav><article><h1>{TITLE}</h1><p>{PARAGRAPHS[0]} <span hidden>not
+        <span>to be</span> seen</span> {PARAGRAPHS[1]} <span class=ad>Buy it now</span> {PARAGRAPHS[2]}</p>
+        <video src=a.mp4>Your browser cannot play this.</video>{BODY[3]}</article>""",
 }
 
 
@@ -51,8 +58,10 @@ def pages(*given):
 
 
 @pytest.fixture(scope="module")
-def labeller():
-    return fit_labeller(pages(*((seed, None, prose(seed, 500), 0) for seed in range(100, 130)), (None, None, None, 0)))
+def labeller(spark, tmp_path_factory):
+    path = str(tmp_path_factory.mktemp("labeller") / "weights.npz")
+    fit_labeller().save(spark, path)
+    return BlockLabeller.load(spark, path)
 
 
 @pytest.mark.parametrize(
@@ -62,6 +71,7 @@ def labeller():
         ("&lt;p&gt; &amp;amp; &#233;&#x1F600;&nbsp;&copy 1 < 2", ["<p> &amp; é😀 © 1 < 2"]),
         ("<TITLE>t</TITLE><script>'</p>'</script ><style>p{}</style><!-- <p>x</p> -->a", ["a"]),
         ("<!DOCTYPE html><div title='>' class=\"a>b\">a</span></div></div>b<hr>c<svg/><p", ["a", "b", "c"]),
+        ("<p>H<acronym>TM</acronym>L <span hidden>a <span>b</span> c</span> d", ["HTML", "a b c", "d"]),
         ("a<!-- never closed <p>b", ["a"]),
         pytest.param(f"a&#{'9' * 5000};", ["a\N{REPLACEMENT CHARACTER}"], id="endless number"),
     ],
@@ -74,8 +84,9 @@ def test_a_path_holds_the_known_terms_of_all_open_elements():
     vocabulary = {"li": 0, ".side": 1, ".ad": 2}
     found = leaves("<ul class='sideBar x'><li>a<li id=ad>b</ul>c", vocabulary)
     assert [leaf.path for leaf in found] == [0b011, 0b111, 0]
-    found = leaves("<p> <b class=ad>all of it</b> <p><b class=ad>a part</b> of it<p><img class=ad>none", vocabulary)
-    assert [leaf.path for leaf in found] == [0b100, 0, 0]
+    inline = "<p> <b class={0}>all of it</b> <p><b class={0}>a part</b> of it<p><img class={0}>none"
+    assert [leaf.path for leaf in leaves(inline.format("side"), vocabulary)] == [0b010, 0, 0]
+    assert [leaf.path for leaf in leaves(inline.format("ad"), vocabulary)] == [0b100, 0b100, 0, 0]
 
 
 def test_a_region_is_the_nearest_named_element_or_landmark():
@@ -90,6 +101,27 @@ def test_text_counts_towards_the_element_beyond_nameless_wrappers():
     assert holders == [("section", 7, True), ("section", 7, True), ("", 3, False)]
 
 
+def test_batched_odds_equal_those_of_a_plain_network_on_each_page():
+    dice, lengths = np.random.default_rng(1), np.array([3, 0, 5, 1])
+    vectors = dice.integers(0, 256, (9, 4), np.uint8)
+    shapes = block_network.initial_weights(4, Training(embedding=3, hidden=2), dice)
+    weights, expected = {name: dice.normal(size=value.shape) for name, value in shapes.items()}, []
+
+    def states(inputs, direction):
+        state = cell = np.zeros(2)
+        for step in inputs:
+            sums = np.r_[step, state] @ weights["gates"][direction] + weights["gate_bias"][direction, 0]
+            admit, retain, emit = np.split(1 / (1 + np.exp(-sums[:6])), 3)
+            cell = retain * cell + admit * np.tanh(sums[6:])
+            yield (state := emit * np.tanh(cell))
+
+    for page in np.split(vectors, np.cumsum(lengths)[:-1]):
+        inputs = np.maximum(page / 255 @ weights["embedding"] + weights["embedding_bias"], 0)
+        contexts = zip(inputs, states(inputs, 0), list(states(inputs[::-1], 1))[::-1])
+        expected += [np.concatenate(context) @ weights["output"] + weights["output_bias"][0] for context in contexts]
+    assert block_network.predict(weights, vectors, lengths) == pytest.approx(expected)
+
+
 def test_gradients_equal_finite_differences():
     dice, lengths = np.random.default_rng(0), np.array([3, 0, 5, 1])
     vectors, labels = dice.integers(0, 256, (9, 4), np.uint8), dice.integers(0, 2, 9)
@@ -135,4 +167,4 @@ def test_odd_pages_each_give_a_row(labeller):
 
 
 def test_no_pages():
-    assert rows(extract_main_text(pages(), fit_labeller(pages(), layouts=20))) == []
+    assert rows(extract_main_text(pages(), fit_labeller(layouts=20))) == []

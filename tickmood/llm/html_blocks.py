@@ -16,15 +16,17 @@ from tickmood.llm.words import Words
 
 LABEL_ATTRIBUTE = "data-main"
 WORD_BUCKETS = 32
+# An inline element with one of these names, or a hidden one, is a block of its own and so gets its own label.
+INSET_NAMES = "ad ads advert advertisement sponsored adsbygoogle".split()
 
 # Elements that don't break a line of text, that have no content, and whose content is never shown as text.
 _INLINE = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark nobr picture q rp rt ruby s samp "
-    "small span strike strong sub sup time tt u var".split()
+    "a abbr acronym b bdi bdo big blink cite code data del dfn em font i ins kbd map mark meter nobr output "
+    "picture progress q rb rp rt rtc ruby s samp slot small span strike strong sub sup time tt u var".split()
 )
 _INLINE_VOID = frozenset("br img input source wbr".split())
 _VOID = frozenset("area base col embed hr link meta param track".split())
-_UNSHOWN = "script|style|title|textarea|noscript|template|iframe"
+_UNSHOWN = "script|style|title|textarea|noscript|template|iframe|video|audio|canvas|noembed|noframes|datalist"
 # The open elements that a start tag ends, besides a paragraph and the head.
 _ENDS = {
     "li": {"li"},
@@ -38,6 +40,7 @@ _ENDS = {
 _WITHIN_PARAGRAPH = frozenset("button label math object select svg".split())
 # Elements that name a region of the page even without a class.
 _LANDMARKS = frozenset("address article aside dialog footer form header main menu nav".split())
+_INSET_TERMS = frozenset([":hidden", *(f".{name}" for name in INSET_NAMES)])
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
@@ -46,6 +49,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _NAMING = re.compile(r"""(?:^|\s)(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+# The id of a heading is an anchor made from its text.
+_ANCHOR = re.compile(r"""\sid\s*=\s*(?:"[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 # Classes such as "has-sidebar" or "category-ads" tell what an element holds or is about, not what it is.
 _MODIFIER = re.compile(r"""(?<![^\s"'])(?:has|with|without|no|category|tag)(?=[-_A-Z])\S*""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]{2,}|[A-Z][a-z]|[A-Z]{2,}")
@@ -71,6 +76,7 @@ class Element:
     region: int
     labelled_main: bool
     n_leaves: int = 0
+    n_nested: int = 0
     holder: Element | None = None
     plain_chars: int = 0
     in_richest: bool = False
@@ -93,6 +99,8 @@ def element_terms(tag: str, attributes: str) -> list[str]:
     """What a start tag says of its element: its name, the words of its classes, id and role, and if it is hidden."""
     if not attributes:
         return [tag]
+    if tag in ("h1", "h2", "h3", "h4", "h5", "h6"):
+        attributes = _ANCHOR.sub("", attributes)
     naming = _MODIFIER.sub("", " ".join(_NAMING.findall(attributes)))
     names = [f".{word.lower()}" for word in _NAME_WORD.findall(naming)]
     return [tag, *names, *([":hidden"] if _HIDING.search(attributes) else [])]
@@ -137,11 +145,7 @@ class _Walk:
 
     def add_tag(self, tag: str, attributes: str, closing: bool) -> None:
         if tag in _INLINE:
-            self._in_link = not closing if tag == "a" else self._in_link
-            if closing and tag == self._inline_tag:
-                self._inline_tag = None
-            elif attributes and not self._inline_tag and not self._run:
-                self._inline_tag, self._inline_path = tag, self._bits(element_terms(tag, attributes)[1:])
+            self._add_inline_tag(tag, attributes, closing)
         elif tag in _INLINE_VOID:
             if tag == "br":
                 self.add_text(" ")
@@ -168,6 +172,22 @@ class _Walk:
                 leaf.region &= ~form
         return self._leaves
 
+    def _add_inline_tag(self, tag: str, attributes: str, closing: bool) -> None:
+        names = element_terms(tag, attributes)[1:]
+        if not _INSET_TERMS.isdisjoint(names) and not attributes.endswith("/"):
+            self._end_leaf()
+            self._push(tag, attributes)
+        elif tag == self._top.tag:
+            self._top.n_nested += -1 if closing else 1
+            if self._top.n_nested < 0:
+                self._end_leaf()
+                self._pop()
+        elif closing and tag == self._inline_tag:
+            self._inline_tag = None
+        elif attributes and not self._inline_tag and not self._run:
+            self._inline_tag, self._inline_path = tag, self._bits(names)
+        self._in_link = not closing if tag == "a" else self._in_link
+
     def _weigh_elements(self) -> None:
         root, *inner = self._elements
         for element in reversed(inner):
@@ -183,7 +203,14 @@ class _Walk:
             element.in_richest = element is richest or bool(element.parent and element.parent.in_richest)
 
     def _bits(self, terms: list[str]) -> int:
-        return sum({1 << self._vocabulary[term] for term in terms if term in self._vocabulary})
+        return sum({1 << self._vocabulary[known] for term in terms for known in self._known_parts(term)})
+
+    def _known_parts(self, term: str) -> Sequence[str]:
+        """A term if it is known, else the two known names that it runs together, as "commentlist" does."""
+        if term in self._vocabulary:
+            return [term]
+        halves = ((term[:cut], f".{term[cut:]}") for cut in range(3, min(len(term), 16)) if term[0] == ".")
+        return next((pair for pair in halves if pair[0] in self._vocabulary and pair[1] in self._vocabulary), ())
 
     def _push(self, tag: str, attributes: str) -> None:
         # Pages put the names of their layout, such as "sidebar-left", on the body.

@@ -5,14 +5,15 @@ After Leonhardt, Anand and Khosla, "Boilerplate Removal using a Neural Sequence
 
 from __future__ import annotations
 
+import io
 import itertools
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmood.llm import block_network
@@ -20,8 +21,8 @@ from tickmood.llm.arrays import Ragged, slices
 from tickmood.llm.block_network import Training, Weights
 from tickmood.llm.html_blocks import leaf_vectors, leaves, page_terms
 from tickmood.llm.page_layouts import laid_out_pages
+from tickmood.sources import files
 
-_WORDS_PER_SAMPLED_PAGE = 2000
 _PAGES_PARSED_AT_ONCE = 100
 
 
@@ -49,6 +50,18 @@ class BlockLabeller:
         chosen = Ragged.of_lengths(odds > 0, _lengths(pages))
         return [" ".join(leaf.text for leaf in itertools.compress(page, marks)) for page, marks in zip(pages, chosen)]
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the labeller to a new file, which holds only numbers and text."""
+        content = io.BytesIO()
+        np.savez(content, terms=np.array(sorted(self.vocabulary, key=self.vocabulary.get), str), **self.weights)
+        files.write_bytes(spark, path, content.getvalue())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> BlockLabeller:
+        """Read a saved labeller."""
+        saved = dict(np.load(io.BytesIO(files.read_bytes(spark, path)), allow_pickle=False))
+        return cls({term: place for place, term in enumerate(saved.pop("terms").tolist())}, saved)
+
 
 def _lengths(pages: Sequence[Sequence]) -> np.ndarray:
     return np.array(list(map(len, pages)), np.int64)
@@ -61,24 +74,12 @@ def _examples(markups: Sequence[str], vocabulary: dict[str, int]) -> tuple[np.nd
     return leaf_vectors(pages, len(vocabulary)), _lengths(pages), labels
 
 
-def fit_labeller(
-    pages: DataFrame, sample_size: int = 200, layouts: int = 5000, training: Training = Training()
-) -> BlockLabeller:
-    """Fit a labeller for an unlabelled crawl, on ``layouts`` labelled pages that are built from its words.
+def fit_labeller(layouts: int = 5000, training: Training = Training()) -> BlockLabeller:
+    """Fit a labeller where there are no labelled pages, on so many generated ones.
 
-    The words come from at most ``sample_size`` pages, chosen by a hash of id and address, and 2,000 from each.
+    It reads no page of any crawl, so it can be fitted once, saved, and used for all of them.
     """
-
-    def read_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for markup in (markup for batch in batches for markup in batch["html"].to_pylist()):
-            words = (word for leaf in leaves(markup, {}) for word in leaf.text.split() if len(word) <= 40)
-            yield pa.record_batch({"words": [" ".join(itertools.islice(words, _WORDS_PER_SAMPLED_PAGE))]})
-
-    drawn = pages.select(F.xxhash64("page_id", "url").alias("draw"), "html")
-    chosen = drawn.select("draw").orderBy("draw").limit(sample_size)
-    sample = drawn.join(F.broadcast(chosen), "draw", "left_semi").groupBy("draw").agg(F.max("html").alias("html"))
-    texts = sorted(row.words for row in sample.dropna().mapInArrow(read_words, "words string").collect())
-    return BlockLabeller.fit(laid_out_pages(" ".join(texts).split(), layouts, training.seed), training)
+    return BlockLabeller.fit(laid_out_pages(layouts, training.seed), training)
 
 
 def extract_main_text(
@@ -87,7 +88,8 @@ def extract_main_text(
     """Add or replace ``output_col`` with the main text of each whole page. All rows and columns stay where they are.
 
     Character references are decoded, and each run of white space is one space. A null or empty page, or one with
-    no main text, gives ``""``. The result depends on the page alone, whatever its length or depth.
+    no main text, gives ``""``. The result depends on the page alone, whatever its length or depth, so repeated
+    rows get the same text. No rows give no rows.
     """
 
     @F.arrow_udf("string")

@@ -1,4 +1,4 @@
-"""Labelled training pages for a crawl that has none: its own words, set in many common layouts.
+"""Labelled training pages for a crawl that has none: invented words, set in many common layouts.
 
 Every region comes in three styles: with a semantic element, with a telling class name, or with neither. So the
 labeller learns the names where there are some, and the shape and order of the blocks where there are none. Some
@@ -7,11 +7,10 @@ articles and their wrappers also bear another region's name, as "post author-kim
 
 from __future__ import annotations
 
-import html
 import random
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from tickmood.llm.html_blocks import LABEL_ATTRIBUTE
+from tickmood.llm.html_blocks import INSET_NAMES, LABEL_ATTRIBUTE
 
 # For each kind of region, the elements and the class names that sites commonly give it.
 _REGIONS = {
@@ -20,7 +19,7 @@ _REGIONS = {
     "footer": ("footer address", "footer foot copyright legal contentinfo colophon bottom site-footer page-footer"),
     "sidebar": ("aside", "sidebar side aside widget related recommended popular trending complementary rail more"),
     "notice": ("dialog aside", "cookie cookies consent notice alert popup modal overlay gdpr disclaimer cookie-banner"),
-    "advert": ("aside", "ad ads advert advertisement sponsor sponsored promo ad-slot ad-box"),
+    "advert": ("aside", "ad ads advert advertisement sponsor sponsored promo ad-slot ad-box adsbygoogle adsense"),
     "form": ("form", "form search login signup newsletter subscribe respond"),
     "comments": ("section", "comments comment-list discussion replies responses feedback thread reader-comments"),
     "comment": ("article li", "comment reply response comment-body"),
@@ -46,21 +45,24 @@ _PARAGRAPHS = {
     "<section><p>{}</p></section>": 1,
 }
 _MISLEADING_KINDS = ["header", "footer", "sidebar", "comments", "details"]
+# Names of regions that are also natural titles of an article's own sections.
+_SECTION_TITLES = "discussion discussion related-work responses feedback legal social more search latest".split()
+_SYLLABLES = "a an be ci de do el en er ga he in ka le ma ne o pa qui re sch st te tion u ver wi ó ü é".split()
 _MAIN, _NOT_MAIN = f' {LABEL_ATTRIBUTE}="1"', f' {LABEL_ATTRIBUTE}="0"'
 
 
-def laid_out_pages(words: Sequence[str], count: int, seed: int = 0) -> list[str]:
-    """Pages whose text is runs of these words and whose articles carry the label attribute."""
-    words = [html.escape(word) for word in words] or " ".join(_PHRASES).split()
+def laid_out_pages(count: int, seed: int = 0) -> list[str]:
+    """Pages whose articles carry the label attribute."""
     chance = random.Random(seed)
+    words = ["".join(chance.choices(_SYLLABLES, k=chance.randint(1, 5))) for _ in range(5000)]
     return [_Page(words, chance).markup() for _ in range(count)]
 
 
 class _Page:
-    """One page, with its own taste in naming and in how much surrounds the article."""
+    """One page, with its own commonest words, and its own taste in naming and in how much surrounds the article."""
 
-    def __init__(self, words: Sequence[str], chance: random.Random) -> None:
-        self._words, self._chance = words, chance
+    def __init__(self, words: list[str], chance: random.Random) -> None:
+        self._words, self._chance = chance.choices(words + 250 * chance.sample(words, 10), k=700), chance
         self._style_weights = chance.choice([(6, 4, 0), (6, 4, 0), (5, 4, 1), (0, 9, 1), (0, 0, 1)])
         self._clutter = chance.choice([0.1, 0.6, 1.0, 1.0, 1.4])
 
@@ -95,7 +97,7 @@ class _Page:
         return "".join(make() for _ in range(self._chance.randint(least, most)))
 
     def _text(self, most: int, least: int = 1) -> str:
-        start = self._chance.randrange(len(self._words))
+        start = self._chance.randrange(len(self._words) - most)
         return " ".join(self._words[start : start + self._chance.randint(least, most)])
 
     def _line(self, tags: str, most: int) -> str:
@@ -161,6 +163,10 @@ class _Page:
     def _advert(self) -> str:
         return self._region("advert", self._line("span span p a", self._chance.choice([12, 40])), _NOT_MAIN)
 
+    def _inline_inset(self) -> str:
+        attribute = "hidden" if self._happens(0.4) else f'class="{self._chance.choice(INSET_NAMES)}"'
+        return f"<span {attribute}{_NOT_MAIN}>{self._text(15)}</span>"
+
     def _form(self) -> str:
         fields = self._several(lambda: self._line("label button span option legend", 4), 3)
         content = self._maybe(lambda: self._line("p h3", 25), 0.5) + fields
@@ -174,11 +180,13 @@ class _Page:
         name_tag, body_tag = map(self._chance.choice, (["b", "a", "div", "h4"], ["p", "p", "div", "span"]))
 
         def comment() -> str:
-            name = self._maybe(lambda: self._line(name_tag, 3), signed)
-            return self._region("comment", name + self._wrapped(self._line(body_tag, longest)))
+            return self._maybe(lambda: self._line(name_tag, 3), signed) + self._wrapped(self._line(body_tag, longest))
 
+        if self._happens(0.2):
+            tag, items = self._chance.choice(["ol", "ul"]), self._several(lambda: f"<li>{comment()}", 6)
+            return f'<{tag} class="{self._name("comments")}"{_NOT_MAIN}>{items}</{tag}>'
         title = self._maybe(lambda: self._line("h2 h3 h4", 3), 0.6)
-        return self._region("comments", title + self._several(comment, 6), _NOT_MAIN)
+        return self._region("comments", title + self._several(lambda: self._region("comment", comment()), 6), _NOT_MAIN)
 
     def _article(self) -> str:
         setting = self._chance.choices(list(_PARAGRAPHS), list(_PARAGRAPHS.values()))[0]
@@ -186,6 +194,7 @@ class _Page:
 
         def paragraph() -> str:
             link = self._maybe(lambda: f" <a>{self._text(4)}</a> {self._text(20)}", 0.15)
+            link += self._maybe(lambda: f" {self._inline_inset()} {self._text(30)}", 0.03)
             text = self._text(self._chance.choice([3, longest, longest, longest]))
             return setting.format(f"<a>{text}</a>" if self._happens(linked) else text + link)
 
@@ -194,10 +203,14 @@ class _Page:
             return self._maybe(self._structured_text, 0.2) + paragraph() + inset
 
         def section() -> str:
-            return self._region("wrapper", self._several(part, 4))
+            if self._happens(0.5):
+                return self._region("wrapper", self._several(part, 4))
+            tag, title = self._chance.choice(["section", "section", "div"]), self._chance.choice(_SECTION_TITLES)
+            heading = self._maybe(lambda: f"<h2>{self._text(3)}</h2>", 0.7)
+            return self._several(part, 2, 0) + f'<{tag} id="{title}">{heading}{self._several(paragraph, 4)}</{tag}>'
 
         most_parts = self._chance.choice([2, 8, 20])
-        body = self._several(section, 3) if self._happens(0.15) else self._several(part, most_parts)
+        body = self._several(section, 3) if self._happens(0.22) else self._several(part, most_parts)
         body += self._maybe(lambda: self._several(self._structured_text, 3), 0.15)
         end = self._some((self._details, 0.15), (self._comments, 0.1))
         body = self._region("article", body) if self._happens(0.15) else self._wrapped(body)

@@ -117,8 +117,7 @@ def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's article, without the menus, adverts, comments and markup around it."""
-    pages = _table(spark, data_dir, "pages")
-    extracted = extract_main_text(pages, fit_labeller(pages))
+    extracted = extract_main_text(_table(spark, data_dir, "pages"), fit_labeller())
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
