@@ -1,5 +1,7 @@
 """Histogram sort: balance, order, slots and its plan."""
 
+import itertools
+import random
 import re
 from collections import defaultdict
 
@@ -29,6 +31,16 @@ def test_bytes_are_balanced_although_one_text_is_a_third_of_all(many_partitions)
     assert all(abs(size - sum(sizes) / 7) <= largest_row for size in sizes)
 
 
+def test_shards_equal_sorting_and_cutting_at_the_nearest_byte(many_partitions):
+    chance = random.Random(0)
+    sized = [(key, chance.randrange(1, 10**6)) for key in chance.sample(range(-(10**12), 10**12), 500)]
+    below = list(itertools.accumulate((size for _, size in sorted(sized)), initial=0))
+    cuts = [min(range(501), key=lambda cut: abs(below[cut] - part * below[-1] / 7)) for part in range(8)]
+    result = histogram_sort(frame("key bigint, n bigint", *sized), F.col("key"), F.lit(0), F.col("n"), 7, tolerance=0)
+    found = [[(row["key"], row["n"]) for row in shard] for shard in by_shard(result).values()]
+    assert found == [sorted(sized)[start:end] for start, end in itertools.pairwise(cuts)]
+
+
 def test_shards_follow_a_very_uneven_key():
     keys = [-(2**63), 2**63 - 1, *range(300), *(2**power for power in range(10, 60)), *[5] * 148]
     given = frame("id bigint, key bigint", *enumerate(keys))
@@ -39,7 +51,8 @@ def test_shards_follow_a_very_uneven_key():
 
 @pytest.mark.parametrize(("docs", "shards"), [(odd_documents(), 40), ([(1, None)], 1), ([], 40)])
 def test_every_row_keeps_its_columns_and_gets_a_slot(docs, shards):
-    result = shard_documents(documents(docs).withColumn("shard", F.lit("stale")), shards).toArrow()
+    stale = dict.fromkeys(["size", "shard", "slot"], F.lit("stale"))
+    result = shard_documents(documents(docs).withColumns(stale), shards).toArrow()
     assert set(by_shard(result)) <= set(range(shards))
     expected = [(doc_id, len((text or "").encode()) + 16, "position", "range", "a.b") for doc_id, text in docs]
     assert sorted(rows(result, "doc_id", "size", "position", "range", "a.b"), key=repr) == sorted(expected, key=repr)

@@ -103,6 +103,8 @@ def quality_score(spark: SparkSession, model: NeighbourVote, text: Column | str
     """A column of each whole text's score from 0 to 1. It depends on the text alone and needs no shuffle.
 
     A text that resembles no voter scores 0. So does a null or blank text, and every text if there are no voters.
+    No other column is read or changed, repeated rows score alike, and no rows give no scores. A task needs about 15
+    times the size of its longest text in memory.
     """
     shared = PerWorker(spark, NeighbourVote, *astuple(model))
 

@@ -26,7 +26,8 @@ def encode_pieces(
     pieces, the last has its bytes and the others are empty. ``with_decoded`` adds ``decoded``, the text that the
     ids decode to, in the same pass.
 
-    A null or empty text has no pieces. Ids may be null or repeated, and other columns are ignored.
+    A null or empty text has no pieces. Ids may be null or repeated, other columns are ignored, and no rows give no
+    rows. A task needs about 25 times the size of its longest text in memory.
     """
     model = PerWorker(docs.sparkSession, PieceModel, Path(model_path).read_bytes())
 

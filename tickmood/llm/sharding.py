@@ -43,7 +43,8 @@ def shard_documents(
 
     The size is the text's UTF-8 bytes, none for a null, plus the overhead of a record. The order is by a hash
     of the text, so sources mix and equal texts lie side by side. A group of copies is divided only where the
-    balance needs it. Ids may be null or repeated.
+    balance needs it. Ids may be null or repeated. Columns with the three new names are replaced, all others stay,
+    and no rows give no rows.
     """
     size = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long") + RECORD_OVERHEAD_BYTES
     sized = docs.withColumn("size", size)
