@@ -5,15 +5,20 @@ from __future__ import annotations
 import functools
 import sys
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager, nullcontext
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# For each session and changed setting: its original value, and then that of each open block.
+_HELD_SETTINGS: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_SETTINGS_LOCK = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the cluster names it.
@@ -57,23 +62,35 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-@contextmanager
-def overridden(spark: SparkSession, setting: str, value: object) -> Iterator[None]:
-    """Change a session setting for the length of a block."""
-    before = spark.conf.get(setting, None)
-    spark.conf.set(setting, str(value))
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(setting)
-        else:
-            spark.conf.set(setting, before)
+def overridden(spark: SparkSession, setting: str, value: object) -> AbstractContextManager:
+    """Change a session setting for the length of a block. Of overlapping blocks, the last to end restores it."""
+    return _holding(spark, setting, lambda current: str(value))
 
 
 def defaulting(spark: SparkSession, setting: str, value: object) -> AbstractContextManager:
     """Like :func:`overridden`, but a value that the user chose stays."""
-    return overridden(spark, setting, value) if spark.conf.get(setting, None) is None else nullcontext()
+    return _holding(spark, setting, lambda current: current or str(value))
+
+
+@contextmanager
+def _holding(spark: SparkSession, setting: str, choose: Callable[[str | None], str]) -> Iterator[None]:
+    block = object()
+    with _SETTINGS_LOCK:
+        current = spark.conf.get(setting, None)
+        spark.conf.set(setting, choose(current))
+        values = _HELD_SETTINGS.setdefault((spark, setting), {None: current})
+        values[block] = choose(current)
+    try:
+        yield
+    finally:
+        with _SETTINGS_LOCK:
+            del values[block]
+            if len(values) == 1:
+                del _HELD_SETTINGS[spark, setting]
+            if (latest := next(reversed(values.values()))) is None:
+                spark.conf.unset(setting)
+            else:
+                spark.conf.set(setting, latest)
 
 
 def ship_with_tasks(module_name: str) -> None:
