@@ -1,5 +1,6 @@
 """Output folders, hand-over files, topics and the shared folder."""
 
+from contextlib import ExitStack
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -223,12 +224,12 @@ def test_broker_locations_and_options(spark):
 
 def test_messages_survive_the_brokers_record_shape():
     messages = frame("key string, payload string, correction boolean", ("Ünï", '{"a":"😀"}', True), (None, "{}", False))
-    sent = to_broker_records(messages, "load")
+    sent = to_broker_records(messages.withColumn("day", F.when(F.col("correction"), MONDAY)), "load")
     assert rows(sent, "key", "value") == [(None, b"{}"), ("Ünï".encode(), '{"a":"😀"}'.encode())]
     stored = sent.withColumns({"offset": F.length("value"), "partition": F.lit(3), "timestamp": F.current_timestamp()})
-    assert [row[1:] for row in rows(from_broker_records(stored), "msg_id", "key", "payload", "correction")] == [
-        (None, "{}", False),
-        ("Ünï", '{"a":"😀"}', True),
+    assert [row[1:] for row in rows(from_broker_records(stored), "msg_id", "key", "payload", "correction", "day")] == [
+        (None, "{}", False, None),
+        ("Ünï", '{"a":"😀"}', True, MONDAY),
     ]
 
 
@@ -253,3 +254,14 @@ def test_a_passing_default_leaves_no_trace_and_yields_to_the_user(spark, configu
     configure({name: "8m"})
     with workspace.defaulting(spark, name, "1k"):
         assert spark.conf.get(name) == "8m"
+
+
+def test_a_default_holds_until_the_last_of_overlapping_blocks_ends(spark):
+    name = "spark.tickmood.example"
+    first, second = ExitStack(), ExitStack()
+    for block in (first, second):
+        block.enter_context(workspace.defaulting(spark, name, "on"))
+    first.close()
+    assert spark.conf.get(name, None) == "on"
+    second.close()
+    assert spark.conf.get(name, None) is None

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT_SETTING = "spark.tickmood.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 << 20
 _LEAST_HOT_SHARE = 1e-4
+MOST_PUSHED_KEYS = 256
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -22,6 +23,18 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
+def rows_with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``stored`` rows that have a value of the one column of ``keys``, which should be cheap to compute again.
+
+    A few keys are pushed down to the scan, where Parquet's Bloom filters and page indexes skip what lacks them. More
+    are broadcast, so stored rows are shuffled only if the keys exceed the broadcast limit too.
+    """
+    (key,), known = keys.columns, keys.dropna()
+    if len(few := known.limit(MOST_PUSHED_KEYS + 1).collect()) <= MOST_PUSHED_KEYS:
+        return stored.where(F.col(key).isin([value for (value,) in few]))
+    return stored.join(broadcast_if_small(known), key, "left_semi").select(*stored.columns)
+
+
 def lookup(
     facts: DataFrame, table: DataFrame, keys: list[str], how: str = "left", fits: bool | None = None
 ) -> DataFrame:

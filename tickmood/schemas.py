@@ -7,7 +7,7 @@ Times are UTC instants. Ids give arrival or file order, which need not be time o
 TRADE_FRAMES = "frame_id bigint, received_at timestamp, payload string"
 ARTICLE_PAGES = "page_id bigint, retrieved_at timestamp, body string"
 MESSAGES = "msg_id bigint, sent_at timestamp, payload string"
-KEYED_MESSAGES = f"{MESSAGES}, key string, correction boolean"
+KEYED_MESSAGES = f"{MESSAGES}, key string, correction boolean, day date"
 ARTICLES = (
     "msg_id bigint, title string, description string, date_time string, source string, "
     "retrieved_at timestamp"
@@ -72,6 +72,9 @@ LABELLED_NEWS = "line_id bigint, sentiment string, text string"
 LEXICON = "word string, lemma string, is_stop boolean, w_negative int, w_neutral int, w_positive int"
 VOCABULARY = "term string, term_index int, term_count bigint, doc_count bigint"
 WORD_INDEX = "word string, word_id int, word_count bigint"
+WORD_VECTORS = "word_id int, vector array<double>"
+SEQUENCES = "msg_id bigint, sequence array<int>"
+SEQUENCE_LABELS = "msg_id bigint, n_words int, pooled array<double>, scores array<double>, raw_sentiment string"
 SCALERS = "symbol string, low double, high double"
 COEFFICIENTS = "symbol string, weights array<double>, intercept double, bends array<double>"
 RUN_LOG = "line_id bigint, symbol string, line string"

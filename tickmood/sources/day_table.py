@@ -6,7 +6,7 @@ Readers go by the manifest, so they open only the days that they want, however l
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmood.operators.decoding import OK
+from tickmood.operators.lookup import rows_with_keys
 from tickmood.ranges import DayRange, MinuteRange
 from tickmood.schemas import column_names, column_types
 from tickmood.sources import files
-from tickmood.sources.journal import APPEND, REPLACE, Followed, Journal, Stream, Write, no_rows
+from tickmood.sources.journal import APPEND, REPLACE, Journal, Stream, Write, no_rows
 from tickmood.sources.text_files import follow_parquet
 from tickmood.workspace import defaulting
 
@@ -54,6 +55,7 @@ class DayTable:
     Files are sorted by the ``order`` columns, so filters on those skip row groups. A ``second_day``, such as a
     forecast's target, lets readers skip folders by that too. Only lists of days are ever collected, and the
     calendar bounds those. Plain Parquet from elsewhere can be read as such a table, but not written to.
+    ``options`` go to the Parquet writer.
     """
 
     def __init__(
@@ -64,9 +66,10 @@ class DayTable:
         day: Column,
         order: Sequence[str] = (),
         second_day: Column | None = None,
+        options: Mapping[str, str] | None = None,
     ):
         self.spark, self.schema, self.day, self.order, self.second_day = spark, schema, day, order, second_day
-        self.journal = Journal(spark, path)
+        self.journal, self.options = Journal(spark, path, schema), options or {}
 
     def is_plain(self) -> bool:
         """Whether the location holds files that no job of this library wrote as a table."""
@@ -99,11 +102,15 @@ class DayTable:
         days = rows.select(self.day.cast("string")).distinct().collect()
         return {day or _NO_DAY for (day,) in days}
 
+    def day_versions(self) -> dict[str, int]:
+        """Each day that has rows, with the number of the last write to it."""
+        return {day: parts[-1].write for day, parts in self._live(self.journal.n_writes() - 1).items()}
+
     def follow(self) -> Stream:
         """The appended rows as a stream. For replacements too, see :meth:`changes`."""
         if self.is_plain():
             return follow_parquet(self.spark, self.journal.path, self.schema)
-        return Followed(self.journal.notices(), lambda writes: self._load(self._folders_of(writes, APPEND)))
+        return self.journal.follow(f"day=(?!{_UNUSABLE}/)[^/]+/", APPEND)
 
     def changes(self, writes: Sequence[Write]) -> Changes:
         """The net effect of successive writes. It stays the same whatever is written later."""
@@ -131,9 +138,13 @@ class DayTable:
             return checked.limit(0)
         return self.spark.read.schema(checked.schema).parquet(unusable)
 
-    def unseen(self, rows: DataFrame, keys: list[str]) -> DataFrame:
-        """The rows whose keys the table lacks. Only their days are read, so equal keys must share a day."""
-        return rows.join(self.read_days(self.days_of(rows)).select(*keys), keys, "left_anti")
+    def unseen(self, rows: DataFrame, keys: list[str], days: Collection[str] | None = None) -> DataFrame:
+        """The rows whose keys the table lacks. Only their ``days`` are read, so equal keys must share a day.
+
+        Of those days, only the stored rows that share the first key with one of ``rows`` get past the scan.
+        """
+        stored = self.read_days(self.days_of(rows) if days is None else days).select(*keys)
+        return rows.join(rows_with_keys(stored, rows.select(keys[0])), keys, "left_anti")
 
     def replace_days(self, rows: DataFrame, name: str | None = None, also: Collection[str] = ()) -> bool:
         """Replace the days that ``rows`` cover and empty the rest of ``also``. Other days stay."""
@@ -235,7 +246,8 @@ class DayTable:
         by_day = rows.selectExpr(*columns).withColumn("day", day).hint("rebalance", "day")
         # A small write still opens a file per day, so it must not be merged into a single task.
         with defaulting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
-            by_day.sortWithinPartitions("day", *self.order).write.partitionBy("day").parquet(folder)
+            writer = by_day.sortWithinPartitions("day", *self.order).write.options(**self.options)
+            writer.partitionBy("day").parquet(folder)
 
     def _second_days(self, folder: str, days: Sequence[str]) -> dict[str, list[str | None]]:
         if self.second_day is None or not days:

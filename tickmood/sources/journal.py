@@ -10,6 +10,8 @@ A folder has one writing job at a time.
 
 from __future__ import annotations
 
+import functools
+import json
 import re
 import uuid
 from collections.abc import Callable, Iterable
@@ -17,12 +19,14 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickmood.sources import files
+from tickmood.sources.journal_source import NOTICE, JournalSource, Subscription, write_folder
 
 APPEND, REPLACE = "append", "replace"
 WRITES_PER_BATCH_SETTING = "spark.tickmood.writesPerBatch"
-_NOTICE, _NOTICE_SCHEMA = "_notice/write.json", "number int, kind string, name string, since int"
+_NOTICE_SCHEMA = "number int, kind string, name string, since int"
 
 
 def checked_name(name: str) -> str:
@@ -54,19 +58,24 @@ class Write:
 
 @dataclass(frozen=True)
 class Followed:
-    """A stream whose batches are whole writes. Spark tracks the writes' notices, and ``load`` reads their rows."""
+    """A stream of a journal's whole writes, with the columns of ``blank``.
 
-    notices: DataFrame
-    load: Callable[[list[Write]], DataFrame]
+    ``open`` makes it a streaming frame, once the job can say in which file the reader may keep its place.
+    """
+
+    sparkSession: SparkSession
+    open: Callable[[str], DataFrame]
+    blank: DataFrame
 
     @property
-    def sparkSession(self) -> SparkSession:
-        """The session, as a streaming frame gives it."""
-        return self.notices.sparkSession
+    def schema(self) -> StructType:
+        """The columns, as a streaming frame gives them."""
+        return self.blank.schema
 
-    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Followed:
-        """The stream with a step applied to each batch, as for a streaming frame."""
-        return Followed(self.notices, lambda writes: step(self.load(writes)))
+    def transform(self, step: Callable[..., DataFrame], *arguments: object) -> Followed:
+        """The stream with a step applied, as for a streaming frame."""
+        blank = step(self.blank, *arguments)
+        return Followed(self.sparkSession, lambda bookmark: step(self.open(bookmark), *arguments), blank)
 
 
 Stream = DataFrame | Followed
@@ -81,7 +90,7 @@ class Journal:
 
     def folder(self, number: int) -> str:
         """Where a write keeps its files."""
-        return f"{self.path}/write={number:09d}"
+        return write_folder(self.path, number)
 
     def n_writes(self) -> int:
         """How many writes have finished, found by probing in strides that double."""
@@ -100,7 +109,7 @@ class Journal:
             return None
         write = self._last_read
         if write is None or write.number != end - 1:
-            self._last_read = write = Write(**files.read_json(self.spark, f"{self.folder(end - 1)}/{_NOTICE}"))
+            self._last_read = write = Write(**files.read_json(self.spark, f"{self.folder(end - 1)}/{NOTICE}"))
         return write
 
     def number_of(self, name: str) -> int | None:
@@ -121,7 +130,7 @@ class Journal:
 
         def fill_alone(folder: str) -> None:
             fill(folder)
-            files.write_json(self.spark, f"{folder}/{_NOTICE}", asdict(write))
+            files.write_json(self.spark, f"{folder}/{NOTICE}", asdict(write))
             if self.n_writes() != number:
                 raise RuntimeError(f"another job wrote to {self.path} meanwhile, so {name} was not added")
 
@@ -156,14 +165,22 @@ class Journal:
         """The rows of one write."""
         return self._load({self.number_of(name)} - {None})
 
-    def notices(self) -> DataFrame:
+    def notices(self) -> Followed:
         """A stream with a row per write. A batch takes only so many, and the rest of a backlog waits its turn."""
-        reader = self.spark.readStream.option("maxFilesPerTrigger", self.spark.conf.get(WRITES_PER_BATCH_SETTING, "32"))
-        return reader.schema(_NOTICE_SCHEMA).json(f"{self.path}/write=*/{_NOTICE}", recursiveFileLookup=True)
+        return self._subscribe(_NOTICE_SCHEMA)
+
+    def follow(self, folders: str = "", kind: str | None = None) -> Followed:
+        """The rows of all writes, or of one ``kind``, as such a stream. ``folders`` is a pattern of sub-folders."""
+        return self._subscribe(self.schema, files=rf"{folders}[^/._][^/]*\.parquet", kind=kind)
+
+    def _subscribe(self, schema: str, **wanted: str | None) -> Followed:
+        def open_at(bookmark: str) -> DataFrame:
+            places = (files.uri(self.spark, path) for path in (self.path, bookmark))
+            subscription = Subscription(*places, int(self.spark.conf.get(WRITES_PER_BATCH_SETTING, "32")), **wanted)
+            reader = self.spark.readStream.format(_registered_source(self.spark)).schema(schema)
+            return reader.option("subscription", json.dumps(asdict(subscription))).load()
 
-    def follow(self) -> Followed:
-        """The rows of all writes as a stream."""
-        return Followed(self.notices(), lambda writes: self._load(write.number for write in writes))
+        return Followed(self.spark, open_at, no_rows(self.spark, schema))
 
     def _number_of(self, name: str, last: Write | None) -> int | None:
         if not last or last.name == name:
@@ -175,3 +192,9 @@ class Journal:
         if folders := [self.folder(number) for number in numbers]:
             return self.spark.read.schema(self.schema).format(self.layout).load(folders)
         return no_rows(self.spark, self.schema)
+
+
+@functools.lru_cache(maxsize=1)
+def _registered_source(spark: SparkSession) -> str:
+    spark.dataSource.register(JournalSource)
+    return JournalSource.name()

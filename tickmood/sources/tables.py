@@ -26,6 +26,15 @@ def set_aside(rows: DataFrame, path: str, name: str) -> None:
     Journal(rows.sparkSession, path).append(rows, name)
 
 
+def _bloom_filter(column: str) -> dict[str, str]:
+    """Parquet's options for a Bloom filter on a column, sized to each row group's number of values."""
+    return {
+        f"parquet.bloom.filter.enabled#{column}": "true",
+        f"parquet.bloom.filter.candidates.number#{column}": "10",
+        "parquet.bloom.filter.adaptive.enabled": "true",
+    }
+
+
 def trade_table(spark: SparkSession, path: str) -> DayTable:
     """Trade history, by trade day."""
     return DayTable(spark, path, schemas.TRADE_TABLE, day_of("ts"), ["symbol", "ts"])
@@ -43,12 +52,14 @@ def forecast_table(spark: SparkSession, path: str) -> DayTable:
 
 def news_table(spark: SparkSession, path: str) -> DayTable:
     """Scored articles, by publish day and that of their retrieval. Reports read their news from it."""
-    return DayTable(spark, path, schemas.NEWS_TABLE, day_of("date_time"), second_day=day_of("retrieved_at"))
+    retrieved, options = day_of("retrieved_at"), _bloom_filter("news_id")
+    return DayTable(spark, path, schemas.NEWS_TABLE, day_of("date_time"), second_day=retrieved, options=options)
 
 
 def article_table(spark: SparkSession, path: str) -> DayTable:
     """Unscored articles without their copies, by publish day."""
-    return DayTable(spark, path, schemas.UNIQUE_ARTICLES, day_of(parse_time("date_time")))
+    published = day_of(parse_time("date_time"))
+    return DayTable(spark, path, schemas.UNIQUE_ARTICLES, published, options=_bloom_filter("article_id"))
 
 
 def sighting_table(spark: SparkSession, path: str) -> DayTable:

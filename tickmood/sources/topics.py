@@ -1,9 +1,9 @@
 """Topics of UTF-8 JSON messages, on a Kafka broker or in a folder.
 
-Publishers hand over ``key`` and ``payload``, and may mark a message as the ``correction`` of an earlier one.
-Subscribers also get ``sent_at`` and ``msg_id``, which is unique and grows in the order in which a key's messages
-were published. Subscriptions start at the earliest message, work off a backlog in bounded batches, and resume
-from the stream's progress folder.
+Publishers hand over ``key`` and ``payload``, and may mark a message as the ``correction`` of an earlier one and
+name the ``day`` that it is about. Subscribers also get ``sent_at`` and ``msg_id``, which is unique and grows in the
+order in which a key's messages were published. Subscriptions start at the earliest message, work off a backlog in
+bounded batches, and resume from the stream's progress folder.
 """
 
 from __future__ import annotations
@@ -30,6 +30,10 @@ def _is_correction(messages: DataFrame) -> Column:
     return F.col("correction") if "correction" in messages.columns else F.lit(False)
 
 
+def _day(messages: DataFrame) -> Column:
+    return F.col("day") if "day" in messages.columns else F.lit(None).cast("date")
+
+
 @dataclass(frozen=True)
 class FolderTopic:
     """A topic kept as Parquet files. Each named publication is delivered exactly once."""
@@ -43,7 +47,8 @@ class FolderTopic:
         def fill(folder: str) -> None:
             # A range sort keeps every key in order while still splitting a busy one over tasks.
             in_order = messages.orderBy(*order) if order else messages
-            sent = in_order.select("key", "payload", _is_correction(messages).alias("correction"))
+            marks = _is_correction(messages).alias("correction"), _day(messages).alias("day")
+            sent = in_order.select("key", "payload", *marks)
             numbered, next_id = _numbered(sent, self.next_id())
             numbered.withColumn("sent_at", F.current_timestamp()).write.parquet(folder)
             files.write_json(self.spark, f"{folder}/_next_id", next_id)
@@ -117,25 +122,28 @@ class KafkaTopic:
 def to_broker_records(messages: DataFrame, name: str, order: Sequence[str] = ()) -> DataFrame:
     """Messages as the Kafka sink takes them. A header names the publication, so a resend can be told."""
     kind = F.when(_is_correction(messages), "correction").otherwise("publication")
-    header = F.struct(kind.alias("key"), F.lit(name).cast("binary").alias("value"))
+    marks = [(kind, F.lit(name)), (F.lit("day"), _day(messages).cast("string"))]
+    headers = [F.struct(key.alias("key"), value.cast("binary").alias("value")) for key, value in marks]
     if order:
         # A broker keeps a key's order only if one producer sends all its messages.
         messages = messages.repartition("key").sortWithinPartitions(*order)
     return messages.select(
         F.col("key").cast("binary"),
         F.col("payload").cast("binary").alias("value"),
-        F.array(header).alias("headers"),
+        F.array(*headers).alias("headers"),
     )
 
 
 def from_broker_records(records: DataFrame) -> DataFrame:
     """Records of the Kafka source as messages. A key stays in one partition, so its ids keep its order."""
+    day = F.get(F.filter("headers", lambda header: header["key"] == "day"), 0)["value"]
     return records.select(
         (F.col("offset") * _MAX_BROKER_PARTITIONS + F.col("partition")).alias("msg_id"),
         F.col("timestamp").alias("sent_at"),
         F.col("value").cast("string").alias("payload"),
         F.col("key").cast("string"),
         F.coalesce(F.array_contains("headers.key", "correction"), F.lit(False)).alias("correction"),
+        day.cast("string").try_cast("date").alias("day"),
     )
 
 

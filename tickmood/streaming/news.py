@@ -1,7 +1,8 @@
 """Live handling of search responses and article messages.
 
 A copy may come any time later, so no watermark could bound a de-duplication state. The jobs that store
-articles ask their own output table instead, and only about the publish days in the batch.
+articles ask their own output table instead, and only about the ids and publish days in the batch. Bloom filters
+on the stored ids let a small batch skip nearly all of those days' files.
 """
 
 from __future__ import annotations
@@ -64,7 +65,7 @@ def score_news(
         own_and_next = (F.date_add(day_of("published_at"), ahead).cast("string") for ahead in (0, 1))
         days, next_days = articles.agg(*map(F.collect_set, own_and_next)).first()
         known = _made_on(forecast_table(spark, forecasts), {*days, *next_days})
-        with cached(articles.dropDuplicates(["news_id"]).join(table.read_days(days), "news_id", "left_anti")) as new:
+        with cached(table.unseen(articles, ["news_id"], days).dropDuplicates(["news_id"])) as new:
             table.append(as_news(score_articles(new, known, model, symbol, nudge)), name)
 
     return start(messages.transform(check_articles), score, progress, every)

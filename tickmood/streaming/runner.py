@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import functools
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack, nullcontext
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,43 +15,106 @@ from pyspark.sql.streaming import StreamingQuery
 from tickmood.sources import files
 from tickmood.sources.day_table import Changes, DayTable
 from tickmood.sources.journal import Followed, Stream, Write
-from tickmood.workspace import cached
+from tickmood.workspace import cached, defaulting, overridden
 
 # Writes a batch under a name. A replayed batch comes again under the same name.
 Sink = Callable[[DataFrame, str], object]
 
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A batch then saves just the keys that it changed.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def stream_identity(spark: SparkSession, progress: str) -> str:
     """A name that lasts as long as the progress folder, so two streams' batches never share a name."""
     return files.remembered(spark, f"{progress}/identity", uuid.uuid4().hex[:12])
 
 
-def mark_finished(spark: SparkSession, progress: str) -> str:
-    """Record that a stream's input has ended for good. Returns the name of its final write."""
+def mark_finished(spark: SparkSession, progress: str) -> None:
+    """Record that a stream's input has ended for good, so that it cannot be started again."""
     files.make_folder(spark, f"{progress}/finished")
-    return f"{stream_identity(spark, progress)}-final"
 
 
 def start(
-    rows: Stream, sink: Sink, progress: str, every: timedelta | None = None, cache: bool = True
+    rows: Stream,
+    sink: Sink,
+    progress: str,
+    every: timedelta | None = None,
+    cache: bool = True,
+    settings: Mapping[str, object] | None = None,
 ) -> StreamingQuery:
-    """Feed each batch of a stateless stream to ``sink``. Cached, it is decoded once however often it is read."""
+    """Feed each batch of a stream to ``sink``. Cached, it is computed once however often it is read.
+
+    Without ``every``, the stream works off what has arrived and stops. ``settings`` are defaults for it alone.
+    """
     spark, is_followed = rows.sparkSession, isinstance(rows, Followed)
     if files.exists(spark, f"{progress}/finished"):
-        raise RuntimeError(f"the stream at {progress} was finished; resuming it would repeat its last bars")
+        raise RuntimeError(f"the stream at {progress} was finished; resuming it would change its final bars")
     identity = stream_identity(spark, progress)
 
     def write(batch: DataFrame, number: int) -> None:
-        batch, name = rows.load(Write.announced(batch)) if is_followed else batch, f"{identity}-{number}"
-        if cache:
-            with cached(batch):
-                sink(batch, name)
-        else:
+        with cached(batch) if cache else nullcontext():
+            sink(batch, f"{identity}-{number}")
+
+    writer = _opened(rows, progress).writeStream.option("checkpointLocation", f"{progress}/checkpoint")
+    if every or is_followed:
+        writer = writer.trigger(processingTime=f"{every.total_seconds() if every else 0:f} seconds")
+    else:
+        writer = writer.trigger(availableNow=True)
+    # A stream copies the session's settings as it starts, so its own are in place only for that moment.
+    with ExitStack() as in_place:
+        for setting in (settings or {}).items():
+            in_place.enter_context(defaulting(spark, *setting))
+        query = writer.foreachBatch(write).start()
+    # Under the available-now trigger, Spark would ask a Python source for a single batch and leave the backlog.
+    if is_followed and not every:
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    return query
+
+
+def start_stateful(rows: Stream, sink: Sink, progress: str, every: timedelta | None = None) -> StreamingQuery:
+    """Like :func:`start`, for a stream that keeps state in RocksDB: by default in one partition per core."""
+
+    def write(batch: DataFrame, name: str) -> None:
+        # State is saved only if the batch is read to its end, which a sink that already has it wouldn't do.
+        batch.count()
+        # Spark turns adaptive execution off in such a stream's own session, but the sink's jobs have no state.
+        with overridden(batch.sparkSession, "spark.sql.adaptive.enabled", "true"):
             sink(batch, name)
 
-    trigger = {"processingTime": f"{every.total_seconds():f} seconds"} if every else {"availableNow": True}
-    writer = (rows.notices if is_followed else rows).writeStream.trigger(**trigger)
-    return writer.option("checkpointLocation", f"{progress}/checkpoint").foreachBatch(write).start()
+    partitions = {"spark.sql.shuffle.partitions": rows.sparkSession.sparkContext.defaultParallelism}
+    return start(rows, write, progress, every, settings=_STATE_SETTINGS | partitions)
+
+
+def saved_state(spark: SparkSession, progress: str, variable: str) -> DataFrame | None:
+    """A state variable of a stopped stream, as ``key`` and ``value``. ``None`` if it never ran a batch."""
+    begun, ended = (
+        max((int(path.rpartition("/")[2]) for path in files.matching(spark, f"{log}/[0-9]*")), default=None)
+        for log in (f"{progress}/checkpoint/offsets", f"{progress}/checkpoint/commits")
+    )
+    if begun != ended:
+        raise RuntimeError(f"the stream at {progress} is in the middle of a batch; let it complete that first")
+    if ended is None:
+        return None
+    return spark.read.format("statestore").option("stateVarName", variable).load(f"{progress}/checkpoint")
+
+
+def side_by_side(*streams: DataFrame) -> DataFrame:
+    """Streams of different columns as one, whose batches :func:`sides` takes apart again."""
+    tagged = [stream.select(F.struct("*").alias(f"side_{place}")) for place, stream in enumerate(streams)]
+    return functools.reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tagged)
+
+
+def sides(batch: DataFrame) -> list[DataFrame]:
+    """Each stream's rows in a batch of :func:`side_by_side`."""
+    return [batch.where(F.isnotnull(side)).select(f"{side}.*") for side in batch.columns]
 
 
 def start_on_changes(
@@ -62,14 +126,15 @@ def start_on_changes(
     """
     sources = [source.follow() if isinstance(source, DayTable) and source.is_plain() else source for source in sources]
     streams = [source.journal.notices() if isinstance(source, DayTable) else source for source in sources]
-    tagged = [stream.select(F.struct("*").alias(f"source_{place}")) for place, stream in enumerate(streams)]
 
-    def changes_in(batch: DataFrame, place: int) -> Changes:
-        own, source = batch.where(f"source_{place} IS NOT NULL").select(f"source_{place}.*"), sources[place]
+    def changes_of(source: DayTable | DataFrame, own: DataFrame) -> Changes:
         return source.changes(Write.announced(own)) if isinstance(source, DayTable) else Changes(own, own.limit(0))
 
-    def write(batch: DataFrame, name: str) -> None:
-        sink(*(changes_in(batch, place) for place in range(len(sources))), name)
+    merged = side_by_side(*(_opened(stream, progress, place) for place, stream in enumerate(streams)))
+    is_followed = any(isinstance(stream, Followed) for stream in streams)
+    rows = Followed(merged.sparkSession, lambda _: merged, merged) if is_followed else merged
+    return start(rows, lambda batch, name: sink(*map(changes_of, sources, sides(batch)), name), progress, every)
+
 
-    merged = functools.reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tagged)
-    return start(merged, write, progress, every)
+def _opened(rows: Stream, progress: str, place: int = 0) -> DataFrame:
+    return rows.open(f"{progress}/checkpoint/bookmarks/{place}") if isinstance(rows, Followed) else rows
