@@ -142,8 +142,8 @@ def decode_frames(frames: DataFrame) -> DataFrame:
     )
 
 
-def decode_bar_messages(messages: DataFrame) -> DataFrame:
-    """One row per message, whose four values are null unless it is usable.
+def decode_bar_messages(messages: DataFrame, *carried: str) -> DataFrame:
+    """One row per message, whose four values are null unless it is usable, and its ``carried`` columns.
 
     Reasons, the first that applies: ``malformed``, ``missing_field`` and ``bad_value``. A message that its topic
     marks as the ``correction`` of a bar is no new bar, and has that reason.
@@ -158,6 +158,7 @@ def decode_bar_messages(messages: DataFrame) -> DataFrame:
         F.when(usable, OK).otherwise(reason.otherwise("bad_value")).alias("status"),
         *(F.when(usable, F.col(name)).alias(name) for name in BAR_MEMBERS),
         F.when(~usable, F.col("payload")).alias("raw"),
+        *carried,
     )
 
 

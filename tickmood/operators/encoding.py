@@ -11,9 +11,13 @@ from tickmood.functions.times import format_time
 
 
 def as_bar_messages(bars: DataFrame) -> DataFrame:
-    """Add each bar's ``payload`` and its ``key``, the symbol, so that a symbol's bars stay in order."""
+    """Add each bar's ``payload`` and its ``key``, the symbol, so that a symbol's bars stay in order.
+
+    The ``day`` travels beside the payload, and tells apart the two halves of the bar across midnight.
+    """
     stamp = format_time("bar_time", fraction=True).alias("@timestamp")
-    return bars.withColumns({"key": F.col("symbol"), "payload": to_document("symbol", "price", "volume", stamp)})
+    payload = to_document("symbol", "price", "volume", stamp)
+    return bars.withColumns({"key": F.col("symbol"), "payload": payload, "day": F.col("trade_date")})
 
 
 def as_article_messages(articles: DataFrame) -> DataFrame:

@@ -1,9 +1,7 @@
 """Live bars: by time of receipt from the raw feed, or by trade time from a stream of trades.
 
-A bar is finished when the collector's clock, the latest time of receipt so far, is ``grace`` past its end.
-The jobs carry their open bars from batch to batch themselves, as a table in the progress folder. A watermark
-would drop the trades for a finished bar without a trace, and one trade that a venue dates in the future would
-close every bar early.
+A bar is finished when the collector's clock, the latest time of receipt so far, is ``grace`` past its end. Until
+then it lives in Spark's state store, so a batch costs as much as its own symbols and the bars that it closes.
 """
 
 from __future__ import annotations
@@ -11,27 +9,24 @@ from __future__ import annotations
 from collections.abc import Callable, Collection
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickmood import schemas
-from tickmood.functions.times import day_of, micros
+from tickmood.functions.times import micros
 from tickmood.operators.bars import BAR_KEY, Cadence, check_trades, merge_bars, single_trade_bars, usable_trades
-from tickmood.operators.decoding import OK, accepted, decode_frames, rejected
+from tickmood.operators.decoding import OK, decode_frames, rejected
 from tickmood.operators.encoding import as_bar_messages
-from tickmood.sources import files
-from tickmood.sources.journal import REPLACE, Journal, Stream
+from tickmood.sources.journal import Journal, Stream
 from tickmood.sources.tables import bar_table, set_aside
 from tickmood.sources.topics import Topic
-from tickmood.streaming.runner import mark_finished, start
+from tickmood.streaming.bar_state import close_bars, closed_bars, open_bars, unusable_trades
+from tickmood.streaming.runner import Sink, mark_finished, start_stateful, stream_identity
 from tickmood.workspace import cached
 
 GRACE = timedelta(minutes=10)
 
-# Takes a batch's finished bars, its name, and the days on which it has trades for bars that were finished before.
-_Delivery = Callable[[DataFrame, str, Collection[str]], object]
-
 
 def publish_feed_bars(
     frames: Stream,
@@ -54,13 +49,18 @@ def publish_feed_bars(
         trades = decode_frames(landed).withColumns({"time": F.col("received_at"), "seq": F.col("frame_id")})
         return trades.where(F.isnull("symbol") | F.col("symbol").isin(list(symbols))) if symbols else trades
 
-    deliver = _publisher(topic, bars)
-    return _fold(frames.transform(trades_in), deliver, rejects, progress, cadence, grace, every, refuse_late=False)
+    return _fold(frames.transform(trades_in), _publisher(topic, bars), rejects, progress, cadence, grace, every)
+
+
+def flush_feed_bars(spark: SparkSession, topic: Topic, bars: str, progress: str) -> None:
+    """Send the bars that a stopped :func:`publish_feed_bars` holds open. If it goes on, more trades correct them."""
+    _flush(spark, _publisher(topic, bars), progress)
 
 
 def finish_feed_bars(spark: SparkSession, topic: Topic, bars: str, progress: str) -> None:
     """Send the bars that a stopped :func:`publish_feed_bars` still holds open, when the feed has ended."""
-    _publisher(topic, bars)(_open_bars(spark, progress).read(), mark_finished(spark, progress), ())
+    flush_feed_bars(spark, topic, bars, progress)
+    mark_finished(spark, progress)
 
 
 def build_trade_bars(
@@ -74,18 +74,27 @@ def build_trade_bars(
 ) -> StreamingQuery:
     """Fold trades into bars by trade time, and append finished ones to the bar table.
 
-    These bars are final: a trade that is received after its bar was finished goes to ``rejects`` as ``late``.
+    These bars are final: a trade that is received after its bar was finished goes to ``rejects`` as ``late``. Trades
+    that were received in time but land too late go there as one row per bar, with their volume and ``n_trades``.
     """
 
-    def append(finished: DataFrame, name: str, reopened_days: Collection[str]) -> None:
-        bar_table(trades.sparkSession, bars).append(finished, name)
+    def checked(arrived: DataFrame) -> DataFrame:
+        overdue = F.unix_micros("received_at") - F.unix_micros(cadence.bar_end("time"))
+        status = F.when((F.col("status") == OK) & (overdue > micros(grace)), "late").otherwise(F.col("status"))
+        return check_trades(arrived).withColumns({"status": status, "n_trades": F.lit(1).cast("bigint")})
 
-    return _fold(trades.transform(check_trades), append, rejects, progress, cadence, grace, every, refuse_late=True)
+    def refuse(reopened: DataFrame) -> DataFrame:
+        last_trade = reopened.withColumnsRenamed({"last_seq": "seq", "last_time": "time"})
+        return last_trade.select("symbol", "seq", "time", "price", "volume", "n_trades", F.lit("late").alias("status"))
+
+    append = bar_table(trades.sparkSession, bars).append
+    return _fold(trades.transform(checked), append, rejects, progress, cadence, grace, every, refuse)
 
 
 def finish_trade_bars(spark: SparkSession, bars: str, progress: str) -> None:
     """Append the bars that a stopped :func:`build_trade_bars` still holds open, when trades have ended."""
-    bar_table(spark, bars).append(_open_bars(spark, progress).read(), mark_finished(spark, progress))
+    _flush(spark, bar_table(spark, bars).append, progress)
+    mark_finished(spark, progress)
 
 
 def watermarked_bars(trades: DataFrame, cadence: Cadence = Cadence(), grace: timedelta = GRACE) -> DataFrame:
@@ -99,13 +108,13 @@ def watermarked_bars(trades: DataFrame, cadence: Cadence = Cadence(), grace: tim
     return bars.withColumn("bar_time", F.col("span.end")).select(*schemas.column_names(schemas.BARS))
 
 
-def _publisher(topic: Topic, bars: str) -> _Delivery:
+def _publisher(topic: Topic, bars: str) -> Sink:
     table, order = bar_table(topic.spark, bars), ["bar_time", "trade_date", "symbol"]
 
-    def publish(finished: DataFrame, name: str, reopened_days: Collection[str]) -> None:
+    def publish(finished: DataFrame, name: str) -> None:
         if table.journal.has(name):
             return
-        if not reopened_days:
+        if not (reopened_days := table.days_of(finished.where("reopened"))):
             topic.publish(as_bar_messages(finished), name, order)
             table.append(finished, name)
             return
@@ -122,47 +131,45 @@ def _publisher(topic: Topic, bars: str) -> _Delivery:
     return publish
 
 
-def _open_bars(spark: SparkSession, progress: str) -> Journal:
-    return Journal(spark, f"{progress}/open_bars", schemas.BARS)
+def _flushes(spark: SparkSession, deliver: Sink, progress: str) -> Journal:
+    """The open bars as of each flush. The last one is delivered first, in case a failure came between."""
+    flushes = Journal(spark, f"{progress}/flushes", f"{schemas.BARS}, reopened boolean")
+    if last := flushes.last():
+        deliver(flushes.read(), last.name)
+    return flushes
+
+
+def _flush(spark: SparkSession, deliver: Sink, progress: str) -> None:
+    flushes = _flushes(spark, deliver, progress)
+    name = f"{stream_identity(spark, progress)}-flush-{flushes.n_writes()}"
+    flushes.replace(open_bars(spark, progress, flushes.n_writes()), name)
+    deliver(flushes.read(), name)
 
 
 def _fold(
     checked: Stream,
-    deliver: _Delivery,
+    deliver: Sink,
     rejects: str,
     progress: str,
     cadence: Cadence,
     grace: timedelta,
     every: timedelta | None,
-    refuse_late: bool,
+    refuse: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
-    spark = checked.sparkSession
-    held = _open_bars(spark, progress)
-
-    def is_finished(bar_end: Column, clock: Column) -> Column:
-        return F.unix_micros(bar_end) + micros(grace) < clock
-
-    def fold(batch: DataFrame, name: str) -> None:
-        if held.has(name):
-            return
-        last = held.last()
-        last_clock = last and files.read_json(spark, f"{held.folder(last.number)}/_clock")
-        arrival, bar_end = F.greatest(F.unix_micros("received_at"), F.lit(last_clock)), cadence.bar_end("time")
-        if refuse_late:
-            is_late = (F.col("status") == OK) & is_finished(bar_end, arrival)
-            batch = batch.withColumn("status", F.when(is_late, "late").otherwise(F.col("status")))
-        set_aside(rejected(batch), rejects, name)
-        reopens = (F.col("status") == OK) & is_finished(bar_end, F.lit(last_clock))
-        reopened_day = F.when(reopens, day_of("time").cast("string"))
-        clock, reopened_days = batch.agg(F.max(arrival), F.collect_set(reopened_day)).first()
-        finished = is_finished(F.col("bar_time"), F.lit(clock))
-        with cached(merge_bars(single_trade_bars(accepted(batch), cadence).unionByName(held.read()))) as merged:
-
-            def keep_open(folder: str) -> None:
-                merged.where(~finished).write.parquet(folder)
-                files.write_json(spark, f"{folder}/_clock", clock)
-
-            deliver(merged.where(finished), name, reopened_days)
-            held.commit(name, keep_open, REPLACE)
-
-    return start(checked, fold, progress, every)
+    """Deliver finished bars. Given ``refuse``, additions to a finished bar are turned into rejects instead."""
+    n_flushes, columns = _flushes(checked.sparkSession, deliver, progress).n_writes(), checked.schema
+
+    def write(batch: DataFrame, name: str) -> None:
+        finished, unusable = closed_bars(batch), unusable_trades(batch, columns)
+        counts = F.count("symbol"), F.count_if("reopened"), F.count("unusable")
+        n_bars, n_reopened, n_bundles = batch.agg(*counts).first()
+        n_refused = n_reopened if refuse else 0
+        if n_refused:
+            unusable = unusable.unionByName(refuse(finished.where("reopened")), allowMissingColumns=True)
+            finished = finished.where("NOT reopened")
+        if n_bundles or n_refused:
+            set_aside(rejected(unusable), rejects, name)
+        if n_bars > n_refused:
+            deliver(finished, name)
+
+    return start_stateful(checked.transform(close_bars, cadence, grace, n_flushes), write, progress, every)
