@@ -120,7 +120,8 @@ def test_late_trades_are_set_aside_and_a_trade_from_the_future_closes_nothing(sp
     finished = feed((3, "01T09:20", "01T10:14"), (4, "01T09:40", "01T10:14:01"))
     assert finished == [(at("2024-05-01T10:04"), 1, 2)]
     assert feed((5, "01T09:50", "01T09:50")) == finished
-    assert rows(spark.read.parquet(f"{work}/rejects"), "seq", "reason") == [(4, "late"), (5, "late")]
+    late = rows(spark.read.parquet(f"{work}/rejects"), "seq", "reason", "time", "volume", "n_trades")
+    assert late == [(4, "late", at("2024-05-01T09:40"), 1, 1), (5, "late", at("2024-05-01T09:50"), 1, 1)]
 
 
 def test_watermarked_bars_go_to_any_append_sink(spark, work, arrive):
@@ -150,21 +151,19 @@ def test_forecasts_continue_from_a_warm_start_and_skip_what_they_cannot_use(spar
     assert rows(rejects, "row_id", "reason") == [(1, "redelivered"), (2, "malformed"), (3, "no_model")]
 
 
-def test_a_limited_backlog_gives_the_same_forecasts_and_only_compaction_rewrites_idle_symbols(
-    spark, work, configure, monkeypatch
-):
-    monkeypatch.setattr("tickmood.streaming.forecasts._APPENDS_PER_COMPACTION", 2)
+def test_a_limited_backlog_gives_the_same_forecasts_and_idle_symbols_are_left_alone(spark, work, configure):
     configure({"spark.tickmood.writesPerBatch": "1"})
     topic, progress = open_topic(spark, f"{work}/topic"), f"{work}/progress"
     for first, symbols in [(0, "AAAAB"), (5, "AAA"), (8, "A"), (9, "A")]:
         sent = frame(schemas.MESSAGES, *(bar_message(n, symbol, n) for n, symbol in enumerate(symbols, first)))
         topic.publish(sent.withColumn("key", F.lit("bars")), f"from-{first}", ["msg_id"])
     registry, sinks = deploy(spark, f"{work}/registry", "trend"), [table_sink(spark, f"{work}/forecasts")]
-    forecast_bars(topic_bars(topic.subscribe()), registry, sinks, f"{work}/rejects", progress).awaitTermination()
+    query = forecast_bars(topic_bars(topic.subscribe()), registry, sinks, f"{work}/rejects", progress)
+    query.awaitTermination()
     stored = forecast_table(spark, f"{work}/forecasts").read()
     assert rows(stored, "row_id", "predicted_price") == [(7, 8), (8, 9), (9, 10)]
-    written = spark.read.parquet(f"{progress}/recent_prices")
-    assert rows(written, "write", "symbol") == [(0, "A"), (0, "B"), (1, "A"), (2, "A"), (2, "B"), (3, "A")]
+    states = [batch.stateOperators[0] for batch in query.recentProgress if batch.numInputRows]
+    assert [(state.numRowsUpdated, state.numRowsTotal) for state in states] == [(2, 2), (1, 2), (1, 2), (1, 2)]
 
 
 def test_the_forecast_stream_does_not_start_without_a_model(spark, work, arrive):
@@ -297,7 +296,14 @@ def test_a_running_overview_drops_a_moved_forecast_and_gives_new_symbols_old_new
 
 @pytest.mark.parametrize("data", ["empty"])
 @pytest.mark.parametrize(
-    "query", [streams.serve_subscribed_feed, streams.stream_responses_to_news, streams.overview_follows_corrections]
+    "query",
+    [
+        streams.serve_subscribed_feed,
+        streams.late_frames_reach_dashboard,
+        streams.forecast_bar_stream,
+        streams.stream_responses_to_news,
+        streams.overview_follows_corrections,
+    ],
 )
 def test_jobs_that_follow_other_jobs_cope_with_no_input(query, data, result):
     assert result.num_rows == 0

@@ -22,12 +22,14 @@ from tickmood.streaming.bars import GRACE, build_trade_bars, finish_feed_bars, f
 from tickmood.streaming.forecasts import (
     archive_sink,
     forecast_bars,
+    repair_forecasts,
+    repairing_table_sink,
     table_bars,
     table_sink,
     topic_bars,
-    unserved_symbols,
 )
 from tickmood.streaming.news import keep_new_articles, score_news
+from tickmood.streaming.price_path import PricePath
 
 
 def stream_feed_bars(
@@ -78,6 +80,7 @@ def stream_forecasts(
     rejects: str,
     progress: str,
     from_table: bool = False,
+    repair: bool = False,
     start_day: date | None = None,
     history: str | None = None,
     exact_history: bool = False,
@@ -85,18 +88,23 @@ def stream_forecasts(
 ) -> StreamingQuery:
     """Forecast from each bar of a topic or bar table, and store it in the archive and the forecast table.
 
+    With --repair, a topic's late and corrected bars repair the stored forecasts; else bars count as they arrive.
     With a start day, price lists are primed from the days before it in the history, which is the forecast
     table itself unless another is named.
     """
-    if from_table:
-        source = table_bars(bar_table(spark, bars).follow())
+    if from_table and repair:
+        raise ValueError("only a topic carries the corrections that --repair needs")
+    if repair:
+        job, to_table, source = repair_forecasts, repairing_table_sink, open_topic(spark, bars).subscribe()
+    elif from_table:
+        job, to_table, source = forecast_bars, table_sink, table_bars(bar_table(spark, bars).follow())
     else:
-        source = topic_bars(open_topic(spark, bars).subscribe())
-    sinks, primer = [archive_sink(spark, archive), table_sink(spark, forecasts)], None
+        job, to_table, source = forecast_bars, table_sink, topic_bars(open_topic(spark, bars).subscribe())
+    sinks, primer = [archive_sink(spark, archive), to_table(spark, forecasts)], None
     if start_day:
         stored = forecast_table(spark, history or forecasts).read(warm_start_days(start_day))
         primer = warm_start(stored, start_day, exact_history)
-    return forecast_bars(source, Registry(spark, registry), sinks, rejects, progress, primer, every=every)
+    return job(source, Registry(spark, registry), sinks, rejects, progress, primer, every=every)
 
 
 def serve_feed(
@@ -104,14 +112,23 @@ def serve_feed(
 ) -> DataFrame:
     """Work off the landed feed of some symbols into bars and forecasts, and list those whose model can't be loaded.
 
-    The output folder gets topic, bars, archive, forecasts and rejects.
+    The output folder gets topic, bars, archive, forecasts and rejects. Late frames repair what they bear on.
     """
-    topic = f"{output}/topic"
-    first = f"{output}/bars", f"{output}/rejects/frames", f"{progress}/bars"
-    second = f"{output}/archive", f"{output}/forecasts", f"{output}/rejects/bars", f"{progress}/forecasts"
-    stream_feed_bars(spark, frames, topic, *first, symbols=symbols).awaitTermination()
-    stream_forecasts(spark, topic, registry, *second).awaitTermination()
-    return keep_symbols(unserved_symbols(spark, f"{progress}/forecasts").read(), symbols)
+    path = PricePath(Registry(spark, registry), output, progress)
+    path.advance(read_trade_frames(spark, frames, stream=True), symbols)
+    return keep_symbols(path.unserved(), symbols)
+
+
+def refresh_dashboard(
+    spark: SparkSession, frames: str, registry: str, output: str, progress: str, news: str | None = None
+) -> None:
+    """Carry all newly landed feed frames, however late, through bars and forecasts to the overview table.
+
+    Open bars count as they stand, and are corrected by the next run. The output is that of serve-feed, and overview.
+    """
+    path = PricePath(Registry(spark, registry), output, progress)
+    path.advance(read_trade_frames(spark, frames, stream=True), flush=True)
+    path.refresh_overview(news)
 
 
 def stream_news(

@@ -20,6 +20,7 @@ HORIZONS = {"decay": timedelta(days=7), "trend": timedelta(hours=1)}
 KEYWORD = "Bitcoin"
 LOCAL_ZONE = "+07:00"
 DEPLOYED_MODEL = "decay"
+PLACE_WEIGHTS = (1, 2, 3)
 CANDIDATE_GRACES = [timedelta(minutes=minutes) for minutes in (0, 1, 10, 60, 1440)]
 
 REPORT_DAYS = DayRange.parse("2024-05-07", "2024-05-19")
@@ -32,6 +33,7 @@ FIRST_RETRAINING = date(2023, 11, 1)
 LAST_RETRAINING = date(2024, 3, 1)
 PROMOTION_DAY = date(2024, 6, 1)
 WEEKLY_FETCHES = ("2024-05-08", "2024-05-15")
+OUTAGE_HOURS = [2, 3]
 
 
 def instant(text: str) -> datetime:

@@ -7,15 +7,15 @@ piece. What comes back is the job's output as it stands at the end.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmood.functions.columns import ColumnOrName
-from tickmood.functions.times import wall_clock
+from tickmood.functions.times import UTC, day_of, wall_clock
 from tickmood.models.bundle import Bundle
 from tickmood.models.linear import CANDIDATES
 from tickmood.models.registry import Registry, part_path
@@ -31,6 +31,7 @@ from tickmood.queries.defaults import (
     KEYWORD,
     LEAD_SYMBOL,
     LOCAL_ZONE,
+    OUTAGE_HOURS,
     PROMOTION_DAY,
     REPORT_DAYS,
     SERVING_START,
@@ -55,14 +56,8 @@ from tickmood.sources.tables import (
 from tickmood.sources.text_files import read_trade_frames
 from tickmood.sources.topics import FolderTopic
 from tickmood.streaming import bars, news, rollups
-from tickmood.streaming.forecasts import (
-    archive_sink,
-    forecast_bars,
-    table_bars,
-    table_sink,
-    topic_bars,
-    unserved_symbols,
-)
+from tickmood.streaming.forecasts import archive_sink, forecast_bars, table_bars, table_sink, topic_bars
+from tickmood.streaming.price_path import PricePath
 from tickmood.streaming.replay import even_cuts, replay, stream_folder
 from tickmood.streaming.runner import Sink
 from tickmood.workspace import scratch_folder
@@ -96,23 +91,21 @@ def _trade_bar_steps(spark: SparkSession, data_dir: str, work: str) -> Iterator[
     yield
 
 
-def _feed_bar_steps(spark: SparkSession, data_dir: str, work: str, symbols: Collection[str] = ()) -> Iterator[None]:
-    """Publish the replayed feed to ``topic`` and ``bars``, pausing after each piece and after the last open bars."""
-    outputs = FolderTopic(spark, f"{work}/topic"), f"{work}/bars"
-    rejects, progress = f"{work}/rejected-frames", f"{work}/bar-progress"
-    frames, received = load_table(spark, data_dir, "trade_frames"), F.unix_micros("received_at")
-    for _ in replay(frames, received, even_cuts(frames, received, PIECES), f"{work}/feed", "json"):
-        landed = read_trade_frames(spark, f"{work}/feed", stream=True)
-        bars.publish_feed_bars(landed, *outputs, rejects, progress, symbols=symbols).awaitTermination()
-        yield
-    bars.finish_feed_bars(spark, *outputs, progress)
-    yield
+def _landed_frames(frames: DataFrame, feed: str, piece: Column | None = None) -> Iterator[DataFrame]:
+    """The stream of feed frames, once for each ``piece`` from 0 that lands. By default they land in order."""
+    received = F.unix_micros("received_at")
+    order, cuts = (received, even_cuts(frames, received, PIECES)) if piece is None else (piece, range(1, PIECES))
+    for _ in replay(frames, order, cuts, feed, "json"):
+        yield read_trade_frames(frames.sparkSession, feed, stream=True)
 
 
 def trade_feed_to_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly bars of the raw feed by time of receipt, each with the message in the topic that states it."""
     work, stated = scratch_folder(spark, "feed-bars"), ["symbol", "bar_time", "price", "volume"]
-    list(_feed_bar_steps(spark, data_dir, work))
+    outputs = FolderTopic(spark, f"{work}/topic"), f"{work}/bars"
+    for landed in _landed_frames(load_table(spark, data_dir, "trade_frames"), f"{work}/feed"):
+        bars.publish_feed_bars(landed, *outputs, f"{work}/rejects", f"{work}/progress").awaitTermination()
+    bars.finish_feed_bars(spark, *outputs, f"{work}/progress")
     sent = FolderTopic(spark, f"{work}/topic").read().select("msg_id", "payload")
     latest = F.max_by("payload", "msg_id").alias("message")
     messages = valid_bars(sent).join(sent, "msg_id").groupBy(*stated).agg(latest)
@@ -123,32 +116,45 @@ def trade_feed_to_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def serve_subscribed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subscribed symbols' bars from the raw feed, each with its own model's forecast or the reason for none."""
     work = scratch_folder(spark, "subscriptions")
-    registry, topic = Registry(spark, f"{work}/registry"), FolderTopic(spark, f"{work}/topic")
+    registry = Registry(spark, f"{work}/registry")
     for model, horizon in HORIZONS.items():
         registry.save(model, Bundle(CANDIDATES[model], horizon=horizon))
     pointers = spark.createDataFrame(pa.table({"symbol": list(SUBSCRIPTIONS), "run": list(SUBSCRIPTIONS.values())}))
     registry.point(pointers.withColumn("model_path", part_path(F.col("run"), "model")))
-    sinks = [archive_sink(spark, f"{work}/archive"), table_sink(spark, f"{work}/forecasts")]
-    for _ in _feed_bar_steps(spark, data_dir, work, SUBSCRIPTIONS):
-        _forecast(topic_bars(topic.subscribe()), work, sinks)
-
-    def with_half(rows: DataFrame, order: str) -> DataFrame:
-        """A message has no date, so the two bars across midnight are told apart by their order."""
-        return rows.withColumn("half", F.row_number().over(Window.partitionBy("symbol", "bar_time").orderBy(order)))
-
-    dates = with_half(bar_table(spark, f"{work}/bars").read().select(*BAR_KEY), "trade_date")
-    forecasts = _message_forecasts(forecast_table(spark, f"{work}/forecasts").read())
+    path, frames = PricePath(registry, work, f"{work}/progress"), load_table(spark, data_dir, "trade_frames")
+    for piece, landed in enumerate(_landed_frames(frames, f"{work}/feed"), 1):
+        path.advance(landed, SUBSCRIPTIONS, flush=piece == PIECES)
     status = F.when(F.isnotnull("model_path"), "unserved").when(F.isnull("predicted_price"), "warming")
     return (
-        with_half(valid_bars(topic.read()), "msg_id")
-        .join(dates, ["symbol", "bar_time", "half"])
-        .join(forecasts.select("msg_id", "predicted_price", "prediction_time"), "msg_id", "left")
-        .join(unserved_symbols(spark, f"{work}/forecast-progress").read(), "symbol", "left")
+        path.bars.read()
+        .join(bar_forecasts(spark, f"{work}/forecasts").drop("price", "volume"), BAR_KEY, "left")
+        .join(path.unserved(), "symbol", "left")
         .withColumn("status", status.otherwise("forecast"))
         .select(*BAR_KEY, "price", "volume", "status", "predicted_price", "prediction_time")
     )
 
 
+def late_frames_reach_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast table after every seventh frame landed late, and two hours of each night later still.
+
+    Each forecast comes with what it was before those frames, and with its day's figures in the overview table.
+    """
+    work = scratch_folder(spark, "late-frames")
+    path = PricePath(deploy(spark, f"{work}/registry"), work, f"{work}/progress")
+    in_outage = F.hour(wall_clock("received_at", UTC)).isin(OUTAGE_HOURS)
+    piece = F.when(in_outage, 2).when(F.col("frame_id") % 7 == 0, 1).otherwise(0)
+    versions = []
+    for landed in _landed_frames(load_table(spark, data_dir, "trade_frames"), f"{work}/feed", piece):
+        path.advance(landed, flush=True)
+        path.refresh_overview()
+        versions.append(bar_forecasts(spark, f"{work}/forecasts"))
+    first = versions[0].select(*BAR_KEY, F.col("predicted_price").alias("first_predicted"))
+    days = path.overview.read().select("symbol", "day", "actual_price", "total_volume")
+    forecasts = versions[-1].join(first, BAR_KEY, "left").withColumn("day", day_of("bar_time"))
+    values = ["price", "volume", "predicted_price", "prediction_time", "first_predicted"]
+    return forecasts.join(days, ["symbol", "day"], "left").select(*BAR_KEY, *values, "actual_price", "total_volume")
+
+
 def stream_event_time_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly bars by trade time, without the trades that came over ten minutes after their bar's end."""
     work = scratch_folder(spark, "trade-bars")

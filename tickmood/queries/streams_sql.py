@@ -8,10 +8,23 @@ from tickmood.queries.series_sql import candidate_forecast
 from tickmood.queries.sql_parts import ARTICLES, NEWS, PLACED_RECORDS, bar_end, decayed, full_windows, iso_time, utc
 from tickmood.queries.store_sql import WARM_START_PRICES
 
-FEED_BARS = f"""
-SELECT symbol, received_at::DATE AS trade_date, {bar_end("received_at")} AS bar_time,
-    arg_max(price, (received_at, frame_id, pos)) AS price, sum(volume) AS volume
-FROM ({FRAME_TRADES}) GROUP BY ALL"""
+_FEED_BAR_COLUMNS = f"""symbol, received_at::DATE AS trade_date, {bar_end("received_at")} AS bar_time,
+    arg_max(price, (received_at, frame_id, pos)) AS price, sum(volume) AS volume"""
+
+FEED_BARS = f"SELECT {_FEED_BAR_COLUMNS} FROM ({FRAME_TRADES}) GROUP BY ALL"
+
+_PUNCTUAL_BARS = f"""
+SELECT {_FEED_BAR_COLUMNS} FROM ({FRAME_TRADES})
+WHERE frame_id % 7 <> 0 AND hour(received_at) NOT IN (2, 3) GROUP BY ALL"""
+
+REPAIRED_FORECASTS = f"""
+SELECT symbol, trade_date, bar_time, price, volume, predicted_price, prediction_time, first_predicted,
+    arg_max(price, (bar_time, trade_date)) OVER same_day AS actual_price, sum(volume) OVER same_day AS total_volume
+FROM ({forecasts_from(FEED_BARS)})
+LEFT JOIN (
+    SELECT symbol, trade_date, bar_time, predicted_price AS first_predicted FROM ({forecasts_from(_PUNCTUAL_BARS)})
+) USING (symbol, trade_date, bar_time)
+WINDOW same_day AS (PARTITION BY symbol, bar_time::DATE)"""
 
 TIMELY_BARS = f"""
 SELECT {BAR_COLUMNS} FROM {USABLE_TRADES} WHERE received_at <= bar_time + INTERVAL 10 MINUTE GROUP BY ALL"""

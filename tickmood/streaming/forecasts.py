@@ -1,14 +1,12 @@
 """Live forecasts: one for each bar, from its symbol's last seven prices.
 
-Each symbol's recent prices are a row of a table in the progress folder. A batch picks out the rows of its own
-symbols, continues from them with the running windows that batch jobs use, and appends just those that changed.
-A per-key state function would instead pull all of a symbol's bars through one Python task, which stalls when a
-busy symbol's backlog is worked off.
+:func:`forecast_bars` takes bars in the order in which they arrive, and never looks back. :func:`repair_forecasts`
+takes them in time order whenever they arrive, and redoes the forecasts that a late or corrected bar bears on.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,22 +14,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickmood import schemas
-from tickmood.functions.columns import last_row
+from tickmood.functions.times import day_of
 from tickmood.models.registry import Registry
 from tickmood.operators.decoding import OK, accepted, decode_bar_messages, rejected
-from tickmood.operators.lookup import fits_broadcast, lookup
+from tickmood.operators.lookup import lookup
 from tickmood.operators.ordering import recent, with_running
 from tickmood.operators.series import WINDOW_SIZE
-from tickmood.operators.windows import forecast_records, full_windows, latest_prices, with_bar_ids
+from tickmood.operators.windows import forecast_records, full_windows, with_bar_ids
 from tickmood.sources import files
 from tickmood.sources.archive import append_archive
 from tickmood.sources.journal import Journal, Stream, no_rows
 from tickmood.sources.tables import forecast_table, set_aside
-from tickmood.streaming.runner import Sink, start
-from tickmood.workspace import cached, checkpointed
-
-_RECENT_PRICES = "symbol string, last_id bigint, prices array<double>"
-_APPENDS_PER_COMPACTION = 32
+from tickmood.streaming.price_state import changed_windows, held_prices
+from tickmood.streaming.runner import Sink, side_by_side, sides, start_stateful
+from tickmood.workspace import cached
 
 
 def topic_bars(messages: Stream) -> Stream:
@@ -46,7 +42,7 @@ def table_bars(bars: Stream) -> Stream:
 
 
 def unserved_symbols(spark: SparkSession, progress: str) -> Journal:
-    """The pointers whose model :func:`forecast_bars` could not load at its last start."""
+    """The pointers whose model a forecast stream could not load at its last start."""
     return Journal(spark, f"{progress}/unserved", schemas.POINTERS, layout="json")
 
 
@@ -62,16 +58,15 @@ def table_sink(spark: SparkSession, path: str) -> Sink:
     return forecast_table(spark, path).append
 
 
-def _newest(price_lists: DataFrame) -> DataFrame:
-    return price_lists.groupBy("symbol").agg(last_row("last_id", "prices").alias("last")).select("symbol", "last.*")
+def repairing_table_sink(spark: SparkSession, path: str) -> Sink:
+    """Like :func:`table_sink`, but a repair takes the place of its bar's forecast. Only their days are rewritten."""
+    append, table = table_sink(spark, path), forecast_table(spark, path)
 
+    def write(records: DataFrame, name: str) -> None:
+        table.upsert(records.where("is_repair"), ["symbol", "trade_date", "ts"], f"{name}-repairs")
+        append(records.where("NOT is_repair"), name)
 
-def _continue_windows(new_bars: DataFrame, held: DataFrame) -> DataFrame:
-    """The held prices followed by the new bars, each with the ``prices`` up to it and the ``last_id``."""
-    earlier = held.select("symbol", "last_id", F.posexplode("prices").alias("row_id", "price"))
-    later = new_bars.withColumns({"last_id": F.col("row_id"), "is_new": F.lit(True)})
-    rows = later.unionByName(earlier.withColumn("is_new", F.lit(False)), allowMissingColumns=True)
-    return with_running(rows, ["symbol"], ["is_new", "row_id"], prices=recent("price", WINDOW_SIZE))
+    return write
 
 
 def forecast_bars(
@@ -90,41 +85,74 @@ def forecast_bars(
     their symbol has already passed (``redelivered``) and bars that no model serves (``no_model``) go to
     ``rejects``. The price lists advance only after all sinks have a batch, so a failure between two sinks is
     made good by the restart, with the models that the batch was begun with.
+
+    Only the end of each symbol's bars goes to its state. The windows themselves are cut from range partitions,
+    so a busy symbol's backlog is shared among all tasks.
     """
-    version = registry.version()
-    current = registry.serving(version)
-    held = Journal(bars.sparkSession, f"{progress}/recent_prices", _RECENT_PRICES)
-    if history is not None and not held.n_writes():
-        held.replace(latest_prices(history).select("symbol", "prices"))
-    report = unserved_symbols(bars.sparkSession, progress)
+    write = _forecast_writer(registry, sinks, rejects, progress)
+
+    def advance(batch: DataFrame, name: str) -> None:
+        arrived, held = sides(batch)
+        status = F.when(F.col("row_id") <= F.col("last_id"), "redelivered").otherwise(F.col("status"))
+        known = lookup(arrived, held.select("symbol", "last_id"), ["symbol"])
+        checked = known.withColumn("status", status).select(*arrived.columns)
+        write(full_windows(_continue_windows(accepted(checked).distinct(), held)), checked, name)
+
+    with_held = bars.transform(lambda rows: side_by_side(rows, held_prices(accepted(rows), history)))
+    return start_stateful(with_held, advance, progress, every)
+
+
+def repair_forecasts(
+    messages: Stream,
+    registry: Registry,
+    sinks: Sequence[Sink],
+    rejects: str,
+    progress: str,
+    history: DataFrame | None = None,
+    every: timedelta | None = None,
+) -> StreamingQuery:
+    """Like :func:`forecast_bars`, but the forecasts end up as if a topic's bars had come once each and in order.
+
+    A bar is known by its symbol, day and time, and its latest message counts. The sinks get just the forecasts whose
+    seven bars include a new or changed one. Those of a bar that came in an earlier batch are marked ``is_repair``,
+    for :func:`repairing_table_sink`. An archive gets them as further lines, of which its readers take the last.
+    """
+    write = _forecast_writer(registry, sinks, rejects, progress)
+
+    def with_windows(arrived: DataFrame) -> DataFrame:
+        dated = arrived if "day" in arrived.columns else arrived.withColumn("day", F.lit(None).cast("date"))
+        bars = decode_bar_messages(dated.drop("correction"), "day").withColumnRenamed("msg_id", "row_id")
+        bars = bars.withColumn("trade_date", F.coalesce("day", day_of("bar_time"))).drop("day")
+        return side_by_side(changed_windows(accepted(bars), history), bars.where(F.col("status") != OK))
+
+    rows = messages.transform(with_windows)
+    return start_stateful(rows, lambda batch, name: write(*sides(batch), name), progress, every)
+
+
+def _continue_windows(new_bars: DataFrame, held: DataFrame) -> DataFrame:
+    """The new bars, each with the ``prices`` up to it, which begin with those held."""
+    earlier = held.select("symbol", F.posexplode("prices").alias("row_id", "price"), F.lit(False).alias("is_new"))
+    rows = new_bars.withColumn("is_new", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
+    return with_running(rows, ["symbol"], ["is_new", "row_id"], prices=recent("price", WINDOW_SIZE)).where("is_new")
+
+
+def _forecast_writer(
+    registry: Registry, sinks: Sequence[Sink], rejects: str, progress: str
+) -> Callable[[DataFrame, DataFrame, str], None]:
+    """Load the models and report those missing. The result takes a batch's windows, its checked bars and its name."""
+    spark, version = registry.spark, registry.version()
+    current, report = registry.serving(version), unserved_symbols(spark, progress)
     if current.unserved is not None or report.n_writes():
-        report.replace(current.unserved or no_rows(bars.sparkSession, schemas.POINTERS), version)
+        report.replace(current.unserved or no_rows(spark, schemas.POINTERS), version)
 
-    def forecast(batch: DataFrame, before: DataFrame, fits: bool, name: str) -> DataFrame:
-        begun_with = files.remembered(registry.spark, f"{progress}/models/{name}", version)
+    def write(windows: DataFrame, checked: DataFrame, name: str) -> None:
+        begun_with = files.remembered(spark, f"{progress}/models/{name}", version)
         serving = current if begun_with == version else registry.serving(begun_with)
-        status = F.when(F.col("row_id") <= F.col("last_id"), "redelivered").otherwise(F.col("status"))
-        checked = lookup(batch, before.select("symbol", "last_id"), ["symbol"], fits=fits).withColumn("status", status)
-        windows = _continue_windows(accepted(checked).distinct(), before).where("is_new")
-        with cached(serving.forecast(full_windows(windows))) as scored:
+        with cached(serving.forecast(windows)) as scored:
             for sink in sinks:
                 sink(forecast_records(scored.where(F.isnotnull("predicted_price")), serving.target("bar_time")), name)
             unserved = scored.where(F.isnull("predicted_price")).withColumn("status", F.lit("no_model"))
-            unusable = checked.unionByName(unserved, allowMissingColumns=True).select(*batch.columns)
+            unusable = checked.unionByName(unserved, allowMissingColumns=True).select(*checked.columns)
             set_aside(rejected(unusable), rejects, name)
-        return _newest(windows)
 
-    def advance(batch: DataFrame, name: str) -> None:
-        if held.has(name):
-            return
-        # With an id each, the batch's symbols are as large as what is broadcast for them.
-        symbols = batch.groupBy("symbol").agg(F.max("row_id").alias("last_id"))
-        fits = fits_broadcast(symbols)
-        own = held.read().join(F.broadcast(symbols) if fits else symbols, "symbol", "left_semi")
-        changed = forecast(batch, checkpointed(_newest(own)), fits, name)
-        if len(held.current_writes()) < _APPENDS_PER_COMPACTION:
-            held.append(changed, name)
-        else:
-            held.replace(_newest(held.read().unionByName(changed)), name)
-
-    return start(bars, advance, progress, every)
+    return write
