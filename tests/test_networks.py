@@ -57,13 +57,39 @@ def test_training_over_many_shards_lowers_the_loss_that_it_reports():
     assert last.loss < first.loss / 2
 
 
-def test_the_trained_network_does_not_depend_on_the_cluster(spark, monkeypatch):
+@pytest.mark.parametrize("shard_samples", [None, 80], ids=["one round", "two rounds"])
+def test_the_trained_network_does_not_depend_on_the_cluster(spark, monkeypatch, shard_samples):
     def trained(cores):
         monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
         samples = training_samples(series(A=wave(1500))).repartition(cores)
-        return next(train_network(samples, [Layer("lstm", 2), Layer("linear", 1)])).loss
-
-    assert trained(1) == trained(5)
+        return next(train_network(samples, [Layer("lstm", 2), Layer("linear", 1)], shard_samples=shard_samples))
+
+    monkeypatch.setattr(recurrent, "_AVERAGING_FAN_IN", 3)
+    one, other = trained(1), trained(5)
+    assert one.loss == other.loss
+    assert np.array_equal(*(Network.from_bytes(epoch.model.content).weights for epoch in (one, other)))
+
+
+@pytest.mark.parametrize("architecture", ARCHITECTURES)
+def test_an_epoch_sends_back_less_than_half_of_what_it_reads(architecture):
+    state_bytes = 3 * Network.untrained(ARCHITECTURES[architecture]).weights.nbytes
+    for n_samples in (10**6, 10**7, 10**9):
+        schedule = recurrent.Schedule.of(n_samples, state_bytes)
+        assert schedule.rounds * schedule.shards * state_bytes <= n_samples * 8 * 8 / 2
+        assert schedule.shards >= 8 and (schedule.rounds > 1 or n_samples < 10**7)
+    assert [recurrent.Schedule.of(n_samples, state_bytes).shards for n_samples in (1, 3000, 50_000)] == [1, 3, 8]
+
+
+def test_one_shard_takes_the_very_steps_of_adam_across_epochs():
+    samples, layers = training_samples(series(A=wave(30))), [Layer("lstm", 2), Layer("linear", 1)]
+    windows, targets = (np.array(column) for column in zip(*rows(samples, "x", "y")))
+    network, mean, spread = Network.untrained(layers), 0, 0
+    for step, epoch in enumerate(itertools.islice(train_network(samples, layers), 3), 1):
+        predicted, backward = network.run(windows)
+        gradient = backward(2 * (predicted - targets) / len(targets))
+        mean, spread = 0.9 * mean + 0.1 * gradient, 0.999 * spread + 0.001 * gradient**2
+        network.weights[:] -= 0.001 * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step) * mean / (spread**0.5 + 1e-10)
+        assert Network.from_bytes(epoch.model.content).weights == pytest.approx(network.weights, abs=2e-6)
 
 
 @pytest.mark.parametrize(

@@ -1,26 +1,27 @@
 """Training recurrent forecasters across the cluster, and scoring with networks trained anywhere.
 
-Training is local SGD with model averaging (McDonald, Hall and Mann 2010; Stich 2019). In each epoch every
-task runs Adam over its own shard from the same weights, and the results are averaged up a tree. Only
-weights travel, and a lost task simply repeats its shard.
+Training is local SGD with model averaging (McDonald, Hall and Mann 2010; Stich 2019). An epoch has several
+rounds. In each, every task runs Adam over its own shard from the same weights and moments, and the results are
+averaged up a tree. Only those travel, and a lost task simply repeats its shard.
 """
 
 from __future__ import annotations
 
-import functools
 import itertools
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmood.models.network import Layer, Network
 from tickmood.models.stopping import Epoch
+from tickmood.operators.series import WINDOW_SIZE
 from tickmood.sources import files
 from tickmood.workspace import checkpointed, ship_with_tasks
 
@@ -45,10 +46,11 @@ ARCHITECTURES = {
     ),
 }
 
-SHARD_SAMPLES = 1024
+_SAMPLE_BYTES = 8 * (WINDOW_SIZE + 1)
+_SMALL_SHARD, _LEAST_SHARDS, _MOST_ROUNDS = 1024, 8, 16
 _SCORING_BATCH = 256
 _AVERAGING_FAN_IN = 16
-_SHARD_TOTALS = "totals binary"
+_SHARD_TOTALS = "shard int, measured binary, state binary"
 _ZIP_SIGNATURE = b"PK"
 
 
@@ -123,73 +125,108 @@ class Adam:
     epsilon: float = 1e-10
 
 
-def _train_shard(
-    content: bytes, adam: Adam, seed: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Measure the incoming network on a shard and train a copy of it there.
-
-    The totals are the samples, their squared and absolute errors, and the new weights times the samples.
-    """
-    incoming, network = _open_network(content), Network.from_bytes(content)
-    weights, random = network.weights, np.random.default_rng(seed)
-    mean, spread, n_steps = np.zeros_like(weights), np.zeros_like(weights), 0
-    measured = np.zeros(3)
-    for batch in batches:
-        windows, targets = _matrix(batch["x"]), batch["y"].to_numpy()
-        errors = _in_batches(incoming, windows) - targets
-        measured += len(errors), errors @ errors, np.abs(errors).sum()
-        for rows in np.array_split(random.permutation(len(targets)), math.ceil(len(targets) / adam.batch_size)):
-            predicted, backward = network.run(windows[rows])
-            gradient = backward(2 * (predicted - targets[rows]) / len(rows))
-            n_steps += 1
-            mean += (1 - adam.first_decay) * (gradient - mean)
-            spread += (1 - adam.second_decay) * (gradient * gradient - spread)
-            unbiased = math.sqrt(1 - adam.second_decay**n_steps) / (1 - adam.first_decay**n_steps)
-            weights -= adam.learning_rate * unbiased * mean / (np.sqrt(spread) + adam.epsilon)
-    yield _totals_batch(np.concatenate([measured, measured[0] * weights]))
-
-
-def _totals_batch(totals: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch([pa.array([totals.tobytes()])], names=["totals"])
-
+@dataclass(frozen=True)
+class Schedule:
+    """An epoch has ``rounds`` of averaging, each over as many ``shards`` of other samples."""
 
-def _add_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = [np.frombuffer(totals.as_py()) for batch in batches for totals in batch["totals"]]
-    if parts:
-        yield _totals_batch(sum(parts))
+    rounds: int
+    shards: int
 
+    @classmethod
+    def of(cls, n_samples: int, state_bytes: int, shard_samples: int | None = None) -> Schedule:
+        """By default a shard is twice the size of the state that its task sends back, which bounds the traffic.
 
-def _tree_sum(totals: DataFrame, n_parts: int) -> np.ndarray:
-    while n_parts > _AVERAGING_FAN_IN:
-        n_parts = math.ceil(n_parts / _AVERAGING_FAN_IN)
-        totals = totals.repartition(n_parts).mapInArrow(_add_totals, _SHARD_TOTALS)
-    return sum(np.frombuffer(part) for (part,) in totals.collect())
+        Samples too few for eight such shards still get up to eight, so that they are not left to one task.
+        """
+        large_shard = shard_samples or max(math.ceil(2 * state_bytes / _SAMPLE_BYTES), _SMALL_SHARD)
+        n_shards = max(n_samples // large_shard, min(math.ceil(n_samples / _SMALL_SHARD), _LEAST_SHARDS))
+        rounds = min(max(n_shards // _LEAST_SHARDS, 1), _MOST_ROUNDS)
+        return cls(rounds, n_shards // rounds)
 
 
-def _shards(samples: DataFrame, n_shards: int) -> DataFrame:
-    """Deal the samples out by hash, so that every shard is an even mix of symbols and days."""
-    mixed = samples.select("x", "y", F.xxhash64("symbol", "day").alias("lot")).repartition(n_shards, "lot")
-    return checkpointed(mixed.sortWithinPartitions("lot").drop("lot"))
+@dataclass(frozen=True)
+class _Round:
+    """What all tasks of a round start from. The rows of ``state`` are the weights and Adam's two moments."""
+
+    epoch_start: Network
+    state: np.ndarray
+    n_steps: int
+    adam: Adam
+    seed: tuple[int, ...]
+
+    def train(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Train on a shard, and measure there the network with which the epoch began.
+
+        ``measured`` are the samples and their squared and absolute errors. ``state`` is multiplied by the samples.
+        """
+        weights, mean, spread = state = self.state.copy()
+        network, adam, n_steps = replace(self.epoch_start, weights=weights), self.adam, self.n_steps
+        measured, random = np.zeros(3), np.random.default_rng(self.seed)
+        for batch in batches:
+            windows, targets = _matrix(batch["x"]), batch["y"].to_numpy()
+            errors = _in_batches(lambda some: self.epoch_start.run(some)[0], windows) - targets
+            measured += len(errors), errors @ errors, np.abs(errors).sum()
+            for rows in np.array_split(random.permutation(len(targets)), math.ceil(len(targets) / adam.batch_size)):
+                predicted, backward = network.run(windows[rows])
+                gradient = backward(2 * (predicted - targets[rows]) / len(rows))
+                n_steps += 1
+                mean += (1 - adam.first_decay) * (gradient - mean)
+                spread += (1 - adam.second_decay) * (gradient * gradient - spread)
+                unbiased = math.sqrt(1 - adam.second_decay**n_steps) / (1 - adam.first_decay**n_steps)
+                weights -= adam.learning_rate * unbiased * mean / (np.sqrt(spread) + adam.epsilon)
+        shard, weighted = pa.array([TaskContext.get().partitionId()], pa.int32()), float(measured[0]) * state
+        yield pa.record_batch({"shard": shard, "measured": [measured.tobytes()], "state": [weighted.tobytes()]})
+
+
+def _added(totals: pa.Table) -> pa.Table:
+    """One row for some shards, summed in their order so that rounding never depends on which task was first."""
+    totals = totals.sort_by("shard")
+    sums = {
+        name: [sum(np.frombuffer(part, number) for part in totals[name].to_pylist()).tobytes()]
+        for name, number in [("measured", np.float64), ("state", np.float32)]
+    }
+    return pa.table({"shard": totals["shard"][:1], **sums})
+
+
+def _tree_sum(totals: DataFrame, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
+    span = _AVERAGING_FAN_IN
+    while span < n_shards:
+        totals = totals.groupBy(F.floor(F.col("shard") / span)).applyInArrow(_added, _SHARD_TOTALS)
+        span *= _AVERAGING_FAN_IN
+    (whole,) = _added(totals.toArrow()).to_pylist()
+    return np.frombuffer(whole["measured"]), np.frombuffer(whole["state"], np.float32)
+
+
+def _deal(samples: DataFrame, schedule: Schedule) -> list[DataFrame]:
+    """Each round's samples, dealt out by hash so that every shard is an even mix of symbols and days."""
+    mixed = samples.select("x", "y", F.xxhash64("symbol", "day").alias("lot"))
+    rounds = (mixed.where(F.pmod("lot", schedule.rounds) == place) for place in range(schedule.rounds))
+    return [checkpointed(own.repartition(schedule.shards, "lot").sortWithinPartitions("lot")) for own in rounds]
 
 
 def train_network(
-    samples: DataFrame, layers: Sequence[Layer], adam: Adam = Adam(), seed: int = 0, shard_samples: int = SHARD_SAMPLES
+    samples: DataFrame, layers: Sequence[Layer], adam: Adam = Adam(), seed: int = 0, shard_samples: int | None = None
 ) -> Iterator[Epoch]:
     """Train on all samples for as many epochs as are drawn. No samples, no epochs.
 
-    One job measures an epoch's averaged network while it trains the next, so an epoch is one scan. A shard
-    has about ``shard_samples``, so the model depends on the samples and these settings, never on the cluster.
-    Larger shards take more steps between averages and send fewer copies of the weights.
+    The jobs that train an epoch also measure the network of the one before, so an epoch is one scan. The
+    :class:`Schedule` follows from the numbers of samples and weights, so the model never depends on the cluster.
     """
     n_samples = samples.count()
     if not n_samples:
         return
-    n_shards = math.ceil(n_samples / shard_samples)
-    shards = _shards(samples, n_shards)
-    content = Network.untrained(layers, seed).to_bytes()
+    network = Network.untrained(layers, seed)
+    state, n_steps = np.pad(network.weights[None], [(0, 2), (0, 0)]), 0
+    schedule = Schedule.of(n_samples, state.nbytes, shard_samples)
+    rounds = _deal(samples, schedule)
     for epoch in itertools.count():
-        trained = shards.mapInArrow(functools.partial(_train_shard, content, adam, seed + epoch), _SHARD_TOTALS)
-        means = _tree_sum(trained, n_shards) / n_samples
+        errors = np.zeros(2)
+        for place, shards in enumerate(rounds):
+            start = _Round(network, state, n_steps, adam, (seed, epoch, place))
+            measured, summed = _tree_sum(shards.mapInArrow(start.train, _SHARD_TOTALS), schedule.shards)
+            if n_seen := float(measured[0]):
+                state, errors = summed.reshape(state.shape) / n_seen, errors + measured[1:]
+                n_steps += math.ceil(n_seen / (schedule.shards * adam.batch_size))
         if epoch:
-            yield Epoch(SequenceModel(content), float(means[1]), float(means[2]))
-        content = Network(tuple(layers), means[3:].astype(np.float32), relative=True).to_bytes()
+            yield Epoch(SequenceModel(network.to_bytes()), *map(float, errors / n_samples))
+        network = replace(network, weights=state[0])
