@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmood import schemas
-from tickmood.models.sentiment import TermClassifier, WordWeights
+from tickmood.models.sentiment import WordWeights
 from tickmood.operators.decoding import decode_article_messages
 from tickmood.plans.scoring import SentimentModel
+from tickmood.plans.sentiment_selection import load_served
 from tickmood.ranges import DayRange
 from tickmood.sources import files, text_files
 from tickmood.sources.journal import Stream
@@ -52,6 +53,13 @@ def follow_messages(spark: SparkSession, location: str) -> Stream:
     return open_topic(spark, location).subscribe()
 
 
+def follow_articles(spark: SparkSession, location: str) -> Stream:
+    """The articles of a topic as a stream."""
+    if _is_dump(location):
+        return text_files.follow_parquet(spark, location, schemas.SEARCHABLE_ARTICLES)
+    return open_topic(spark, location).subscribe().transform(decode_article_messages)
+
+
 def open_pages(spark: SparkSession, location: str) -> DataFrame:
     """Landed search responses."""
     return _dump(spark, location, schemas.ARTICLE_PAGES) or text_files.read_article_pages(spark, location)
@@ -110,6 +118,6 @@ def open_lexicon(spark: SparkSession, location: str) -> DataFrame:
 
 
 def open_sentiment_model(spark: SparkSession, location: str) -> SentimentModel:
-    """The word weights in a lexicon table, or the model in a folder that sentiment training wrote."""
+    """The word weights in a lexicon table, or the model in a folder that sentiment training or selection wrote."""
     lexicon = _dump(spark, location, schemas.LEXICON)
-    return TermClassifier.load(spark, f"{location}/model") if lexicon is None else WordWeights(lexicon)
+    return load_served(spark, location) if lexicon is None else WordWeights(lexicon)

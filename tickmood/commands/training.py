@@ -12,11 +12,12 @@ from tickmood.commands import inputs
 from tickmood.models.bundle import Bundle
 from tickmood.models.linear import CANDIDATES
 from tickmood.models.registry import Registry
-from tickmood.models.sentiment import naive_bayes, perceptron
+from tickmood.models.sentiment import NETWORK_LAYERS, naive_bayes, perceptron
+from tickmood.models.word_vectors import WordVectorModel
 from tickmood.operators.news import described_articles
 from tickmood.operators.series import archive_series, history_series
 from tickmood.operators.windows import HORIZON
-from tickmood.plans import price_training, scoring, sentiment_training
+from tickmood.plans import price_training, scoring, sentiment_selection, sentiment_training
 from tickmood.sources.text_files import read_run_log
 
 
@@ -105,6 +106,33 @@ def train_sentiment(
     return f"accuracy {run.accuracy}, macro F1 {run.macro_f1}"
 
 
+def select_sentiment(
+    spark: SparkSession,
+    corpus: str,
+    lexicon: str,
+    output: str,
+    hidden: Sequence[int] = NETWORK_LAYERS,
+    max_passes: int = 100,
+    smoothing: float = 1.0,
+    parallelism: int = 2,
+) -> str:
+    """Train a sentiment network beside naive Bayes, save both, and mark for serving the one that validates better."""
+    candidates = {"network": perceptron(hidden, max_passes), "baseline": naive_bayes(smoothing)}
+    texts, words = inputs.open_corpus(spark, corpus), inputs.open_lexicon(spark, lexicon)
+    selection = sentiment_selection.select_sentiment(texts, words, output, candidates, parallelism)
+    lines = (f"{trial.name}, {trial.split}: macro F1 {trial.measure('macro_f1')}" for trial in selection.trials)
+    return "\n".join([*lines, f"serving {selection.chosen}"])
+
+
+def label_sequences(
+    spark: SparkSession, articles: str, lexicon: str, model: str, output: str, word_index: str | None = None
+) -> DataFrame:
+    """Label an article topic from padded word ids with a supplied sequence model, whose word index may lie apart."""
+    supplied = WordVectorModel.load(spark, model, word_index)
+    messages, words = inputs.open_articles(spark, articles), inputs.open_lexicon(spark, lexicon)
+    return scoring.label_sequences(messages, words, supplied, output)
+
+
 def label_articles(spark: SparkSession, articles: str, sentiment_model: str) -> DataFrame:
     """Label the descriptions in an article topic, before any price nudge."""
     model = inputs.open_sentiment_model(spark, sentiment_model)

@@ -26,6 +26,9 @@ MAX_DOCUMENT_SHARE = 0.9
 WORD_ID_LIMIT = 10_000
 SEQUENCE_LENGTH = 4000
 TEST_SHARE = 0.2
+# Of the rows that aren't for testing, a fifth again validates.
+HELD_OUT_SHARE = 0.36
+VALIDATION = "validation"
 
 # Stop words go in any case, but a token must match a lexicon word exactly to be replaced by its lemma.
 REMOVE_STOP_WORDS = Step("drop", "is_stop", any_case=True)
@@ -43,6 +46,12 @@ def with_holdout(corpus: DataFrame, test_share: float = TEST_SHARE, seed: int =
     return corpus.withColumn("split", F.when(seeded_draw("line_id", seed) < test_share, TEST).otherwise(TRAIN))
 
 
+def with_validation(split: DataFrame, held_out_share: float = HELD_OUT_SHARE, seed: int = 0) -> DataFrame:
+    """Move training rows to the ``validation`` split, until that and the test split have a share of all rows."""
+    is_drawn = (F.col("split") == TRAIN) & (seeded_draw("line_id", seed) < held_out_share)
+    return split.withColumn("split", F.when(is_drawn, VALIDATION).otherwise(F.col("split")))
+
+
 def split_corpus(corpus: DataFrame, test_share: float = TEST_SHARE, seed: int = 0) -> DataFrame:
     """The usable labelled rows with their ``label`` and ``split``."""
     return with_holdout(accepted(check_corpus(corpus)), test_share, seed)

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickmood import schemas
 from tickmood.functions.labels import Nudge
 from tickmood.functions.words import pad_sequence
 from tickmood.models.bundle import Bundle
 from tickmood.models.recurrent import SequenceModel
 from tickmood.models.registry import Serving
 from tickmood.models.sentiment import TermClassifier, WordWeights
+from tickmood.models.word_vectors import WordVectorModel
 from tickmood.operators.decoding import valid_bars
 from tickmood.operators.dictionary import Dictionary
 from tickmood.operators.moves import nudge_labels
@@ -43,14 +45,28 @@ def clean_articles(messages: DataFrame, lexicon: DataFrame) -> DataFrame:
     return cleaned.select("msg_id", "clean_text", "n_tokens", "n_unlisted")
 
 
-def encode_articles(messages: DataFrame, lexicon: DataFrame, word_index: DataFrame, output: str) -> DataFrame:
+def encode_articles(
+    messages: DataFrame, lexicon: DataFrame, word_index: DataFrame, output: str, length: int = SEQUENCE_LENGTH
+) -> DataFrame:
     """Write each article's left-padded ``sequence`` of word ids. Returns the ids without the padding."""
-    encoded = checkpointed(word_sequences(clean_articles(messages, lexicon), "msg_id", word_index))
-    padded = encoded.select("msg_id", pad_sequence("word_ids", SEQUENCE_LENGTH).alias("sequence"))
+    encoded = checkpointed(word_sequences(clean_articles(messages, lexicon), "msg_id", word_index, length))
+    padded = encoded.select("msg_id", pad_sequence("word_ids", length).alias("sequence"))
     Journal(messages.sparkSession, output).replace(padded)
     return encoded
 
 
+def label_sequences(messages: DataFrame, lexicon: DataFrame, model: WordVectorModel, output: str) -> DataFrame:
+    """Encode articles by a sequence model's own word index, and score the sequences as they were written.
+
+    The tables ``sequences`` and ``labels`` under ``output`` are replaced. Returns the latter.
+    """
+    sequences = Journal(messages.sparkSession, f"{output}/sequences", schemas.SEQUENCES)
+    labels = Journal(messages.sparkSession, f"{output}/labels", schemas.SEQUENCE_LABELS)
+    encode_articles(messages, lexicon, model.word_index, sequences.path, model.length)
+    labels.replace(model.score(sequences.read(), "msg_id"))
+    return labels.read()
+
+
 def _report_unserved(bars: DataFrame, served: DataFrame, path: str) -> None:
     symbols = bars.groupBy("symbol").agg(F.count("*").alias("n_bars"))
     Journal(bars.sparkSession, path).replace(symbols.join(served, "symbol", "left_anti"))

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmood.functions.labels import one_hot
+from tickmood.models.word_vectors import WordVectorModel
 from tickmood.operators.dictionary import Dictionary
 from tickmood.operators.news import described_articles
 from tickmood.operators.series import TRAIN, in_split
 from tickmood.operators.text import clean_text, fit_vocabulary, rank_words, split_corpus, term_counts, tokenize
-from tickmood.plans.scoring import clean_articles, encode_articles
+from tickmood.plans.scoring import clean_articles, encode_articles, label_sequences
 from tickmood.plans.sentiment_training import clean_corpus
+from tickmood.queries.defaults import PLACE_WEIGHTS
 from tickmood.sources.tables import load_table
 from tickmood.workspace import checkpointed, scratch_folder
 
@@ -77,3 +79,11 @@ def padded_word_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each description as word ids, which are also written out padded to a sequence model's length."""
     messages, lexicon = load_table(spark, data_dir, "article_messages"), load_table(spark, data_dir, "lexicon")
     return encode_articles(messages, lexicon, fit_word_index(spark, data_dir), scratch_folder(spark, "sequences"))
+
+
+def label_word_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each description's label from its padded word ids, by a saved sequence model over the lexicon's weights."""
+    work, lexicon = scratch_folder(spark, "sequence-labels"), load_table(spark, data_dir, "lexicon")
+    WordVectorModel.of_lexicon(fit_word_index(spark, data_dir), lexicon, PLACE_WEIGHTS).save(spark, f"{work}/model")
+    model = WordVectorModel.load(spark, f"{work}/model")
+    return label_sequences(load_table(spark, data_dir, "article_messages"), lexicon, model, work)

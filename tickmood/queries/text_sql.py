@@ -90,3 +90,17 @@ known AS (
 SELECT msg_id, coalesce(ids[greatest(len(ids) - 3999, 1):], []) AS word_ids,
     coalesce(len(ids), 0)::INTEGER AS n_known, (4000 - len(word_ids))::INTEGER AS n_padding
 FROM worded LEFT JOIN known USING (msg_id)"""
+
+SEQUENCE_LABELS = f"""
+WITH sequences AS MATERIALIZED ({WORD_SEQUENCES}),
+placed AS (
+    SELECT msg_id, unnest(word_ids) AS word_id, 1 + unnest(range(n_padding + 1, 4001)) % 3 AS weight FROM sequences),
+means AS (
+    SELECT msg_id, [sum(weight * w_negative), sum(weight * w_neutral), sum(weight * w_positive)] AS sums,
+        sum(weight) AS total
+    FROM placed LEFT JOIN (FROM ({WORD_INDEX}) JOIN lexicon USING (word)) USING (word_id) GROUP BY msg_id)
+SELECT msg_id, n_words, pooled, [exp(x) / list_sum([exp(y) FOR y IN pooled]) FOR x IN pooled] AS scores,
+    ['Negative', 'Neutral', 'Positive'][list_position(pooled, list_max(pooled))] AS raw_sentiment
+FROM (
+    SELECT msg_id, len(word_ids)::INTEGER AS n_words, [coalesce(sums[i] / total, 0) FOR i IN [1, 2, 3]] AS pooled
+    FROM sequences LEFT JOIN means USING (msg_id))"""
