@@ -50,7 +50,7 @@ def test_from_landed_feeds_to_the_dashboard(spark, work, run, landed, data_dirs,
     run("deploy-weights --registry @registry --model last")
     run(
         "stream-forecasts --bars @bar-topic --registry @registry --archive @archive --forecasts @forecasts"
-        " --rejects @r1 --progress @p2 --start-day 2024-05-01"
+        " --rejects @r1 --progress @p2 --start-day 2024-05-01 --repair"
     )
     run("collect-articles --pages @pages --topic @news-topic --rejects @r2")
     run(
@@ -151,6 +151,9 @@ def test_a_story_fetched_twice_is_kept_once(spark, work, run, landed):
     run("collect-articles --pages @pages --topic @topic --rejects @r2")
     run("stream-new-articles --topic @topic --articles @articles --progress @progress")
     assert rows(tables.article_table(spark, f"{work}/articles").read(), "msg_id", "title") == [(0, "A")]
+    run("index-articles --articles @topic --index @index")
+    run("search-index --index @index --keyword LAT --start 2024-05-01 --end 2024-05-01 --save-to @found")
+    assert rows(spark.read.json(f"{work}/found"), "msg_id", "in_description") == [(0, True), (1, True)]
 
 
 def test_from_a_price_file_to_a_promoted_model(work, run, capsys):

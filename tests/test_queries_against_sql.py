@@ -42,6 +42,7 @@ SQL = {
     bars.trailing_price_windows: bars_sql.TRAILING_WINDOWS,
     bars.backfill_forecasts: bars_sql.BACKFILLED_FORECASTS,
     store.forecast_table_range_read: store_sql.WATCHED_RECORDS,
+    store.export_forecast_table: store_sql.LAST_WRITTEN_RECORDS,
     store.restore_store_from_archive: store_sql.RESTORED_RECORDS,
     store.warm_start_history: store_sql.WARM_START_PRICES,
     store.stored_forecast_accuracy: store_sql.MONTHLY_ACCURACY,
@@ -56,6 +57,7 @@ SQL = {
     reports.sentiment_price_correlation: reports_sql.SENTIMENT_RETURN_CORRELATION,
     reports.raw_feeds_to_overview: reports_sql.REBUILT_OVERVIEW,
     news.search_articles: news_sql.FOUND_ARTICLES,
+    news.search_indexed_articles: news_sql.FOUND_ARTICLES,
     news.top_articles: news_sql.POPULAR_ARTICLES,
     news.sentiment_by_source: news_sql.SOURCE_SENTIMENT,
     news.sentiment_by_day: news_sql.DAILY_SENTIMENT,
@@ -73,6 +75,7 @@ SQL = {
     text.term_count_vectors: text_sql.TERM_COUNTS,
     text.fit_word_index: text_sql.WORD_INDEX,
     text.padded_word_sequences: text_sql.WORD_SEQUENCES,
+    text.label_word_sequences: text_sql.SEQUENCE_LABELS,
     series.archive_day_runs: series_sql.DAY_RUNS,
     series.continuous_training_days: series_sql.CONTINUOUS_DAYS,
     series.chronological_split: series_sql.SPLIT_CLOSES,
@@ -97,6 +100,7 @@ SQL = {
     streams.stream_market_overview: streams_sql.OVERVIEW_OF_ALL_DAYS,
     streams.overview_follows_corrections: streams_sql.CORRECTED_OVERVIEW,
     streams.serve_subscribed_feed: streams_sql.SUBSCRIBED_FORECASTS,
+    streams.late_frames_reach_dashboard: streams_sql.REPAIRED_FORECASTS,
     streams.stream_responses_to_news: streams_sql.COLLECTED_NEWS,
 }
 

@@ -13,7 +13,8 @@ from tickmood.commands import inputs
 from tickmood.functions.labels import Nudge
 from tickmood.models.registry import Registry
 from tickmood.operators.bars import daily_closes, trade_bars
-from tickmood.plans import ingestion, maintenance
+from tickmood.plans import export, ingestion, maintenance
+from tickmood.plans.article_index import ArticleIndex
 from tickmood.ranges import DayRange
 from tickmood.sources.archive import append_archive
 from tickmood.sources.day_table import Changes
@@ -31,6 +32,15 @@ def import_table(spark: SparkSession, kind: str, plain: str, table: str, load: s
     open_table(spark, table).append(open_table(spark, plain).read(), load)
 
 
+def export_table(spark: SparkSession, kind: str, table: str, output: str, history: str | None = None) -> str:
+    """Bring a plain day-partitioned Parquet copy of a table of trades, bars, forecasts or news up to date.
+
+    Earlier versions of its days are kept in the history, a folder that by default lies beside the output.
+    """
+    changed = export.export_table(inputs.chosen(kind, _TABLES)(spark, table), output, history)
+    return f"{len(changed)} days changed"
+
+
 def list_superseded(spark: SparkSession, kind: str, table: str) -> str:
     """List the folders of a table that replacements and merges have superseded, for a retention job to remove."""
     return "\n".join(inputs.chosen(kind, _TABLES)(spark, table).superseded_folders())
@@ -85,6 +95,12 @@ def collect_articles(
     return publish_new_responses(inputs.follow_pages(spark, pages), destination, rejects, progress)
 
 
+def index_articles(spark: SparkSession, articles: str, index: str, *, progress: str | None = None) -> StreamingQuery:
+    """Add the messages of an article topic that are not indexed yet to an index for search-index."""
+    progress = progress or inputs.default_progress(spark, articles, index)
+    return runner.start(inputs.follow_articles(spark, articles), ArticleIndex(spark, index).add, progress)
+
+
 def merge_stories(spark: SparkSession, pages: str, stories: str, rejects: str, load: str) -> None:
     """Insert or update the stories of landed search responses in the story table."""
     ingestion.merge_stories(inputs.open_pages(spark, pages), stories, rejects, load)
@@ -100,12 +116,12 @@ def export_archive(spark: SparkSession, forecasts: str, archive: str, *, progres
     """Append the stored forecasts that are new or have changed since the last export to the JSON-lines archive."""
     archived = [name for name in schemas.column_names(schemas.FORECASTS) if name != "row_id"]
 
-    def export(changes: Changes, name: str) -> None:
+    def append(changes: Changes, name: str) -> None:
         records, displaced = changes.rows.select(*archived), changes.displaced.select(*archived)
         append_archive(records.exceptAll(displaced) if changes.replaced else records, archive, name)
 
     progress = progress or inputs.default_progress(spark, forecasts, archive)
-    return runner.start_on_changes([forecast_table(spark, forecasts)], export, progress)
+    return runner.start_on_changes([forecast_table(spark, forecasts)], append, progress)
 
 
 def restore(spark: SparkSession, archive: str, forecasts: str, rejects: str, load: str) -> None:
@@ -113,6 +129,11 @@ def restore(spark: SparkSession, archive: str, forecasts: str, rejects: str, loa
     maintenance.restore_from_archive(inputs.open_archive(spark, archive), forecasts, rejects, load)
 
 
+def collapse_replays(spark: SparkSession, forecasts: str) -> None:
+    """Keep only the last written of the stored forecasts with one symbol and time."""
+    maintenance.collapse_replays(forecast_table(spark, forecasts))
+
+
 def compact_news(spark: SparkSession, news: str, output: str) -> None:
     """Keep only the latest copy of each stored article. The output may be the news table itself."""
     maintenance.compact_news(news_table(spark, news).read(), output)

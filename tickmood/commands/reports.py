@@ -9,6 +9,7 @@ from tickmood.functions.times import UTC
 from tickmood.operators.news import most_popular, search
 from tickmood.operators.overview import overview
 from tickmood.plans import reports
+from tickmood.plans.article_index import ArticleIndex
 from tickmood.ranges import DayRange, MinuteRange
 from tickmood.sources.tables import forecast_table, news_table
 
@@ -74,3 +75,10 @@ def search_articles(
     period = DayRange.parse(start, end)
     matches = search(inputs.open_searchable(spark, articles, period), keyword, period, language)
     return matches if top is None else most_popular(matches, top)
+
+
+def search_index(
+    spark: SparkSession, index: str, keyword: str, start: str, end: str, language: str | None = None
+) -> DataFrame:
+    """Find the articles that mention a keyword through the index that index-articles keeps."""
+    return ArticleIndex(spark, index).search(keyword, DayRange.parse(start, end), language)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickmood.functions.columns import last_row
 from tickmood.functions.labels import Nudge
 from tickmood.models.registry import Serving
 from tickmood.operators.bars import Cadence, check_trades, merge_bars, trade_bars
@@ -56,6 +57,19 @@ def restore_from_archive(lines: DataFrame, forecasts: str, rejects: str, load: s
         table.replace_all(merge_archive(stored, accepted(records)), f"restore-{load}")
 
 
+def collapse_replays(forecasts: DayTable) -> None:
+    """Of stored forecasts with one symbol and time, keep the last written, rewriting only the days that have such.
+
+    Rows without a symbol or time all stay.
+    """
+    key = ["symbol", "ts"]
+    if days := forecasts.days_of(forecasts.read().where(is_placed()).groupBy(*key).count().where("count > 1")):
+        stored = forecasts.read_days(days)
+        last = last_row("row_id", *stored.drop("row_id", *key).columns).alias("last")
+        kept = stored.where(is_placed()).groupBy(*key).agg(last).select(*key, "last.*")
+        forecasts.replace_days(kept.unionByName(stored.where(~is_placed())))
+
+
 def compact_news(stored: DataFrame, news: str) -> None:
     """Write each stored article's latest copy to the news table, which may be where they came from."""
     news_table(stored.sparkSession, news).replace_days(latest_copies(stored))

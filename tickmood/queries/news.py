@@ -21,12 +21,15 @@ from tickmood.operators.news import (
     source_sentiment,
 )
 from tickmood.operators.text import check_corpus
+from tickmood.plans.article_index import ArticleIndex
 from tickmood.plans.maintenance import compact_news, rescore_news
 from tickmood.plans.scoring import score_articles
-from tickmood.queries.defaults import KEYWORD, LEAD_SYMBOL, REPORT_DAYS
+from tickmood.queries.defaults import KEYWORD, LEAD_SYMBOL, REPORT_DAYS, WEEKLY_FETCHES, in_loads
 from tickmood.sources.tables import load_table, news_table
 from tickmood.workspace import scratch_folder
 
+_MATCH = ["msg_id", "title", "source", "published_at", "in_title", "in_description"]
+
 
 def _deployed_model(spark: SparkSession, data_dir: str) -> WordWeights:
     return WordWeights(load_table(spark, data_dir, "lexicon"))
@@ -40,7 +43,16 @@ def _labelled_once(spark: SparkSession, data_dir: str, articles: DataFrame) -> D
 def search_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The English articles of some days that mention the keyword."""
     matches = search(load_table(spark, data_dir, "article_messages"), KEYWORD, REPORT_DAYS)
-    return matches.select("msg_id", "title", "source", "published_at", "in_title", "in_description")
+    return matches.select(*_MATCH)
+
+
+def search_indexed_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same articles, found through a trigram index that was built fetch by fetch."""
+    index = ArticleIndex(spark, scratch_folder(spark, "article-index"))
+    messages = load_table(spark, data_dir, "article_messages")
+    for name, load in in_loads(messages, "retrieved_at", *WEEKLY_FETCHES).items():
+        index.add(load, name)
+    return index.search(KEYWORD, REPORT_DAYS).select(*_MATCH)
 
 
 def top_articles(spark: SparkSession, data_dir: str) -> DataFrame:

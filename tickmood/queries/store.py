@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickmood import schemas
 from tickmood.functions.times import date_parts, day_of, wall_clock
 from tickmood.operators.bars import keep_symbols
 from tickmood.operators.forecasts import daily_prices, monthly_accuracy
 from tickmood.operators.moves import forecast_moves, move_bounds
 from tickmood.operators.windows import warm_start
-from tickmood.plans.maintenance import restore_from_archive
-from tickmood.queries.defaults import LOCAL_ZONE, SERVING_START, WATCHED_DAYS, WATCHED_SYMBOLS
+from tickmood.plans.export import export_table
+from tickmood.plans.maintenance import collapse_replays, restore_from_archive
+from tickmood.queries.defaults import LOCAL_ZONE, SERVING_START, WATCHED_DAYS, WATCHED_SYMBOLS, in_loads
 from tickmood.sources.tables import forecast_table, load_table
 from tickmood.workspace import scratch_folder
 
@@ -26,6 +28,18 @@ def forecast_table_range_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("row_id", day_of("ts").alias("day"), *_RECORD)
 
 
+def export_forecast_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What an outside reader finds in the export of the store, after two loads and the removal of its replays."""
+    work = scratch_folder(spark, "export")
+    table, export = forecast_table(spark, f"{work}/forecasts"), f"{work}/export"
+    for name, load in in_loads(load_table(spark, data_dir, "forecast_store"), "ts", "2024-04-01").items():
+        table.append(load, name)
+        export_table(table, export)
+    collapse_replays(table)
+    export_table(table, export)
+    return spark.read.schema(f"{schemas.FORECASTS}, day date").parquet(export).select("row_id", "day", *_RECORD)
+
+
 def restore_store_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the store with the archive merged in: where each record came from and whether they agree."""
     work = scratch_folder(spark, "restore")

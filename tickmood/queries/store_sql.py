@@ -67,3 +67,9 @@ SELECT symbol, count(*) AS n_moves,
     min(change) FILTER (change < 0) AS lowest, arg_min(day, (change, day)) FILTER (change < 0) AS lowest_day,
     count(*) FILTER (change > 5983.2 OR change < -5643.4) AS n_beyond
 FROM ({FORECAST_MOVES}) WHERE change IS NOT NULL GROUP BY ALL"""
+
+LAST_WRITTEN_RECORDS = f"""
+SELECT row_id, {utc("ts")}::DATE AS day, symbol, {utc("ts")} AS ts, price, {utc("prediction_time")} AS prediction_time,
+    predicted_price, volume
+FROM forecast_store
+QUALIFY symbol IS NULL OR ts IS NULL OR row_id = max(row_id) OVER (PARTITION BY symbol, ts)"""
