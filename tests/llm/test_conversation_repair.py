@@ -18,6 +18,7 @@ from tickmood.llm.conversation_repair import repair_conversations, transcript_di
 from tickmood.llm.repair_grammar import EditCosts, RepairParser, cheapest
 
 SCHEMA = "conv_id bigint, turn bigint, role string, text string"
+ORDERLY = re.compile("(s?(ua)+)?")
 ROLES = ["user", "assistant"] * 4 + ["system", "tool", "admin", "User", "", None]
 TEXTS = ["Yes.", "Really?", "So it is! \n", "and then", "Ends in a wide space. ", "", " \t\x0b", None]
 
@@ -45,7 +46,7 @@ def exhaustive(kinds, costs):
     inserts = [("I" * len(initials), costs.insert * len(initials), initials) for initials in ("", "u", "a", "ua", "au")]
     slots = [inserts, *(slot for kind in kinds for slot in (options(kind, costs), inserts))]
     repairs = (tuple(zip(*edits)) for edits in itertools.product(*slots))
-    return min((sum(paid), "".join(audit)) for audit, paid, left in repairs if re.fullmatch("(s?(ua)+)?", "".join(left)))
+    return min((sum(paid), "".join(audit)) for audit, paid, left in repairs if ORDERLY.fullmatch("".join(left)))
 
 
 def left_to_right(kinds, costs=EditCosts()):
@@ -68,7 +69,8 @@ def left_to_right(kinds, costs=EditCosts()):
 def plain_repair(turns):
     """The report's values and the repaired rows, for one conversation's (turn, role, text)."""
     filled = [(turn, *(" " if value is None else value for value in said)) for turn, *said in turns]
-    turns, seen, faults, kinds = sorted(filled, key=lambda row: (row[0] is not None, row[0] or 0, row[1:])), set(), [], ""
+    turns = sorted(filled, key=lambda row: (row[0] is not None, row[0] or 0, row[1:]))
+    seen, faults, kinds = set(), [], ""
     for _, role, text in turns:
         ending, initial = text.rstrip(" \t\n\x0b\x0c\r")[-1:], role[:1] if role[:1] in [*"sua"] else "o"
         faults.append("b" if not ending else "d" if (role, text) in seen else "" if ending in ".!?" else "t")
@@ -102,12 +104,9 @@ def test_stacked_charts_of_any_width_lose_no_derivation(kinds, costs, width):
     assert cheapest(RepairParser(costs, width).parse(kinds)) == left_to_right(kinds, costs)
 
 
-@pytest.mark.parametrize(
-    ("kinds", "repair"),
-    [("sua", (0, "KKK")), ("uu", (1, "KR")), ("uua", (2, "DKK")), ("s", (2, "D")), ("uA", (4, "DD")), ("uxa", (2, "KDK"))],
-)
-def test_repairs_worked_by_hand(kinds, repair):
-    assert cheapest(RepairParser().parse(kinds)) == repair
+def test_repairs_worked_by_hand():
+    repairs = {"sua": (0, "KKK"), "uu": (1, "KR"), "uua": (2, "DKK"), "s": (2, "D"), "uA": (4, "DD"), "uxa": (2, "KDK")}
+    assert {kinds: cheapest(RepairParser().parse(kinds)) for kinds in repairs} == repairs
 
 
 @pytest.mark.parametrize(("given_turns", "stretch_turns"), [(TURNS, 1000), (TURNS, 5), ([], 5)])

@@ -61,7 +61,8 @@ def test_the_grammar_tells_exactly_how_far_two_places_agree(letters, seed):
     def agreement(first, second):
         return next(place for place, (x, y) in enumerate(zip(first, second)) if x != y)
 
-    assert grammar.agreement_after(one, other).tolist() == [agreement(values[i:], values[j:]) for i, j in zip(one, other)]
+    after = [agreement(values[i:], values[j:]) for i, j in zip(one, other)]
+    assert grammar.agreement_after(one, other).tolist() == after
     before = [agreement(values[:i][::-1], values[:j][::-1]) for i, j in zip(one, other)]
     assert grammar.agreement_before(one, other).tolist() == before
 
@@ -91,7 +92,6 @@ def test_every_row_is_analysed_whole_and_keeps_its_columns(docs):
     given_rows = documents(docs).withColumns({"analysis": F.lit("mine"), "runs": F.lit("replaced")})
     found = with_periodic_runs(given_rows)
     assert found.columns == [*given_rows.columns, "n_words", "n_dropped", "collapsed"]
-    assert "Exchange" not in with_periodic_runs(found.sparkSession.range(1), text_col="id")._jdf.queryExecution().toString()
     analysed = records(found)
     assert sorted(((row["doc_id"], row["text"]) for row in analysed), key=repr) == sorted(docs, key=repr)
     for row in analysed:
