@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 from tests.building import frame
 from tests.comparing import rows
 from tests.llm.corpus import documents, edited, odd_documents, prose
-from tickmood.llm import jaccard_join
+from tickmood.llm import jaccard_join, shingle_order
 from tickmood.llm.arrays import Ragged
 from tickmood.llm.components import connected_components
 from tickmood.llm.jaccard_join import jaccard_components, jaccard_links, overlap
@@ -121,3 +122,14 @@ def test_the_suffix_filter_never_rejects_a_sufficient_overlap(size):
         common = len(np.intersect1d(x, y))
         assert overlap(x, y, common) == common
     assert size == 1 or overlap(x, y, size) == 0 < common
+
+
+def test_counts_that_pass_through_relays_give_the_same_order(monkeypatch):
+    texts = documents((doc_id, edited(prose(doc_id % 20, 80), doc_id % 3, doc_id)) for doc_id in range(100))
+
+    def ranked():
+        return rows(shingle_order.rank_shingles(texts.select("doc_id", "text"), 3, Fraction(1, 2), bucket_bytes=3000))
+
+    direct = ranked()
+    monkeypatch.setattr(shingle_order, "_MOST_RECEIVERS", 3)
+    assert ranked() == direct and sum(shared is not None for *_, shared in direct) > 50

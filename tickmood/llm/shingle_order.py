@@ -4,11 +4,16 @@ Documents are dealt into buckets. A bucket counts its own shingles and sends eac
 so a shingle that is everywhere costs one entry per bucket. Owners add the counts up and answer in the order in
 which they were asked. Counts are kept per cell of 32 bits and an owner. Shingles that share a cell look more
 frequent than they are, which can only change their order, never a result.
+
+No bucket writes to more than a fixed number of others, or messages would thin out to single shingles on a large
+corpus. They take as many hops as that needs, through relays that add up what they pass on, and answers retrace them.
 """
 
 from __future__ import annotations
 
 import hashlib
+import itertools
+import math
 from fractions import Fraction
 
 import numpy as np
@@ -21,6 +26,9 @@ from tickmood.llm.words import shingle_sets
 from tickmood.workspace import checkpointed, overridden
 
 _RANKED = "doc_id long, n_shingles long, twin long, set_key binary, shared binary"
+_MESSAGES = "sender long, receiver long, cells binary, counts binary"
+_ANSWERS = "sender long, receiver long, levels binary"
+_MOST_RECEIVERS = 4096
 _LEVEL_SHIFT, _TOP_LEVEL = 57, 63
 
 
@@ -36,18 +44,18 @@ def rank_shingles(texts: DataFrame, size: int, threshold: Fraction, bucket_bytes
     total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_buckets = max(-(-total_bytes // bucket_bytes), spark.sparkContext.defaultParallelism)
     buckets = texts.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_buckets))).groupBy("bucket")
+    hops = next(hops for hops in itertools.count(1) if _MOST_RECEIVERS**hops >= n_buckets)
+    fan_out = min(math.ceil(n_buckets ** (1 / hops)), _MOST_RECEIVERS)
+    owners, stride = fan_out**hops, fan_out ** (hops - 1)
 
     def count(docs: pa.Table) -> pa.Table:
-        return _counts(docs["bucket"][0], _cells(_sets(docs, size), n_buckets))
+        return _messages(docs["bucket"][0], *np.unique(_cells(_sets(docs, size), owners), return_counts=True), stride)
 
     def rank(docs: pa.Table, answers: pa.Table) -> pa.Table:
         sets = _sets(docs, size)
-        _, asked_as = np.unique(_cells(sets, n_buckets), return_inverse=True)
-        levels = Ragged.of_bytes(answers.sort_by("owner")["levels"].combine_chunks()).values[asked_as]
-        return _ranked(docs["doc_id"], sets, levels, threshold)
+        return _ranked(docs["doc_id"], sets, _answered(_cells(sets, owners), answers), threshold)
 
-    counts = buckets.applyInArrow(count, "sender long, owner long, cells binary, counts binary")
-    answers = counts.groupBy("owner").applyInArrow(_levels, "sender long, owner long, levels binary")
+    answers = _exchange(buckets.applyInArrow(count, _MESSAGES), fan_out, stride)
     # These shuffles are the large ones, and nothing needs their files once the checkpoint is written.
     with overridden(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
         return checkpointed(buckets.cogroup(answers.groupBy("sender")).applyInArrow(rank, _RANKED))
@@ -63,26 +71,61 @@ def _cells(sets: Ragged, owners: int) -> np.ndarray:
     return (owner << 32 | sets.values & 0xFFFFFFFF).view(np.int64)
 
 
-def _counts(sender: pa.Scalar, cells: np.ndarray) -> pa.Table:
-    cells, counts = np.unique(cells, return_counts=True)
-    cuts = np.flatnonzero(np.r_[run_starts(cells >> 32), True])
+def _exchange(messages: DataFrame, fan_out: int, stride: int) -> DataFrame:
+    """The answers to messages whose receivers each stand for ``stride`` owners."""
+    receivers = messages.groupBy("receiver")
+    if stride == 1:
+        return receivers.applyInArrow(_levels, _ANSWERS)
+
+    def pass_on(received: pa.Table) -> pa.Table:
+        cells, _, totals = _totals(received, np.int64)
+        return _messages(received["receiver"][0], cells, totals, stride // fan_out)
+
+    def pass_back(received: pa.Table, answers: pa.Table) -> pa.Table:
+        return _answers(received, _answered(_unpacked(received, "cells", np.int64).values, answers))
+
+    answers = _exchange(receivers.applyInArrow(pass_on, _MESSAGES), fan_out, stride // fan_out)
+    return receivers.cogroup(answers.groupBy("sender")).applyInArrow(pass_back, _ANSWERS)
+
+
+def _messages(sender: pa.Scalar, cells: np.ndarray, counts: np.ndarray, stride: int) -> pa.Table:
+    """Ascending cells, for one receiver among each ``stride`` owners. An owner need not be told its own number."""
+    first_owners = (cells >> 32) // stride * stride
+    cuts = np.flatnonzero(np.r_[run_starts(first_owners), True])
     return pa.table(
         {
             "sender": pa.repeat(sender, len(cuts) - 1),
-            "owner": cells[cuts[:-1]] >> 32,
-            "cells": Ragged(cells.astype(np.uint32), cuts).as_binary(),
-            "counts": Ragged(counts.astype(np.uint32), cuts).as_binary(),
+            "receiver": first_owners[cuts[:-1]] + sender.as_py() % stride,
+            "cells": Ragged(cells.astype(np.uint32) if stride == 1 else cells, cuts).as_binary(),
+            "counts": Ragged(counts.clip(max=2**32 - 1).astype(np.uint32), cuts).as_binary(),
         }
     )
 
 
-def _levels(messages: pa.Table) -> pa.Table:
+def _unpacked(messages: pa.Table, column: str, dtype: type = np.uint8) -> Ragged:
+    return Ragged.of_bytes(messages[column].combine_chunks(), dtype)
+
+
+def _totals(received: pa.Table, dtype: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct cells of some messages, each entry's place among them, and their summed counts."""
+    cells, which = np.unique(_unpacked(received, "cells", dtype).values, return_inverse=True)
+    return cells, which, np.bincount(which, _unpacked(received, "counts", np.uint32).values)
+
+
+def _levels(received: pa.Table) -> pa.Table:
     """For each cell asked about, its total count on a logarithmic scale on which only a count of 1 is level 0."""
-    cells, counts = (Ragged.of_bytes(messages[name].combine_chunks(), np.uint32) for name in ("cells", "counts"))
-    _, which = np.unique(cells.values, return_inverse=True)
-    levels = np.minimum(np.ceil(2 * np.log2(np.bincount(which, counts.values))), _TOP_LEVEL).astype(np.uint8)
-    answers = Ragged(levels[which], cells.offsets).as_binary()
-    return messages.select(["sender", "owner"]).append_column("levels", answers)
+    _, which, totals = _totals(received, np.uint32)
+    return _answers(received, np.minimum(np.ceil(2 * np.log2(totals)), _TOP_LEVEL).astype(np.uint8)[which])
+
+
+def _answers(received: pa.Table, levels: np.ndarray) -> pa.Table:
+    by_message = Ragged(levels, _unpacked(received, "counts", np.uint32).offsets).as_binary()
+    return received.select(["sender", "receiver"]).append_column("levels", by_message)
+
+
+def _answered(cells: np.ndarray, answers: pa.Table) -> np.ndarray:
+    """The level of each cell, from the answers about the distinct ones."""
+    return _unpacked(answers.sort_by("receiver"), "levels").values[np.unique(cells, return_inverse=True)[1]]
 
 
 def _ranked(doc_ids: pa.ChunkedArray, sets: Ragged, levels: np.ndarray, threshold: Fraction) -> pa.Table:
