@@ -107,4 +107,5 @@ def test_piece_digests_are_the_librarys(result, texts):
     for doc_id, ids in zip(texts, library.encode(list(texts.values()))):
         shown = ",".join(map(str, ids)), library.decode(ids)
         expected.append((doc_id, len(ids), *(hashlib.sha256(text.encode()).hexdigest() for text in shown)))
-    assert rows(result) == expected
+    assert rows(result.drop("spans_xxhash64")) == expected
+    assert len(set(rows(result, "ids_sha256", "spans_xxhash64"))) == len(set(rows(result, "ids_sha256")))

@@ -122,13 +122,14 @@ def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's number of SentencePiece ids, with digests of them and of the text that they decode to."""
+    """Each document's number of SentencePiece ids, with digests of them, their decoded text and their byte spans."""
     model_path = tokenizer_file("piece_bpe_32k.model")
     return encode_pieces(_table(spark, data_dir, "documents"), model_path, with_decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.xxhash64("begins", "ends").alias("spans_xxhash64"),
     )
 
 
