@@ -10,7 +10,7 @@ import pytest
 from pyarrow.fs import LocalFileSystem
 
 from tickmood.sources import journal_source
-from tickmood.sources.journal_source import NOTICE, JournalReader, Subscription, write_folder
+from tickmood.sources.journal_source import NOTICE, JournalReader, Subscription, position_in, write_folder
 
 SCHEMA = pa.schema({"n": pa.int64(), "at": pa.timestamp("us", "UTC")})
 
@@ -28,21 +28,23 @@ def write(work):
 
 @pytest.fixture
 def reader(work):
-    def start(**wanted):
-        places = Path(work, "a journal").as_uri(), Path(work, "progress", "bookmark").as_uri()
-        return JournalReader(Subscription(*places, 3, r"[^/]*\.parquet", **wanted), SCHEMA)
+    def start(*logged, **wanted):
+        location = Path(work, "a journal").as_uri()
+        position = position_in(logged, location)
+        return JournalReader(Subscription(location, position, 3, r"[^/]*\.parquet", **wanted), SCHEMA)
 
     return start
 
 
-def test_a_backlog_comes_in_bounded_batches_across_restarts_even_if_the_bookmark_is_torn(work, write, reader):
+def test_a_backlog_comes_in_bounded_batches_across_restarts_and_an_offset_never_goes_back(write, reader):
     first = reader()
     assert first.latestOffset() == first.initialOffset()
     for number in range(14):
         write(number)
-    assert [own.latestOffset()["writes"] for own in (first, first, reader())] == [3, 6, 9]
-    Path(work, "progress", "bookmark").write_text('{"wri')
-    assert [reader().latestOffset()["writes"] for _ in range(2)] == [14, 14]
+    offsets = [first.latestOffset(), first.latestOffset()]
+    offsets.append(reader({"logOffset": 0}, offsets[-1]).latestOffset())
+    offsets.append(reader(offsets[-1] | {"journal": "file:///before/a/move"}).latestOffset())
+    assert [offset["writes"] for offset in offsets] == [3, 6, 9, 14]
 
 
 def test_a_trigger_asks_no_more_after_two_thousand_writes_than_after_two(write, reader, monkeypatch):
@@ -55,14 +57,12 @@ def test_a_trigger_asks_no_more_after_two_thousand_writes_than_after_two(write,
             return found
 
     def cost_of_last(numbers):
-        for number in numbers[:-1]:
+        for number in numbers:
             write(number)
-        while reader().latestOffset()["writes"] < numbers[-1]:
-            pass
-        write(numbers[-1])
         looked_at.clear()
-        restarted = reader()
-        restarted.partitions({"writes": numbers[-1]}, restarted.latestOffset())
+        logged = reader().initialOffset() | {"writes": numbers[-1]}
+        restarted = reader(logged)
+        restarted.partitions(logged, restarted.latestOffset())
         return len(looked_at)
 
     monkeypatch.setattr(journal_source, "_opened", lambda uri: (Watched(), opened(uri)[1]))

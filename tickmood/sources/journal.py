@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickmood.sources import files
-from tickmood.sources.journal_source import NOTICE, JournalSource, Subscription, write_folder
+from tickmood.sources.journal_source import NOTICE, JournalSource, Subscription, position_in, write_folder
 
 APPEND, REPLACE = "append", "replace"
 WRITES_PER_BATCH_SETTING = "spark.tickmood.writesPerBatch"
@@ -60,11 +60,11 @@ class Write:
 class Followed:
     """A stream of a journal's whole writes, with the columns of ``blank``.
 
-    ``open`` makes it a streaming frame, once the job can say in which file the reader may keep its place.
+    ``open`` makes it a streaming frame, given the offsets that its job logged last.
     """
 
     sparkSession: SparkSession
-    open: Callable[[str], DataFrame]
+    open: Callable[[list[dict]], DataFrame]
     blank: DataFrame
 
     @property
@@ -75,7 +75,7 @@ class Followed:
     def transform(self, step: Callable[..., DataFrame], *arguments: object) -> Followed:
         """The stream with a step applied, as for a streaming frame."""
         blank = step(self.blank, *arguments)
-        return Followed(self.sparkSession, lambda bookmark: step(self.open(bookmark), *arguments), blank)
+        return Followed(self.sparkSession, lambda offsets: step(self.open(offsets), *arguments), blank)
 
 
 Stream = DataFrame | Followed
@@ -174,9 +174,9 @@ class Journal:
         return self._subscribe(self.schema, files=rf"{folders}[^/._][^/]*\.parquet", kind=kind)
 
     def _subscribe(self, schema: str, **wanted: str | None) -> Followed:
-        def open_at(bookmark: str) -> DataFrame:
-            places = (files.uri(self.spark, path) for path in (self.path, bookmark))
-            subscription = Subscription(*places, int(self.spark.conf.get(WRITES_PER_BATCH_SETTING, "32")), **wanted)
+        def open_at(offsets: list[dict]) -> DataFrame:
+            location, limit = files.uri(self.spark, self.path), int(self.spark.conf.get(WRITES_PER_BATCH_SETTING, "32"))
+            subscription = Subscription(location, position_in(offsets, location), limit, **wanted)
             reader = self.spark.readStream.format(_registered_source(self.spark)).schema(schema)
             return reader.option("subscription", json.dumps(asdict(subscription))).load()
 

@@ -7,9 +7,10 @@ file source would list them all each time, and remember every file that it has e
 from __future__ import annotations
 
 import json
+import math
 import posixpath
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -33,16 +34,25 @@ def write_folder(journal: str, number: int) -> str:
     return f"{journal}/write={number:09d}"
 
 
+def position_in(offsets: Sequence[dict], location: str) -> int | None:
+    """Where a stream with these logged offsets stands in a journal. ``None`` if it knew that by another name."""
+    own = (offset["writes"] for offset in offsets if offset.get("journal") == location)
+    return max(own, default=None if offsets else 0)
+
+
 @dataclass(frozen=True)
 class Subscription:
     """What to read of the journal at ``location``, and how many writes at most in one batch.
 
     With ``files``, a pattern of paths within a write, the rows of those Parquet files come, from writes of the given
-    ``kind`` or of any. Without it, each write's notice does. The reader keeps its place in the file ``bookmark``.
+    ``kind`` or of any. Without it, each write's notice does.
+
+    Spark doesn't tell a restarted reader where it stands, which it must know to bound a batch. That is its
+    ``position``. Without one, the first batch takes all that there is.
     """
 
     location: str
-    bookmark: str
+    position: int | None
     writes_per_batch: int
     files: str | None = None
     kind: str | None = None
@@ -66,34 +76,20 @@ class JournalReader(DataSourceStreamReader):
     """Hands out whole writes in order. A task reads one file, or its share of a large file's row groups."""
 
     def __init__(self, wanted: Subscription, schema: pa.Schema):
-        self.wanted, self.schema, self._offered = wanted, schema, None
+        self.wanted, self.schema, self._offered = wanted, schema, wanted.position
 
     def initialOffset(self) -> dict:
         """Before the first write."""
-        return {"writes": 0}
+        return {"journal": self.wanted.location, "writes": 0}
 
     def latestOffset(self) -> dict:
-        """The end of the next batch.
-
-        Spark doesn't tell a restarted reader where it stands, so each answer is noted before it is given. The note
-        only bounds batches. If a failure tore it, the next batch takes everything, which is as right.
-        """
-        (system, journal), (notes, bookmark) = _opened(self.wanted.location), _opened(self.wanted.bookmark)
-        start, room = self._offered, self.wanted.writes_per_batch
-        if start is None:
-            try:
-                start = _read_json(notes, bookmark)["writes"] if _exists(notes, bookmark) else 0
-            except ValueError:
-                start, room = 0, float("inf")
-        end = start
-        while end - start < room and _exists(system, write_folder(journal, end)):
+        """The end of the next batch."""
+        (system, journal), end = _opened(self.wanted.location), self._offered or 0
+        limit = math.inf if self._offered is None else end + self.wanted.writes_per_batch
+        while end < limit and system.get_file_info(write_folder(journal, end)).type != FileType.NotFound:
             end += 1
-        if end > start:
-            notes.create_dir(posixpath.dirname(bookmark))
-            with notes.open_output_stream(bookmark) as note:
-                note.write(json.dumps({"writes": end}).encode())
         self._offered = end
-        return {"writes": end}
+        return self.initialOffset() | {"writes": end}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         """The tasks of a batch. Only its own writes are listed."""
@@ -132,10 +128,6 @@ def _opened(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
 
-def _exists(system: FileSystem, path: str) -> bool:
-    return system.get_file_info(path).type != FileType.NotFound
-
-
 def _read_json(system: FileSystem, path: str) -> dict:
     with system.open_input_stream(path) as file:
         return json.loads(file.read())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack, nullcontext
@@ -95,10 +96,7 @@ def start_stateful(rows: Stream, sink: Sink, progress: str, every: timedelta | N
 
 def saved_state(spark: SparkSession, progress: str, variable: str) -> DataFrame | None:
     """A state variable of a stopped stream, as ``key`` and ``value``. ``None`` if it never ran a batch."""
-    begun, ended = (
-        max((int(path.rpartition("/")[2]) for path in files.matching(spark, f"{log}/[0-9]*")), default=None)
-        for log in (f"{progress}/checkpoint/offsets", f"{progress}/checkpoint/commits")
-    )
+    begun, ended = (_last_batch(spark, progress, log) for log in ("offsets", "commits"))
     if begun != ended:
         raise RuntimeError(f"the stream at {progress} is in the middle of a batch; let it complete that first")
     if ended is None:
@@ -130,11 +128,21 @@ def start_on_changes(
     def changes_of(source: DayTable | DataFrame, own: DataFrame) -> Changes:
         return source.changes(Write.announced(own)) if isinstance(source, DayTable) else Changes(own, own.limit(0))
 
-    merged = side_by_side(*(_opened(stream, progress, place) for place, stream in enumerate(streams)))
+    merged = side_by_side(*(_opened(stream, progress) for stream in streams))
     is_followed = any(isinstance(stream, Followed) for stream in streams)
     rows = Followed(merged.sparkSession, lambda _: merged, merged) if is_followed else merged
     return start(rows, lambda batch, name: sink(*map(changes_of, sources, sides(batch)), name), progress, every)
 
 
-def _opened(rows: Stream, progress: str, place: int = 0) -> DataFrame:
-    return rows.open(f"{progress}/checkpoint/bookmarks/{place}") if isinstance(rows, Followed) else rows
+def _last_batch(spark: SparkSession, progress: str, log: str) -> int | None:
+    entries = files.matching(spark, f"{progress}/checkpoint/{log}/[0-9]*")
+    return max((int(entry.rpartition("/")[2]) for entry in entries), default=None)
+
+
+def _opened(rows: Stream, progress: str) -> DataFrame:
+    if not isinstance(rows, Followed):
+        return rows
+    if (last := _last_batch(rows.sparkSession, progress, "offsets")) is None:
+        return rows.open([])
+    lines = files.read_bytes(rows.sparkSession, f"{progress}/checkpoint/offsets/{last}").splitlines()
+    return rows.open([json.loads(line) for line in lines if line.startswith(b"{")])
