@@ -37,7 +37,7 @@ def corpus():
 def test_the_network_is_chosen_and_served_where_it_validates_better(spark, work, corpus, data_dirs):
     corpus.write.parquet(f"{work}/corpus.parquet")
     lexicon, output = f"{data_dirs['awkward']}/lexicon.parquet", f"{work}/selected"
-    shown = training.select_sentiment(spark, f"{work}/corpus.parquet", lexicon, output, [8], parallelism=2)
+    shown = training.select_sentiment(spark, f"{work}/corpus.parquet", lexicon, output, [32])
     assert "network, test: macro F1 1.0" in shown and shown.endswith("serving network")
     trials = json.loads(Path(output, "selection.json").read_text())["trials"]
     losses = trials["network"]["test"]["losses"]
