@@ -4,14 +4,16 @@ import itertools
 import random
 import re
 from collections import defaultdict
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.building import frame
 from tests.comparing import records, rows
 from tests.llm.corpus import documents, odd_documents, prose
-from tickmood.llm.sharding import histogram_sort, shard_documents
+from tickmood.llm.sharding import histogram_sort, shard_documents, write_shards
 
 
 def by_shard(result):
@@ -31,6 +33,30 @@ def test_bytes_are_balanced_although_one_text_is_a_third_of_all(many_partitions)
     assert all(abs(size - sum(sizes) / 7) <= largest_row for size in sizes)
 
 
+@pytest.mark.parametrize(("long_words", "tolerance"), [(600, 0), (0, 0.1)])
+def test_only_a_group_that_is_too_large_for_the_balance_is_divided(many_partitions, long_words, tolerance):
+    hot, small_groups = prose(1, 30), [prose(seed, 20 + seed % 40) for seed in range(2, 150) for _ in range(6)]
+    texts = [*small_groups, *[hot] * 500, prose(0, long_words)]
+    shards = by_shard(shard_documents(documents(enumerate(texts)), shards=11, tolerance=tolerance))
+    homes = defaultdict(set)
+    for number, shard in shards.items():
+        for row in shard:
+            homes[row["text"]].add(number)
+    assert [text for text, numbers in homes.items() if len(numbers) > 1] == [hot]
+    ends = list(itertools.accumulate(sum(row["size"] for row in shard) for shard in shards.values()))
+    allowed = max(tolerance * ends[-1] / 11, max(len(text.encode()) + 16 for text in texts) / 2)
+    assert all(abs(end - number * ends[-1] / 11) <= allowed for number, end in enumerate(ends, 1))
+
+
+def test_written_shards_hold_every_text_in_slot_order(work, many_partitions):
+    sharded = shard_documents(documents(odd_documents()), shards=3)
+    write_shards(sharded, f"{work}/shards")
+    for number, shard in by_shard(sharded).items():
+        parts = [pq.read_table(file).to_pylist() for file in Path(work).glob(f"shards/shard={number}/*.parquet")]
+        written = [row for part in sorted(parts, key=lambda part: part[0]["slot"]) for row in part]
+        assert [(row["slot"], row["text"]) for row in written] == [(row["slot"], row["text"]) for row in shard]
+
+
 def test_shards_equal_sorting_and_cutting_at_the_nearest_byte(many_partitions):
     chance = random.Random(0)
     sized = [(key, chance.randrange(1, 10**6)) for key in chance.sample(range(-(10**12), 10**12), 500)]

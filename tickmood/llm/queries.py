@@ -53,12 +53,10 @@ def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in one of 40 shards of nearly equal bytes. A null text has the checksum of no bytes."""
-    docs = _table(spark, data_dir, "documents")
-    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
-    return shard_documents(docs.withColumn("text_crc32", checksum), shards=40).select(
+    return shard_documents(_table(spark, data_dir, "documents"), shards=40).select(
         "doc_id",
         "size",
-        "text_crc32",
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
         F.lit("bytes").alias("law"),
         "shard",
         "slot",

@@ -1,8 +1,8 @@
 """Shards of nearly equal bytes by histogram sort, in DataFrame operations alone.
 
 Splitters are searched on a narrow table of keys and sizes. Each pass counts the exact bytes below a list of
-probes, then puts new probes into the buckets where a splitter is still too far from its target. The rows
-themselves move once, when all splitters are known.
+probes, then puts new probes into the buckets where a splitter is still too far from its target. Probes lie between
+keys until a bucket is down to one key that is too heavy. The rows themselves move once, when all splitters are known.
 """
 
 from __future__ import annotations
@@ -42,23 +42,29 @@ def shard_documents(
     """Add ``size``, ``shard`` and ``slot`` to documents, as :func:`histogram_sort` does.
 
     The size is the text's UTF-8 bytes, none for a null, plus the overhead of a record. The order is by a hash
-    of the text, so sources mix and equal texts lie side by side. A group of copies is divided only where the
-    balance needs it. Ids may be null or repeated. Columns with the three new names are replaced, all others stay,
-    and no rows give no rows.
+    of the text, so sources mix and equal texts lie side by side. A group of copies stays in one shard unless it is
+    too large for the balance. Ids may be null or repeated. Columns with the three new names are replaced, all
+    others stay, and no rows give no rows.
     """
     size = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long") + RECORD_OVERHEAD_BYTES
     sized = docs.withColumn("size", size)
     return histogram_sort(sized, F.xxhash64(text_col), F.col(id_col), F.col("size"), shards, tolerance)
 
 
+def write_shards(sharded: DataFrame, path: str) -> None:
+    """Write sharded rows to a new folder as Parquet: a subfolder for each shard with rows, its files in slot order."""
+    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+
+
 def histogram_sort(
     rows: DataFrame, key: Column, tie_breaker: Column, size: Column, shards: int, tolerance: float = 0.002
 ) -> DataFrame:
     """Sort rows by an integer ``key`` into ``shard`` 0, 1, ... and number them by ``slot``, gapless from 0.
 
-    Each boundary is within ``tolerance`` of a shard's bytes from its ideal place, or as near as whole rows
-    allow. A hash of ``tie_breaker`` orders rows with one key, so a hot key spreads over several shards. Rows
-    equal in both stay together in adjacent slots. A null key sorts as 0, and a null size counts as 0.
+    Each boundary is within ``tolerance`` of a shard's bytes from its ideal place, or within half of the largest row.
+    It divides a key's rows only if neither of their ends is that near. A hash of ``tie_breaker`` orders those rows,
+    so a hot key spreads over several shards. Rows equal in both stay together in adjacent slots. A null key sorts
+    as 0, and a null size counts as 0.
 
     All rows and columns are kept; columns named ``shard`` or ``slot`` are replaced. A shard is sorted by several
     tasks if the session has more shuffle partitions than there are shards. With few rows, shards may be empty.
@@ -98,6 +104,7 @@ def find_splitters(sizes: DataFrame, tolerances: Sequence[float]) -> list[Splitt
         return []
     share = buckets[-1][1].bytes_below / (len(tolerances) + 1)
     pending, found = [(share * part, share * tolerance) for part, tolerance in enumerate(tolerances, 1)], []
+    (largest_row,), dividing = sizes.agg(F.max("size")).first(), set()
     while True:
         ends = [upper.bytes_below for _, upper in buckets]
         targets, pending, open_buckets = pending, [], Counter()
@@ -105,17 +112,27 @@ def find_splitters(sizes: DataFrame, tolerances: Sequence[float]) -> list[Splitt
         for target, slack in targets:
             lower, upper = buckets[bisect.bisect_left(ends, target)]
             nearer = lower if target - lower.bytes_below <= upper.bytes_below - target else upper
-            if abs(nearer.bytes_below - target) <= slack or upper.position - lower.position == 1:
+            is_one_key = lower.position // _TIE_SPAN == (upper.position - 1) // _TIE_SPAN
+            allowed = max(slack, largest_row / 2) if is_one_key and target not in dividing else slack
+            if abs(nearer.bytes_below - target) <= allowed or upper.position - lower.position == 1:
                 found.append(nearer)
-            else:
-                pending.append((target, slack))
-                open_buckets[lower.position, upper.position] += n_probes
+                continue
+            pending.append((target, slack))
+            open_buckets[lower.position, upper.position, 1 if is_one_key else _TIE_SPAN] += n_probes
+            if is_one_key:
+                dividing.add(target)
         if not pending:
             return sorted(found, key=lambda splitter: splitter.position)
-        probes = {low + (high - low) * i // n for (low, high), n in open_buckets.items() for i in range(n + 1)}
+        probes = {probe for bucket, n_parts in open_buckets.items() for probe in _probes(*bucket, n_parts)}
         buckets = _histogram(sizes, sorted(probes))
 
 
+def _probes(low: int, high: int, step: int, n_parts: int) -> list[int]:
+    """Multiples of ``step`` that enclose a range of positions and cut it into even parts."""
+    first, last = low // step, -(-high // step)
+    return [step * (first + (last - first) * part // n_parts) for part in range(n_parts + 1)]
+
+
 def _histogram(sizes: DataFrame, probes: Sequence[int]) -> list[tuple[Splitter, Splitter]]:
     """For each bucket between probes that has rows, the tightest boundaries around them."""
     counted = sizes.groupBy(_bucket(F.col("position"), probes).alias("bucket")).agg(
