@@ -14,7 +14,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from tests.building import frame
 from tests.comparing import assert_same, rows
+from tickmood import schemas
+from tickmood.commands.cli import main
 from tickmood.commands.streams import refresh_dashboard
 from tickmood.operators.bars import trade_bars
 from tickmood.operators.decoding import accepted, decode_frames
@@ -26,8 +29,10 @@ from tickmood.queries.defaults import OVERVIEW_DAYS, deploy
 from tickmood.sources.day_table import DayTable
 from tickmood.sources.tables import forecast_table, news_table, overview_table
 from tickmood.sources.text_files import read_lines, read_trade_frames
+from tickmood.sources.topics import open_topic
 from tickmood.streaming.combining import last_rows
 from tickmood.streaming.price_state import _BarHistory
+from tickmood.streaming.runner import saved_state
 
 
 class Variable(dict):
@@ -46,11 +51,12 @@ class Variable(dict):
         return self[key]
 
     updateValue = dict.__setitem__
+    removeKey = dict.__delitem__
 
 
-def bar_history(primer=()):
+def bar_history(primer=(), repair_days=None):
     """A function from a batch of (day, hour, id, price) to the windows that it changes, and the state of days."""
-    history, days = _BarHistory(), Variable()
+    history, days = _BarHistory(repair_days), Variable()
     history.init(SimpleNamespace(getValueState=lambda *_: Variable(), getMapState=lambda *_: days))
     if primer:
         history.handleInitialState(("A",), Row(prices=primer), None)
@@ -83,6 +89,41 @@ def test_just_the_windows_with_a_changed_bar_come_out_and_they_equal_a_recomputa
         assert take(messages) == {}
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(BAR, min_size=1, max_size=25), max_size=8), st.integers(1, 4))
+def test_a_bounded_state_gives_the_windows_of_a_full_one_that_never_saw_the_refused_bars(batches, repair_days):
+    (take, days), (take_all, all_days) = bar_history([7, 8], repair_days), bar_history([7, 8])
+    for number, batch in enumerate(batches):
+        messages = [(day, hour, 100 * number + place, price) for place, (day, hour, price) in enumerate(batch)]
+        (last_settled,) = max(sorted(all_days)[:-repair_days], default=(-1,))
+        emitted, expected = take(messages), take_all([message for message in messages if message[0] > last_settled])
+        refused = {(day, hour): row_id for day, hour, row_id, _ in messages if day <= last_settled}
+        assert {place: row for place, row in emitted.items() if row.refused_id is None} == expected
+        assert {place: row.refused_id for place, row in emitted.items() if place not in expected} == refused
+        assert sorted(days) == sorted(all_days)[-repair_days:]
+
+
+def test_settled_days_leave_the_state_store_and_their_corrections_are_set_aside(spark, work):
+    topic, places = open_topic(spark, f"{work}/bars"), "bars registry archive forecasts rejects progress".split()
+    deploy(spark, f"{work}/registry", "trend")
+
+    def run(first_id, *bars):
+        """Bars made up for the test, each a day of May and a price."""
+        times = [f"2024-05-{day:02}T09:04:00Z" for day, _ in bars]
+        payloads = [{"symbol": "A", "price": bar[1], "volume": 1, "@timestamp": at} for bar, at in zip(bars, times)]
+        sent = [{"msg_id": n, "payload": json.dumps(payload)} for n, payload in enumerate(payloads, first_id)]
+        topic.publish(frame(schemas.MESSAGES, *sent).withColumn("key", F.lit("A")), f"from-{first_id}", ["msg_id"])
+        locations = [f"--{place}={work}/{place}" for place in places]
+        assert main(["stream-forecasts", *locations, "--repair", "--repair-days=2"], spark) == 0
+
+    run(0, *((day, day) for day in range(1, 10)))
+    run(9, (7, 70), (8, 80), (10, 10))
+    stored = forecast_table(spark, f"{work}/forecasts").read()
+    assert sorted(rows(stored, "price", "predicted_price")) == [(7, 8), (9, 2 * 9 - 80), (10, 11), (80, 2 * 80 - 7)]
+    assert rows(spark.read.parquet(f"{work}/rejects"), "row_id", "price", "reason") == [(9, 70, "settled")]
+    assert saved_state(spark, f"{work}/progress", "days").count() == 2
+
+
 def test_a_correction_opens_only_the_days_next_to_it_and_a_stale_message_changes_nothing():
     take, days = bar_history()
     take([(day, hour, 5, 1) for day in range(0, 3000, 3) for hour in range(24)])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 from datetime import date, timedelta
 
@@ -81,6 +82,7 @@ def stream_forecasts(
     progress: str,
     from_table: bool = False,
     repair: bool = False,
+    repair_days: int | None = None,
     start_day: date | None = None,
     history: str | None = None,
     exact_history: bool = False,
@@ -89,13 +91,17 @@ def stream_forecasts(
     """Forecast from each bar of a topic or bar table, and store it in the archive and the forecast table.
 
     With --repair, a topic's late and corrected bars repair the stored forecasts; else bars count as they arrive.
+    --repair-days bounds the state to each symbol's latest so many days; bars of earlier days are then rejected.
     With a start day, price lists are primed from the days before it in the history, which is the forecast
     table itself unless another is named.
     """
     if from_table and repair:
         raise ValueError("only a topic carries the corrections that --repair needs")
+    if repair_days is not None and not repair:
+        raise ValueError("--repair-days needs --repair")
     if repair:
-        job, to_table, source = repair_forecasts, repairing_table_sink, open_topic(spark, bars).subscribe()
+        job = functools.partial(repair_forecasts, repair_days=repair_days)
+        to_table, source = repairing_table_sink, open_topic(spark, bars).subscribe()
     elif from_table:
         job, to_table, source = forecast_bars, table_sink, table_bars(bar_table(spark, bars).follow())
     else:
@@ -108,25 +114,39 @@ def stream_forecasts(
 
 
 def serve_feed(
-    spark: SparkSession, frames: str, symbols: Sequence[str], registry: str, output: str, progress: str
+    spark: SparkSession,
+    frames: str,
+    symbols: Sequence[str],
+    registry: str,
+    output: str,
+    progress: str,
+    repair_days: int | None = None,
 ) -> DataFrame:
     """Work off the landed feed of some symbols into bars and forecasts, and list those whose model can't be loaded.
 
-    The output folder gets topic, bars, archive, forecasts and rejects. Late frames repair what they bear on.
+    The output folder gets topic, bars, archive, forecasts and rejects. Late frames repair what they bear on: any
+    forecast, or with --repair-days those of a symbol's latest so many days.
     """
-    path = PricePath(Registry(spark, registry), output, progress)
+    path = PricePath(Registry(spark, registry), output, progress, repair_days)
     path.advance(read_trade_frames(spark, frames, stream=True), symbols)
     return keep_symbols(path.unserved(), symbols)
 
 
 def refresh_dashboard(
-    spark: SparkSession, frames: str, registry: str, output: str, progress: str, news: str | None = None
+    spark: SparkSession,
+    frames: str,
+    registry: str,
+    output: str,
+    progress: str,
+    news: str | None = None,
+    repair_days: int | None = None,
 ) -> None:
     """Carry all newly landed feed frames, however late, through bars and forecasts to the overview table.
 
     Open bars count as they stand, and are corrected by the next run. The output is that of serve-feed, and overview.
+    With --repair-days, only the forecasts of a symbol's latest so many days are repaired.
     """
-    path = PricePath(Registry(spark, registry), output, progress)
+    path = PricePath(Registry(spark, registry), output, progress, repair_days)
     path.advance(read_trade_frames(spark, frames, stream=True), flush=True)
     path.refresh_overview(news)
 

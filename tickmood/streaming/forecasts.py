@@ -110,12 +110,16 @@ def repair_forecasts(
     progress: str,
     history: DataFrame | None = None,
     every: timedelta | None = None,
+    repair_days: int | None = None,
 ) -> StreamingQuery:
     """Like :func:`forecast_bars`, but the forecasts end up as if a topic's bars had come once each and in order.
 
     A bar is known by its symbol, day and time, and its latest message counts. The sinks get just the forecasts whose
     seven bars include a new or changed one. Those of a bar that came in an earlier batch are marked ``is_repair``,
     for :func:`repairing_table_sink`. An archive gets them as further lines, of which its readers take the last.
+
+    By default no bar is too late, so the state keeps them all. With ``repair_days`` it keeps each symbol's latest so
+    many days that have bars, and no longer grows with time. Bars of the days it let go are rejected as ``settled``.
     """
     write = _forecast_writer(registry, sinks, rejects, progress)
 
@@ -123,10 +127,13 @@ def repair_forecasts(
         dated = arrived if "day" in arrived.columns else arrived.withColumn("day", F.lit(None).cast("date"))
         bars = decode_bar_messages(dated.drop("correction"), "day").withColumnRenamed("msg_id", "row_id")
         bars = bars.withColumn("trade_date", F.coalesce("day", day_of("bar_time"))).drop("day")
-        return side_by_side(changed_windows(accepted(bars), history), bars.where(F.col("status") != OK))
+        return side_by_side(changed_windows(accepted(bars), history, repair_days), bars.where(F.col("status") != OK))
+
+    def repair(batch: DataFrame, name: str) -> None:
+        changed, unusable = sides(batch)
+        write(accepted(changed), unusable.unionByName(changed, allowMissingColumns=True).select(unusable.columns), name)
 
-    rows = messages.transform(with_windows)
-    return start_stateful(rows, lambda batch, name: write(*sides(batch), name), progress, every)
+    return start_stateful(messages.transform(with_windows), repair, progress, every)
 
 
 def _continue_windows(new_bars: DataFrame, held: DataFrame) -> DataFrame:

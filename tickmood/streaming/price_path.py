@@ -20,11 +20,12 @@ class PricePath:
 
     Frames may land in any order. Each stage takes only what the one before it has added or corrected, and repairs
     just the rows that this bears on, so the tables end up as if the frames had come in order. Any step can be
-    interrupted and run again.
+    interrupted and run again. ``repair_days`` limits how far back forecasts are repaired, and so the state's size.
     """
 
-    def __init__(self, registry: Registry, output: str, progress: str):
+    def __init__(self, registry: Registry, output: str, progress: str, repair_days: int | None = None):
         self.spark, self.registry, self.output, self.progress = registry.spark, registry, output, progress
+        self.repair_days = repair_days
         self.topic = FolderTopic(self.spark, f"{output}/topic")
         self.bars = bar_table(self.spark, f"{output}/bars")
         self.forecasts = forecast_table(self.spark, f"{output}/forecasts")
@@ -38,9 +39,9 @@ class PricePath:
         if flush:
             flush_feed_bars(self.spark, *outputs, progress)
         to_archive = archive_sink(self.spark, f"{self.output}/archive")
-        to_table = repairing_table_sink(self.spark, f"{self.output}/forecasts")
-        places = f"{rejects}/bars", f"{self.progress}/forecasts"
-        repair_forecasts(self.topic.subscribe(), self.registry, [to_archive, to_table], *places).awaitTermination()
+        sinks = [to_archive, repairing_table_sink(self.spark, f"{self.output}/forecasts")]
+        messages, places = self.topic.subscribe(), (f"{rejects}/bars", f"{self.progress}/forecasts")
+        repair_forecasts(messages, self.registry, sinks, *places, repair_days=self.repair_days).awaitTermination()
 
     def refresh_overview(self, news: str | None = None) -> None:
         """Rewrite the overview's days that new or repaired forecasts bear on, or changes in a ``news`` table."""

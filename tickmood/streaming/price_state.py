@@ -12,6 +12,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 
 from tickmood.functions.times import day_of
 from tickmood.operators.bars import BAR_KEY
+from tickmood.operators.decoding import OK
 from tickmood.operators.series import WINDOW_SIZE
 from tickmood.operators.windows import latest_prices
 from tickmood.streaming.combining import last_rows, per_batch
@@ -20,7 +21,10 @@ from tickmood.workspace import ship_with_tasks
 ship_with_tasks(__name__)
 
 _HELD = "last_id long, prices array<double>"
-_WINDOWS = "symbol string, trade_date int, bar_time long, volume double, prices array<double>, is_repair boolean"
+_WINDOWS = (
+    "symbol string, trade_date int, bar_time long, volume double, prices array<double>, is_repair boolean, "
+    "refused_id long"
+)
 
 
 class _PriceLists(StatefulProcessor):
@@ -43,28 +47,40 @@ class _PriceLists(StatefulProcessor):
 
 
 class _BarHistory(StatefulProcessor):
-    """Holds a symbol's bars by day, so that those around any time take a few lookups, however wide the gaps."""
+    """Holds a symbol's bars by day, so that those around any time take a few lookups, however wide the gaps.
+
+    Days before its latest ``repair_days`` are settled: all that stays of them is their last prices, as the primer.
+    """
+
+    def __init__(self, repair_days: int | None = None):
+        self._repair_days = repair_days
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self._calendar = handle.getValueState("calendar", "primer array<double>, days array<int>")
+        self._row = Row(*BAR_KEY, "volume", "prices", "is_repair", "refused_id")
+        self._calendar = handle.getValueState("calendar", "primer array<double>, days array<int>, last_settled int")
         bars = "bars array<struct<bar_time long, row_id long, price double, volume double>>"
         self._days = handle.getMapState("days", "trade_date int", bars)
 
     def handleInitialState(self, key: tuple, initialState: Row, timerValues: TimerValues) -> None:
-        self._calendar.update((initialState.prices, []))
+        self._calendar.update((initialState.prices, [], None))
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
-        arrived = {}
+        arrived, refused = {}, {}
+        primer, days, last_settled = self._calendar.get() or ([], [], None)
         for row in rows:
             place = row.trade_date, row.bar_time
-            arrived[place] = max(arrived.get(place, ()), (row.row_id, row.price, row.volume))
-        (primer, days), own_days = self._calendar.get() or ([], []), {day for day, _ in arrived}
+            pile = arrived if last_settled is None or row.trade_date > last_settled else refused
+            pile[place] = max(pile.get(place, ()), (row.row_id, row.price, row.volume))
+        for place, (row_id, price, volume) in refused.items():
+            yield self._row(key[0], *place, volume, [price], False, row_id)
+
+        own_days = {day for day, _ in arrived}
         known = self._bars_around(own_days, days)
         bars = known | {place: max(bar, known.get(place, ())) for place, bar in arrived.items()}
         in_order = sorted(bars)
         self._save((place, bars[place]) for place in in_order if place[0] in own_days)
         if not own_days.issubset(days):
-            self._calendar.update((list(primer), sorted(own_days.union(days))))
+            self._settle(list(primer), sorted(own_days.union(days)), last_settled)
 
         window, to_redo = list(primer), 0
         for place in in_order:
@@ -72,8 +88,16 @@ class _BarHistory(StatefulProcessor):
             window = [*window, price][-WINDOW_SIZE:]
             to_redo = to_redo - 1 if known.get(place, ())[1:] == (price, volume) else WINDOW_SIZE
             if to_redo > 0 and len(window) == WINDOW_SIZE:
-                bar = dict(zip(BAR_KEY, (key[0], *place)))
-                yield Row(**bar, volume=volume, prices=window, is_repair=place in known)
+                yield self._row(key[0], *place, volume, window, place in known, None)
+
+    def _settle(self, primer: list[float], days: list[int], last_settled: int | None) -> None:
+        """Save the calendar without its oldest days. Only days with bars count, so one dated far ahead takes one."""
+        settled = days[: -self._repair_days] if self._repair_days else []
+        for day in settled:
+            (bars,) = self._days.getValue((day,))
+            primer = [*primer, *(price for _, _, price, _ in bars)][-WINDOW_SIZE:]
+            self._days.removeKey((day,))
+        self._calendar.update((primer, days[len(settled) :], max(settled, default=last_settled)))
 
     def _bars_around(self, own_days: set[int], days: list[int]) -> dict[tuple, tuple]:
         """The stored bars of some days, and of enough days on either side to fill any window that reaches them."""
@@ -114,19 +138,26 @@ def held_prices(bars: DataFrame, history: DataFrame | None) -> DataFrame:
     return symbols.transformWithState(_PriceLists(), f"symbol string, {_HELD}", "append", "none", _primer(history))
 
 
-def changed_windows(bars: DataFrame, history: DataFrame | None) -> DataFrame:
+def changed_windows(bars: DataFrame, history: DataFrame | None, repair_days: int | None = None) -> DataFrame:
     """The bars whose seven ``prices`` include one that a batch has added or changed, after any ``history``.
 
     Of bars with one key, that with the greatest ``row_id`` counts. The ids that come out follow the bars' order in
-    time, and stay the same when a bar ``is_repair``.
+    time, and stay the same when a bar ``is_repair``. A bar of a day that earlier batches have pushed out of its
+    symbol's latest ``repair_days`` changes nothing. It comes out as it went in, with the ``status`` ``settled``.
     """
+    if repair_days is not None and repair_days < 1:
+        raise ValueError("repair_days must be at least 1")
     numbers = {"trade_date": F.unix_date("trade_date"), "bar_time": F.unix_micros("bar_time")}
     plain = bars.select(*BAR_KEY, "row_id", "price", "volume").withColumns(numbers)
     symbols = per_batch(plain, lambda rows: last_rows(rows, BAR_KEY, ["row_id"])).groupBy("symbol")
-    windows = symbols.transformWithState(_BarHistory(), _WINDOWS, "append", "none", _primer(history))
+    windows = symbols.transformWithState(_BarHistory(repair_days), _WINDOWS, "append", "none", _primer(history))
     times = {"trade_date": F.date_from_unix_date("trade_date"), "bar_time": F.timestamp_micros("bar_time")}
-    row_id = F.unix_micros("bar_time") + F.datediff("trade_date", day_of("bar_time"))
-    return windows.withColumns(times).withColumns({"row_id": row_id, "price": F.element_at("prices", -1)})
+    described = {
+        "row_id": F.coalesce("refused_id", F.unix_micros("bar_time") + F.datediff("trade_date", day_of("bar_time"))),
+        "price": F.element_at("prices", -1),
+        "status": F.when(F.isnull("refused_id"), OK).otherwise("settled"),
+    }
+    return windows.withColumns(times).withColumns(described).drop("refused_id")
 
 
 def _primer(history: DataFrame | None) -> GroupedData | None:
