@@ -1,5 +1,6 @@
 """Output folders, hand-over files, topics and the shared folder."""
 
+import threading
 from contextlib import ExitStack
 from datetime import date
 from pathlib import Path
@@ -245,6 +246,26 @@ def test_scratch_space_is_the_clusters_shared_folder_and_never_local_on_a_cluste
         workspace.shared_folder(session_on("yarn", None))
 
 
+def test_concurrent_jobs_overlap_inherit_the_job_group_and_all_end_before_a_failure_shows(spark):
+    both_began, seen, context = threading.Barrier(2, timeout=30), [], spark.sparkContext
+
+    def failing():
+        both_began.wait()
+        raise OSError("lost the table")
+
+    def slow():
+        both_began.wait()
+        seen.append((spark.range(3).count(), context.getLocalProperty("spark.jobGroup.id")))
+
+    context.setLocalProperty("spark.jobGroup.id", "a-stream")
+    try:
+        with pytest.raises(OSError, match="lost the table"):
+            workspace.concurrently(spark, failing, slow)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert seen == [(3, "a-stream")]
+
+
 def test_a_passing_default_leaves_no_trace_and_yields_to_the_user(spark, configure):
     name = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
     before = spark.conf.get(name)

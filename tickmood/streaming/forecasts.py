@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from tickmood.sources.journal import Journal, Stream, no_rows
 from tickmood.sources.tables import forecast_table, set_aside
 from tickmood.streaming.price_state import changed_windows, held_prices
 from tickmood.streaming.runner import Sink, side_by_side, sides, start_stateful
-from tickmood.workspace import cached
+from tickmood.workspace import cached, concurrently
 
 
 def topic_bars(messages: Stream) -> Stream:
@@ -83,8 +84,8 @@ def forecast_bars(
     Each forecast targets the horizon that its model was saved with.
     ``history``, a daily series, primes the price lists at the very first start. Bad messages, bars whose id
     their symbol has already passed (``redelivered``) and bars that no model serves (``no_model``) go to
-    ``rejects``. The price lists advance only after all sinks have a batch, so a failure between two sinks is
-    made good by the restart, with the models that the batch was begun with.
+    ``rejects``. The sinks write at the same time. The price lists advance only after all of them have a batch, so
+    the failure of one is made good by the restart, with the models that the batch was begun with.
 
     Only the end of each symbol's bars goes to its state. The windows themselves are cut from range partitions,
     so a busy symbol's backlog is shared among all tasks.
@@ -156,10 +157,12 @@ def _forecast_writer(
         begun_with = files.remembered(spark, f"{progress}/models/{name}", version)
         serving = current if begun_with == version else registry.serving(begun_with)
         with cached(serving.forecast(windows)) as scored:
-            for sink in sinks:
-                sink(forecast_records(scored.where(F.isnotnull("predicted_price")), serving.target("bar_time")), name)
+            # Filled first, the cache keeps the writers from each scoring the batch on another executor.
+            scored.count()
+            records = forecast_records(scored.where(F.isnotnull("predicted_price")), serving.target("bar_time"))
             unserved = scored.where(F.isnull("predicted_price")).withColumn("status", F.lit("no_model"))
             unusable = checked.unionByName(unserved, allowMissingColumns=True).select(*checked.columns)
-            set_aside(rejected(unusable), rejects, name)
+            writes = [partial(sink, records, name) for sink in sinks]
+            concurrently(records.sparkSession, *writes, partial(set_aside, rejected(unusable), rejects, name))
 
     return write

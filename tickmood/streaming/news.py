@@ -25,7 +25,7 @@ from tickmood.sources.journal import Stream
 from tickmood.sources.tables import article_table, forecast_table, news_table, set_aside
 from tickmood.sources.topics import Topic
 from tickmood.streaming.runner import start
-from tickmood.workspace import cached
+from tickmood.workspace import cached, concurrently
 
 
 def publish_new_responses(
@@ -60,7 +60,6 @@ def score_news(
     table = news_table(spark, news)
 
     def score(batch: DataFrame, name: str) -> None:
-        set_aside(rejected(batch), rejects, name)
         articles = accepted(batch).withColumns({"date_time": F.col("published_at"), "news_id": news_id(batch)})
         own_and_next = (F.date_add(day_of("published_at"), ahead).cast("string") for ahead in (0, 1))
         days, next_days = articles.agg(*map(F.collect_set, own_and_next)).first()
@@ -68,7 +67,10 @@ def score_news(
         with cached(table.unseen(articles, ["news_id"], days).dropDuplicates(["news_id"])) as new:
             table.append(as_news(score_articles(new, known, model, symbol, nudge)), name)
 
-    return start(messages.transform(check_articles), score, progress, every)
+    def write(batch: DataFrame, name: str) -> None:
+        concurrently(batch.sparkSession, lambda: score(batch, name), lambda: set_aside(rejected(batch), rejects, name))
+
+    return start(messages.transform(check_articles), write, progress, every)
 
 
 def keep_new_articles(

@@ -7,10 +7,11 @@ import sys
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -62,6 +63,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def concurrently(spark: SparkSession, *jobs: Callable[[], object]) -> None:
+    """Run independent jobs at once, in the caller's job group. All end before the first one's failure is raised."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        for running in [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]:
+            running.result()
+
+
 def overridden(spark: SparkSession, setting: str, value: object) -> AbstractContextManager:
     """Change a session setting for the length of a block. Of overlapping blocks, the last to end restores it."""
     return _holding(spark, setting, lambda current: str(value))
