@@ -59,6 +59,14 @@ def test_salting_spreads_hot_and_null_keys(spark, configure):
     assert largest_task_share(joined) < 0.1
 
 
+def test_salting_spreads_the_copies_of_one_row(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    facts = spark.range(0, 30_000, 1, 48).selectExpr("if(id % 3 = 0, 0, id) as key")
+    joined = salted_join(facts, spark.range(30_000).selectExpr("id as key", "-id as value"), ["key"], "inner")
+    assert joined.where("value = -key").count() == 30_000
+    assert largest_task_share(joined) < 0.15
+
+
 def test_the_broadcast_limit_counts_bytes_not_rows(configure):
     configure({"spark.tickmood.broadcastLimitBytes": "1000"})
     assert fits_broadcast(frame("key string", *[("k",)] * 20))

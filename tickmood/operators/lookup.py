@@ -50,11 +50,15 @@ def lookup(
 
 
 def salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Spread each key that would fill a task over all tasks, and copy its table row to each of them."""
+    """Spread each key that would fill a task over all tasks, and copy its table row to each of them.
+
+    A row's salt follows from its values and its partition. So a retried task draws the same, and equal rows from
+    different partitions go different ways.
+    """
     ways = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = F.xxhash64(*keys)
     (hot_keys,) = facts.select(key.alias("key")).freqItems(["key"], max(0.5 / ways, _LEAST_HOT_SHARE)).first()
     n_salts = F.when(key.isin(hot_keys), ways).otherwise(1)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), n_salts))
+    salted = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *facts.columns), n_salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
