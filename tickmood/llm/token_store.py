@@ -67,7 +67,8 @@ def write_token_store(
 
     Texts are sorted before they are encoded, so the ids never pass through a shuffle. A null or empty text is
     the end id alone. Every row is stored: rows without an id come first, and rows that share one are ordered by
-    text. Other columns are ignored, and no rows make an empty store. An existing ``path`` is refused.
+    text. Other columns are ignored, and no rows make an empty store. An existing ``path`` is refused. A task needs
+    about 10 times the size of its longest text in memory, or 100 times that of its longest word.
     """
     spark = docs.sparkSession
     encoder = shared_encoder(spark, tokenizer_path, end_id)
