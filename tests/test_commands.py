@@ -98,6 +98,10 @@ def test_batch_and_stream_make_the_same_forecasts_from_loaded_trades(spark, work
     )
     batch, live = (rows(tables.forecast_table(spark, f"{work}/{name}").read()) for name in ("batch", "live"))
     assert len(batch) == 34 and batch == live
+    stale = tables.forecast_table(spark, f"{work}/live")
+    stale.replace_days(stale.read().drop("predicted_price"))
+    run("backfill-from-bars --bars @bars --registry @registry --forecasts @live")
+    assert rows(stale.read()) == batch
 
 
 def test_loaded_trades_become_bars_and_price_files(spark, work, run, landed):

@@ -112,6 +112,11 @@ def backfill(spark: SparkSession, trades: str, registry: str, forecasts: str) ->
     maintenance.backfill(bars, Registry(spark, registry).serving(), forecasts)
 
 
+def backfill_from_bars(spark: SparkSession, bars: str, registry: str, forecasts: str) -> None:
+    """Recompute forecasts from a whole bar table, such as one with corrections that came after --repair-days."""
+    maintenance.backfill(bar_table(spark, bars).read(), Registry(spark, registry).serving(), forecasts)
+
+
 def export_archive(spark: SparkSession, forecasts: str, archive: str, *, progress: str | None = None) -> StreamingQuery:
     """Append the stored forecasts that are new or have changed since the last export to the JSON-lines archive."""
     archived = [name for name in schemas.column_names(schemas.FORECASTS) if name != "row_id"]
