@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.building import frame
 from tests.comparing import rows
 from tests.llm.corpus import with_clashing_columns
-from tickmood.llm.conversation_repair import repair_conversations, transcript_digests
+from tickmood.llm.conversation_repair import repair_conversations
 from tickmood.llm.repair_grammar import EditCosts, RepairParser, cheapest
 
 SCHEMA = "conv_id bigint, turn bigint, role string, text string"
@@ -119,16 +119,29 @@ def test_reports_turns_and_digests_equal_the_plain_version(given_turns, stretch_
         transcript = "\n".join(f"{role}:{text}" for _, role, text, _ in own)
         reports.append((conv_id, *report))
         repaired += [(conv_id, position, *turn) for position, turn in enumerate(own)]
-        digests += [(conv_id, hashlib.sha256(transcript.encode()).hexdigest())] if own else []
+        digests.append((conv_id, *report, hashlib.sha256(transcript.encode()).hexdigest()))
     clashing = {name: F.lit("mine") for name in ["conversation", "count", "stretch", "seen", "place", "audit"]}
     turns = with_clashing_columns(frame(SCHEMA, *given_turns)).withColumns(clashing)
     repair = repair_conversations(turns, stretch_turns=stretch_turns)
     assert rows(repair.report) == reports
     assert rows(repair.turns) == repaired
-    assert rows(transcript_digests(repair.turns)) == digests
+    assert rows(repair.digested_report) == digests
     assert repair.stretches.where(F.size("rows") > stretch_turns).isEmpty()
 
 
+def test_short_conversations_are_shuffled_and_parsed_once(capsys):
+    repair_conversations(frame(SCHEMA, *TURNS), stretch_turns=1000).digested_report.explain()
+    plan = capsys.readouterr().out
+    assert [plan.count(step) for step in ("Exchange hashpartitioning", "ArrowEvalPython", "MapInArrow")] == [1, 1, 0]
+
+
+@pytest.mark.parametrize("stretch_turns", [2, 10])
+def test_a_conversation_that_loses_every_turn_has_the_digest_of_nothing(stretch_turns):
+    blank = frame(SCHEMA, *((None, turn, "user", " ") for turn in range(5)))
+    report = repair_conversations(blank, stretch_turns=stretch_turns).digested_report
+    assert rows(report, "conv_id", "audit", "repaired_sha256") == [(None, "DDDDD", hashlib.sha256().hexdigest())]
+
+
 @pytest.mark.parametrize("stretch_turns", [2, 10])
 def test_turns_are_inserted_where_that_is_cheapest(stretch_turns):
     said = [(1, turn, role, f"Turn {turn}.") for turn, role in enumerate(["assistant", "user", "user", "user"])]
@@ -136,3 +149,5 @@ def test_turns_are_inserted_where_that_is_cheapest(stretch_turns):
     assert rows(repair.report, "cost", "audit") == [(4, "IKKIKIKI")]
     texts = ["", "Turn 0.", "Turn 1.", "", "Turn 2.", "", "Turn 3.", ""]
     assert rows(repair.turns, "position", "role", "text") == list(zip(range(8), ["user", "assistant"] * 4, texts))
+    transcript = "\n".join(map(":".join, zip(["user", "assistant"] * 4, texts)))
+    assert rows(repair.digested_report, "repaired_sha256") == [(hashlib.sha256(transcript.encode()).hexdigest(),)]

@@ -30,9 +30,15 @@ _CHOICE = pa.struct({"cost": pa.int64(), "audit": pa.string()})
 
 @dataclass(frozen=True)
 class Repair:
-    """The stretches of all conversations, each with its faults and its part of the audit."""
+    """Stretches with their faults and their part of the audit: of the ``short`` conversations, and of any ``long``."""
 
-    stretches: DataFrame
+    short: DataFrame
+    long: DataFrame | None
+
+    @property
+    def stretches(self) -> DataFrame:
+        """Those of all conversations."""
+        return self.short if self.long is None else self.short.unionByName(self.long)
 
     @property
     def report(self) -> DataFrame:
@@ -41,14 +47,19 @@ class Repair:
         ``gaps`` counts the turn numbers missing between its least and greatest, and ``illegal`` the neighbours
         whose roles may not follow each other. The other counts are turns by their first fault.
         """
-        return self.stretches.where("stretch = 0").select(
-            "conversation.conv_id",
-            F.coalesce(F.expr("last_turn - first_turn + 1 - n_numbers"), F.lit(0)).alias("gaps"),
-            *FAULTS,
-            "illegal",
-            "cost",
-            "audit",
-        )
+        return _report(self.stretches)
+
+    @property
+    def digested_report(self) -> DataFrame:
+        """The :attr:`report` with the ``repaired_sha256`` of the lines ``role:text``, joined by line feeds.
+
+        A short conversation is digested where it was parsed, so its texts are shuffled and parsed only once.
+        """
+        short = _report(self.short, F.sha2(_transcript(), 256).alias("repaired_sha256"))
+        if self.long is None:
+            return short
+        leading = self.long.where("stretch = 0").drop("rows")
+        return short.unionByName(_report(leading.join(_digests(self.long), "conversation"), "repaired_sha256"))
 
     @property
     def turns(self) -> DataFrame:
@@ -56,21 +67,8 @@ class Repair:
 
         ``turn`` is the number that the row had. An inserted turn has none, and an empty text.
         """
-        by_row = F.regexp_extract_all("edits", F.lit("I*[DKR]|I+"), 0)
-        steps = F.flatten(F.zip_with(by_row, "rows", _steps))
-        staying = F.posexplode_outer(F.filter(steps, lambda step: step["edit"] != "D")).alias("pos", "step")
-        position, is_given = F.col("n_before") + F.col("pos"), F.col("step.edit") != "I"
-        # An orderly conversation ends with the assistant, so the distance from its end tells every role.
-        due_role = F.when((F.col("n_repaired") - position) % 2 == 1, "assistant").otherwise("user")
-        placed = self.stretches.select("conversation", "n_before", "n_repaired", staying).where(F.isnotnull("pos"))
-        return placed.select(
-            "conversation.conv_id",
-            position.alias("position"),
-            F.when(is_given, F.col("step.row.turn")).alias("turn"),
-            F.when(F.col("step.edit") == "K", F.col("step.row.role")).otherwise(due_role).alias("role"),
-            F.when(is_given, F.col("step.row.text")).otherwise("").alias("text"),
-            "step.edit",
-        )
+        placed = self.stretches.select("conversation.conv_id", F.inline_outer(_repaired_turns()))
+        return placed.where(F.isnotnull("position"))
 
 
 def repair_conversations(turns: DataFrame, costs: EditCosts = EditCosts(), stretch_turns: int = 256) -> Repair:
@@ -94,33 +92,64 @@ def repair_conversations(turns: DataFrame, costs: EditCosts = EditCosts(), stret
     )
     lengths = checkpointed(rows.groupBy("conversation").count().where(F.col("count") > stretch_turns))
     sized, (longest,) = lookup(rows, lengths, ["conversation"]), lengths.agg(F.max("count")).first()
-    repaired = _repair_short(sized.where(F.isnull("count")), costs)
-    if longest:
-        repaired = repaired.unionByName(_repair_long(sized.where(F.isnotnull("count")), costs, stretch_turns, longest))
-    return Repair(repaired)
+    long = _repair_long(sized.where(F.isnotnull("count")), costs, stretch_turns, longest) if longest else None
+    return Repair(_repair_short(sized.where(F.isnull("count")), costs), long)
 
 
-def transcript_digests(repaired: DataFrame) -> DataFrame:
-    """Per ``conv_id`` of :attr:`Repair.turns`, the ``sha256`` of its lines ``role:text`` joined by line feeds.
+def _report(stretches: DataFrame, *further: Column | str) -> DataFrame:
+    gaps = F.coalesce(F.expr("last_turn - first_turn + 1 - n_numbers"), F.lit(0)).alias("gaps")
+    columns = ["conversation.conv_id", gaps, *FAULTS, "illegal", "cost", "audit"]
+    return stretches.where("stretch = 0").select(*columns, *further)
 
-    A digest can only be taken in order, so a conversation streams through one task, which never holds it whole.
-    """
+
+def _repaired_turns() -> Column:
+    """The turns that a stretch has after its edits."""
+
+    def turn(step: Column, place: Column) -> Column:
+        position, given = F.col("n_before") + place, F.when(step["edit"] != "I", step["row"])
+        # An orderly conversation ends with the assistant, so the distance from its end tells every role.
+        due_role = F.when((F.col("n_repaired") - position) % 2 == 1, "assistant").otherwise("user")
+        return F.struct(
+            position.alias("position"),
+            given["turn"].alias("turn"),
+            F.when(step["edit"] == "K", given["role"]).otherwise(due_role).alias("role"),
+            F.coalesce(given["text"], F.lit("")).alias("text"),
+            step["edit"].alias("edit"),
+        )
+
+    by_row = F.regexp_extract_all("edits", F.lit("I*[DKR]|I+"), 0)
+    steps = F.flatten(F.zip_with(by_row, "rows", _steps))
+    return F.transform(F.filter(steps, lambda step: step["edit"] != "D"), turn)
+
+
+def _transcript() -> Column:
+    """A stretch's part of the bytes that are digested."""
+
+    def line(turn: Column) -> Column:
+        return F.concat(F.when(turn["position"] > 0, "\n").otherwise(""), turn["role"], F.lit(":"), turn["text"])
+
+    return F.array_join(F.transform(_repaired_turns(), line), "").cast("binary")
+
+
+def _digests(stretches: DataFrame) -> DataFrame:
+    """A digest can only be taken in order, so a long conversation streams through a task that never holds it whole."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lines = (line for batch in batches for line in zip(batch["conv_id"].to_pylist(), batch["line"].to_pylist()))
-        digests = ((conv_id, _sha256(own)) for conv_id, own in itertools.groupby(lines, lambda line: line[0]))
+        parts = (part for batch in batches for part in zip(batch["conv_id"].to_pylist(), batch["part"]))
+        digests = ((conv_id, _sha256(own)) for conv_id, own in itertools.groupby(parts, lambda part: part[0]))
         while some := list(itertools.islice(digests, 10_000)):
-            yield pa.record_batch(list(zip(*some)), pa.schema({"conv_id": pa.int64(), "sha256": pa.string()}))
+            yield pa.record_batch(list(zip(*some)), pa.schema({"conv_id": pa.int64(), "repaired_sha256": pa.string()}))
 
-    line = F.concat(F.when(F.col("position") > 0, "\n").otherwise(""), "role", F.lit(":"), "text").cast("binary")
-    by_conversation = repaired.select("conv_id", "position", line.alias("line")).repartition("conv_id")
-    return by_conversation.sortWithinPartitions("conv_id", "position").mapInArrow(digest, "conv_id long, sha256 string")
+    parts = stretches.select("conversation.conv_id", "stretch", _transcript().alias("part"))
+    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "stretch")
+    digests = in_order.mapInArrow(digest, "conv_id long, repaired_sha256 string")
+    return digests.select(F.struct("conv_id").alias("conversation"), "repaired_sha256")
 
 
-def _sha256(lines: Iterator[tuple[int, bytes]]) -> str:
+def _sha256(parts: Iterator[tuple[int, pa.BinaryScalar]]) -> str:
     digest = hashlib.sha256()
-    for _, line in lines:
-        digest.update(line)
+    for _, part in parts:
+        digest.update(part.as_py())
     return digest.hexdigest()
 
 

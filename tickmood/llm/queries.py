@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmood.llm.arrays import Ragged
-from tickmood.llm.conversation_repair import repair_conversations, transcript_digests
+from tickmood.llm.conversation_repair import repair_conversations
 from tickmood.llm.exact_dedup import exact_duplicates
 from tickmood.llm.jaccard_join import jaccard_components
 from tickmood.llm.main_text import extract_main_text, fit_labeller
@@ -136,14 +136,11 @@ def repair_summary(turns: DataFrame, conversations: DataFrame) -> DataFrame:
 
     One without any ``turns`` has no faults and an empty repair.
     """
-    repair = repair_conversations(turns)
-    summary = conversations.select("conv_id").distinct()
-    for part in (repair.report, transcript_digests(repair.turns)):
-        part = part.withColumnRenamed("conv_id", "part_of")
-        summary = summary.join(part, F.col("conv_id").eqNullSafe(F.col("part_of")), "left").drop("part_of")
-    counts = [name for name in repair.report.columns if name not in ("conv_id", "audit")]
-    filled = summary.fillna(dict.fromkeys(counts, 0) | {"audit": "", "sha256": hashlib.sha256().hexdigest()})
-    return filled.withColumnRenamed("sha256", "repaired_sha256")
+    report = repair_conversations(turns).digested_report.withColumnRenamed("conv_id", "reported")
+    ids = conversations.select("conv_id").distinct()
+    summary = ids.join(report, F.col("conv_id").eqNullSafe(F.col("reported")), "left").drop("reported")
+    texts = {"audit": "", "repaired_sha256": hashlib.sha256().hexdigest()}
+    return summary.fillna(dict.fromkeys(summary.columns[1:], 0) | texts)
 
 
 def run_summary(docs: DataFrame) -> DataFrame:
