@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.comparing import records
 from tests.llm.corpus import documents, odd_documents, prose
 from tickmood.llm import periodic_runs
-from tickmood.llm.periodic_runs import RunRule, analyse_runs, with_periodic_runs
+from tickmood.llm.periodic_runs import RunRule, analyse_runs, cut_loops, with_periodic_runs, without_loops
 from tickmood.llm.recompression import RunLengthGrammar
 
 LOOPS = st.recursive(
@@ -43,6 +43,14 @@ def collapsed(words, runs):
     return " ".join(word for place, word in enumerate(words) if place not in dropped)
 
 
+def plain_cut(text):
+    """Cut the text after each word, and leave out the pieces of the dropped ones."""
+    pieces = re.split("(?<=[^ \t-\r])(?![^ \t-\r])", text or "")
+    for start, length, period in plain_runs(words_of(text)):
+        pieces[start + period : start + length] = [""] * (length - period)
+    return text and "".join(pieces)
+
+
 def assert_as_brute_force(row, text, rule=RunRule()):
     words = words_of(text)
     runs = plain_runs(words, rule)
@@ -98,6 +106,26 @@ def test_every_row_is_analysed_whole_and_keeps_its_columns(docs):
         assert_as_brute_force(row, row["text"])
 
 
+@settings(deadline=None, database=None, max_examples=200)
+@given(st.lists(LOOPS, min_size=1, max_size=4), st.randoms(use_true_random=True))
+def test_cutting_loops_leaves_all_other_bytes(loops, chance):
+    def spaced(letters):
+        inner = "".join(chance.choice([" ", "\n\n", "\t\x0b "]) + letter.replace("b", "bé") for letter in letters)
+        return inner[chance.randrange(2) :] + chance.choice(["", "\r\n"])
+
+    texts = list(map(spaced, loops))
+    assert cut_loops(pa.array(["skipped", *texts])[1:], RunRule()).to_pylist() == list(map(plain_cut, texts))
+
+
+@pytest.mark.parametrize("docs", [[*odd_documents(), (7, "Hm.\n\nI am" + " so very" * 9 + "\nglad. ")], []])
+def test_only_looping_texts_change(docs):
+    given_rows = documents(docs).withColumn("cut", F.lit("mine"))
+    cleaned = without_loops(given_rows)
+    expected = [(doc_id, "Hm.\n\nI am so very\nglad. " if "so very" in (text or "") else text) for doc_id, text in docs]
+    assert cleaned.dtypes == given_rows.dtypes
+    assert sorted(((row["doc_id"], row["text"]) for row in records(cleaned)), key=repr) == sorted(expected, key=repr)
+
+
 def test_a_text_of_24_megabytes_stays_within_the_stated_memory():
     text = f"{prose(2, 100_000)} " * 34
     texts = pa.array([text])

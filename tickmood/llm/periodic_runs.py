@@ -14,14 +14,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tickmood.llm.arrays import ranges, run_starts
+from tickmood.llm.arrays import Ragged, ranges, run_starts
+from tickmood.llm.frames import quoted, unused_name
 from tickmood.llm.recompression import RunLengthGrammar
-from tickmood.llm.word_lists import dense_ids, keeping, split_words, with_analysis
+from tickmood.llm.word_lists import dense_ids, keeping, split_words, sums_by_row, with_analysis
 
 _RUN = pa.struct({"start": pa.int64(), "length": pa.int64(), "period": pa.int64()})
 _FIELDS = {"n_words": pa.int64(), "runs": pa.list_(_RUN), "n_dropped": pa.int64(), "collapsed": pa.string()}
 _PROBES_AT_ONCE = 1 << 17
+_IS_WORD_BYTE = ~np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
 
 
 @dataclass(frozen=True)
@@ -54,15 +57,23 @@ def with_periodic_runs(docs: DataFrame, rule: RunRule = RunRule(), text_col: str
     return with_analysis(docs, text_col, _FIELDS, lambda texts: analyse_runs(texts, rule))
 
 
+def without_loops(docs: DataFrame, rule: RunRule = RunRule(), text_col: str = "text") -> DataFrame:
+    """The same rows and columns, with the words that :func:`with_periodic_runs` drops cut out of each text.
+
+    A word goes with the white space before it. All else stays byte for byte, so lines and paragraphs survive, and a
+    text without a run is unchanged, be it null or blank.
+    """
+    name = unused_name(docs, "cut")
+    rows = with_analysis(docs, text_col, {name: pa.string()}, lambda texts: {name: cut_loops(texts, rule)})
+    return rows.withColumn(text_col, F.when(F.isnotnull(quoted(text_col)), F.col(name))).drop(name)
+
+
 def analyse_runs(texts: pa.Array, rule: RunRule) -> dict:
     """The columns of :func:`with_periodic_runs` for a batch of texts."""
     words = split_words(texts)
     offsets = words.offsets.to_numpy().astype(np.int64)
     starts, ends, periods = _runs(*dense_ids(words.values), offsets, rule)
-    cover = np.zeros(offsets[-1] + 1, np.int32)
-    np.add.at(cover, starts + periods, 1)
-    np.add.at(cover, ends, -1)
-    kept = keeping(words, np.cumsum(cover[:-1], dtype=np.int32) == 0)
+    kept = keeping(words, _staying(starts, ends, periods, offsets[-1]))
     first_runs = np.searchsorted(starts, offsets)
     in_text = starts - np.repeat(offsets[:-1], np.diff(first_runs))
     runs = pa.StructArray.from_arrays([in_text, ends - starts, periods], type=_RUN)
@@ -74,6 +85,29 @@ def analyse_runs(texts: pa.Array, rule: RunRule) -> dict:
     }
 
 
+def cut_loops(texts: pa.Array, rule: RunRule) -> pa.Array:
+    """The texts of :func:`without_loops` for a batch without nulls."""
+    words, content = split_words(texts), Ragged.of_bytes(texts)
+    offsets = words.offsets.to_numpy().astype(np.int64)
+    stays = _staying(*_runs(*dense_ids(words.values), offsets, rule), offsets[-1])
+    in_word = _IS_WORD_BYTE[content.values]
+    goes_on = np.append(in_word, False)
+    goes_on[content.offsets] = False
+    # A text's first word always stays, and with it the white space at the end of the text before.
+    widths = np.diff(np.flatnonzero(in_word & ~goes_on[1:]) + 1, prepend=0, append=len(in_word))
+    lengths = content.lengths - sums_by_row(widths[:-1] * ~stays, offsets)
+    cut = Ragged.of_lengths(content.values[np.repeat(np.append(stays, True), widths)], lengths)
+    return cut.as_binary().cast(pa.string())
+
+
+def _staying(starts: np.ndarray, ends: np.ndarray, periods: np.ndarray, n_words: int) -> np.ndarray:
+    """Marks the words that follow the first period of no run."""
+    cover = np.zeros(n_words + 1, np.int32)
+    np.add.at(cover, starts + periods, 1)
+    np.add.at(cover, ends, -1)
+    return np.cumsum(cover[:-1], dtype=np.int32) == 0
+
+
 def _runs(ids: np.ndarray, n_ids: int, offsets: np.ndarray, rule: RunRule) -> np.ndarray:
     """The start, end and period of all runs, by start and period. Places count through the words of all texts."""
     # A value of its own before and after each text keeps every match inside it, so the texts can share a grammar.
