@@ -1,18 +1,22 @@
 """Line-first cleaning against plain Python and cases worked by hand. All texts are made up."""
 
+import random
 import re
 from collections import Counter
 
+import duckdb
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.comparing import records, rows
+from tests.comparing import assert_same, records, rows
 from tests.llm.corpus import documents, odd_documents, prose
 from tests.llm.test_periodic_runs import words_of
 from tickmood.llm.quality_rules import LINE_RULES, QualityRules, clean_by_rules, judge_texts, with_quality_rules
+from tickmood.llm.queries import quality_rule_verdicts
+from tickmood.llm.queries_sql import RULE_VERDICTS
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 STORY = "The ferry left at dawn, as it always did.\n\nNobody on the quay knew that it would be the last crossing."
@@ -89,6 +93,20 @@ def test_every_row_is_measured_whole(docs):
         assert row["kept"] == (row["reason"] is None)
 
 
+def test_verdicts_on_jumbled_lines_equal_their_sql(spark, work):
+    chance = random.Random(0)
+    pieces = [*"\n\n\n .!”$", " | ", "Home", "READ MORE", "Terms of Use", "wörd ", STORY, prose(1, 28), prose(2, 40)]
+    jumbled = [(1000 + n, "".join(chance.choices(pieces, k=chance.randrange(14)))) for n in range(1500)]
+    unique = dict([*odd_documents(), *jumbled])
+    documents(row for row in unique.items() if row[0] is not None).write.parquet(f"{work}/documents.parquet")
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{work}/documents.parquet/*.parquet").create_view("documents")
+        expected = connection.sql(RULE_VERDICTS).to_arrow_table()
+    assert set(expected["reason"].to_pylist()) == {None, "short", "repetitive", "lost"}
+    assert all(any(expected[f"n_{rule}_lines"].to_pylist()) for rule in LINE_RULES)
+    assert_same(quality_rule_verdicts(spark, work), expected)
+
+
 def test_cleaning_changes_only_the_text_of_the_rows_that_stay():
     texts = [(1, f"Home\n{STORY}"), (1, f"Home\n{STORY}"), (2, None), (3, "a | b | c | d | e | f"), (None, STORY)]
     docs = documents(texts).withColumns({"kept": F.lit("mine"), "clean_text": F.lit("mine")})

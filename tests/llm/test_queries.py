@@ -23,6 +23,7 @@ SQL = {
     queries.exact_dedup: queries_sql.EXACT_DUPLICATES,
     queries.exact_top_k: queries_sql.HIGHEST_INNER_PRODUCTS,
     queries.warc_round_trip: queries_sql.ARCHIVED_PAGES,
+    queries.quality_rule_verdicts: queries_sql.RULE_VERDICTS,
 }
 
 pytestmark = pytest.mark.parametrize("data", ["sample"])

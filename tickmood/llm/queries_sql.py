@@ -1,5 +1,7 @@
 """What some queries in :mod:`tickmood.llm.queries` return, by brute force in DuckDB SQL."""
 
+from tickmood.llm.quality_rules import MENU_LABELS, NOTICES
+
 JACCARD_COMPONENTS = r"""
 WITH RECURSIVE worded AS (
     SELECT doc_id, regexp_extract_all(
@@ -71,3 +73,38 @@ SELECT doc_id, len(words) AS n_words, length(regexp_replace(text, '[\x20\x09-\x0
     len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
     coalesce(n, 0) AS n_repeat_words, n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
 FROM worded LEFT JOIN covered USING (doc_id)"""
+
+_STOP = r"""[.!?…:;。！？؟।][\s"''’”“»)\]」』]*"""
+
+RULE_VERDICTS = rf"""
+WITH lines AS (
+    SELECT doc_id, unnest(parts) AS line, unnest(range(len(parts))) AS place
+    FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents)),
+measured AS (
+    SELECT *, len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')) AS words,
+        length(regexp_replace(line, '[\x20\x09-\x0D]', '', 'g')) AS chars,
+        len(regexp_extract_all(line, '[#*$%&|<>!]')) AS marks,
+        len(regexp_extract_all(line, '\s[|>»›•·/]\s')) AS separators,
+        place > min(place) OVER (PARTITION BY doc_id, line) AS is_copy
+    FROM lines),
+judged AS (
+    SELECT *, CASE
+        WHEN words = 0 THEN NULL
+        WHEN is_copy OR words <= 30 AND regexp_matches(line, '{"|".join(NOTICES)}', 'i') THEN 'boilerplate'
+        WHEN separators >= 2 AND 5 * separators >= words THEN 'navigation'
+        WHEN regexp_full_match(line, '[^\pL\pN]*(({"|".join(MENU_LABELS)})[^\pL\pN]*)+', 'i') THEN 'navigation'
+        WHEN marks > words THEN 'punctuation'
+        WHEN words > 30 AND regexp_matches(line, '{_STOP}\S+\s*$') THEN NULL
+        WHEN NOT regexp_matches(line, '{_STOP}$') THEN 'punctuation' END AS rule
+    FROM measured),
+cleaned AS (
+    SELECT doc_id, coalesce(sum(chars) FILTER (rule IS NOT NULL), 0)::BIGINT AS lost_chars,
+        count(*) FILTER (rule = 'boilerplate') AS n_boilerplate_lines,
+        count(*) FILTER (rule = 'navigation') AS n_navigation_lines,
+        count(*) FILTER (rule = 'punctuation') AS n_punctuation_lines,
+        sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (rule IS NULL), '')) AS clean_sha256
+    FROM judged GROUP BY doc_id)
+SELECT measures.*, NOT base_failed AND 2 * lost_chars <= word_chars AS kept, cleaned.* EXCLUDE (doc_id, clean_sha256),
+    CASE WHEN n_words < 10 THEN 'short' WHEN base_failed THEN 'repetitive' WHEN NOT kept THEN 'lost' END AS reason,
+    clean_sha256
+FROM ({TEXT_MEASURES}) measures JOIN cleaned USING (doc_id)"""
