@@ -1,10 +1,17 @@
 """Indexed search and the lookup of stored ids equal their full scans, and read less. All articles are made up."""
 
+import io
 import random
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.building import frame
@@ -14,6 +21,7 @@ from tickmood.operators.lookup import MOST_PUSHED_KEYS
 from tickmood.operators.news import search
 from tickmood.plans.article_index import ArticleIndex
 from tickmood.ranges import DayRange
+from tickmood.sources.row_groups import fetch_rows, locate_rows, opened, rows_at
 from tickmood.sources.tables import news_table
 
 PERIOD = DayRange.parse("2024-05-02", "2024-05-03", "+07:00")
@@ -29,6 +37,15 @@ def rows_scanned(query):
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
+class CountingFile(pq.ParquetFile):
+    n_rows_read = 0
+
+    def read_row_groups(self, *groups, **options):
+        table = super().read_row_groups(*groups, **options)
+        self.n_rows_read += len(table)
+        return table
+
+
 @pytest.fixture
 def fixed_plans(configure):
     configure({"spark.sql.adaptive.enabled": "false"})
@@ -67,6 +84,44 @@ def test_a_search_reads_little_more_than_its_candidates_texts(spark, work, fixed
     assert rows_scanned(index.candidates("zebra", PERIOD)) < index.postings.read().count() / 10
 
 
+def test_a_search_with_many_candidates_reads_only_their_row_groups(spark, work, either_join, capsys):
+    wanted = [msg_id for msg_id in range(20_000) if msg_id % 1280 < 40]
+    description = F.concat(F.md5(F.col("id").cast("string")), F.when(F.col("id") % 1280 < 40, " Zebra").otherwise(""))
+    articles = spark.range(20_000).select(F.col("id").alias("msg_id"), description.alias("description"))
+    index = ArticleIndex(spark, work)
+    index.add(articles.withColumns({"title": F.lit("News"), "date_time": F.lit("2024-05-02T10:00:00Z")}), "all")
+    found = index.search("zebra", PERIOD, None)
+    found.explain("formatted")
+    (scanned,) = re.findall("ReadSchema: (.*)", capsys.readouterr().out)
+    assert [name for name in schemas.column_names(schemas.SEARCHABLE_ARTICLES) if name in scanned] == ["msg_id"]
+    assert len(wanted) > MOST_PUSHED_KEYS and rows(found, "msg_id") == [(msg_id,) for msg_id in wanted]
+    (request,) = locate_rows(index.articles.read(), index.candidates("zebra", PERIOD)).collect()
+    file = CountingFile(opened(request.file)[1])
+    assert sum(map(len, rows_at(file, np.array(request.places)))) == len(wanted) and file.n_rows_read == 16 * 128
+
+
+@settings(deadline=None)
+@given(st.sets(st.integers(0, 499)) | st.just(set(range(0, 500, 2))), st.integers(1, 40))
+def test_any_places_give_their_rows_from_just_their_row_groups(places, group_size):
+    written = io.BytesIO()
+    pq.write_table(pa.table({"place": range(500)}), written, row_group_size=group_size)
+    file = CountingFile(written)
+    batches = rows_at(file, np.array(sorted(places), np.int64))
+    assert [place for batch in batches for place in batch["place"].to_pylist()] == sorted(places)
+    groups = {place // group_size for place in places}
+    assert file.n_rows_read == sum(place // group_size in groups for place in range(500))
+
+
+@pytest.mark.parametrize("encoding", ["INT96", "TIMESTAMP_MICROS"])
+def test_fetched_rows_equal_a_semi_join(spark, work, configure, encoding):
+    configure({"spark.sql.parquet.outputTimestampType": encoding})
+    written = spark.range(0, 150_000, 1, 2).selectExpr("nullif(id % 70000, 0) AS key", "timestamp_seconds(id) AS time")
+    written.write.parquet(f"{work}/100% odd name")
+    stored, keys = spark.read.parquet(f"{work}/100% odd name"), written.select("key").where("coalesce(key, 0) % 99 = 0")
+    assert rows(fetch_rows(stored, keys)) == rows(stored.join(keys, "key", "left_semi"))
+    assert ArticleIndex(spark, f"{work}/nothing").search("zebra", PERIOD).isEmpty()
+
+
 @pytest.fixture
 def stored_day(spark, work):
     def articles(*ids):

@@ -2,6 +2,7 @@
 
 An article can contain a keyword only if it has all the keyword's trigrams. A search reads just their postings for
 the days asked about, fetches the articles that have them all, and puts those to the same test as a full scan.
+However many they are, texts are read only in the small row groups that hold one of them.
 """
 
 from __future__ import annotations
@@ -13,15 +14,13 @@ from pyspark.sql import functions as F
 
 from tickmood import schemas
 from tickmood.functions.times import day_of, parse_time
-from tickmood.operators.lookup import rows_with_keys
 from tickmood.operators.news import search
 from tickmood.ranges import DayRange
 from tickmood.sources.day_table import DayTable
+from tickmood.sources.row_groups import FETCHABLE, fetch_rows
 from tickmood.workspace import checkpointed
 
 _POSTINGS = "published date, trigram string, msg_id bigint"
-# Parquet skips whole pages, so small ones bring a fetch close to the wanted rows alone.
-_SMALL_PAGES = {"parquet.page.row.count.limit": "128"}
 
 
 class ArticleIndex:
@@ -30,7 +29,7 @@ class ArticleIndex:
     def __init__(self, spark: SparkSession, path: str):
         self._published = day_of(parse_time("date_time"))
         self.articles = DayTable(
-            spark, f"{path}/articles", schemas.SEARCHABLE_ARTICLES, self._published, ["msg_id"], options=_SMALL_PAGES
+            spark, f"{path}/articles", schemas.SEARCHABLE_ARTICLES, self._published, ["msg_id"], options=FETCHABLE
         )
         self.postings = DayTable(spark, f"{path}/postings", _POSTINGS, F.col("published"), ["trigram", "msg_id"])
 
@@ -55,7 +54,7 @@ class ArticleIndex:
 
     def search(self, keyword: str, period: DayRange, language: str | None = "en") -> DataFrame:
         """Exactly what :func:`tickmood.operators.news.search` finds among all indexed messages."""
-        fetched = rows_with_keys(self.articles.read(period), checkpointed(self.candidates(keyword, period)))
+        fetched = fetch_rows(self.articles.read(period), checkpointed(self.candidates(keyword, period)))
         return search(fetched, keyword, period, language)
 
 

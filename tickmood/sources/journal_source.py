@@ -14,12 +14,12 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-import pyarrow.parquet as pq
 from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tickmood.sources.row_groups import conformed, open_parquet, opened
 from tickmood.workspace import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -84,7 +84,7 @@ class JournalReader(DataSourceStreamReader):
 
     def latestOffset(self) -> dict:
         """The end of the next batch."""
-        (system, journal), end = _opened(self.wanted.location), self._offered or 0
+        (system, journal), end = opened(self.wanted.location), self._offered or 0
         limit = math.inf if self._offered is None else end + self.wanted.writes_per_batch
         while end < limit and system.get_file_info(write_folder(journal, end)).type != FileType.NotFound:
             end += 1
@@ -93,7 +93,7 @@ class JournalReader(DataSourceStreamReader):
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         """The tasks of a batch. Only its own writes are listed."""
-        (system, journal), wanted = _opened(self.wanted.location), self.wanted
+        (system, journal), wanted = opened(self.wanted.location), self.wanted
         folders = [write_folder(journal, number) for number in range(start["writes"], end["writes"])]
         notices = [_read_json(system, f"{folder}/{NOTICE}") for folder in folders]
         if wanted.files is None:
@@ -114,18 +114,11 @@ class JournalReader(DataSourceStreamReader):
             yield pa.RecordBatch.from_pylist(partition.value, self.schema)
         elif partition.value:
             path, share, n_shares = partition.value
-            system, _ = _opened(self.wanted.location)
-            with pq.ParquetFile(path, filesystem=system, coerce_int96_timestamp_unit="us") as file:
+            system, _ = opened(self.wanted.location)
+            with open_parquet(system, path) as file:
                 if own := list(range(share, file.num_row_groups, n_shares)):
-                    yield from map(self._conformed, file.iter_batches(_BATCH_ROWS, own, use_threads=False))
-
-    def _conformed(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        columns = (batch[name] if name in batch.schema.names else pa.nulls(len(batch)) for name in self.schema.names)
-        return pa.record_batch([column.cast(kind) for column, kind in zip(columns, self.schema.types)], self.schema)
-
-
-def _opened(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+                    batches = file.iter_batches(_BATCH_ROWS, own, use_threads=False)
+                    yield from (conformed(batch, self.schema) for batch in batches)
 
 
 def _read_json(system: FileSystem, path: str) -> dict:
