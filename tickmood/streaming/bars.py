@@ -23,7 +23,7 @@ from tickmood.sources.tables import bar_table, set_aside
 from tickmood.sources.topics import Topic
 from tickmood.streaming.bar_state import close_bars, closed_bars, open_bars, unusable_trades
 from tickmood.streaming.runner import Sink, mark_finished, start_stateful, stream_identity
-from tickmood.workspace import cached
+from tickmood.workspace import cached, concurrently
 
 GRACE = timedelta(minutes=10)
 
@@ -159,17 +159,22 @@ def _fold(
     """Deliver finished bars. Given ``refuse``, additions to a finished bar are turned into rejects instead."""
     n_flushes, columns = _flushes(checked.sparkSession, deliver, progress).n_writes(), checked.schema
 
-    def write(batch: DataFrame, name: str) -> None:
-        finished, unusable = closed_bars(batch), unusable_trades(batch, columns)
-        counts = F.count("symbol"), F.count_if("reopened"), F.count("unusable")
-        n_bars, n_reopened, n_bundles = batch.agg(*counts).first()
+    def write(batch: DataFrame, name: str, n_bars: int, n_reopened: int, n_bundles: int) -> None:
         n_refused = n_reopened if refuse else 0
-        if n_refused:
-            unusable = unusable.unionByName(refuse(finished.where("reopened")), allowMissingColumns=True)
-            finished = finished.where("NOT reopened")
-        if n_bundles or n_refused:
+
+        def reject() -> None:
+            unusable = unusable_trades(batch, columns)
+            if n_refused:
+                unusable = unusable.unionByName(refuse(closed_bars(batch.where("reopened"))), allowMissingColumns=True)
             set_aside(rejected(unusable), rejects, name)
-        if n_bars > n_refused:
-            deliver(finished, name)
 
-    return start_stateful(checked.transform(close_bars, cadence, grace, n_flushes), write, progress, every)
+        def send() -> None:
+            finished = closed_bars(batch.where("NOT reopened") if n_refused else batch)
+            # Given a constant, the optimizer drops the search for stored bars that these add to.
+            deliver(finished if n_reopened > n_refused else finished.withColumn("reopened", F.lit(False)), name)
+
+        if jobs := [job for job, is_due in [(reject, n_bundles or n_refused), (send, n_bars > n_refused)] if is_due]:
+            concurrently(batch.sparkSession, *jobs)
+
+    counts = F.count("symbol"), F.count_if("reopened"), F.count("unusable")
+    return start_stateful(checked.transform(close_bars, cadence, grace, n_flushes), write, progress, every, counts)
