@@ -48,7 +48,7 @@ def test_a_backlog_comes_in_bounded_batches_across_restarts_and_an_offset_never_
 
 
 def test_a_trigger_asks_no_more_after_two_thousand_writes_than_after_two(write, reader, monkeypatch):
-    looked_at, opened = [], journal_source._opened
+    looked_at, opened = [], journal_source.opened
 
     class Watched(LocalFileSystem):
         def get_file_info(self, wanted):
@@ -65,7 +65,7 @@ def test_a_trigger_asks_no_more_after_two_thousand_writes_than_after_two(write,
         restarted.partitions(logged, restarted.latestOffset())
         return len(looked_at)
 
-    monkeypatch.setattr(journal_source, "_opened", lambda uri: (Watched(), opened(uri)[1]))
+    monkeypatch.setattr(journal_source, "opened", lambda uri: (Watched(), opened(uri)[1]))
     assert cost_of_last(range(3)) == cost_of_last(range(3, 2001)) > 0
 
 
