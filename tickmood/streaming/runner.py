@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack, nullcontext
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -80,24 +80,15 @@ def start(
     return query
 
 
-def start_stateful(
-    rows: Stream,
-    sink: Callable[..., object],
-    progress: str,
-    every: timedelta | None = None,
-    totals: Sequence[Column] = (),
-) -> StreamingQuery:
-    """Like :func:`start`, for a stream that keeps state in RocksDB: by default in one partition per core.
-
-    After a batch and its name, the sink gets the values of ``totals``, aggregates that then need no job of their own.
-    """
+def start_stateful(rows: Stream, sink: Sink, progress: str, every: timedelta | None = None) -> StreamingQuery:
+    """Like :func:`start`, for a stream that keeps state in RocksDB: by default in one partition per core."""
 
     def write(batch: DataFrame, name: str) -> None:
         # State is saved only if the batch is read to its end, which a sink that already has it wouldn't do.
-        ((_, *values),) = batch.agg(F.count("*"), *totals).collect()
+        batch.count()
         # Spark turns adaptive execution off in such a stream's own session, but the sink's jobs have no state.
         with overridden(batch.sparkSession, "spark.sql.adaptive.enabled", "true"):
-            sink(batch, name, *values)
+            sink(batch, name)
 
     partitions = {"spark.sql.shuffle.partitions": rows.sparkSession.sparkContext.defaultParallelism}
     return start(rows, write, progress, every, settings=_STATE_SETTINGS | partitions)
