@@ -3,6 +3,8 @@
 import dataclasses
 import itertools
 import struct
+import threading
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -14,6 +16,7 @@ from tickmood.models.network import Layer, Network
 from tickmood.models.recurrent import ARCHITECTURES, SequenceModel, train_network
 from tickmood.models.stopping import Epoch, StoppingRule, best_place
 from tickmood.operators.series import training_samples
+from tickmood.queries import training
 from tickmood.sources import files
 
 
@@ -92,6 +95,32 @@ def test_one_shard_takes_the_very_steps_of_adam_across_epochs():
         assert Network.from_bytes(epoch.model.content).weights == pytest.approx(network.weights, abs=2e-6)
 
 
+def test_adam_updates_every_weight_of_a_large_network():
+    gradient = np.random.default_rng(0).choice([-2.0, 3.0], 50_000)
+    recurrent.Adam().step(state := np.zeros((3, len(gradient))), gradient, 1)
+    assert np.allclose(state, [-0.001 * np.sign(gradient), 0.1 * gradient, 0.001 * gradient**2])
+
+
+def test_rounds_leave_no_copies_of_the_weights_on_disk(spark):
+    def stored_bytes():
+        return sum(file.stat().st_size for file in Path(spark.sparkContext._temp_dir).iterdir())
+
+    before = stored_bytes()
+    next(train_network(training_samples(series(A=wave(30))), ARCHITECTURES["bidirectional"]))
+    assert stored_bytes() <= before
+
+
+def test_both_networks_train_at_the_same_time(spark, data_dirs, monkeypatch):
+    both_begun = threading.Barrier(2, timeout=60)
+
+    def waiting(samples, layers):
+        both_begun.wait()
+        return train_network(samples, layers)
+
+    monkeypatch.setattr(training, "train_network", waiting)
+    assert training.train_recurrent_forecaster(spark, data_dirs["empty"]).isEmpty()
+
+
 @pytest.mark.parametrize(
     ("rule", "losses", "n_passes", "best"),
     [
